@@ -1,0 +1,121 @@
+"""Upserts on plain Parquet."""
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from zonesift.operators.dedup import first_per_key, latest_per_key
+from zonesift.schemas import conform
+from zonesift.sources.files import child_names, is_complete
+from zonesift.sources.parquet import empty_table, read_parquet
+
+_FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|changes)(?:-batch\d+)?")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per non-null key, kept as a snapshot and the changes made since.
+
+    Every write goes to a new numbered folder that counts only once it is complete, so a stopped job leaves
+    the table as it was and readers never see half a load. An upsert writes just the rows that change; after
+    ``max_changes`` of them the table is rewritten as one snapshot. There must be one writer at a time.
+    Nothing is ever deleted: ``superseded`` lists the folders that a retention job may remove.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    max_changes: int = 8
+
+    def exists(self) -> bool:
+        return bool(self._live_folders())
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not alter the returned frame."""
+        folders = self._live_folders()
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        snapshot = read_parquet(self.spark, f"{self.path}/{folders[0]}", self.schema)
+        if len(folders) == 1:
+            return snapshot
+        changes = reduce(DataFrame.unionByName, map(self._read_changes, folders[1:]))
+        last_change = first_per_key(changes, self.keys, F.desc("_folder"), "_removed")
+        changed = last_change.where(~F.col("_removed")).select(*self.schema.names)
+        return changed.unionByName(snapshot.join(changes, list(self.keys), "left_anti"))
+
+    def count(self) -> int:
+        return self.read().count()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole table, creating it if need be."""
+        self._write(conform(rows, self.schema), "snapshot")
+
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, batch_id: int | None = None) -> None:
+        """Insert or overwrite rows by key, and remove the keys of ``replacing`` that are not among them.
+
+        A stream whose batches must not be applied twice passes its ``batch_id``; a repeat does nothing.
+        """
+        tag = "" if batch_id is None else f"-batch{batch_id}"
+        if tag and any(self._is_complete(name) for name in self._folders() if name.endswith(tag)):
+            return
+        live = self._live_folders()
+        if not live:
+            self._write(conform(rows, self.schema), f"snapshot{tag}")
+            return
+        changes = conform(rows.withColumn("_removed", F.lit(False)), self._changes_schema)
+        if replacing is not None:
+            removed = replacing.select(*self.keys, F.lit(True).alias("_removed"))
+            changes = changes.unionByName(conform(removed, self._changes_schema))
+        self._write(changes, f"changes{tag}")
+        if len(live) >= self.max_changes:
+            self.replace(self.read())
+
+    def newer(self, rows: DataFrame, recency: Sequence[str]) -> DataFrame:
+        """The latest row of each key, if it is later than the stored one.
+
+        Later means greater in the ``recency`` columns, null being least. Upserting only these makes the
+        table independent of the order and repetition of loads.
+        """
+        stored = self.read().select(*self.keys, F.struct(*recency).alias("_stored"))
+        compared = latest_per_key(rows, self.keys, *recency).join(stored, list(self.keys), "left")
+        is_later = F.isnull("_stored") | (F.struct(*recency) > F.col("_stored"))
+        return compared.where(is_later).drop("_stored")
+
+    def superseded(self) -> list[str]:
+        """The folders from before the latest snapshot, which no new read uses."""
+        live = self._live_folders()
+        return [f"{self.path}/{name}" for name in self._folders() if live and name < live[0]]
+
+    @property
+    def _changes_schema(self) -> StructType:
+        return StructType([*self.schema, StructField("_removed", BooleanType())])
+
+    def _read_changes(self, name: str) -> DataFrame:
+        changes = self.spark.read.schema(self._changes_schema).parquet(f"{self.path}/{name}")
+        return changes.withColumn("_folder", F.lit(name))
+
+    def _folders(self) -> list[str]:
+        return [name for name in child_names(self.spark, self.path) if _FOLDER_NAME.fullmatch(name)]
+
+    def _is_complete(self, name: str) -> bool:
+        return is_complete(self.spark, f"{self.path}/{name}")
+
+    def _live_folders(self) -> list[str]:
+        """The latest complete snapshot and the complete changes after it."""
+        live = []
+        for name in filter(self._is_complete, reversed(self._folders())):
+            live.insert(0, name)
+            if "snapshot" in name:
+                break
+        return live
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        number = max((int(name.split("-")[0]) for name in self._folders()), default=0) + 1
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{number:010d}-{kind}")
