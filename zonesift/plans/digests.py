@@ -8,7 +8,7 @@ from zonesift.operators.lookups import threat_domains
 from zonesift.operators.screen import build_screen
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.reports.sketches import daily_name_summaries
-from zonesift.sources.parquet import read_parquet, replace_partitions, write_parquet
+from zonesift.sources.parquet import read_if_stored, replace_partitions, write_parquet
 from zonesift.sources.scratch import materialize_and_measure
 
 
@@ -27,4 +27,4 @@ def store_name_summaries(answers: DataFrame, output: str) -> DataFrame:
     """Store a sketch of the names answered on each day in the log, keeping the other days. Returns all days."""
     summaries = daily_name_summaries(answers)
     replace_partitions(summaries, output, ["scan_day"])
-    return read_parquet(answers.sparkSession, output, summaries.schema)
+    return read_if_stored(answers.sparkSession, output, summaries.schema)

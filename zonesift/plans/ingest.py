@@ -15,7 +15,7 @@ from zonesift.sources.feed_files import read_text_lines
 from zonesift.sources.parquet import (
     SHARD_ROWS,
     count_rows,
-    read_parquet,
+    read_if_stored,
     replace_partitions,
     write_daily_snapshot,
     write_parquet,
@@ -74,11 +74,13 @@ def ingest_daily_feed(spark: SparkSession, files: str, store: str, day: date | N
     Returns the whole store.
     """
     lines = read_text_lines(spark, files)
-    if day is None:
-        replace_partitions(parse_feed(lines, keep=["feed_date"]), store, ["feed_date"])
-    else:
+    if day is not None:
         write_daily_snapshot(parse_feed(lines), store, day)
-    return read_parquet(spark, store, DATED_FEED)
+    elif "feed_date" in lines.columns:
+        replace_partitions(parse_feed(lines, keep=["feed_date"]), store, ["feed_date"])
+    elif lines.inputFiles():
+        raise ValueError(f"give the day: the files in {files} do not lie in feed_date=... folders")
+    return read_if_stored(spark, store, DATED_FEED)
 
 
 def audit_feed(lines: DataFrame, quarantine: str) -> DataFrame:

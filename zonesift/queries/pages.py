@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zonesift.operators import language, pages
+from zonesift.plans import crawl
 from zonesift.plans.digests import store_language_profiles
 from zonesift.queries import terms
 from zonesift.queries.domains import CLEAN_PARKED, REFRESH_PARKED
@@ -69,6 +70,13 @@ def page_summary(spark: SparkSession, folder: str) -> DataFrame:
     return pages.complete_summaries(pages.describe_fetches(tables.http_responses).distinct(), tables.translations, profiles)
 
 
+def summarize_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the summary of each fetch to a new summary table."""
+    tables, summaries = Tables(spark, folder), scratch_path(spark, "summaries")
+    crawl.summarize_pages(tables.http_responses, tables.translations, summaries)
+    return crawl.summary_table(spark, summaries).read()
+
+
 def translation_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct page texts that still have to be sent to the language service."""
     tables = Tables(spark, folder)

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonesift.plans.merge import merge_daily_profiles
 from zonesift.queries import terms
 from zonesift.reports import scans
+from zonesift.schemas import PROFILE
+from zonesift.sources.scratch import scratch_path
 from zonesift.sources.tables import Tables
 
 
@@ -20,6 +23,21 @@ SELECT shard, count(*) AS stored_rows, count(DISTINCT profile_id) AS profiles, c
 FROM dns_profiles GROUP BY shard"""
 
 
+def upsert_daily_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main profile table after the daily scans are merged into it, where only newer scans win."""
+    profiles = Tables(spark, folder).dns_profiles
+    main, daily = profiles.where("layout != 'daily'"), profiles.where("layout = 'daily'")
+    return merge_daily_profiles(main, daily, scratch_path(spark, "profiles"))
+
+
+UPSERT_DAILY_PROFILES_SQL = f"""
+SELECT {", ".join(PROFILE.names)}, profile_id,
+    CASE WHEN domain NOT IN (SELECT domain FROM dns_profiles WHERE layout <> 'daily') THEN 'inserted'
+        WHEN layout = 'daily' THEN 'updated'
+        WHEN domain IN (SELECT domain FROM dns_profiles WHERE layout = 'daily') THEN 'stale' ELSE 'kept' END AS action
+FROM {terms.CURRENT}"""
+
+
 def domain_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history of each domain's mail provider and name servers, with validity periods."""
     return scans.domain_history(Tables(spark, folder).dns_profiles)

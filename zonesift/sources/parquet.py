@@ -28,6 +28,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
 
 
+def read_if_stored(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Like ``read_parquet``, but a folder that does not exist yet is an empty table."""
+    return read_parquet(spark, folder, schema) if exists(spark, folder) else empty_table(spark, schema)
+
+
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """Read files of unknown and differing columns as one table that has all of them."""
     return spark.read.option("mergeSchema", True).parquet(path)
@@ -86,9 +91,7 @@ class AppendOnlyTable:
 
     def read(self) -> DataFrame:
         """All rows so far; none if the table does not exist yet."""
-        if not exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        return read_parquet(self.spark, self.path, self.schema)
+        return read_if_stored(self.spark, self.path, self.schema)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One row for each key that is not stored yet. Rows that share a key must be copies."""
