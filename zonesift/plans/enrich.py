@@ -3,18 +3,19 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonesift.operators.enrichment import enrich_domains, enrich_refresh
 from zonesift.operators.lookups import Lookups
-from zonesift.schemas import DNS_PROFILES, PROFILE, REFRESH_SHARD, conform
-from zonesift.sources.parquet import read_shards, write_parquet
+from zonesift.schemas import PROFILE, REFRESH_SHARD, conform, extended
+from zonesift.sources.parquet import read_parquet, write_parquet
 
 
 def _load(profiles: DataFrame, schema: StructType) -> DataFrame:
-    """Fit profiles to a schema by name, keeping their id, if they have one, to break ties between scans."""
-    tie_break = [DNS_PROFILES["profile_id"]] if "profile_id" in profiles.columns else []
-    return conform(profiles, StructType([*tie_break, *schema]))
+    """Fit profiles to a schema by name. A scan without an id gets one from its content, to break ties."""
+    loaded = conform(profiles, extended(schema, "profile_id"))
+    return loaded.withColumn("profile_id", F.expr(f"coalesce(profile_id, xxhash64({', '.join(schema.names)}))"))
 
 
 def build_domain_table(profiles: DataFrame, lookups: Lookups, output: str, as_of: date) -> DataFrame:
@@ -29,4 +30,5 @@ def process_refresh_shards(
 
     A domain comes out once, however its scans are spread over the shards.
     """
-    return write_parquet(enrich_refresh(_load(read_shards(spark, shards), REFRESH_SHARD), lookups, as_of), output)
+    profiles = _load(read_parquet(spark, shards, extended(REFRESH_SHARD, "profile_id")), REFRESH_SHARD)
+    return write_parquet(enrich_refresh(profiles, lookups, as_of), output)

@@ -23,6 +23,11 @@ def schema_of(names: str, **types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, type_of.get(name, T.StringType())) for name in names.split()])
 
 
+def extended(schema: T.StructType, names: str, **types: T.DataType) -> T.StructType:
+    """A copy of the schema with further columns, given as for ``schema_of``."""
+    return T.StructType([*schema, *schema_of(names, **types)])
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Fit rows to a schema by column name: order and cast them, drop extras and add absent ones as nulls."""
     sources = {name: f"`{name}`" for name in rows.columns}
