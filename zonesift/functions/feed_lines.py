@@ -4,34 +4,45 @@ Spark's CSV reader forgives stray quotes and only checks the columns that a quer
 keeps would depend on the projection. These expressions judge the whole line.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zonesift.functions.values import ColumnOrName, as_column
 from zonesift.schemas import FEED
 
-# Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_BARE = '[^;"]*+'
-_QUOTED = '(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_QUOTED}"|{_BARE})'
-_VALID_LINE = rf"\A{_FIELD}(?:;{_FIELD}){{{len(FEED) - 1}}}\z"
-_NEXT_VALUE = rf'\G"?+((?<="){_QUOTED}|{_BARE})"?+(?:;|\z)'
+# A field has two groups, of which one takes part. Possessive quantifiers keep matching linear and off the stack.
+_FIELD = '(?:"((?:[^"]++|"")*+)"|([^;"]*+))'
+_VALID_LINE = rf"\A{';'.join([_FIELD] * len(FEED))}\z"
+_GROUPS = {name: f"${2 * place + 1}${2 * place + 2}" for place, name in enumerate(FEED.names)}
 
 
 def is_blank(line: ColumnOrName) -> Column:
+    """Whether the line is empty or all spaces."""
     return F.trim(line) == ""
 
 
 def is_valid(line: ColumnOrName) -> Column:
+    """Whether the line is exactly eight well-formed fields."""
     return as_column(line).rlike(_VALID_LINE)
 
 
-def split_fields(line: ColumnOrName) -> Column:
-    """The fields of a valid line, for ``field`` to pick from."""
-    return F.regexp_extract_all(line, F.lit(_NEXT_VALUE), 1)
+def split_fields(line: ColumnOrName, names: Sequence[str]) -> Column:
+    """Judge a line and cut out the named fields in one pass, for ``has_fields`` and ``field`` to read.
+
+    A valid line is rewritten with a line break, which no line holds, before each wanted field. Any other
+    line stays in one piece.
+    """
+    wanted = "".join(f"\n{_GROUPS[name]}" for name in names)
+    return F.split(F.regexp_replace(line, _VALID_LINE, wanted), "\n")
+
+
+def has_fields(fields: ColumnOrName) -> Column:
+    """Whether ``split_fields`` was given a valid line."""
+    return F.array_size(fields) > 1
 
 
-def field(fields: ColumnOrName, name: str) -> Column:
-    """One feed column out of ``split_fields``; an empty field is null."""
-    value = F.nullif(F.get(fields, FEED.names.index(name)), F.lit(""))
-    return F.replace(value, F.lit('""'), F.lit('"'))
+def field(fields: ColumnOrName, place: int) -> Column:
+    """One value out of ``split_fields``, counted from 1; null for an empty field and for an invalid line."""
+    return F.replace(F.nullif(F.get(fields, place), F.lit("")), F.lit('""'), F.lit('"'))

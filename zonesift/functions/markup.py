@@ -6,6 +6,7 @@ Markup that breaks off yields whatever came before the break.
 """
 
 import html
+from string import ascii_lowercase
 
 import pandas as pd
 from pyspark.sql import Column
@@ -17,27 +18,35 @@ from zonesift.functions.values import ColumnOrName, as_column, first_item
 NO_TITLE = "No Title"
 NO_DESCRIPTION = "No Description"
 
-_NAME_ENDS = r"(?=[\s/>])"
-_VALUE = r"""(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)"""
-_REST_OF_TAG = rf"(?:[^>=]++|=\s*+{_VALUE})*+>"
+# Character classes list single characters only, which the JVM tests many times faster than unions of classes.
+_SPACE = r" \t\n\r\f"
+_NAME_ENDS = f"(?=[{_SPACE}/>])"
+_BARE_VALUE = f"[^{_SPACE}>]*+"
+_VALUE = f"""(?:"[^"]*+"|'[^']*+'|(?!["']){_BARE_VALUE})"""
+_EQUALS = f"[{_SPACE}]*+=[{_SPACE}]*+"
+_REST_OF_TAG = f"(?:[^>=]++|=[{_SPACE}]*+{_VALUE})*+>"
 _TITLE_TAG = f"<title{_NAME_ENDS}{_REST_OF_TAG}"
 
-_TEXT = "[^<]++|<(?![a-z!/?])"
+_TEXT = f"[^<]++|<(?![{ascii_lowercase}!/?])"
 _COMMENT = "<!--(?:-?>|.*?--!?>)"
 _CODE = "|".join(f"<{tag}{_NAME_ENDS}{_REST_OF_TAG}.*?</{tag}{_NAME_ENDS}" for tag in ("script", "style"))
 _END_TAG_OR_DECLARATION = "<(?!!--)[!/?][^>]*+>"
-_OTHER_TAG = f"<(?!(?:title|meta|script|style){_NAME_ENDS})[a-z]{_REST_OF_TAG}"
+_OTHER_TAG = f"<(?!(?:title|meta|script|style){_NAME_ENDS})[{ascii_lowercase}]{_REST_OF_TAG}"
 _SKIPPED = "|".join((_TEXT, _END_TAG_OR_DECLARATION, _OTHER_TAG, _COMMENT, _CODE))
-_WANTED = rf"<meta{_NAME_ENDS}{_REST_OF_TAG}|{_TITLE_TAG}(?:[^<]++|<(?!/title{_NAME_ENDS}))*+"
+_WANTED = f"<meta{_NAME_ENDS}{_REST_OF_TAG}|{_TITLE_TAG}(?:[^<]++|<(?!/title{_NAME_ENDS}))*+"
+
+
+def _captured(text: Column, pattern: str) -> Column:
+    """What the pattern's group holds in its first match; null without a match."""
+    return first_item(F.regexp_extract_all(text, F.lit(pattern), 1))
 
 
 def _attribute(element: Column, name: str) -> Column:
     """A meta tag's attribute: null if it is absent, '' if it has no value."""
-    this_name = rf"{name}(?=[\s/>=])"
-    other_attribute = rf"(?!{this_name})[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
-    value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    pattern = rf"(?i)\A<meta(?:[\s/]++|{other_attribute})*+{this_name}(?:\s*+=\s*+{value})?"
-    return first_item(F.regexp_extract_all(element, F.lit(pattern), 1))
+    this_name = f"{name}(?=[{_SPACE}/>=])"
+    other = f"[{_SPACE}/]++|(?!{this_name})[^{_SPACE}/>][^{_SPACE}/>=]*+(?:{_EQUALS}{_VALUE})?+"
+    value = f"""["']?+((?<=")[^"]*+|(?<=')[^']*+|{_BARE_VALUE})"""
+    return _captured(element, rf"(?i)\A<meta(?:{other})*+{this_name}(?:{_EQUALS}{value})?")
 
 
 def head_elements(body: ColumnOrName) -> Column:
@@ -45,7 +54,7 @@ def head_elements(body: ColumnOrName) -> Column:
 
     def describe(element: Column) -> Column:
         return F.struct(
-            first_item(F.regexp_extract_all(element, F.lit(rf"(?is)\A{_TITLE_TAG}(.*)"), 1)).alias("title"),
+            _captured(element, rf"(?is)\A{_TITLE_TAG}(.*)").alias("title"),
             # Some site builders escape the colon of an Open Graph property.
             F.regexp_replace(_attribute(element, "property"), "(?i)&(#58|#x3a|colon);", ":").alias("property"),
             _attribute(element, "name").alias("name"),

@@ -1,10 +1,15 @@
 """Domain and host names."""
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zonesift.functions.values import ColumnOrName, as_sorted_set, present_or_null
 
+# Spelled out, because the JVM tests a class of single characters many times faster than a union of ranges.
+_FOREIGN_CHARACTER = f"[^{ascii_letters}{digits}.-]"
+
 
 def undotted(name: ColumnOrName) -> Column:
     """The name without its trailing dots."""
@@ -22,7 +27,7 @@ def normal_name(name: ColumnOrName) -> Column:
     Trailing dots go first, then everything but ASCII letters, digits, dots and hyphens, then case.
     Non-ASCII letters are deleted rather than encoded, and the result may be empty.
     """
-    return F.lower(F.regexp_replace(undotted(name), "[^a-zA-Z0-9.-]", ""))
+    return F.lower(F.regexp_replace(undotted(name), _FOREIGN_CHARACTER, ""))
 
 
 def last_labels(name: ColumnOrName, count: Column | int) -> Column:

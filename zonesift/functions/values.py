@@ -55,5 +55,10 @@ def last_item(items: ColumnOrName) -> Column:
     return F.try_element_at(items, F.lit(-1))
 
 
-def count_items(items: ColumnOrName, condition) -> Column:
-    return F.array_size(F.filter(items, condition))
+def computed_once(value: Column) -> Column:
+    """A costly value for a new column that is filtered on afterwards.
+
+    The optimizer would copy its expression into the filter and so compute it twice. It leaves the output of a
+    generator alone, and this one yields exactly one row.
+    """
+    return F.explode(F.array(value))

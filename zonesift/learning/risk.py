@@ -48,4 +48,4 @@ def learn_threats(feed: DataFrame, hosts: DataFrame, suffixes: SuffixRules, outp
     """
     latest = latest_per_key(named_rows(feed), ["domain"], "feed_date", "row_id")
     described = latest.select("domain", feed_traits().alias("traits"))
-    return _learn(flag_listed(described, threat_domains(hosts, suffixes), "label"), output)
+    return _learn(flag_listed(described, label=threat_domains(hosts, suffixes)), output)

@@ -12,7 +12,7 @@ from zonesift.learning.features import profile_traits
 from zonesift.operators.dedup import top_per_key
 from zonesift.operators.joins import join_hot_keys
 from zonesift.operators.ranges import join_owner_range
-from zonesift.sources.scratch import materialize, materialize_and_measure
+from zonesift.sources.scratch import materialize, materialize_and_count
 
 # The model has one dimension for each of this many of the most common traits.
 _DIMENSIONS = 2048
@@ -68,7 +68,7 @@ def hosting_segments(current: DataFrame, ranges: DataFrame, segments: int = 64)
         F.sort_array(F.array_compact(F.array_append(profile_traits(), operator))).alias("traits"),
         (matches_parking_rules(CLEAN_PARKING) | matches_parking_rules(REFRESH_PARKING)).alias("matches_rule"),
     )
-    domains, total = materialize_and_measure(described, "domains", F.count("*"))
+    domains, total = materialize_and_count(described, "domains")
     setups = domains.groupBy("traits").agg(F.count("*").alias("domains")).sortWithinPartitions("traits")
     assigned = materialize(_cluster(materialize(setups, "setups"), total, segments), "segments")
 

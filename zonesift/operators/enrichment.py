@@ -7,6 +7,7 @@ rows are shuffled once.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,25 +70,34 @@ def override_by_mx_suffix(rows: DataFrame, mx_suffix: DataFrame) -> DataFrame:
     return _join_hand_kept_list(rows, "mx_suffix", overrides, "suffix").withColumns(values).drop("_override")
 
 
-def flag_listed(rows: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
-    """Set a flag, never null, that tells whether the row's ``domain`` is among the listed ones."""
-    marks = listed.select("domain").distinct().withColumn("_listed", F.lit(True))
-    return rows.join(marks, "domain", "left").withColumn(flag, F.isnotnull("_listed")).drop("_listed")
+def flag_listed(rows: DataFrame, **lists: DataFrame) -> DataFrame:
+    """For each list, add a flag of that name, never null, that tells whether it holds the row's ``domain``.
+
+    All lists share one join.
+    """
+    entries = (listed.selectExpr("domain", f"'{flag}' AS flag") for flag, listed in lists.items())
+    marks = (F.expr(f"bool_or(flag = '{flag}') AS {flag}") for flag in lists)
+    marked = reduce(DataFrame.union, entries).groupBy("domain").agg(*marks)
+    return rows.join(marked, "domain", "left").fillna(False, list(lists))
 
 
 def flag_threats(rows: DataFrame, phishing_domains: DataFrame, malware_domains: DataFrame) -> DataFrame:
-    return flag_listed(flag_listed(rows, phishing_domains, "is_phishing"), malware_domains, "is_malware")
+    """Add ``is_phishing`` and ``is_malware``."""
+    return flag_listed(rows, is_phishing=phishing_domains, is_malware=malware_domains)
 
 
 def join_webmail(rows: DataFrame, webmail: DataFrame) -> DataFrame:
+    """Add the ``wm_country``, ``wm_group`` and ``is_webmail`` of the domain's first webmail entry."""
     return rows.join(_first_entries(webmail, "domain"), "domain", "left")
 
 
 def join_top_rank(rows: DataFrame, top_1m: DataFrame) -> DataFrame:
+    """Add the domain's best ``top_domain_rank``; null if it is unranked."""
     return rows.join(best_ranks(top_1m), "domain", "left")
 
 
 def join_create_date(rows: DataFrame, create_date: DataFrame) -> DataFrame:
+    """Add the domain's earliest ``create_date``; null if none is known."""
     return rows.join(earliest_create_dates(create_date), "domain", "left")
 
 

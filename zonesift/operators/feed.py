@@ -8,12 +8,20 @@ from pyspark.sql.types import StructType
 
 from zonesift.functions import feed_lines
 from zonesift.functions.names import normal_name
+from zonesift.functions.values import computed_once
 from zonesift.operators.ordered import number_rows
 from zonesift.schemas import FEED
 
 
-def _with_fields(lines: DataFrame, layout: StructType, keep: Sequence[str]) -> DataFrame:
-    return lines.select(*keep, *(feed_lines.field("_fields", name).alias(name) for name in layout.names))
+def judge_lines(lines: DataFrame, layout: StructType, keep: Sequence[str]) -> DataFrame:
+    """Every ``line`` as the columns in ``keep``, its ``state`` and the feed columns of the layout.
+
+    The state is valid, blank or bad. Only a valid line has values in the feed columns.
+    """
+    split = lines.withColumn("_fields", computed_once(feed_lines.split_fields("line", layout.names)))
+    state = F.when(feed_lines.has_fields("_fields"), "valid").when(feed_lines.is_blank("line"), "blank")
+    values = (feed_lines.field("_fields", place).alias(name) for place, name in enumerate(layout.names, 1))
+    return split.select(*keep, state.otherwise("bad").alias("state"), *values)
 
 
 def parse_feed(
@@ -22,21 +30,11 @@ def parse_feed(
     """One row per valid ``line``: the columns in ``keep``, then the feed columns of the layout.
 
     Blank lines are skipped. So are malformed ones, wherever the fault lies, unless ``strict`` makes them
-    fail the job.
+    fail the job. The error names only the first field, because the others may hold contact details.
     """
-    valid = feed_lines.is_valid("line")
-    if strict:
-        refusal = F.raise_error(F.concat(F.lit("malformed feed line for "), F.substring_index("line", ";", 1)))
-        valid = F.when(valid, True).when(feed_lines.is_blank("line"), False).otherwise(refusal)
-    return _with_fields(lines.where(valid).withColumn("_fields", feed_lines.split_fields("line")), layout, keep)
-
-
-def judge_lines(lines: DataFrame, layout: StructType, keep: Sequence[str]) -> DataFrame:
-    """Like ``parse_feed``, but every line stays, with ``state`` blank, valid or bad and fields only if valid."""
-    state = F.when(feed_lines.is_valid("line"), "valid").when(feed_lines.is_blank("line"), "blank")
-    judged = lines.withColumn("state", state.otherwise("bad"))
-    fields = F.when(F.col("state") == "valid", feed_lines.split_fields("line"))
-    return _with_fields(judged.withColumn("_fields", fields), layout, [*keep, "state"])
+    if_bad = "raise_error('malformed feed line for ' || _start)" if strict else "false"
+    judged = judge_lines(lines.withColumn("_start", F.substring_index("line", ";", 1)), layout, [*keep, "_start"])
+    return judged.where(f"IF(state = 'bad', {if_bad}, state = 'valid')").drop("state", "_start")
 
 
 def with_normal_name(rows: DataFrame) -> DataFrame:

@@ -1,16 +1,23 @@
-"""Iterative graph algorithms on edge tables.
+"""Iterative graph algorithms on edge tables whose nodes are names.
 
-Each step is written to shared scratch space, which keeps plans short and survives the loss of executors.
+Steps are written to shared scratch space, which keeps plans short and survives the loss of executors.
 The figure that decides whether to go on is measured during that write, so it costs no extra pass.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonesift.operators.joins import join_hot_keys
-from zonesift.sources.scratch import materialize, materialize_and_measure
+from zonesift.operators.joins import join_hot_keys, splittable
+from zonesift.sources.scratch import materialize, materialize_and_count, materialize_and_measure
+
+# The Arrow batches, of 10,000 edges by default, that a task holds while it merges nodes.
+_BATCHES_HELD = 50
+_STEPS_PER_WRITE = 5
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -80,26 +87,50 @@ def reachability(targets: DataFrame) -> DataFrame:
     )
 
 
+def _local_leaders(edges: pd.DataFrame, step: int) -> pd.DataFrame:
+    """Give each ``node`` of some edges the ``leader`` of least ``rank`` (a hash) that those edges connect it to."""
+    ends, nodes = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
+    ranks = pd.util.hash_array(nodes, hash_key=f"{step:016d}", categorize=False).view(np.int64)
+    by_rank = np.argsort(ranks)
+    sources, targets = np.argsort(by_rank)[ends].reshape(2, -1)
+    nodes, ranks, leader = nodes[by_rank], ranks[by_rank], np.arange(len(nodes))
+    while (leader[sources] != leader[targets]).any():
+        lesser, greater = np.sort([leader[sources], leader[targets]], axis=0)
+        np.minimum.at(leader, greater, lesser)
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return pd.DataFrame({"node": nodes, "rank": ranks[leader], "leader": nodes[leader]})
+
+
+def _merge_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """Map each ``node`` to a ``component``: the best leader that any task finds for it among its own edges."""
+
+    def offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while held := list(islice(batches, _BATCHES_HELD)):
+            yield _local_leaders(pd.concat(held), step)
+
+    offers = edges.mapInPandas(offer_leaders, "node string, rank long, leader string")
+    return offers.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("component"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the undirected edges (``src``, ``dst``) one member of its ``component``.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020): each node merges into its neighbour of
-    least hash, which shrinks any graph by a constant share per step, long chains included. Nodes with no
-    edge but to themselves are left out.
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020): merging each node into its neighbour of
+    least hash shrinks any graph by a constant share per step, long chains included. Each task looks beyond
+    the neighbours, as far as its own edges lead, which saves the many last steps on a graph that has become
+    small. Nodes with no edge but to themselves are left out.
     """
     merges = []
     for step in count():
         links = edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        edges, remaining = materialize_and_measure(links.distinct(), "edges", F.count("*"))
+        edges, remaining = materialize_and_count(links.distinct(), "edges")
         if not remaining:
             break
-        lesser_end = F.least(*(F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in edges.columns))
-        offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), lesser_end.alias("offer"))
-        merged = offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+        merged = materialize(_merge_neighbours(edges, step), "merged")
         merges.append(merged)
         for end in ("src", "dst"):
-            edges = join_hot_keys(edges, merged.toDF(end, "component"), end)
-            edges = edges.drop(end).withColumnRenamed("component", end)
+            edges = edges.join(merged.toDF(end, "component"), end).drop(end).withColumnRenamed("component", end)
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
@@ -120,42 +151,49 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, max_distance: in
         hubs = memberships.join(frontier, "node").groupBy("hub").agg(F.min("source").alias("source"))
         members = join_hot_keys(memberships, hubs, "hub", how="inner").groupBy("node")
         found = members.agg(F.lit(distance).alias("distance"), F.min("source").alias("source"))
-        frontier, new = materialize_and_measure(found.join(reached, "node", "left_anti"), "frontier", F.count("*"))
+        frontier, new = materialize_and_count(found.join(reached, "node", "left_anti"), "frontier")
         if not new:
             break
         reached = reached.union(frontier)
     return reached
 
 
+def _score_flows(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """One step of PageRank as a sparse matrix: what ``share`` of the value of ``src`` goes to that of ``dst``.
+
+    A node's value is its surplus, and null stands for the floor.
+    """
+    senders = nodes.selectExpr("node AS src", f"try_divide({damping}D, out_degree) AS share", "in_degree")
+    along_edges = edges.join(senders, "src")
+    spread = f"IF(out_degree = 0, 1, 1 - {damping}D) / {node_count}"
+    to_all = nodes.selectExpr("node AS src", "NULL AS dst", f"{spread} AS share", "in_degree")
+    # Every node passes on the floor, and one with incoming edges passes on its surplus as well.
+    parts = F.explode(F.expr("IF(in_degree > 0, array(NULL, src), array(NULL))"))
+    flows = along_edges.unionByName(to_all).withColumn("src", parts)
+    return flows.groupBy("src", "dst").agg(F.sum("share").alias("share"))
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``score`` and ``in_degree`` of every ``node`` of the distinct directed edges (``src``, ``dst``).
+    """The ``in_degree`` and ``score`` of every ``node`` of the distinct directed edges (``src``, ``dst``).
 
     Scores start equal, and a node without outgoing edges spreads its score over all nodes. At any time a
     score is a floor common to all nodes plus a surplus that came in along edges. Most nodes have no incoming
     edge and so no surplus: their edges are summed up once, and only the others take part in the iterations.
     """
     edges = materialize(edges, "edges")
-    ends = edges.selectExpr("src AS node", "1 AS leaving").union(edges.selectExpr("dst", "0"))
-    degrees = ends.groupBy("node").agg(F.expr("sum(leaving) AS out_degree"), F.expr("sum(1 - leaving) AS in_degree"))
-    totals = F.struct(F.count("*"), F.expr("count_if(out_degree = 0)"))
-    nodes, (node_count, sink_count) = materialize_and_measure(degrees, "nodes", totals)
+    ends = edges.selectExpr("src AS node", "1 AS leaving").union(edges.selectExpr("dst", "0")).groupBy("node")
+    degrees = ends.agg(F.expr("sum(leaving) AS out_degree"), F.expr("sum(1 - leaving) AS in_degree"))
+    nodes, node_count = materialize_and_count(degrees, "nodes")
     if not node_count:
         return nodes.selectExpr("node", "in_degree", "0D AS score")
 
-    shares = edges.join(nodes.selectExpr("node AS src", "try_divide(1, out_degree) AS share", "in_degree"), "src")
-    from_floor = shares.groupBy("dst").agg(F.sum("share").alias("share"))
-    from_surplus = shares.where("in_degree > 0").drop("in_degree")
-    flows = from_surplus.unionByName(from_floor, allowMissingColumns=True)
-    flows = materialize(flows.join(nodes.selectExpr("node AS dst", "out_degree = 0 AS is_sink"), "dst"), "flows")
-
-    floor, in_sinks = 1 / node_count, 0.0
-    surpluses = nodes.selectExpr("node AS src", "0D AS surplus").limit(0)
-    for _ in range(iterations):
-        floors = flows.where("src IS NULL").withColumn("surplus", F.lit(floor))
-        sent = flows.join(surpluses, "src").unionByName(floors).groupBy("dst", "is_sink")
-        received = sent.agg((damping * F.expr("sum(share * surplus)")).alias("surplus"))
-        floor = (1 - damping + damping * (sink_count * floor + in_sinks)) / node_count
-        received, in_sinks = materialize_and_measure(received, "ranks", F.expr("sum(IF(is_sink, surplus, 0))"))
-        surpluses = received.selectExpr("dst AS src", "surplus")
-    scored = nodes.join(surpluses.toDF("node", "surplus"), "node", "left")
+    flows = materialize(_score_flows(edges, nodes, node_count, damping), "flows")
+    values = edges.sparkSession.range(1).selectExpr("string(NULL) AS holder", f"1 / {node_count} AS value")
+    for step in range(1, iterations + 1):
+        sent = flows.join(splittable(values, "holder"), F.expr("src <=> holder"))
+        values = sent.groupBy(F.expr("dst AS holder")).agg(F.expr("sum(share * value) AS value"))
+        if step % _STEPS_PER_WRITE == 0 or step == iterations:
+            values = materialize(values, "values")
+    floor = values.where("holder IS NULL").agg(F.sum("value")).scalar()
+    scored = nodes.join(values.toDF("node", "surplus"), "node", "left")
     return scored.select("node", "in_degree", (floor + F.coalesce("surplus", F.lit(0.0))).alias("score"))

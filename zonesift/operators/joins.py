@@ -27,16 +27,16 @@ def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(source) else lookup
 
 
-def splittable(lookup: DataFrame, *keys: str) -> DataFrame:
-    """Prepare the right side of a join so that adaptive execution can split the join's hot partitions.
+def splittable(rows: DataFrame, *keys: str) -> DataFrame:
+    """Make the planner forget that the rows are partitioned by the keys, by passing those through a no-op.
 
-    It does that only when both sides come straight out of a shuffle, and a lookup that was just grouped by
-    its keys would skip its shuffle. Passing the keys through a no-op hides that grouping from the planner.
-    A broadcast lookup is not affected.
+    Adaptive execution splits the hot partitions of a join only if both sides come straight out of a shuffle
+    and nothing after the join relies on its partitioning. A lookup that was just grouped by the keys breaks
+    the first condition, and a later grouping by them the second. Broadcast joins are not affected.
     """
-    return lookup.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def join_hot_keys(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join on keys that may be hot in ``rows``: by broadcast, or by a shuffle whose hot partitions are split."""
-    return rows.join(splittable(lookup, *keys), list(keys), how)
+    return splittable(rows.join(splittable(lookup, *keys), list(keys), how), *keys)

@@ -42,7 +42,16 @@ class ServiceFailure(Exception):
 
     def __init__(self, kind: str, message: str | None = None, **details):
         super().__init__(kind, message)
-        self.kind, self.message, self.details = kind, message, details
+        self.failure_columns = {"error_kind": kind, "error": message, **details}
+
+
+def _failure_columns(error: Exception, unnamed_kind: str) -> dict:
+    """The ``error_kind``, ``error`` and details that record an exception.
+
+    A task has its own copy of this module, and an installed service raises the ``ServiceFailure`` of another.
+    So that exception is known by what it carries, not by its class.
+    """
+    return getattr(error, "failure_columns", {"error_kind": unnamed_kind, "error": repr(error)})
 
 
 @dataclass(frozen=True)
@@ -108,14 +117,11 @@ def resolve_questions(questions: DataFrame, resolver: Resolver, pace: Pace) -> D
     def ask(question: dict) -> list[dict]:
         asked = {"qname": question["qname"], "qtype": question["qtype"]}
         try:
-            rows = [{**asked, "pos": n, "rdata": str(r), "status": "ok"} for n, r in enumerate(resolver(question))]
-            status = "noanswer"
-        except ServiceFailure as failure:
-            rows, status = [], failure.kind
-        except TimeoutError:
-            rows, status = [], "timeout"
-        except Exception:
-            rows, status = [], "servfail"
+            records, status = [str(record) for record in resolver(question)], "noanswer"
+        except Exception as error:
+            unnamed = "timeout" if isinstance(error, TimeoutError) else "servfail"
+            records, status = [], _failure_columns(error, unnamed)["error_kind"]
+        rows = [{**asked, "pos": pos, "rdata": record, "status": "ok"} for pos, record in enumerate(records)]
         return rows or [{**asked, "pos": 0, "status": status}]
 
     return call_service(questions, "qname", ask, ANSWERS, pace)
@@ -134,10 +140,8 @@ def fetch_urls(requests: DataFrame, fetcher: Fetcher, pace: Pace) -> DataFrame:
         try:
             status, body = fetcher(request)
             outcome = {"http_status": status, "body": body}
-        except ServiceFailure as failure:
-            outcome = {"error_kind": failure.kind, "error": failure.message, **failure.details}
         except Exception as error:
-            outcome = {"error_kind": "other", "error": repr(error)}
+            outcome = _failure_columns(error, "other")
         return [{**outcome, "domain": request["domain"], "url": request["url"]}]
 
     return call_service(requests, "url", fetch, RESPONSES, pace)

@@ -1,7 +1,7 @@
 """DNS profiles: one wide row per domain, assembled from the resolver's log.
 
-The log is shuffled twice however many columns are asked for: once into lookups, and once to the domains
-that the lookups are about, where one aggregation keeps the latest lookup for every role.
+However many columns are asked for, the log is reduced to one answer per question, and one shuffle then brings
+together the answers that are about the same domain. Only from there on are rows wide.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,10 +19,10 @@ from zonesift.functions.names import last_label, name_servers, undotted
 from zonesift.functions.records import format_hosts, format_mx, format_records, last_mentioning, record_host
 from zonesift.functions.times import moment
 from zonesift.functions.values import first_item, last_item, present_or_null
-from zonesift.operators.answers import LOOKUP_RECENCY, answered_lookups, answers_of_type
+from zonesift.operators.answers import answers_of_type, latest_answers
 from zonesift.operators.feed import distinct_names, with_normal_name
 from zonesift.operators.joins import join_hot_keys
-from zonesift.operators.questions import POLICY_GATES, ROLES
+from zonesift.operators.questions import POLICY_GATES, ROLES, answers_by_domain
 from zonesift.operators.suffixes import SuffixRules
 
 
@@ -115,41 +115,26 @@ def _column_rules(layout: Layout) -> dict[str, tuple[str, Callable[[str], Column
     }
 
 
-# What a lookup of a record type carries besides its records.
-_EXTRAS = {"A": ["ptr"], "MX": ["public_suffix", "registered_domain"]}
+def _address_answers(log: DataFrame) -> DataFrame:
+    """The A answers, each with the ``ptr`` of its first address."""
+    pointers = answers_of_type(log, "PTR", "_reverse", "ptr").withColumn("ptr", undotted(last_item("ptr")))
+    addressed = latest_answers(log, "A").withColumn("_reverse", reverse_name(first_item("records")))
+    return join_hot_keys(addressed, pointers, "_reverse").drop("_reverse")
 
 
-def _lookups_with_extras(log: DataFrame, qtype: str, suffixes: SuffixRules) -> DataFrame:
-    """Extras are joined here, once and to narrow rows, rather than to the wide row for each role."""
-    lookups = answered_lookups(log, qtype)
-    if qtype == "MX":
-        return suffixes.split(lookups, record_host(first_item("records")))
-    if qtype == "A":
-        pointers = answers_of_type(log, "PTR", "_reverse", "ptr").withColumn("ptr", undotted(last_item("ptr")))
-        addressed = lookups.withColumn("_reverse", reverse_name(first_item("records")))
-        return join_hot_keys(addressed, pointers, "_reverse").drop("_reverse")
-    return lookups
+def _detailed_answers(log: DataFrame, suffixes: SuffixRules, qtypes: set[str], with_pointers: bool) -> DataFrame:
+    """The answers of the record types. An MX answer also has the parts of its first host's name.
 
-
-def _answers_by_domain(log: DataFrame, suffixes: SuffixRules, roles: Sequence[str]) -> DataFrame:
-    """One row per domain that the log says anything about, with a struct for each role it has an answer to."""
-    qtypes = sorted({ROLES[role].qtype for role in roles})
-    of_each_type = (_lookups_with_extras(log, qtype, suffixes) for qtype in qtypes)
-    lookups = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), of_each_type)
-
-    def fills(role: str) -> str:
-        return f"(prefix = '{ROLES[role].prefix}' AND qtype = '{ROLES[role].qtype}')"
-
-    def latest(role: str) -> Column:
-        answer = ", ".join(["records", *_EXTRAS.get(ROLES[role].qtype, [])])
-        recency = f"IF({fills(role)}, struct({', '.join(LOOKUP_RECENCY)}), NULL)"
-        return F.expr(f"max_by(struct({answer}), {recency}) AS {role}")
-
-    # www.example.org is a host of example.org, and may be a listed name in its own right as well.
-    prefixes = F.array(*map(F.lit, sorted({ROLES[role].prefix for role in roles})))
-    about = lookups.withColumn("prefix", F.explode(prefixes))
-    about = about.where(f"startswith(qname, prefix) AND ({' OR '.join(map(fills, roles))})")
-    return about.groupBy(F.expr("substr(qname, length(prefix) + 1) AS domain")).agg(*map(latest, roles))
+    Such details are joined here, once and to narrow rows, rather than to the wide row for each role.
+    """
+    parts = [_address_answers(log)] if with_pointers else []
+    plain_types = qtypes - {"A"} if with_pointers else qtypes
+    if plain_types:
+        answers = latest_answers(log, *sorted(plain_types))
+        if "MX" in plain_types:
+            answers = suffixes.split(answers, F.when(F.col("qtype") == "MX", record_host(first_item("records"))))
+        parts.append(answers)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def resolve_columns(
@@ -164,7 +149,9 @@ def resolve_columns(
         names = suffixes.split(names, "domain")
         values["suffix"] = F.col("public_suffix") if layout.whole_suffix else last_label("public_suffix")
     if roles:
-        names = names.join(_answers_by_domain(log, suffixes, sorted(roles)), "domain", "left")
+        with_pointers = any(column.endswith("ptr") for column in rules)
+        answers = _detailed_answers(log, suffixes, {ROLES[role].qtype for role in roles}, with_pointers)
+        names = names.join(answers_by_domain(answers, sorted(roles)), "domain", "left")
     return names.select("domain", *(values[column].alias(column) for column in columns))
 
 

@@ -1,9 +1,9 @@
 """The DNS questions that a scan asks about each domain."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.functions.addresses import reverse_name
@@ -40,42 +40,64 @@ POLICY_GATES = {"spf": "mx", "dmarc": "mx", "bimi": "mx", "mail_spf": "mail_mx",
 OPENING_ROLES = [role for role in ROLES if role not in POLICY_GATES]
 
 
-def _asking(roles: Iterable[str]) -> str:
-    questions = (
-        f"named_struct('role', '{role}', 'qname', '{ROLES[role].prefix}' || domain, 'qtype', '{ROLES[role].qtype}')"
-        for role in roles
-    )
-    return f"array({', '.join(questions)})"
+def _role_table(roles: Iterable[str]) -> str:
+    """SQL for an array with one struct of ``role``, ``prefix`` and ``asks`` (the record type) per role."""
+    entry = "named_struct('role', '{}', 'prefix', '{}', 'asks', '{}')"
+    return f"array({', '.join(entry.format(role, *ROLES[role]) for role in roles)})"
+
+
+def answers_in_roles(answers: DataFrame, roles: Iterable[str]) -> DataFrame:
+    """Replace each answer's question by the ``domain`` that it is about and the ``role`` that it has for it.
+
+    An answer can have several: www.example.org is a host of example.org, and may be listed in its own right too.
+    """
+    paired = answers.selectExpr("*", f"inline({_role_table(roles)})")
+    details = [column for column in answers.columns if column not in QUESTION]
+    fitting = paired.where("qtype = asks AND startswith(qname, prefix)")
+    return fitting.selectExpr("substr(qname, length(prefix) + 1) AS domain", "role", *details)
+
+
+def answers_by_domain(answers: DataFrame, roles: Sequence[str]) -> DataFrame:
+    """One row per ``domain`` that any of the answers is about, with a struct column for the answer in each role.
+
+    A group holds at most one answer per role. They are scattered, so nothing is gained by grouping them
+    before the shuffle.
+    """
+    filled = answers_in_roles(answers, roles).repartition("domain")
+    answer = F.struct(*filled.drop("domain", "role").columns)
+    gathered = filled.groupBy("domain").agg(F.map_from_entries(F.collect_list(F.struct("role", answer))).alias("of"))
+    return gathered.selectExpr("domain", *(f"of['{role}'] AS {role}" for role in roles))
 
 
 def opening_questions(names: DataFrame) -> DataFrame:
-    """The eight questions asked about every name, as ``domain``, ``role``, ``qname`` and ``qtype``."""
-    return names.selectExpr("domain", f"inline({_asking(OPENING_ROLES)})")
+    """The eight questions asked about every name, as ``domain``, ``qname`` and ``qtype``."""
+    roles = names.selectExpr("domain", f"inline({_role_table(OPENING_ROLES)})")
+    return roles.selectExpr("domain", "prefix || domain AS qname", "asks AS qtype")
 
 
 def follow_up_questions(names: DataFrame, log: DataFrame, with_bimi: bool = False) -> DataFrame:
-    """The questions that the logged opening answers call for, in the columns of ``opening_questions``.
+    """The distinct questions that the logged opening answers call for, in the columns of ``opening_questions``.
 
     These are the mail policies of each host with an MX answer, and the reverse name of the domain's first
     address and of the only address of its ``www.`` and ``mail.`` hosts.
     """
-    asked = opening_questions(names).where("qtype IN ('A', 'MX')")
-    answered = asked.join(latest_answers(log, "A", "MX"), list(QUESTION))
-    role = F.col("role")
 
-    def policies(gate: str):
-        wanted = (p for p, its_gate in POLICY_GATES.items() if its_gate == gate and (with_bimi or p != "bimi"))
-        return F.expr(_asking(wanted))
+    def question(called_for: Column, qname: Column, qtype: str) -> Column:
+        return F.when(called_for, F.struct(qname.alias("qname"), F.lit(qtype).alias("qtype")))
 
-    pointer = F.struct(
-        F.lit("ptr").alias("role"), reverse_name(first_item("records")).alias("qname"), F.lit("PTR").alias("qtype")
-    )
-    called_for = (
-        F.when(role == "mx", policies("mx"))
-        .when(role == "mail_mx", policies("mail_mx"))
-        .when((role == "a") | (F.array_size("records") == 1), F.array(pointer))
-    )
-    return answered.select("domain", F.inline(called_for))
+    policies = [
+        question(F.isnotnull(gate), F.concat(F.lit(ROLES[policy].prefix), "domain"), "TXT")
+        for policy, gate in POLICY_GATES.items()
+        if with_bimi or policy != "bimi"
+    ]
+    reversible = {"a": F.isnotnull("a")} | {host: F.array_size(f"{host}.records") == 1 for host in ("www", "mail_a")}
+    pointers = [
+        question(called_for, reverse_name(first_item(f"{role}.records")), "PTR")
+        for role, called_for in reversible.items()
+    ]
+    answered = answers_by_domain(latest_answers(log, "A", "MX"), [*reversible, "mx", "mail_mx"])
+    questions = F.array_distinct(F.array_compact(F.array(*policies, *pointers)))
+    return answered.join(names, "domain", "left_semi").select("domain", F.inline(questions))
 
 
 def scan_questions(names: DataFrame, log: DataFrame) -> DataFrame:
@@ -84,7 +106,7 @@ def scan_questions(names: DataFrame, log: DataFrame) -> DataFrame:
     ``round_no`` is 1 for an opening question and 2 for a follow-up.
     """
     opening = opening_questions(names).selectExpr(*QUESTION, "1 AS round_no")
-    follow_ups = follow_up_questions(names, log).drop("role").distinct().selectExpr(*QUESTION, "2 AS round_no")
+    follow_ups = follow_up_questions(names, log).selectExpr(*QUESTION, "2 AS round_no")
     logged = record_rows(log).selectExpr(*QUESTION, "NULL AS round_no")
     questions = opening.union(follow_ups).union(logged).groupBy(*QUESTION)
     return questions.agg(

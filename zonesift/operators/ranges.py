@@ -8,11 +8,15 @@ ranges that hold a number, the narrowest owns it, and of equally narrow ones the
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonesift.operators.joins import broadcast_if_small, splittable
+from zonesift.functions.values import is_true
+from zonesift.operators.joins import broadcast_if_small, join_hot_keys
+from zonesift.sources.scratch import materialize
 
 _OWNER = ("range_id", "isp", "isp_country")
 
-# Owned intervals are cut at /16 borders, so that a number's bucket finds the few that can hold it.
+# Owners are worked out within each /8 region. For joining, the owned intervals are cut again at the borders of /16
+# buckets, so that a number's bucket finds the few that can hold it.
+_REGION_BITS = 24
 _BUCKET_BITS = 16
 
 # Aligned blocks hold 2^0, 2^4, ... 2^28 numbers. A block's key is its index and its size in one number.
@@ -52,67 +56,72 @@ def _with_enclosing_blocks(rows: DataFrame, number: str) -> DataFrame:
     return rows.selectExpr("*", _EVERY_BLOCK_SIZE).selectExpr("*", _block_key(f"shiftright({number}, _bits)"))
 
 
+def _in_each(intervals: DataFrame, part: str, bits: int) -> DataFrame:
+    """Repeat each interval for every aligned ``part`` of 2^bits numbers that it touches."""
+    touched = f"sequence(shiftright(start_int, {bits}), shiftright(end_int, {bits}))"
+    return intervals.selectExpr("*", f"explode({touched}) AS {part}")
+
+
 def _owned_pieces(ranges: DataFrame) -> DataFrame:
-    """Disjoint intervals with their owners, none crossing a bucket: at most two per range, plus one per bucket.
+    """Disjoint intervals with their owners, none crossing a region: at most two per range, plus one per region.
 
     The owner can change only where a range starts or ends. Those borders find their owner through the best
     range of each enclosing block, so the work stays linear however deeply ranges nest.
     """
-    best = F.min(F.struct("_width", *_OWNER)).alias("owner")
-    best_of_block = _blocks_of(ranges).groupBy("_block").agg(best)
-
-    first, last = (f"shiftright({bound}, {_BUCKET_BITS})" for bound in ("start_int", "end_int"))
-    bucket_start = f"shiftleft(_bucket, {_BUCKET_BITS})"
+    best_of_block = _blocks_of(ranges).groupBy("_block").agg(F.min(F.struct("_width", *_OWNER)).alias("owner"))
+    both_ends = f"array(greatest(start_int, shiftleft(_region, {_REGION_BITS})), end_int + 1)"
     borders = (
-        _proper(ranges)
-        .selectExpr("start_int", "end_int", f"explode(sequence({first}, {last})) AS _bucket")
-        .selectExpr("_bucket", f"explode(array(greatest(start_int, {bucket_start}), end_int + 1)) AS _start")
-        .where(f"shiftright(_start, {_BUCKET_BITS}) = _bucket")
+        _in_each(_proper(ranges), "_region", _REGION_BITS)
+        .selectExpr("_region", f"explode({both_ends}) AS start_int")
+        .where(f"shiftright(start_int, {_REGION_BITS}) = _region")
     )
     owners = (
-        _with_enclosing_blocks(borders, "_start")
-        .join(splittable(best_of_block, "_block"), "_block", "left")
+        join_hot_keys(_with_enclosing_blocks(borders, "start_int"), best_of_block, "_block")
         .where("owner IS NOT NULL OR _bits = 0")
-        .groupBy("_bucket", "_start")
+        .groupBy("_region", "start_int")
         .agg(F.min("owner").alias("owner"))
     )
-    next_border = F.lead("_start").over(Window.partitionBy("_bucket").orderBy("_start"))
-    end = F.coalesce(next_border, F.expr(f"shiftleft(_bucket + 1, {_BUCKET_BITS})")) - 1
-    pieces = owners.select("_bucket", "_start", end.alias("_end"), *(f"owner.{name}" for name in _OWNER))
+    next_border = F.lead("start_int").over(Window.partitionBy("_region").orderBy("start_int"))
+    end = F.coalesce(next_border, F.expr(f"shiftleft(_region + 1, {_REGION_BITS})")) - 1
+    pieces = owners.select("_region", "start_int", end.alias("end_int"), *(f"owner.{name}" for name in _OWNER))
     return pieces.where("range_id IS NOT NULL")
 
 
-def flatten_ranges(ranges: DataFrame) -> DataFrame:
-    """Turn the ranges into disjoint intervals: one row per longest run of numbers with the same owner."""
+def _join_neighbours(pieces: DataFrame, within: str) -> DataFrame:
+    """Fuse the adjoining pieces of one owner that have the same value of ``within``."""
+    # Along a run, a piece's end rises exactly as fast as the count of the numbers so far.
+    in_order = Window.partitionBy(within).orderBy("range_id", "start_int")
+    run = F.col("end_int") - F.sum(F.expr("end_int - start_int + 1")).over(in_order)
+    runs = pieces.withColumn("run", run).groupBy(within, *_OWNER, "run")
+    return runs.agg(F.min("start_int").alias("start_int"), F.max("end_int").alias("end_int"))
 
-    def join_neighbours(pieces: DataFrame, *within: str) -> DataFrame:
-        # Along a run, a piece's end rises exactly as fast as the count of the numbers so far.
-        so_far = F.sum(F.expr("_end - _start + 1")).over(Window.partitionBy(*within).orderBy("_start"))
-        runs = pieces.withColumn("run", F.col("_end") - so_far).groupBy(*within, "isp", "isp_country", "run")
-        return runs.agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"))
 
-    # Only pieces that touch the border of their bucket can go on in another one, so a wide range with many
-    # holes brings at most two pieces per bucket together.
-    in_buckets = join_neighbours(_owned_pieces(ranges), "_bucket", "range_id")
-    is_inner = F.expr(f"shiftright(_start - 1, {_BUCKET_BITS}) = shiftright(_end + 1, {_BUCKET_BITS})")
-    lanes = in_buckets.withColumn("lane", F.when(is_inner, F.col("_bucket")))
-    whole = join_neighbours(lanes, "lane", "range_id")
-    return whole.selectExpr("_start AS start_int", "_end AS end_int", *_OWNER)
+def flatten_ranges(ranges: DataFrame) -> DataFrame:
+    """Turn the ranges into disjoint intervals: one row per longest run of numbers with the same owner."""
+    in_regions = _join_neighbours(_owned_pieces(ranges), "_region")
+    # Only the two pieces at the borders of a region can go on in another one. They meet in the null lane.
+    is_inner = F.expr(f"shiftright(start_int - 1, {_REGION_BITS}) = shiftright(end_int + 1, {_REGION_BITS})")
+    lanes = in_regions.withColumn("lane", F.when(is_inner, F.col("_region")))
+    return _join_neighbours(lanes, "lane").select("start_int", "end_int", *_OWNER)
 
 
 def join_owner_range(rows: DataFrame, ranges: DataFrame, number: str = "ip_int") -> DataFrame:
     """Add the ``range_id``, ``isp`` and ``isp_country`` of the range that owns each row's number, if any."""
-    pieces = broadcast_if_small(splittable(_owned_pieces(ranges), "_bucket"), ranges)
+    pieces = _in_each(_owned_pieces(ranges), "_bucket", _BUCKET_BITS)
+    pieces = pieces.selectExpr("_bucket", "start_int AS _start", "end_int AS _end", *_OWNER)
     holds = F.expr(f"_bucket = shiftright({number}, {_BUCKET_BITS}) AND {number} >= _start AND {number} <= _end")
-    return rows.join(pieces, holds, "left").drop("_bucket", "_start", "_end")
+    return rows.join(broadcast_if_small(pieces, ranges), holds, "left").drop("_bucket", "_start", "_end")
 
 
 def join_holding_ranges(rows: DataFrame, ranges: DataFrame, number: str = "ip_int") -> DataFrame:
     """Left join to every range that holds the row's number; ``is_owner`` marks the one that owns it.
 
-    Each probe of an enclosing block finds only true matches, however many ranges crowd one network.
+    Each distinct number is matched once. Its probes of the enclosing blocks find only true matches, however many
+    ranges crowd one network.
     """
-    owned = join_owner_range(rows, ranges, number).select(*rows.columns, F.col("range_id").alias("_owner"))
-    probed = _with_enclosing_blocks(owned, number).join(_blocks_of(ranges), "_block", "left")
-    matches = probed.where("range_id IS NOT NULL OR (_owner IS NULL AND _bits = 0)")
-    return matches.select(*rows.columns, *_OWNER, F.expr("coalesce(range_id = _owner, false) AS is_owner"))
+    # Stored, so that a broadcast depends on the size of the blocks rather than on that of the far fewer ranges.
+    blocks = materialize(_blocks_of(ranges), "blocks")
+    held = _with_enclosing_blocks(rows.select(number).distinct(), number).join(blocks, "_block")
+    is_owner = F.row_number().over(Window.partitionBy(number).orderBy("_width", "range_id")) == 1
+    matches = join_hot_keys(rows, held.select(number, *_OWNER, is_owner.alias("is_owner")), number)
+    return matches.select(*rows.columns, *_OWNER, is_true("is_owner").alias("is_owner"))

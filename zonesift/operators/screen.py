@@ -9,12 +9,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from zonesift.functions.values import is_true
 from zonesift.schemas import schema_of
 
-SCREEN = schema_of("word_no bits words", word_no=T.IntegerType(), bits=T.LongType(), words=T.IntegerType())
+SCREEN = schema_of("word_no:int bits:long words:int")
 
 _NAMES_PER_WORD = 4
 _SPARE_WORDS = 128

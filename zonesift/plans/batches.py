@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.sources.parquet import write_parquet
-from zonesift.sources.scratch import materialize_and_measure, scratch_folder
+from zonesift.sources.scratch import materialize_and_count, scratch_folder
 
 
 def in_batches(requests: DataFrame, key: str, batch_size: int | None) -> Iterator[DataFrame]:
@@ -18,7 +18,7 @@ def in_batches(requests: DataFrame, key: str, batch_size: int | None) -> Iterato
     if batch_size is None:
         yield requests
         return
-    pending, total = materialize_and_measure(requests, "pending", F.count("*"))
+    pending, total = materialize_and_count(requests, "pending")
     batches = math.ceil(total / batch_size)
     if batches <= 1:
         yield from [pending] * batches

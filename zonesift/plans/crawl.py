@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonesift.functions.times import moment
+from zonesift.functions.times import moment, month_of
 from zonesift.operators import pages
 from zonesift.operators.language import build_language_profiles
 from zonesift.operators.network import Fetcher, Pace, Translator, fetch_urls, home_page_requests, translate_texts
 from zonesift.plans.batches import in_batches
-from zonesift.schemas import HTTP_RESPONSES, PAGE_SUMMARIES, RAW_PAGES, TRANSLATIONS, conform
+from zonesift.schemas import HTTP_RESPONSES, PAGE_SUMMARIES, RAW_PAGES, TRANSLATIONS, conform, extended
 from zonesift.sources.parquet import AppendOnlyTable
 from zonesift.sources.scratch import materialize
 
@@ -23,12 +23,18 @@ REQUESTS_PER_BATCH = 100_000
 REQUEST_PACE = Pace(REQUESTS_PER_SECOND)
 
 
+def _monthly_table(spark: SparkSession, path: str, schema: StructType) -> AppendOnlyTable:
+    return AppendOnlyTable(spark, path, extended(schema, "month:date"), ["fetch_id"], "month")
+
+
 def raw_page_archive(spark: SparkSession, path: str) -> AppendOnlyTable:
-    return AppendOnlyTable(spark, path, StructType([*RAW_PAGES]).add("day", "date"), ["fetch_id"], "day")
+    """The raw pages, one per fetch, partitioned by the ``month`` of the fetch."""
+    return _monthly_table(spark, path, RAW_PAGES)
 
 
 def summary_table(spark: SparkSession, path: str) -> AppendOnlyTable:
-    return AppendOnlyTable(spark, path, PAGE_SUMMARIES, ["fetch_id"], "refresh_date")
+    """The page summaries, one per fetch, partitioned by the ``month`` of the fetch."""
+    return _monthly_table(spark, path, PAGE_SUMMARIES)
 
 
 def fetch_and_store(
@@ -64,7 +70,7 @@ def crawl_home_pages(
 def archive_pages(fetches: DataFrame, archive: str) -> int:
     """Append the fetches that it does not hold yet to the raw page archive. Returns the rows saved."""
     table = raw_page_archive(fetches.sparkSession, archive)
-    saved = table.append(table.unseen(pages.raw_pages(fetches).withColumn("day", F.col("date").cast("date"))))
+    saved = table.append(table.unseen(pages.raw_pages(fetches).withColumn("month", month_of("date"))))
     logger.info("saved %d raw pages in %s", saved, archive)
     return saved
 
@@ -78,10 +84,12 @@ def summarize_pages(
     detected language, by the given profiles or by profiles derived from those replies.
     """
     table = summary_table(fetches.sparkSession, summaries)
-    described = materialize(table.unseen(pages.describe_fetches(fetches)), "described")
+    month = month_of("refresh_date")
+    described = materialize(table.unseen(pages.describe_fetches(fetches).withColumn("month", month)), "described")
     if language_profiles is None:
-        language_profiles = build_language_profiles(translations)
-    saved = table.append(pages.complete_summaries(described, translations, language_profiles))
+        language_profiles = materialize(build_language_profiles(translations), "languages")
+    completed = pages.complete_summaries(described, translations, language_profiles)
+    saved = table.append(completed.withColumn("month", month))
     logger.info("saved %d page summaries in %s", saved, summaries)
     return saved
 

@@ -1,7 +1,6 @@
 """Compact digests of large tables, stored so that others can use them without those tables."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zonesift.operators.language import build_language_profiles
 from zonesift.operators.lookups import threat_domains
@@ -9,12 +8,12 @@ from zonesift.operators.screen import build_screen
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.reports.sketches import daily_name_summaries
 from zonesift.sources.parquet import read_if_stored, replace_partitions, write_parquet
-from zonesift.sources.scratch import materialize_and_measure
+from zonesift.sources.scratch import materialize_and_count
 
 
 def store_threat_screen(hosts: DataFrame, suffixes: SuffixRules, output: str) -> DataFrame:
     """Replace the Bloom filter of the threat domains among the listed hosts, for scanning machines to take."""
-    threats, count = materialize_and_measure(threat_domains(hosts, suffixes), "threats", F.count("*"))
+    threats, count = materialize_and_count(threat_domains(hosts, suffixes), "threats")
     return write_parquet(build_screen(threats, count), output)
 
 

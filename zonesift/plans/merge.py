@@ -4,16 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from zonesift.operators.dedup import PROFILE_RECENCY, latest_per_key
 from zonesift.operators.enrichment import flag_listed
 from zonesift.operators.feed import named_rows, parse_feed
-from zonesift.schemas import FEED_FOR_SCANNING, PROFILE, conform, schema_of
+from zonesift.schemas import FEED_FOR_SCANNING, PROFILE, conform, extended
 from zonesift.sources.keyed_table import KeyedTable
 
-MERGED_FEED = schema_of("domain ns ip country_dm feed_date line_id").add("is_update", "boolean")
-MAIN_PROFILES = StructType([*PROFILE, *schema_of("profile_id")]).add("is_update", "boolean")
+MERGED_FEED = extended(FEED_FOR_SCANNING, "feed_date line_id is_update:boolean")
+MAIN_PROFILES = extended(PROFILE, "profile_id is_update:boolean")
 
 
 def _merge(table: KeyedTable, base: DataFrame, updates: DataFrame, recency: Sequence[str]) -> DataFrame:
@@ -30,7 +29,7 @@ def _merge(table: KeyedTable, base: DataFrame, updates: DataFrame, recency: Sequ
         table.replace(latest_per_key(marked(base, False), table.keys, *recency))
     table.upsert(table.newer(marked(updates, True), recency))
 
-    seen = flag_listed(flag_listed(table.read(), base, "in_base"), updates, "in_updates")
+    seen = flag_listed(table.read(), in_base=base, in_updates=updates)
     action = (
         F.when(~F.col("in_base"), "inserted")
         .when(F.col("is_update"), "updated")

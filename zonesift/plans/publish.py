@@ -11,7 +11,7 @@ from zonesift.operators.enrichment import flag_threats
 from zonesift.schemas import DOMAIN_TABLE, conform
 from zonesift.sources.jdbc import JdbcTable
 from zonesift.sources.keyed_table import KeyedTable
-from zonesift.sources.scratch import materialize_and_measure
+from zonesift.sources.scratch import materialize_and_count
 
 logger = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ def reflag_threats(table: KeyedTable, phishing_domains: DataFrame, malware_domai
     stored = table.read()
     before = stored.selectExpr("domain", "struct(is_phishing, is_malware) AS before")
     moved = flag_threats(before, phishing_domains, malware_domains).where("before != struct(is_phishing, is_malware)")
-    moved, changes = materialize_and_measure(moved.drop("before"), "reflagged", F.count("*"))
+    moved, changes = materialize_and_count(moved.drop("before"), "reflagged")
     rows = stored.drop("is_phishing", "is_malware").join(moved, "domain")
     decided = rows.withColumns({"old_decision": F.col("decision_flag"), "decision_flag": is_accepted()})
     if changes:

@@ -99,9 +99,14 @@ def export_arrow_shards(profiles: DataFrame, output: str, layout: LayoutName = "
     write_arrow_shards(profiles, output, LAYOUTS[layout].schema)
 
 
-def convert_arrow_shards(spark: SparkSession, files: str, output: str, layout: LayoutName = "clean") -> DataFrame:
-    """Convert all Arrow stream files of profiles to Parquet, replacing the output. Returns the stored rows."""
-    return write_parquet(read_arrow_shards(spark, files, LAYOUTS[layout].schema), output)
+def convert_arrow_shards(
+    spark: SparkSession, files: str, output: str, layout: LayoutName = "clean", pattern: str = "*.arrow"
+) -> DataFrame:
+    """Convert all Arrow stream files of profiles to Parquet, replacing the output. Returns the stored rows.
+
+    With the pattern ``*.parquet`` it converts Parquet shards with nanosecond timestamps, which Spark cannot read.
+    """
+    return write_parquet(read_arrow_shards(spark, files, LAYOUTS[layout].schema, pattern), output)
 
 
 def unify_profile_shards(spark: SparkSession, shards: str, output: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Queries that build the domain table, show each of its rules, and publish and serve it."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,6 @@ from zonesift.queries.dns import DNS_PROFILE_CLEAN_SQL
 from zonesift.queries.lookups import OVERRIDDEN_ATTRIBUTES
 from zonesift.reports import threats
 from zonesift.schemas import DOMAIN_TABLE, PROFILE, SERVING_COLUMNS, conform
-from zonesift.sources.parquet import write_parquet
 from zonesift.sources.scratch import scratch_folder, scratch_path
 from zonesift.sources.tables import Tables
 
@@ -92,22 +90,6 @@ def feed_to_decision(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
 FEED_TO_DECISION_SQL = domain_table_sql(f"({DNS_PROFILE_CLEAN_SQL})")
 
 
-def publish_domains(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Publish the full domain table, reload it from the processed refresh shards, and describe its columns."""
-    work = scratch_folder(spark, "publish")
-    published = publish.stored_domain_table(spark, f"{work}/published")
-    publish.publish_domains(enrich_domains(spark, folder, as_of), published)
-    return publish.publish_domains(write_parquet(refresh_shards(spark, folder, as_of), f"{work}/shards"), published)
-
-
-PUBLISH_DOMAINS_SQL = f"WITH published AS MATERIALIZED ({REFRESH_SHARDS_SQL}) " + " UNION ALL ".join(
-    f"""SELECT '{column.name}' AS column_name, count(*) AS table_rows, count({column.name}) AS non_null_rows,
-    {f"count(*) FILTER ({column.name})" if column.dataType.typeName() == "boolean" else "NULL::BIGINT"} AS true_rows
-    FROM published"""
-    for column in DOMAIN_TABLE
-)
-
-
 def lookup_domains(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Answer a request for every listed name from the stored domain table: its record, or not found."""
     requests = Tables(spark, folder).domain_lists.select("entry_id", "domain")
@@ -136,24 +118,6 @@ SELECT {", ".join(SERVING_COLUMNS)} FROM (
     FROM ({ENRICH_DOMAINS_SQL}))"""
 
 
-def reflag_threats(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Apply the threat lists to a stored domain table that was built without any, and report what changed."""
-    tables = Tables(spark, folder)
-    lookups = tables.lookups
-    no_threats = lookups.phishing_domains.limit(0)
-    before_lists = replace(lookups, phishing_domains=no_threats, malware_domains=no_threats)
-    stored = publish.stored_domain_table(spark, scratch_path(spark, "domains"))
-    stored.replace(enrichment.enrich_domains(tables.dns_profiles, before_lists, as_of.date()))
-    return publish.reflag_threats(stored, lookups.phishing_domains, lookups.malware_domains)
-
-
-REFLAG_THREATS_SQL = f"""
-SELECT domain, n.is_phishing, n.is_malware, o.decision_flag AS old_decision, n.decision_flag AS new_decision,
-    n.top_domain_rank
-FROM ({domain_table_sql(with_threats=False)}) o JOIN ({ENRICH_DOMAINS_SQL}) n USING (domain)
-WHERE n.is_phishing OR n.is_malware"""
-
-
 def screen_contact_emails(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's contact addresses, each with the domain table's verdict on its domain."""
     tables = Tables(spark, folder)

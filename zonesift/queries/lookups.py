@@ -194,7 +194,7 @@ _DOMAINS = "(SELECT DISTINCT domain FROM dns_profiles)"
 def join_phishing(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each profiled domain is a phishing domain."""
     tables = Tables(spark, folder)
-    return enrichment.flag_listed(_domains(tables), tables.phishing_domains, "is_phishing")
+    return enrichment.flag_listed(_domains(tables), is_phishing=tables.phishing_domains)
 
 
 JOIN_PHISHING_SQL = f"SELECT domain, domain IN {terms.PHISHING} AS is_phishing FROM {_DOMAINS}"
@@ -203,7 +203,7 @@ JOIN_PHISHING_SQL = f"SELECT domain, domain IN {terms.PHISHING} AS is_phishing F
 def join_malware(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each profiled domain is a malware domain."""
     tables = Tables(spark, folder)
-    return enrichment.flag_listed(_domains(tables), tables.malware_domains, "is_malware")
+    return enrichment.flag_listed(_domains(tables), is_malware=tables.malware_domains)
 
 
 JOIN_MALWARE_SQL = f"SELECT domain, domain IN {terms.MALWARE} AS is_malware FROM {_DOMAINS}"

@@ -74,7 +74,7 @@ def summarize_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Append the summary of each fetch to a new summary table."""
     tables, summaries = Tables(spark, folder), scratch_path(spark, "summaries")
     crawl.summarize_pages(tables.http_responses, tables.translations, summaries)
-    return crawl.summary_table(spark, summaries).read()
+    return crawl.summary_table(spark, summaries).read().drop("month")
 
 
 def translation_backlog(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,12 +13,12 @@ from zonesift.operators.answers import LOOKUP_RECENCY, answered_lookups
 from zonesift.operators.feed import distinct_names, judge_lines, named_rows, parse_feed
 from zonesift.operators.joins import join_hot_keys
 from zonesift.operators.ordered import number_rows
-from zonesift.schemas import FEED_FOR_SCANNING
+from zonesift.schemas import schema_of
 
 
 def feed_quality(lines: DataFrame) -> DataFrame:
     """Per file: its blank, bad and valid lines, and the faults in the names and addresses of the valid ones."""
-    judged = judge_lines(lines, FEED_FOR_SCANNING, ["file_name"])
+    judged = judge_lines(lines, schema_of("domain ip"), ["file_name"])
     named = judged.withColumn("name", F.nullif(normal_name("domain"), F.lit("")))
     return named.groupBy("file_name").agg(
         F.expr("count(*) AS lines"),
@@ -48,10 +48,10 @@ def spellings(feed: DataFrame) -> DataFrame:
 
 
 def _latest_dumps(lines: DataFrame, count: int) -> tuple[DataFrame, list[date]]:
-    """The parsed rows of the latest full dumps, and their days, newest first."""
+    """The lines of the latest full dumps, and their days, newest first."""
     full = lines.where("kind = 'full'")
     days = [row.feed_date for row in full.select("feed_date").distinct().orderBy(F.desc("feed_date")).take(count)]
-    return parse_feed(full.where(F.col("feed_date").isin(days)), FEED_FOR_SCANNING, ["feed_date", "line_id"]), days
+    return full.where(F.col("feed_date").isin(days)), days
 
 
 def dump_differences(lines: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ def dump_differences(lines: DataFrame) -> DataFrame:
 
     A domain has moved if its set of name servers or of addresses differs. Its last line in a dump counts.
     """
-    rows, days = _latest_dumps(lines, 2)
+    dumps, days = _latest_dumps(lines, 2)
+    rows = parse_feed(dumps, schema_of("domain ns ip"), ["feed_date", "line_id"])
     is_new = F.col("feed_date").isin(days[:1])
     sides = named_rows(rows).groupBy("domain").agg(
         F.max_by(F.struct("ns", "ip"), F.when(~is_new, F.col("line_id"))).alias("old"),
@@ -81,7 +82,8 @@ def rescan_queue(
 ) -> DataFrame:
     """The latest dump's names that were never scanned or too long ago, longest waiting first, in batches."""
     scanned = profiles.groupBy("domain").agg(F.max("refresh_date").alias("last_refresh"))
-    names = distinct_names(_latest_dumps(lines, 1)[0]).join(scanned, "domain", "left")
+    dump, _ = _latest_dumps(lines, 1)
+    names = distinct_names(parse_feed(dump, schema_of("domain"))).join(scanned, "domain", "left")
     due = names.where(F.isnull("last_refresh") | (days_before(as_of, "last_refresh") > max_age_days))
     queue, _ = number_rows(due, ["last_refresh", "domain"], "queue_no")
     return queue.selectExpr(

@@ -19,7 +19,7 @@ def hosting_by_isp(current: DataFrame, ranges: DataFrame, threats: DataFrame) ->
 
     An address has one operator, so counts per address add up to every level without a distinct count.
     """
-    hosted = flag_listed(current.where("ip_int IS NOT NULL"), threats, "is_threat")
+    hosted = flag_listed(current.where("ip_int IS NOT NULL"), is_threat=threats)
     addresses = hosted.groupBy("ip_int").agg(F.count("*").alias("domains"), F.count_if("is_threat").alias("threats"))
     operated = join_owner_range(addresses, ranges).withColumns({key: or_unknown(key) for key in ("isp_country", "isp")})
     totals = operated.rollup("isp_country", "isp").agg(
@@ -34,7 +34,7 @@ def hosting_by_isp(current: DataFrame, ranges: DataFrame, threats: DataFrame) ->
 
 def name_server_threat_rates(current: DataFrame, threats: DataFrame, suffixes: SuffixRules) -> DataFrame:
     """The share of threats among each DNS operator's customers, and its ``lift`` over that of all customers."""
-    flagged = flag_listed(current, threats, "is_threat")
+    flagged = flag_listed(current, is_threat=threats)
     servers = flagged.select("domain", "is_threat", F.explode(name_servers("ns")).alias("server"))
     operated = suffixes.split(servers, "server", domain="operator").where("operator != ''")
     customers = operated.select("domain", "is_threat", "operator").distinct()

@@ -45,7 +45,7 @@ def parking_agreement(current: DataFrame, mx_status: DataFrame, fetches: DataFra
 def shared_titles(fetches: DataFrame, threats: DataFrame, min_domains: int = 3) -> DataFrame:
     """Titles that several domains share once their own name is masked: parking templates and phishing kits."""
     titles = latest_pages(named_rows(fetches.where("http_status = 200")), "raw_title")
-    titled = flag_listed(titles.where(~F.col("raw_title").isin("", NO_TITLE)), threats, "is_threat")
+    titled = flag_listed(titles.where(~F.col("raw_title").isin("", NO_TITLE)), is_threat=threats)
     templates = titled.groupBy(F.replace(F.lower("raw_title"), "domain", F.lit("{domain}")).alias("template")).agg(
         F.count("*").alias("domains"),
         F.count_if("is_threat").alias("threat_domains"),

@@ -81,14 +81,14 @@ def owner_clusters(feed: DataFrame, threats: DataFrame, max_names_per_contact: i
     shared = owners.where(F.col("names").between(2, max_names_per_contact))
     links = join_hot_keys(uses, shared, "kind", "contact", how="inner").selectExpr("domain AS src", "dst")
 
-    linked = flag_listed(connected_components(links).toDF("domain", "component"), threats, "is_threat")
+    linked = flag_listed(connected_components(links).toDF("domain", "component"), is_threat=threats)
     clusters = linked.groupBy("component").agg(
         F.min("domain").alias("cluster"),
         F.count("*").alias("cluster_size"),
         F.count_if("is_threat").alias("cluster_threats"),
     )
     clustered = join_hot_keys(linked.drop("is_threat"), clusters, "component")
-    return flag_listed(distinct_names(feed), threats, "is_threat").join(clustered, "domain", "left").selectExpr(
+    return flag_listed(distinct_names(feed), is_threat=threats).join(clustered, "domain", "left").selectExpr(
         "domain",
         "coalesce(cluster, domain) AS cluster",
         "coalesce(cluster_size, 1) AS cluster_size",

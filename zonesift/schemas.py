@@ -1,31 +1,42 @@
-"""The fixed schemas of every table that is read or stored.
-
-A column name has one type throughout the library; names not listed in ``_TYPED_COLUMNS`` are strings.
-"""
+"""The fixed schemas of every table that is read or stored."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-_TYPED_COLUMNS = {
-    T.LongType(): "entry_id end_int fetch_id ip_int line_id lookup_id profile_id range_id row_id start_int",
-    T.IntegerType(): "http_status pos slice_no top_domain_rank",
-    T.DateType(): "feed_date",
-    T.TimestampNTZType(): "asked_at create_date fetched_at landed_at refresh_date",
-    T.BooleanType(): """decision_flag is_disposable is_known_mbp is_mailable is_malware is_new_domain
-                        is_parked is_phishing is_private is_spf_block is_webmail""",
+_TYPES = {
+    "string": T.StringType(),
+    "long": T.LongType(),
+    "int": T.IntegerType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampNTZType(),
+}
+
+# The usual types of the columns that many tables share. All other columns are strings unless they say otherwise.
+_SHARED_COLUMNS = {
+    "long": "entry_id end_int fetch_id ip_int line_id lookup_id profile_id range_id row_id start_int",
+    "int": "http_status pos slice_no top_domain_rank",
+    "date": "feed_date",
+    "timestamp": "asked_at create_date fetched_at landed_at refresh_date",
+    "boolean": """decision_flag is_disposable is_known_mbp is_mailable is_malware is_new_domain is_parked
+        is_phishing is_private is_spf_block is_webmail""",
 }
-_TYPE_OF = {name: data_type for data_type, names in _TYPED_COLUMNS.items() for name in names.split()}
+_USUAL_TYPE = {name: kind for kind, names in _SHARED_COLUMNS.items() for name in names.split()}
+
 
+def _field(column: str) -> T.StructField:
+    name, _, kind = column.partition(":")
+    return T.StructField(name, _TYPES[kind or _USUAL_TYPE.get(name, "string")])
 
-def schema_of(names: str, **types: T.DataType) -> T.StructType:
-    """Build a schema from space-separated column names; ``types`` overrides the usual type of a name."""
-    type_of = _TYPE_OF | types
-    return T.StructType([T.StructField(name, type_of.get(name, T.StringType())) for name in names.split()])
 
+def schema_of(columns: str) -> T.StructType:
+    """Build a schema, without a session, from space-separated columns: each a ``name`` or a ``name:type``."""
+    return T.StructType([_field(column) for column in columns.split()])
 
-def extended(schema: T.StructType, names: str, **types: T.DataType) -> T.StructType:
+
+def extended(schema: T.StructType, columns: str) -> T.StructType:
     """A copy of the schema with further columns, given as for ``schema_of``."""
-    return T.StructType([*schema, *schema_of(names, **types)])
+    return T.StructType([*schema, *schema_of(columns)])
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -36,8 +47,6 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-_INT = T.IntegerType()
-
 # The domain feed.
 _FEED = "domain ns ip country_dm web_server email alexa_rank phone"
 FEED = schema_of(_FEED)
@@ -61,14 +70,9 @@ DNS_PROFILES = schema_of(
 
 # The lists behind the lookup tables, whose flags are still integers.
 SUFFIX_RULES = schema_of("rule kind is_private")
-DOMAIN_LISTS = schema_of(
-    "entry_id list_name domain top_domain_rank wm_country wm_group is_webmail", is_webmail=_INT
-)
+DOMAIN_LISTS = schema_of("entry_id list_name domain top_domain_rank wm_country wm_group is_webmail:int")
 MX_LOOKUP = schema_of(
-    "entry_id kind mx_key mbp type country mx_status_flag is_mailable is_disposable is_known_mbp",
-    is_mailable=_INT,
-    is_disposable=_INT,
-    is_known_mbp=_INT,
+    "entry_id kind mx_key mbp type country mx_status_flag is_mailable:int is_disposable:int is_known_mbp:int"
 )
 
 # The nine lookup tables of enrichment. An id keeps the order of a list, since its first entry for a key wins.
@@ -100,9 +104,6 @@ SERVING_COLUMNS = f"""domain ns suffix tld_country tld_manager a isp isp_country
 
 # Home pages.
 HTTP_RESPONSES = schema_of("fetch_id domain url http_status error_kind error body fetched_at")
-RAW_PAGES = schema_of("fetch_id url domain status html date", status=_INT)
-PAGE_SUMMARIES = schema_of(
-    "fetch_id domain status title description parked language translation refresh_date",
-    refresh_date=T.DateType(),
-)
+RAW_PAGES = schema_of("fetch_id url domain status:int html date")
+PAGE_SUMMARIES = schema_of("fetch_id domain status title description parked language translation refresh_date:date")
 TRANSLATIONS = schema_of("text language translation")

@@ -1,20 +1,18 @@
 """The Spark session that the command line runs its jobs in."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-# Defaults only: anything given to spark-submit, or by the cluster, takes precedence.
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even when that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# These can only be made before a session starts.
+_START_SETTINGS = {
+    # The large plans generate more classes than the default of 100, and loops and streams run them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str = "zonesift", settings: dict[str, str] | None = None) -> SparkSession:
-    """Get or start a session. No job depends on these defaults for its results."""
-    spark = SparkSession.builder.appName(name).config(map=settings or {}).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for key, value in _SQL_DEFAULTS.items():
-        if not given.contains(key):
-            spark.conf.set(key, value)
-    return spark
+def build_session(name: str = "zonesift", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or start a session. The jobs run in any other one just as well, only a little slower."""
+    return SparkSession.builder.appName(name).config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zonesift.schemas import extended
 from zonesift.sources.files import list_files, locate_in_task
 
 BLOCK_BYTES = 1 << 20
@@ -56,7 +57,7 @@ def read_zipped_lines(
                         row = batch.slice(index, 1).append_column("lines_before", pa.array([lines_before]))
                         yield row.append_column("block", pa.array([block]))
 
-    schema = StructType([*archives.schema]).add("lines_before", "long").add("block", "string")
+    schema = extended(archives.schema, "lines_before:long block")
     blocks = archives.mapInArrow(inflate, schema).repartition("path", "lines_before")
     folders = [name for name in archives.columns if name != "path"]
     file_name = F.regexp_extract("path", r"([^/]*)\.zip\z", 1).alias("file_name")

@@ -8,6 +8,7 @@ from pathlib import PurePosixPath
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -68,11 +69,23 @@ def write_arrow_shards(rows: DataFrame, folder: str, schema: StructType) -> None
     by_shard.mapInArrow(write, "name string").write.mode("overwrite").text(folder)
 
 
-def read_arrow_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read every record batch of every ``.arrow`` stream file under a path, one batch at a time.
+def _read_file(location: str) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Each record batch of a stream file or a Parquet file, with the name of its shard."""
+    file_system, path = locate_in_task(location)
+    with file_system.open_input_file(path) as file:
+        for batch in pq.ParquetFile(file).iter_batches() if path.endswith(".parquet") else pa.ipc.open_stream(file):
+            label = (batch.schema.metadata or {}).get(b"shard")
+            yield PurePosixPath(path).stem if label is None else label.decode(), batch
+
+
+def read_arrow_shards(spark: SparkSession, path: str, schema: StructType, pattern: str = "*.arrow") -> DataFrame:
+    """Read every record batch of every matching stream file under a path, one batch at a time.
 
     Columns are matched by name, with ``-`` read as ``_``, and absent ones are null. Timestamps are cut to
     microseconds. ``shard`` comes from a file's metadata, or else is its name.
+
+    The pattern ``*.parquet`` reads shards that were converted with their nanoseconds kept, which Spark's own
+    Parquet reader refuses.
     """
     sharded = StructType([_SHARD, *schema])
     target = to_arrow_schema(sharded)
@@ -87,10 +100,6 @@ def read_arrow_shards(spark: SparkSession, path: str, schema: StructType) -> Dat
     def read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listing in listings:
             for location in listing["path"].to_pylist():
-                file_system, inner_path = locate_in_task(location)
-                with file_system.open_input_stream(inner_path) as file, pa.ipc.open_stream(file) as stream:
-                    label = (stream.schema.metadata or {}).get(b"shard")
-                    shard = PurePosixPath(inner_path).stem if label is None else label.decode()
-                    yield from (fitted(batch, shard) for batch in stream)
+                yield from (fitted(batch, shard) for shard, batch in _read_file(location))
 
-    return list_files(spark, path, "*.arrow").select("path").mapInArrow(read, sharded)
+    return list_files(spark, path, pattern).select("path").mapInArrow(read, sharded)

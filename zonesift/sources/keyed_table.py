@@ -7,10 +7,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from zonesift.operators.dedup import first_per_key, latest_per_key
-from zonesift.schemas import conform
+from zonesift.schemas import conform, extended
 from zonesift.sources.files import child_names, is_complete
 from zonesift.sources.parquet import empty_table, read_parquet
 
@@ -94,7 +94,7 @@ class KeyedTable:
 
     @property
     def _changes_schema(self) -> StructType:
-        return StructType([*self.schema, StructField("_removed", BooleanType())])
+        return extended(self.schema, "_removed:boolean")
 
     def _read_changes(self, name: str) -> DataFrame:
         changes = self.spark.read.schema(self._changes_schema).parquet(f"{self.path}/{name}")

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from zonesift.sources.files import make_transient_folder
 
@@ -50,3 +51,8 @@ def materialize_and_measure(rows: DataFrame, label: str, measure: Column) -> tup
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")), label)
     return stored, observation.get["value"]
+
+
+def materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and also return the number of rows."""
+    return materialize_and_measure(rows, label, F.count("*"))

@@ -1,143 +1,62 @@
 """Jobs on the fetches of a running crawl."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonesift.functions.times import moment, seconds_between, time_slot
-from zonesift.operators.feed import named_rows
+from zonesift.functions.times import moment
+from zonesift.operators import visits
 from zonesift.operators.joins import join_hot_keys
-from zonesift.operators.ordered import Timelines
-from zonesift.schemas import DOMAIN_FEED, HTTP_RESPONSES, schema_of
+from zonesift.schemas import DOMAIN_FEED, HTTP_RESPONSES
 from zonesift.sources.keyed_table import KeyedTable
 from zonesift.sources.parquet import read_parquet, write_parquet
 from zonesift.sources.scratch import materialize_and_measure
 from zonesift.streaming.runtime import distinct_rows, read_landed, run_available
 
-SESSION_GAP = timedelta(minutes=30)
-CRAWL_DEADLINE = timedelta(hours=48)
-
-SESSIONS = (
-    schema_of("domain")
-    .add("first_at", "timestamp_ntz")
-    .add("last_at", "timestamp_ntz")
-    .add("attempts", "long")
-    .add("failures", "long")
-    .add("outcome", "string")
-    .add("last_fetch_id", "long")
-)
-CRAWLED_ROWS = (
-    schema_of("row_id domain")
-    .add("fetches", "long")
-    .add("first_fetch_id", "long")
-    .add("wait_seconds", "long")
-    .add("reached", "boolean")
-)
-
-
-def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Merge a domain's sessions, which may be single fetches, wherever no more than the gap lies between them.
 
-    Those that start in the same gap-wide slot always merge, which an aggregation does before the shuffle. So
-    the window sees at most one row per slot, however often a domain is fetched.
-    """
-
-    def combine(rows: DataFrame, group) -> DataFrame:
-        combined = rows.groupBy("domain", group).agg(
-            F.min("first_at").alias("first_at"),
-            F.sum("attempts").alias("attempts"),
-            F.sum("failures").alias("failures"),
-            F.max(F.struct("last_at", "last_fetch_id", "outcome")).alias("last"),
-        )
-        return combined.select("domain", "first_at", "attempts", "failures", "last.*")
+def _of_domains_in(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    return join_hot_keys(rows, batch.select("domain").distinct(), "domain", how="left_semi")
 
-    in_order = Window.partitionBy("domain").orderBy("first_at")
-    open_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)
-    slots = combine(sessions, time_slot("first_at", gap)).withColumn("is_break", F.col("first_at") > open_until)
-    return combine(slots.withColumn("session", F.count_if("is_break").over(in_order)), "session")
 
-
-def track_crawl_sessions(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+def track_crawl_sessions(spark: SparkSession, landing: str, folder: str, late_days: int | None = None) -> DataFrame:
     """Keep each domain's retry sessions, runs of fetches at most 30 minutes apart, and how each ended.
 
     A late fetch can extend a stored session at either end or bridge two, so each batch is merged with the
     stored sessions within its reach and replaces them.
     """
-    table = KeyedTable(spark, f"{folder}/sessions", SESSIONS, ["domain", "first_at"])
+    table = KeyedTable(spark, f"{folder}/sessions", visits.SESSIONS, ["domain", "first_at"])
 
     def extend_sessions(batch: DataFrame, batch_id: int) -> None:
-        fetches, earliest = materialize_and_measure(batch, "fetches", F.min("fetched_at").cast("string"))
+        arrived, earliest = materialize_and_measure(batch, "fetches", F.min("fetched_at").cast("string"))
         if earliest is None:
             return
-        singles = fetches.selectExpr(
-            *("domain", "fetched_at AS first_at", "fetched_at AS last_at", "fetch_id AS last_fetch_id"),
-            *("1L AS attempts", "bigint(error_kind IS NOT NULL) AS failures", "coalesce(error_kind, 'ok') AS outcome"),
-        )
-        recent = table.read().where(F.col("last_at") >= moment(earliest) - F.lit(SESSION_GAP))
-        in_reach = join_hot_keys(recent, fetches.select("domain").distinct(), "domain", how="left_semi")
-        table.upsert(merge_sessions(in_reach.unionByName(singles)), replacing=in_reach, batch_id=batch_id)
-
-    fetches = read_landed(spark, landing, HTTP_RESPONSES).where("domain IS NOT NULL")
-    run_available(distinct_rows(fetches.select("fetch_id", "domain", "fetched_at", "error_kind")), folder, extend_sessions)
+        recent = table.read().where(F.col("last_at") >= moment(earliest) - F.lit(visits.SESSION_GAP))
+        in_reach = _of_domains_in(recent, arrived)
+        merged = visits.merge_sessions(in_reach.unionByName(visits.as_sessions(arrived)))
+        table.upsert(merged, replacing=in_reach, batch_id=batch_id)
+
+    landed = read_landed(spark, landing, HTTP_RESPONSES).where("domain IS NOT NULL")
+    fetches = landed.select("fetch_id", "domain", "fetched_at", "error_kind")
+    run_available(distinct_rows(fetches, ["fetch_id"], "fetched_at", late_days), folder, extend_sessions)
     return table.read().drop("last_fetch_id")
 
 
-def crawl_events(feed: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Named feed rows (with ``row_id``) and fetches (with ``fetch_id`` and ``succeeded``), each ``at`` its time."""
-    landings = named_rows(feed).selectExpr("domain", "landed_at AS at", "row_id")
-    visits = named_rows(fetches).selectExpr("domain", "fetched_at AS at", "fetch_id", "error_kind IS NULL AS succeeded")
-    return landings.unionByName(visits, allowMissingColumns=True)
-
-
-def match_fetches(events: DataFrame, deadline: timedelta = CRAWL_DEADLINE) -> DataFrame:
-    """For each feed row among the events, the fetches of its name from its landing to the deadline, inclusive.
-
-    Walking a name's timeline backwards, each row reads the running count of fetches at both ends of its
-    span and takes the difference. Rows and fetches are never paired, so a busy name costs no more than its events.
-    """
-    events = events.distinct()
-    at = F.col("at")
-    # At one instant, the walk meets a span's end first, then the fetches, then a span's start.
-    ends = F.array(*(F.struct(when.alias("at"), F.lit(side).alias("side")) for when, side in ((at + F.lit(deadline), -1), (at, 1))))
-    probes = events.where("row_id IS NOT NULL").select("domain", F.col("row_id").alias("id"), F.inline(ends))
-    fetches = events.where("fetch_id IS NOT NULL").selectExpr("domain", "fetch_id AS id", "at", "0 AS side", "succeeded")
-    running = {
-        "later": (F.sum, F.expr("int(side = 0)")),
-        "later_pages": (F.sum, F.expr("int(succeeded IS TRUE)")),
-        "next": (F.min, F.expr("IF(side = 0, struct(at, id), NULL)")),
-    }
-    backwards = Timelines(["domain"], [F.desc("at"), "side", "id"], time_slot("at"))
-    walked = backwards.with_running(probes.unionByName(fetches, allowMissingColumns=True), running)
-    spans = walked.where("side != 0").groupBy(F.col("id").alias("row_id"), "domain").agg(
-        F.expr("sum(side * later) AS fetches"),
-        F.expr("sum(side * later_pages) > 0 AS reached"),
-        F.expr("IF(sum(side * later) > 0, min(next), NULL) AS first"),
-        F.expr("min(at) AS landed_at"),
-    )
-    waited = {"first_fetch_id": F.col("first.id"), "wait_seconds": seconds_between("landed_at", "first.at")}
-    return spans.withColumns(waited).select(*CRAWLED_ROWS.names)
-
-
 def track_feed_to_fetch(spark: SparkSession, feed_landing: str, fetch_landing: str, folder: str) -> DataFrame:
     """Keep, for each feed row, whether and how soon its domain was crawled within two days of landing.
 
     Either side may come first or late. The events are kept, and each batch matches the rows anew that share a
     name with it and are near enough in time.
     """
-    table = KeyedTable(spark, f"{folder}/matches", CRAWLED_ROWS, ["row_id"])
-    deadline = F.lit(CRAWL_DEADLINE)
+    table = KeyedTable(spark, f"{folder}/matches", visits.CRAWLED_ROWS, ["row_id"])
 
     def update_matches(batch: DataFrame, batch_id: int) -> None:
-        span = Observation()
-        observed = batch.observe(span, F.min("at").cast("string").alias("start"))
-        arrived = write_parquet(observed, f"{folder}/events/batch={batch_id}")
-        if span.get["start"] is None:
+        arrived = write_parquet(batch, f"{folder}/events/batch={batch_id}")
+        earliest = arrived.agg(F.min("at")).first()[0]
+        if earliest is None:
             return
         events = read_parquet(spark, f"{folder}/events", batch.schema)
-        recent = events.where(F.col("at") >= moment(span.get["start"]) - deadline)
-        table.upsert(match_fetches(join_hot_keys(recent, arrived.select("domain").distinct(), "domain", how="left_semi")))
+        recent = events.where(F.col("at") >= moment(earliest - visits.CRAWL_DEADLINE))
+        table.upsert(visits.match_fetches(_of_domains_in(recent, arrived)))
 
     feed, fetches = read_landed(spark, feed_landing, DOMAIN_FEED), read_landed(spark, fetch_landing, HTTP_RESPONSES)
-    run_available(crawl_events(feed, fetches), folder, update_matches)
+    run_available(visits.crawl_events(feed, fetches), folder, update_matches)
     return table.read()

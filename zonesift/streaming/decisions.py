@@ -3,17 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from zonesift.operators.dedup import PROFILE_RECENCY
 from zonesift.operators.enrichment import enrich_current
 from zonesift.operators.lookups import Lookups
-from zonesift.schemas import DOMAIN_TABLE, PROFILE, schema_of
+from zonesift.schemas import DOMAIN_TABLE, PROFILE, extended
 from zonesift.sources.keyed_table import KeyedTable
 from zonesift.streaming.runtime import read_landed, run_available
 
-ARRIVING_PROFILES = StructType([*PROFILE, *schema_of("profile_id")])
-DECISIONS = StructType([*DOMAIN_TABLE, *schema_of("profile_id")])
+ARRIVING_PROFILES = extended(PROFILE, "profile_id")
+DECISIONS = extended(DOMAIN_TABLE, "profile_id")
 
 
 def keep_current_decisions(spark: SparkSession, landing: str, lookups: Lookups, folder: str, as_of: date) -> DataFrame:

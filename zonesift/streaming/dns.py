@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampNTZType
 
 from zonesift.functions.records import format_records
 from zonesift.functions.times import time_slot
@@ -12,7 +11,7 @@ from zonesift.operators.ordered import Timelines
 from zonesift.schemas import DNS_ANSWERS, schema_of
 from zonesift.sources.keyed_table import KeyedTable
 from zonesift.sources.parquet import read_parquet, write_parquet
-from zonesift.streaming.runtime import distinct_rows, read_landed, run_available
+from zonesift.streaming.runtime import EVENT_DAY, distinct_rows, read_landed, run_available
 
 _OUTCOMES = {
     "lookups": "true",
@@ -20,21 +19,19 @@ _OUTCOMES = {
     "negative": "status IN ('noanswer', 'nxdomain')",
     "failed": "status NOT IN ('ok', 'noanswer', 'nxdomain')",
 }
-HOURLY_HEALTH = schema_of(
-    f"window_start qtype {' '.join(_OUTCOMES)}", window_start=TimestampNTZType(), **dict.fromkeys(_OUTCOMES, LongType())
-)
+HOURLY_HEALTH = schema_of("window_start:timestamp qtype lookups:long answered:long negative:long failed:long")
 RECORD_CHANGES = schema_of("lookup_id qname qtype asked_at old_value new_value")
 
 WATCHED_TYPES = ("A", "NS", "MX")
 
 
-def watch_failures(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+def watch_failures(spark: SparkSession, landing: str, folder: str, late_days: int | None = None) -> DataFrame:
     """Count lookups by outcome for each hour and record type. A lookup counts once however many rows it has."""
     health = KeyedTable(spark, f"{folder}/health", HOURLY_HEALTH, ["window_start", "qtype"])
-    log = read_landed(spark, landing, DNS_ANSWERS)
-    lookups = distinct_rows(log.select("lookup_id", "qtype", "status", "asked_at"))
+    log = read_landed(spark, landing, DNS_ANSWERS).select("lookup_id", "qtype", "status", "asked_at")
+    lookups = distinct_rows(log, ["lookup_id"], "asked_at", late_days)
     counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _OUTCOMES.items())
-    hours = lookups.groupBy(F.window("asked_at", "1 hour"), "qtype").agg(*counts)
+    hours = lookups.groupBy(EVENT_DAY, F.window("asked_at", "1 hour"), "qtype").agg(*counts)
     updates = hours.withColumn("window_start", F.col("window.start"))
     run_available(updates, folder, lambda batch, _batch_id: health.upsert(batch))
     return health.read().withColumn("failure_rate", F.expr("failed / lookups"))
@@ -59,7 +56,8 @@ def track_record_changes(spark: SparkSession, landing: str, folder: str) -> Data
     def update_changes(batch: DataFrame, batch_id: int) -> None:
         arrived = write_parquet(batch, f"{folder}/records/batch={batch_id}")
         touched = arrived.select(*QUESTION).distinct()
-        history = join_hot_keys(read_parquet(spark, f"{folder}/records", batch.schema), touched, *QUESTION, how="left_semi")
+        kept = read_parquet(spark, f"{folder}/records", batch.schema)
+        history = join_hot_keys(kept, touched, *QUESTION, how="left_semi")
         outdated = join_hot_keys(changes.read(), touched, *QUESTION, how="left_semi")
         changes.upsert(record_changes(history), replacing=outdated)
 

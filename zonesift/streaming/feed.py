@@ -18,20 +18,12 @@ from zonesift.schemas import DAILY_PROFILE, DOMAIN_FEED, schema_of
 from zonesift.sources.keyed_table import KeyedTable
 from zonesift.sources.parquet import AppendOnlyTable
 from zonesift.sources.scratch import materialize
-from zonesift.streaming.runtime import distinct_rows, read_landed, run_available
+from zonesift.streaming.runtime import EVENT_DAY, distinct_rows, read_landed, run_available
 
 DATED_PROFILES = StructType([*schema_of("row_id feed_date"), *DAILY_PROFILE])
-REGISTER = (
-    schema_of("domain")
-    .add("first_feed_date", "date")
-    .add("last_feed_date", "date")
-    .add("days_listed", "integer")
-    .add("create_date", "timestamp_ntz")
-)
-ALERTS = (
-    schema_of("row_id list_name domain feed_date").add("listed_itself", "boolean").add("listed_subdomains", "long")
-)
-SERVER_COUNTS = schema_of("name_server").add("window_start", "date").add("domains", "long")
+REGISTER = schema_of("domain first_feed_date:date last_feed_date:date days_listed:int create_date")
+ALERTS = schema_of("row_id list_name domain feed_date listed_itself:boolean listed_subdomains:long")
+SERVER_COUNTS = schema_of("name_server window_start:date domains:long")
 
 BURST_WINDOW_DAYS = 3
 
@@ -99,7 +91,12 @@ def alert_on_threats(
 
 
 def detect_name_server_bursts(
-    spark: SparkSession, landing: str, folder: str, min_domains: int = 5, min_growth: float = 3
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    min_domains: int = 5,
+    min_growth: float = 3,
+    late_days: int | None = None,
 ) -> DataFrame:
     """Count each name server's distinct domains in sliding three-day windows, and return the bursts.
 
@@ -111,11 +108,13 @@ def detect_name_server_bursts(
         F.explode(name_servers("ns")).alias("name_server"), "domain", "feed_date"
     )
     starts = F.explode(F.array(*(F.date_sub("feed_date", days) for days in range(BURST_WINDOW_DAYS))))
-    windowed = distinct_rows(served.select("name_server", starts.alias("window_start"), "domain"))
-    updates = windowed.groupBy(*counts.keys).agg(F.count("*").alias("domains"))
+    windowed = served.select("name_server", starts.alias("window_start"), "domain")
+    members = distinct_rows(windowed, windowed.columns, F.date_add("window_start", BURST_WINDOW_DAYS - 1), late_days)
+    updates = members.groupBy(EVENT_DAY, *counts.keys).agg(F.count("*").alias("domains"))
     run_available(updates, folder, lambda batch, _batch_id: counts.upsert(batch))
 
     by_day = Window.partitionBy("name_server").orderBy(F.unix_date("window_start"))
     before = F.sum("domains").over(by_day.rangeBetween(-BURST_WINDOW_DAYS, -BURST_WINDOW_DAYS))
     compared = counts.read().withColumn("previous_domains", F.coalesce(before, F.lit(0)))
-    return compared.where(F.col("domains") >= F.greatest(F.lit(min_domains), min_growth * F.col("previous_domains")))
+    needed = F.greatest(F.lit(min_domains), min_growth * F.col("previous_domains"))
+    return compared.where(F.col("domains") >= needed)

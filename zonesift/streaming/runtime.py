@@ -1,19 +1,31 @@
 """What all streaming jobs share: landing folders, removal of repeats, and running to the end of the input."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zonesift.functions.times import day_of
+from zonesift.functions.values import ColumnOrName
 from zonesift.sources.files import rename
 
 BATCH_BYTES = 64 << 30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The column by which state expires.
+EVENT_DAY = "event_day"
+
+# State can far outgrow the heap, so it is kept on disk. Not counting its rows saves a read for every write.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_SECONDS_PER_DAY = 24 * 60 * 60
 
 
 def land(rows: DataFrame, landing: str, drop: str) -> None:
@@ -40,26 +52,34 @@ def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield from rows.aggregate([]).to_batches()
 
 
-def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, across batches and restarts.
+def distinct_rows(stream: DataFrame, keys: Sequence[str], stamp: ColumnOrName, late_days: int | None) -> DataFrame:
+    """One row for each key of a stream, across batches and restarts. Rows that share a key must be copies.
+
+    Adds ``EVENT_DAY``, the day of ``stamp``. With ``late_days``, a day is closed once the stream has moved more
+    than that many days past it: its state is dropped, here and in any aggregation by that column, and so are
+    its further rows. With None, every late row counts and state is kept for good.
 
     Streaming deduplication shuffles every copy of a row to one task, so copies are first thinned out where
     they are read.
     """
-    return stream.mapInArrow(_distinct_in_batches, stream.schema).dropDuplicates()
+    midnight = F.timestamp_seconds(F.unix_date(day_of(stamp)).cast("long") * _SECONDS_PER_DAY)
+    thinned = stream.mapInArrow(_distinct_in_batches, stream.schema).withColumn(EVENT_DAY, midnight)
+    if late_days is not None:
+        thinned = thinned.withWatermark(EVENT_DAY, f"{late_days + 1} days")
+    return thinned.dropDuplicates([*keys, EVENT_DAY])
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No row is ever too late, so state never expires. Keep it off the heap unless the session says otherwise."""
-    chosen = spark.conf.get(_STATE_STORE, None)
-    if chosen is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a moment those of the settings that the session does not make itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def run_available(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -68,6 +88,6 @@ def run_available(stream: DataFrame, folder: str, handle: Callable[[DataFrame, i
     After a stop the last batch may be handed over again, so ``handle`` must be safe to repeat.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _by_default(stream.sparkSession, _STATE_DEFAULTS):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     query.awaitTermination()
