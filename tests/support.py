@@ -2,17 +2,30 @@
 
 import math
 import os
+import zipfile
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+import pytest
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from zonesift.operators.lookups import Lookups
+from zonesift.schemas import DNS_ANSWERS, LOOKUPS, schema_of
 from zonesift.session import build_session
 
+AS_OF = datetime(2024, 2, 1)
+START = datetime(2024, 1, 10)
+
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "bigint": "BIGINT",
@@ -27,24 +40,37 @@ _DUCKDB_TYPES = {
 
 def start_session(work: Path) -> SparkSession:
     """A local session in which a task may fail once, in a zone with daylight saving to expose any use of it."""
-    settings = {
+    chosen = {
         "spark.master": "local[*,2]",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(work / "warehouse"),
         "spark.checkpoint.dir": str(work / "checkpoints"),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={work / 'derby.log'}",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    spark = build_session("zonesift-tests", settings)
+    spark = build_session("zonesift-tests", chosen)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for a while."""
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def data_folder(name: str) -> str:
+    """One of the folders of sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -57,11 +83,87 @@ def database_over(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def frame(spark: SparkSession, schema: StructType | str, rows) -> DataFrame:
-    """A frame of dicts, whose absent columns are null, or of tuples."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+def table_rows(folder: str, name: str) -> list[dict]:
+    """A table's rows, read without Spark."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def write_archive(path: Path, members: Mapping[str, str]) -> str:
+    """Write a ZIP archive of text members."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    return str(path)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files under a folder. Every write gives them new names."""
+    return {path for path in folder.rglob("*.parquet") if path.is_file()}
+
+
+def minute(minutes: float) -> datetime:
+    """A moment that many minutes after ``START``."""
+    return START + timedelta(minutes=minutes)
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> DataFrame:
+    """A frame of dicts, whose absent columns are null, of tuples, or of the values of a single column."""
+    schema = schema_of(schema) if isinstance(schema, str) else schema
+
+    def record(row) -> dict:
+        if isinstance(row, dict):
+            return row
+        return dict(zip(schema.names, row if isinstance(row, tuple) else [row], strict=True))
+
+    return spark.createDataFrame(pa.Table.from_pylist([*map(record, rows)], to_arrow_schema(schema)), schema)
+
+
+def lookups_of(spark: SparkSession, **entries: Iterable) -> Lookups:
+    """Lookup tables with the given entries. The others are empty."""
+    return Lookups(**{name: frame(spark, schema, entries.get(name, [])) for name, schema in LOOKUPS.items()})
+
+
+def log_of(spark: SparkSession, *lookups: tuple[str, str, list[str] | str]) -> DataFrame:
+    """A resolver log of lookups a minute apart. Each is a name, a type, and its records or its failure."""
+    rows = []
+    for number, (qname, qtype, outcome) in enumerate(lookups):
+        records, status = ([None], outcome) if isinstance(outcome, str) else (outcome, "ok")
+        rows += [(number, qname, qtype, pos, record, status, minute(number)) for pos, record in enumerate(records)]
+    return frame(spark, DNS_ANSWERS, rows)
+
+
+def assert_computes(spark: SparkSession, expression: Column, cases: Mapping, columns: str = "value") -> None:
+    """The expression must turn each key of ``cases``, a row of the columns, into its value."""
+    results = frame(spark, columns, cases).select(expression).collect()
+    assert dict(zip(cases, (row[0] for row in results), strict=True)) == cases
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has handed them all on."""
+
+    def hand_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    return rows.mapInArrow(hand_on, rows.schema)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan. Once the frame has been collected, it shows what adaptive execution made of it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``check`` on the parameters of every selected test that uses it, by test name.
+
+    On small tables a query spends its time on planning, in one thread, so several can run at once.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test.name: pool.submit(check, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

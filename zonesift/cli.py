@@ -150,6 +150,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for each of ``COMMANDS``, with the job's docstring as its help."""
     parser = argparse.ArgumentParser(prog="zonesift", description="Domain intelligence on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():

@@ -44,6 +44,7 @@ def spf_closing_policy(text: ColumnOrName) -> Column:
 
 
 def spf_blocks_all(text: ColumnOrName) -> Column:
+    """Whether ``-all`` is the only term of an SPF text."""
     return as_column(text).rlike(r"\Av=spf1 +-all *\z")
 
 

@@ -41,10 +41,12 @@ def last_label(name: ColumnOrName) -> Column:
 
 
 def first_label(name: ColumnOrName) -> Column:
+    """All that comes before the first dot."""
     return F.substring_index(name, ".", 1)
 
 
 def label_count(name: ColumnOrName) -> Column:
+    """The number of labels, empty ones included."""
     return F.octet_length(name) - F.octet_length(F.replace(name, F.lit("."))) + 1
 
 

@@ -18,6 +18,7 @@ def format_hosts(records: ColumnOrName) -> Column:
 
 
 def mx_preference(record: ColumnOrName) -> Column:
+    """The preference of an MX record, as text."""
     return F.substring_index(record, " ", 1)
 
 
@@ -33,6 +34,7 @@ def format_mx(records: ColumnOrName) -> Column:
 
 
 def unquoted(record: ColumnOrName) -> Column:
+    """The record without its outer double quotes."""
     return F.btrim(record, F.lit('"'))
 
 

@@ -16,6 +16,7 @@ def moment(when: date | datetime | str) -> Column:
 
 
 def day_of(stamp: ColumnOrName) -> Column:
+    """The stamp's calendar day."""
     return as_column(stamp).cast("date")
 
 

@@ -10,6 +10,7 @@ PLACEHOLDERS = ("", "None", "none", "No Result", "error", "No SPF", "No DMARC")
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -24,6 +25,7 @@ def is_present(value: ColumnOrName) -> Column:
 
 
 def present_or_null(value: ColumnOrName) -> Column:
+    """The value, with a placeholder read as null."""
     return F.when(is_present(value), as_column(value))
 
 
@@ -48,10 +50,12 @@ def as_sorted_set(items: Column) -> Column:
 
 
 def first_item(items: ColumnOrName) -> Column:
+    """The first item of an array; null if it is empty."""
     return F.get(items, 0)
 
 
 def last_item(items: ColumnOrName) -> Column:
+    """The last item of an array; null if it is empty."""
     return F.try_element_at(items, F.lit(-1))
 
 

@@ -26,7 +26,8 @@ def _each_trait(examples: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame) -> DataFrame:
     """The model: for each ``trait`` of at least two examples, its counts and its ``weight`` in log odds."""
-    counts = _each_trait(examples).groupBy("trait").agg(F.count("*").alias("examples"), F.count_if("label").alias("positives"))
+    by_trait = _each_trait(examples).groupBy("trait")
+    counts = by_trait.agg(F.count("*").alias("examples"), F.count_if("label").alias("positives"))
     is_prior = F.col("trait") == _PRIOR
     base_rate = counts.agg(F.max(F.when(is_prior, F.expr("(positives + 1) / (examples + 2)")))).scalar()
     prior = F.log(base_rate / (1 - base_rate))

@@ -17,7 +17,7 @@ from zonesift.functions.flags import CLEAN_PARKING, REFRESH_PARKING, ParkingRule
 from zonesift.functions.names import label_count, last_label, last_labels
 from zonesift.operators.dedup import current_profiles, first_per_key
 from zonesift.operators.joins import broadcast_if_small, join_hot_keys
-from zonesift.operators.lookups import Lookups, best_ranks, earliest_create_dates
+from zonesift.operators.lookups import DecisionLookups, Lookups, best_ranks, earliest_create_dates
 from zonesift.operators.ranges import join_owner_range
 from zonesift.schemas import DOMAIN_TABLE
 
@@ -106,19 +106,13 @@ def default_flags(rows: DataFrame) -> DataFrame:
     return rows.fillna(False, [flag for flag in LOOKUP_FLAGS if flag in rows.columns])
 
 
-def decide(
-    profiles: DataFrame,
-    mx_status: DataFrame,
-    mx_suffix: DataFrame,
-    phishing_domains: DataFrame,
-    malware_domains: DataFrame,
-    parking: ParkingRules = CLEAN_PARKING,
-) -> DataFrame:
-    """Add ``decision_flag``, and all that it rests on, to one profile per domain.
+def decide(profiles: DataFrame, lookups: DecisionLookups, parking: ParkingRules = CLEAN_PARKING) -> DataFrame:
+    """Add ``decision_flag`` and all that it rests on.
 
     Parking is judged on the provider's own status. The decision sees the status after the suffix override.
     """
-    known = default_flags(join_mx_status(flag_threats(profiles, phishing_domains, malware_domains), mx_status))
+    listed = flag_threats(profiles, lookups.phishing_domains, lookups.malware_domains)
+    known = default_flags(join_mx_status(listed, lookups.mx_status))
     flagged = known.withColumns(
         {
             "is_spf_block": flags.is_spf_block(),
@@ -126,7 +120,7 @@ def decide(
             "is_mailable": flags.is_mailable(),
         }
     )
-    return override_by_mx_suffix(flagged, mx_suffix).withColumn("decision_flag", flags.is_accepted())
+    return override_by_mx_suffix(flagged, lookups.mx_suffix).withColumn("decision_flag", flags.is_accepted())
 
 
 def enrich_current(
@@ -136,9 +130,7 @@ def enrich_current(
     rows = join_create_date(current, lookups.create_date)
     rows = join_top_rank(rows, lookups.top_1m)
     rows = join_webmail(rows, lookups.webmail)
-    rows = decide(
-        rows, lookups.mx_status, lookups.mx_suffix, lookups.phishing_domains, lookups.malware_domains, parking
-    )
+    rows = decide(rows, lookups, parking)
     rows = join_tld(rows, lookups.tld_lookup)
     rows = join_owner_range(rows, lookups.asn_ip4)
     return rows.withColumn("is_new_domain", flags.is_new_domain(as_of))

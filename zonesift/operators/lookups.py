@@ -14,13 +14,19 @@ THREAT_LISTS = ("phishing", "malware")
 
 
 @dataclass(frozen=True)
-class Lookups:
-    """The tables of ``schemas.LOOKUPS``. Any of them may hold a key several times."""
+class DecisionLookups:
+    """The four lookup tables that a decision rests on."""
 
     phishing_domains: DataFrame
     malware_domains: DataFrame
     mx_status: DataFrame
     mx_suffix: DataFrame
+
+
+@dataclass(frozen=True)
+class Lookups(DecisionLookups):
+    """All tables of ``schemas.LOOKUPS``. Any of them may hold a key several times."""
+
     webmail: DataFrame
     asn_ip4: DataFrame
     tld_lookup: DataFrame

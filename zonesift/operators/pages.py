@@ -20,6 +20,7 @@ FETCH_RECENCY = ("fetched_at", "fetch_id")
 
 
 def pages_among(fetches: DataFrame) -> DataFrame:
+    """The fetches that gave a page."""
     return fetches.where("error_kind IS NULL")
 
 

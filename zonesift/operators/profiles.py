@@ -39,6 +39,7 @@ class Layout:
 
     @property
     def resolved_columns(self) -> list[str]:
+        """The columns that are worked out from the name and its DNS answers."""
         return [name for name in self.schema.names if name not in ("domain", "refresh_date", *self.from_feed)]
 
 

@@ -11,9 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.functions.values import is_true
-from zonesift.schemas import schema_of
-
-SCREEN = schema_of("word_no:int bits:long words:int")
 
 _NAMES_PER_WORD = 4
 _SPARE_WORDS = 128
@@ -31,7 +28,10 @@ def _bits() -> Column:
 
 
 def build_screen(members: DataFrame, member_count: int) -> DataFrame:
-    """The filter of that many distinct ``domain`` values, partitioned into files of up to 50 MB."""
+    """The filter of that many distinct ``domain`` values, partitioned into files of up to 50 MB.
+
+    A row is a ``word_no`` with its ``bits``, and the number of ``words`` in the whole filter.
+    """
     words = member_count // _NAMES_PER_WORD + _SPARE_WORDS
     filled = members.groupBy(_word_no(words).alias("word_no")).agg(F.bit_or(_bits()).alias("bits"))
     return filled.withColumn("words", F.lit(words)).repartition(words // _WORDS_PER_FILE + 1, "word_no")

@@ -116,7 +116,7 @@ def translate_backlog(
     translations: DataFrame,
     output: str,
     translator: Translator,
-    requests_per_second: float = REQUESTS_PER_SECOND,
+    requests_per_second: float | None = REQUESTS_PER_SECOND,
 ) -> DataFrame:
     """Have every page text that the earlier replies do not settle translated, once however many pages share it.
 

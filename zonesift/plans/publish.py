@@ -23,6 +23,7 @@ class PublishError(RuntimeError):
 
 
 def stored_domain_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The published table as a Parquet folder, whose loads replace it all at once."""
     return KeyedTable(spark, path, DOMAIN_TABLE, ["domain"])
 
 

@@ -5,7 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonesift.queries import dns, domains, estimates, feed, hosting, lookups, mail, names, pages, scans, storage, threats
+from zonesift.queries import (
+    dns,
+    domains,
+    estimates,
+    feed,
+    hosting,
+    lookups,
+    mail,
+    names,
+    pages,
+    scans,
+    storage,
+    threats,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -40,7 +40,8 @@ def _resolved_sql(columns: Sequence[str], no_spf: str = "None", no_dmarc: str =
 
     def policy(alias: str, mx: str, word: str, unmatched: str) -> str:
         last = f"""trim([r FOR r IN {alias}.records IF contains(lower(r), '{word}')][-1], '"')"""
-        return f"CASE WHEN {mx}.qname IS NULL OR {alias}.qname IS NULL THEN 'None' ELSE coalesce({last}, '{unmatched}') END"
+        unanswered = f"{mx}.qname IS NULL OR {alias}.qname IS NULL"
+        return f"CASE WHEN {unanswered} THEN 'None' ELSE coalesce({last}, '{unmatched}') END"
 
     return f"""
     WITH answers AS {terms.ANSWERS}, names AS {terms.NAMES},

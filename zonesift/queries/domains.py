@@ -11,7 +11,7 @@ from zonesift.plans.enrich import build_domain_table
 from zonesift.queries import AS_OF, terms
 from zonesift.queries.dns import DNS_PROFILE_CLEAN_SQL
 from zonesift.queries.lookups import OVERRIDDEN_ATTRIBUTES
-from zonesift.reports import threats
+from zonesift.reports import decisions
 from zonesift.schemas import DOMAIN_TABLE, PROFILE, SERVING_COLUMNS, conform
 from zonesift.sources.scratch import scratch_folder, scratch_path
 from zonesift.sources.tables import Tables
@@ -65,9 +65,7 @@ def _domain_table(tables: Tables, as_of: datetime) -> DataFrame:
 
 def _decisions(tables: Tables) -> DataFrame:
     """The part of the domain table that the decision needs, which leaves the other lookups unread."""
-    return enrichment.decide(
-        tables.current_profiles, tables.mx_status, tables.mx_suffix, tables.phishing_domains, tables.malware_domains
-    )
+    return enrichment.decide(tables.current_profiles, tables.decision_lookups)
 
 
 def refresh_shards(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -76,7 +74,8 @@ def refresh_shards(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     return enrichment.enrich_refresh(tables.dns_profiles.where("layout = 'refresh'"), tables.lookups, as_of.date())
 
 
-_REFRESH_SCANS = f"(SELECT * REPLACE ({terms.last_label('suffix')} AS suffix) FROM dns_profiles WHERE layout = 'refresh')"
+_REFRESH_SCANS = f"""(
+    SELECT * REPLACE ({terms.last_label("suffix")} AS suffix) FROM dns_profiles WHERE layout = 'refresh')"""
 REFRESH_SHARDS_SQL = domain_table_sql(terms.current(_REFRESH_SCANS), REFRESH_PARKED)
 
 
@@ -84,7 +83,9 @@ def feed_to_decision(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     """The whole chain: feed names and DNS answers in, published accept or reject decisions out."""
     tables, work = Tables(spark, folder), scratch_folder(spark, "chain")
     published = publish.stored_domain_table(spark, f"{work}/published")
-    return chain.run_stages(tables.domain_feed, tables.dns_answers, tables.suffixes, tables.lookups, work, published, as_of)
+    return chain.run_stages(
+        tables.domain_feed, tables.dns_answers, tables.suffixes, tables.lookups, work, published, as_of
+    )
 
 
 FEED_TO_DECISION_SQL = domain_table_sql(f"({DNS_PROFILE_CLEAN_SQL})")
@@ -96,7 +97,9 @@ def lookup_domains(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     return serving.lookup_domains(enrich_domains(spark, folder, as_of), requests)
 
 
-_JSON_STAMPS = ", ".join(f"strftime({name}, '%Y-%m-%dT%H:%M:%S.%f') AS {name}" for name in ("create_date", "refresh_date"))
+_JSON_STAMPS = ", ".join(
+    f"strftime({name}, '%Y-%m-%dT%H:%M:%S.%f') AS {name}" for name in ("create_date", "refresh_date")
+)
 LOOKUP_DOMAINS_SQL = f"""
 WITH published AS ({ENRICH_DOMAINS_SQL}),
 records AS (SELECT domain, to_json(t)::VARCHAR AS record FROM (SELECT * REPLACE ({_JSON_STAMPS}) FROM published) t)
@@ -127,7 +130,8 @@ def screen_contact_emails(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SCREEN_CONTACT_EMAILS_SQL = f"""
-WITH parts AS (SELECT DISTINCT row_id, email, string_split(trim(email, ' '), '@') AS p FROM domain_feed WHERE email IS NOT NULL),
+WITH parts AS (SELECT DISTINCT row_id, email, string_split(trim(email, ' '), '@') AS p
+    FROM domain_feed WHERE email IS NOT NULL),
 parsed AS (
     SELECT row_id, email, CASE WHEN len(p) = 2 AND NOT contains(trim(email, ' '), ' ') AND p[1] <> ''
         THEN nullif({terms.host("p[2]")}, '') END AS email_domain
@@ -140,19 +144,41 @@ FROM parsed LEFT JOIN ({ENRICH_DOMAINS_SQL}) ON domain = email_domain"""
 def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """How many domains each rule rejects, and how many it rejects alone."""
     tables = Tables(spark, folder)
-    return threats.rejection_reasons(enrichment.join_top_rank(_decisions(tables), tables.top_1m))
+    return decisions.rejection_reasons(enrichment.join_top_rank(_decisions(tables), tables.top_1m))
 
 
 REJECTION_REASONS_SQL = f"""
 WITH published AS ({ENRICH_DOMAINS_SQL}),
 reasons AS (
     SELECT domain, top_domain_rank, 'status: ' || mx_status_flag AS reason FROM published WHERE {_BAD_STATUS}
-    {" ".join(f"UNION ALL SELECT domain, top_domain_rank, '{f[3:]}' FROM published WHERE {f}" for f in flags.REJECTING_FLAGS)})
+    {" ".join(f"UNION ALL SELECT domain, top_domain_rank, '{f[3:]}' FROM published WHERE {f}"
+        for f in flags.REJECTING_FLAGS)})
 SELECT reason, count(*) AS domains, count(*) FILTER (n = 1) AS sole_domains, count(top_domain_rank) AS ranked_domains,
     count(*) / (SELECT count(*) FROM published WHERE NOT decision_flag) AS share
 FROM (SELECT *, count(*) OVER (PARTITION BY domain) AS n FROM reasons) GROUP BY reason"""
 
 
+def decision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The domains whose latest scan turned the decision around, and why."""
+    tables = Tables(spark, folder)
+    return decisions.decision_changes(tables.dns_profiles, tables.decision_lookups)
+
+
+def _judged_scans_sql(place: int) -> str:
+    scans = f"""(
+        FROM (SELECT DISTINCT * FROM dns_profiles WHERE refresh_date IS NOT NULL)
+        QUALIFY row_number() OVER (PARTITION BY domain ORDER BY refresh_date DESC, profile_id DESC) = {place})"""
+    by_flag = ", ".join(f"CASE WHEN {flag} THEN '{flag[3:]}' END" for flag in flags.REJECTING_FLAGS)
+    by_status = f"CASE WHEN {_BAD_STATUS} THEN 'status: ' || mx_status_flag END"
+    return f"(SELECT *, concat_ws(', ', {by_flag}, {by_status}) AS reasons FROM ({domain_table_sql(scans)}))"
+
+
+DECISION_CHANGES_SQL = f"""
+SELECT domain, o.refresh_date AS previous_refresh, n.refresh_date, o.decision_flag AS old_decision,
+    n.decision_flag AS new_decision, o.reasons || n.reasons AS reasons
+FROM {_judged_scans_sql(2)} o JOIN {_judged_scans_sql(1)} n USING (domain) WHERE old_decision <> new_decision"""
+
+
 def _flagged(rows: DataFrame, name: str, flag: Column) -> DataFrame:
     return rows.select("domain", flag.alias(name))
 
@@ -166,7 +192,8 @@ FLAG_SPF_BLOCK_SQL = f"SELECT domain, is_spf_block FROM ({ENRICH_DOMAINS_SQL})"
 
 
 def _parked(tables: Tables, rules: flags.ParkingRules) -> DataFrame:
-    return _flagged(enrichment.join_mx_status(tables.current_profiles, tables.mx_status), "is_parked", flags.is_parked(rules))
+    with_provider = enrichment.join_mx_status(tables.current_profiles, tables.mx_status)
+    return _flagged(with_provider, "is_parked", flags.is_parked(rules))
 
 
 def flag_parked(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,7 +102,8 @@ RESCAN_QUEUE_SQL = f"""
 WITH names AS (
     SELECT DISTINCT domain FROM {terms.NAMED_LINES}
     WHERE kind = 'full' AND feed_date = (SELECT max(feed_date) FROM feed_lines WHERE kind = 'full')),
-scanned AS (SELECT domain, max(refresh_date) AS last_refresh FROM names LEFT JOIN dns_profiles USING (domain) GROUP BY 1)
+scanned AS (SELECT domain, max(refresh_date) AS last_refresh
+    FROM names LEFT JOIN dns_profiles USING (domain) GROUP BY 1)
 SELECT *, (queue_no - 1) // 50000 + 1 AS batch_no FROM (
     SELECT domain, CASE WHEN last_refresh IS NULL THEN 'never' ELSE 'stale' END AS reason, last_refresh,
         row_number() OVER (ORDER BY last_refresh NULLS FIRST, domain) AS queue_no

@@ -55,7 +55,8 @@ walks AS (
     UNION ALL
     SELECT w.qname, a.target, list_append(seen, a.qname) FROM walks w JOIN aliases a ON a.qname = w.target
     WHERE NOT list_contains(seen, a.qname)),
-ends AS (SELECT qname, target AS final_name, len(seen)::INTEGER AS hops FROM walks WHERE target NOT IN (SELECT qname FROM aliases))
+ends AS (SELECT qname, target AS final_name, len(seen)::INTEGER AS hops
+    FROM walks WHERE target NOT IN (SELECT qname FROM aliases))
 SELECT aliases.qname, final_name, hops, records[1] AS address,
     CASE WHEN final_name IS NULL THEN 'loop' WHEN records IS NOT NULL THEN 'resolved'
         WHEN final_name IN (SELECT qname FROM dns_answers WHERE status = 'nxdomain') THEN 'dangling'
@@ -67,3 +68,13 @@ def provider_dependency_rank(spark: SparkSession, folder: str) -> DataFrame:
     """DNS, mail and content providers ranked by how much of the name space depends on them, directly or not."""
     tables = Tables(spark, folder)
     return hosting.provider_dependency_rank(tables.dns_answers, tables.suffixes)
+
+
+# The edges of the graph that is ranked.
+PROVIDER_DEPENDENCIES_SQL = f"""
+WITH uses AS (
+    SELECT qname, {terms.host("string_split(unnest(records), ' ')[-1]")} AS used
+    FROM {terms.ANSWERS} WHERE qtype IN ('NS', 'MX', 'CNAME')),
+parts AS (FROM {terms.split_hosts("SELECT unnest([qname, used]) FROM uses")} WHERE registered_domain <> '')
+SELECT DISTINCT s.registered_domain AS src, d.registered_domain AS dst
+FROM uses JOIN parts s ON s.host = qname JOIN parts d ON d.host = used WHERE src <> dst"""

@@ -28,8 +28,10 @@ def preferred_mx_health(spark: SparkSession, folder: str) -> DataFrame:
 PREFERRED_MX_HEALTH_SQL = f"""
 WITH answers AS {terms.ANSWERS},
 listed AS (
-    SELECT qname, place, split_part(record, ' ', 1)::INTEGER AS preference, {terms.host("split_part(record, ' ', 2)")} AS name
-    FROM (SELECT qname, unnest(records) AS record, generate_subscripts(records, 1) AS place FROM answers WHERE qtype = 'MX')),
+    SELECT qname, place, split_part(record, ' ', 1)::INTEGER AS preference,
+        {terms.host("split_part(record, ' ', 2)")} AS name
+    FROM (SELECT qname, unnest(records) AS record, generate_subscripts(records, 1) AS place
+          FROM answers WHERE qtype = 'MX')),
 resolving AS (SELECT qname FROM answers WHERE qtype = 'A'),
 health AS (
     SELECT qname, first(name ORDER BY preference, name) AS preferred_host, first(name ORDER BY place) AS first_host,
@@ -60,7 +62,8 @@ LEFT JOIN answers f ON f.qname = name AND f.qtype = 'A'
 WHERE m.qtype = 'A' AND starts_with(m.qname, 'mail.') GROUP BY 1, 2"""
 
 _TEXTS = f"""(
-    SELECT qname, generate_subscripts(records, 1) AS place, lower(trim(replace(unnest(records), '" "', ''), '"')) AS text
+    SELECT qname, generate_subscripts(records, 1) AS place,
+        lower(trim(replace(unnest(records), '" "', ''), '"')) AS text
     FROM {terms.ANSWERS} WHERE qtype = 'TXT')"""
 _SPF = f"""(
     SELECT qname, count(*)::INTEGER AS spf_records,
@@ -192,7 +195,8 @@ WITH scans AS (
     FROM dns_profiles WHERE refresh_date IS NOT NULL)
 SELECT date_trunc('month', refresh_date)::DATE AS move_month, from_provider, to_provider, count(*) AS moves,
     count(DISTINCT domain) AS domains
-FROM (SELECT *, lag(to_provider) OVER (PARTITION BY domain ORDER BY refresh_date, profile_id) AS from_provider FROM scans)
+FROM (SELECT *, lag(to_provider) OVER (PARTITION BY domain ORDER BY refresh_date, profile_id) AS from_provider
+      FROM scans)
 WHERE from_provider <> to_provider GROUP BY 1, 2, 3"""
 
 

@@ -67,7 +67,8 @@ def page_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The summary of each fetch as one lazy plan: status, title, description, parking, language, English text."""
     tables = Tables(spark, folder)
     profiles = language.build_language_profiles(tables.translations)
-    return pages.complete_summaries(pages.describe_fetches(tables.http_responses).distinct(), tables.translations, profiles)
+    described = pages.describe_fetches(tables.http_responses).distinct()
+    return pages.complete_summaries(described, tables.translations, profiles)
 
 
 def summarize_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,9 +104,11 @@ def crawl_retry_queue(spark: SparkSession, folder: str) -> DataFrame:
 
 CRAWL_RETRY_QUEUE_SQL = f"""
 SELECT domain, count(*) AS attempts, count(*) FILTER (failing) AS failures_in_a_row,
-    min(fetched_at) FILTER (failing) AS failing_since, last(error_kind ORDER BY fetched_at, fetch_id) AS last_error_kind,
+    min(fetched_at) FILTER (failing) AS failing_since,
+    last(error_kind ORDER BY fetched_at, fetch_id) AS last_error_kind,
     max(fetched_at) AS last_attempt_at, max(fetched_at) FILTER (error_kind IS NULL) AS last_success_at
-FROM (SELECT *, bool_and(error_kind IS NOT NULL) OVER (PARTITION BY domain ORDER BY fetched_at DESC, fetch_id DESC) AS failing
+FROM (SELECT *, bool_and(error_kind IS NOT NULL)
+    OVER (PARTITION BY domain ORDER BY fetched_at DESC, fetch_id DESC) AS failing
       FROM {terms.FETCHES} WHERE domain IS NOT NULL)
 GROUP BY domain HAVING bool_or(failing)"""
 
@@ -124,6 +127,29 @@ LEFT JOIN {terms.first_of(f"({PAGE_PARKED_SQL})", "domain", "fetched_at DESC, fe
 GROUP BY 1, 2, 3"""
 
 
+def parking_rule_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The DNS operators and addresses that mostly serve parking pages, but that the parking rules miss."""
+    tables = Tables(spark, folder)
+    return reports.parking_rule_candidates(tables.current_profiles, tables.http_responses, tables.suffixes)
+
+
+PARKING_RULE_CANDIDATES_SQL = f"""
+WITH profiles AS (
+    SELECT *, {CLEAN_PARKED} OR {REFRESH_PARKED} AS flagged
+    FROM (SELECT *, NULL AS mx_status_flag FROM {terms.CURRENT}) m),
+labels AS {terms.first_of(f"({PAGE_PARKED_SQL} AND http_status = 200)", "domain", "fetched_at DESC, fetch_id DESC")},
+servers AS (SELECT domain, unnest({terms.name_servers("ns")}) AS host FROM profiles),
+uses AS (
+    SELECT domain, 'a' AS "column", unnest({terms.addresses("a")}) AS value FROM profiles
+    UNION SELECT domain, 'ns', registered_domain
+    FROM servers JOIN {terms.split_hosts("SELECT host FROM servers")} USING (host) WHERE registered_domain <> '')
+FROM (
+    SELECT "column", value, count(*) AS domains, count(*) FILTER (NOT flagged) AS unflagged, count(parked) AS crawled,
+        count(*) FILTER (parked <> 'Not Parked') AS parked
+    FROM uses JOIN profiles USING (domain) LEFT JOIN labels USING (domain) GROUP BY 1, 2)
+WHERE unflagged > 0 AND parked >= 3 AND parked >= crawled / 2"""
+
+
 def shared_page_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The page titles that many domains share, which expose parking templates and phishing kits."""
     tables = Tables(spark, folder)

@@ -46,7 +46,8 @@ def domain_history(spark: SparkSession, folder: str) -> DataFrame:
 _DATED = "dns_profiles WHERE refresh_date IS NOT NULL"
 DOMAIN_HISTORY_SQL = f"""
 WITH scans AS (
-    SELECT domain, refresh_date, mx_domain, coalesce(array_to_string({terms.name_servers("ns")}, ','), '') AS name_servers
+    SELECT domain, refresh_date, mx_domain,
+        coalesce(array_to_string({terms.name_servers("ns")}, ','), '') AS name_servers
     FROM {terms.first_of(_DATED, "domain, refresh_date", "profile_id DESC")}),
 runs AS (
     SELECT domain, mx_domain, name_servers, min(refresh_date) AS valid_from, count(*) AS scans
@@ -65,7 +66,8 @@ def cohort_survival(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COHORT_SURVIVAL_SQL = f"""
-SELECT date_trunc('month', create_date)::DATE AS cohort, date_diff('month', create_date, refresh_date)::INTEGER AS age_months,
+SELECT date_trunc('month', create_date)::DATE AS cohort,
+    date_diff('month', create_date, refresh_date)::INTEGER AS age_months,
     count(*) AS scanned, count(*) FILTER ({terms.present("a")}) AS resolving,
     count(*) FILTER ({terms.present("mx_domain")}) AS with_mail, resolving / scanned AS resolving_share
 FROM {terms.first_of(_DATED, "domain, date_trunc('month', refresh_date)", "refresh_date DESC, profile_id DESC")}
@@ -80,7 +82,8 @@ def profile_at_fetch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PROFILE_AT_FETCH_SQL = f"""
-SELECT fetch_id, {terms.normal("f.domain")} AS domain, error_kind IS NOT NULL AS failed, profile_id, refresh_date, a, isp,
+SELECT fetch_id, {terms.normal("f.domain")} AS domain, error_kind IS NOT NULL AS failed,
+    profile_id, refresh_date, a, isp,
     (fetched_at::DATE - refresh_date::DATE)::INTEGER AS age_days
 FROM {terms.FETCHES} f
 LEFT JOIN dns_profiles p ON p.domain = {terms.normal("f.domain")} AND refresh_date <= fetched_at

@@ -5,53 +5,65 @@ AS_OF_TIME = "TIMESTAMP '2024-02-01 00:00:00'"
 
 
 def normal(name: str) -> str:
+    """The name that is scanned for a spelling."""
     return f"lower(regexp_replace(rtrim({name}, '.'), '[^A-Za-z0-9.-]', '', 'g'))"
 
 
 def host(name: str) -> str:
+    """A host, undotted and in lower case."""
     return f"lower(rtrim({name}, '.'))"
 
 
 def last_label(name: str) -> str:
+    """All that follows the last dot."""
     return f"string_split({name}, '.')[-1]"
 
 
 def present(value: str) -> str:
+    """Whether a value is neither null nor a placeholder."""
     return f"coalesce({value} NOT IN ('', 'None', 'none', 'No Result', 'error', 'No SPF', 'No DMARC'), false)"
 
 
 def items(packed: str) -> str:
+    """The trimmed items of a comma-separated list."""
     return f"[trim(piece, ' ') FOR piece IN string_split({packed}, ',')]"
 
 
 def valid_address(text: str) -> str:
+    """Whether a text is an IPv4 address."""
     octet = "(0|[1-9][0-9]?|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
     return f"regexp_full_match({text}, '{octet}[.]{octet}[.]{octet}[.]{octet}')"
 
 
 def address_number(text: str) -> str:
+    """The number of a valid address, else null."""
     number = f"list_reduce(TRY_CAST(string_split({text}, '.') AS BIGINT[]), lambda high, low: high * 256 + low)"
     return f"CASE WHEN {valid_address(text)} THEN {number} END"
 
 
 def reverse_name(address: str) -> str:
+    """The name at which an address's PTR records are asked for."""
     return f"array_to_string(list_reverse(string_split({address}, '.')), '.') || '.in-addr.arpa'"
 
 
 def addresses(packed: str) -> str:
+    """The sorted set of valid addresses in a list."""
     return f"coalesce(list_sort(list_distinct([x FOR x IN {items(packed)} IF {valid_address('x')}])), [])"
 
 
 def name_servers(packed: str) -> str:
+    """The sorted set of hosts in a list."""
     hosts = f"[{host('x')} FOR x IN {items(packed)} IF {host('x')} <> '']"
     return f"CASE WHEN {present(packed)} THEN list_sort(list_distinct({hosts})) ELSE [] END"
 
 
 def first_of(table: str, key: str, order: str) -> str:
+    """The first row of each key."""
     return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
 
 
 def current(profiles: str = "dns_profiles") -> str:
+    """Each domain's latest scan."""
     return first_of(profiles, "domain", "refresh_date DESC NULLS LAST, profile_id DESC")
 
 
@@ -83,6 +95,7 @@ def owners(numbers: str) -> str:
 
 
 def threats(lists: str = "'phishing', 'malware'") -> str:
+    """The domains that the lists name as a whole."""
     listed = split_hosts(f"SELECT domain FROM domain_lists WHERE list_name IN ({lists})")
     return f"(SELECT host AS domain FROM {listed} WHERE host = registered_domain AND host <> '')"
 

@@ -60,7 +60,8 @@ def threat_distance(spark: SparkSession, folder: str) -> DataFrame:
 THREAT_DISTANCE_SQL = f"""
 WITH RECURSIVE profiles AS {terms.CURRENT},
 machines AS (
-    FROM (SELECT DISTINCT domain, unnest({" || ".join(map(terms.addresses, ("a", "www", "mail_a")))}) AS address FROM profiles)
+    FROM (SELECT DISTINCT domain, unnest({" || ".join(map(terms.addresses, ("a", "www", "mail_a")))}) AS address
+          FROM profiles)
     QUALIFY count(*) OVER (PARTITION BY address) <= 20),
 walks AS (
     SELECT domain, 0 AS distance, domain AS nearest_threat FROM profiles WHERE domain IN {terms.THREATS}

@@ -1,6 +1,6 @@
 """How soundly names are set up to send and receive mail."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.functions import flags, mail_policies
@@ -31,10 +31,13 @@ def mailability(current: DataFrame) -> DataFrame:
 
 def preferred_mx_health(log: DataFrame, suffixes: SuffixRules) -> DataFrame:
     """Each name's preferred mail host, whether its hosts resolve, and the provider by preference and by position."""
-    ranked = F.transform("records", lambda mx: F.struct(mx_preference(mx).try_cast("long"), record_host(mx).alias("host")))
+
+    def ranked(record: Column) -> Column:
+        return F.struct(mx_preference(record).try_cast("long"), record_host(record).alias("host"))
+
     hosts = answers_of_type(log, "MX").select(
         "qname",
-        F.array_min(ranked)["host"].alias("preferred_host"),
+        F.array_min(F.transform("records", ranked))["host"].alias("preferred_host"),
         record_host(first_item("records")).alias("first_host"),
         as_sorted_set(F.transform("records", record_host)).alias("host"),
     )
@@ -110,7 +113,12 @@ def spf_include_closure(log: DataFrame) -> DataFrame:
     policies = _first_texts(log, mail_policies.spf_texts)
     targets = policies.select(F.col("qname").alias("node"), mail_policies.spf_targets("text").alias("targets"))
     return reachability(targets).selectExpr(
-        "node AS qname", "reached", "depth", "dead_ends AS broken", "in_loop", f"reached > {SPF_LOOKUP_LIMIT} AS over_limit"
+        "node AS qname",
+        "reached",
+        "depth",
+        "dead_ends AS broken",
+        "in_loop",
+        f"reached > {SPF_LOOKUP_LIMIT} AS over_limit",
     )
 
 

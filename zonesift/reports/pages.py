@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonesift.functions.flags import CLEAN_PARKING, REFRESH_PARKING, is_parked
+from zonesift.functions.addresses import addresses_in
+from zonesift.functions.flags import CLEAN_PARKING, REFRESH_PARKING, is_parked, matches_parking_rules
 from zonesift.functions.markup import NO_TITLE
+from zonesift.functions.names import name_servers
 from zonesift.functions.pages import NOT_PARKED
 from zonesift.functions.times import time_slot
 from zonesift.operators.enrichment import flag_listed, join_mx_status
@@ -12,6 +14,7 @@ from zonesift.operators.feed import named_rows
 from zonesift.operators.joins import join_hot_keys
 from zonesift.operators.ordered import Timelines
 from zonesift.operators.pages import FETCH_RECENCY, distinct_pages, latest_pages
+from zonesift.operators.suffixes import SuffixRules
 
 
 def retry_queue(fetches: DataFrame) -> DataFrame:
@@ -42,6 +45,30 @@ def parking_agreement(current: DataFrame, mx_status: DataFrame, fetches: DataFra
     ).agg(F.count("*").alias("domains"))
 
 
+def parking_rule_candidates(
+    current: DataFrame, fetches: DataFrame, suffixes: SuffixRules, min_parked: int = 3, min_share: float = 0.5
+) -> DataFrame:
+    """The DNS operators and addresses whose crawled domains are mostly parked, but that the parking rules miss.
+
+    A row is a rule in waiting: a profile ``column`` and a ``value`` to look for in it. ``parked`` of its
+    ``crawled`` domains show a parking page, and ``unflagged`` of all its ``domains`` match no rule so far.
+    """
+    is_flagged = matches_parking_rules(CLEAN_PARKING) | matches_parking_rules(REFRESH_PARKING)
+    labelled = current.join(latest_pages(fetches.where("http_status = 200"), "parked"), "domain", "left")
+    signs = F.explode(F.create_map(F.lit("ns"), name_servers("ns"), F.lit("a"), addresses_in("a")))
+    lists = labelled.select("domain", "parked", is_flagged.alias("is_flagged"), signs.alias("column", "items"))
+    items = suffixes.split(lists.withColumn("item", F.explode_outer("items")), "item")
+    value = F.expr("IF(column = 'ns', registered_domain, item) AS value")
+    uses = items.select("domain", "parked", "is_flagged", "column", value).where("value != ''").distinct()
+    counts = uses.groupBy("column", "value").agg(
+        F.count("*").alias("domains"),
+        F.count_if(~F.col("is_flagged")).alias("unflagged"),
+        F.count("parked").alias("crawled"),
+        F.count_if(F.col("parked") != NOT_PARKED).alias("parked"),
+    )
+    return counts.where(f"unflagged > 0 AND parked >= greatest({min_parked}, {min_share} * crawled)")
+
+
 def shared_titles(fetches: DataFrame, threats: DataFrame, min_domains: int = 3) -> DataFrame:
     """Titles that several domains share once their own name is masked: parking templates and phishing kits."""
     titles = latest_pages(named_rows(fetches.where("http_status = 200")), "raw_title")

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonesift.functions.addresses import address_number, is_address
+from zonesift.functions.addresses import address_number
 from zonesift.functions.names import host_name, last_label
 from zonesift.functions.times import day_of, days_before
-from zonesift.functions.values import or_unknown
+from zonesift.functions.values import computed_once, or_unknown
 from zonesift.operators.answers import record_rows
 from zonesift.operators.feed import named_rows
 from zonesift.operators.lookups import earliest_create_dates
@@ -29,8 +29,9 @@ def _distinct_sketch(column: str) -> Column:
 
 def names_per_isp(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """About how many distinct names and addresses each network operator served, over all A records logged."""
-    addresses = record_rows(log, "A").where(is_address("rdata")).select("qname", address_number("rdata").alias("ip_int"))
-    return join_owner_range(addresses, ranges).groupBy(or_unknown("isp").alias("isp")).agg(
+    numbered = record_rows(log, "A").select("qname", computed_once(address_number("rdata")).alias("ip_int"))
+    operated = join_owner_range(numbered.where("ip_int IS NOT NULL"), ranges)
+    return operated.groupBy(or_unknown("isp").alias("isp")).agg(
         F.count("*").alias("log_rows"),
         F.hll_sketch_estimate(_distinct_sketch("qname")).alias("approx_names"),
         F.hll_sketch_estimate(_distinct_sketch("ip_int")).alias("approx_addresses"),

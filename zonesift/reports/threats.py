@@ -1,9 +1,8 @@
-"""Why domains are rejected, and which ones resemble or keep company with known threats."""
+"""Domains that resemble popular ones, or keep company with known threats."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonesift.functions import flags
 from zonesift.functions.addresses import addresses_in
 from zonesift.functions.names import first_label
 from zonesift.operators.enrichment import flag_listed
@@ -12,20 +11,6 @@ from zonesift.operators.graphs import connected_components, nearest_sources
 from zonesift.operators.joins import join_hot_keys
 
 
-def rejection_reasons(table: DataFrame) -> DataFrame:
-    """For each reason, the domains it rejects, those it rejects alone, and its share of all rejected domains."""
-    reasons = table.select("top_domain_rank", flags.rejection_reasons().alias("reasons"))
-    listed = reasons.selectExpr("top_domain_rank", "size(reasons) AS reasons", "posexplode(reasons) AS (at, reason)")
-    counts = listed.groupBy("reason").agg(
-        F.expr("count(*) AS domains"),
-        F.expr("count_if(reasons = 1) AS sole_domains"),
-        F.expr("count(top_domain_rank) AS ranked_domains"),
-        F.expr("count_if(at = 0) AS led"),
-    )
-    # Every rejected domain has exactly one leading reason. This window spans one row per rule.
-    return counts.withColumn("share", F.col("domains") / F.sum("led").over(Window.partitionBy())).drop("led")
-
-
 def _edits(count: str, middle: str, resume: str) -> str:
     """The patterns made of a stem by putting ``middle`` at each position i and going on from ``resume``."""
     return f"transform(sequence(1, {count}), i -> concat(left(stem, i - 1), {middle}, substr(stem, {resume})))"

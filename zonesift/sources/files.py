@@ -16,6 +16,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = _hadoop_path(spark, path)
     return file_system.exists(location)
 
@@ -40,6 +41,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def total_bytes(spark: SparkSession, files: Iterable[str]) -> int:
+    """The size of all the files together."""
     located = (_hadoop_path(spark, file) for file in files)
     return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
 

@@ -18,6 +18,7 @@ class JdbcTable:
     batch_rows: int = 10_000
 
     def read(self) -> DataFrame:
+        """The table's rows. Filters and column choices are pushed down to the database."""
         return self.spark.read.jdbc(self.url, self.table, properties=dict(self.options))
 
     def count(self) -> int:

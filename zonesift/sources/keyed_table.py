@@ -34,6 +34,7 @@ class KeyedTable:
     max_changes: int = 8
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return bool(self._live_folders())
 
     def read(self) -> DataFrame:
@@ -50,6 +51,7 @@ class KeyedTable:
         return changed.unionByName(snapshot.join(changes, list(self.keys), "left_anti"))
 
     def count(self) -> int:
+        """The number of rows."""
         return self.read().count()
 
     def replace(self, rows: DataFrame) -> None:

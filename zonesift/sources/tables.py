@@ -10,6 +10,7 @@ from zonesift import schemas
 from zonesift.operators.dedup import current_profiles
 from zonesift.operators.lookups import (
     THREAT_LISTS,
+    DecisionLookups,
     Lookups,
     earliest_create_dates,
     threat_domains,
@@ -48,10 +49,12 @@ class Tables:
 
     @cached_property
     def suffixes(self) -> SuffixRules:
+        """The suffix rules, ready to split host names."""
         return SuffixRules(self.suffix_rules)
 
     @property
     def current_profiles(self) -> DataFrame:
+        """Each domain's latest stored scan."""
         return current_profiles(self.dns_profiles)
 
     @property
@@ -61,41 +64,51 @@ class Tables:
 
     @property
     def phishing_domains(self) -> DataFrame:
+        """The domains that the phishing list names as a whole."""
         return threat_lookup(self.listed("phishing"), self.suffixes, "phishing")
 
     @property
     def malware_domains(self) -> DataFrame:
+        """The domains that the malware list names as a whole."""
         return threat_lookup(self.listed("malware"), self.suffixes, "malware")
 
     @property
     def mx_status(self) -> DataFrame:
+        """The mail provider entries."""
         providers = self.mx_lookup.where("kind = 'provider'")
         return typed_lookup(providers.withColumnRenamed("mx_key", "mx_domain"), "mx_status")
 
     @property
     def mx_suffix(self) -> DataFrame:
+        """The entries that overrule the provider for a whole mail suffix."""
         overrides = self.mx_lookup.where("kind = 'suffix'")
         return typed_lookup(overrides.withColumnRenamed("mx_key", "suffix"), "mx_suffix")
 
     @property
     def webmail(self) -> DataFrame:
+        """The webmail entries."""
         return typed_lookup(self.listed("webmail"), "webmail")
 
     @property
     def top_1m(self) -> DataFrame:
+        """The popularity ranks."""
         return typed_lookup(self.listed("top"), "top_1m")
 
     @property
     def create_date(self) -> DataFrame:
+        """Each domain's earliest creation date."""
         return earliest_create_dates(self.create_dates)
 
+    @property
+    def decision_lookups(self) -> DecisionLookups:
+        """The lookups that a decision rests on. The tables behind the others stay closed."""
+        return DecisionLookups(self.phishing_domains, self.malware_domains, self.mx_status, self.mx_suffix)
+
     @property
     def lookups(self) -> Lookups:
+        """All nine lookups, derived on the fly."""
         return Lookups(
-            phishing_domains=self.phishing_domains,
-            malware_domains=self.malware_domains,
-            mx_status=self.mx_status,
-            mx_suffix=self.mx_suffix,
+            **vars(self.decision_lookups),
             webmail=self.webmail,
             asn_ip4=self.asn_ranges,
             tld_lookup=self.tld_lookup,
