@@ -61,6 +61,12 @@ def test_a_failed_translation_has_no_language(spark):
     assert_same_rows(replies, [("hallo", "de", "hello"), ("?", None, None)])
 
 
+def test_no_reply_is_lost_when_there_are_more_than_a_task_holds(spark):
+    texts = spark.range(3000, numPartitions=1).selectExpr("string(id) AS text")
+    replies = network.translate_texts(texts, lambda request: ("en", request["text"]), UNLIMITED)
+    assert_same_rows(replies.select("translation"), texts)
+
+
 def start_times(spark, calls: int, pace: Pace, reply_seconds: float = 0) -> list[float]:
     def resolver(_question: dict) -> list[float]:
         started = time.time()

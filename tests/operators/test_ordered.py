@@ -1,4 +1,5 @@
 import random
+from datetime import timedelta
 from itertools import groupby
 
 import pytest
@@ -8,7 +9,7 @@ from tests.support import assert_same_rows, frame, minute, rows_of, settings
 from zonesift.operators.dedup import current_profiles, dedup_domains, top_per_key
 from zonesift.operators.ordered import Timelines, number_rows
 
-COLUMNS = "key at:long value:long"
+COLUMNS = "key at:timestamp value:long"
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +18,7 @@ def events() -> list[tuple]:
     draw = random.Random(1)
     counts = {"hot": 150, "rare": 4, "single": 1, None: 10}
     return [
-        (key, at, draw.choice([None, *range(-5, 5)]))
+        (key, minute(at), draw.choice([None, *range(-5, 5)]))
         for key, count in counts.items()
         for at in sorted(draw.sample(range(300), count))
     ]
@@ -31,15 +32,16 @@ def with_history(events: list[tuple]):
             yield event, [value for _, _, value in timeline[:place]]
 
 
-def timelines(chunk_width: int) -> Timelines:
-    return Timelines(["key"], ["at"], F.floor(F.col("at") / chunk_width))
+def timelines(chunk_width: int, backwards: bool = False) -> Timelines:
+    return Timelines(["key"], ["at"], backwards, timedelta(minutes=chunk_width))
 
 
+@pytest.mark.parametrize("backwards", [False, True])
 @pytest.mark.parametrize("chunk_width", [1, 7, 1000])
-def test_previous_rows_are_found_across_chunks(spark, events, chunk_width):
-    paired = timelines(chunk_width).with_previous(frame(spark, COLUMNS, events), "value")
-    expected = [(*event, tuple(values[-2:-1]) or None) for event, values in with_history(events)]
-    assert_same_rows(paired, expected)
+def test_previous_rows_are_found_across_chunks(spark, events, chunk_width, backwards):
+    paired = timelines(chunk_width, backwards).with_previous(frame(spark, COLUMNS, events), "value")
+    histories = with_history(events[::-1] if backwards else events)
+    assert_same_rows(paired, [(*event, tuple(values[-2:-1]) or None) for event, values in histories])
 
 
 @pytest.mark.parametrize("chunk_width", [1, 7, 1000])

@@ -2,10 +2,10 @@ import pytest
 
 from tests.support import AS_OF, assert_same_rows, frame, log_of, rows_of
 from zonesift.functions.times import moment
-from zonesift.operators.feed import distinct_names
 from zonesift.operators.profiles import DAILY, REFRESH, log_about, profile_domains, profile_feed_rows
 from zonesift.operators.questions import follow_up_questions
 from zonesift.schemas import DOMAIN_FEED, PROFILE
+from zonesift.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -110,8 +110,8 @@ def test_follow_ups_are_asked_only_where_answers_call_for_them(spark, log):
     assert_same_rows(with_bimi, [*expected, ("default._bimi.shop.co.xa", "TXT")])
 
 
-def test_the_log_about_some_names_is_enough_to_profile_them(feed, log, suffixes, clean):
-    shop = feed.where("row_id = 0")
-    part = log_about(log, distinct_names(shop))
+def test_the_log_about_a_small_feed_is_enough_to_profile_it(feed, log, suffixes, clean):
+    shop = materialize(feed.where("row_id = 1"), "feed")
+    part = log_about(log, shop)
     assert part.count() < log.count()
     assert profile_domains(shop, part, suffixes, AS_OF).first().asDict() == clean["shop.co.xa"]

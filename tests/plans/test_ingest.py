@@ -40,7 +40,7 @@ def test_one_bad_line_refuses_its_file_and_no_other(spark, archives, tmp_path):
     report = ingest.ingest_full_feed_strict(spark, archives, str(output), shard_rows=2)
     assert rows_of(report) == [("faulty", False, 3, 2, 3, 0, 0), ("whole", True, 3, 0, None, 3, 1)]
     assert not {"email", "phone"} & set(spark.read.parquet(str(output / "rows")).columns)
-    assert rows_of(spark.read.parquet(str(output / "domains"))) == [("a",), ("b",), ("b",)]
+    assert rows_of(spark.read.parquet(str(output / "domains" / "*"))) == [("a",), ("b",), ("b",)]
     assert all(1 <= size <= 2 for size in shard_sizes(output / "domains"))
 
 

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, data_files, data_folder, database_ov
 from zonesift.learning import classifier, language, risk
 from zonesift.learning.features import is_held_out
 from zonesift.learning.segments import hosting_segments
+from zonesift.operators.pages import latest_pages
 from zonesift.operators.screen import apply_screen
 from zonesift.plans.digests import store_threat_screen
 from zonesift.queries import estimates, pages, terms
@@ -155,16 +156,26 @@ def test_languages_are_learned_from_earlier_replies(spark, sample, tmp_path):
     assert spark.read.parquet(str(tmp_path / "quality")).first().accuracy >= 0.9
 
 
-def test_segments_separate_services_and_show_which_the_rules_miss(spark):
-    services = {
-        "named": {"ns": "ns1.parking.test", "a": "192.0.2.1", "ip_int": 1},
-        "unnamed": {"ns": "ns1.lander.test", "a": "198.51.100.1", "ip_int": 2, "ptr": "a.lander.test"},
-        "hosting": {"ns": "ns1.host.test", "mx_domain": "host.test", "spf": "v=spf1 ~all"},
+def test_segments_gather_variants_of_a_service_and_show_which_the_rules_miss(spark):
+    lander = {"ns": "ns1.lander.test", "a": "198.51.100.1", "ip_int": 2}
+    setups = {
+        "named": (10, {"ns": "ns1.parking.test", "a": "192.0.2.1", "ip_int": 1}),
+        "unnamed": (6, lander),
+        "one step away": (3, lander | {"mx_domain": "mail.test"}),
+        "two steps away": (1, lander | {"mx_domain": "mail.test", "ptr": "a.other.test"}),
+        "blank": (2, {}),
     }
-    profiles = [setup | {"domain": f"{name}.{number}"} for name, setup in services.items() for number in range(20)]
-    segments = hosting_segments(frame(spark, PROFILE, profiles), frame(spark, LOOKUPS["asn_ip4"], []), segments=3)
-    found = {row.domain.split(".")[0]: row for row in segments.collect()}
-    assert segments.count() == 60 and len({row.segment for row in found.values()}) == 3
-    assert [found[name].rule_share for name in services] == [1, 0, 0]
-    assert (found["unnamed"].segment_domains, found["unnamed"].domains_per_address) == (20, 20)
-    assert "ns=lander.test" in found["unnamed"].typical_traits
+    profiles = [setup | {"domain": f"{name}.{n}"} for name, (count, setup) in setups.items() for n in range(count)]
+    segments = hosting_segments(frame(spark, PROFILE, profiles), frame(spark, LOOKUPS["asn_ip4"], []))
+    others = {"named": ('{"ns":"parking.test","network":"192.0.2"}', 10, 10, 1, 1), "blank": ("{}", 2, None, 1, 0)}
+    unnamed = ('{"ns":"lander.test","network":"198.51.100"}', 10, 10, 0.6, 0)
+    assert_same_rows(segments, [(row["domain"], *others.get(row["domain"].split(".")[0], unnamed)) for row in profiles])
+
+
+def test_the_densest_segments_are_those_whose_pages_are_parked(spark, sample):
+    labels = latest_pages(sample.http_responses.where("http_status = 200"), "parked")
+    crawled = estimates.learn_hosting_segments(spark, sample.folder).join(labels, "domain")
+    is_dense = F.expr("(domains_per_address >= 100) IS TRUE")
+    parked_share = dict(crawled.groupBy(is_dense).agg(F.expr("avg(int(parked != 'Not Parked'))")).collect())
+    assert parked_share[True] > 0.75
+    assert parked_share[False] < 0.25

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_OF, frame, plan_of, settings
-from zonesift.functions.times import time_slot
 from zonesift.operators import enrichment, joins
 from zonesift.operators.ordered import Timelines
 from zonesift.queries import dns, domains, pages
@@ -30,8 +29,8 @@ def tables(spark, odd_folder):
 
 @pytest.fixture
 def skewed(spark):
-    """Rows a second apart, of which one key holds a third."""
-    stamp = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id) AS at"
+    """Two months of rows, of which one key holds a third."""
+    stamp = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, int(id)) AS at"
     return spark.range(ROWS, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", stamp)
 
 
@@ -98,7 +97,7 @@ def test_a_hot_join_key_is_split_even_between_groupings_by_it(spark, skewed):
 
 
 def test_a_hot_timeline_is_spread_over_tasks(spark, skewed):
-    timelines = Timelines(["key"], ["at"], time_slot("at"))
+    timelines = Timelines(["key"], ["at"])
     with settings(spark, MINIATURE):
         assert largest_task_share(timelines.with_previous(skewed, "id")) < 0.15
         assert largest_task_share(timelines.with_running(skewed, {"total": (F.sum, "id")})) < 0.15

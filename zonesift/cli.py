@@ -160,7 +160,8 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         returned = inspect.signature(job).return_annotation
         if DataFrame in (returned, *typing.get_args(returned)):
-            command.add_argument("--save", metavar="PATH", help="write the returned table as Parquet, not a preview")
+            command.add_argument("--save", metavar="PATH", help="write the returned table as Parquet")
+            command.add_argument("--show", type=int, default=50, metavar="ROWS", help="or print its first rows")
     return parser
 
 
@@ -177,8 +178,8 @@ def _run(job: Callable, arguments: argparse.Namespace) -> None:
     result = job(**values)
     if isinstance(result, DataFrame) and arguments.save:
         write_parquet(result, arguments.save)
-    elif isinstance(result, DataFrame):
-        result.show(50, truncate=40)
+    elif isinstance(result, DataFrame) and arguments.show:
+        result.show(arguments.show, truncate=40)
     elif isinstance(result, str | int):
         print(result)
 

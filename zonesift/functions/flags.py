@@ -59,6 +59,11 @@ def matches_parking_rules(rules: ParkingRules) -> Column:
     return is_true(reduce(or_, signs, F.lit(False)))
 
 
+def matches_any_parking_rule() -> Column:
+    """Whether a profile matches the rules for full scans or those for refreshes."""
+    return matches_parking_rules(CLEAN_PARKING) | matches_parking_rules(REFRESH_PARKING)
+
+
 def is_parked(rules: ParkingRules = CLEAN_PARKING) -> Column:
     """Whether the mail provider's status or one of the rules marks the domain as parked. Never null."""
     return F.col("mx_status_flag").eqNullSafe("Parked Domain") | matches_parking_rules(rules)

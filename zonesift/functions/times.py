@@ -35,7 +35,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("long")
 
 
-def time_slot(stamp: ColumnOrName, width: timedelta = timedelta(hours=1)) -> Column:
+def time_slot(stamp: ColumnOrName, width: timedelta) -> Column:
     """The number of the fixed-width period that holds the stamp. It never falls as the stamp rises."""
     return F.floor(seconds_between(moment(_EPOCH), stamp) / int(width.total_seconds()))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonesift.functions.addresses import addresses_in
 from zonesift.functions.mail_policies import spf_closing_policy
 from zonesift.functions.names import email_domain, first_label, last_label, name_servers
-from zonesift.functions.values import ColumnOrName, as_column, is_present, present_or_null
+from zonesift.functions.values import ColumnOrName, as_column, first_item, is_present, present_or_null
 
 _HELD_OUT_ONE_IN = 5
 
@@ -27,8 +27,8 @@ def _traits(single: dict[str, Column], several: dict[str, Column]) -> Column:
 
 
 def _parent(host: ColumnOrName) -> Column:
-    """A host without its first label, which usually just numbers the machine."""
-    return F.lower(F.regexp_replace(host, r"\A[^.]*\.(?=.*\.)", ""))
+    """A host without its first label, which usually just numbers the machine; '' for a bare address."""
+    return F.lower(F.regexp_replace(host, r"\A[0-9.]++\z|\A[^.]*+\.(?=.*\.)", ""))
 
 
 def _unless_own(host: Column) -> Column:
@@ -60,15 +60,28 @@ def feed_traits() -> Column:
     return _traits(single, several)
 
 
+def _services() -> dict[str, Column]:
+    """Who is behind a profile's reverse name, web alias and mail; null where it has none."""
+    return {
+        "ptr": _unless_own(_parent(present_or_null("ptr"))),
+        "www_cname": _unless_own(_parent(present_or_null("www_cname"))),
+        "mx": _unless_own(F.col("mx_domain")),
+    }
+
+
 def profile_traits() -> Column:
     """The traits of a DNS profile: who runs its name servers, addresses, web alias and mail."""
-    single = {
+    single = _services() | {
         "resolves": is_present("a"),
-        "ptr": _unless_own(_parent(present_or_null("ptr"))),
-        "www_cname": _unless_own(_parent(present_or_null("www_cname"))),
-        "mx": F.coalesce(_unless_own(F.col("mx_domain")), F.lit("(none)")),
+        "takes_mail": is_present("mx"),
         "spf": F.when(is_present("spf"), spf_closing_policy(F.lower("spf"))),
         "dmarc": is_present("dmarc"),
     }
     several = {"ns": F.transform(name_servers("ns"), _parent), "network": _networks("a", 3)}
     return _traits(single, several)
+
+
+def setup_aspects() -> dict[str, Column]:
+    """The set-up of a DNS profile that has its ``isp``, as one value for each aspect."""
+    hosting = {"ns": _parent(first_item(name_servers("ns"))), "isp": F.col("isp")}
+    return hosting | {"network": first_item(_networks("a", 3))} | _services()

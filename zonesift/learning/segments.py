@@ -1,83 +1,60 @@
-"""Grouping domains by the likeness of their DNS set-up, to find services that no rule names yet."""
+"""Grouping domains by the likeness of their DNS set-up, to find services that no rule names yet.
 
-import math
+The method is mode seeking (quick shift; Vedaldi and Soatto, 2008) over categories. Every distinct set-up points
+to the most popular one that differs from it in a single aspect, and the set-ups that lead to the same peak form
+a segment. No number of segments has to be guessed, so a small service is never lumped in with a large one, and
+a rerun gives the same segments.
+"""
+
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonesift.functions.flags import CLEAN_PARKING, REFRESH_PARKING, matches_parking_rules
-from zonesift.learning.features import profile_traits
-from zonesift.operators.dedup import top_per_key
+from zonesift.functions.flags import matches_any_parking_rule
+from zonesift.learning.features import setup_aspects
+from zonesift.operators.dedup import first_per_key
+from zonesift.operators.graphs import follow_pointers
 from zonesift.operators.joins import join_hot_keys
 from zonesift.operators.ranges import join_owner_range
-from zonesift.sources.scratch import materialize, materialize_and_count
-
-# The model has one dimension for each of this many of the most common traits.
-_DIMENSIONS = 2048
-_TYPICAL_TRAITS = 4
-_ITERATIONS = 10
-_SEED = 7
+from zonesift.sources.scratch import materialize
 
 
-def _cluster(setups: DataFrame, total: int, segments: int) -> DataFrame:
-    """Add ``segment`` to distinct set-ups by k-means, each weighted by its ``domains``.
+def find_peaks(setups: DataFrame, aspects: Sequence[str]) -> DataFrame:
+    """Map each ``setup`` that is not a peak itself to its ``peak``. A set-up has the aspects and its ``domains``.
 
-    A trait counts the more the rarer it is, and vectors have unit length, so distance follows cosine likeness.
+    Neighbours meet under a key from which one aspect is left out, so they are never compared in pairs.
     """
-    counts = setups.select(F.explode("traits").alias("trait"), "domains").groupBy("trait").sum("domains")
-    common = counts.toDF("trait", "domains").orderBy(F.desc("domains"), "trait").take(_DIMENSIONS)
-    if not common:
-        return setups.withColumn("segment", F.lit(0))
-    rarity = [math.log(1 + total / row.domains) for row in common]
-    steps = (
-        CountVectorizerModel.from_vocabulary([row.trait for row in common], "traits", "present"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    )
-    vectors = setups
-    for step in steps:
-        vectors = step.transform(vectors)
-    k_means = KMeans(k=segments, maxIter=_ITERATIONS, seed=_SEED, weightCol="domains", predictionCol="segment")
-    return k_means.fit(vectors).transform(vectors).select(*setups.columns, "segment")
+    keys = (F.to_json(F.struct(F.lit(left_out), *(a for a in aspects if a != left_out))) for left_out in aspects)
+    keyed = materialize(setups.select("setup", "domains", F.explode(F.array(*keys)).alias("key")), "neighbours")
+    by_popularity = (F.desc("domains"), "target")
+    best_of_key = first_per_key(keyed.withColumnRenamed("setup", "target"), ["key"], *by_popularity)
+    offers = join_hot_keys(keyed.selectExpr("setup AS node", "key"), best_of_key, "key")
+    uphill = first_per_key(offers, ["node"], *by_popularity).where("node != target")
+    return follow_pointers(uphill).selectExpr("node AS setup", "end AS peak")
 
 
-def _typical_traits(assigned: DataFrame) -> DataFrame:
-    """Per segment, the traits that best combine being usual in it with being rare outside it."""
-    uses = assigned.select("segment", F.explode("traits").alias("trait"), "domains")
-    inside = uses.groupBy("segment", "trait").agg(F.sum("domains").alias("inside"))
-    overall = uses.groupBy("trait").agg(F.sum("domains").alias("overall"))
-    order = [F.expr("inside / overall * inside").desc(), "trait"]
-    best = top_per_key(inside.join(overall, "trait"), ["segment"], order, _TYPICAL_TRAITS, "place")
-    return best.groupBy("segment").agg(
-        F.expr("array_join(sort_array(collect_list(struct(place, trait))).trait, ', ') AS typical_traits")
-    )
+def hosting_segments(current: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each domain's ``segment``, named after its typical set-up, with the figures that describe that segment.
 
-
-def hosting_segments(current: DataFrame, ranges: DataFrame, segments: int = 64) -> DataFrame:
-    """Each domain's ``segment``, with what describes that segment.
-
-    Many ``domains_per_address`` mark parking or bulk hosting, and a low ``rule_share`` shows that the parking
-    rules miss it. The ``typical_traits`` are then the stuff of a new rule.
+    Many ``domains_per_address`` and a high ``typical_share`` (of domains with just the typical set-up) mark parking
+    or bulk hosting. A low ``rule_share`` then shows that the parking rules miss the service.
     """
-    operator = F.concat(F.lit("isp="), "isp")
+    aspects = setup_aspects()
     described = join_owner_range(current, ranges).select(
         "domain",
         "ip_int",
-        F.sort_array(F.array_compact(F.array_append(profile_traits(), operator))).alias("traits"),
-        (matches_parking_rules(CLEAN_PARKING) | matches_parking_rules(REFRESH_PARKING)).alias("matches_rule"),
+        matches_any_parking_rule().alias("matches_rule"),
+        *(value.alias(name) for name, value in aspects.items()),
     )
-    domains, total = materialize_and_count(described, "domains")
-    setups = domains.groupBy("traits").agg(F.count("*").alias("domains")).sortWithinPartitions("traits")
-    assigned = materialize(_cluster(materialize(setups, "setups"), total, segments), "segments")
-
-    members = join_hot_keys(domains, assigned.drop("domains"), "traits")
+    domains = materialize(described.withColumn("setup", F.to_json(F.struct(*aspects))), "domains")
+    setups = domains.groupBy("setup", *aspects).agg(F.count("*").alias("domains"))
+    climbed = join_hot_keys(domains, find_peaks(setups, list(aspects)), "setup")
+    members = climbed.withColumn("segment", F.coalesce("peak", "setup"))
     figures = members.groupBy("segment").agg(
         F.expr("count(*) AS segment_domains"),
         F.expr("try_divide(count(ip_int), count(DISTINCT ip_int)) AS domains_per_address"),
+        F.expr("avg(int(setup = segment)) AS typical_share"),
         F.expr("avg(int(matches_rule)) AS rule_share"),
     )
-    # One row per segment, so the broadcast is bounded by the argument.
-    summaries = F.broadcast(figures.join(_typical_traits(assigned), "segment"))
-    return members.select("domain", "segment").join(summaries, "segment").select("domain", *summaries.columns)
+    return join_hot_keys(members, figures, "segment").select("domain", *figures.columns)

@@ -11,20 +11,23 @@ BROADCAST_BYTES = 16 << 20
 _BROADCAST_FILES = 64
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether the files that a table is read from are small enough for it to be broadcast. Runs no job."""
+def is_small(table: DataFrame, growth: int = 1) -> bool:
+    """Whether ``growth`` times the files that a table is read from is small enough to broadcast. Runs no job."""
     files = table.inputFiles()
     if not 0 < len(files) <= _BROADCAST_FILES:
         return False
-    return total_bytes(table.sparkSession, map(unquote, files)) <= BROADCAST_BYTES
+    return growth * total_bytes(table.sparkSession, map(unquote, files)) <= BROADCAST_BYTES
 
 
-def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if its ``source``, which must bound its size, ``is_small``.
+def broadcast_if_small(lookup: DataFrame, source: DataFrame, growth: int = 1) -> DataFrame:
+    """Mark a lookup for broadcast if its ``source`` is small. Beyond that size, the join shuffles.
 
-    Beyond that size the lookup is left as it is, and the join shuffles.
+    ``growth`` says how many times larger than its source the lookup may be. Spark's own estimate misses such
+    growth, so a lookup that has any is also kept from being broadcast automatically.
     """
-    return F.broadcast(lookup) if is_small(source) else lookup
+    if is_small(source, growth):
+        return F.broadcast(lookup)
+    return lookup.hint("merge") if growth > 1 else lookup
 
 
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:

@@ -5,12 +5,14 @@ jobs in ``zonesift.plans`` do that. The services are plain functions supplied by
 its request as a dict that holds every column of the request's row.
 """
 
+import math
 import threading
 import time
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,8 +32,12 @@ Fetcher = Callable[[dict], tuple[int | None, str | None]]
 # Takes ``text``; returns its language and its English form.
 Translator = Callable[[dict], tuple[str, str | None]]
 
-# Requests whose replies a task holds at one time. Page bodies make this the bound on its memory.
-_REQUESTS_IN_FLIGHT = 512
+# Turns a request into the rows that record its outcome.
+_Call = Callable[[dict], Iterable[dict]]
+
+# Page bodies make this the bound on a task's memory.
+_REPLIES_HELD = 1024
+_SLOW_REPLY_SECONDS = 2
 
 
 class ServiceFailure(Exception):
@@ -63,28 +69,47 @@ class Pace:
 
     per_second: float | None
     tasks: int = 8
-    threads: int = 64
+    threads: int = 200
 
     def __post_init__(self):
         if self.tasks < 1 or self.threads < 1 or (self.per_second is not None and self.per_second <= 0):
             raise ValueError("rate, tasks and threads must be positive")
 
+    @classmethod
+    def of(cls, per_second: float | None) -> "Pace":
+        """A pace with enough tasks to reach its rate even when replies are slow."""
+        return cls(per_second, max(cls.tasks, math.ceil((per_second or 0) * _SLOW_REPLY_SECONDS / cls.threads)))
 
-class _Metronome:
-    """Lets the threads of a task through one at a time, an interval apart."""
 
-    def __init__(self, interval: float):
-        self._interval, self._lock, self._last = interval, threading.Lock(), time.monotonic()
+def _spaced_out(call: _Call, interval: float) -> _Call:
+    """The call, made to start at least ``interval`` after the one before, in whichever thread that was."""
+    lock, last_turn = threading.Lock(), time.monotonic()
 
-    def wait(self) -> None:
-        with self._lock:
-            self._last = turn = max(self._last + self._interval, time.monotonic())
+    def call_in_turn(request: dict) -> Iterable[dict]:
+        nonlocal last_turn
+        with lock:
+            last_turn = turn = max(last_turn + interval, time.monotonic())
         time.sleep(max(0.0, turn - time.monotonic()))
+        return call(request)
+
+    return call_in_turn if interval else call
+
+
+def _call_each(call: _Call, requests: Iterable[dict], threads: int) -> Iterator[Iterable[dict]]:
+    """Like ``map``, with calls waiting side by side. Requests are taken only as replies are handed on."""
+    if threads == 1:
+        yield from map(call, requests)
+        return
+    with ThreadPoolExecutor(threads) as pool:
+        waiting = deque()
+        for request in requests:
+            waiting.append(pool.submit(call, request))
+            if len(waiting) == _REPLIES_HELD:
+                yield waiting.popleft().result()
+        yield from (reply.result() for reply in waiting)
 
 
-def call_service(
-    requests: DataFrame, key: str, call: Callable[[dict], Iterable[dict]], replies: StructType, pace: Pace
-) -> DataFrame:
+def call_service(requests: DataFrame, key: str, call: _Call, replies: StructType, pace: Pace) -> DataFrame:
     """Turn each request into the rows that ``call`` makes of it, at the pace. ``key`` spreads the requests."""
     interval = 0.0
     if pace.per_second is not None:
@@ -95,18 +120,10 @@ def call_service(
     schema = to_arrow_schema(replies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        metronome = _Metronome(interval)
-
-        def paced(request: dict) -> Iterable[dict]:
-            metronome.wait()
-            return call(request)
-
-        with ThreadPoolExecutor(pace.threads) as pool:
-            each = pool.map if pace.threads > 1 else map
-            for batch in batches:
-                for start in range(0, len(batch), _REQUESTS_IN_FLIGHT):
-                    rows = each(paced if interval else call, batch.slice(start, _REQUESTS_IN_FLIGHT).to_pylist())
-                    yield pa.RecordBatch.from_pylist(list(chain.from_iterable(rows)), schema)
+        asked = chain.from_iterable(batch.to_pylist() for batch in batches)
+        answered = chain.from_iterable(_call_each(_spaced_out(call, interval), asked, pace.threads))
+        for rows in batched(answered, _REPLIES_HELD):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
     return requests.mapInArrow(run, replies)
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from zonesift.functions.times import time_slot
 from zonesift.functions.values import ColumnOrName
 from zonesift.sources.scratch import materialize
 
@@ -17,27 +19,36 @@ _COMBINE = {
     F.max: F.greatest,
 }
 
+# A key that is hot for this long is spread over as many chunks as there are shuffle partitions.
+_SPREAD_OVER = timedelta(weeks=1)
+
 
 @dataclass(frozen=True)
 class Timelines:
-    """The rows of each key in a total order, cut into chunks so that a hot key is spread over many tasks.
+    """The rows of each key in time order, cut into chunks of time so that a hot key is spread over many tasks.
 
-    ``chunk`` is a non-null value, such as the hour, whose rows are consecutive in the order. Windows first
-    run within the chunks. Only the rows at the edges of a chunk, two at most, then meet the key's other
-    chunks; all the rest stay apart.
+    ``order`` names the non-null timestamp and then the columns that break its ties. Windows first run within
+    the chunks. Only the rows at the edges of a chunk, two at most, then meet the key's other chunks; all the
+    rest stay apart. Results do not depend on ``chunk_width``, which by default suits the size of the cluster.
     """
 
     keys: Sequence[str]
-    order: Sequence[ColumnOrName]
-    chunk: Column
+    order: Sequence[str]
+    backwards: bool = False
+    chunk_width: timedelta | None = None
+
+    def _with_chunk(self, rows: DataFrame) -> DataFrame:
+        partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        width = self.chunk_width or max(_SPREAD_OVER / int(partitions), timedelta(minutes=1))
+        return rows.withColumn("_chunk", time_slot(self.order[0], width))
 
     def _window(self, part: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, part).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, part).orderBy(*map(F.desc if self.backwards else F.asc, self.order))
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, a struct of the columns in the row before; null in a key's first row."""
         values, in_chunk = F.struct(*columns), self._window("_chunk")
-        local = rows.withColumn("_chunk", self.chunk).withColumns(
+        local = self._with_chunk(rows).withColumns(
             {"previous": F.lag(values).over(in_chunk), "_lane": F.lead("_chunk").over(in_chunk)}
         )
         # A chunk's first and last rows get the null lane, in which they follow those of the chunk before.
@@ -52,7 +63,7 @@ class Timelines:
         """
         in_chunk = self._window("_chunk")
         so_far = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-        local = rows.withColumn("_chunk", self.chunk).withColumns(
+        local = self._with_chunk(rows).withColumns(
             {name: function(value).over(so_far) for name, (function, value) in aggregates.items()}
             | {"_lane": F.lead("_chunk").over(in_chunk)}
         )

@@ -4,6 +4,7 @@ However many columns are asked for, the log is reduced to one answer per questio
 together the answers that are about the same domain. Only from there on are rows wide.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -21,7 +22,7 @@ from zonesift.functions.times import moment
 from zonesift.functions.values import first_item, last_item, present_or_null
 from zonesift.operators.answers import answers_of_type, latest_answers
 from zonesift.operators.feed import distinct_names, with_normal_name
-from zonesift.operators.joins import join_hot_keys
+from zonesift.operators.joins import is_small, join_hot_keys
 from zonesift.operators.questions import POLICY_GATES, ROLES, answers_by_domain
 from zonesift.operators.suffixes import SuffixRules
 
@@ -188,14 +189,22 @@ def profile_feed_rows(
     return attach_profiles(rows, profiles).withColumn("refresh_date", stamp).select(*keep, *layout.schema.names)
 
 
-def log_about(log: DataFrame, names: DataFrame) -> DataFrame:
-    """The part of the log that profiling the names can need.
+def log_about(log: DataFrame, feed: DataFrame) -> DataFrame:
+    """A part of the log that is enough to profile the feed.
 
-    When the names are few enough to broadcast, this keeps the rest of the log out of the shuffles.
+    If the feed is small enough to broadcast, the questions about other domains stay out of all shuffles.
+    Otherwise picking them out would cost a shuffle itself, and the log is returned whole.
     """
-    prefixes = sorted({role.prefix for role in ROLES.values()})
-    hosts = names.select(F.explode(F.array(*(F.concat(F.lit(p), "domain") for p in prefixes))).alias("qname"))
-    return log.where("qtype != 'PTR'").join(hosts, "qname", "left_semi").unionByName(log.where("qtype = 'PTR'"))
+    if not is_small(feed):
+        return log
+    prefixes = "|".join(sorted({re.escape(role.prefix) for role in ROLES.values() if role.prefix}))
+
+    def without_prefixes(name: str) -> Column:
+        return F.regexp_replace(name, rf"\A(?:{prefixes})++", "")
+
+    wanted = F.broadcast(distinct_names(feed).select(without_prefixes("domain").alias("wanted")))
+    forward = log.where("qtype != 'PTR'").join(wanted, without_prefixes("qname") == F.col("wanted"), "left_semi")
+    return forward.unionByName(log.where("qtype = 'PTR'"))
 
 
 def unify_layouts(profiles: DataFrame) -> DataFrame:

@@ -82,22 +82,19 @@ def follow_up_questions(names: DataFrame, log: DataFrame, with_bimi: bool = Fals
     address and of the only address of its ``www.`` and ``mail.`` hosts.
     """
 
-    def question(called_for: Column, qname: Column, qtype: str) -> Column:
-        return F.when(called_for, F.struct(qname.alias("qname"), F.lit(qtype).alias("qtype")))
+    def question(called_for: str, qname: Column, qtype: str) -> Column:
+        return F.struct(F.when(F.expr(called_for), qname).alias("qname"), F.lit(qtype).alias("qtype"))
 
-    policies = [
-        question(F.isnotnull(gate), F.concat(F.lit(ROLES[policy].prefix), "domain"), "TXT")
+    policies = (
+        question(f"role = '{gate}'", F.concat(F.lit(ROLES[policy].prefix), "domain"), "TXT")
         for policy, gate in POLICY_GATES.items()
         if with_bimi or policy != "bimi"
-    ]
-    reversible = {"a": F.isnotnull("a")} | {host: F.array_size(f"{host}.records") == 1 for host in ("www", "mail_a")}
-    pointers = [
-        question(called_for, reverse_name(first_item(f"{role}.records")), "PTR")
-        for role, called_for in reversible.items()
-    ]
-    answered = answers_by_domain(latest_answers(log, "A", "MX"), [*reversible, "mx", "mail_mx"])
-    questions = F.array_distinct(F.array_compact(F.array(*policies, *pointers)))
-    return answered.join(names, "domain", "left_semi").select("domain", F.inline(questions))
+    )
+    is_reversed = "role = 'a' OR role IN ('www', 'mail_a') AND size(records) = 1"
+    pointer = question(is_reversed, reverse_name(first_item("records")), "PTR")
+    answers = answers_in_roles(latest_answers(log, "A", "MX"), ["a", "www", "mail_a", "mx", "mail_mx"])
+    asked = answers.join(names, "domain", "left_semi").select("domain", F.inline(F.array(*policies, pointer)))
+    return asked.where("qname IS NOT NULL").distinct()
 
 
 def scan_questions(names: DataFrame, log: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ _BUCKET_BITS = 16
 
 # Aligned blocks hold 2^0, 2^4, ... 2^28 numbers. A block's key is its index and its size in one number.
 _BLOCK_BITS = range(0, 32, 4)
+# A network in CIDR notation takes at most eight blocks. This leaves room for ranges with ragged ends.
+_BLOCKS_PER_RANGE = 32
 _EVERY_BLOCK_SIZE = f"explode(array({', '.join(map(str, _BLOCK_BITS))})) AS _bits"
 
 
@@ -69,6 +71,7 @@ def _owned_pieces(ranges: DataFrame) -> DataFrame:
     range of each enclosing block, so the work stays linear however deeply ranges nest.
     """
     best_of_block = _blocks_of(ranges).groupBy("_block").agg(F.min(F.struct("_width", *_OWNER)).alias("owner"))
+    best_of_block = broadcast_if_small(best_of_block, ranges, _BLOCKS_PER_RANGE)
     both_ends = f"array(greatest(start_int, shiftleft(_region, {_REGION_BITS})), end_int + 1)"
     borders = (
         _in_each(_proper(ranges), "_region", _REGION_BITS)

@@ -5,8 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonesift.functions.names import label_count, last_labels, undotted
-from zonesift.functions.values import ColumnOrName
+from zonesift.functions.names import label_count, undotted
+from zonesift.functions.values import ColumnOrName, computed_once
 from zonesift.operators.joins import broadcast_if_small, splittable
 
 
@@ -57,14 +57,11 @@ class SuffixRules:
             f"WHEN _kinds{n}.wildcard AND _labels > {n} THEN {n + 1} WHEN _kinds{n}.exact THEN {n}"
             for n in lengths
         ]
-        probed = probed.withColumn("_covered", F.expr(f"CASE {' '.join(exceptions + covers)} ELSE 0 END"))
-
-        covered = F.col("_covered")
-        with_label = last_labels("_host", covered + 1)
-        has_label = F.expr("_covered > 0 AND _labels > _covered") & ~with_label.startswith(".")
-        parts = {
-            suffix: last_labels("_host", covered),
-            domain: F.when(has_label, with_label).when(F.isnotnull("_host"), ""),
-        }
-        probes = [f"{name}{n}" for n in lengths for name in ("_ending", "_kinds")]
-        return probed.withColumns(parts).drop("_host", "_lower", "_labels", "_covered", *probes)
+        covered = F.expr(f"CASE {' '.join(exceptions + covers)} ELSE 0 END")
+        with_label = "substring_index(_host, '.', -_covered - 1)"
+        has_label = f"_covered BETWEEN 1 AND _labels - 1 AND NOT startswith({with_label}, '.')"
+        return probed.withColumn("_covered", computed_once(covered)).selectExpr(
+            *(f"`{name}`" for name in rows.columns if name not in (suffix, domain)),
+            f"substring_index(_host, '.', -_covered) AS {suffix}",
+            f"CASE WHEN {has_label} THEN {with_label} WHEN _host IS NOT NULL THEN '' END AS {domain}",
+        )

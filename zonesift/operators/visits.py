@@ -73,8 +73,8 @@ def match_fetches(events: DataFrame, deadline: timedelta = CRAWL_DEADLINE) -> Da
     def probe(at: Column, side: int) -> Column:
         return F.struct(at.alias("at"), F.lit(side).alias("side"))
 
-    # At one instant, the walk meets a span's end (side -1) first, then the fetches (0), then a span's start (1).
-    span_ends = F.array(probe(F.col("at") + F.lit(deadline), -1), probe(F.col("at"), 1))
+    # At one instant, the walk meets a span's end (side 1) first, then the fetches (0), then a span's start (-1).
+    span_ends = F.array(probe(F.col("at") + F.lit(deadline), 1), probe(F.col("at"), -1))
     stops = events.distinct().select(
         "domain",
         F.coalesce("row_id", "fetch_id").alias("id"),
@@ -86,12 +86,12 @@ def match_fetches(events: DataFrame, deadline: timedelta = CRAWL_DEADLINE) -> Da
         "later_pages": (F.sum, F.expr("int(is_page IS TRUE)")),
         "next": (F.min, F.expr("IF(side = 0, struct(at, id), NULL)")),
     }
-    walked = Timelines(["domain"], [F.desc("at"), "side", "id"], time_slot("at")).with_running(stops, running)
+    walked = Timelines(["domain"], ["at", "side", "id"], backwards=True).with_running(stops, running)
     by_row = walked.where("side != 0").groupBy(F.col("id").alias("row_id"), "domain")
     spans = by_row.agg(
-        F.expr("sum(side * later) AS fetches"),
-        F.expr("sum(side * later_pages) > 0 AS reached"),
-        F.expr("IF(sum(side * later) > 0, min(next), NULL) AS first"),
+        F.expr("sum(-side * later) AS fetches"),
+        F.expr("sum(-side * later_pages) > 0 AS reached"),
+        F.expr("IF(sum(-side * later) > 0, min(next), NULL) AS first"),
         F.expr("min(at) AS landed_at"),
     )
     waited = {"first_fetch_id": F.col("first.id"), "wait_seconds": seconds_between("landed_at", "first.at")}

@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 REQUESTS_PER_SECOND = 40
 REQUESTS_PER_BATCH = 100_000
-REQUEST_PACE = Pace(REQUESTS_PER_SECOND)
+REQUEST_PACE = Pace.of(REQUESTS_PER_SECOND)
 
 
 def _monthly_table(spark: SparkSession, path: str, schema: StructType) -> AppendOnlyTable:
@@ -64,7 +64,7 @@ def crawl_home_pages(
 
     A restart with the same output fetches only what is missing; a new crawl takes a new output.
     """
-    return fetch_and_store(home_page_requests(feed), output, fetcher, as_of, Pace(requests_per_second))
+    return fetch_and_store(home_page_requests(feed), output, fetcher, as_of, Pace.of(requests_per_second))
 
 
 def archive_pages(fetches: DataFrame, archive: str) -> int:
@@ -123,5 +123,5 @@ def translate_backlog(
     Returns the earlier replies and the new ones together.
     """
     backlog = pages.translation_backlog(fetches, translations).select("text")
-    new = translate_and_store(backlog, output, translator, Pace(requests_per_second))
+    new = translate_and_store(backlog, output, translator, Pace.of(requests_per_second))
     return conform(translations, TRANSLATIONS).unionByName(new)

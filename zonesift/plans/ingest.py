@@ -44,8 +44,8 @@ def ingest_full_feed_strict(
     """Load zipped full feed files all or nothing, and report on each.
 
     One malformed line refuses its whole file and holds up no other. Accepted rows go to ``output/rows``
-    without contact details, and their names to capped shards in ``output/domains``. In the report,
-    ``first_bad_line_id`` counts the lines of the file from 1.
+    without contact details, and their names to capped shards under ``output/domains``, in a folder per file.
+    In the report, ``first_bad_line_id`` counts the lines of the file from 1.
     """
     lines = read_zipped_lines(spark, archives, member)
     # A file's verdict is known only at its end. Keeping the parsed lines saves inflating it a second time.
@@ -59,8 +59,8 @@ def ingest_full_feed_strict(
     refused = judged.where("state = 'bad'").select("file_name").distinct()
     accepted = judged.where("state = 'valid'").join(materialize(refused, "refused"), "file_name", "left_anti")
     stored = write_parquet(accepted.select(*FEED_WITHOUT_CONTACTS.names, "file_name"), f"{output}/rows")
-    # Rebalancing leaves no task without rows, which would write an empty shard.
-    write_parquet(stored.select("domain").hint("rebalance"), f"{output}/domains", max_rows_per_file=shard_rows)
+    # A partitioned write opens a file only when it has a row for it, so no shard is empty.
+    write_parquet(stored.select("domain", "file_name"), f"{output}/domains", ["file_name"], shard_rows)
 
     counts = {"rows_stored": F.count("*"), "ranked_rows": F.count("alexa_rank")}
     found = stored.groupBy("file_name").agg(*(value.alias(name) for name, value in counts.items()))

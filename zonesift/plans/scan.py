@@ -1,7 +1,6 @@
 """Scanning: asking DNS about the feed's names, and turning the answers into stored profiles."""
 
 import logging
-from dataclasses import replace
 from datetime import datetime
 from typing import Literal
 
@@ -26,7 +25,7 @@ LayoutName = Literal["clean", "daily", "refresh"]
 
 DOMAINS_PER_SECOND = 100
 DOMAINS_PER_BATCH = 50_000
-QUESTION_PACE = Pace(DOMAINS_PER_SECOND * len(OPENING_ROLES))
+QUESTION_PACE = Pace.of(DOMAINS_PER_SECOND * len(OPENING_ROLES))
 QUESTIONS_PER_BATCH = DOMAINS_PER_BATCH * len(OPENING_ROLES)
 
 
@@ -68,7 +67,7 @@ def scan_domains(
     A restart with the same output asks only what is missing; a new scan takes a new output. Returns the log.
     """
     names = distinct_names(feed)
-    pace = replace(QUESTION_PACE, per_second=domains_per_second * len(OPENING_ROLES))
+    pace = Pace.of(domains_per_second * len(OPENING_ROLES))
     log = resolve_and_store(opening_questions(names).select(*QUESTION), output, resolver, as_of, pace)
     follow_ups = follow_up_questions(names, log, with_bimi).select(*QUESTION)
     return resolve_and_store(follow_ups, output, resolver, as_of, pace)

@@ -12,6 +12,7 @@ from zonesift.operators.graphs import follow_pointers, page_rank
 from zonesift.operators.joins import join_hot_keys
 from zonesift.operators.ranges import join_owner_range
 from zonesift.operators.suffixes import SuffixRules
+from zonesift.sources.scratch import materialize
 
 
 def hosting_by_isp(current: DataFrame, ranges: DataFrame, threats: DataFrame) -> DataFrame:
@@ -33,18 +34,21 @@ def hosting_by_isp(current: DataFrame, ranges: DataFrame, threats: DataFrame) ->
 
 
 def name_server_threat_rates(current: DataFrame, threats: DataFrame, suffixes: SuffixRules) -> DataFrame:
-    """The share of threats among each DNS operator's customers, and its ``lift`` over that of all customers."""
-    flagged = flag_listed(current, is_threat=threats)
-    servers = flagged.select("domain", "is_threat", F.explode(name_servers("ns")).alias("server"))
+    """The share of threats among each DNS operator's customers, and its ``lift`` over that of all customers.
+
+    Most domains share their list of name servers with many others, so each distinct list is taken apart once.
+    """
+    by_list = flag_listed(current, is_threat=threats).groupBy("ns")
+    lists = materialize(by_list.agg(F.count("*").alias("domains"), F.count_if("is_threat").alias("threats")), "lists")
+    servers = lists.withColumn("server", F.explode(name_servers("ns")))
     operated = suffixes.split(servers, "server", domain="operator").where("operator != ''")
-    customers = operated.select("domain", "is_threat", "operator").distinct()
-    overall_rate = customers.drop("operator").distinct().agg(F.avg(F.col("is_threat").cast("int"))).scalar()
-    rates = customers.groupBy("operator").agg(
-        F.count("*").alias("domains"),
-        F.count_if("is_threat").alias("threat_domains"),
-        (F.count_if("is_threat") / F.count("*")).alias("threat_rate"),
+    uses = operated.select(*lists.columns, "operator").distinct()
+
+    rate = F.expr("sum(threats) / sum(domains) AS threat_rate")
+    rates = uses.groupBy("operator").agg(
+        F.sum("domains").alias("domains"), F.sum("threats").alias("threat_domains"), rate
     )
-    return rates.withColumn("lift", F.try_divide("threat_rate", overall_rate))
+    return rates.withColumn("lift", F.try_divide("threat_rate", uses.drop("operator").distinct().agg(rate).scalar()))
 
 
 def provider_dependency_rank(

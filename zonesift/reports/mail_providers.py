@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonesift.functions.times import month_of, time_slot
+from zonesift.functions.times import month_of
 from zonesift.functions.values import or_unknown
 from zonesift.operators.dedup import PROFILE_RECENCY, top_per_key
 from zonesift.operators.enrichment import join_mx_status, join_tld, override_by_mx_suffix
@@ -48,7 +48,7 @@ def provider_moves(profiles: DataFrame) -> DataFrame:
     """By month, how often consecutive scans of a domain show it moving from one mail provider to another."""
     provider = "CASE coalesce(mx_domain, '') WHEN '' THEN '(none)' WHEN domain THEN '(self)' ELSE mx_domain END"
     scans = profiles.where("refresh_date IS NOT NULL").selectExpr("domain", *PROFILE_RECENCY, f"{provider} AS provider")
-    timelines = Timelines(["domain"], PROFILE_RECENCY, time_slot("refresh_date"))
+    timelines = Timelines(["domain"], PROFILE_RECENCY)
     moves = timelines.with_previous(scans.distinct(), "provider").where("previous.provider != provider")
     return moves.groupBy(
         month_of("refresh_date").alias("move_month"),

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.functions.addresses import addresses_in
-from zonesift.functions.flags import CLEAN_PARKING, REFRESH_PARKING, is_parked, matches_parking_rules
+from zonesift.functions.flags import CLEAN_PARKING, REFRESH_PARKING, is_parked, matches_any_parking_rule
 from zonesift.functions.markup import NO_TITLE
 from zonesift.functions.names import name_servers
 from zonesift.functions.pages import NOT_PARKED
-from zonesift.functions.times import time_slot
 from zonesift.operators.enrichment import flag_listed, join_mx_status
 from zonesift.operators.feed import named_rows
 from zonesift.operators.joins import join_hot_keys
@@ -53,10 +52,10 @@ def parking_rule_candidates(
     A row is a rule in waiting: a profile ``column`` and a ``value`` to look for in it. ``parked`` of its
     ``crawled`` domains show a parking page, and ``unflagged`` of all its ``domains`` match no rule so far.
     """
-    is_flagged = matches_parking_rules(CLEAN_PARKING) | matches_parking_rules(REFRESH_PARKING)
+    is_flagged = matches_any_parking_rule().alias("is_flagged")
     labelled = current.join(latest_pages(fetches.where("http_status = 200"), "parked"), "domain", "left")
     signs = F.explode(F.create_map(F.lit("ns"), name_servers("ns"), F.lit("a"), addresses_in("a")))
-    lists = labelled.select("domain", "parked", is_flagged.alias("is_flagged"), signs.alias("column", "items"))
+    lists = labelled.select("domain", "parked", is_flagged, signs.alias("column", "items"))
     items = suffixes.split(lists.withColumn("item", F.explode_outer("items")), "item")
     value = F.expr("IF(column = 'ns', registered_domain, item) AS value")
     uses = items.select("domain", "parked", "is_flagged", "column", value).where("value != ''").distinct()
@@ -84,7 +83,7 @@ def shared_titles(fetches: DataFrame, threats: DataFrame, min_domains: int = 3)
 def page_changes(fetches: DataFrame) -> DataFrame:
     """The pages whose title or parking label differs from that of the domain's page before."""
     pages = distinct_pages(fetches.where("domain IS NOT NULL"), "domain", "fetched_at", "title", "parked")
-    timelines = Timelines(["domain"], FETCH_RECENCY, time_slot("fetched_at"))
+    timelines = Timelines(["domain"], FETCH_RECENCY)
     paired = timelines.with_previous(pages, "fetch_id", "title", "parked")
     was_parked, now_parked = F.col("previous.parked") != NOT_PARKED, F.col("parked") != NOT_PARKED
     change = F.when(was_parked == now_parked, "edited").when(now_parked, "parked").otherwise("unparked")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.functions.names import name_servers
-from zonesift.functions.times import day_of, month_of, time_slot
+from zonesift.functions.times import day_of, month_of
 from zonesift.functions.values import is_present
 from zonesift.operators.dedup import PROFILE_RECENCY, current_profiles, latest_per_key
 from zonesift.operators.feed import with_normal_name
@@ -48,14 +48,13 @@ def domain_history(profiles: DataFrame) -> DataFrame:
     scans = latest_per_key(_dated(profiles), ["domain", "refresh_date"], "profile_id")
     scans = scans.select("domain", "refresh_date", state.alias("state"))
 
-    hour = time_slot("refresh_date")
-    backwards = Timelines(["domain"], [F.desc("refresh_date")], hour)
+    backwards = Timelines(["domain"], ["refresh_date"], backwards=True)
     with_next = backwards.with_previous(scans, "state", "refresh_date").selectExpr(
         *scans.columns,
         "int(state IS DISTINCT FROM previous.state) AS ends_run",
         "previous.refresh_date AS next_scan",
     )
-    counted = Timelines(["domain"], ["refresh_date"], hour).with_running(with_next, {"ended": (F.sum, "ends_run")})
+    counted = Timelines(["domain"], ["refresh_date"]).with_running(with_next, {"ended": (F.sum, "ends_run")})
     versions = counted.groupBy(
         "domain", F.expr("int(ended - ends_run + 1) AS version"), "state.mx_domain", "state.name_servers"
     )
@@ -94,7 +93,7 @@ def profile_at_fetch(fetches: DataFrame, profiles: DataFrame, ranges: DataFrame)
     )
     events = scans.unionByName(visits, allowMissingColumns=True).distinct()
     # A scan has no fetch_id, so it sorts before a fetch of the same instant.
-    timelines = Timelines(["domain"], ["at", "fetch_id", "scan.profile_id"], time_slot("at"))
+    timelines = Timelines(["domain"], ["at", "fetch_id", "scan.profile_id"])
     known = timelines.with_running(events, {"known": (F.max, "scan")}).where("fetch_id IS NOT NULL")
     return join_owner_range(known.select("fetch_id", "domain", "failed", "at", "known.*"), ranges).select(
         *("fetch_id", "domain", "failed", "profile_id", "refresh_date", "a", "isp"),

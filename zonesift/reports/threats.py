@@ -1,5 +1,7 @@
 """Domains that resemble popular ones, or keep company with known threats."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,22 +13,25 @@ from zonesift.operators.graphs import connected_components, nearest_sources
 from zonesift.operators.joins import join_hot_keys
 
 
-def _edits(count: str, middle: str, resume: str) -> str:
-    """The patterns made of a stem by putting ``middle`` at each position i and going on from ``resume``."""
-    return f"transform(sequence(1, {count}), i -> concat(left(stem, i - 1), {middle}, substr(stem, {resume})))"
-
-
+# What each slip makes of a stem that is cut into a head and a tail just before the slip; null if it does not fit.
 # A question mark, which no normal name holds, stands for any one character.
-_ONE_MASKED = _edits("length(stem)", "'?'", "i + 1")
-_SLIP_PATTERNS = {
-    "ending": "array(stem)",
-    "substitution": _ONE_MASKED,
-    "insertion": _edits("length(stem) + 1", "'?'", "i"),
-    "deletion": _edits("length(stem)", "''", "i + 1"),
-    "swap": _edits("length(stem) - 1", "reverse(substr(stem, i, 2))", "i + 2"),
+_SLIPS = {
+    "ending": "IF(tail = '', head, NULL)",
+    "substitution": "IF(tail != '', head || '?' || substr(tail, 2), NULL)",
+    "insertion": "head || '?' || tail",
+    "deletion": "IF(tail != '', head || substr(tail, 2), NULL)",
+    "swap": "IF(length(tail) > 1, head || reverse(left(tail, 2)) || substr(tail, 3), NULL)",
 }
 
 
+def _patterns(names: DataFrame, slips: Iterable[str]) -> DataFrame:
+    """For each distinct ``stem``, every ``pattern`` that a ``slip`` at any position makes of it."""
+    cuts = names.select("stem").distinct().selectExpr("stem", "explode(sequence(0, length(stem))) AS cut")
+    halves = cuts.selectExpr("stem", "left(stem, cut) AS head", "substr(stem, cut + 1) AS tail")
+    by_slip = ", ".join(f"struct('{slip}' AS slip, {_SLIPS[slip]} AS pattern)" for slip in slips)
+    return halves.selectExpr("stem", f"inline(array({by_slip}))").where("pattern IS NOT NULL")
+
+
 def lookalike_domains(feed: DataFrame, listed: DataFrame, min_stem_length: int = 5) -> DataFrame:
     """Every pair of a feed name and a listed ``target`` whose first labels are equal or one ``slip`` apart.
 
@@ -43,11 +48,11 @@ def lookalike_domains(feed: DataFrame, listed: DataFrame, min_stem_length: int =
     targets = with_stem(listed)
     candidates = with_stem(feed).join(targets, "domain", "left_anti")
 
-    by_slip = ", ".join(f"'{slip}', {patterns}" for slip, patterns in _SLIP_PATTERNS.items())
-    slipped = targets.select("stem").distinct().selectExpr("stem", f"explode(map({by_slip})) AS (slip, patterns)")
-    slipped = slipped.selectExpr("stem AS target_stem", "slip", "explode(patterns) AS pattern")
-    fitted = candidates.select("stem").distinct().selectExpr("stem", f"explode(array(stem) || {_ONE_MASKED}) AS pattern")
-    near = fitted.join(slipped, "pattern").where("(slip = 'ending') = (stem = target_stem)").drop("pattern").distinct()
+    slipped = _patterns(targets, _SLIPS).withColumnRenamed("stem", "target_stem")
+    fitted = _patterns(candidates, ["ending", "substitution"]).drop("slip")
+    # There are some fifty patterns per target, which Spark would overlook when it considers a broadcast.
+    met = fitted.join(slipped.hint("merge"), "pattern")
+    near = met.where("(slip = 'ending') = (stem = target_stem)").drop("pattern").distinct()
 
     named = join_hot_keys(candidates, near, "stem", how="inner")
     return named.join(targets.toDF("target", "target_stem"), "target_stem").select("domain", "target", "slip")

@@ -1,18 +1,27 @@
 """The Spark session that the command line runs its jobs in."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These can only be made before a session starts.
-_START_SETTINGS = {
+_SETTINGS = {
     # The large plans generate more classes than the default of 100, and loops and streams run them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a run on one machine. Under spark-submit, these are left to its options and to the cluster.
+_STANDALONE_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(name: str = "zonesift", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. The jobs run in any other one just as well, only a little slower."""
-    return SparkSession.builder.appName(name).config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    """The running session, or else a new one. The jobs give the same results in any other."""
+    standalone = {} if "PYSPARK_GATEWAY_PORT" in os.environ else _STANDALONE_SETTINGS
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **standalone, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()

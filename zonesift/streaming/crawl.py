@@ -49,7 +49,7 @@ def track_feed_to_fetch(spark: SparkSession, feed_landing: str, fetch_landing: s
     table = KeyedTable(spark, f"{folder}/matches", visits.CRAWLED_ROWS, ["row_id"])
 
     def update_matches(batch: DataFrame, batch_id: int) -> None:
-        arrived = write_parquet(batch, f"{folder}/events/batch={batch_id}")
+        arrived = write_parquet(batch.distinct(), f"{folder}/events/batch={batch_id}")
         earliest = arrived.agg(F.min("at")).first()[0]
         if earliest is None:
             return

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesift.functions.records import format_records
-from zonesift.functions.times import time_slot
 from zonesift.operators.answers import LOOKUP_RECENCY, QUESTION, record_rows
 from zonesift.operators.joins import join_hot_keys
 from zonesift.operators.ordered import Timelines
@@ -41,7 +40,7 @@ def record_changes(records: DataFrame) -> DataFrame:
     """The lookups whose set of records, case aside, differs from that of the question's lookup before."""
     value = format_records(F.sort_array(F.collect_set(F.lower("rdata"))))
     lookups = records.groupBy(*QUESTION, *LOOKUP_RECENCY).agg(value.alias("new_value"))
-    paired = Timelines(QUESTION, LOOKUP_RECENCY, time_slot("asked_at")).with_previous(lookups, "new_value")
+    paired = Timelines(QUESTION, LOOKUP_RECENCY).with_previous(lookups, "new_value")
     return paired.withColumn("old_value", F.col("previous.new_value")).where("old_value != new_value").drop("previous")
 
 
@@ -54,7 +53,7 @@ def track_record_changes(spark: SparkSession, landing: str, folder: str) -> Data
     changes = KeyedTable(spark, f"{folder}/changes", RECORD_CHANGES, ["lookup_id"])
 
     def update_changes(batch: DataFrame, batch_id: int) -> None:
-        arrived = write_parquet(batch, f"{folder}/records/batch={batch_id}")
+        arrived = write_parquet(batch.distinct(), f"{folder}/records/batch={batch_id}")
         touched = arrived.select(*QUESTION).distinct()
         kept = read_parquet(spark, f"{folder}/records", batch.schema)
         history = join_hot_keys(kept, touched, *QUESTION, how="left_semi")

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from zonesift.functions.flags import is_new_domain
 from zonesift.functions.names import name_servers
 from zonesift.operators.enrichment import join_create_date
-from zonesift.operators.feed import distinct_names, named_rows
-from zonesift.operators.joins import is_small, join_hot_keys
+from zonesift.operators.feed import named_rows
+from zonesift.operators.joins import join_hot_keys
 from zonesift.operators.lookups import THREAT_LISTS
 from zonesift.operators.profiles import DAILY, log_about, profile_feed_rows
 from zonesift.operators.suffixes import SuffixRules
@@ -39,7 +39,7 @@ def profile_daily_drops(
 
     def append_profiles(batch: DataFrame, _batch_id: int) -> None:
         rows = materialize(store.unseen(batch), "drop")
-        log = log_about(answers, distinct_names(rows)) if is_small(rows) and not is_small(answers) else answers
+        log = log_about(answers, rows)
         store.append(profile_feed_rows(rows, log, suffixes, DAILY, F.col("landed_at"), ["row_id", "feed_date"]))
 
     needed = ("row_id", "feed_date", "landed_at", "domain", *DAILY.from_feed)
@@ -83,7 +83,7 @@ def alert_on_threats(
     )
 
     def append_alerts(rows: DataFrame, _batch_id: int) -> None:
-        alerts.append(alerts.unseen(join_hot_keys(rows, listed, "domain", how="inner")))
+        alerts.append(alerts.unseen(join_hot_keys(rows.distinct(), listed, "domain", how="inner")))
 
     names = named_rows(read_landed(spark, landing, DOMAIN_FEED)).select("row_id", "domain", "feed_date")
     run_available(names, folder, append_alerts)
