@@ -5,7 +5,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import data_files, frame, rows_of, write_archive
+from tests.support import data_files, frame, rows_of, settings, write_archive
 from zonesift.plans import ingest
 
 CUT = "cut.test;ns"
@@ -58,6 +58,18 @@ def test_loading_a_day_again_replaces_that_day_only(spark, tmp_path):
         ingest.ingest_daily_feed(spark, str(tmp_path / "drop.csv"), str(tmp_path / "store"))
 
 
+def test_logged_lines_are_numbered_in_their_order_even_when_a_file_is_split(spark, archives, tmp_path):
+    table, daily = str(tmp_path / "lines"), [line(f"{number}.test") for number in range(200)]
+    (tmp_path / "day.csv").write_text("\n".join(daily))
+    ingest.log_feed_lines(spark, archives, "full", date(2024, 1, 1), table)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        for _ in range(2):
+            logged = ingest.log_feed_lines(spark, str(tmp_path / "day.csv"), "daily", date(2024, 1, 2), table)
+    rows = logged.orderBy("line_id").collect()
+    assert [(row.line_id, row.file_name) for row in rows[:8]] == list(enumerate(["faulty"] * 4 + ["whole"] * 4, 1))
+    assert [(row.kind, row.feed_date.day, row.line) for row in rows[8:]] == [("daily", 2, text) for text in daily]
+
+
 def test_bad_lines_go_to_the_quarantine_unchanged(spark, tmp_path):
     numbered = enumerate([line("a"), line("A."), CUT, ""])
     lines = frame(spark, "file_name line_id line", [("f", *pair) for pair in numbered])

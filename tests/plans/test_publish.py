@@ -37,10 +37,18 @@ def test_a_load_creates_or_replaces_the_table_by_column_name(spark, table):
     assert (measures["isp"], measures["decision_flag"]) == ((2, 1, None), (2, 2, 1))
 
 
-def test_shards_that_lack_a_column_replace_nothing(spark, stored):
+@pytest.mark.parametrize(
+    ("spoil", "complaint"),
+    [
+        (lambda rows: rows.drop("decision_flag"), "decision_flag"),
+        (lambda rows: rows.withColumn("is_parked", rows.mbp), "is_parked"),
+        (lambda rows: rows.union(rows), "2 rows for 1 domains"),
+    ],
+)
+def test_unfit_shards_replace_nothing(spark, stored, spoil, complaint):
     publish.publish_domains(shards(spark, old={}), stored)
-    with pytest.raises(publish.PublishError, match="decision_flag"):
-        publish.publish_domains(shards(spark, new={}).drop("decision_flag"), stored)
+    with pytest.raises(publish.PublishError, match=complaint):
+        publish.publish_domains(spoil(shards(spark, new={})), stored)
     assert rows_of(stored.read(), "domain") == [("old",)]
 
 

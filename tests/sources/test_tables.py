@@ -89,6 +89,14 @@ def test_upserts_insert_overwrite_and_remove(spark, keyed):
     assert contents(before) == {"a": 1, "b": 1, "c": 1}
 
 
+def test_a_table_can_be_opened_by_its_path_alone(spark, keyed):
+    assert KeyedTable.open(spark, keyed.path) is None
+    keyed.upsert(entries(spark, a=1, b=1))
+    keyed.upsert(entries(spark, b=2))
+    opened = KeyedTable.open(spark, keyed.path)
+    assert (opened.keys, contents(opened.read())) == (["domain"], {"a": 1, "b": 2})
+
+
 def test_changes_are_folded_into_a_new_snapshot(spark, keyed):
     for value in range(5):
         keyed.upsert(entries(spark, same=value, **{f"new{value}": value}))

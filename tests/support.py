@@ -48,6 +48,7 @@ def start_session(work: Path) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(work / "warehouse"),
         "spark.checkpoint.dir": str(work / "checkpoints"),
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={work / 'derby.log'}",
     }

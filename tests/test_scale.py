@@ -1,14 +1,18 @@
 """The properties of the plans that matter on a cluster: shuffles, pruning, broadcasts and hot keys."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import AS_OF, frame, plan_of, settings
-from zonesift.operators import enrichment, joins
+from zonesift.operators import enrichment, graphs, joins, network
 from zonesift.operators.ordered import Timelines
 from zonesift.queries import dns, domains, pages
+from zonesift.sources import archives
 from zonesift.sources.tables import Tables
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -101,3 +105,9 @@ def test_a_hot_timeline_is_spread_over_tasks(spark, skewed):
     with settings(spark, MINIATURE):
         assert largest_task_share(timelines.with_previous(skewed, "id")) < 0.15
         assert largest_task_share(timelines.with_running(skewed, {"total": (F.sum, "id")})) < 0.15
+
+
+def test_code_that_runs_in_tasks_needs_no_copy_of_the_package(tmp_path):
+    load = "import pickle, sys; sys.modules['zonesift'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([network.fetch_urls, graphs.connected_components, archives.read_zipped_lines])
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True, timeout=120)

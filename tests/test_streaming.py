@@ -2,7 +2,6 @@
 
 from datetime import date, datetime
 from functools import partial
-from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -25,10 +24,8 @@ def folders(spark, tmp_path) -> dict:
 
 @pytest.fixture
 def deliver(spark, folders):
-    drops = count()
-
     def deliver_rows(schema, *rows, landing: str = folders["landing"]) -> None:
-        land(frame(spark, schema, rows), landing, f"drop{next(drops)}")
+        land(frame(spark, schema, rows), landing, "drop")
 
     return deliver_rows
 
@@ -84,6 +81,17 @@ def test_each_landed_row_is_profiled_once(spark, suffixes, tmp_path, folders, de
     assert data_files(tmp_path / "job") == stored
 
 
+def test_a_feed_file_that_is_delivered_twice_is_profiled_once(spark, suffixes, tmp_path, folders):
+    # Lines made up for the test, the last cut short on purpose.
+    (tmp_path / "day.csv").write_text("a.test;ns1;;;;;;\na.test;;ns1;;;;;\ncut.test;")
+    for _ in range(2):
+        feed.land_daily_feed(spark, str(tmp_path / "day.csv"), folders["landing"], date(2024, 1, 9), minute(0))
+    profiles = feed.profile_daily_drops(answers=log_of(spark), suffixes=suffixes, **folders)
+    assert rows_of(profiles, "domain", "ns", "feed_date", "refresh_date") == [
+        ("a.test", ns, date(2024, 1, 9), minute(0)) for ns in (None, "ns1")
+    ]
+
+
 def test_a_late_drop_moves_the_first_sighting_back(spark, folders, deliver, after_crash):
     dates = frame(spark, "domain create_date", [("old.test", datetime(2001, 1, 1)), ("a.test", datetime(2024, 1, 25))])
     job = partial(feed.register_first_seen, create_dates=dates, as_of=AS_OF.date(), **folders)

@@ -55,6 +55,7 @@ COMMANDS: dict[str, Callable] = {
     "ingest-full": ingest.ingest_full_feed,
     "ingest-full-strict": ingest.ingest_full_feed_strict,
     "ingest-daily": ingest.ingest_daily_feed,
+    "log-feed": ingest.log_feed_lines,
     "audit-feed": ingest.audit_feed,
     "split": ingest.split_for_scanning,
     "merge-feed": merge.merge_daily_feed,
@@ -81,6 +82,7 @@ COMMANDS: dict[str, Callable] = {
     "learn-language": language.learn_page_language,
     "learn-parking": risk.learn_parking,
     "learn-threats": risk.learn_threats,
+    "land-daily": feed_streams.land_daily_feed,
     "stream-profiles": feed_streams.profile_daily_drops,
     "stream-first-seen": feed_streams.register_first_seen,
     "stream-threat-alerts": feed_streams.alert_on_threats,
@@ -95,6 +97,11 @@ COMMANDS: dict[str, Callable] = {
 }
 
 
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    upserted = KeyedTable.open(spark, path)
+    return upserted.read() if upserted else read_shards(spark, path)
+
+
 def _suffix_rules(spark: SparkSession, path: str) -> SuffixRules:
     return SuffixRules(read_suffix_list(spark, path) if path.endswith((".dat", ".txt")) else read_shards(spark, path))
 
@@ -109,7 +116,7 @@ def _published_table(spark: SparkSession, target: str) -> publish.PublishedTable
 # Parameter types that are read from the option's text alone, and those that are opened in the session.
 _PARSED = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 _OPENED = {
-    DataFrame: (read_shards, "Parquet file, folder or glob"),
+    DataFrame: (_table, "Parquet file, folder or glob, or an upserted table"),
     SuffixRules: (_suffix_rules, "suffix rules as Parquet, or the Public Suffix List as .dat or .txt"),
     Lookups: (Lookups.load, "folder written by refresh-lookups"),
     KeyedTable: (publish.stored_domain_table, "folder of the published table"),

@@ -19,15 +19,11 @@ _OWNER = ("range_id", "isp", "isp_country")
 _REGION_BITS = 24
 _BUCKET_BITS = 16
 
-# Aligned blocks hold 2^0, 2^4, ... 2^28 numbers. A block's key is its index and its size in one number.
-_BLOCK_BITS = range(0, 32, 4)
-# A network in CIDR notation takes at most eight blocks. This leaves room for ranges with ragged ends.
+# A CIDR block holds 2^bits numbers. Its key is its index among the blocks of that size, with the size appended.
+_EVERY_BLOCK_SIZE = "explode(sequence(0, 32)) AS _bits"
+_BLOCK_KEY = "shiftleft({index}, 6) + _bits AS _block"
+# Most ranges are one block. Where all are ragged, they share their large blocks and have about this many each.
 _BLOCKS_PER_RANGE = 32
-_EVERY_BLOCK_SIZE = f"explode(array({', '.join(map(str, _BLOCK_BITS))})) AS _bits"
-
-
-def _block_key(index: str) -> str:
-    return f"shiftleft({index}, 5) + _bits AS _block"
 
 
 def _proper(ranges: DataFrame) -> DataFrame:
@@ -35,27 +31,20 @@ def _proper(ranges: DataFrame) -> DataFrame:
 
 
 def _blocks_of(ranges: DataFrame) -> DataFrame:
-    """Tile each range with the largest aligned blocks that fit: at most 30 blocks of any one size."""
-    inside = _proper(ranges).selectExpr("*", _EVERY_BLOCK_SIZE).selectExpr(
-        *_OWNER,
-        "end_int - start_int AS _width",
-        "_bits",
-        "-shiftright(-start_int, _bits) AS first",
-        "shiftright(end_int + 1, _bits) AS stop",
-    )
-    # Blocks of the next size cover a middle stretch, which this size leaves out.
-    around = inside.where("first < stop").selectExpr(
-        "*",
-        "(first + 15) & -16 AS middle",
-        f"IF(_bits = {_BLOCK_BITS[-1]}, 0, greatest((stop & -16) - ((first + 15) & -16), 0)) AS left_out",
+    """Cut each range into the fewest CIDR blocks: at most two of any one size."""
+    sized = _proper(ranges).selectExpr("*", "end_int - start_int AS _width", _EVERY_BLOCK_SIZE)
+    inside = sized.selectExpr(
+        "*", "shiftright(start_int - 1, _bits) + 1 AS first", "shiftright(end_int + 1, _bits) - 1 AS last"
     )
-    indexed = around.selectExpr("*", "explode(sequence(first, stop - left_out)) AS at")
-    index = "IF(at < middle, at, at + left_out)"
-    return indexed.where("at < stop - left_out").selectExpr(_block_key(index), "_width", *_OWNER)
+    # The blocks inside a range pair up into larger ones, except for an odd first and an even last one.
+    unpaired = "array(IF(first & 1 = 1, first, NULL), IF(last & 1 = 0, last, NULL))"
+    kept = inside.where("first <= last").selectExpr("*", f"explode({unpaired}) AS index").where("index IS NOT NULL")
+    return kept.selectExpr(_BLOCK_KEY.format(index="index"), "_width", *_OWNER)
 
 
 def _with_enclosing_blocks(rows: DataFrame, number: str) -> DataFrame:
-    return rows.selectExpr("*", _EVERY_BLOCK_SIZE).selectExpr("*", _block_key(f"shiftright({number}, _bits)"))
+    sized = rows.selectExpr("*", _EVERY_BLOCK_SIZE)
+    return sized.selectExpr("*", _BLOCK_KEY.format(index=f"shiftright({number}, _bits)"))
 
 
 def _in_each(intervals: DataFrame, part: str, bits: int) -> DataFrame:
@@ -77,6 +66,7 @@ def _owned_pieces(ranges: DataFrame) -> DataFrame:
         _in_each(_proper(ranges), "_region", _REGION_BITS)
         .selectExpr("_region", f"explode({both_ends}) AS start_int")
         .where(f"shiftright(start_int, {_REGION_BITS}) = _region")
+        .repartition("_region")
     )
     owners = (
         join_hot_keys(_with_enclosing_blocks(borders, "start_int"), best_of_block, "_block")

@@ -23,7 +23,7 @@ def in_batches(requests: DataFrame, key: str, batch_size: int | None) -> Iterato
     if batches <= 1:
         yield from [pending] * batches
         return
-    dealt = pending.withColumn("batch", F.pmod(F.xxhash64(key), F.lit(batches)))
+    dealt = pending.withColumn("batch", F.pmod(F.xxhash64(key), F.lit(batches))).repartition("batch")
     stored = write_parquet(dealt, scratch_folder(requests.sparkSession, "batches"), ["batch"])
     for batch in range(batches):
         yield stored.where(F.col("batch") == batch).drop("batch")

@@ -2,14 +2,16 @@
 
 import logging
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesift.functions import feed_lines
 from zonesift.operators.feed import cut_slices, judge_lines, parse_feed
+from zonesift.operators.ordered import number_rows
 from zonesift.reports.feed import feed_quality
-from zonesift.schemas import DATED_FEED, FEED_FOR_SCANNING, FEED_WITHOUT_CONTACTS
+from zonesift.schemas import DATED_FEED, FEED_FOR_SCANNING, FEED_LINES, FEED_WITHOUT_CONTACTS
 from zonesift.sources.archives import read_zipped_lines
 from zonesift.sources.feed_files import read_text_lines
 from zonesift.sources.parquet import (
@@ -24,6 +26,8 @@ from zonesift.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+FeedKind = Literal["full", "daily"]
+
 
 def ingest_full_feed(
     spark: SparkSession, archives: str, output: str, shard_rows: int = SHARD_ROWS, member: str | None = None
@@ -83,6 +87,25 @@ def ingest_daily_feed(spark: SparkSession, files: str, store: str, day: date | N
     return read_if_stored(spark, store, DATED_FEED)
 
 
+def log_feed_lines(spark: SparkSession, files: str, kind: FeedKind, day: date, table: str) -> DataFrame:
+    """Keep every line of a zipped full dump, or of a day's text files, in the table that audits and merges read.
+
+    Lines are numbered in their order, after all that the table holds. Loading a kind and day again replaces it.
+    Returns the whole table.
+    """
+    if kind == "full":
+        lines = read_zipped_lines(spark, files).withColumnRenamed("line_id", "position")
+    else:
+        lines = read_text_lines(spark, files)
+    last_id = read_if_stored(spark, table, FEED_LINES).agg(F.max("line_id")).first()[0] or 0
+    # Numbering samples its input first, which would inflate the archives a second time.
+    read_once = materialize(lines.select("file_name", "position", "line"), "lines")
+    numbered, _ = number_rows(read_once, ["file_name", "position"], "number")
+    logged = numbered.select((F.col("number") + last_id).alias("line_id"), "file_name", "line")
+    write_daily_snapshot(logged, f"{table}/kind={kind}", day)
+    return read_if_stored(spark, table, FEED_LINES)
+
+
 def audit_feed(lines: DataFrame, quarantine: str) -> DataFrame:
     """Copy the malformed feed lines to a quarantine, unchanged, and count the faults of each file."""
     bad = lines.where(~feed_lines.is_blank("line") & ~feed_lines.is_valid("line"))

@@ -27,17 +27,26 @@ def stored_domain_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, DOMAIN_TABLE, ["domain"])
 
 
+def _check_columns(rows: DataFrame, holder: str) -> None:
+    found = dict(rows.dtypes)
+    wrong = [field.name for field in DOMAIN_TABLE if found.get(field.name) != field.dataType.simpleString()]
+    if wrong:
+        raise PublishError(f"columns of {holder} are absent or of another type: {', '.join(wrong)}")
+
+
 def publish_domains(shards: DataFrame, table: PublishedTable) -> DataFrame:
     """Replace the published table, creating it if need be, by the processed shards, and check the load.
 
-    Columns are matched by name. Returns a description of each column as published.
+    Columns are matched by name. Unfit shards are refused before anything is replaced. Returns a description
+    of each column as published.
     """
-    absent = [name for name in DOMAIN_TABLE.names if name not in shards.columns]
-    if absent:
-        raise PublishError(f"the shards lack the columns {', '.join(absent)}")
-    expected = shards.count()
+    _check_columns(shards, "the shards")
+    expected, domains = shards.agg(F.count("*"), F.count_distinct("domain")).first()
+    if domains != expected:
+        raise PublishError(f"the shards hold {expected} rows for {domains} domains; enrich them in one run")
     # Sorted files let a lookup of one name skip nearly every page by its statistics.
     table.replace(conform(shards, DOMAIN_TABLE).sortWithinPartitions("domain"))
+    _check_columns(table.read(), "the published table")
     loaded = table.count()
     if loaded != expected:
         raise PublishError(f"the shards hold {expected} rows but the published table holds {loaded}")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonesift.operators import enrichment, ranges
 from zonesift.operators.lookups import typed_lookup
 from zonesift.queries import terms
-from zonesift.reports import scans
+from zonesift.reports import lookups as reports
 from zonesift.sources.tables import Tables
 
 
@@ -25,24 +25,32 @@ def build_malware(spark: SparkSession, folder: str) -> DataFrame:
 BUILD_MALWARE_SQL = f"SELECT domain, true AS is_malware FROM {terms.MALWARE}"
 
 
+def _usage_sql(joined_on: str, key: str) -> str:
+    return f"(SELECT count(*) FROM {terms.CURRENT} WHERE {joined_on} = {key}) AS domains"
+
+
 def build_mx_status(spark: SparkSession, folder: str) -> DataFrame:
-    """The mail provider list, with boolean flags."""
-    return Tables(spark, folder).mx_status
+    """The mail provider list with boolean flags, and how many domains each entry is about."""
+    tables = Tables(spark, folder)
+    return reports.with_usage(tables.mx_status, "mx_domain", tables.current_profiles, "mx_domain")
 
 
 _PROVIDER_FLAGS = ", ".join(f"{flag} <> 0 AS {flag}" for flag in ("is_mailable", "is_disposable", "is_known_mbp"))
 BUILD_MX_STATUS_SQL = f"""
-SELECT entry_id, mx_key AS mx_domain, mbp, type, country, mx_status_flag, {_PROVIDER_FLAGS}
+SELECT entry_id, mx_key AS mx_domain, mbp, type, country, mx_status_flag, {_PROVIDER_FLAGS},
+    {_usage_sql("mx_domain", "mx_key")}
 FROM mx_lookup WHERE kind = 'provider'"""
 
 
 def build_mx_suffix(spark: SparkSession, folder: str) -> DataFrame:
-    """The provider attributes that apply to whole mail suffixes."""
-    return Tables(spark, folder).mx_suffix
+    """The provider attributes that apply to whole mail suffixes, and how many domains each entry is about."""
+    tables = Tables(spark, folder)
+    return reports.with_usage(tables.mx_suffix, "suffix", tables.current_profiles, "mx_suffix")
 
 
-BUILD_MX_SUFFIX_SQL = """
-SELECT entry_id, mx_key AS suffix, mbp, type, country, mx_status_flag FROM mx_lookup WHERE kind = 'suffix'"""
+BUILD_MX_SUFFIX_SQL = f"""
+SELECT entry_id, mx_key AS suffix, mbp, type, country, mx_status_flag, {_usage_sql("mx_suffix", "mx_key")}
+FROM mx_lookup WHERE kind = 'suffix'"""
 
 
 def build_webmail(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,19 +64,25 @@ FROM domain_lists WHERE list_name = 'webmail'"""
 
 
 def build_asn_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """The network ranges with their operators."""
-    return typed_lookup(Tables(spark, folder).asn_ranges, "asn_ip4")
+    """The network ranges with their operators, and how many domains have an address that each owns."""
+    tables = Tables(spark, folder)
+    owned = ranges.join_owner_range(tables.current_profiles, tables.asn_ranges)
+    return reports.with_usage(typed_lookup(tables.asn_ranges, "asn_ip4"), "range_id", owned, "range_id")
 
 
-BUILD_ASN_RANGES_SQL = "SELECT range_id, start_int, end_int, isp, isp_country FROM asn_ranges"
+BUILD_ASN_RANGES_SQL = f"""
+SELECT r.*, count(domain) AS domains FROM asn_ranges r
+LEFT JOIN {terms.owners("SELECT ip_int FROM dns_profiles")} USING (range_id) LEFT JOIN {terms.CURRENT} USING (ip_int)
+GROUP BY ALL"""
 
 
 def build_tld(spark: SparkSession, folder: str) -> DataFrame:
-    """The country and manager of each name ending."""
-    return typed_lookup(Tables(spark, folder).tld_lookup, "tld_lookup")
+    """The country and manager of each name ending, and how many domains each entry is about."""
+    tables = Tables(spark, folder)
+    return reports.with_usage(typed_lookup(tables.tld_lookup, "tld_lookup"), "tld1", tables.current_profiles, "suffix")
 
 
-BUILD_TLD_SQL = "SELECT entry_id, tld1, tld_country, tld_manager FROM tld_lookup"
+BUILD_TLD_SQL = f"SELECT entry_id, tld1, tld_country, tld_manager, {_usage_sql('suffix', 'tld1')} FROM tld_lookup"
 
 
 def build_top_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +116,7 @@ def lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         "top_1m": (tables.listed("top").select("domain", "top_domain_rank"), "domain"),
         "create_date": (tables.create_dates, "domain"),
     }
-    return scans.lookup_conflicts(lists, tables.current_profiles)
+    return reports.lookup_conflicts(lists, tables.current_profiles)
 
 
 _MAIL_VALUES = "mbp, type, country, mx_status_flag, is_mailable, is_disposable, is_known_mbp"

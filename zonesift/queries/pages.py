@@ -8,7 +8,7 @@ from zonesift.plans.digests import store_language_profiles
 from zonesift.queries import terms
 from zonesift.queries.domains import CLEAN_PARKED, REFRESH_PARKED
 from zonesift.reports import pages as reports
-from zonesift.sources.scratch import scratch_path
+from zonesift.sources.scratch import materialize, scratch_path
 from zonesift.sources.tables import Tables
 
 
@@ -64,10 +64,10 @@ def page_translation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The summary of each fetch as one lazy plan: status, title, description, parking, language, English text."""
+    """The summary of each fetch: status, title, description, parking label, language and English text."""
     tables = Tables(spark, folder)
     profiles = language.build_language_profiles(tables.translations)
-    described = pages.describe_fetches(tables.http_responses).distinct()
+    described = materialize(pages.describe_fetches(tables.http_responses).distinct(), "described")
     return pages.complete_summaries(described, tables.translations, profiles)
 
 

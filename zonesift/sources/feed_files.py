@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read UTF-8 text files as ``file_name``, ``line`` and the values of any ``name=value`` folders.
+    """Read UTF-8 text files as ``file_name``, ``position``, ``line`` and the values of any ``name=value`` folders.
 
-    Large files are split among tasks. Zipped files are read by ``archives.read_zipped_lines``.
+    Large files are split among tasks, so ``position`` only sorts the lines of a file; it does not count them.
+    Zipped files are read by ``archives.read_zipped_lines``.
     """
-    lines = spark.read.text(path).withColumn("file_name", F.col("_metadata.file_name"))
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).withColumns({"file_name": F.col("_metadata.file_name"), "position": position})
     return lines.withColumnRenamed("value", "line")

@@ -32,12 +32,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
     file_system, location = _hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location, matching))
 
 
 def total_bytes(spark: SparkSession, files: Iterable[str]) -> int:

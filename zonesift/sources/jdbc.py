@@ -19,7 +19,7 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """The table's rows. Filters and column choices are pushed down to the database."""
-        return self.spark.read.jdbc(self.url, self.table, properties=dict(self.options))
+        return self.spark.read.jdbc(self.url, self.table, properties={"preferTimestampNTZ": "true", **self.options})
 
     def count(self) -> int:
         """The number of rows, counted by the database so that none has to travel."""

@@ -1,6 +1,5 @@
 """Upserts on plain Parquet."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,7 +13,8 @@ from zonesift.schemas import conform, extended
 from zonesift.sources.files import child_names, is_complete
 from zonesift.sources.parquet import empty_table, read_parquet
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|changes)(?:-batch\d+)?")
+_FOLDER_PATTERN = "[0-9]" * 10 + "-{snapshot,changes}*"
+_KEY_MARK = {"is_key": True}
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,15 @@ class KeyedTable:
     keys: Sequence[str]
     max_changes: int = 8
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The table at a path, with the columns and keys that its files record; None if there is no such table."""
+        live = cls(spark, path, StructType(), [])._live_folders()
+        if not live:
+            return None
+        schema = spark.read.parquet(f"{path}/{live[0]}").schema
+        return cls(spark, path, schema, [field.name for field in schema if field.metadata == _KEY_MARK])
+
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return bool(self._live_folders())
@@ -103,7 +112,7 @@ class KeyedTable:
         return changes.withColumn("_folder", F.lit(name))
 
     def _folders(self) -> list[str]:
-        return [name for name in child_names(self.spark, self.path) if _FOLDER_NAME.fullmatch(name)]
+        return child_names(self.spark, self.path, _FOLDER_PATTERN)
 
     def _is_complete(self, name: str) -> bool:
         return is_complete(self.spark, f"{self.path}/{name}")
@@ -119,5 +128,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = max((int(name.split("-")[0]) for name in self._folders()), default=0) + 1
+        for key in self.keys:
+            rows = rows.withMetadata(key, _KEY_MARK)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{number:010d}-{kind}")

@@ -1,6 +1,6 @@
 """Jobs on the daily drops of the domain feed."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,17 +8,19 @@ from pyspark.sql.types import StructType
 
 from zonesift.functions.flags import is_new_domain
 from zonesift.functions.names import name_servers
+from zonesift.functions.times import moment
 from zonesift.operators.enrichment import join_create_date
-from zonesift.operators.feed import named_rows
+from zonesift.operators.feed import named_rows, parse_feed
 from zonesift.operators.joins import join_hot_keys
 from zonesift.operators.lookups import THREAT_LISTS
 from zonesift.operators.profiles import DAILY, log_about, profile_feed_rows
 from zonesift.operators.suffixes import SuffixRules
-from zonesift.schemas import DAILY_PROFILE, DOMAIN_FEED, schema_of
+from zonesift.schemas import DAILY_PROFILE, DOMAIN_FEED, conform, schema_of
+from zonesift.sources.feed_files import read_text_lines
 from zonesift.sources.keyed_table import KeyedTable
 from zonesift.sources.parquet import AppendOnlyTable
 from zonesift.sources.scratch import materialize
-from zonesift.streaming.runtime import EVENT_DAY, distinct_rows, read_landed, run_available
+from zonesift.streaming.runtime import EVENT_DAY, distinct_rows, land, read_landed, run_available
 
 DATED_PROFILES = StructType([*schema_of("row_id feed_date"), *DAILY_PROFILE])
 REGISTER = schema_of("domain first_feed_date:date last_feed_date:date days_listed:int create_date")
@@ -28,6 +30,18 @@ SERVER_COUNTS = schema_of("name_server window_start:date domains:long")
 BURST_WINDOW_DAYS = 3
 
 
+def land_daily_feed(spark: SparkSession, files: str, landing: str, day: date, landed_at: datetime) -> None:
+    """Deliver the valid lines of a day's feed files to the streams, as one drop that appears all at once.
+
+    A row's id is a hash of its content, so the streams count a delivery that is repeated with the same
+    ``landed_at`` once.
+    """
+    stamps = {"feed_date": F.lit(day), "landed_at": moment(landed_at)}
+    rows = parse_feed(read_text_lines(spark, files), keep=["line"]).withColumns(stamps)
+    identified = rows.withColumn("row_id", F.xxhash64(*stamps, "line"))
+    land(conform(identified, DOMAIN_FEED), landing, day.isoformat())
+
+
 def profile_daily_drops(
     spark: SparkSession, landing: str, answers: DataFrame, suffixes: SuffixRules, folder: str
 ) -> DataFrame:

@@ -28,11 +28,11 @@ _STATE_DEFAULTS = {
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def land(rows: DataFrame, landing: str, drop: str) -> None:
+def land(rows: DataFrame, landing: str, label: str) -> None:
     """Deliver rows to a landing folder as a new drop, which stays hidden until all its files are there."""
-    draft = f"{landing}/_{drop}-{uuid.uuid4().hex}"
-    rows.write.parquet(draft)
-    rename(rows.sparkSession, draft, f"{landing}/{drop}")
+    drop = f"{label}-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{landing}/_{drop}")
+    rename(rows.sparkSession, f"{landing}/_{drop}", f"{landing}/{drop}")
 
 
 def read_landed(spark: SparkSession, landing: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
