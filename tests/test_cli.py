@@ -63,7 +63,12 @@ def test_a_failing_stream_exits_with_an_error(spark, tmp_path):
     assert run("stream-bursts", landing=tmp_path, folder=tmp_path / "_job") == 1
 
 
-def test_a_missing_option_is_bad_usage():
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"archives": "data/feed.zip", "output": "data"}, {"archives": "a.zip", "output": "b", "save": "./b/"}],
+    ids=["options missing", "output holds the input", "two outputs in one place"],
+)
+def test_bad_usage_runs_no_job(options):
     with pytest.raises(SystemExit) as stop:
-        run("enrich")
+        run("ingest-full", **options)
     assert stop.value.code == 2

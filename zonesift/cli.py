@@ -12,8 +12,9 @@ import os
 import pkgutil
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,6 +97,14 @@ COMMANDS: dict[str, Callable] = {
     "list-queries": list_queries,
 }
 
+# The commands whose returned table is their answer. The others return what they stored, which may hold contact
+# details, and print it only when asked to.
+_ANSWERING = {"ingest-full-strict", "audit-feed", "reflag", "lookup", "query"}
+_SHOWN_ROWS = 50
+
+# The options that name a folder whose contents a job may replace.
+_REPLACED = ("output", "quarantine", "save")
+
 
 def _table(spark: SparkSession, path: str) -> DataFrame:
     upserted = KeyedTable.open(spark, path)
@@ -168,10 +177,22 @@ def build_parser() -> argparse.ArgumentParser:
         returned = inspect.signature(job).return_annotation
         if DataFrame in (returned, *typing.get_args(returned)):
             command.add_argument("--save", metavar="PATH", help="write the returned table as Parquet")
-            command.add_argument("--show", type=int, default=50, metavar="ROWS", help="or print its first rows")
+            shown = _SHOWN_ROWS if name in _ANSWERING else 0
+            command.add_argument("--show", type=int, default=shown, metavar="ROWS", help="or print its first rows")
     return parser
 
 
+def _endangered_option(options: Mapping[str, object]) -> str | None:
+    """The name of an option whose path is, or lies within, one that the job replaces."""
+    texts = {name: value for name, value in options.items() if isinstance(value, str)}
+    paths = {name: Path(text).resolve() for name, text in texts.items() if name not in ("command", "name", "layout")}
+    for replaced in paths.keys() & _REPLACED:
+        for name, path in paths.items():
+            if name != replaced and path.is_relative_to(paths[replaced]):
+                return name
+    return None
+
+
 def _run(job: Callable, arguments: argparse.Namespace) -> None:
     values = {}
     for parameter in inspect.signature(job).parameters.values():
@@ -193,7 +214,10 @@ def _run(job: Callable, arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the job fails, and 2 for bad usage."""
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    if endangered := _endangered_option(vars(arguments)):
+        parser.error(f"the output would replace the path given as {endangered}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("zonesift").setLevel(logging.INFO)
     try:

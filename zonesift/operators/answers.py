@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonesift.functions.records import format_records
 from zonesift.operators.dedup import latest_per_key
+from zonesift.operators.ordered import Timelines
 
 QUESTION = ("qname", "qtype")
+LOOKUP = ("lookup_id", *QUESTION, "asked_at")
 LOOKUP_RECENCY = ("asked_at", "lookup_id")
 
 
@@ -19,10 +22,10 @@ def answered_lookups(log: DataFrame, *qtypes: str) -> DataFrame:
     """One row per lookup that returned something, with its ``records`` in reply order.
 
     A group is one DNS reply, so it is small even for a name that fills most of the log, and repeated rows
-    collapse before the shuffle.
+    collapse before the shuffle. Grouping sorts the rows, which is cheapest with the id as the first key.
     """
     records = F.expr("sort_array(collect_set(struct(pos, rdata))).rdata AS records")
-    return record_rows(log, *qtypes).groupBy(*QUESTION, *LOOKUP_RECENCY).agg(records)
+    return record_rows(log, *qtypes).groupBy(*LOOKUP).agg(records)
 
 
 def latest_answers(log: DataFrame, *qtypes: str) -> DataFrame:
@@ -33,3 +36,11 @@ def latest_answers(log: DataFrame, *qtypes: str) -> DataFrame:
 def answers_of_type(log: DataFrame, qtype: str, name: str = "qname", records: str = "records") -> DataFrame:
     """The answers of one record type, as two columns with the given names."""
     return latest_answers(log, qtype).select("qname", "records").toDF(name, records)
+
+
+def record_changes(records: DataFrame) -> DataFrame:
+    """The lookups whose set of records, case aside, differs from that of the question's lookup before."""
+    value = format_records(F.sort_array(F.collect_set(F.lower("rdata"))))
+    lookups = records.groupBy(*LOOKUP).agg(value.alias("new_value"))
+    paired = Timelines(QUESTION, LOOKUP_RECENCY).with_previous(lookups, "new_value")
+    return paired.withColumn("old_value", F.col("previous.new_value")).where("old_value != new_value").drop("previous")

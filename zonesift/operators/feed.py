@@ -39,7 +39,7 @@ def parse_feed(
 
 def with_normal_name(rows: DataFrame) -> DataFrame:
     """Replace ``domain`` by its normal name."""
-    return rows.withColumn("domain", normal_name("domain"))
+    return rows.withColumn("domain", computed_once(normal_name("domain")))
 
 
 def named_rows(rows: DataFrame) -> DataFrame:

@@ -20,54 +20,64 @@ _BATCHES_HELD = 50
 _STEPS_PER_WRITE = 5
 
 
+def _double_chains(chains: DataFrame) -> DataFrame:
+    """Extend each open chain by the chain of its target. It is done if that one is, or if there is none."""
+    onward = chains.selectExpr("node AS target", "struct(target, hops, done) AS onward")
+    joined = chains.where("NOT done").join(onward, "target", "left")
+    extended = joined.selectExpr(
+        "node",
+        "coalesce(onward.target, target) AS target",
+        "hops + coalesce(onward.hops, 0) AS hops",
+        "coalesce(onward.done, true) AS done",
+    )
+    return extended.union(chains.where("done"))
+
+
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow each ``node``'s one ``target`` to the node that points nowhere: its ``end``, ``hops`` away.
 
     Both are null for a chain that runs into a loop. Every step doubles the length followed, and once a step
     finishes no further chain, all that are left must be loops.
     """
-    finished = F.count_if("done")
-    chains = materialize(pointers.selectExpr("node", "target", "1L AS hops", "false AS done"), "chains")
-    finished_before = 0
-    while True:
-        onward = chains.selectExpr("node AS target", "struct(target, hops, done) AS onward")
-        advanced = chains.where("NOT done").join(onward, "target", "left").selectExpr(
-            "node",
-            "coalesce(onward.target, target) AS target",
-            "hops + coalesce(onward.hops, 0) AS hops",
-            "coalesce(onward.done, true) AS done",
-        )
-        chains, finished_now = materialize_and_measure(advanced.union(chains.where("done")), "chains", finished)
-        if finished_now == finished_before:
-            return chains.selectExpr("node", "IF(done, target, NULL) AS end", "IF(done, hops, NULL) AS hops")
-        finished_before = finished_now
+    started = pointers.selectExpr("node", "target", "1L AS hops", "false AS done")
+    chains, open_now = materialize_and_count(started, "chains")
+    open_before = None
+    while open_now not in (0, open_before):
+        open_before = open_now
+        chains, open_now = materialize_and_measure(_double_chains(chains), "chains", F.expr("count_if(NOT done)"))
+    return chains.selectExpr("node", "IF(done, target, NULL) AS end", "IF(done, hops, NULL) AS hops")
 
 
-def reachability(targets: DataFrame) -> DataFrame:
-    """Describe all that each ``node`` can reach through its sorted array of ``targets``.
+def _shortest_paths(paths: DataFrame) -> DataFrame:
+    """Complete the paths of ``distance`` 1 to those from each ``origin`` to every ``node`` that it reaches.
 
-    Returns ``node``, ``reached`` (other nodes), ``depth`` (the distance of the farthest of them), ``dead_ends``
-    (those that have no row) and ``in_loop``. Nodes with the same targets reach the same nodes, so the millions
-    of customers of one provider share one closure. Every step doubles the distance covered.
+    ``onward`` is the origin from which a path can go on. Every step doubles the distance covered.
     """
-    signature = F.unhex(F.sha2(F.to_json("targets"), 256))
-    nodes = materialize(targets.withColumn("origin", signature), "nodes")
-    direct = nodes.drop("node").distinct().selectExpr("origin", "explode(targets) AS node", "1 AS distance")
-    onward = nodes.selectExpr("node", "origin AS onward")
-    paths = direct.join(onward, "node", "left").select("origin", "node", "onward", "distance")
-
     horizon = 1
     while True:
         open_ended = F.expr(f"distance = {horizon} AND onward IS NOT NULL")
         paths, unfinished = materialize_and_measure(paths, "paths", F.count_if(open_ended))
         if not unfinished:
-            break
+            return paths
         frontier = paths.where(open_ended).selectExpr("origin", "onward AS via").distinct()
-        longer = frontier.join(paths.withColumnRenamed("origin", "via"), "via")
-        longer = longer.selectExpr("origin", "node", "onward", f"distance + {horizon} AS distance")
+        beyond = frontier.join(paths.withColumnRenamed("origin", "via"), "via")
+        longer = beyond.selectExpr("origin", "node", "onward", f"distance + {horizon} AS distance")
         paths = paths.union(longer).groupBy("origin", "node", "onward").agg(F.min("distance").alias("distance"))
         horizon *= 2
 
+
+def reachability(targets: DataFrame) -> DataFrame:
+    """Describe all that each ``node`` can reach through its sorted array of ``targets``.
+
+    Returns ``node``, ``reached`` (other nodes), ``depth`` (the distance of the farthest of them), ``dead_ends``
+    (those that have no row) and ``in_loop``. Nodes with the same targets reach the same nodes. They count as one
+    origin, so the millions of customers of a provider share one search.
+    """
+    nodes = materialize(targets.withColumn("origin", F.unhex(F.sha2(F.to_json("targets"), 256))), "nodes")
+    direct = nodes.drop("node").distinct().selectExpr("origin", "explode(targets) AS node")
+    first_steps = direct.join(nodes.selectExpr("node", "origin AS onward"), "node", "left")
+    paths = _shortest_paths(first_steps.selectExpr("origin", "node", "onward", "1 AS distance"))
+
     levels = paths.groupBy("origin", "distance").agg(
         F.count("*").alias("nodes"), F.count_if(F.isnull("onward")).alias("dead_ends")
     )
@@ -77,6 +87,7 @@ def reachability(targets: DataFrame) -> DataFrame:
         F.max("distance").alias("farthest"),
         F.max_by("nodes", "distance").alias("farthest_nodes"),
     )
+    # A node in a loop is part of its own closure. It must not count there, nor make the closure deeper.
     ways_back = paths.where("origin = onward").selectExpr("node", "distance AS way_back")
     return join_hot_keys(nodes.join(ways_back, "node", "left"), closures, "origin").selectExpr(
         "node",

@@ -51,12 +51,11 @@ REFRESH = Layout(schemas.REFRESH_PROFILE, _FEED_COLUMNS, no_spf="No SPF", no_dma
 LAYOUTS = {"clean": CLEAN, "daily": DAILY, "refresh": REFRESH}
 
 
-def _listed(render: Callable[[str], Column], placeholder: str, role: str) -> Column:
-    return F.coalesce(render(f"{role}.records"), F.lit(placeholder))
+# The functions below show the answer in a role as a profile column. The answer is the struct column of that name.
 
 
-def _aliases(role: str) -> Column:
-    return F.lower(_listed(format_hosts, "None", role))
+def _addresses(role: str) -> Column:
+    return F.coalesce(format_records(f"{role}.records"), F.lit("None"))
 
 
 def _first_number(role: str) -> Column:
@@ -71,47 +70,64 @@ def _only_pointer(role: str) -> Column:
     return F.expr(f"CASE WHEN {role} IS NULL THEN 'None' WHEN size({role}.records) = 1 THEN {role}.ptr END")
 
 
-def _provider(part: str, role: str) -> Column:
-    return F.col(f"{role}.{part}")
+def _hosts(role: str, unanswered: str) -> Column:
+    return F.coalesce(format_hosts(f"{role}.records"), F.lit(unanswered))
 
 
-def _policy(render: Callable[[str], Column], role: str) -> Column:
-    applies = F.expr(f"{role} IS NOT NULL AND {POLICY_GATES[role]} IS NOT NULL")
-    return F.when(applies, render(f"{role}.records")).otherwise("None")
+def _aliases(role: str) -> Column:
+    return F.lower(_hosts(role, "None"))
 
 
-def _column_rules(layout: Layout) -> dict[str, tuple[str, Callable[[str], Column]]]:
-    """For each resolved column, the role whose answer it shows and how."""
+def _mail_hosts(role: str) -> Column:
+    return F.coalesce(format_mx(f"{role}.records"), F.lit("None"))
+
+
+def _mail_domain(role: str) -> Column:
+    return F.col(f"{role}.registered_domain")
+
+
+def _mail_suffix(role: str) -> Column:
+    return F.col(f"{role}.public_suffix")
 
-    def policy(word: str, unmatched: str):
-        return partial(_policy, lambda records: F.coalesce(last_mentioning(records, word), F.lit(unmatched)))
 
-    servers = partial(_listed, format_hosts, layout.no_name_servers)
-    addresses = partial(_listed, format_records, "None")
-    exchangers = partial(_listed, format_mx, "None")
-    mx_domain, mx_suffix = partial(_provider, "registered_domain"), partial(_provider, "public_suffix")
-    spf, dmarc = policy("spf", layout.no_spf), policy("dmarc", layout.no_dmarc)
+def _if_policy_applies(role: str, text: Column) -> Column:
+    return F.when(F.expr(f"{role} IS NOT NULL AND {POLICY_GATES[role]} IS NOT NULL"), text).otherwise("None")
+
+
+def _last_policy(role: str) -> Column:
+    return _if_policy_applies(role, last_item(f"{role}.records"))
+
+
+def _named_policy(role: str, word: str, unmatched: str) -> Column:
+    return _if_policy_applies(role, F.coalesce(last_mentioning(f"{role}.records", word), F.lit(unmatched)))
+
+
+def _column_rules(layout: Layout) -> dict[str, tuple[str, Callable[[str], Column]]]:
+    """For each resolved column, the role whose answer it shows and how."""
+    servers = partial(_hosts, unanswered=layout.no_name_servers)
+    spf = partial(_named_policy, word="spf", unmatched=layout.no_spf)
+    dmarc = partial(_named_policy, word="dmarc", unmatched=layout.no_dmarc)
     return {
         "ns": ("ns", servers),
         "ns1": ("ns", servers),
-        "a": ("a", addresses),
+        "a": ("a", _addresses),
         "ip_int": ("a", _first_number),
         "ptr": ("a", _first_pointer),
         "cname": ("cname", _aliases),
-        "mx": ("mx", exchangers),
-        "mx_domain": ("mx", mx_domain),
-        "mx_suffix": ("mx", mx_suffix),
+        "mx": ("mx", _mail_hosts),
+        "mx_domain": ("mx", _mail_domain),
+        "mx_suffix": ("mx", _mail_suffix),
         "spf": ("spf", spf),
         "dmarc": ("dmarc", dmarc),
-        "bimi": ("bimi", partial(_policy, last_item)),
-        "www": ("www", addresses),
+        "bimi": ("bimi", _last_policy),
+        "www": ("www", _addresses),
         "www_ptr": ("www", _only_pointer),
         "www_cname": ("www_cname", _aliases),
-        "mail_a": ("mail_a", addresses),
+        "mail_a": ("mail_a", _addresses),
         "mail_ptr": ("mail_a", _only_pointer),
-        "mail_mx": ("mail_mx", exchangers),
-        "mail_mx_domain": ("mail_mx", mx_domain),
-        "mail_mx_suffix": ("mail_mx", mx_suffix),
+        "mail_mx": ("mail_mx", _mail_hosts),
+        "mail_mx_domain": ("mail_mx", _mail_domain),
+        "mail_mx_suffix": ("mail_mx", _mail_suffix),
         "mail_spf": ("mail_spf", spf),
         "mail_dmarc": ("mail_dmarc", dmarc),
     }

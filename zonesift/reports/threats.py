@@ -64,12 +64,12 @@ def owner_clusters(feed: DataFrame, threats: DataFrame, max_names_per_contact: i
     A contact of more names than the limit is a privacy service and says nothing about ownership. Each other
     contact links its names to the least of them, which connects them without listing their pairs.
     """
-    both = "map('email', lower(trim(email)), 'phone', trim(phone))"
-    contacts = named_rows(feed).selectExpr("domain", f"explode({both}) AS (kind, contact)")
-    uses = contacts.where("contact != ''").distinct()
-    owners = uses.groupBy("kind", "contact").agg(F.count("*").alias("names"), F.min("domain").alias("dst"))
+    both = "array('email ' || nullif(lower(trim(email)), ''), 'phone ' || nullif(trim(phone), ''))"
+    contacts = named_rows(feed).selectExpr("domain", f"explode({both}) AS contact")
+    uses = contacts.where("contact IS NOT NULL").distinct()
+    owners = uses.groupBy("contact").agg(F.count("*").alias("names"), F.min("domain").alias("dst"))
     shared = owners.where(F.col("names").between(2, max_names_per_contact))
-    links = join_hot_keys(uses, shared, "kind", "contact", how="inner").selectExpr("domain AS src", "dst")
+    links = join_hot_keys(uses, shared, "contact", how="inner").selectExpr("domain AS src", "dst")
 
     linked = flag_listed(connected_components(links).toDF("domain", "component"), is_threat=threats)
     clusters = linked.groupBy("component").agg(
@@ -78,7 +78,8 @@ def owner_clusters(feed: DataFrame, threats: DataFrame, max_names_per_contact: i
         F.count_if("is_threat").alias("cluster_threats"),
     )
     clustered = join_hot_keys(linked.drop("is_threat"), clusters, "component")
-    return flag_listed(distinct_names(feed), is_threat=threats).join(clustered, "domain", "left").selectExpr(
+    names = flag_listed(distinct_names(feed), is_threat=threats)
+    return names.join(clustered, "domain", "left").selectExpr(
         "domain",
         "coalesce(cluster, domain) AS cluster",
         "coalesce(cluster_size, 1) AS cluster_size",

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonesift.functions.records import format_records
-from zonesift.operators.answers import LOOKUP_RECENCY, QUESTION, record_rows
+from zonesift.operators.answers import LOOKUP, QUESTION, record_changes, record_rows
 from zonesift.operators.joins import join_hot_keys
-from zonesift.operators.ordered import Timelines
 from zonesift.schemas import DNS_ANSWERS, schema_of
 from zonesift.sources.keyed_table import KeyedTable
 from zonesift.sources.parquet import read_parquet, write_parquet
@@ -36,14 +34,6 @@ def watch_failures(spark: SparkSession, landing: str, folder: str, late_days: in
     return health.read().withColumn("failure_rate", F.expr("failed / lookups"))
 
 
-def record_changes(records: DataFrame) -> DataFrame:
-    """The lookups whose set of records, case aside, differs from that of the question's lookup before."""
-    value = format_records(F.sort_array(F.collect_set(F.lower("rdata"))))
-    lookups = records.groupBy(*QUESTION, *LOOKUP_RECENCY).agg(value.alias("new_value"))
-    paired = Timelines(QUESTION, LOOKUP_RECENCY).with_previous(lookups, "new_value")
-    return paired.withColumn("old_value", F.col("previous.new_value")).where("old_value != new_value").drop("previous")
-
-
 def track_record_changes(spark: SparkSession, landing: str, folder: str) -> DataFrame:
     """Keep a table of the changes in each name's addresses, name servers and mail hosts. Returns it.
 
@@ -61,5 +51,5 @@ def track_record_changes(spark: SparkSession, landing: str, folder: str) -> Data
         changes.upsert(record_changes(history), replacing=outdated)
 
     records = record_rows(read_landed(spark, landing, DNS_ANSWERS), *WATCHED_TYPES)
-    run_available(records.select(*QUESTION, *LOOKUP_RECENCY, "rdata"), folder, update_changes)
+    run_available(records.select(*LOOKUP, "rdata"), folder, update_changes)
     return changes.read()
