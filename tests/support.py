@@ -37,6 +37,17 @@ _DUCKDB_TYPES = {
     "array<string>": "VARCHAR[]",
 }
 
+# Tiny jobs spend their time on compiling code, reserving memory and creating files. These settings cut that down.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.default.parallelism": "2",
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def start_session(work: Path) -> SparkSession:
     """A local session in which a task may fail once, in a zone with daylight saving to expose any use of it."""
@@ -44,15 +55,14 @@ def start_session(work: Path) -> SparkSession:
         "spark.master": "local[*,2]",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(work / "warehouse"),
         "spark.checkpoint.dir": str(work / "checkpoints"),
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={work / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.stream.error.file={work / 'derby.log'}",
     }
-    spark = build_session("zonesift-tests", chosen)
+    spark = build_session("zonesift-tests", _QUICK_SETTINGS | chosen)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
