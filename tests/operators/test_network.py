@@ -19,7 +19,7 @@ def test_every_question_gets_its_records_or_one_failure(spark):
         return ["second.test.", "first.test."] if question["qname"] == "fine" else []
 
     questions = frame(spark, "qname qtype", [(name, "NS") for name in ("fine", "bare", "gone", "slow", "broken")])
-    assert rows_of(network.resolve_questions(questions, resolver, UNLIMITED)) == [
+    assert rows_of(network.resolve_questions(questions, resolver, UNLIMITED).drop("asked_at")) == [
         ("bare", "NS", 0, None, "noanswer"),
         ("broken", "NS", 0, None, "servfail"),
         ("fine", "NS", 0, "second.test.", "ok"),
@@ -36,7 +36,7 @@ def test_every_spelling_gets_one_response(spark):
         return {"A.test": (404, "not here")}[request["domain"]]
 
     requests = network.home_page_requests(frame(spark, "domain", ["A.test", "A.test", "refused.test", "", None]))
-    assert rows_of(network.fetch_urls(requests, fetcher, UNLIMITED)) == [
+    assert rows_of(network.fetch_urls(requests, fetcher, UNLIMITED).drop("fetched_at")) == [
         ("", "https://", None, "other", "KeyError('')", None),
         ("A.test", "https://A.test", 404, None, None, "not here"),
         ("refused.test", "https://refused.test", 503, "http_status", "unavailable", None),
@@ -53,12 +53,12 @@ def test_a_failure_raised_by_an_installed_service_keeps_its_name(spark):
     assert rows_of(responses, "error_kind", "error") == [("connect", "refused")]
 
 
-def test_a_failed_translation_has_no_language(spark):
+def test_a_failed_translation_gives_no_reply(spark):
     def translator(request: dict) -> tuple[str, str]:
         return {"hallo": ("de", "hello")}[request["text"]]
 
     replies = network.translate_texts(frame(spark, "text", ["hallo", "?"]), translator, UNLIMITED)
-    assert_same_rows(replies, [("hallo", "de", "hello"), ("?", None, None)])
+    assert_same_rows(replies, [("hallo", "de", "hello")])
 
 
 def test_no_reply_is_lost_when_there_are_more_than_a_task_holds(spark):

@@ -34,7 +34,7 @@ def test_commands_lead_from_a_zipped_feed_to_a_published_decision(spark, tmp_pat
     day = "2024-02-01"
 
     assert run("ingest-full", archives=archive, output=feed) == 0
-    assert run("scan", feed=feed, output=log, resolver=f"{__name__}:made_up_resolver", as_of=day) == 0
+    assert run("scan", feed=feed, output=log, resolver=f"{__name__}:made_up_resolver") == 0
     assert run("profile", feed=feed, answers=log, suffixes=rules, output=profiles, as_of=day) == 0
     assert run("merge-profiles", main=profiles, daily=profiles, table=tmp_path / "main", show=0) == 0
     assert run("enrich", profiles=tmp_path / "main", lookups=lookups, output=shards, as_of=day) == 0

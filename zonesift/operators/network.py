@@ -2,9 +2,11 @@
 
 Spark may run a task twice, so the results of these stages must be stored before anything uses them. The
 jobs in ``zonesift.plans`` do that. The services are plain functions supplied by the caller. Each is handed
-its request as a dict that holds every column of the request's row.
+its request as a dict that holds every column of the request's row. Lookups and fetches are stamped with the
+time of the call, in UTC; nothing else in the library reads the clock.
 """
 
+import logging
 import math
 import threading
 import time
@@ -12,6 +14,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from itertools import batched, chain
 
 import pyarrow as pa
@@ -22,8 +25,10 @@ from pyspark.sql.types import StructType
 
 from zonesift.schemas import TRANSLATIONS, schema_of
 
-ANSWERS = schema_of("qname qtype pos rdata status")
-RESPONSES = schema_of("domain url http_status error_kind error body")
+logger = logging.getLogger(__name__)
+
+ANSWERS = schema_of("qname qtype pos rdata status asked_at")
+RESPONSES = schema_of("domain url http_status error_kind error body fetched_at")
 
 # Takes ``qname`` and ``qtype``; returns the records as zone-file text.
 Resolver = Callable[[dict], Sequence[str]]
@@ -128,11 +133,15 @@ def call_service(requests: DataFrame, key: str, call: _Call, replies: StructType
     return requests.mapInArrow(run, replies)
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def resolve_questions(questions: DataFrame, resolver: Resolver, pace: Pace) -> DataFrame:
     """One row per returned record, or one per failed question with the failure as its ``status``."""
 
     def ask(question: dict) -> list[dict]:
-        asked = {"qname": question["qname"], "qtype": question["qtype"]}
+        asked = {"qname": question["qname"], "qtype": question["qtype"], "asked_at": _now()}
         try:
             records, status = [str(record) for record in resolver(question)], "noanswer"
         except Exception as error:
@@ -154,24 +163,26 @@ def fetch_urls(requests: DataFrame, fetcher: Fetcher, pace: Pace) -> DataFrame:
     """One response per request. A failure has an ``error_kind`` and its message."""
 
     def fetch(request: dict) -> list[dict]:
+        asked = {"domain": request["domain"], "url": request["url"], "fetched_at": _now()}
         try:
             status, body = fetcher(request)
             outcome = {"http_status": status, "body": body}
         except Exception as error:
             outcome = _failure_columns(error, "other")
-        return [{**outcome, "domain": request["domain"], "url": request["url"]}]
+        return [outcome | asked]
 
     return call_service(requests, "url", fetch, RESPONSES, pace)
 
 
 def translate_texts(texts: DataFrame, translator: Translator, pace: Pace) -> DataFrame:
-    """One reply per text. A failed call gives a reply without a language."""
+    """One reply per text. A text whose call fails is logged and gets none, so it stays in the backlog."""
 
     def translate(request: dict) -> list[dict]:
         try:
             language, translation = translator(request)
-        except Exception:
-            language = translation = None
+        except Exception as error:
+            logger.warning("a translation failed: %r", error)
+            return []
         return [{"text": request["text"], "language": language, "translation": translation}]
 
     return call_service(texts, "text", translate, TRANSLATIONS, pace)

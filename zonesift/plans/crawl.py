@@ -1,18 +1,17 @@
 """Crawling home pages, and archiving, summarising and translating what came back."""
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonesift.functions.times import moment, month_of
+from zonesift.functions.times import month_of
 from zonesift.operators import pages
 from zonesift.operators.language import build_language_profiles
 from zonesift.operators.network import Fetcher, Pace, Translator, fetch_urls, home_page_requests, translate_texts
 from zonesift.plans.batches import in_batches
-from zonesift.schemas import HTTP_RESPONSES, PAGE_SUMMARIES, RAW_PAGES, TRANSLATIONS, conform, extended
+from zonesift.schemas import HTTP_RESPONSES, PAGE_SUMMARIES, RAW_PAGES, TRANSLATIONS, extended
 from zonesift.sources.parquet import AppendOnlyTable
 from zonesift.sources.scratch import materialize
 
@@ -41,7 +40,6 @@ def fetch_and_store(
     requests: DataFrame,
     output: str,
     fetcher: Fetcher,
-    as_of: datetime,
     pace: Pace = REQUEST_PACE,
     batch_size: int | None = REQUESTS_PER_BATCH,
 ) -> DataFrame:
@@ -50,21 +48,21 @@ def fetch_and_store(
     Returns all stored responses.
     """
     responses = AppendOnlyTable(requests.sparkSession, output, HTTP_RESPONSES, ["domain"])
-    stamps = {"fetched_at": moment(as_of), "fetch_id": F.xxhash64("url", moment(as_of))}
     for batch in in_batches(responses.unseen(requests), "domain", batch_size):
-        saved = responses.append(fetch_urls(batch, fetcher, pace).withColumns(stamps))
+        fetches = fetch_urls(batch, fetcher, pace)
+        saved = responses.append(fetches.withColumn("fetch_id", F.xxhash64("url", "fetched_at")))
         logger.info("stored %d responses in %s", saved, output)
     return responses.read()
 
 
 def crawl_home_pages(
-    feed: DataFrame, output: str, fetcher: Fetcher, as_of: datetime, requests_per_second: float = REQUESTS_PER_SECOND
+    feed: DataFrame, output: str, fetcher: Fetcher, requests_per_second: float = REQUESTS_PER_SECOND
 ) -> DataFrame:
     """Fetch the home page of every domain in the feed.
 
     A restart with the same output fetches only what is missing; a new crawl takes a new output.
     """
-    return fetch_and_store(home_page_requests(feed), output, fetcher, as_of, Pace.of(requests_per_second))
+    return fetch_and_store(home_page_requests(feed), output, fetcher, Pace.of(requests_per_second))
 
 
 def archive_pages(fetches: DataFrame, archive: str) -> int:
@@ -94,34 +92,21 @@ def summarize_pages(
     return saved
 
 
-def translate_and_store(
-    texts: DataFrame,
-    output: str,
-    translator: Translator,
-    pace: Pace = REQUEST_PACE,
-    batch_size: int | None = REQUESTS_PER_BATCH,
-) -> DataFrame:
-    """Send each ``text`` that is not stored yet to the translator, storing the replies batch by batch.
-
-    Returns all stored replies. A failed call is stored too, without a language, so a restart does not repeat it.
-    """
-    replies = AppendOnlyTable(texts.sparkSession, output, TRANSLATIONS, ["text"])
-    for batch in in_batches(replies.unseen(texts), "text", batch_size):
-        logger.info("stored %d replies in %s", replies.append(translate_texts(batch, translator, pace)), output)
-    return replies.read()
-
-
 def translate_backlog(
     fetches: DataFrame,
-    translations: DataFrame,
-    output: str,
+    translations: str,
     translator: Translator,
     requests_per_second: float | None = REQUESTS_PER_SECOND,
+    batch_size: int | None = REQUESTS_PER_BATCH,
 ) -> DataFrame:
-    """Have every page text that the earlier replies do not settle translated, once however many pages share it.
+    """Have the page texts that the stored replies do not settle translated, and add the new replies to them.
 
-    Returns the earlier replies and the new ones together.
+    A text is sent once however many pages share it. Replies are stored batch by batch, so the next run sends
+    only what was not reached or has failed. Returns all stored replies.
     """
-    backlog = pages.translation_backlog(fetches, translations).select("text")
-    new = translate_and_store(backlog, output, translator, Pace.of(requests_per_second))
-    return conform(translations, TRANSLATIONS).unionByName(new)
+    replies = AppendOnlyTable(fetches.sparkSession, translations, TRANSLATIONS, ["text"])
+    backlog = pages.translation_backlog(fetches, replies.read()).select("text")
+    for batch in in_batches(backlog, "text", batch_size):
+        saved = replies.append(translate_texts(batch, translator, Pace.of(requests_per_second)))
+        logger.info("stored %d replies in %s", saved, translations)
+    return replies.read()

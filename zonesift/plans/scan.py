@@ -15,7 +15,7 @@ from zonesift.operators.profiles import LAYOUTS, profile_domains, profile_feed_r
 from zonesift.operators.questions import OPENING_ROLES, follow_up_questions, opening_questions
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.plans.batches import in_batches
-from zonesift.schemas import DNS_ANSWERS, DNS_PROFILES
+from zonesift.schemas import DNS_ANSWERS, DNS_PROFILES, extended
 from zonesift.sources.arrow import read_arrow_shards, write_arrow_shards
 from zonesift.sources.parquet import AppendOnlyTable, read_parquet, write_parquet
 
@@ -29,36 +29,31 @@ QUESTION_PACE = Pace.of(DOMAINS_PER_SECOND * len(OPENING_ROLES))
 QUESTIONS_PER_BATCH = DOMAINS_PER_BATCH * len(OPENING_ROLES)
 
 
-def answer_log(spark: SparkSession, path: str) -> AppendOnlyTable:
-    """The stored answers of one scan, partitioned by record type."""
-    return AppendOnlyTable(spark, path, DNS_ANSWERS, QUESTION, partition="qtype")
-
-
 def resolve_and_store(
     questions: DataFrame,
     output: str,
     resolver: Resolver,
-    as_of: datetime,
     pace: Pace = QUESTION_PACE,
     batch_size: int | None = QUESTIONS_PER_BATCH,
 ) -> DataFrame:
     """Ask each question that is not stored yet, once, storing answers and failures batch by batch.
 
-    Returns all stored answers.
+    Each file holds one record type, so readers skip the types that they do not need. The folders are named by
+    a copy of ``qtype``, which thus stays in the files, where streams can read it. Returns all stored answers.
     """
-    log = answer_log(questions.sparkSession, output)
-    stamps = {"asked_at": moment(as_of), "lookup_id": F.xxhash64(*QUESTION, moment(as_of))}
-    for batch in in_batches(log.unseen(questions), "qname", batch_size):
-        saved = log.append(resolve_questions(batch, resolver, pace).withColumns(stamps))
+    log = AppendOnlyTable(questions.sparkSession, output, extended(DNS_ANSWERS, "type"), QUESTION, partition="type")
+    folder = {"type": F.col("qtype")}
+    for batch in in_batches(log.unseen(questions.withColumns(folder)), "qname", batch_size):
+        answers = resolve_questions(batch, resolver, pace)
+        saved = log.append(answers.withColumns(folder | {"lookup_id": F.xxhash64(*QUESTION, "asked_at")}))
         logger.info("stored %d answer rows in %s", saved, output)
-    return log.read()
+    return log.read().drop("type")
 
 
 def scan_domains(
     feed: DataFrame,
     output: str,
     resolver: Resolver,
-    as_of: datetime,
     domains_per_second: float = DOMAINS_PER_SECOND,
     with_bimi: bool = False,
 ) -> DataFrame:
@@ -68,9 +63,9 @@ def scan_domains(
     """
     names = distinct_names(feed)
     pace = Pace.of(domains_per_second * len(OPENING_ROLES))
-    log = resolve_and_store(opening_questions(names).select(*QUESTION), output, resolver, as_of, pace)
+    log = resolve_and_store(opening_questions(names).select(*QUESTION), output, resolver, pace)
     follow_ups = follow_up_questions(names, log, with_bimi).select(*QUESTION)
-    return resolve_and_store(follow_ups, output, resolver, as_of, pace)
+    return resolve_and_store(follow_ups, output, resolver, pace)
 
 
 def build_profiles(

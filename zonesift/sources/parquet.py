@@ -91,7 +91,10 @@ class AppendOnlyTable:
 
     def read(self) -> DataFrame:
         """All rows so far; none if the table does not exist yet."""
-        return read_if_stored(self.spark, self.path, self.schema)
+        if self.partition or not exists(self.spark, self.path):
+            return read_if_stored(self.spark, self.path, self.schema)
+        # This also finds the files that the folder held before its first load, which partition discovery skips.
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One row for each key that is not stored yet. Rows that share a key must be copies."""
