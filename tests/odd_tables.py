@@ -1,6 +1,6 @@
 """Awkward rows for every input table. All values here are made up for the tests, the broken ones on purpose.
 
-Rows are drawn from small pools, so that keys collide, stamps tie and references loop far more often than in
+Rows are drawn from small pools, so that keys collide, stamps tie and aliases loop far more often than in
 real data. Only what the tables guarantee is kept: which columns are never null, and which rows are copies.
 """
 

@@ -31,7 +31,7 @@ def failing(rows):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), ENTRIES, ["domain"], max_changes=3)
+    return KeyedTable(spark, str(tmp_path / "table"), ENTRIES, ["domain"], min_changes=3)
 
 
 def test_rows_are_fitted_to_a_schema_by_name(spark):
@@ -106,6 +106,14 @@ def test_changes_are_folded_into_a_new_snapshot(spark, keyed):
     assert not any(folder in file for folder in superseded for file in keyed.read().inputFiles())
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, keyed):
+    keyed.replace(spark.range(20_000).selectExpr("md5(string(id)) AS domain"))
+    for value in range(4):
+        keyed.upsert(entries(spark, same=value))
+    assert keyed.superseded() == []
+    assert contents(keyed.read().where("value IS NOT NULL")) == {"same": 3}
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, keyed):
     keyed.replace(entries(spark, a=1))
     for write in (keyed.replace, keyed.upsert):

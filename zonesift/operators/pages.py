@@ -4,7 +4,7 @@ A fetch is a row of ``schemas.HTTP_RESPONSES``. It is a page if it has no ``erro
 status. Bodies are read where they are scanned; only what was found in them is ever shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.functions import markup
@@ -14,7 +14,7 @@ from zonesift.functions.values import or_placeholder
 from zonesift.operators.dedup import first_per_key, latest_per_key
 from zonesift.operators.joins import join_hot_keys
 from zonesift.operators.language import UNDETERMINED, with_detected_language
-from zonesift.schemas import PAGE_SUMMARIES
+from zonesift.schemas import PAGE_SUMMARIES, conform
 
 FETCH_RECENCY = ("fetched_at", "fetch_id")
 
@@ -74,14 +74,14 @@ def best_replies(translations: DataFrame) -> DataFrame:
     return first_per_key(labelled, ["text"], "language", F.asc_nulls_last("translation"))
 
 
-def with_translation(pages: DataFrame, translations: DataFrame, fallback: Column | None = None) -> DataFrame:
+def with_translation(pages: DataFrame, translations: DataFrame, *guesses: str) -> DataFrame:
     """Add each ``text``'s language and lower-case English form from the stored replies.
 
-    English passes through. Without a reply, the language is ``fallback`` or else undetermined.
+    English passes through. Without a reply, the language is that in the first of the ``guesses`` columns that
+    has one, or else undetermined.
     """
-    guesses = [F.lit(UNDETERMINED)] if fallback is None else [fallback, F.lit(UNDETERMINED)]
     answered = join_hot_keys(pages, best_replies(translations), "text")
-    known = answered.withColumn("language", F.when(F.isnotnull("text"), F.coalesce("language", *guesses)))
+    known = answered.withColumn("language", F.coalesce("language", *guesses, F.lit(UNDETERMINED)))
     return known.selectExpr(*pages.columns, "language", "IF(language = 'en', text, lower(translation)) AS translation")
 
 
@@ -118,5 +118,6 @@ def describe_fetches(fetches: DataFrame) -> DataFrame:
 
 def complete_summaries(described: DataFrame, translations: DataFrame, language_profiles: DataFrame) -> DataFrame:
     """Turn ``describe_fetches`` rows into summaries. Where no reply is stored, the language is detected."""
-    detected = with_detected_language(described, language_profiles)
-    return with_translation(detected, translations, F.col("detected")).select(*PAGE_SUMMARIES.names)
+    detected = with_detected_language(described.where("text IS NOT NULL"), language_profiles)
+    pages, failures = with_translation(detected, translations, "detected"), described.where("text IS NULL")
+    return conform(pages, PAGE_SUMMARIES).union(conform(failures, PAGE_SUMMARIES))

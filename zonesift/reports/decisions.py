@@ -24,7 +24,7 @@ def rejection_reasons(table: DataFrame) -> DataFrame:
 
 
 def decision_changes(profiles: DataFrame, lookups: DecisionLookups) -> DataFrame:
-    """The domains that their latest scan accepts and the one before rejects, or the other way round.
+    """The domains whose latest scan leads to another decision than the scan before it.
 
     Both scans are judged by the same lookups, so a change is the domain's own. ``reasons`` are those that
     appeared or went away. Scans without a ``refresh_date`` hold no results and are left out.

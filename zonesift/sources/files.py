@@ -41,10 +41,10 @@ def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location, matching))
 
 
-def total_bytes(spark: SparkSession, files: Iterable[str]) -> int:
-    """The size of all the files together."""
-    located = (_hadoop_path(spark, file) for file in files)
-    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
+def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The size of all the files or folders together."""
+    located = (_hadoop_path(spark, path) for path in paths)
+    return sum(file_system.getContentSummary(location).getLength() for file_system, location in located)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

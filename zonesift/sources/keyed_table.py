@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,13 @@ from pyspark.sql.types import StructType
 
 from zonesift.operators.dedup import first_per_key, latest_per_key
 from zonesift.schemas import conform, extended
-from zonesift.sources.files import child_names, is_complete
+from zonesift.sources.files import child_names, is_complete, total_bytes
 from zonesift.sources.parquet import empty_table, read_parquet
 
 _FOLDER_PATTERN = "[0-9]" * 10 + "-{snapshot,changes}*"
 _KEY_MARK = {"is_key": True}
+# The size of the changes, relative to the snapshot, from which a rewrite pays.
+_REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -22,16 +24,19 @@ class KeyedTable:
     """A table with one row per non-null key, kept as a snapshot and the changes made since.
 
     Every write goes to a new numbered folder that counts only once it is complete, so a stopped job leaves
-    the table as it was and readers never see half a load. An upsert writes just the rows that change; after
-    ``max_changes`` of them the table is rewritten as one snapshot. There must be one writer at a time.
-    Nothing is ever deleted: ``superseded`` lists the folders that a retention job may remove.
+    the table as it was and readers never see half a load. An upsert writes just the rows that change. The table
+    is rewritten as one snapshot only after ``min_changes`` upserts that amount to a fair share of it, so small
+    changes stay cheap however large it is.
+
+    There must be one writer at a time. Nothing is ever deleted: ``superseded`` lists the folders that a
+    retention job may remove.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    max_changes: int = 8
+    min_changes: int = 8
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
@@ -39,7 +44,7 @@ class KeyedTable:
         live = cls(spark, path, StructType(), [])._live_folders()
         if not live:
             return None
-        schema = spark.read.parquet(f"{path}/{live[0]}").schema
+        schema = spark.read.parquet(live[0]).schema
         return cls(spark, path, schema, [field.name for field in schema if field.metadata == _KEY_MARK])
 
     def exists(self) -> bool:
@@ -51,10 +56,11 @@ class KeyedTable:
         folders = self._live_folders()
         if not folders:
             return empty_table(self.spark, self.schema)
-        snapshot = read_parquet(self.spark, f"{self.path}/{folders[0]}", self.schema)
+        snapshot = read_parquet(self.spark, folders[0], self.schema)
         if len(folders) == 1:
             return snapshot
-        changes = reduce(DataFrame.unionByName, map(self._read_changes, folders[1:]))
+        changes = self.spark.read.schema(self._changes_schema).parquet(*folders[1:])
+        changes = changes.withColumn("_folder", F.expr("split_part(_metadata.file_path, '/', -2)"))
         last_change = first_per_key(changes, self.keys, F.desc("_folder"), "_removed")
         changed = last_change.where(~F.col("_removed")).select(*self.schema.names)
         return changed.unionByName(snapshot.join(changes, list(self.keys), "left_anti"))
@@ -73,10 +79,9 @@ class KeyedTable:
         A stream whose batches must not be applied twice passes its ``batch_id``; a repeat does nothing.
         """
         tag = "" if batch_id is None else f"-batch{batch_id}"
-        if tag and any(self._is_complete(name) for name in self._folders() if name.endswith(tag)):
+        if tag and any(is_complete(self.spark, folder) for folder in self._folders() if folder.endswith(tag)):
             return
-        live = self._live_folders()
-        if not live:
+        if not self.exists():
             self._write(conform(rows, self.schema), f"snapshot{tag}")
             return
         changes = conform(rows.withColumn("_removed", F.lit(False)), self._changes_schema)
@@ -84,7 +89,7 @@ class KeyedTable:
             removed = replacing.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(conform(removed, self._changes_schema))
         self._write(changes, f"changes{tag}")
-        if len(live) >= self.max_changes:
+        if self._is_worth_rewriting():
             self.replace(self.read())
 
     def newer(self, rows: DataFrame, recency: Sequence[str]) -> DataFrame:
@@ -101,33 +106,33 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """The folders from before the latest snapshot, which no new read uses."""
         live = self._live_folders()
-        return [f"{self.path}/{name}" for name in self._folders() if live and name < live[0]]
+        return [folder for folder in self._folders() if live and folder < live[0]]
 
     @property
     def _changes_schema(self) -> StructType:
         return extended(self.schema, "_removed:boolean")
 
-    def _read_changes(self, name: str) -> DataFrame:
-        changes = self.spark.read.schema(self._changes_schema).parquet(f"{self.path}/{name}")
-        return changes.withColumn("_folder", F.lit(name))
-
     def _folders(self) -> list[str]:
-        return child_names(self.spark, self.path, _FOLDER_PATTERN)
-
-    def _is_complete(self, name: str) -> bool:
-        return is_complete(self.spark, f"{self.path}/{name}")
+        return [f"{self.path}/{name}" for name in child_names(self.spark, self.path, _FOLDER_PATTERN)]
 
     def _live_folders(self) -> list[str]:
         """The latest complete snapshot and the complete changes after it."""
         live = []
-        for name in filter(self._is_complete, reversed(self._folders())):
-            live.insert(0, name)
-            if "snapshot" in name:
-                break
+        for folder in reversed(self._folders()):
+            if is_complete(self.spark, folder):
+                live.insert(0, folder)
+                if "snapshot" in basename(folder):
+                    break
         return live
 
+    def _is_worth_rewriting(self) -> bool:
+        snapshot, *changes = self._live_folders()
+        if len(changes) < self.min_changes:
+            return False
+        return total_bytes(self.spark, changes) >= _REWRITE_SHARE * total_bytes(self.spark, [snapshot])
+
     def _write(self, rows: DataFrame, kind: str) -> None:
-        number = max((int(name.split("-")[0]) for name in self._folders()), default=0) + 1
+        number = max((int(basename(folder).split("-")[0]) for folder in self._folders()), default=0) + 1
         for key in self.keys:
             rows = rows.withMetadata(key, _KEY_MARK)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
