@@ -1,12 +1,9 @@
 from datetime import datetime
-from unittest.mock import Mock
 
 import pytest
 
-from tests.support import AS_OF, data_files, frame, log_of, rows_of
-from zonesift.plans import chain
+from tests.support import rows_of
 from zonesift.plans.lookups import refresh_lookups
-from zonesift.plans.publish import stored_domain_table
 from zonesift.schemas import LOOKUPS
 
 
@@ -35,27 +32,3 @@ def test_a_list_that_lacks_a_column_is_refused_before_anything_is_replaced(spark
     with pytest.raises(ValueError, match="webmail lacks the columns wm_group"):
         refresh_lookups(spark, str(raw_lists), suffixes, str(tmp_path / "lookups"))
     assert not (tmp_path / "lookups").exists()
-
-
-def test_a_failed_stage_stops_the_chain_and_a_restart_reuses_the_finished_ones(
-    spark, suffixes, raw_lists, tmp_path, monkeypatch
-):
-    feed = frame(spark, "domain", ["Good.test", "bad.test", "silent.test"])
-    answers = log_of(spark, ("good.test", "MX", ["5 in.mail.test."]), ("good.test", "A", ["192.0.2.1"]))
-    work, table = tmp_path / "work", stored_domain_table(spark, str(tmp_path / "published"))
-
-    def run():
-        return chain.feed_to_decision(feed, answers, suffixes, str(raw_lists), str(work), table, AS_OF)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(chain, "build_domain_table", Mock(side_effect=InterruptedError))
-        run()
-    finished = data_files(work)
-    assert finished and not table.exists()
-
-    assert rows_of(run(), "domain", "mbp", "isp", "tld_country", "top_domain_rank", "decision_flag") == [
-        ("bad.test", None, None, "First", None, False),
-        ("good.test", "Mail, Ltd.", "Everyone", "First", 1, True),
-        ("silent.test", None, None, "First", None, True),
-    ]
-    assert finished < data_files(work)

@@ -94,6 +94,11 @@ def database_over(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over a folder's tables, in a fixed order."""
+    return sorted(database_over(folder).sql(statement).fetchall(), key=_order)
+
+
 def table_rows(folder: str, name: str) -> list[dict]:
     """A table's rows, read without Spark."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()

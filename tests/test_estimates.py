@@ -1,23 +1,14 @@
-"""Estimates against exact answers, and models against held-out labels."""
+"""Estimates against exact answers."""
 
-import zlib
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.plain_pages import read_pages
-from tests.support import assert_same_rows, data_files, data_folder, database_over, frame, table_rows
-from zonesift.learning import classifier, language, risk
-from zonesift.learning.features import is_held_out
-from zonesift.learning.segments import hosting_segments
-from zonesift.operators.pages import latest_pages
+from tests.support import data_files, data_folder, sql_rows
 from zonesift.operators.screen import apply_screen
 from zonesift.plans.digests import store_threat_screen
-from zonesift.queries import estimates, pages, terms
-from zonesift.schemas import LOOKUPS, PROFILE
-from zonesift.sources.tables import Tables
+from zonesift.queries import estimates, terms
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.1"])
@@ -25,16 +16,6 @@ def folder(request, odd_folder):
     return odd_folder if request.param == "odd" else data_folder(request.param)
 
 
-@pytest.fixture(scope="module")
-def sample(spark):
-    """Tables that are large enough to learn from."""
-    return Tables(spark, data_folder("sf0.1"))
-
-
-def exact(folder: str, statement: str) -> list[tuple]:
-    return sorted(database_over(folder).sql(statement).fetchall())
-
-
 def assert_counts_close(estimated, expected: list[tuple], tolerance: float) -> None:
     """Rows are a key, an exact count and estimated counts."""
     rows = sorted(map(tuple, estimated.collect()))
@@ -50,7 +31,7 @@ def test_names_per_operator(spark, folder):
         WHERE qtype = 'A' AND status = 'ok' AND ip_int IS NOT NULL)
     SELECT coalesce(isp, 'Unknown'), count(*), count(DISTINCT qname), count(DISTINCT ip_int)
     FROM served LEFT JOIN {terms.owners("SELECT ip_int FROM served")} USING (ip_int) GROUP BY 1"""
-    assert_counts_close(estimates.approx_domains_per_isp(spark, folder), exact(folder, statement), 0.05)
+    assert_counts_close(estimates.approx_domains_per_isp(spark, folder), sql_rows(folder, statement), 0.05)
 
 
 def test_rolling_names(spark, folder):
@@ -59,14 +40,14 @@ def test_rolling_names(spark, folder):
     SELECT today, count(*) FILTER (day = today), count(DISTINCT qname) FILTER (day = today),
         count(DISTINCT qname) FILTER (day > today - 7), count(DISTINCT qname)
     FROM (SELECT DISTINCT day AS today FROM answered) JOIN answered ON day <= today GROUP BY 1"""
-    assert_counts_close(estimates.approx_rolling_names(spark, folder), exact(folder, statement), 0.05)
+    assert_counts_close(estimates.approx_rolling_names(spark, folder), sql_rows(folder, statement), 0.05)
 
 
 def test_frequent_records(spark, folder):
     statement = f"""
     SELECT qtype, {terms.host("rdata")}, sum(count(*)) OVER (PARTITION BY qtype), count(*)
     FROM dns_answers WHERE status = 'ok' AND rdata IS NOT NULL GROUP BY 1, 2"""
-    truth = {(qtype, value): (total, rows) for qtype, value, total, rows in exact(folder, statement)}
+    truth = {(qtype, value): (total, rows) for qtype, value, total, rows in sql_rows(folder, statement)}
     found = {(row.qtype, row.value): row for row in estimates.approx_frequent_records(spark, folder).collect()}
     assert found.keys() >= {key for key, (total, rows) in truth.items() if rows >= 0.01 * total}
     for key, row in found.items():
@@ -82,7 +63,7 @@ def test_age_quantiles(spark, folder):
         WHERE name <> '' AND create_date IS NOT NULL GROUP BY 1)
     GROUP BY 1"""
     rows = sorted(estimates.approx_domain_age_quantiles(spark, folder).collect())
-    for row, (tld, ages) in zip(rows, exact(folder, statement), strict=True):
+    for row, (tld, ages) in zip(rows, sql_rows(folder, statement), strict=True):
         assert (row.tld, row.domains) == (tld, len(ages))
         for quantile, age in zip((0.1, 0.5, 0.9, 0.99), row[2:], strict=True):
             assert age in ages
@@ -98,84 +79,3 @@ def test_the_threat_screen_is_small_misses_nothing_and_rarely_errs(spark, suffix
     suspects = dict(verdicts.collect())
     assert suspects.get(True, 0) == members
     assert suspects[False] <= (700 if members else 0)
-
-
-def area_under_roc(scored: list[tuple[bool | None, float]]) -> float:
-    negatives = sorted(score for label, score in scored if label is False)
-    wins = [(bisect_left(negatives, score) + bisect_right(negatives, score)) / 2 for label, score in scored if label]
-    return sum(wins) / len(wins) / len(negatives)
-
-
-def test_ranking_quality_counts_ties_as_half(spark):
-    scored = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.7), (False, 0.1), (None, 1.0)]
-    quality = classifier.ranking_quality(spark.createDataFrame(scored, "label boolean, score double"))
-    assert tuple(quality.first()) == (2, 3, area_under_roc(scored))
-
-
-def assert_learned(spark, scores, output: str, labels: list[tuple], least_quality: float) -> None:
-    rows = scores.collect()
-    assert_same_rows([(row.domain, row.label) for row in rows], labels)
-    assert all(0 <= row.score <= 1 and row.held_out == (zlib.crc32(row.domain.encode()) % 5 == 0) for row in rows)
-    quality = area_under_roc([(row.label, row.score) for row in rows if row.held_out])
-    assert quality >= least_quality
-    assert spark.read.parquet(f"{output}/quality").first().area_under_roc == pytest.approx(quality, abs=0.001)
-
-
-def test_parking_is_learned_from_dns(spark, sample, tmp_path):
-    served = f"({pages.PAGE_PARKED_SQL} AND http_status = 200)"
-    statement = f"""
-    SELECT DISTINCT domain, parked <> 'Not Parked' FROM dns_profiles
-    LEFT JOIN {terms.first_of(served, "domain", "fetched_at DESC, fetch_id DESC")} USING (domain)"""
-    scores = risk.learn_parking(sample.dns_profiles, sample.http_responses, str(tmp_path))
-    assert_learned(spark, scores, str(tmp_path), exact(sample.folder, statement), 0.8)
-
-
-def test_threats_are_learned_from_the_feed_without_the_held_out_labels(spark, sample, tmp_path):
-    hosts, output = sample.listed("phishing", "malware"), str(tmp_path / "all")
-    scores = risk.learn_threats(sample.domain_feed, hosts, sample.suffixes, output)
-    labels = exact(sample.folder, f"SELECT domain, domain IN {terms.THREATS} FROM {terms.NAMES}")
-    assert_learned(spark, scores, output, labels, 0.85)
-
-    feed, known = sample.domain_feed.repartition(3), hosts.where(~is_held_out("domain"))
-    blind = risk.learn_threats(feed, known, sample.suffixes, str(tmp_path / "blind"))
-    assert sorted(blind.select("domain", "score").collect()) == sorted(scores.select("domain", "score").collect())
-
-
-def test_languages_are_learned_from_earlier_replies(spark, sample, tmp_path):
-    rows = language.learn_page_language(sample.http_responses, sample.translations, str(tmp_path)).collect()
-    texts = {page["fetch_id"]: page["text"] for page in read_pages(sample.folder)}
-    assert sorted(row.fetch_id for row in rows) == sorted(texts)
-    assert all(row.held_out == (zlib.crc32(texts[row.fetch_id].encode()) % 5 == 0) for row in rows)
-
-    labels = defaultdict(set)
-    for reply in table_rows(sample.folder, "translations"):
-        labels[reply["text"]] |= {reply["language"]} - {None}
-    guesses = {(texts[row.fetch_id], row.language) for row in rows if row.held_out}
-    hits = [guess in labels[text] for text, guess in guesses if labels[text]]
-    assert len(hits) >= 100 and sum(hits) / len(hits) >= 0.9
-    assert spark.read.parquet(str(tmp_path / "quality")).first().accuracy >= 0.9
-
-
-def test_segments_gather_variants_of_a_service_and_show_which_the_rules_miss(spark):
-    lander = {"ns": "ns1.lander.test", "a": "198.51.100.1", "ip_int": 2}
-    setups = {
-        "named": (10, {"ns": "ns1.parking.test", "a": "192.0.2.1", "ip_int": 1}),
-        "unnamed": (6, lander),
-        "one step away": (3, lander | {"mx_domain": "mail.test"}),
-        "two steps away": (1, lander | {"mx_domain": "mail.test", "ptr": "a.other.test"}),
-        "blank": (2, {}),
-    }
-    profiles = [setup | {"domain": f"{name}.{n}"} for name, (count, setup) in setups.items() for n in range(count)]
-    segments = hosting_segments(frame(spark, PROFILE, profiles), frame(spark, LOOKUPS["asn_ip4"], []))
-    others = {"named": ('{"ns":"parking.test","network":"192.0.2"}', 10, 10, 1, 1), "blank": ("{}", 2, None, 1, 0)}
-    unnamed = ('{"ns":"lander.test","network":"198.51.100"}', 10, 10, 0.6, 0)
-    assert_same_rows(segments, [(row["domain"], *others.get(row["domain"].split(".")[0], unnamed)) for row in profiles])
-
-
-def test_the_densest_segments_are_those_whose_pages_are_parked(spark, sample):
-    labels = latest_pages(sample.http_responses.where("http_status = 200"), "parked")
-    crawled = estimates.learn_hosting_segments(spark, sample.folder).join(labels, "domain")
-    is_dense = F.expr("(domains_per_address >= 100) IS TRUE")
-    parked_share = dict(crawled.groupBy(is_dense).agg(F.expr("avg(int(parked != 'Not Parked'))")).collect())
-    assert parked_share[True] > 0.75
-    assert parked_share[False] < 0.25

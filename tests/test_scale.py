@@ -8,10 +8,10 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tests.support import AS_OF, frame, plan_of, settings
+from tests.support import AS_OF, assert_same_rows, frame, plan_of, settings
 from zonesift.operators import enrichment, graphs, joins, network
 from zonesift.operators.ordered import Timelines
-from zonesift.queries import dns, domains, pages
+from zonesift.queries import dns, domains, feed, hosting, pages, threats
 from zonesift.sources import archives
 from zonesift.sources.tables import Tables
 
@@ -107,6 +107,15 @@ def test_a_hot_timeline_is_spread_over_tasks(spark, skewed):
         assert largest_task_share(timelines.with_running(skewed, {"total": (F.sum, "id")})) < 0.15
 
 
+@pytest.mark.parametrize("query", [feed.rescan_queue, threats.owner_clusters, hosting.resolve_alias_chains])
+def test_a_result_is_the_same_after_all_shuffle_output_is_lost(spark, odd_folder, query):
+    result = query(spark, odd_folder)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, before)
+
+
 def test_code_that_runs_in_tasks_needs_no_copy_of_the_package(tmp_path):
     load = "import pickle, sys; sys.modules['zonesift'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps([network.fetch_urls, graphs.connected_components, archives.read_zipped_lines])

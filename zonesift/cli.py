@@ -78,11 +78,15 @@ COMMANDS: dict[str, Callable] = {
     "summarize-pages": crawl.summarize_pages,
     "translate": crawl.translate_backlog,
     "threat-screen": digests.store_threat_screen,
+    "screen-feed": digests.screen_feed,
     "language-profiles": digests.store_language_profiles,
     "name-summaries": digests.store_name_summaries,
     "learn-language": language.learn_page_language,
     "learn-parking": risk.learn_parking,
     "learn-threats": risk.learn_threats,
+    "detect-language": language.detect_page_language,
+    "score-parking": risk.score_parking,
+    "score-threats": risk.score_threats,
     "land-daily": feed_streams.land_daily_feed,
     "stream-profiles": feed_streams.profile_daily_drops,
     "stream-first-seen": feed_streams.register_first_seen,
@@ -99,7 +103,7 @@ COMMANDS: dict[str, Callable] = {
 
 # The commands whose returned table is their answer. The others return what they stored, which may hold contact
 # details, and print it only when asked to.
-_ANSWERING = {"ingest-full-strict", "audit-feed", "reflag", "lookup", "query"}
+_ANSWERING = {"ingest-full-strict", "audit-feed", "reflag", "lookup", "screen-feed", "detect-language", "query"}
 _SHOWN_ROWS = 50
 
 # The options that name a folder whose contents a job may replace.

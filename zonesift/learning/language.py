@@ -34,13 +34,8 @@ def held_out_accuracy(translations: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def learn_page_language(fetches: DataFrame, translations: DataFrame, output: str) -> DataFrame:
-    """Store a language model and its held-out accuracy, and label every page by the stored model."""
-    profiles = build_language_profiles(translations.where(~is_held_out("text")), language_clues, min_texts=1)
-    model = write_parquet(profiles, f"{output}/model")
-    quality = write_parquet(held_out_accuracy(translations, model), f"{output}/quality")
-    logger.info("held-out quality of %s: %s", output, quality.first().asDict())
-
+def detect_page_language(fetches: DataFrame, model: DataFrame) -> DataFrame:
+    """Label every page by a language model that was learned earlier. ``held_out`` texts had no part in it."""
     pages = materialize(distinct_pages(fetches, "domain", "text"), "pages")
     return with_detected_language(pages, model, language_clues).select(
         "fetch_id",
@@ -48,3 +43,12 @@ def learn_page_language(fetches: DataFrame, translations: DataFrame, output: str
         is_held_out("text").alias("held_out"),
         F.coalesce("detected", F.lit(UNDETERMINED)).alias("language"),
     )
+
+
+def learn_page_language(fetches: DataFrame, translations: DataFrame, output: str) -> DataFrame:
+    """Store a language model and its held-out accuracy, and label every page by the stored model."""
+    profiles = build_language_profiles(translations.where(~is_held_out("text")), language_clues, min_texts=1)
+    model = write_parquet(profiles, f"{output}/model")
+    quality = write_parquet(held_out_accuracy(translations, model), f"{output}/quality")
+    logger.info("held-out quality of %s: %s", output, quality.first().asDict())
+    return detect_page_language(fetches, model)

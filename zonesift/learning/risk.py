@@ -20,6 +20,15 @@ from zonesift.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 
+def _described_profiles(profiles: DataFrame) -> DataFrame:
+    return current_profiles(profiles).select("domain", profile_traits().alias("traits"))
+
+
+def _described_names(feed: DataFrame) -> DataFrame:
+    latest = latest_per_key(named_rows(feed), ["domain"], "feed_date", "row_id")
+    return latest.select("domain", feed_traits().alias("traits"))
+
+
 def _learn(examples: DataFrame, output: str) -> DataFrame:
     """Store a ``model``, the ``scores`` that the stored model gives, and their held-out ``quality``."""
     examples = materialize(examples.withColumn("held_out", is_held_out("domain")), "examples")
@@ -37,8 +46,12 @@ def learn_parking(profiles: DataFrame, fetches: DataFrame, output: str) -> DataF
     """
     pages = latest_pages(fetches.where("http_status = 200"), "parked")
     labels = pages.select("domain", (F.col("parked") != NOT_PARKED).alias("label"))
-    described = current_profiles(profiles).select("domain", profile_traits().alias("traits"))
-    return _learn(described.join(labels, "domain", "left"), output)
+    return _learn(_described_profiles(profiles).join(labels, "domain", "left"), output)
+
+
+def score_parking(profiles: DataFrame, model: DataFrame, output: str) -> DataFrame:
+    """Score profiled domains by a parking model that was learned earlier, replacing the output."""
+    return write_parquet(classifier.score(_described_profiles(profiles), model), output)
 
 
 def learn_threats(feed: DataFrame, hosts: DataFrame, suffixes: SuffixRules, output: str) -> DataFrame:
@@ -46,6 +59,9 @@ def learn_threats(feed: DataFrame, hosts: DataFrame, suffixes: SuffixRules, outp
 
     A score rests on the name and its latest feed row alone, so it is there before any scan or crawl.
     """
-    latest = latest_per_key(named_rows(feed), ["domain"], "feed_date", "row_id")
-    described = latest.select("domain", feed_traits().alias("traits"))
-    return _learn(flag_listed(described, label=threat_domains(hosts, suffixes)), output)
+    return _learn(flag_listed(_described_names(feed), label=threat_domains(hosts, suffixes)), output)
+
+
+def score_threats(feed: DataFrame, model: DataFrame, output: str) -> DataFrame:
+    """Score the names of new feed rows by a threat model that was learned earlier, replacing the output."""
+    return write_parquet(classifier.score(_described_names(feed), model), output)

@@ -1,6 +1,6 @@
 """Operations on ordered rows that never gather a whole key, or the whole table, in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import accumulate
@@ -56,7 +56,7 @@ class Timelines:
         previous = F.coalesce("previous", F.lag(values).over(self._window("_lane")))
         return lanes.withColumn("previous", previous).drop("_chunk", "_lane")
 
-    def with_running(self, rows: DataFrame, aggregates: Mapping[str, tuple]) -> DataFrame:
+    def with_running(self, rows: DataFrame, aggregates: Mapping[str, tuple[Callable, ColumnOrName]]) -> DataFrame:
         """Add aggregates over each row and all rows of its key before it.
 
         ``aggregates`` maps a new column's name to a function (``F.sum``, ``F.min`` or ``F.max``) and its input.

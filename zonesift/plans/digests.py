@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from zonesift.operators.feed import distinct_names
 from zonesift.operators.language import build_language_profiles
 from zonesift.operators.lookups import threat_domains
-from zonesift.operators.screen import build_screen
+from zonesift.operators.screen import apply_screen, build_screen
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.reports.sketches import daily_name_summaries
 from zonesift.sources.parquet import read_if_stored, replace_partitions, write_parquet
@@ -17,6 +18,11 @@ def store_threat_screen(hosts: DataFrame, suffixes: SuffixRules, output: str) ->
     return write_parquet(build_screen(threats, count), output)
 
 
+def screen_feed(feed: DataFrame, screen: DataFrame) -> DataFrame:
+    """Tell from a stored threat screen alone which of the feed's names are suspect."""
+    return apply_screen(distinct_names(feed), screen)
+
+
 def store_language_profiles(translations: DataFrame, output: str) -> DataFrame:
     """Replace the table of token weights by one derived from the stored replies of the language service."""
     return write_parquet(build_language_profiles(translations), output)

@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from zonesift.learning.language import learn_page_language
 from zonesift.learning.risk import learn_parking, learn_threats
 from zonesift.learning.segments import hosting_segments
-from zonesift.operators.feed import distinct_names
 from zonesift.operators.lookups import THREAT_LISTS
-from zonesift.operators.screen import apply_screen
-from zonesift.plans.digests import store_name_summaries, store_threat_screen
+from zonesift.plans.digests import screen_feed, store_name_summaries, store_threat_screen
 from zonesift.queries import AS_OF
 from zonesift.reports import sketches
 from zonesift.sources.scratch import scratch_path
@@ -43,7 +41,7 @@ def approx_threat_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Store a compact screen of the threat domains, and run the feed's names through the stored screen."""
     tables = Tables(spark, folder)
     screen = store_threat_screen(tables.listed(*THREAT_LISTS), tables.suffixes, scratch_path(spark, "screen"))
-    return apply_screen(distinct_names(tables.domain_feed), screen)
+    return screen_feed(tables.domain_feed, screen)
 
 
 def page_language(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """How soundly names are set up to send and receive mail."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +90,7 @@ def mail_reverse_dns(log: DataFrame) -> DataFrame:
     )
 
 
-def _first_texts(log: DataFrame, pick) -> DataFrame:
+def _first_texts(log: DataFrame, pick: Callable[[str], Column]) -> DataFrame:
     """For the names where ``pick`` finds texts in the TXT answer: their ``count`` and the first ``text``."""
     found = answers_of_type(log, "TXT").select("qname", pick("records").alias("texts"))
     return found.selectExpr("qname", "size(texts) AS count", "explode(slice(texts, 1, 1)) AS text")

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_measure(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, object]:
+def materialize_and_measure(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
     """Like ``materialize``, and also return one aggregate of the rows, taken while they are written."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")), label)
