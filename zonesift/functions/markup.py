@@ -18,7 +18,7 @@ from zonesift.functions.values import ColumnOrName, as_column, first_item
 NO_TITLE = "No Title"
 NO_DESCRIPTION = "No Description"
 
-# Character classes list single characters only, which the JVM tests many times faster than unions of classes.
+# Character classes list single characters only, which the JVM tests faster than unions of classes.
 _SPACE = r" \t\n\r\f"
 _NAME_ENDS = f"(?=[{_SPACE}/>])"
 _BARE_VALUE = f"[^{_SPACE}>]*+"
