@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tests.plain_pages import raw_texts
 from tests.support import assert_computes
 from zonesift.functions import markup, pages
@@ -26,6 +28,13 @@ FRAGMENTS = [
     "<!DOCTYPE html>",
     "1 < 2 > 0 & text",
     "</p>",
+    '<meta name="&#100;escri&#x50;tion" content="encoded name">',
+    '<meta property="og&#058;title" content="encoded colon">',
+    '<script src="a"/>',
+    "<style />",
+    "<title/>",
+    "<title>nested <b>bold</b><!-- aside --></title>",
+    "<title>never closed",
 ]
 
 
@@ -63,6 +72,29 @@ def test_description_precedence(spark):
     assert_computes(spark, description(), cases)
 
 
+def test_encoded_attributes_and_closed_or_nested_tags(spark):
+    cases = {
+        '<meta name="&#100;escription" content="x">': ("No Title", "x"),
+        '<meta name="&#1000;escription" content="x">': ("No Title", "No Description"),
+        '<meta property="og&#058;title" content="x">': ("x", "No Description"),
+        '<meta property="og:&#84;itle" content="x">': ("No Title", "No Description"),
+        '<script src="a"/><title>T</title>': ("T", "No Description"),
+        '<title/><meta name="description" content="d">': ("", "d"),
+        "<title>a <b>x</b></title>": ("a x", "No Description"),
+    }
+    assert_computes(spark, F.struct(title(), description()), cases)
+
+
+def test_an_entity_of_any_length_is_decoded(spark):
+    cases = {
+        f"<title>a&#{'9' * 5000};b</title>": "a\ufffdb",
+        f"<title>a&#{'0' * 5000}65;b</title>": "aAb",
+        f"<title>a&#{'0' * 5000}b</title>": "a\ufffdb",
+        f"<title>a&#x{'f' * 5000};b</title>": "a\ufffdb",
+    }
+    assert_computes(spark, title(), cases)
+
+
 def test_any_mix_of_fragments_reads_as_the_standard_parser_reads_it(spark):
     draw = random.Random(1)
     texts = {body: raw_texts(body) for body in ("".join(draw.choices(FRAGMENTS, k=5)) for _ in range(500))}
@@ -70,6 +102,14 @@ def test_any_mix_of_fragments_reads_as_the_standard_parser_reads_it(spark):
     assert_computes(spark, description(), {body: found[1] for body, found in texts.items()})
 
 
+def test_a_page_cut_inside_a_tag_reads_as_the_page_before_that_tag(spark):
+    draw = random.Random(2)
+    cuts = ["<meta name=description content='cu", "<title lang=", "<a href='", "<!-- <title>cut"]
+    bodies = ["".join(draw.choices(FRAGMENTS, k=3)) for _ in range(200)]
+    cases = {body + draw.choice(cuts): raw_texts(body) for body in bodies}
+    assert_computes(spark, F.struct(title(), description()), cases)
+
+
 def test_markup_that_breaks_off_gives_what_came_before(spark):
     cases = {
         "<title>cut": "cut",

@@ -6,6 +6,9 @@ from tests.support import table_rows
 
 
 class _Head(HTMLParser):
+    # Tags inside a title are tags, in every version of Python.
+    RCDATA_CONTENT_ELEMENTS = ()
+
     def __init__(self):
         super().__init__()
         self.titles, self.metas, self.in_title = [], [], False
@@ -21,7 +24,7 @@ class _Head(HTMLParser):
         self.in_title = self.in_title and tag != "title"
 
     def handle_data(self, data):
-        if self.in_title:
+        if self.in_title and not self.cdata_elem:
             self.titles[-1] += data
 
 

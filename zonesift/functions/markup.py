@@ -2,10 +2,12 @@
 
 One linear pass over the whole body picks out its title elements and meta tags. It runs in the JVM, so page
 bodies never cross to Python; only the short texts that were found do, to have their entities decoded.
-Markup that breaks off yields whatever came before the break.
+Markup that breaks off yields whatever came before the break. A tag that closes itself has no content, and
+tags inside a title are not part of its text.
 """
 
 import html
+import re
 from string import ascii_lowercase
 
 import pandas as pd
@@ -25,15 +27,28 @@ _BARE_VALUE = f"[^{_SPACE}>]*+"
 _VALUE = f"""(?:"[^"]*+"|'[^']*+'|(?!["']){_BARE_VALUE})"""
 _EQUALS = f"[{_SPACE}]*+=[{_SPACE}]*+"
 _REST_OF_TAG = f"(?:[^>=]++|=[{_SPACE}]*+{_VALUE})*+>"
+_CLOSED_ITSELF = "(?<=/>)"
 _TITLE_TAG = f"<title{_NAME_ENDS}{_REST_OF_TAG}"
+_META_TAG = f"<meta{_NAME_ENDS}{_REST_OF_TAG}"
 
 _TEXT = f"[^<]++|<(?![{ascii_lowercase}!/?])"
 _COMMENT = "<!--(?:-?>|.*?--!?>)"
-_CODE = "|".join(f"<{tag}{_NAME_ENDS}{_REST_OF_TAG}.*?</{tag}{_NAME_ENDS}" for tag in ("script", "style"))
+_CODE = "|".join(
+    f"<{tag}{_NAME_ENDS}{_REST_OF_TAG}(?>{_CLOSED_ITSELF}|.*?</{tag}{_NAME_ENDS}[^>]*+>?)"
+    for tag in ("script", "style")
+)
 _END_TAG_OR_DECLARATION = "<(?!!--)[!/?][^>]*+>"
 _OTHER_TAG = f"<(?!(?:title|meta|script|style){_NAME_ENDS})[{ascii_lowercase}]{_REST_OF_TAG}"
-_SKIPPED = "|".join((_TEXT, _END_TAG_OR_DECLARATION, _OTHER_TAG, _COMMENT, _CODE))
-_WANTED = f"<meta{_NAME_ENDS}{_REST_OF_TAG}|{_TITLE_TAG}(?:[^<]++|<(?!/title{_NAME_ENDS}))*+"
+_OTHER_MARKUP = "|".join((_END_TAG_OR_DECLARATION, _OTHER_TAG, _COMMENT, _CODE))
+_TITLE_CONTENT = f"(?:(?!</title{_NAME_ENDS})(?:{_TEXT}|{_OTHER_MARKUP}|{_META_TAG}))*+"
+# A title is only looked at, not consumed, so that one which is never closed hides no meta tag.
+_NEXT_ELEMENT = (
+    rf"(?is)\G(?:{_TEXT}|{_OTHER_MARKUP})*+"
+    f"(?=({_META_TAG}|{_TITLE_TAG}(?:{_CLOSED_ITSELF}|{_TITLE_CONTENT})))<{_REST_OF_TAG}"
+)
+
+# Eight significant digits are beyond the last code point already, and Python refuses to read thousands.
+_LONG_DECIMAL_ENTITY = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def _captured(text: Column, pattern: str) -> Column:
@@ -53,15 +68,27 @@ def head_elements(body: ColumnOrName) -> Column:
     """The title elements and meta tags of a page, wherever they stand outside comments and scripts."""
 
     def describe(element: Column) -> Column:
+        title = _captured(element, rf"(?is)\A{_TITLE_TAG}(.*)")
         return F.struct(
-            _captured(element, rf"(?is)\A{_TITLE_TAG}(.*)").alias("title"),
-            # Some site builders escape the colon of an Open Graph property.
-            F.regexp_replace(_attribute(element, "property"), "(?i)&(#58|#x3a|colon);", ":").alias("property"),
+            F.regexp_replace(title, f"(?is){_OTHER_MARKUP}|{_META_TAG}", "").alias("title"),
+            _attribute(element, "property").alias("property"),
             _attribute(element, "name").alias("name"),
             _attribute(element, "content").alias("content"),
         )
 
-    return F.transform(F.regexp_extract_all(body, F.lit(rf"(?is)\G(?:{_SKIPPED})*+({_WANTED})"), 1), describe)
+    return F.transform(F.regexp_extract_all(body, F.lit(_NEXT_ELEMENT), 1), describe)
+
+
+def _spells(value: Column, word: str, any_case: bool) -> Column:
+    """Whether an attribute's value is the word, with any of its characters written as an entity."""
+
+    def spellings(character: str) -> str:
+        named = "|&colon;" if character == ":" else ""
+        decimal, hexadecimal = f"0*+{ord(character)}(?![0-9])", f"(?i:x0*+{ord(character):x}(?![0-9a-f]))"
+        return f"{character}|&#(?:{decimal}|{hexadecimal});?+{named}"
+
+    cases = (dict.fromkeys(letter + letter.upper() * any_case) for letter in word)
+    return value.rlike(r"\A" + "".join(f"(?:{'|'.join(map(spellings, forms))})" for forms in cases) + r"\z")
 
 
 def _content(meta: Column, otherwise: str) -> Column:
@@ -71,7 +98,7 @@ def _content(meta: Column, otherwise: str) -> Column:
 def encoded_title(elements: ColumnOrName) -> Column:
     """The first title element's text, even if empty; else the ``og:title`` content; else a placeholder."""
     title = first_item(F.array_compact(as_column(elements)["title"]))
-    open_graph = first_item(F.filter(elements, lambda meta: meta["property"] == "og:title"))
+    open_graph = first_item(F.filter(elements, lambda meta: _spells(meta["property"], "og:title", any_case=False)))
     return F.coalesce(title, _content(open_graph, NO_TITLE))
 
 
@@ -79,7 +106,7 @@ def encoded_description(elements: ColumnOrName) -> Column:
     """The content of the most preferred description tag, null if that tag has none; else a placeholder."""
 
     def first_with(attribute: str, value: str) -> Column:
-        return first_item(F.filter(elements, lambda meta: F.lower(meta[attribute]) == value))
+        return first_item(F.filter(elements, lambda meta: _spells(meta[attribute], value, any_case=True)))
 
     chosen = F.coalesce(
         first_with("property", "description"),
@@ -89,7 +116,12 @@ def encoded_description(elements: ColumnOrName) -> Column:
     return _content(chosen, NO_DESCRIPTION)
 
 
+def unescape(text: str) -> str:
+    """The text with its entities decoded. A number that is no code point, however long, becomes U+FFFD."""
+    return html.unescape(_LONG_DECIMAL_ENTITY.sub(r"&#\1", text)) if "&" in text else text
+
+
 @F.pandas_udf(StringType())
 def decode_entities(texts: pd.Series) -> pd.Series:
     """Replace named and numeric character entities by their characters."""
-    return texts.map(html.unescape, na_action="ignore")
+    return texts.map(unescape, na_action="ignore")
