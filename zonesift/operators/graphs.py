@@ -98,18 +98,24 @@ def reachability(targets: DataFrame) -> DataFrame:
     )
 
 
+def least_connected(sources: np.ndarray, targets: np.ndarray, node_count: int) -> np.ndarray:
+    """Within a task: for each of the nodes 0, 1, ..., the least one that the edges connect it to."""
+    leader = np.arange(node_count)
+    while (leader[sources] != leader[targets]).any():
+        ends = leader[sources], leader[targets]
+        np.minimum.at(leader, np.maximum(*ends), np.minimum(*ends))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return leader
+
+
 def _local_leaders(edges: pd.DataFrame, step: int) -> pd.DataFrame:
     """Give each ``node`` of some edges the ``leader`` of least ``rank`` (a hash) that those edges connect it to."""
     ends, nodes = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
     ranks = pd.util.hash_array(nodes, hash_key=f"{step:016d}", categorize=False).view(np.int64)
     by_rank = np.argsort(ranks)
-    sources, targets = np.argsort(by_rank)[ends].reshape(2, -1)
-    nodes, ranks, leader = nodes[by_rank], ranks[by_rank], np.arange(len(nodes))
-    while (leader[sources] != leader[targets]).any():
-        lesser, greater = np.sort([leader[sources], leader[targets]], axis=0)
-        np.minimum.at(leader, greater, lesser)
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
+    nodes, ranks = nodes[by_rank], ranks[by_rank]
+    leader = least_connected(*np.argsort(by_rank)[ends].reshape(2, -1), len(nodes))
     return pd.DataFrame({"node": nodes, "rank": ranks[leader], "leader": nodes[leader]})
 
 

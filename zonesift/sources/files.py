@@ -1,6 +1,6 @@
 """File metadata for jobs, and file access for tasks."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -57,14 +57,20 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def make_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that did not exist before and that is removed when the application ends."""
+def make_transient_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Create a folder that did not exist before. The returned function removes it; else the application's end does."""
     file_system, location = _hadoop_path(spark, folder)
     if file_system.exists(location):
         raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+    return remove
+
 
 def list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """One row per matching file: its ``path`` and the values of any ``name=value`` folders above it.

@@ -1,33 +1,47 @@
 """Intermediate tables on shared storage, which outlive any executor."""
 
 import re
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from zonesift.sources.files import make_transient_folder
+from zonesift.sources.files import make_transient_folder, qualified
 
 _SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    warehouse = qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="zonesift-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/scratch"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block when it ends, as after a micro-batch."""
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
+        yield
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder under ``spark.checkpoint.dir``. It lasts until the application ends."""
+    """Make a new, empty folder under ``spark.checkpoint.dir`` or, where that is unset, in the warehouse.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else the application.
+    """
     folder = f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    make_transient_folder(spark, folder)
+    remove = make_transient_folder(spark, folder)
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder
 
 
