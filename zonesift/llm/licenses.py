@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.llm.license_texts import NOTICES, PHRASES
-from zonesift.llm.text import let, map_windows, text_or_empty, words_of
+from zonesift.llm.text import let, map_pairs, text_or_empty, words_of
 from zonesift.sources.scratch import materialize
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
@@ -53,7 +53,7 @@ def _read_texts(documents: DataFrame, phrases: Mapping[str, str], vocabulary: It
     known = sorted(vocabulary)
 
     def known_tokens(words: Column) -> Column:
-        pairs = map_windows(words, 2, lambda pair, _: F.concat_ws(" ", *pair))
+        pairs = map_pairs(words, lambda one, following: F.concat_ws(" ", one, following))
         return F.array_distinct(F.filter(pairs, lambda token: token.isin(known)))
 
     def summary(blocks: Column) -> Column:

@@ -6,84 +6,97 @@ own n-grams. Everything runs in the JVM, and only the bucket counts are shuffled
 """
 
 import json
+import math
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonesift.functions.values import computed_once
 from zonesift.llm.rows import unnest_row
-from zonesift.llm.text import WORD, let, map_windows, text_or_empty, words_of
-from zonesift.sources.scratch import materialize
+from zonesift.llm.text import WORD, let, map_pairs, text_or_empty, words_of
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOL = "[#*$%&|<>]"
 
-_REPEAT_WIDTH = 3
 
-
-def _ngram_buckets(words: Column, buckets: int) -> Column:
-    singles = F.transform(words, lambda word: F.pmod(F.hash(word), buckets))
-    return F.concat(singles, map_windows(words, 2, lambda pair, _: F.pmod(F.hash(*pair), buckets)))
-
-
-def _bucket_counts(documents: DataFrame, buckets: int, name: str) -> DataFrame:
-    ngrams = let(words_of(text_or_empty("text")), lambda words: _ngram_buckets(words, buckets))
-    return documents.select(F.explode(ngrams).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
+def _bucket(bits: int, *parts: Column) -> Column:
+    """The bucket of a word or, given the buckets of two words, of their pair."""
+    return F.hash(*parts).bitwiseAND((1 << bits) - 1)
 
 
 @dataclass(frozen=True)
 class LikelihoodRatios:
-    """For each bucket, the log of its probability in the trusted texts over that in the raw corpus.
+    """For each of 2^``bits`` buckets, the log of its probability in the trusted texts over that in the raw corpus.
 
     The logs are whole thousandths, so their sums are exact.
     """
 
+    bits: int
     thousandths: tuple[int, ...]
 
     @classmethod
-    def fit(cls, corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 17, prior: float = 5.0) -> Self:
-        """Count the n-grams in the ``text`` of every row of both tables.
+    def fit(cls, corpus: DataFrame, is_trusted: Column, bits: int = 17, prior: float = 5.0) -> Self:
+        """Count, in one pass, the n-grams in the ``text`` of all rows and of those for which ``is_trusted`` holds.
 
         ``prior`` is added to each trusted count, and in proportion to each raw one, so that a bucket with few
-        n-grams says little. If either table has no words, all ratios are even.
+        n-grams says little. Without any trusted word, all ratios are even.
         """
-        both = _bucket_counts(corpus, buckets, "raw").unionByName(
-            _bucket_counts(trusted, buckets, "trusted"), allowMissingColumns=True
-        )
-        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("raw", "trusted")]
-        counts = materialize(both.groupBy("bucket").agg(*sums), "buckets")
-        raw_total, trusted_total = counts.agg(*sums).first()
-        if not raw_total or not trusted_total:
-            return cls((0,) * buckets)
-        expected = F.col("raw") * (trusted_total / raw_total)
-        log_ratio = F.log((F.col("trusted") + prior) / (expected + prior))
-        found = dict(counts.select("bucket", F.round(1000 * log_ratio).cast("int")).collect())
-        return cls(tuple(found.get(bucket, 0) for bucket in range(buckets)))
-
-    def mean_log_ratio(self, words: Column) -> Column:
-        """The mean over the n-grams of some words, which ``let`` has bound; 0 without a word."""
+        worded = corpus.select(is_trusted.alias("trusted"), computed_once(words_of(text_or_empty("text"))))
+        words = worded.toDF("trusted", "words").selectExpr("*", "posexplode(words) AS (place, word)")
+        single = _bucket(bits, F.col("word"))
+        pair = F.when(F.col("place") > 0, _bucket(bits, _bucket(bits, F.expr("words[place - 1]")), single))
+        ngrams = words.select("trusted", F.explode(F.array(single, pair)).alias("bucket")).where("bucket IS NOT NULL")
+        # One row per bucket, however large the corpus is.
+        counts = ngrams.groupBy("bucket").agg(F.count("*"), F.count_if("trusted")).collect()
+
+        trusted_share = sum(trusted for _, _, trusted in counts) / max(sum(raw for _, raw, _ in counts), 1)
+        thousandths = [0] * (1 << bits)
+        for bucket, raw, trusted in counts:
+            thousandths[bucket] = round(1000 * math.log((trusted + prior) / (raw * trusted_share + prior)))
+        return cls(bits, tuple(thousandths))
+
+    def mean_log_ratio(self, buckets: Column) -> Column:
+        """The mean over the buckets of a text's n-grams; 0 if it has none."""
         table = F.from_json(F.lit(json.dumps(self.thousandths)), "array<long>")
-        ngrams = _ngram_buckets(words, len(self.thousandths))
-        total = F.aggregate(ngrams, F.lit(0).cast("long"), lambda so_far, bucket: so_far + table[bucket])
-        return total / F.greatest(2 * F.size(words) - 1, F.lit(1)) / 1000
+        total = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, bucket: so_far + F.get(table, bucket))
+        return total / F.greatest(F.size(buckets), F.lit(1)) / 1000
+
+
+def _sorted_windows(singles: Column, pairs: Column) -> Column:
+    """A number for each run of three words, with a hash of it in the upper half and its start in the lower."""
+
+    def packed(last: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(F.get(pairs, start), last), 32).bitwiseOR(start)
 
+    return F.sort_array(F.transform(F.slice(singles, 3, F.size(singles)), packed))
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that the text has more than once. Sorting brings equal windows together."""
 
-    def window(members: list[Column], start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *members).alias("words"), start.alias("start"))
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """How many words lie in a run of three that the text has more than once.
 
-    def covered(windows: Column) -> Column:
+    Equal runs are neighbours among the sorted ``windows``. Only the few whose hashes agree are spelled out.
+    """
+
+    def if_alike(one: Column, following: Column) -> Column:
+        return F.when(F.shiftright(one.bitwiseXOR(following), 32) == 0, F.array(one, following))
+
+    def spelled(window: Column) -> Column:
+        start = window.bitwiseAND(0xFFFFFFFF).cast("int")
+        run = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(run.alias("run"), start.alias("start"))
+
+    def covered(runs: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
-            return one["words"].isin(F.get(windows, place - 1)["words"], F.get(windows, place + 1)["words"])
+            return one["run"].isin(F.get(runs, place - 1)["run"], F.get(runs, place + 1)["run"])
 
-        spans = F.transform(F.filter(windows, has_twin)["start"], lambda at: F.sequence(at, at + _REPEAT_WIDTH - 1))
+        spans = F.transform(F.filter(runs, has_twin)["start"], lambda start: F.array(start, start + 1, start + 2))
         return F.size(F.array_distinct(F.flatten(spans)))
 
-    return let(F.sort_array(map_windows(words, _REPEAT_WIDTH, window)), covered)
+    alike = F.flatten(F.array_compact(F.zip_with(windows, F.slice(windows, 2, F.size(windows)), if_alike)))
+    return let(F.sort_array(F.transform(F.array_distinct(alike), spelled)), covered)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -91,16 +104,27 @@ def _repeated_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _measures(text: Column, words: Column, ratios: LikelihoodRatios) -> Column:
+def _measured(documents: DataFrame, ratios: LikelihoodRatios) -> DataFrame:
+    """Each whole ``row`` with its measures. Every array below is used several times, and so computed once."""
+    text, words, singles, pairs = map(F.col, ("text", "words", "singles", "pairs"))
+    prepared = (
+        documents.select(F.struct("*").alias("row"), text_or_empty("text").alias("text"))
+        .withColumn("words", words_of(text))
+        .withColumn("singles", F.transform(words, lambda word: _bucket(ratios.bits, word)))
+        .withColumn("pairs", map_pairs(singles, lambda one, following: _bucket(ratios.bits, one, following)))
+        .withColumns({"ngrams": F.concat(singles, pairs), "windows": _sorted_windows(singles, pairs)})
+    )
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": _repeated_lines(text),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, F.col("windows")),
     }
     fields = [count.cast("long").alias(name) for name, count in counts.items()]
-    return F.struct(*fields, ratios.mean_log_ratio(words).alias("log_ratio"))
+    # A generator yields the measures, so that a later filter on the verdict does not compute them again.
+    measures = F.inline(F.array(F.struct(*fields, ratios.mean_log_ratio(F.col("ngrams")).alias("log_ratio"))))
+    return prepared.select("row", measures)
 
 
 def apply_quality_rules(documents: DataFrame, ratios: LikelihoodRatios, min_log_ratio: float = -0.15) -> DataFrame:
@@ -114,10 +138,7 @@ def apply_quality_rules(documents: DataFrame, ratios: LikelihoodRatios, min_log_
     A null or empty text measures 0 throughout and fails. Equal texts get equal verdicts, every row is returned,
     and an empty table stays empty.
     """
-    text = text_or_empty("text")
-    # A generator yields the measures, so that a later filter on the verdict does not compute them again.
-    measures = F.inline(F.transform(F.array(words_of(text)), lambda words: _measures(text, words, ratios)))
-    measured = documents.select(F.struct("*").alias("row"), measures)
+    measured = _measured(documents, ratios)
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     judged = measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})
     return unnest_row(judged, *judged.columns[1:])

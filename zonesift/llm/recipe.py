@@ -1,12 +1,13 @@
 """The standard settings of the corpus operators, and the models that they fit on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonesift.llm.byte_network import ByteNetwork
 from zonesift.llm.mixing import plan_mix
 from zonesift.llm.quality_classifier import fit_classifier, is_held_out
 from zonesift.llm.quality_rules import LikelihoodRatios
-from zonesift.operators.joins import broadcast_if_small
+from zonesift.operators.joins import broadcast_if_small, join_hot_keys
 
 SHARDS = 16
 CONTEXT_TOKENS = 1024
@@ -23,10 +24,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def trusted_ratios(spark: SparkSession, folder: str, corpus: DataFrame) -> LikelihoodRatios:
-    """The likelihood ratios between those of the folder's documents that are labelled as good, and a corpus."""
+    """The likelihood ratios between the documents that the folder's labels call good, and their whole corpus."""
     labels = read_table(spark, folder, "labels")
-    good = broadcast_if_small(labels.where("quality = 1").select("doc_id"), labels)
-    return LikelihoodRatios.fit(corpus, read_table(spark, folder, "documents").join(good, "doc_id", "left_semi"))
+    good = broadcast_if_small(labels.where("quality = 1").select("doc_id", "quality").distinct(), labels)
+    return LikelihoodRatios.fit(join_hot_keys(corpus.select("doc_id", "text"), good, "doc_id"), F.isnotnull("quality"))
 
 
 def quality_network(spark: SparkSession, folder: str) -> ByteNetwork:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from zonesift.functions.values import ColumnOrName, as_column
 
-WORD = r"[^\x20\x09-\x0D]+"
+# To the JVM, white space is just the space and U+0009 to U+000D.
+WORD = r"\S+"
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
@@ -28,9 +29,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def map_windows(items: Column, width: int, function: Callable[[list[Column], Column], Column]) -> Column:
-    """``function(window, start)`` for every run of ``width`` items. Bind the items with ``let`` first."""
-    return F.transform(
-        F.slice(items, width, F.size(items)),
-        lambda last, start: function([*(items[start + step] for step in range(width - 1)), last], start),
-    )
+def map_pairs(items: Column, function: Callable[[Column, Column], Column]) -> Column:
+    """``function(one, following)`` for all neighbours in an array that has already been computed."""
+    following = F.slice(items, 2, F.size(items))
+    return F.transform(following, lambda item, place: function(F.get(items, place), item))
