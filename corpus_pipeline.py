@@ -49,10 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with ``ids`` and ``n_tokens`` in place of the text, and whether the ids decode to it."""
-    vocabulary = Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, text="decoded")
     added = {"n_tokens": F.size("ids").cast("long"), "round_trip": F.expr("decoded = coalesce(text, '')")}
-    return decoded.withColumns(added).drop("text", "decoded")
+    return bpe.round_trip(docs, Vocabulary.load()).withColumns(added).drop("text", "decoded")
 
 
 STAGES = [

@@ -45,13 +45,15 @@ def test_characters_of_every_script_are_classed_as_in_the_library(tokenizer):
 
 
 def test_odd_rows_encode_and_come_back(spark, vocabulary, tokenizer, monkeypatch):
-    monkeypatch.setattr(bpe, "SPLIT_BYTES", 1000)
+    monkeypatch.setattr("zonesift.llm.pre_tokens._SPLIT_BYTES", 1000)
     monkeypatch.setattr(bpe, "_LOAD", 1000)
+    monkeypatch.setattr(bpe, "_HANDED_ON_AT_ONCE", 100)
     documents = with_clashes(documents_of(spark, ROWS), "ids decoded")
     both = bpe.decode(bpe.encode(documents, vocabulary), vocabulary, text="decoded")
     expected = [(doc_id, library_ids(tokenizer, text), text or "") for doc_id, text, _ in ROWS]
     assert_same_rows(both.select("doc_id", "ids", "decoded"), expected)
     assert both.columns == documents.columns
+    assert_same_rows(bpe.round_trip(documents, vocabulary), both)
 
 
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, tokenizer):
@@ -104,4 +106,4 @@ def test_the_sample_documents(spark, tokenizer):
     round_trips = token_round_trips(spark, folder)
     digests = [(doc_id, len(ids), digest(",".join(map(str, ids))), digest(text)) for doc_id, text, ids in known]
     assert rows_of(round_trips) == digests
-    assert plan_of(round_trips).count("token_ids(") == 1
+    assert plan_of(round_trips).count("there_and_back(") == 1

@@ -15,16 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from zonesift.llm.arrays import as_lists, gathered, lengths_of, offsets_of, portions
-from zonesift.llm.pre_tokens import SPLIT_BYTES, PreTokenizer
+from zonesift.llm.arrays import as_lists, lengths_of, offsets_of, portions
+from zonesift.llm.pre_tokens import PreTokenizer
 from zonesift.llm.text import text_or_empty
 from zonesift.llm.vocabulary import Vocabulary
 
-# The pre-tokens, repeats included, that share one index; and the ids that are decoded at once.
+# The pre-tokens, repeats included, that share one index; and the items of the lists that are handed on at once.
 _LOAD = 2_000_000
-_DECODED_AT_ONCE = 1 << 20
+_HANDED_ON_AT_ONCE = 200_000
 
 
 def _without_overlaps(positions: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -100,6 +99,22 @@ def pieces_of(pre_tokens: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return _PairIndex(pre_tokens, vocabulary).merge_all()
 
 
+def _encoded(batches: Iterator[pa.Array], splitter: PreTokenizer, vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    for load in splitter.loads(batches, _LOAD):
+        distinct = load.values.dictionary_encode()
+        pieces = pieces_of(distinct.dictionary, vocabulary)
+        for texts in portions([pa.ListArray.from_arrays(load.offsets, distinct.indices)], _HANDED_ON_AT_ONCE):
+            expanded = pieces.take(texts.flatten())
+            yield pa.ListArray.from_arrays(expanded.offsets.take(offsets_of(lengths_of(texts))), expanded.values)
+
+
+def _decoded(sequences: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    ids = sequences.flatten().fill_null(-1).to_numpy()
+    known = pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.tokens)))
+    pieces = as_lists(offsets_of(lengths_of(sequences)), vocabulary.tokens.take(known).fill_null(b""))
+    return pa.array([data.decode(errors="replace") for data in pc.binary_join(pieces, b"").to_pylist()], pa.string())
+
+
 def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the array ``ids`` of each whole text, as the ``tokenizers`` library gives it without added tokens.
 
@@ -108,12 +123,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", ids
     """
     splitter = PreTokenizer(vocabulary.special_ids)
 
-    @F.arrow_udf(ArrayType(IntegerType()))
+    @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for load in gathered(map(splitter.split, portions(batches, SPLIT_BYTES)), _LOAD):
-            distinct = load.values.dictionary_encode()
-            pieces = pieces_of(distinct.dictionary, vocabulary).take(distinct.indices)
-            yield pa.ListArray.from_arrays(pieces.offsets.take(load.offsets), pieces.values)
+        return _encoded(batches, splitter, vocabulary)
 
     return documents.withColumn(ids, token_ids(text_or_empty(text)))
 
@@ -124,15 +136,22 @@ def decode(documents: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text:
     Null and unknown ids spell nothing, a null array gives the empty text, and bytes that are not UTF-8, as at the
     ends of a cut sequence, become U+FFFD.
     """
-    tokens = pa.concat_arrays([vocabulary.tokens, pa.array([b""])])
-    unknown = len(vocabulary.tokens)
 
-    @F.arrow_udf(StringType())
+    @F.arrow_udf("string")
     def spelled_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for sequences in portions(batches, _DECODED_AT_ONCE):
-            flat = sequences.flatten().fill_null(unknown).to_numpy()
-            pieces = tokens.take(np.where((flat >= 0) & (flat < unknown), flat, unknown))
-            joined = pc.binary_join(as_lists(offsets_of(lengths_of(sequences)), pieces), b"")
-            yield pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+        return (_decoded(sequences, vocabulary) for sequences in portions(batches, _HANDED_ON_AT_ONCE))
 
     return documents.withColumn(text, spelled_text(ids))
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``ids`` as ``encode`` does, and what they spell as ``decoded``, in one Python worker instead of two."""
+    splitter = PreTokenizer(vocabulary.special_ids)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoded(batches, splitter, vocabulary):
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, vocabulary)], ["ids", "decoded"])
+
+    both = documents.withColumn("ids", there_and_back(text_or_empty("text")))
+    return both.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})

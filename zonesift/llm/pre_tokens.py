@@ -9,17 +9,17 @@ operations, and no Python object is made per pre-token.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Regex, normalizers
 
-from zonesift.llm.arrays import as_lists, offsets_of
+from zonesift.llm.arrays import as_lists, gathered, offsets_of, portions
 
 # How many bytes of text to split at once. It takes about twenty times as much memory.
-SPLIT_BYTES = 2 << 20
+_SPLIT_BYTES = 1 << 20
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -85,3 +85,7 @@ class PreTokenizer:
         first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
         flat = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(first_bytes[cuts]), pa.py_buffer(data))
         return as_lists(cuts.searchsorted(offsets_of([*map(len, strings)])), flat)
+
+    def loads(self, batches: Iterable[pa.Array], pre_tokens: int) -> Iterator[pa.ListArray]:
+        """All texts of the batches, split and in order, in loads of about that many pre-tokens."""
+        return gathered(map(self.split, portions(batches, _SPLIT_BYTES)), pre_tokens)

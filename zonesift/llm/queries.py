@@ -129,9 +129,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    vocabulary = Vocabulary.load()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary, text="decoded").selectExpr(
+    return bpe.round_trip(read_table(spark, folder, "documents"), Vocabulary.load()).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",

@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonesift.llm.arrays import as_lists, gathered, lengths_of, portions
+from zonesift.llm.arrays import as_lists, gathered, lengths_of
 from zonesift.llm.bpe import pieces_of
-from zonesift.llm.pre_tokens import SPLIT_BYTES, PreTokenizer
+from zonesift.llm.pre_tokens import PreTokenizer
 from zonesift.llm.rows import short_lived_shuffles
 from zonesift.llm.text import text_or_empty
 from zonesift.llm.vocabulary import Vocabulary
@@ -22,7 +22,9 @@ from zonesift.operators.joins import join_hot_keys
 from zonesift.sources.scratch import materialize
 
 _LONGEST_COMMON = 64
-_TOKENIZED_AT_ONCE = 2 << 20
+# How many pre-tokens are counted at once, and how many bytes of distinct ones are tokenized at once.
+_COUNTED_AT_ONCE = 500_000
+_TOKENIZED_AT_ONCE = 1 << 20
 
 
 def pre_token_pieces(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -30,8 +32,8 @@ def pre_token_pieces(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     splitter = PreTokenizer(vocabulary.special_ids)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in portions((batch[0] for batch in batches), SPLIT_BYTES):
-            distinct, times = splitter.split(texts).values.value_counts().flatten()
+        for texts in splitter.loads((batch[0] for batch in batches), _COUNTED_AT_ONCE):
+            distinct, times = texts.values.value_counts().flatten()
             yield pa.record_batch({"pre_token": distinct.cast(pa.string()), "times": times})
 
     @F.arrow_udf("int")
@@ -61,7 +63,7 @@ def _sum_common(text: Column, splitter: PreTokenizer, common: pa.Table) -> Colum
 
     @F.arrow_udf("struct<common: long, rare: array<struct<pre_token: string, times: long>>>")
     def join_frequencies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in map(splitter.split, portions(batches, SPLIT_BYTES)):
+        for texts in splitter.loads(batches, _COUNTED_AT_ONCE):
             encoded = texts.values.dictionary_encode()
             owners = np.repeat(np.arange(len(texts)), lengths_of(texts))
             cells, times = np.unique(owners << 32 | encoded.indices.to_numpy(), return_counts=True)
