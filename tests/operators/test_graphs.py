@@ -61,6 +61,13 @@ def test_reachability_counts_each_node_once_at_its_least_distance(spark):
     assert_same_rows(graphs.reachability(spark.createDataFrame(rows, "node string, targets array<string>")), expected)
 
 
+def test_a_long_chain_is_measured_without_listing_its_pairs(spark):
+    links = spark.range(20_000).selectExpr("string(id) AS node", "array(string(id + 1)) AS targets")
+    found = graphs.reachability(links.union(spark.sql("SELECT 'fork', array('19980', '19990')")))
+    expected = [(str(number), 20_000 - number, 20_000 - number, 1, False) for number in range(20_000)]
+    assert_same_rows(found, [*expected, ("fork", 21, 11, 1, False)])
+
+
 @pytest.mark.parametrize("batch_rows", ["10000", "2"], ids=["edges held at once", "edges seen in parts"])
 def test_components_hold_exactly_the_connected_nodes(spark, batch_rows):
     edges = random_edges(200, 150) + chain("c", 600) + [("hub", f"spoke{number}") for number in range(200)]

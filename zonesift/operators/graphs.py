@@ -4,7 +4,8 @@ Steps are written to shared scratch space, which keeps plans short and survives
 The figure that decides whether to go on is measured during that write, so it costs no extra pass.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import count, islice
 
 import numpy as np
@@ -48,36 +49,29 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     return chains.selectExpr("node", "IF(done, target, NULL) AS end", "IF(done, hops, NULL) AS hops")
 
 
-def _shortest_paths(paths: DataFrame) -> DataFrame:
-    """Complete the paths of ``distance`` 1 to those from each ``origin`` to every ``node`` that it reaches.
+def _shortest_paths(origins: DataFrame, walks_of: Callable[[int], DataFrame]) -> DataFrame:
+    """The ``distance`` from each ``origin`` to every ``node`` that it reaches; ``onward`` is that node's origin.
 
-    ``onward`` is the origin from which a path can go on. Every step doubles the distance covered.
+    ``walks_of(n)`` tells where exactly n steps lead. Adding those to all paths of up to n steps doubles the distance
+    covered, and what is found first is nearest. So each step stores only its new pairs.
     """
+    paths = walks_of(1).join(origins, "origin", "left_semi").withColumn("distance", F.lit(1))
+    paths, found = materialize_and_count(paths, "paths")
     horizon = 1
-    while True:
-        open_ended = F.expr(f"distance = {horizon} AND onward IS NOT NULL")
-        paths, unfinished = materialize_and_measure(paths, "paths", F.count_if(open_ended))
-        if not unfinished:
-            return paths
-        frontier = paths.where(open_ended).selectExpr("origin", "onward AS via").distinct()
-        beyond = frontier.join(paths.withColumnRenamed("origin", "via"), "via")
-        longer = beyond.selectExpr("origin", "node", "onward", f"distance + {horizon} AS distance")
-        paths = paths.union(longer).groupBy("origin", "node", "onward").agg(F.min("distance").alias("distance"))
+    while found:
+        starts = paths.where("onward IS NOT NULL").selectExpr("origin", "onward AS via", "distance")
+        longer = join_hot_keys(starts, walks_of(horizon).withColumnRenamed("origin", "via"), "via", how="inner")
+        nearest = longer.groupBy("origin", "node", "onward").agg((F.min("distance") + horizon).alias("distance"))
         horizon *= 2
+        at_horizon = F.expr(f"count_if(distance = {horizon} AND onward IS NOT NULL)")
+        new, found = materialize_and_measure(nearest.join(paths, ["origin", "node"], "left_anti"), "paths", at_horizon)
+        paths = paths.unionByName(new)
+    return paths
 
 
-def reachability(targets: DataFrame) -> DataFrame:
-    """Describe all that each ``node`` can reach through its sorted array of ``targets``.
-
-    Returns ``node``, ``reached`` (other nodes), ``depth`` (the distance of the farthest of them), ``dead_ends``
-    (those that have no row) and ``in_loop``. Nodes with the same targets reach the same nodes. They count as one
-    origin, so the millions of customers of a provider share one search.
-    """
-    nodes = materialize(targets.withColumn("origin", F.unhex(F.sha2(F.to_json("targets"), 256))), "nodes")
-    direct = nodes.drop("node").distinct().selectExpr("origin", "explode(targets) AS node")
-    first_steps = direct.join(nodes.selectExpr("node", "origin AS onward"), "node", "left")
-    paths = _shortest_paths(first_steps.selectExpr("origin", "node", "onward", "1 AS distance"))
-
+def _searched(nodes: DataFrame, walks_of: Callable[[int], DataFrame]) -> DataFrame:
+    """The ``reachability`` of some nodes, from the list of all that each reaches."""
+    paths = _shortest_paths(nodes.select("origin").distinct(), walks_of)
     levels = paths.groupBy("origin", "distance").agg(
         F.count("*").alias("nodes"), F.count_if(F.isnull("onward")).alias("dead_ends")
     )
@@ -98,6 +92,38 @@ def reachability(targets: DataFrame) -> DataFrame:
     )
 
 
+def reachability(targets: DataFrame) -> DataFrame:
+    """Describe all that each ``node`` can reach through its sorted array of ``targets``.
+
+    Returns ``node``, ``reached`` (other nodes), ``depth`` (the distance of the farthest of them), ``dead_ends``
+    (those that have no row) and ``in_loop``. A node with one target just adds the length of its chain to the figures
+    of the node where that ends, unless a loop lies there. Only the others are searched from. Nodes with the same
+    targets count as one origin, so the millions of customers of a provider share one search.
+    """
+    nodes = materialize(targets.withColumn("origin", F.unhex(F.sha2(F.to_json("targets"), 256))), "nodes")
+
+    @cache
+    def walks_of(steps: int) -> DataFrame:
+        if steps == 1:
+            direct = nodes.drop("node").distinct().selectExpr("origin", "explode(targets) AS node")
+            walks = direct.join(nodes.selectExpr("node", "origin AS onward"), "node", "left")
+        else:
+            half = walks_of(steps // 2)
+            halfway = half.where("onward IS NOT NULL").selectExpr("origin", "onward AS via").distinct()
+            walks = join_hot_keys(halfway, half.withColumnRenamed("origin", "via"), "via", how="inner")
+        return materialize(walks.select("origin", "node", "onward").distinct(), "walks")
+
+    forks = materialize(_searched(nodes.where("size(targets) != 1"), walks_of), "forks")
+    chains = follow_pointers(nodes.where("size(targets) = 1").selectExpr("node", "targets[0] AS target"))
+    ended = materialize(join_hot_keys(chains, forks.withColumnRenamed("node", "end"), "end"), "chains")
+    meets_loop = F.expr("end IS NULL OR in_loop IS TRUE")
+    straight = ended.where(~meets_loop).selectExpr(
+        "node", "hops + nvl(reached, 0)", "int(hops + nvl(depth, 0))", "nvl(dead_ends, 1)", "false"
+    )
+    looping = nodes.join(ended.where(meets_loop), "node", "left_semi")
+    return forks.union(straight).union(_searched(looping, walks_of))
+
+
 def least_connected(sources: np.ndarray, targets: np.ndarray, node_count: int) -> np.ndarray:
     """Within a task: for each of the nodes 0, 1, ..., the least one that the edges connect it to."""
     leader = np.arange(node_count)
