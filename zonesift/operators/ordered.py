@@ -37,7 +37,8 @@ class Timelines:
     backwards: bool = False
     chunk_width: timedelta | None = None
 
-    def _with_chunk(self, rows: DataFrame) -> DataFrame:
+    def with_chunk(self, rows: DataFrame) -> DataFrame:
+        """Add ``_chunk``, the number of the chunk of time that a row falls in."""
         partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
         width = self.chunk_width or max(_SPREAD_OVER / int(partitions), timedelta(minutes=1))
         return rows.withColumn("_chunk", time_slot(self.order[0], width))
@@ -48,7 +49,7 @@ class Timelines:
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, a struct of the columns in the row before; null in a key's first row."""
         values, in_chunk = F.struct(*columns), self._window("_chunk")
-        local = self._with_chunk(rows).withColumns(
+        local = self.with_chunk(rows).withColumns(
             {"previous": F.lag(values).over(in_chunk), "_lane": F.lead("_chunk").over(in_chunk)}
         )
         # A chunk's first and last rows get the null lane, in which they follow those of the chunk before.
@@ -63,7 +64,7 @@ class Timelines:
         """
         in_chunk = self._window("_chunk")
         so_far = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-        local = self._with_chunk(rows).withColumns(
+        local = self.with_chunk(rows).withColumns(
             {name: function(value).over(so_far) for name, (function, value) in aggregates.items()}
             | {"_lane": F.lead("_chunk").over(in_chunk)}
         )

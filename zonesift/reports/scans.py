@@ -1,6 +1,6 @@
 """What the stored scans hold, and how domains change from one scan to the next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonesift.functions.names import name_servers
@@ -36,6 +36,24 @@ def shard_loads(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _runs_within_chunks(scans: DataFrame) -> DataFrame:
+    """The runs of one ``state``, numbered in each chunk of a domain's time. A chunk's last has no ``valid_to``."""
+    in_chunk = Window.partitionBy("domain", "_chunk").orderBy("valid_from")
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = Timelines(["domain"], ["valid_from"]).with_chunk(scans).withColumns(
+        {
+            "before": F.lag("state").over(in_chunk),
+            "remaining": F.count("*").over(whole_chunk) - F.row_number().over(in_chunk) + 1,
+        }
+    )
+    return placed.where("state IS DISTINCT FROM before").select(
+        *("domain", "_chunk", "state", "valid_from"),
+        F.row_number().over(in_chunk).alias("run"),
+        F.lead("valid_from").over(in_chunk).alias("valid_to"),
+        (F.col("remaining") - F.lead("remaining", default=0).over(in_chunk)).alias("scans"),
+    )
+
+
 def domain_history(profiles: DataFrame) -> DataFrame:
     """One numbered version per run of scans with the same mail domain and name servers.
 
@@ -44,23 +62,21 @@ def domain_history(profiles: DataFrame) -> DataFrame:
     """
     state = F.struct("mx_domain", F.array_join(name_servers("ns"), ",").alias("name_servers"))
     scans = latest_per_key(_dated(profiles), ["domain", "refresh_date"], "profile_id")
-    scans = scans.select("domain", "refresh_date", state.alias("state"))
+    runs = _runs_within_chunks(scans.select("domain", F.expr("refresh_date AS valid_from"), state.alias("state")))
 
-    backwards = Timelines(["domain"], ["refresh_date"], backwards=True)
-    with_next = backwards.with_previous(scans, "state", "refresh_date").selectExpr(
-        *scans.columns,
-        "int(state IS DISTINCT FROM previous.state) AS ends_run",
-        "previous.refresh_date AS next_scan",
-    )
-    counted = Timelines(["domain"], ["refresh_date"]).with_running(with_next, {"ended": (F.sum, "ends_run")})
-    versions = counted.groupBy(
-        "domain", F.expr("int(ended - ends_run + 1) AS version"), "state.mx_domain", "state.name_servers"
-    )
-    return versions.agg(
-        F.min("refresh_date").alias("valid_from"),
-        F.expr("max(IF(ends_run = 1, next_scan, NULL)) AS valid_to"),
-        F.count("*").alias("scans"),
+    # Only a chunk's first and last runs can go on in another. They alone meet, in the null lane, and are numbered.
+    lanes = runs.withColumn("lane", F.expr("IF(run > 1 AND valid_to IS NOT NULL, _chunk, NULL)"))
+    in_lane = Window.partitionBy("domain", "lane").orderBy("valid_from")
+    goes_on = F.col("state").eqNullSafe(F.lag("state").over(in_lane))
+    step = F.when(F.col("run") > 1, F.col("run") - 1).when(goes_on, 0).otherwise(1)
+    stepped = lanes.withColumns({"step": step, "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_lane))})
+    pieces = Window.partitionBy("domain", "lane", "number")
+    stitched = stepped.withColumn("number", F.sum("step").over(in_lane)).withColumns(
+        {"valid_to": F.max_by("valid_to", "valid_from").over(pieces), "scans": F.sum("scans").over(pieces)}
     )
+    version = F.min_by("number", "run").over(Window.partitionBy("domain", "_chunk")) + F.col("run") - 1
+    numbered = stitched.withColumn("version", version.cast("int"))
+    return numbered.where("step > 0").select("domain", "version", "state.*", "valid_from", "valid_to", "scans")
 
 
 def cohort_survival(profiles: DataFrame, create_dates: DataFrame) -> DataFrame:
