@@ -1,6 +1,7 @@
 """The feed lines here are made up for the tests, and some are cut short on purpose."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,6 +45,36 @@ def test_one_bad_line_refuses_its_file_and_no_other(spark, archives, tmp_path):
     assert all(1 <= size <= 2 for size in shard_sizes(output / "domains"))
 
 
+def test_each_archive_is_judged_on_its_own(spark, tmp_path):
+    first, second = (tmp_path / "my archives" / f"feed_date=2024-01-0{day}" for day in (1, 2))
+    whole = Path(write_archive(first / "part.zip", {"feed.csv": line("a\ufffd")})).read_bytes()
+    write_archive(second / "part.zip", {"feed.csv": CUT})
+    write_archive(second / "blank.zip", {"feed.csv": ""})
+    write_archive(second / "latin.zip", {"feed.csv": f"{line('b')}\n{line('é')}".encode("latin-1")})
+    (second / "cut.zip").write_bytes(whole[:-30])
+    (second / "nothing.zip").touch()
+    report = ingest.ingest_full_feed_strict(spark, str(first.parent), str(tmp_path / "feed"))
+    assert rows_of(report) == [
+        (f"{first.name}/part", True, 1, 0, None, 1, 0),
+        (f"{second.name}/blank", True, 0, 0, None, 0, 0),
+        (f"{second.name}/cut", False, 0, 0, None, 0, 0),
+        (f"{second.name}/latin", False, 2, 1, 2, 0, 0),
+        (f"{second.name}/nothing", False, 0, 0, None, 0, 0),
+        (f"{second.name}/part", False, 1, 1, 1, 0, 0),
+    ]
+
+
+def test_a_day_that_is_reloaded_without_a_valid_line_is_empty(spark, tmp_path):
+    def load(*texts: str) -> list[tuple]:
+        for day, text in enumerate(texts, 1):
+            (folder := tmp_path / "files" / f"feed_date=2024-01-0{day}").mkdir(parents=True, exist_ok=True)
+            (folder / "drop.csv").write_text(text)
+        return rows_of(ingest.ingest_daily_feed(spark, str(tmp_path / "files"), str(tmp_path / "store")), "domain")
+
+    assert load(line("a"), line("b"), line("c")) == [("a",), ("b",), ("c",)]
+    assert load(line("d"), CUT, "") == [("d",)]
+
+
 def test_loading_a_day_again_replaces_that_day_only(spark, tmp_path):
     def load(day: int, *lines: str) -> list[tuple]:
         (tmp_path / "drop.csv").write_text("\n".join(lines))

@@ -22,9 +22,10 @@ STAMP = datetime(2024, 3, 10, 2, 30, 0, 123456)
 def test_zipped_lines_are_numbered_whatever_the_block_size(spark, tmp_path, block_bytes):
     write_archive(tmp_path / "feed_date=2024-01-01" / "a 1%.zip", {"x.csv": "\ufeffone\r\n\nmünchen\nlast"})
     write_archive(tmp_path / "feed_date=2024-01-02" / "b.zip", {"y.csv": "only\n"})
-    first = [(date(2024, 1, 1), "a 1%", n, line) for n, line in enumerate(["one", "", "münchen", "last"], 1)]
+    numbered = enumerate(["one", "", "münchen", "last"], 1)
+    first = [(date(2024, 1, 1), "feed_date=2024-01-01/a 1%", *line) for line in numbered]
     lines = read_zipped_lines(spark, str(tmp_path), block_bytes=block_bytes)
-    assert rows_of(lines) == [*first, (date(2024, 1, 2), "b", 1, "only")]
+    assert rows_of(lines) == [*first, (date(2024, 1, 2), "feed_date=2024-01-02/b", 1, "only")]
 
 
 def test_one_of_several_members_must_be_named(spark, tmp_path):

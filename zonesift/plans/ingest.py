@@ -4,7 +4,7 @@ import logging
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zonesift.functions import feed_lines
@@ -12,8 +12,8 @@ from zonesift.operators.feed import cut_slices, judge_lines, parse_feed
 from zonesift.operators.ordered import number_rows
 from zonesift.reports.feed import feed_quality
 from zonesift.schemas import DATED_FEED, FEED_FOR_SCANNING, FEED_LINES, FEED_WITHOUT_CONTACTS
-from zonesift.sources.archives import read_zipped_lines
-from zonesift.sources.feed_files import read_text_lines
+from zonesift.sources.archives import list_archives, read_zipped_lines
+from zonesift.sources.feed_files import listed_days, read_text_lines
 from zonesift.sources.parquet import (
     SHARD_ROWS,
     count_rows,
@@ -47,17 +47,19 @@ def ingest_full_feed_strict(
 ) -> DataFrame:
     """Load zipped full feed files all or nothing, and report on each.
 
-    One malformed line refuses its whole file and holds up no other. Accepted rows go to ``output/rows``
-    without contact details, and their names to capped shards under ``output/domains``, in a folder per file.
-    In the report, ``first_bad_line_id`` counts the lines of the file from 1.
+    One malformed or badly encoded line, or a broken archive, refuses that whole file and holds up no other.
+    Accepted rows go to ``output/rows`` without contact details, and their names to capped shards under
+    ``output/domains``, in a folder per file. The report names each file by its path below ``archives``, and
+    ``first_bad_line_id`` counts its lines from 1.
     """
-    lines = read_zipped_lines(spark, archives, member)
+    lines = read_zipped_lines(spark, archives, member, with_faults=True)
+    parsed = judge_lines(lines, FEED_WITHOUT_CONTACTS, ["file_name", "line_id", "is_faulty"])
     # A file's verdict is known only at its end. Keeping the parsed lines saves inflating it a second time.
-    judged = materialize(judge_lines(lines, FEED_WITHOUT_CONTACTS, ["file_name", "line_id"]), "judged")
+    judged = materialize(parsed.withColumn("state", F.expr("IF(is_faulty, 'bad', state)")), "judged")
     verdicts = judged.groupBy("file_name").agg(
         F.expr("count_if(state = 'bad') = 0 AS accepted"),
-        F.expr("count_if(state != 'blank') AS lines"),
-        F.expr("count_if(state = 'bad') AS bad_lines"),
+        F.expr("count(line_id) FILTER (WHERE state != 'blank') AS lines"),
+        F.expr("count(line_id) FILTER (WHERE state = 'bad') AS bad_lines"),
         F.expr("min(IF(state = 'bad', line_id, NULL)) AS first_bad_line_id"),
     )
     refused = judged.where("state = 'bad'").select("file_name").distinct()
@@ -68,7 +70,9 @@ def ingest_full_feed_strict(
 
     counts = {"rows_stored": F.count("*"), "ranked_rows": F.count("alexa_rank")}
     found = stored.groupBy("file_name").agg(*(value.alias(name) for name, value in counts.items()))
-    return verdicts.join(found, "file_name", "left").fillna(0, list(counts))
+    report = list_archives(spark, archives).join(verdicts, "file_name", "left").join(found, "file_name", "left")
+    settled = report.withColumn("accepted", F.coalesce("accepted", "has_bytes")).drop("has_bytes")
+    return settled.fillna(0, ["lines", "bad_lines", *counts])
 
 
 def ingest_daily_feed(spark: SparkSession, files: str, store: str, day: date | None = None) -> DataFrame:
@@ -81,7 +85,11 @@ def ingest_daily_feed(spark: SparkSession, files: str, store: str, day: date | N
     if day is not None:
         write_daily_snapshot(parse_feed(lines), store, day)
     elif "feed_date" in lines.columns:
-        replace_partitions(parse_feed(lines, keep=["feed_date"]), store, ["feed_date"])
+        rows, filled = parse_feed(lines, keep=["feed_date"]), Observation()
+        days = F.collect_set(F.col("feed_date").cast("string")).alias("days")
+        replace_partitions(rows.observe(filled, days), store, ["feed_date"])
+        for emptied in listed_days(lines) - set(map(date.fromisoformat, filled.get["days"])):
+            write_daily_snapshot(rows.limit(0), store, emptied)
     elif lines.inputFiles():
         raise ValueError(f"give the day: the files in {files} do not lie in feed_date=... folders")
     return read_if_stored(spark, store, DATED_FEED)

@@ -1,22 +1,29 @@
 """Text and CSV members of ZIP archives."""
 
+import re
 import zipfile
+import zlib
 from collections.abc import Iterator
-from typing import BinaryIO
+from itertools import takewhile
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from zonesift.schemas import extended
-from zonesift.sources.files import list_files, locate_in_task
+from zonesift.sources.files import list_files, locate_in_task, qualified
 
 BLOCK_BYTES = 1 << 20
 
 # RFC 4180 quoting. Only an unquoted empty field is null, so that "" survives as the empty text.
 CSV_OPTIONS = {"escape": '"', "nullValue": "\0"}
 
+_BLOCK = pa.struct({"lines_before": pa.int64(), "text": pa.string(), "garbled": pa.list_(pa.int32())})
+# Cut, corrupt, encrypted, or without the member. A failure of the storage is none of these, and is retried.
+_BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, KeyError, ValueError)
+
 
 def _member_name(archive: zipfile.ZipFile, member: str | None) -> str:
     if member is not None:
@@ -27,45 +34,74 @@ def _member_name(archive: zipfile.ZipFile, member: str | None) -> str:
     return files[0]
 
 
-def _line_blocks(text: BinaryIO, block_bytes: int) -> Iterator[tuple[int, str]]:
-    """Cut a text at line ends into blocks, each with the number of the lines before it."""
-    lines_before = 0
-    while block := text.read(block_bytes) + text.readline():
-        decoded = block.decode("utf-8" if lines_before else "utf-8-sig", errors="replace")
-        yield lines_before, decoded.replace("\r\n", "\n").removesuffix("\n")
-        lines_before += block.count(b"\n")
+def _is_utf8(data: bytes) -> bool:
+    return data.isascii() or data.decode(errors="ignore").encode() == data
+
+
+def _line_blocks(location: str, member: str | None, block_bytes: int) -> Iterator[tuple[int, str, list[int]]]:
+    """Cut a member at line ends into blocks: the lines before each, its text, and which of its lines are garbled."""
+    file_system, inner_path = locate_in_task(location)
+    with file_system.open_input_file(inner_path) as file, zipfile.ZipFile(file) as archive:
+        text, lines_before = archive.open(_member_name(archive, member)), 0
+        while block := text.read(block_bytes) + text.readline():
+            decoded = block.decode("utf-8" if lines_before else "utf-8-sig", errors="replace")
+            suspects = block.split(b"\n") if "\ufffd" in decoded else []
+            garbled = [place for place, line in enumerate(suspects) if not _is_utf8(line)]
+            yield lines_before, decoded.replace("\r\n", "\n").removesuffix("\n"), garbled
+            lines_before += block.count(b"\n")
+
+
+def _file_name(spark: SparkSession, root: str) -> Column:
+    """An archive's ``path`` below the folder or glob that was named, less ``.zip``."""
+    fixed = takewhile(lambda part: not re.search(r"[*?\[{]", part), qualified(spark, root).split("/"))
+    below = F.regexp_replace("path", rf"\A(?:[^/]*/){{0,{len([*fixed])}}}", "")
+    return F.regexp_replace(below, r"\.zip\z", "").alias("file_name")
+
+
+def list_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every ZIP archive under a path, and whether it ``has_bytes``: Spark skips empty files."""
+    filled = list_files(spark, path, "*.zip")
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in filled.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    marked = listed.join(filled.selectExpr("path", "true AS has_bytes"), "path", "left").fillna(False)
+    return marked.select(_file_name(spark, path), "has_bytes")
 
 
 def read_zipped_lines(
-    spark: SparkSession, path: str, member: str | None = None, block_bytes: int = BLOCK_BYTES
+    spark: SparkSession, path: str, member: str | None = None, block_bytes: int = BLOCK_BYTES, with_faults: bool = False
 ) -> DataFrame:
     """Read the lines of one UTF-8 member of every ZIP archive under a path; by default its only member.
 
-    Returns ``file_name`` (the archive's, less ``.zip``), ``line_id`` (from 1 within it), ``line`` and the
-    values of any ``name=value`` folders. A member cannot be split, so one task inflates it, in constant
+    Returns ``file_name`` (the archive's relative path, less ``.zip``), ``line_id`` (from 1 within it), ``line`` and
+    the values of any ``name=value`` folders. A member cannot be split, so one task inflates it, in constant
     memory. That task does nothing else: it deals blocks of lines out to the cluster, which parses them.
+
+    Bytes that are not UTF-8 become U+FFFD, and a broken archive fails the job. ``with_faults`` adds ``is_faulty``,
+    which marks such lines instead, and one last row without a line for such an archive.
     """
     archives = list_files(spark, path, "*.zip")
 
+    def blocks_of(location: str) -> Iterator[tuple]:
+        try:
+            yield from _line_blocks(location, member, block_bytes)
+        except _BROKEN_ARCHIVE:
+            if not with_faults:
+                raise
+            yield None, None, None
+
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, location in enumerate(batch["path"].to_pylist()):
-                file_system, inner_path = locate_in_task(location)
-                with file_system.open_input_file(inner_path) as file, zipfile.ZipFile(file) as archive:
-                    text = archive.open(_member_name(archive, member))
-                    for lines_before, block in _line_blocks(text, block_bytes):
-                        row = batch.slice(index, 1).append_column("lines_before", pa.array([lines_before]))
-                        yield row.append_column("block", pa.array([block]))
-
-    schema = extended(archives.schema, "lines_before:long block")
-    blocks = archives.mapInArrow(inflate, schema).repartition("path", "lines_before")
+                for block in blocks_of(location):
+                    yield batch.slice(index, 1).append_column("block", pa.array([block], _BLOCK))
+
+    schema = StructType([*archives.schema, StructField("block", from_arrow_type(_BLOCK))])
+    blocks = archives.mapInArrow(inflate, schema).repartition("path", "block.lines_before")
+    named = blocks.select("*", _file_name(spark, path), "block.*").drop("path", "block")
+    lines = named.select("*", F.posexplode_outer(F.split("text", "\n")).alias("at", "line"))
     folders = [name for name in archives.columns if name != "path"]
-    file_name = F.regexp_extract("path", r"([^/]*)\.zip\z", 1).alias("file_name")
-    return (
-        blocks.select(*folders, file_name, "lines_before", "block")
-        .select(*folders, "file_name", "lines_before", F.posexplode(F.split("block", "\n")).alias("at", "line"))
-        .select(*folders, "file_name", F.expr("lines_before + at + 1 AS line_id"), "line")
-    )
+    faults = ["line IS NULL OR array_contains(garbled, at) AS is_faulty"] if with_faults else []
+    return lines.selectExpr(*folders, "file_name", "lines_before + at + 1 AS line_id", "line", *faults)
 
 
 def read_zipped_csv(spark: SparkSession, path: str, schema: StructType, member: str | None = None) -> DataFrame:

@@ -1,8 +1,13 @@
 """Landed text files of the domain feed."""
 
+import re
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DAY_FOLDER = r"/feed_date=(\d{4}-\d\d-\d\d)/"
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read UTF-8 text files as ``file_name``, ``position``, ``line`` and the values of any ``name=value`` folders.
@@ -13,3 +18,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     lines = spark.read.text(path).withColumns({"file_name": F.col("_metadata.file_name"), "position": position})
     return lines.withColumnRenamed("value", "line")
+
+
+def listed_days(lines: DataFrame) -> set[date]:
+    """The days in whose ``feed_date=...`` folders the files of the lines lie, empty files included."""
+    return {date.fromisoformat(day) for path in lines.inputFiles() for day in re.findall(DAY_FOLDER, path)}
