@@ -132,7 +132,7 @@ def enrich_current(
     rows = join_webmail(rows, lookups.webmail)
     rows = decide(rows, lookups, parking)
     rows = join_tld(rows, lookups.tld_lookup)
-    rows = join_owner_range(rows, lookups.asn_ip4)
+    rows = join_owner_range(rows, lookups.asn_ip4, pieces=lookups.asn_pieces)
     return rows.withColumn("is_new_domain", flags.is_new_domain(as_of))
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from zonesift.operators.suffixes import SuffixRules
-from zonesift.schemas import LOOKUPS, conform
+from zonesift.schemas import ASN_PIECES, LOOKUPS, conform
 from zonesift.sources.parquet import read_parquet
 
 THREAT_LISTS = ("phishing", "malware")
+STORED = LOOKUPS | {"asn_pieces": ASN_PIECES}
 
 
 @dataclass(frozen=True)
@@ -25,18 +26,19 @@ class DecisionLookups:
 
 @dataclass(frozen=True)
 class Lookups(DecisionLookups):
-    """All tables of ``schemas.LOOKUPS``. Any of them may hold a key several times."""
+    """All tables of ``schemas.LOOKUPS``. Any of them may hold a key several times. Stored ones have their pieces."""
 
     webmail: DataFrame
     asn_ip4: DataFrame
     tld_lookup: DataFrame
     top_1m: DataFrame
     create_date: DataFrame
+    asn_pieces: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Lookups":
         """Open the tables that ``plans.lookups.store_lookups`` wrote."""
-        return cls(**{name: read_parquet(spark, f"{folder}/{name}", schema) for name, schema in LOOKUPS.items()})
+        return cls(**{name: read_parquet(spark, f"{folder}/{name}", schema) for name, schema in STORED.items()})
 
 
 def threat_domains(hosts: DataFrame, suffixes: SuffixRules) -> DataFrame:

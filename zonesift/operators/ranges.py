@@ -98,12 +98,22 @@ def flatten_ranges(ranges: DataFrame) -> DataFrame:
     return _join_neighbours(lanes, "lane").select("start_int", "end_int", *_OWNER)
 
 
-def join_owner_range(rows: DataFrame, ranges: DataFrame, number: str = "ip_int") -> DataFrame:
-    """Add the ``range_id``, ``isp`` and ``isp_country`` of the range that owns each row's number, if any."""
+def owner_pieces(ranges: DataFrame) -> DataFrame:
+    """The disjoint intervals with their owners, by ``_bucket``. Worth storing where the ranges are joined often."""
     pieces = _in_each(_owned_pieces(ranges), "_bucket", _BUCKET_BITS)
-    pieces = pieces.selectExpr("_bucket", "start_int AS _start", "end_int AS _end", *_OWNER)
+    return pieces.selectExpr("_bucket", "start_int AS _start", "end_int AS _end", *_OWNER)
+
+
+def join_owner_range(
+    rows: DataFrame, ranges: DataFrame, number: str = "ip_int", pieces: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``range_id``, ``isp`` and ``isp_country`` of the range that owns each row's number, if any.
+
+    ``pieces`` are the stored ``owner_pieces`` of the ranges, if there are any.
+    """
+    lookup = broadcast_if_small(owner_pieces(ranges), ranges) if pieces is None else broadcast_if_small(pieces, pieces)
     holds = F.expr(f"_bucket = shiftright({number}, {_BUCKET_BITS}) AND {number} >= _start AND {number} <= _end")
-    return rows.join(broadcast_if_small(pieces, ranges), holds, "left").drop("_bucket", "_start", "_end")
+    return rows.join(lookup, holds, "left").drop("_bucket", "_start", "_end")
 
 
 def join_holding_ranges(rows: DataFrame, ranges: DataFrame, number: str = "ip_int") -> DataFrame:

@@ -5,13 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from zonesift.operators.lookups import Lookups
+from zonesift.operators.lookups import STORED, Lookups
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.plans.enrich import build_domain_table
 from zonesift.plans.lookups import read_raw_lists, store_lookups
 from zonesift.plans.publish import PublishedTable, publish_domains
 from zonesift.plans.scan import build_profiles
-from zonesift.schemas import DOMAIN_TABLE, LOOKUPS, PROFILE
+from zonesift.schemas import DOMAIN_TABLE, PROFILE
 from zonesift.sources.files import is_complete
 from zonesift.sources.parquet import read_parquet
 
@@ -39,7 +39,7 @@ def run_stages(
         logger.info("stage %s is %s", stage, "due" if due else "already stored")
         return due
 
-    lookups_due, profiles_due = is_due("lookups", *LOOKUPS), is_due("profiles")
+    lookups_due, profiles_due = is_due("lookups", *STORED), is_due("profiles")
     if lookups_due:
         store_lookups(spark, lookups, f"{run}/lookups")
     if profiles_due:

@@ -1,11 +1,13 @@
 """Rebuilding the lookup tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from zonesift.operators.lookups import THREAT_LISTS, Lookups, earliest_create_dates, threat_lookup, typed_lookup
+from zonesift.operators.lookups import STORED, THREAT_LISTS, Lookups, earliest_create_dates, threat_lookup, typed_lookup
+from zonesift.operators.ranges import owner_pieces
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.schemas import LOOKUPS
 from zonesift.sources.archives import read_zipped_csv
@@ -41,6 +43,7 @@ def read_raw_lists(spark: SparkSession, folder: str, suffixes: SuffixRules) -> L
 
 def store_lookups(spark: SparkSession, lookups: Lookups, output: str, database: str | None = None) -> Lookups:
     """Replace the nine tables under ``output``, also naming them in a catalog ``database`` if one is given."""
+    lookups = replace(lookups, asn_pieces=owner_pieces(lookups.asn_ip4))
 
     @inheritable_thread_target(spark)
     def store(name: str) -> None:
@@ -50,8 +53,8 @@ def store_lookups(spark: SparkSession, lookups: Lookups, output: str, database:
             write_parquet(getattr(lookups, name), f"{output}/{name}")
 
     # Most of the tables are too small to occupy a cluster, so they are written side by side.
-    with ThreadPoolExecutor(len(LOOKUPS)) as pool:
-        list(pool.map(store, LOOKUPS))
+    with ThreadPoolExecutor(len(STORED)) as pool:
+        list(pool.map(store, STORED))
     return Lookups.load(spark, output)
 
 

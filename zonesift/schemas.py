@@ -89,6 +89,8 @@ LOOKUPS = {
     "top_1m": schema_of("top_domain_rank domain"),
     "create_date": schema_of("domain create_date"),
 }
+# The network ranges again, cut into disjoint pieces that are ready to be joined.
+ASN_PIECES = schema_of("_bucket:long _start:long _end:long range_id isp isp_country")
 
 # The published table, and the narrower one that the lookup service declares.
 DOMAIN_TABLE = schema_of(
@@ -105,5 +107,7 @@ SERVING_COLUMNS = f"""domain ns suffix tld_country tld_manager a isp isp_country
 # Home pages.
 HTTP_RESPONSES = schema_of("fetch_id domain url http_status error_kind error body fetched_at")
 RAW_PAGES = schema_of("fetch_id url domain status:int html date")
-PAGE_SUMMARIES = schema_of("fetch_id domain status title description parked language translation refresh_date:date")
+_SUMMARY = "domain status title description parked language translation refresh_date:date"
+PAGE_SUMMARIES = schema_of(f"fetch_id {_SUMMARY}")
+DAILY_SUMMARIES = schema_of(_SUMMARY)
 TRANSLATIONS = schema_of("text language translation")
