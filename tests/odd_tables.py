@@ -58,6 +58,7 @@ RECORDS = {
 }
 BODIES = [
     "<title>Welcome to Example.odd, friend</title>",
+    f"<title>&#{'9' * 5000};</title><meta name=description content='&#{'0' * 5000}65;'>",
     "<title></title><meta property='og:title' content='unused'>window.park",
     "<META PROPERTY=og:title><meta name=Description content='caf&eacute; &amp; bar'>",
     "<!-- <title>hidden</title> --><script>'<title>coded</title>'</script>domain for sale",

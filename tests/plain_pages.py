@@ -1,5 +1,6 @@
 """Pages read the plain way, by the standard library's HTML parser, to hold the Spark expressions against."""
 
+import sys
 from html.parser import HTMLParser
 
 from tests.support import table_rows
@@ -30,9 +31,11 @@ class _Head(HTMLParser):
 
 def raw_texts(body: str | None) -> tuple[str | None, str | None]:
     """The title and the description of a page."""
-    head = _Head()
+    head, digit_limit = _Head(), sys.get_int_max_str_digits()
+    sys.set_int_max_str_digits(0)
     head.feed(body or "")
     head.close()
+    sys.set_int_max_str_digits(digit_limit)
     titles = head.titles + [meta.get("content") for meta in head.metas if meta.get("property") == "og:title"]
     descriptions = [
         meta.get("content")
