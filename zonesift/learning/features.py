@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonesift.functions.addresses import addresses_in
 from zonesift.functions.mail_policies import spf_closing_policy
 from zonesift.functions.names import email_domain, first_label, last_label, name_servers
-from zonesift.functions.values import ColumnOrName, as_column, first_item, is_present, present_or_null
+from zonesift.functions.values import ColumnOrName, as_column, as_sorted_set, is_present, present_or_null
 
 _HELD_OUT_ONE_IN = 5
 
@@ -83,5 +83,9 @@ def profile_traits() -> Column:
 
 def setup_aspects() -> dict[str, Column]:
     """The set-up of a DNS profile that has its ``isp``, as one value for each aspect."""
-    hosting = {"ns": _parent(first_item(name_servers("ns"))), "isp": F.col("isp")}
-    return hosting | {"network": first_item(_networks("a", 3))} | _services()
+
+    def whole_set(items: Column) -> Column:
+        return F.nullif(F.array_join(as_sorted_set(items), ","), F.lit(""))
+
+    hosting = {"ns": whole_set(F.transform(name_servers("ns"), _parent)), "isp": F.col("isp")}
+    return hosting | {"network": whole_set(_networks("a", 3))} | _services()
