@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, failing_once, frame, minute, rows_of
+from tests.support import data_files, failing_once, frame, minute, rows_of, settings
 from zonesift.schemas import conform, schema_of
 from zonesift.sources import parquet, scratch
-from zonesift.sources.keyed_table import KeyedTable
+from zonesift.sources.files import exists
+from zonesift.sources.keyed_table import KeyedTable, one_key
 
 ENTRIES = schema_of("domain refresh_date value:long")
 
@@ -106,12 +107,29 @@ def test_changes_are_folded_into_a_new_snapshot(spark, keyed):
     assert not any(folder in file for folder in superseded for file in keyed.read().inputFiles())
 
 
-def test_small_changes_do_not_rewrite_a_large_table(spark, keyed):
-    keyed.replace(spark.range(20_000).selectExpr("md5(string(id)) AS domain"))
-    for value in range(4):
+def test_small_changes_are_folded_together_and_do_not_rewrite_a_large_table(spark, keyed):
+    keyed.replace(spark.range(20_000).selectExpr("IF(id = 0, 'removed', md5(string(id))) AS domain"))
+    keyed.upsert(entries(spark, same=0), replacing=entries(spark, removed=0))
+    for value in range(1, 5):
         keyed.upsert(entries(spark, same=value))
-    assert keyed.superseded() == []
-    assert contents(keyed.read().where("value IS NOT NULL")) == {"same": 3}
+    read = {file.split("/")[-3] for file in keyed.read().inputFiles()}
+    assert min(read).startswith("0000000001-snapshot") and len(read) <= 3
+    assert contents(keyed.read().where("length(domain) < 32")) == {"same": 4}
+
+
+def test_one_key_is_read_from_one_bucket(spark, keyed):
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        keyed.replace(spark.range(200).selectExpr("string(id) AS domain", "id AS value"))
+    keyed.upsert(spark.range(0, 200, 2).selectExpr("string(id) AS domain", "-id AS value"))
+    for domain, found in (("7", {"7": 7}), ("8", {"8": -8}), ("absent", {})):
+        rows = keyed.read_for(one_key(spark, domain=domain))
+        assert contents(rows) == found
+        assert len({file.split("/")[-2] for file in rows.inputFiles()}) == 1
+
+
+def test_an_empty_table_keeps_its_columns(spark, keyed):
+    keyed.replace(entries(spark))
+    assert KeyedTable.open(spark, keyed.path).read().columns == ENTRIES.names
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, keyed):
@@ -140,7 +158,16 @@ def test_scratch_tables_lie_in_the_shared_folder_and_survive_lost_tasks(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    outer = scratch.scratch_folder(spark, "outer")
+    with scratch.scratch_scope():
+        inner = scratch.scratch_folder(spark, "inner")
+    assert (exists(spark, outer), exists(spark, inner)) == (True, False)
+
+
+def test_a_cluster_must_name_its_shared_folder(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    chosen = {"spark.sql.warehouse.dir": "file:/warehouse"}
+    on_cluster = SimpleNamespace(sparkContext=context, conf=chosen, _jvm=spark._jvm, _jsc=spark._jsc)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+        scratch.scratch_folder(on_cluster, "anything")

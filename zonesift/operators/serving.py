@@ -35,12 +35,8 @@ def lookup_domain(table: DataFrame, name: str) -> str | None:
 
 
 def lookup_domains(table: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer each request for a ``domain``, as spelled, with ``found``, a few columns and the JSON ``record``.
-
-    The table is first cut down to the names asked for, so a small batch never shuffles it.
-    """
-    asked_for = table.join(requests.select("domain").distinct(), "domain", "left_semi")
-    replies = join_hot_keys(requests, asked_for.select("domain", *_HEADLINE, _record()), "domain")
+    """Answer each request for a ``domain``, as spelled, with ``found``, a few columns and the JSON ``record``."""
+    replies = join_hot_keys(requests, table.select("domain", *_HEADLINE, _record()), "domain")
     return replies.select(*requests.columns, F.isnotnull("record").alias("found"), *_HEADLINE, "record")
 
 

@@ -10,7 +10,7 @@ from zonesift.operators import serving
 from zonesift.operators.enrichment import flag_threats
 from zonesift.schemas import DOMAIN_TABLE, conform
 from zonesift.sources.jdbc import JdbcTable
-from zonesift.sources.keyed_table import KeyedTable
+from zonesift.sources.keyed_table import KeyedTable, one_key
 from zonesift.sources.scratch import materialize_and_count
 
 logger = logging.getLogger(__name__)
@@ -44,8 +44,7 @@ def publish_domains(shards: DataFrame, table: PublishedTable) -> DataFrame:
     expected, domains = shards.agg(F.count("*"), F.count_distinct("domain")).first()
     if domains != expected:
         raise PublishError(f"the shards hold {expected} rows for {domains} domains; enrich them in one run")
-    # Sorted files let a lookup of one name skip nearly every page by its statistics.
-    table.replace(conform(shards, DOMAIN_TABLE).sortWithinPartitions("domain"))
+    table.replace(conform(shards, DOMAIN_TABLE))
     _check_columns(table.read(), "the published table")
     loaded = table.count()
     if loaded != expected:
@@ -59,8 +58,8 @@ def look_up(table: PublishedTable, name: str | None = None, names: DataFrame | N
     if (name is None) == (names is None):
         raise ValueError("give either one name or a table of names")
     if names is not None:
-        return serving.lookup_domains(table.read(), names)
-    record = serving.lookup_domain(table.read(), name)
+        return serving.lookup_domains(table.read_for(names.select("domain")), names)
+    record = serving.lookup_domain(table.read_for(one_key(table.spark, domain=name)), name)
     if record is None:
         raise LookupError(f"{name} was not found")
     return record
@@ -72,11 +71,10 @@ def reflag_threats(table: KeyedTable, phishing_domains: DataFrame, malware_domai
     Flags are set and cleared, and the decision is made anew. Only the rows that change are written, and
     finding them reads just three columns. Returns those domains with their old and new decision.
     """
-    stored = table.read()
-    before = stored.selectExpr("domain", "struct(is_phishing, is_malware) AS before")
+    before = table.read().selectExpr("domain", "struct(is_phishing, is_malware) AS before")
     moved = flag_threats(before, phishing_domains, malware_domains).where("before != struct(is_phishing, is_malware)")
     moved, changes = materialize_and_count(moved.drop("before"), "reflagged")
-    rows = stored.drop("is_phishing", "is_malware").join(moved, "domain")
+    rows = table.read_for(moved.select("domain")).drop("is_phishing", "is_malware").join(moved, "domain")
     decided = rows.withColumns({"old_decision": F.col("decision_flag"), "decision_flag": is_accepted()})
     if changes:
         table.upsert(decided)

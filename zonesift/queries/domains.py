@@ -94,7 +94,9 @@ FEED_TO_DECISION_SQL = domain_table_sql(f"({DNS_PROFILE_CLEAN_SQL})")
 def lookup_domains(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Answer a request for every listed name from the stored domain table: its record, or not found."""
     requests = Tables(spark, folder).domain_lists.select("entry_id", "domain")
-    return serving.lookup_domains(enrich_domains(spark, folder, as_of), requests)
+    published = publish.stored_domain_table(spark, scratch_path(spark, "published"))
+    published.replace(enrich_domains(spark, folder, as_of))
+    return publish.look_up(published, names=requests)
 
 
 _JSON_STAMPS = ", ".join(

@@ -21,6 +21,10 @@ class JdbcTable:
         """The table's rows. Filters and column choices are pushed down to the database."""
         return self.spark.read.jdbc(self.url, self.table, properties={"preferTimestampNTZ": "true", **self.options})
 
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with one of ``wanted`` in all its columns."""
+        return self.read().join(wanted.distinct(), wanted.columns, "left_semi")
+
     def count(self) -> int:
         """The number of rows, counted by the database so that none has to travel."""
         counted = f"(SELECT COUNT(*) AS table_rows FROM {self.table}) counted"

@@ -1,32 +1,46 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonesift.operators.dedup import first_per_key, latest_per_key
+from zonesift.operators.joins import join_hot_keys
 from zonesift.schemas import conform, extended
 from zonesift.sources.files import child_names, is_complete, total_bytes
-from zonesift.sources.parquet import empty_table, read_parquet
+from zonesift.sources.parquet import empty_table, partition_folders, read_folders
+from zonesift.sources.scratch import materialize
 
 _FOLDER_PATTERN = "[0-9]" * 10 + "-{snapshot,changes}*"
-_KEY_MARK = {"is_key": True}
+_KEY_PLACE = "key_place"
 # The size of the changes, relative to the snapshot, from which a rewrite pays.
 _REWRITE_SHARE = 0.25
 
 
+def one_key(spark: SparkSession, **values) -> DataFrame:
+    """A table of one row, to ask ``read_for`` for a single key."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
+def _number(folder: str, label: str = "^") -> int | None:
+    """A folder's own number, or the one that follows a label in its name."""
+    found = re.search(rf"{label}(\d+)", basename(folder))
+    return int(found[1]) if found else None
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key, kept as a snapshot and the changes made since.
 
     Every write goes to a new numbered folder that counts only once it is complete, so a stopped job leaves
-    the table as it was and readers never see half a load. An upsert writes just the rows that change. The table
-    is rewritten as one snapshot only after ``min_changes`` upserts that amount to a fair share of it, so small
-    changes stay cheap however large it is.
+    the table as it was and readers never see half a load. An upsert writes just the rows that change. Once there
+    are ``min_changes`` such folders they are folded together, or into a new snapshot if they amount to a fair share
+    of the table. Every folder is divided into hash buckets of the first key, so that a few keys can be read alone.
 
     There must be one writer at a time. Nothing is ever deleted: ``superseded`` lists the folders that a
     retention job may remove.
@@ -44,26 +58,32 @@ class KeyedTable:
         live = cls(spark, path, StructType(), [])._live_folders()
         if not live:
             return None
-        schema = spark.read.parquet(live[0]).schema
-        return cls(spark, path, schema, [field.name for field in schema if field.metadata == _KEY_MARK])
+        schema = spark.read.option("recursiveFileLookup", True).parquet(live[0]).schema
+        places = {field.name: field.metadata[_KEY_PLACE] for field in schema if _KEY_PLACE in field.metadata}
+        return cls(spark, path, schema, sorted(places, key=places.get))
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return bool(self._live_folders())
 
+    def bucket(self) -> Column:
+        """A row's bucket. A table has as many as there were shuffle partitions when it was created."""
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)), self._bucket_count())
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not alter the returned frame."""
-        folders = self._live_folders()
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        snapshot = read_parquet(self.spark, folders[0], self.schema)
-        if len(folders) == 1:
-            return snapshot
-        changes = self.spark.read.schema(self._changes_schema).parquet(*folders[1:])
-        changes = changes.withColumn("_folder", F.expr("split_part(_metadata.file_path, '/', -2)"))
-        last_change = first_per_key(changes, self.keys, F.desc("_folder"), "_removed")
-        changed = last_change.where(~F.col("_removed")).select(*self.schema.names)
-        return changed.unionByName(snapshot.join(changes, list(self.keys), "left_anti"))
+        return self._merged(lambda folder: [folder], lambda rows: rows)
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with one of ``wanted`` in all its columns, which must include the first key.
+
+        Only the buckets of those rows are opened, and other rows are left out before changes are applied.
+        """
+        buckets = wanted.agg(F.collect_set(self.bucket())).first()[0]
+        return self._merged(
+            lambda folder: partition_folders(self.spark, folder, "_bucket", buckets),
+            lambda rows: join_hot_keys(rows, wanted.distinct(), *wanted.columns, how="left_semi"),
+        )
 
     def count(self) -> int:
         """The number of rows."""
@@ -79,7 +99,8 @@ class KeyedTable:
         A stream whose batches must not be applied twice passes its ``batch_id``; a repeat does nothing.
         """
         tag = "" if batch_id is None else f"-batch{batch_id}"
-        if tag and any(is_complete(self.spark, folder) for folder in self._folders() if folder.endswith(tag)):
+        attempts = [folder for folder in self._folders() if tag and _number(folder, "-batch") == batch_id]
+        if any(is_complete(self.spark, folder) for folder in attempts):
             return
         if not self.exists():
             self._write(conform(rows, self.schema), f"snapshot{tag}")
@@ -89,8 +110,7 @@ class KeyedTable:
             removed = replacing.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(conform(removed, self._changes_schema))
         self._write(changes, f"changes{tag}")
-        if self._is_worth_rewriting():
-            self.replace(self.read())
+        self._compact()
 
     def newer(self, rows: DataFrame, recency: Sequence[str]) -> DataFrame:
         """The latest row of each key, if it is later than the stored one.
@@ -98,15 +118,16 @@ class KeyedTable:
         Later means greater in the ``recency`` columns, null being least. Upserting only these makes the
         table independent of the order and repetition of loads.
         """
-        stored = self.read().select(*self.keys, F.struct(*recency).alias("_stored"))
-        compared = latest_per_key(rows, self.keys, *recency).join(stored, list(self.keys), "left")
+        latest = materialize(latest_per_key(rows, self.keys, *recency), "latest")
+        stored = self.read_for(latest.select(*self.keys)).select(*self.keys, F.struct(*recency).alias("_stored"))
+        compared = latest.join(stored, list(self.keys), "left")
         is_later = F.isnull("_stored") | (F.struct(*recency) > F.col("_stored"))
         return compared.where(is_later).drop("_stored")
 
     def superseded(self) -> list[str]:
-        """The folders from before the latest snapshot, which no new read uses."""
+        """The folders that no new read uses."""
         live = self._live_folders()
-        return [folder for folder in self._folders() if live and folder < live[0]]
+        return [folder for folder in self._folders() if live and folder < live[-1] and folder not in live]
 
     @property
     def _changes_schema(self) -> StructType:
@@ -116,24 +137,61 @@ class KeyedTable:
         return [f"{self.path}/{name}" for name in child_names(self.spark, self.path, _FOLDER_PATTERN)]
 
     def _live_folders(self) -> list[str]:
-        """The latest complete snapshot and the complete changes after it."""
-        live = []
+        """The latest complete snapshot, and the complete changes after it that were not folded into later ones."""
+        live, folded_from = [], float("inf")
         for folder in reversed(self._folders()):
-            if is_complete(self.spark, folder):
+            if _number(folder) < folded_from and is_complete(self.spark, folder):
                 live.insert(0, folder)
+                folded_from = _number(folder, "-from") or folded_from
                 if "snapshot" in basename(folder):
                     break
         return live
 
-    def _is_worth_rewriting(self) -> bool:
+    def _bucket_count(self) -> int:
+        folders = self._folders()
+        return _number(folders[-1], "-buckets") if folders else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _read_changes(self, folders: Sequence[str]) -> DataFrame:
+        changes = read_folders(self.spark, folders, self._changes_schema)
+        return changes.withColumn("_folder", F.expr("split_part(_metadata.file_path, '/', -3)"))
+
+    def _last_changes(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.keys, F.desc("_folder"), "_removed").drop("_folder")
+
+    def _merged(self, parts_of: Callable[[str], list[str]], cut_down: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        live = [*map(parts_of, self._live_folders())]
+        if not any(live):
+            return empty_table(self.spark, self.schema)
+        rows = cut_down(read_folders(self.spark, live[0], self.schema))
+        if changed_parts := [part for parts in live[1:] for part in parts]:
+            changes = cut_down(self._read_changes(changed_parts))
+            changed = self._last_changes(changes).where(~F.col("_removed")).drop("_removed")
+            rows = changed.unionByName(rows.join(changes, list(self.keys), "left_anti"))
+        return rows.select(*self.schema.names)
+
+    def _compact(self) -> None:
         snapshot, *changes = self._live_folders()
         if len(changes) < self.min_changes:
-            return False
-        return total_bytes(self.spark, changes) >= _REWRITE_SHARE * total_bytes(self.spark, [snapshot])
+            return
+        sizes = [total_bytes(self.spark, [folder]) for folder in changes]
+        if sum(sizes) >= _REWRITE_SHARE * total_bytes(self.spark, [snapshot]):
+            self.replace(self.read())
+            return
+        # A folder that outweighs all later ones stays out, so that no row is folded again and again.
+        while len(changes) > 2 and sizes[0] > sum(sizes[1:]):
+            del changes[0], sizes[0]
+        oldest = _number(changes[0], "-from") or _number(changes[0])
+        self._write(self._last_changes(self._read_changes(changes)), f"changes-from{oldest}")
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        number = max((int(basename(folder).split("-")[0]) for folder in self._folders()), default=0) + 1
-        for key in self.keys:
-            rows = rows.withMetadata(key, _KEY_MARK)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{number:010d}-{kind}")
+        number = max(map(_number, self._folders()), default=0) + 1
+        folder = f"{self.path}/{number:010d}-{kind}-buckets{self._bucket_count()}"
+        marks = {key: {_KEY_PLACE: place} for place, key in enumerate(self.keys)}
+        rows = rows.select(*(F.col(name).alias(name, metadata=marks.get(name, {})) for name in rows.columns))
+        # Within a bucket, sorted files let a read of one key skip nearly every page by its statistics.
+        dealt = rows.withColumn("_bucket", self.bucket()).hint("rebalance", "_bucket")
+        writer = dealt.sortWithinPartitions("_bucket", *self.keys).write.partitionBy("_bucket")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        if kind.startswith("snapshot") and not child_names(self.spark, folder, "_bucket=*"):
+            # Without a row there is no bucket, but one file has to record the columns.
+            rows.limit(0).write.mode("append").parquet(folder)

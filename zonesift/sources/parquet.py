@@ -1,7 +1,7 @@
 """Plain Parquet folders and catalog tables."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonesift.schemas import conform
-from zonesift.sources.files import exists
+from zonesift.sources.files import child_names, exists
 
 SHARD_ROWS = 27_000_000
 
@@ -33,6 +33,17 @@ def read_if_stored(spark: SparkSession, folder: str, schema: StructType) -> Data
     return read_parquet(spark, folder, schema) if exists(spark, folder) else empty_table(spark, schema)
 
 
+def partition_folders(spark: SparkSession, root: str, column: str, values: Iterable[int]) -> list[str]:
+    """Those of the folders ``column=value`` under a root that exist."""
+    wanted = {f"{column}={value}" for value in values}
+    return [f"{root}/{name}" for name in child_names(spark, root, f"{column}=*") if name in wanted]
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """All files at any depth under the folders as one table, which is empty if there are no folders."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+
+
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """Read files of unknown and differing columns as one table that has all of them."""
     return spark.read.option("mergeSchema", True).parquet(path)
@@ -94,10 +105,10 @@ class AppendOnlyTable:
         if self.partition or not exists(self.spark, self.path):
             return read_if_stored(self.spark, self.path, self.schema)
         # This also finds the files that the folder held before its first load, which partition discovery skips.
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+        return read_folders(self.spark, [self.path], self.schema)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """One row for each key that is not stored yet. Rows that share a key must be copies."""
+        """One row for each key that is not stored yet. Rows that share a key, nulls included, must be copies."""
         once = rows.dropDuplicates(list(self.keys))
         if not exists(self.spark, self.path):
             return once
@@ -105,7 +116,8 @@ class AppendOnlyTable:
         if self.partition:
             touched = rows.agg(F.collect_set(self.partition)).first()[0]
             stored = stored.where(F.col(self.partition).isin(touched))
-        return once.join(stored, list(self.keys), "left_anti")
+        same_key = F.expr(" AND ".join(f"offered.`{key}` <=> stored.`{key}`" for key in self.keys))
+        return once.alias("offered").join(stored.alias("stored"), same_key, "left_anti")
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, creating the table if need be, and return how many were saved.
