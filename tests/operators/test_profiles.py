@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import AS_OF, assert_same_rows, frame, log_of, rows_of
+from tests.support import AS_OF, assert_same_rows, frame, log_of, plan_of, rows_of
 from zonesift.functions.times import moment
 from zonesift.operators.profiles import DAILY, REFRESH, log_about, profile_domains, profile_feed_rows
 from zonesift.operators.questions import follow_up_questions
@@ -110,8 +110,11 @@ def test_follow_ups_are_asked_only_where_answers_call_for_them(spark, log):
     assert_same_rows(with_bimi, [*expected, ("default._bimi.shop.co.xa", "TXT")])
 
 
-def test_the_log_about_a_small_feed_is_enough_to_profile_it(feed, log, suffixes, clean):
-    shop = materialize(feed.where("row_id = 1"), "feed")
-    part = log_about(log, shop)
-    assert part.count() < log.count()
+@pytest.mark.parametrize("files", [1, 65])
+def test_the_log_is_cut_down_to_a_feed_of_any_size(spark, log, suffixes, clean, files):
+    shop = materialize(spark.range(files, numPartitions=files).selectExpr("'Shop.co.xa.' AS domain"), "feed")
+    others = log_of(spark, ("other.test", "A", ["198.51.100.9"]), ("9.100.51.198.in-addr.arpa", "PTR", ["other.test."]))
+    part = log_about(log.union(others), shop)
+    assert part.join(others, "qname").isEmpty()
+    assert "Aggregate" not in plan_of(part)
     assert profile_domains(shop, part, suffixes, AS_OF).first().asDict() == clean["shop.co.xa"]

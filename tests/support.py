@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -82,6 +83,8 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 
 def data_folder(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -166,6 +169,22 @@ def failing_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(hand_on, rows.schema)
 
 
+@contextmanager
+def stopping_after(monkeypatch, owner: type, method: str, calls: int = 1) -> Iterator[None]:
+    """The block must be stopped by an error that follows that many calls of a method."""
+    original, made = getattr(owner, method), count(1)
+
+    def call_and_stop(*arguments, **options):
+        result = original(*arguments, **options)
+        if next(made) == calls:
+            raise InterruptedError("stopped on purpose")
+        return result
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(owner, method, call_and_stop)
+        yield
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan. Once the frame has been collected, it shows what adaptive execution made of it."""
     return result._jdf.queryExecution().executedPlan().toString()

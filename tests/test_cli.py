@@ -52,6 +52,15 @@ def test_a_query_can_be_saved_as_of_another_day(spark, odd_folder, tmp_path):
     assert set(rows_of(spark.read.parquet(str(tmp_path)), "refresh_text")) == {("2025-05-05 10:00:00",)}
 
 
+@pytest.mark.parametrize(
+    "command, options", [("lookup", {"names": "b", "table": "a"}), ("query", {"name": "a", "data": "b"})]
+)
+def test_an_answer_must_have_a_place_before_its_job_runs(command, options, capsys):
+    with pytest.raises(SystemExit):
+        run(command, **options)
+    assert "--save" in capsys.readouterr().err
+
+
 def test_all_queries_are_listed(capsys):
     assert run("list-queries") == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import AS_OF, data_files, frame, log_of, lookups_of, minute, rows_of
+from tests.support import AS_OF, data_files, frame, log_of, lookups_of, minute, rows_of, settings
 from zonesift.schemas import DNS_ANSWERS, DOMAIN_FEED, HTTP_RESPONSES
 from zonesift.sources.keyed_table import KeyedTable
 from zonesift.sources.parquet import AppendOnlyTable
@@ -92,6 +92,12 @@ def test_a_feed_file_that_is_delivered_twice_is_profiled_once(spark, suffixes, t
     ]
 
 
+def test_rows_whose_ids_collide_are_both_profiled(spark, suffixes, folders, deliver):
+    deliver(DOMAIN_FEED, listed(1, "a.test"), listed(1, "b.test"), listed(1, None), listed(1, None))
+    profiles = feed.profile_daily_drops(answers=log_of(spark), suffixes=suffixes, **folders)
+    assert rows_of(profiles, "domain") == [(None,), ("a.test",), ("b.test",)]
+
+
 def test_a_late_drop_moves_the_first_sighting_back(spark, folders, deliver, after_crash):
     dates = frame(spark, "domain create_date", [("old.test", datetime(2001, 1, 1)), ("a.test", datetime(2024, 1, 25))])
     job = partial(feed.register_first_seen, create_dates=dates, as_of=AS_OF.date(), **folders)
@@ -148,12 +154,37 @@ def test_a_lookup_counts_once_even_across_batches(folders, deliver, after_crash)
     ]
 
 
-def test_a_limit_on_lateness_closes_the_days_beyond_it(folders, deliver):
-    job = partial(dns.watch_failures, late_days=2, **folders)
-    deliver(DNS_ANSWERS, logged(1, 0), logged(2, DAY), logged(3, 4 * DAY - 1))
+def spoil(folder) -> None:
+    """Make the stored files under a folder unreadable, so that a job fails if it opens one."""
+    files = data_files(folder)
+    assert files
+    for file in files:
+        file.write_text("corrupt on purpose")
+
+
+def test_a_batch_opens_only_the_days_that_it_touches(tmp_path, folders, deliver):
+    job = partial(dns.watch_failures, **folders)
+    deliver(DNS_ANSWERS, logged(1, 0), logged(2, 400 * DAY))
+    job()
+    spoil(max((tmp_path / "job" / "lookups").glob("part=*")))
+    deliver(DNS_ANSWERS, logged(1, 0), logged(2, 1))
+    assert rows_of(job(), "window_start", "lookups") == [(minute(0), 2), (minute(400 * DAY), 1)]
+
+
+def test_a_batch_opens_only_the_buckets_of_its_questions(spark, tmp_path, folders, deliver):
+    job = partial(dns.track_record_changes, **folders)
+    deliver(DNS_ANSWERS, logged(0, 0, rdata="old."))
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        job()
+    (own,) = (tmp_path / "job" / "records").glob("part=*")
+    deliver(DNS_ANSWERS, *((number, f"{number}.test", "NS", 0, "ns.", "ok", minute(0)) for number in range(1, 50)))
     job()
-    deliver(DNS_ANSWERS, logged(1, 0), logged(4, 1), logged(2, DAY), logged(5, DAY))
-    assert rows_of(job(), "window_start", "lookups") == [(minute(0), 1), (minute(DAY), 2), (minute(4 * DAY - 60), 1)]
+    others = {*own.parent.glob("part=*")} - {own}
+    assert len(others) == 3
+    for other in others:
+        spoil(other)
+    deliver(DNS_ANSWERS, logged(99, 5, rdata="new."))
+    assert rows_of(job(), "old_value", "new_value") == [("old.", "new.")]
 
 
 def test_late_records_add_changes_and_take_them_back(folders, deliver, after_crash):
@@ -165,9 +196,8 @@ def test_late_records_add_changes_and_take_them_back(folders, deliver, after_cra
     assert rows_of(after_crash(job), "lookup_id", "old_value", "new_value") == [(1, "c.", "a., b.")]
 
 
-@pytest.mark.parametrize("late_days", [None, 1])
-def test_a_late_fetch_bridges_two_sessions(folders, deliver, after_crash, late_days):
-    job = partial(crawl.track_crawl_sessions, late_days=late_days, **folders)
+def test_a_late_fetch_bridges_two_sessions(folders, deliver, after_crash):
+    job = partial(crawl.track_crawl_sessions, **folders)
     deliver(HTTP_RESPONSES, fetched(1, 0, "connect"), fetched(2, 60), fetched(3, 90.01, "other"))
     assert job().count() == 3
     deliver(HTTP_RESPONSES, fetched(4, 30, "request"), fetched(2, 60), fetched(5, 75, domain=None))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonesift.learning import language, risk
 from zonesift.operators.lookups import Lookups
 from zonesift.operators.suffixes import SuffixRules
-from zonesift.plans import chain, crawl, digests, enrich, ingest, lookups, merge, publish, scan
+from zonesift.plans import chain, crawl, digests, enrich, ingest, lookups, merge, passive_dns, publish, scan
 from zonesift.queries.catalog import all_queries
 from zonesift.session import build_session
 from zonesift.sources.jdbc import JdbcTable
@@ -66,6 +66,9 @@ COMMANDS: dict[str, Callable] = {
     "convert-arrow": scan.convert_arrow_shards,
     "unify-profiles": scan.unify_profile_shards,
     "merge-profiles": merge.merge_daily_profiles,
+    "retire": merge.retire_dropped_domains,
+    "passive-dns": passive_dns.fold_into_register,
+    "search-passive-dns": passive_dns.search_register,
     "refresh-lookups": lookups.refresh_lookups,
     "enrich": enrich.build_domain_table,
     "enrich-refresh": enrich.process_refresh_shards,
@@ -77,6 +80,7 @@ COMMANDS: dict[str, Callable] = {
     "archive-pages": crawl.archive_pages,
     "summarize-pages": crawl.summarize_pages,
     "translate": crawl.translate_backlog,
+    "crawl-to-summaries": crawl.crawl_to_summaries,
     "threat-screen": digests.store_threat_screen,
     "screen-feed": digests.screen_feed,
     "language-profiles": digests.store_language_profiles,
@@ -87,6 +91,7 @@ COMMANDS: dict[str, Callable] = {
     "detect-language": language.detect_page_language,
     "score-parking": risk.score_parking,
     "score-threats": risk.score_threats,
+    "daily": feed_streams.scan_daily_files,
     "land-daily": feed_streams.land_daily_feed,
     "stream-profiles": feed_streams.profile_daily_drops,
     "stream-first-seen": feed_streams.register_first_seen,
@@ -101,13 +106,12 @@ COMMANDS: dict[str, Callable] = {
     "list-queries": list_queries,
 }
 
-# The commands whose returned table is their answer. The others return what they stored, which may hold contact
-# details, and print it only when asked to.
-_ANSWERING = {"ingest-full-strict", "audit-feed", "reflag", "lookup", "screen-feed", "detect-language", "query"}
-_SHOWN_ROWS = 50
+# The commands whose returned table is their answer, which must be saved. The others return what they stored.
+_ANSWERING = "ingest-full-strict audit-feed reflag lookup search-passive-dns screen-feed detect-language query".split()
 
 # The options that name a folder whose contents a job may replace.
 _REPLACED = ("output", "quarantine", "save")
+_NO_PATHS = ("command", "name", "value", "layout", "load")
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame:
@@ -183,15 +187,14 @@ def build_parser() -> argparse.ArgumentParser:
         returned = inspect.signature(job).return_annotation
         if DataFrame in (returned, *typing.get_args(returned)):
             command.add_argument("--save", metavar="PATH", help="write the returned table as Parquet")
-            shown = _SHOWN_ROWS if name in _ANSWERING else 0
-            command.add_argument("--show", type=int, default=shown, metavar="ROWS", help="or print its first rows")
+            command.add_argument("--show", type=int, default=0, metavar="ROWS", help="also print its first rows")
     return parser
 
 
 def _endangered_option(options: Mapping[str, object]) -> str | None:
     """The name of an option whose path is, or lies within, one that the job replaces."""
     texts = {name: value for name, value in options.items() if isinstance(value, str)}
-    paths = {name: Path(text).resolve() for name, text in texts.items() if name not in ("command", "name", "layout")}
+    paths = {name: Path(text).resolve() for name, text in texts.items() if name not in _NO_PATHS}
     for replaced in paths.keys() & _REPLACED:
         for name, path in paths.items():
             if name != replaced and path.is_relative_to(paths[replaced]):
@@ -210,10 +213,10 @@ def _run(job: Callable, arguments: argparse.Namespace) -> None:
         values[parameter.name] = value
 
     result = job(**values)
-    if isinstance(result, DataFrame) and arguments.save:
-        write_parquet(result, arguments.save)
-    elif isinstance(result, DataFrame) and arguments.show:
-        result.show(arguments.show, truncate=40)
+    if isinstance(result, DataFrame):
+        result = write_parquet(result, arguments.save) if arguments.save else result
+        if arguments.show:
+            result.show(arguments.show, truncate=False)
     elif isinstance(result, str | int):
         print(result)
 
@@ -224,6 +227,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parser.parse_args(argv)
     if endangered := _endangered_option(vars(arguments)):
         parser.error(f"the output would replace the path given as {endangered}")
+    prints_one_record = arguments.command == "lookup" and arguments.names is None
+    if arguments.command in _ANSWERING and not arguments.save and not prints_one_record:
+        parser.error(f"{arguments.command} answers with a table; say with --save where to store it")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("zonesift").setLevel(logging.INFO)
     try:

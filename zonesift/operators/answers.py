@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonesift.functions.records import format_records
+from zonesift.functions.records import format_records, record_host, txt_text
 from zonesift.operators.dedup import latest_per_key
+from zonesift.operators.joins import join_hot_keys
 from zonesift.operators.ordered import Timelines
+from zonesift.schemas import schema_of
 
 QUESTION = ("qname", "qtype")
 LOOKUP = ("lookup_id", *QUESTION, "asked_at")
 LOOKUP_RECENCY = ("asked_at", "lookup_id")
 
+SIGHTINGS = schema_of("lookup_id qname qtype asked_at value")
+
 
 def record_rows(log: DataFrame, *qtypes: str) -> DataFrame:
     """The rows that hold a record, of the given types or of all."""
@@ -44,3 +48,24 @@ def record_changes(records: DataFrame) -> DataFrame:
     lookups = records.groupBy(*LOOKUP).agg(value.alias("new_value"))
     paired = Timelines(QUESTION, LOOKUP_RECENCY).with_previous(lookups, "new_value")
     return paired.withColumn("old_value", F.col("previous.new_value")).where("old_value != new_value").drop("previous")
+
+
+def record_sightings(log: DataFrame) -> DataFrame:
+    """Every record as its lookup and its ``value``: the host that it names, its text, or else itself."""
+    qtype = F.col("qtype")
+    value = F.when(qtype.isin("NS", "CNAME", "PTR", "MX"), record_host("rdata")).when(qtype == "TXT", txt_text("rdata"))
+    return record_rows(log).select(*LOOKUP, value.otherwise(F.col("rdata")).alias("value"))
+
+
+def record_register(sightings: DataFrame) -> DataFrame:
+    """For each question and value: when and by how many lookups it was seen, and whether by the latest."""
+    values = sightings.distinct().groupBy(*QUESTION, "value")
+    seen = values.agg(
+        F.min("asked_at").alias("first_seen"),
+        F.count("*").alias("lookups"),
+        F.max(F.struct(*LOOKUP_RECENCY)).alias("last"),
+    )
+    latest = seen.groupBy(*QUESTION).agg(F.max("last").alias("latest"))
+    return join_hot_keys(seen, latest, *QUESTION).selectExpr(
+        *QUESTION, "value", "first_seen", "last.asked_at AS last_seen", "lookups", "last = latest AS is_current"
+    )

@@ -15,7 +15,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import batched, chain
+from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,8 +41,9 @@ Translator = Callable[[dict], tuple[str, str | None]]
 # Turns a request into the rows that record its outcome.
 _Call = Callable[[dict], Iterable[dict]]
 
-# Page bodies make this the bound on a task's memory.
-_REPLIES_HELD = 1024
+# A task hands its replies on once they reach either of these.
+_ROWS_HELD = 1024
+_CHARACTERS_HELD = 16 << 20
 _SLOW_REPLY_SECONDS = 2
 
 
@@ -56,6 +58,20 @@ class ServiceFailure(Exception):
         self.failure_columns = {"error_kind": kind, "error": message, **details}
 
 
+class Informed(NamedTuple):
+    """Stands in for a service that needs more than a job's requests hold, such as a proxy or a cached reply.
+
+    ``inform`` adds those columns to the table of requests, so that they arrive by a join.
+    """
+
+    service: Callable
+    inform: Callable[[DataFrame], DataFrame]
+
+
+def _informed(requests: DataFrame, service: Callable | Informed) -> tuple[DataFrame, Callable]:
+    return (service.inform(requests), service.service) if isinstance(service, Informed) else (requests, service)
+
+
 def _failure_columns(error: Exception, unnamed_kind: str) -> dict:
     """The ``error_kind``, ``error`` and details that record an exception.
 
@@ -109,11 +125,23 @@ def _call_each(call: _Call, requests: Iterable[dict], threads: int) -> Iterator[
         waiting = deque()
         for request in requests:
             waiting.append(pool.submit(call, request))
-            if len(waiting) == _REPLIES_HELD:
+            if len(waiting) == 2 * threads:
                 yield waiting.popleft().result()
         yield from (reply.result() for reply in waiting)
 
 
+def _in_handfuls(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    held, characters = [], 0
+    for row in rows:
+        held.append(row)
+        characters += sum(len(value) for value in row.values() if isinstance(value, str))
+        if len(held) == _ROWS_HELD or characters >= _CHARACTERS_HELD:
+            yield held
+            held, characters = [], 0
+    if held:
+        yield held
+
+
 def call_service(requests: DataFrame, key: str, call: _Call, replies: StructType, pace: Pace) -> DataFrame:
     """Turn each request into the rows that ``call`` makes of it, at the pace. ``key`` spreads the requests."""
     interval = 0.0
@@ -127,7 +155,7 @@ def call_service(requests: DataFrame, key: str, call: _Call, replies: StructType
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = chain.from_iterable(batch.to_pylist() for batch in batches)
         answered = chain.from_iterable(_call_each(_spaced_out(call, interval), asked, pace.threads))
-        for rows in batched(answered, _REPLIES_HELD):
+        for rows in _in_handfuls(answered):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
     return requests.mapInArrow(run, replies)
@@ -139,6 +167,7 @@ def _now() -> datetime:
 
 def resolve_questions(questions: DataFrame, resolver: Resolver, pace: Pace) -> DataFrame:
     """One row per returned record, or one per failed question with the failure as its ``status``."""
+    questions, resolver = _informed(questions, resolver)
 
     def ask(question: dict) -> list[dict]:
         asked = {"qname": question["qname"], "qtype": question["qtype"], "asked_at": _now()}
@@ -161,6 +190,7 @@ def home_page_requests(domains: DataFrame) -> DataFrame:
 
 def fetch_urls(requests: DataFrame, fetcher: Fetcher, pace: Pace) -> DataFrame:
     """One response per request. A failure has an ``error_kind`` and its message."""
+    requests, fetcher = _informed(requests, fetcher)
 
     def fetch(request: dict) -> list[dict]:
         asked = {"domain": request["domain"], "url": request["url"], "fetched_at": _now()}
@@ -176,6 +206,7 @@ def fetch_urls(requests: DataFrame, fetcher: Fetcher, pace: Pace) -> DataFrame:
 
 def translate_texts(texts: DataFrame, translator: Translator, pace: Pace) -> DataFrame:
     """One reply per text. A text whose call fails is logged and gets none, so it stays in the backlog."""
+    texts, translator = _informed(texts, translator)
 
     def translate(request: dict) -> list[dict]:
         try:

@@ -8,7 +8,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,12 @@ from zonesift.functions.names import last_label, name_servers, undotted
 from zonesift.functions.records import format_hosts, format_mx, format_records, last_mentioning, record_host
 from zonesift.functions.times import moment
 from zonesift.functions.values import first_item, last_item, present_or_null
-from zonesift.operators.answers import answers_of_type, latest_answers
+from zonesift.operators.answers import latest_answers, record_rows
 from zonesift.operators.feed import distinct_names, with_normal_name
-from zonesift.operators.joins import is_small, join_hot_keys
+from zonesift.operators.joins import join_hot_keys
 from zonesift.operators.questions import POLICY_GATES, ROLES, answers_by_domain
 from zonesift.operators.suffixes import SuffixRules
+from zonesift.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -133,11 +134,12 @@ def _column_rules(layout: Layout) -> dict[str, tuple[str, Callable[[str], Column
     }
 
 
-def _address_answers(log: DataFrame) -> DataFrame:
-    """The A answers, each with the ``ptr`` of its first address."""
-    pointers = answers_of_type(log, "PTR", "_reverse", "ptr").withColumn("ptr", undotted(last_item("ptr")))
-    addressed = latest_answers(log, "A").withColumn("_reverse", reverse_name(first_item("records")))
-    return join_hot_keys(addressed, pointers, "_reverse").drop("_reverse")
+def _with_pointers(answers: DataFrame) -> DataFrame:
+    """Give each A answer the ``ptr`` of its first address, in place of the PTR answers themselves."""
+    pointers = answers.where("qtype = 'PTR'").select("qname", undotted(last_item("records"))).toDF("_reverse", "ptr")
+    addressed = answers.where("qtype = 'A'").withColumn("_reverse", reverse_name(first_item("records")))
+    others = answers.where("qtype NOT IN ('A', 'PTR')")
+    return join_hot_keys(addressed, pointers, "_reverse").drop("_reverse").unionByName(others, allowMissingColumns=True)
 
 
 def _detailed_answers(log: DataFrame, suffixes: SuffixRules, qtypes: set[str], with_pointers: bool) -> DataFrame:
@@ -145,14 +147,14 @@ def _detailed_answers(log: DataFrame, suffixes: SuffixRules, qtypes: set[str], w
 
     Such details are joined here, once and to narrow rows, rather than to the wide row for each role.
     """
-    parts = [_address_answers(log)] if with_pointers else []
-    plain_types = qtypes - {"A"} if with_pointers else qtypes
-    if plain_types:
-        answers = latest_answers(log, *sorted(plain_types))
-        if "MX" in plain_types:
-            answers = suffixes.split(answers, F.when(F.col("qtype") == "MX", record_host(first_item("records"))))
-        parts.append(answers)
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    if with_pointers:
+        # Stored, because the answers are joined with each other and the log should be reduced only once.
+        answers = _with_pointers(materialize(latest_answers(log, "PTR", *sorted(qtypes)), "answers"))
+    else:
+        answers = latest_answers(log, *sorted(qtypes))
+    if "MX" not in qtypes:
+        return answers
+    return suffixes.split(answers, F.when(F.col("qtype") == "MX", record_host(first_item("records"))))
 
 
 def resolve_columns(
@@ -206,21 +208,20 @@ def profile_feed_rows(
 
 
 def log_about(log: DataFrame, feed: DataFrame) -> DataFrame:
-    """A part of the log that is enough to profile the feed.
+    """The part of the log that the feed's profiles need, picked out before anything is grouped.
 
-    If the feed is small enough to broadcast, the questions about other domains stay out of all shuffles.
-    Otherwise picking them out would cost a shuffle itself, and the log is returned whole.
+    That is the records of the questions about its names, and those of the reverse names of the addresses found.
     """
-    if not is_small(feed):
-        return log
     prefixes = "|".join(sorted({re.escape(role.prefix) for role in ROLES.values() if role.prefix}))
 
     def without_prefixes(name: str) -> Column:
         return F.regexp_replace(name, rf"\A(?:{prefixes})++", "")
 
-    wanted = F.broadcast(distinct_names(feed).select(without_prefixes("domain").alias("wanted")))
-    forward = log.where("qtype != 'PTR'").join(wanted, without_prefixes("qname") == F.col("wanted"), "left_semi")
-    return forward.unionByName(log.where("qtype = 'PTR'"))
+    wanted = materialize(distinct_names(feed).select(without_prefixes("domain").alias("_about")), "names")
+    keyed = record_rows(log).where("qtype != 'PTR'").withColumn("_about", without_prefixes("qname"))
+    forward = materialize(join_hot_keys(keyed, wanted, "_about", how="left_semi").drop("_about"), "records")
+    reverse = materialize(record_rows(forward, "A").select(reverse_name("rdata").alias("qname")).distinct(), "reverse")
+    return forward.unionByName(join_hot_keys(record_rows(log, "PTR"), reverse, "qname", how="left_semi"))
 
 
 def unify_layouts(profiles: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Crawling home pages, and archiving, summarising and translating what came back."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from zonesift.operators import pages
 from zonesift.operators.language import build_language_profiles
 from zonesift.operators.network import Fetcher, Pace, Translator, fetch_urls, home_page_requests, translate_texts
 from zonesift.plans.batches import in_batches
-from zonesift.schemas import HTTP_RESPONSES, PAGE_SUMMARIES, RAW_PAGES, TRANSLATIONS, extended
+from zonesift.schemas import DAILY_SUMMARIES, HTTP_RESPONSES, PAGE_SUMMARIES, RAW_PAGES, TRANSLATIONS, extended
 from zonesift.sources.parquet import AppendOnlyTable
-from zonesift.sources.scratch import materialize
+from zonesift.sources.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -22,18 +23,19 @@ REQUESTS_PER_BATCH = 100_000
 REQUEST_PACE = Pace.of(REQUESTS_PER_SECOND)
 
 
-def _monthly_table(spark: SparkSession, path: str, schema: StructType) -> AppendOnlyTable:
-    return AppendOnlyTable(spark, path, extended(schema, "month:date"), ["fetch_id"], "month")
+def _monthly_table(spark: SparkSession, path: str, schema: StructType, stamp: str) -> AppendOnlyTable:
+    # An id may be a hash, which two of billions of fetches can share.
+    return AppendOnlyTable(spark, path, extended(schema, "month:date"), ["fetch_id", "domain", stamp], "month")
 
 
 def raw_page_archive(spark: SparkSession, path: str) -> AppendOnlyTable:
     """The raw pages, one per fetch, partitioned by the ``month`` of the fetch."""
-    return _monthly_table(spark, path, RAW_PAGES)
+    return _monthly_table(spark, path, RAW_PAGES, "date")
 
 
 def summary_table(spark: SparkSession, path: str) -> AppendOnlyTable:
     """The page summaries, one per fetch, partitioned by the ``month`` of the fetch."""
-    return _monthly_table(spark, path, PAGE_SUMMARIES)
+    return _monthly_table(spark, path, PAGE_SUMMARIES, "refresh_date")
 
 
 def fetch_and_store(
@@ -110,3 +112,30 @@ def translate_backlog(
         saved = replies.append(translate_texts(batch, translator, Pace.of(requests_per_second)))
         logger.info("stored %d replies in %s", saved, translations)
     return replies.read()
+
+
+def crawl_to_summaries(
+    feed: DataFrame,
+    summaries: str,
+    day: date,
+    fetcher: Fetcher,
+    translator: Translator,
+    requests_per_second: float | None = REQUESTS_PER_SECOND,
+    batch_size: int = REQUESTS_PER_BATCH,
+) -> DataFrame:
+    """Fetch, summarise and translate the home page of every domain in the feed, storing one summary each per day.
+
+    Bodies are read as they arrive and never stored. A restart fetches only the domains that have no summary of
+    that day yet. Returns the summaries of all days.
+    """
+    table = AppendOnlyTable(feed.sparkSession, summaries, DAILY_SUMMARIES, ["domain", "refresh_date"], "refresh_date")
+    dated, pace = {"refresh_date": F.lit(day)}, Pace.of(requests_per_second)
+    for batch in in_batches(table.unseen(home_page_requests(feed).withColumns(dated)), "domain", batch_size):
+        with scratch_scope():
+            fetches = fetch_urls(batch.drop(*dated), fetcher, pace).withColumn("fetch_id", F.lit(None))
+            described = materialize(pages.describe_fetches(fetches).drop("fetch_id").withColumns(dated), "described")
+            fetched, failed = described.where("text IS NOT NULL"), described.where("text IS NULL")
+            replies = materialize(translate_texts(fetched.select("text").distinct(), translator, pace), "replies")
+            saved = table.append(pages.with_translation(fetched, replies).unionByName(failed, allowMissingColumns=True))
+        logger.info("saved %d page summaries in %s", saved, summaries)
+    return table.read()

@@ -1,13 +1,14 @@
 """Compact digests of large tables, stored so that others can use them without those tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zonesift.operators.feed import distinct_names
 from zonesift.operators.language import build_language_profiles
 from zonesift.operators.lookups import threat_domains
 from zonesift.operators.screen import apply_screen, build_screen
 from zonesift.operators.suffixes import SuffixRules
-from zonesift.reports.sketches import daily_name_summaries
+from zonesift.reports.sketches import daily_name_summaries, united_summaries
 from zonesift.sources.parquet import read_if_stored, replace_partitions, write_parquet
 from zonesift.sources.scratch import materialize_and_count
 
@@ -28,8 +29,12 @@ def store_language_profiles(translations: DataFrame, output: str) -> DataFrame:
     return write_parquet(build_language_profiles(translations), output)
 
 
-def store_name_summaries(answers: DataFrame, output: str) -> DataFrame:
-    """Store a sketch of the names answered on each day in the log, keeping the other days. Returns all days."""
-    summaries = daily_name_summaries(answers)
-    replace_partitions(summaries, output, ["scan_day"])
-    return read_if_stored(answers.sparkSession, output, summaries.schema)
+def store_name_summaries(answers: DataFrame, output: str, load: str | None = None) -> DataFrame:
+    """Add a sketch of the names answered on each day of a log to the stored ones. Returns one summary per day.
+
+    Logs that share a day add up, and the same rows loaded again change nothing. Give a log that is still growing a
+    ``load`` name: it then replaces what was stored under that name for its days.
+    """
+    summaries = daily_name_summaries(answers).withColumn("load", F.lit(load) if load else F.col("load"))
+    replace_partitions(summaries, output, ["scan_day", "load"])
+    return united_summaries(read_if_stored(answers.sparkSession, output, summaries.schema))

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonesift.functions.names import normal_name
+from zonesift.functions.times import day_of
 from zonesift.operators.dedup import PROFILE_RECENCY, latest_per_key
 from zonesift.operators.enrichment import flag_listed
 from zonesift.operators.feed import named_rows, parse_feed
-from zonesift.schemas import FEED_FOR_SCANNING, PROFILE, conform, extended
+from zonesift.schemas import FEED_FOR_SCANNING, PROFILE, conform, extended, schema_of
 from zonesift.sources.keyed_table import KeyedTable
+from zonesift.sources.scratch import materialize
 
 MERGED_FEED = extended(FEED_FOR_SCANNING, "feed_date line_id is_update:boolean")
 MAIN_PROFILES = extended(PROFILE, "profile_id is_update:boolean")
@@ -57,9 +60,57 @@ def merge_daily_feed(lines: DataFrame, table: str) -> DataFrame:
     return _merge(stored, base, updates, ("feed_date", "is_update", "line_id")).drop("line_id")
 
 
+def profile_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The main profile table, or its archive."""
+    return KeyedTable(spark, path, MAIN_PROFILES, ["domain"])
+
+
 def merge_daily_profiles(main: DataFrame, daily: DataFrame, table: str) -> DataFrame:
     """Merge any number of daily profile shards into the main profile table, where only a newer scan wins.
 
     ``main`` holds the scans that the table starts from. Returns the table with what happened to each domain.
     """
-    return _merge(KeyedTable(main.sparkSession, table, MAIN_PROFILES, ["domain"]), main, daily, PROFILE_RECENCY)
+    return _merge(profile_table(main.sparkSession, table), main, daily, PROFILE_RECENCY)
+
+
+def _listing_states(profiles: DataFrame, lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """Add the day on which each domain was ``last_listed``, and its ``state`` against the latest full dump."""
+    listings = parse_feed(lines, schema_of("domain"), ["feed_date"]).unionByName(feed.select("feed_date", "domain"))
+    names = named_rows(listings).groupBy(F.expr("domain AS name")).agg(F.max("feed_date").alias("last_listed"))
+    dump_day = F.lit(lines.where("kind = 'full'").agg(F.max("feed_date")).first()[0]).cast("date")
+    state = (
+        F.when(dump_day.isNull() | (F.col("last_listed") >= dump_day), "listed")
+        .when(day_of("refresh_date") >= dump_day, "scanned")
+        .otherwise("retired")
+    )
+    listed = profiles.withColumn("name", normal_name("domain")).join(names, "name", "left")
+    return listed.withColumn("state", state).drop("name")
+
+
+def retire_dropped_domains(lines: DataFrame, feed: DataFrame, table: str, archive: str) -> DataFrame:
+    """Move the domains that have left the feed from the main profile table to an archive, and back if they return.
+
+    A domain has left if neither the feed ``lines`` nor the parsed ``feed`` list it, and no scan has seen it, since
+    the day of the latest full dump. Only moved rows are written, each to its new table before it leaves the old, so
+    a stop loses none and the next run settles them. Returns the domains of both tables with their states.
+    """
+    main, retired = profile_table(lines.sparkSession, table), profile_table(lines.sparkSession, archive)
+
+    def places(stored: KeyedTable) -> DataFrame:
+        return stored.read().select("domain", "refresh_date", F.lit(stored is retired).alias("archived"))
+
+    whereabouts = ("max(refresh_date) AS refresh_date", "NOT min(archived) AS in_main", "max(archived) AS in_archive")
+    known = places(main).union(places(retired)).groupBy("domain").agg(*map(F.expr, whereabouts))
+    states = materialize(_listing_states(known, lines, feed), "states")
+
+    for source, target, due in (
+        (main, retired, "in_main AND state = 'retired'"),
+        (retired, main, "in_archive AND state != 'retired'"),
+    ):
+        moving = states.where(due).select("domain")
+        if not moving.isEmpty():
+            target.upsert(target.newer(source.read_for(moving), PROFILE_RECENCY))
+            source.upsert(moving.limit(0), replacing=moving)
+
+    stored = main.read().union(retired.read()).select("domain", "profile_id", "refresh_date")
+    return stored.join(states.select("domain", "last_listed", "state"), "domain")

@@ -12,7 +12,7 @@ from zonesift.operators.answers import QUESTION
 from zonesift.operators.feed import distinct_names
 from zonesift.operators.network import Pace, Resolver, resolve_questions
 from zonesift.operators.profiles import LAYOUTS, profile_domains, profile_feed_rows, unify_layouts
-from zonesift.operators.questions import OPENING_ROLES, follow_up_questions, opening_questions
+from zonesift.operators.questions import OPENING_ROLES, ROLES, follow_up_questions, opening_questions
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.plans.batches import in_batches
 from zonesift.schemas import DNS_ANSWERS, DNS_PROFILES, extended
@@ -54,18 +54,24 @@ def scan_domains(
     feed: DataFrame,
     output: str,
     resolver: Resolver,
-    domains_per_second: float = DOMAINS_PER_SECOND,
+    domains_per_second: float | None = DOMAINS_PER_SECOND,
+    batch_size: int = DOMAINS_PER_BATCH,
     with_bimi: bool = False,
 ) -> DataFrame:
     """Ask DNS all that the profiles of the feed's names need: opening questions first, then their follow-ups.
 
-    A restart with the same output asks only what is missing; a new scan takes a new output. Returns the log.
+    Replies are stored for about ``batch_size`` domains at a time. A restart with the same output asks only what is
+    missing; a new scan takes a new output. Returns the log, in which ``round_no`` is 2 for a follow-up.
     """
+
+    def ask(questions: DataFrame) -> DataFrame:
+        pace = Pace.of(domains_per_second and domains_per_second * len(OPENING_ROLES))
+        return resolve_and_store(questions.select(*QUESTION), output, resolver, pace, batch_size * len(OPENING_ROLES))
+
     names = distinct_names(feed)
-    pace = Pace.of(domains_per_second * len(OPENING_ROLES))
-    log = resolve_and_store(opening_questions(names).select(*QUESTION), output, resolver, pace)
-    follow_ups = follow_up_questions(names, log, with_bimi).select(*QUESTION)
-    return resolve_and_store(follow_ups, output, resolver, pace)
+    log = ask(follow_up_questions(names, ask(opening_questions(names)), with_bimi))
+    is_opening = F.col("qtype").isin([ROLES[role].qtype for role in OPENING_ROLES])
+    return log.withColumn("round_no", F.when(is_opening, 1).otherwise(2))
 
 
 def build_profiles(

@@ -111,7 +111,7 @@ DNS_PROFILE_REFRESH_SQL = _feed_layout_sql(REFRESH, _resolved_sql(REFRESH.resolv
 
 
 def dns_profile(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The rows of ``dns_profile_clean`` as one lazy plan to build on."""
+    """The rows of ``dns_profile_clean`` without storing them, to build on."""
     tables = Tables(spark, folder)
     return profile_domains(tables.domain_feed, tables.dns_answers, tables.suffixes, as_of)
 

@@ -9,7 +9,7 @@ from zonesift.functions.addresses import address_number
 from zonesift.functions.names import host_name, last_label
 from zonesift.functions.times import day_of, days_before
 from zonesift.functions.values import computed_once, or_unknown
-from zonesift.operators.answers import record_rows
+from zonesift.operators.answers import LOOKUP, record_rows
 from zonesift.operators.feed import named_rows
 from zonesift.operators.lookups import earliest_create_dates
 from zonesift.operators.ranges import join_owner_range
@@ -39,9 +39,16 @@ def names_per_isp(log: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def daily_name_summaries(log: DataFrame) -> DataFrame:
-    """For each day, its answered rows and a sketch of the ``names`` in them."""
+    """For each day, its answered rows, a sketch of the ``names`` in them, and as ``load`` a checksum of the rows."""
     days = log.where("status = 'ok'").groupBy(day_of("asked_at").alias("scan_day"))
-    return days.agg(F.count("*").alias("log_rows"), _distinct_sketch("qname").alias("names"))
+    checksum = F.sum(F.xxhash64(*LOOKUP, "pos").cast("decimal(20)")).cast("string")
+    return days.agg(F.count("*").alias("log_rows"), _distinct_sketch("qname").alias("names"), checksum.alias("load"))
+
+
+def united_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per day, from those of several loads."""
+    days = summaries.groupBy("scan_day")
+    return days.agg(F.sum("log_rows").alias("log_rows"), F.hll_union_agg("names").alias("names"))
 
 
 def rolling_name_counts(summaries: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Ready-made services for the network stages. Any function with the same shape can take their place."""
 
+import time
 import urllib.error
 import urllib.request
 from http.client import HTTPException
@@ -8,6 +9,7 @@ from zonesift.operators.network import ServiceFailure
 
 DNS_TIMEOUT_SECONDS = 2
 HTTP_TIMEOUT_SECONDS = 5
+BODY_DEADLINE_SECONDS = 20
 
 
 def resolve_with_dnspython(question: dict) -> list[str]:
@@ -36,11 +38,21 @@ def _open(url: str):
         raise ServiceFailure(kind, str(error.reason)) from error
 
 
+def _whole_body(response) -> bytes:
+    deadline, pieces = time.monotonic() + BODY_DEADLINE_SECONDS, []
+    while piece := response.read1(1 << 16):
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"the body took more than {BODY_DEADLINE_SECONDS} seconds")
+        pieces.append(piece)
+    # A last plain read fails if the body broke off before its declared length.
+    return b"".join([*pieces, response.read()])
+
+
 def fetch_with_urllib(request: dict) -> tuple[int, str]:
     """Fetch a page, following redirects and verifying certificates. An error page counts as a page."""
     try:
         with _open(request["url"]) as response:
-            status, charset, content = response.status, response.headers.get_content_charset(), response.read()
+            status, charset, content = response.status, response.headers.get_content_charset(), _whole_body(response)
     except (OSError, HTTPException) as error:
         raise ServiceFailure("request", str(error)) from error
     try:

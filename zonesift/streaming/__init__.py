@@ -4,6 +4,6 @@ Each job takes all files that have landed since its last run, keeps its checkpoi
 its own, and returns its result so far. Late rows count, and arrival order, batch boundaries, repeated
 deliveries and restarts do not change a result.
 
-The jobs that remember every row to recognise its repeats take ``late_days``. It bounds that state, at the price
-of ignoring rows that come later still.
+So that any late row can count, jobs keep what they have seen in tables, by day or by hash bucket. A batch reads
+only the parts that it touches.
 """

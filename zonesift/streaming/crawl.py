@@ -3,60 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonesift.functions.times import moment
 from zonesift.operators import visits
 from zonesift.operators.joins import join_hot_keys
-from zonesift.schemas import DOMAIN_FEED, HTTP_RESPONSES
+from zonesift.schemas import DOMAIN_FEED, HTTP_RESPONSES, extended, schema_of
+from zonesift.sources.history import History, day_number, widened
 from zonesift.sources.keyed_table import KeyedTable
-from zonesift.sources.parquet import read_parquet, write_parquet
-from zonesift.sources.scratch import materialize_and_measure
-from zonesift.streaming.runtime import distinct_rows, read_landed, run_available
+from zonesift.sources.scratch import materialize
+from zonesift.streaming.runtime import read_landed, run_available
 
+_FETCH_OUTCOMES = schema_of("fetch_id domain fetched_at error_kind")
 
-def _of_domains_in(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    return join_hot_keys(rows, batch.select("domain").distinct(), "domain", how="left_semi")
 
-
-def track_crawl_sessions(spark: SparkSession, landing: str, folder: str, late_days: int | None = None) -> DataFrame:
+def track_crawl_sessions(spark: SparkSession, landing: str, folder: str) -> DataFrame:
     """Keep each domain's retry sessions, runs of fetches at most 30 minutes apart, and how each ended.
 
-    A late fetch can extend a stored session at either end or bridge two, so each batch is merged with the
-    stored sessions within its reach and replaces them.
+    A late fetch can extend a stored session at either end or bridge two, so the fetches that no earlier batch
+    had are merged with the stored sessions of their domains and replace them.
     """
     table = KeyedTable(spark, f"{folder}/sessions", visits.SESSIONS, ["domain", "first_at"])
+    seen = History(spark, f"{folder}/fetches", extended(_FETCH_OUTCOMES, "batch:long"), day_number("fetched_at"))
 
     def extend_sessions(batch: DataFrame, batch_id: int) -> None:
-        arrived, earliest = materialize_and_measure(batch, "fetches", F.min("fetched_at").cast("string"))
-        if earliest is None:
-            return
-        recent = table.read().where(F.col("last_at") >= moment(earliest) - F.lit(visits.SESSION_GAP))
-        in_reach = _of_domains_in(recent, arrived)
-        merged = visits.merge_sessions(in_reach.unionByName(visits.as_sessions(arrived)))
-        table.upsert(merged, replacing=in_reach, batch_id=batch_id)
-
-    landed = read_landed(spark, landing, HTTP_RESPONSES).where("domain IS NOT NULL")
-    fetches = landed.select("fetch_id", "domain", "fetched_at", "error_kind")
-    run_available(distinct_rows(fetches, ["fetch_id"], "fetched_at", late_days), folder, extend_sessions)
+        if days := seen.add(batch.withColumn("batch", F.lit(batch_id))):
+            sightings = seen.read(days).groupBy(*_FETCH_OUTCOMES.names).agg(F.min("batch").alias("first_batch"))
+            arrived = materialize(sightings.where(F.col("first_batch") == batch_id), "fetches")
+            in_reach = table.read_for(arrived.select("domain")).where(day_number("last_at") >= min(days) - 1)
+            merged = visits.merge_sessions(in_reach.unionByName(visits.as_sessions(arrived)))
+            table.upsert(merged, replacing=in_reach, batch_id=batch_id)
+
+    run_available(read_landed(spark, landing, _FETCH_OUTCOMES).where("domain IS NOT NULL"), folder, extend_sessions)
     return table.read().drop("last_fetch_id")
 
 
 def track_feed_to_fetch(spark: SparkSession, feed_landing: str, fetch_landing: str, folder: str) -> DataFrame:
     """Keep, for each feed row, whether and how soon its domain was crawled within two days of landing.
 
-    Either side may come first or late. The events are kept, and each batch matches the rows anew that share a
-    name with it and are near enough in time.
+    Either side may come first or late. The events are kept by day, and each batch matches the rows anew that
+    share a name with it and are near enough in time.
     """
-    table = KeyedTable(spark, f"{folder}/matches", visits.CRAWLED_ROWS, ["row_id"])
-
-    def update_matches(batch: DataFrame, batch_id: int) -> None:
-        arrived = write_parquet(batch.distinct(), f"{folder}/events/batch={batch_id}")
-        earliest = arrived.agg(F.min("at")).first()[0]
-        if earliest is None:
-            return
-        events = read_parquet(spark, f"{folder}/events", batch.schema)
-        recent = events.where(F.col("at") >= moment(earliest - visits.CRAWL_DEADLINE))
-        table.upsert(visits.match_fetches(_of_domains_in(recent, arrived)))
-
     feed, fetches = read_landed(spark, feed_landing, DOMAIN_FEED), read_landed(spark, fetch_landing, HTTP_RESPONSES)
-    run_available(visits.crawl_events(feed, fetches), folder, update_matches)
+    events, reach = visits.crawl_events(feed, fetches), visits.CRAWL_DEADLINE.days
+    table = KeyedTable(spark, f"{folder}/matches", visits.CRAWLED_ROWS, ["domain", "row_id"])
+    kept = History(spark, f"{folder}/events", events.schema, day_number("at"))
+
+    def update_matches(batch: DataFrame, _batch_id: int) -> None:
+        if days := kept.add(batch):
+            may_change = F.isnull("row_id") | kept.part.isin(widened(days, reach, 0))
+            near = kept.read(widened(days, reach, reach)).where(may_change)
+            domains = materialize(batch.select("domain").distinct(), "domains")
+            table.upsert(visits.match_fetches(join_hot_keys(near, domains, "domain", how="left_semi")))
+
+    run_available(events, folder, update_matches)
     return table.read()

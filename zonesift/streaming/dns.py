@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonesift.operators.answers import LOOKUP, QUESTION, record_changes, record_rows
+from zonesift.operators.answers import QUESTION, record_changes, record_rows
 from zonesift.operators.joins import join_hot_keys
 from zonesift.schemas import DNS_ANSWERS, schema_of
+from zonesift.sources.history import History, day_number
 from zonesift.sources.keyed_table import KeyedTable
-from zonesift.sources.parquet import read_parquet, write_parquet
-from zonesift.streaming.runtime import EVENT_DAY, distinct_rows, read_landed, run_available
+from zonesift.sources.scratch import materialize
+from zonesift.streaming.runtime import read_landed, run_available
 
 _OUTCOMES = {
     "lookups": "true",
@@ -18,19 +19,27 @@ _OUTCOMES = {
 }
 HOURLY_HEALTH = schema_of("window_start:timestamp qtype lookups:long answered:long negative:long failed:long")
 RECORD_CHANGES = schema_of("lookup_id qname qtype asked_at old_value new_value")
+_LOOKUP_OUTCOMES = schema_of("lookup_id qtype status asked_at")
+_RECORDS = schema_of("lookup_id qname qtype asked_at rdata")
 
 WATCHED_TYPES = ("A", "NS", "MX")
 
 
-def watch_failures(spark: SparkSession, landing: str, folder: str, late_days: int | None = None) -> DataFrame:
-    """Count lookups by outcome for each hour and record type. A lookup counts once however many rows it has."""
+def watch_failures(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+    """Count lookups by outcome for each hour and record type. A lookup counts once however many rows it has.
+
+    The lookups are kept by day, and each batch counts the days that it touches anew.
+    """
     health = KeyedTable(spark, f"{folder}/health", HOURLY_HEALTH, ["window_start", "qtype"])
-    log = read_landed(spark, landing, DNS_ANSWERS).select("lookup_id", "qtype", "status", "asked_at")
-    lookups = distinct_rows(log, ["lookup_id"], "asked_at", late_days)
-    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _OUTCOMES.items())
-    hours = lookups.groupBy(EVENT_DAY, F.window("asked_at", "1 hour"), "qtype").agg(*counts)
-    updates = hours.withColumn("window_start", F.col("window.start"))
-    run_available(updates, folder, lambda batch, _batch_id: health.upsert(batch))
+    seen = History(spark, f"{folder}/lookups", _LOOKUP_OUTCOMES, day_number("asked_at"))
+
+    def recount(batch: DataFrame, _batch_id: int) -> None:
+        if days := seen.add(batch):
+            hours = seen.read(days).distinct().groupBy(F.window("asked_at", "1 hour"), "qtype")
+            counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _OUTCOMES.items())
+            health.upsert(hours.agg(*counts).withColumn("window_start", F.col("window.start")))
+
+    run_available(read_landed(spark, landing, _LOOKUP_OUTCOMES), folder, recount)
     return health.read().withColumn("failure_rate", F.expr("failed / lookups"))
 
 
@@ -40,16 +49,15 @@ def track_record_changes(spark: SparkSession, landing: str, folder: str) -> Data
     A late row can add a change, alter one or take one back. So the records are kept, and each batch derives
     the changes of the questions that it touches anew.
     """
-    changes = KeyedTable(spark, f"{folder}/changes", RECORD_CHANGES, ["lookup_id"])
+    changes = KeyedTable(spark, f"{folder}/changes", RECORD_CHANGES, [*QUESTION, "lookup_id"])
+    kept = History(spark, f"{folder}/records", _RECORDS, changes.bucket())
 
-    def update_changes(batch: DataFrame, batch_id: int) -> None:
-        arrived = write_parquet(batch.distinct(), f"{folder}/records/batch={batch_id}")
-        touched = arrived.select(*QUESTION).distinct()
-        kept = read_parquet(spark, f"{folder}/records", batch.schema)
-        history = join_hot_keys(kept, touched, *QUESTION, how="left_semi")
-        outdated = join_hot_keys(changes.read(), touched, *QUESTION, how="left_semi")
-        changes.upsert(record_changes(history), replacing=outdated)
+    def update_changes(batch: DataFrame, _batch_id: int) -> None:
+        if buckets := kept.add(batch):
+            touched = materialize(batch.select(*QUESTION).distinct(), "questions")
+            history = join_hot_keys(kept.read(buckets), touched, *QUESTION, how="left_semi")
+            changes.upsert(record_changes(history), replacing=changes.read_for(touched))
 
     records = record_rows(read_landed(spark, landing, DNS_ANSWERS), *WATCHED_TYPES)
-    run_available(records.select(*LOOKUP, "rdata"), folder, update_changes)
+    run_available(records.select(*_RECORDS.names), folder, update_changes)
     return changes.read()

@@ -10,17 +10,20 @@ from zonesift.functions.flags import is_new_domain
 from zonesift.functions.names import name_servers
 from zonesift.functions.times import moment
 from zonesift.operators.enrichment import join_create_date
-from zonesift.operators.feed import named_rows, parse_feed
+from zonesift.operators.feed import named_rows, parse_feed, with_normal_name
 from zonesift.operators.joins import join_hot_keys
 from zonesift.operators.lookups import THREAT_LISTS
+from zonesift.operators.network import Resolver
 from zonesift.operators.profiles import DAILY, log_about, profile_feed_rows
 from zonesift.operators.suffixes import SuffixRules
+from zonesift.plans.scan import DOMAINS_PER_BATCH, DOMAINS_PER_SECOND, scan_domains
 from zonesift.schemas import DAILY_PROFILE, DOMAIN_FEED, conform, schema_of
-from zonesift.sources.feed_files import read_text_lines
+from zonesift.sources.feed_files import DAY_FOLDER, read_text_lines
+from zonesift.sources.history import History, day_number, widened
 from zonesift.sources.keyed_table import KeyedTable
-from zonesift.sources.parquet import AppendOnlyTable
+from zonesift.sources.parquet import AppendOnlyTable, read_if_stored, replace_partitions
 from zonesift.sources.scratch import materialize
-from zonesift.streaming.runtime import EVENT_DAY, distinct_rows, land, read_landed, run_available
+from zonesift.streaming.runtime import land, landed_files, read_landed, run_available
 
 DATED_PROFILES = StructType([*schema_of("row_id feed_date"), *DAILY_PROFILE])
 REGISTER = schema_of("domain first_feed_date:date last_feed_date:date days_listed:int create_date")
@@ -29,6 +32,9 @@ SERVER_COUNTS = schema_of("name_server window_start:date domains:long")
 
 BURST_WINDOW_DAYS = 3
 
+# An id may be a hash, which two of billions of rows can share.
+_FEED_ROW_KEY = ["row_id", "feed_date", "domain"]
+
 
 def land_daily_feed(spark: SparkSession, files: str, landing: str, day: date, landed_at: datetime) -> None:
     """Deliver the valid lines of a day's feed files to the streams, as one drop that appears all at once.
@@ -49,10 +55,11 @@ def profile_daily_drops(
 
     A profile is stamped with the time its row landed. Returns the whole store.
     """
-    store = AppendOnlyTable(spark, f"{folder}/profiles", DATED_PROFILES, ["row_id"], "feed_date")
+    store = AppendOnlyTable(spark, f"{folder}/profiles", DATED_PROFILES, _FEED_ROW_KEY, "feed_date")
 
     def append_profiles(batch: DataFrame, _batch_id: int) -> None:
-        rows = materialize(store.unseen(batch), "drop")
+        unseen = store.unseen(with_normal_name(batch.withColumn("spelling", F.col("domain"))))
+        rows = materialize(unseen.drop("domain").withColumnRenamed("spelling", "domain"), "drop")
         log = log_about(answers, rows)
         store.append(profile_feed_rows(rows, log, suffixes, DAILY, F.col("landed_at"), ["row_id", "feed_date"]))
 
@@ -61,6 +68,39 @@ def profile_daily_drops(
     return store.read()
 
 
+def scan_daily_files(
+    spark: SparkSession,
+    landing: str,
+    suffixes: SuffixRules,
+    folder: str,
+    resolver: Resolver,
+    domains_per_second: float | None = DOMAINS_PER_SECOND,
+    batch_size: int = DOMAINS_PER_BATCH,
+) -> DataFrame:
+    """Run the daily job end to end: store each new feed file's rows, scan their names, and store their profiles.
+
+    The text files land in ``feed_date=...`` folders and are known by their paths, so one that is delivered again
+    adds nothing. ``folder`` gets ``feed`` and ``profiles``, both by day, and the ``answers`` of each scan, which a
+    restart reuses. Returns all profiles: one per valid line, stamped with its day.
+    """
+
+    def store(rows: DataFrame, table: str, batch_id: int) -> None:
+        replace_partitions(rows.withColumn("batch", F.lit(batch_id)), f"{folder}/{table}", ["feed_date", "batch"])
+
+    def load_and_scan(lines: DataFrame, batch_id: int) -> None:
+        rows = materialize(parse_feed(lines, keep=["feed_date"]), "rows")
+        store(rows, "feed", batch_id)
+        log = scan_domains(rows, f"{folder}/answers/batch={batch_id}", resolver, domains_per_second, batch_size)
+        midnight = F.col("feed_date").cast("timestamp_ntz")
+        store(profile_feed_rows(rows, log, suffixes, DAILY, midnight, ["feed_date"]), "profiles", batch_id)
+
+    named_day = F.nullif(F.regexp_extract("_metadata.file_path", DAY_FOLDER, 1), F.lit(""))
+    day = F.coalesce(named_day, F.raise_error("a feed file lies in no feed_date=... folder")).cast("date")
+    lines = landed_files(spark).text(landing).select(F.col("value").alias("line"), day.alias("feed_date"))
+    run_available(lines, folder, load_and_scan)
+    return read_if_stored(spark, f"{folder}/profiles", DATED_PROFILES).drop("row_id")
+
+
 def register_first_seen(
     spark: SparkSession, landing: str, create_dates: DataFrame, folder: str, as_of: date
 ) -> DataFrame:
@@ -89,7 +129,7 @@ def alert_on_threats(
     spark: SparkSession, landing: str, domain_lists: DataFrame, suffixes: SuffixRules, folder: str
 ) -> DataFrame:
     """Append one alert per feed row and threat list that names the row's domain or hosts under it."""
-    alerts = AppendOnlyTable(spark, f"{folder}/alerts", ALERTS, ["row_id", "list_name"])
+    alerts = AppendOnlyTable(spark, f"{folder}/alerts", ALERTS, [*_FEED_ROW_KEY, "list_name"])
     hosts = named_rows(domain_lists.where(F.col("list_name").isin(*THREAT_LISTS)))
     hosts = suffixes.split(hosts.selectExpr("list_name", "domain AS host").distinct(), "host", domain="domain")
     listed = hosts.where("domain != ''").groupBy("list_name", "domain").agg(
@@ -105,12 +145,7 @@ def alert_on_threats(
 
 
 def detect_name_server_bursts(
-    spark: SparkSession,
-    landing: str,
-    folder: str,
-    min_domains: int = 5,
-    min_growth: float = 3,
-    late_days: int | None = None,
+    spark: SparkSession, landing: str, folder: str, min_domains: int = 5, min_growth: float = 3
 ) -> DataFrame:
     """Count each name server's distinct domains in sliding three-day windows, and return the bursts.
 
@@ -121,11 +156,16 @@ def detect_name_server_bursts(
     served = named_rows(read_landed(spark, landing, DOMAIN_FEED)).select(
         F.explode(name_servers("ns")).alias("name_server"), "domain", "feed_date"
     )
-    starts = F.explode(F.array(*(F.date_sub("feed_date", days) for days in range(BURST_WINDOW_DAYS))))
-    windowed = served.select("name_server", starts.alias("window_start"), "domain")
-    members = distinct_rows(windowed, windowed.columns, F.date_add("window_start", BURST_WINDOW_DAYS - 1), late_days)
-    updates = members.groupBy(EVENT_DAY, *counts.keys).agg(F.count("*").alias("domains"))
-    run_available(updates, folder, lambda batch, _batch_id: counts.upsert(batch))
+    seen, reach = History(spark, f"{folder}/served", served.schema, day_number("feed_date")), BURST_WINDOW_DAYS - 1
+
+    def recount(batch: DataFrame, _batch_id: int) -> None:
+        if days := seen.add(batch):
+            starts = F.explode(F.array(*(F.date_sub("feed_date", back) for back in range(BURST_WINDOW_DAYS))))
+            windowed = seen.read(widened(days, reach, reach)).withColumn("window_start", starts)
+            touched = windowed.where(day_number("window_start").isin(widened(days, reach, 0)))
+            counts.upsert(touched.groupBy(*counts.keys).agg(F.count_distinct("domain").alias("domains")))
+
+    run_available(served, folder, recount)
 
     by_day = Window.partitionBy("name_server").orderBy(F.unix_date("window_start"))
     before = F.sum("domains").over(by_day.rangeBetween(-BURST_WINDOW_DAYS, -BURST_WINDOW_DAYS))

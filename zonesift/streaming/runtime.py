@@ -1,23 +1,18 @@
-"""What all streaming jobs share: landing folders, removal of repeats, and running to the end of the input."""
+"""What all streaming jobs share: landing folders, and running to the end of the input."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from zonesift.functions.times import day_of
-from zonesift.functions.values import ColumnOrName
 from zonesift.sources.files import rename
+from zonesift.sources.scratch import scratch_scope
 
 BATCH_BYTES = 64 << 30
 
-# The column by which state expires.
-EVENT_DAY = "event_day"
-
 # State can far outgrow the heap, so it is kept on disk. Not counting its rows saves a read for every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,7 +20,6 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_SECONDS_PER_DAY = 24 * 60 * 60
 
 
 def land(rows: DataFrame, landing: str, label: str) -> None:
@@ -35,38 +29,19 @@ def land(rows: DataFrame, landing: str, label: str) -> None:
     rename(rows.sparkSession, f"{landing}/_{drop}", f"{landing}/{drop}")
 
 
+def landed_files(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of the files anywhere under a landing folder, which takes each path once."""
+    # A renamed file keeps its old modification time, and by default Spark ignores those over a week behind.
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def read_landed(spark: SparkSession, landing: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The ``.parquet`` files anywhere under a landing folder, as a stream.
 
     Names that start with ``_`` or ``.`` and files with another ending are still on their way, and are left
     alone until they are renamed.
     """
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet", "maxBytesPerTrigger": batch_bytes}
-    # A renamed file keeps its old modification time, and by default Spark ignores those over a week behind.
-    return spark.readStream.schema(schema).options(**options, maxFileAge="36500d").parquet(landing)
-
-
-def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-        yield from rows.aggregate([]).to_batches()
-
-
-def distinct_rows(stream: DataFrame, keys: Sequence[str], stamp: ColumnOrName, late_days: int | None) -> DataFrame:
-    """One row for each key of a stream, across batches and restarts. Rows that share a key must be copies.
-
-    Adds ``EVENT_DAY``, the day of ``stamp``. With ``late_days``, a day is closed once the stream has moved more
-    than that many days past it: its state is dropped, here and in any aggregation by that column, and so are
-    its further rows. With None, every late row counts and state is kept for good.
-
-    Streaming deduplication shuffles every copy of a row to one task, so copies are first thinned out where
-    they are read.
-    """
-    midnight = F.timestamp_seconds(F.unix_date(day_of(stamp)).cast("long") * _SECONDS_PER_DAY)
-    thinned = stream.mapInArrow(_distinct_in_batches, stream.schema).withColumn(EVENT_DAY, midnight)
-    if late_days is not None:
-        thinned = thinned.withWatermark(EVENT_DAY, f"{late_days + 1} days")
-    return thinned.dropDuplicates([*keys, EVENT_DAY])
+    return landed_files(spark, batch_bytes).schema(schema).option("pathGlobFilter", "*.parquet").parquet(landing)
 
 
 @contextmanager
@@ -86,8 +61,9 @@ def run_available(stream: DataFrame, folder: str, handle: Callable[[DataFrame, i
     """Hand each batch of new or updated rows to ``handle`` until all landed files are done. Raises on failure.
 
     After a stop the last batch may be handed over again, so ``handle`` must be safe to repeat.
+    Its scratch tables last for one batch.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode("update").foreachBatch(scratch_scope()(handle)).trigger(availableNow=True)
     with _by_default(stream.sparkSession, _STATE_DEFAULTS):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     query.awaitTermination()
