@@ -59,6 +59,11 @@ def test_only_the_article_is_left(layout):
     assert main_text(page).split("\n") == [HEADLINE, *PARAGRAPHS]
 
 
+def test_an_article_without_a_headline_is_found_by_its_name_inside_a_wrapping_form():
+    page = f"<form><nav>{MENU}</nav><div class=story>{BODY}</div><div class=x><p>{line(7, 120)}</p></div></form>"
+    assert main_text(page).split("\n") == PARAGRAPHS
+
+
 def test_smoothing_keeps_what_stands_between_the_paragraphs():
     between = """<h2 id=related-work>Related work</h2><ul><li>one<li>two</ul><blockquote><p>quoted</blockquote>
         <table><tr><th>a<td>1</table><div class=code><pre>x  <span class=comment># y</span></pre></div>"""

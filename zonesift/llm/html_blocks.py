@@ -12,6 +12,7 @@ PROSE = HEADINGS | set("blockquote caption dd dl dt figcaption figure li ol p pr
 _GROUPS = set("address article aside center details dialog div fieldset footer form header hgroup main menu".split())
 _BLOCKS = PROSE | _GROUPS | {"nav", "section", "summary", "td"}
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
+_CONTROLS = set("audio button canvas datalist label object select svg template video".split())
 _WHOLE_PAGE = {"html", "head", "body"}
 _ENDED_BY = {
     "p": _BLOCKS,
@@ -24,11 +25,11 @@ _ENDED_BY = {
 
 # Tags, and words in a class, id or role, by which a page marks what is not its article.
 FURNITURE = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs button
-    comment comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer form
-    gdpr header hidden login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply search select share sharing sidebar signup social sponsor sponsored subscribe svg template
-    toolbar topbar widget""".split()
+    """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer form gdpr header
+    hidden login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
+    replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -125,7 +126,8 @@ class Page:
         elif tag not in _EMPTY and tag not in _WHOLE_PAGE and (tag == "a" or not attributes.endswith("/")):
             _, element, in_link, muted = self._stack[-1]
             is_link, in_code = tag == "a" and "href" in attributes.lower(), self._open_tags["pre"] > 0
-            mutes = not in_code and not FURNITURE.isdisjoint([*tag.split("-"), *_names(tag, attributes)])
+            names = {*tag.split("-"), *_names(tag, attributes)}
+            mutes = tag in _CONTROLS or not in_code and not names.isdisjoint(FURNITURE)
             # Mere formatting is not tracked, unless its end tag could be taken for that of an outer element.
             if is_link or mutes or self._open_tags[tag]:
                 self._push(_Open(tag, element, in_link or is_link, muted or mutes))

@@ -7,7 +7,8 @@ the paths that come near the page's best are kept. Every page is judged by itsel
 """
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؛؟।]")
 
 # How much more a path counts for each landmark that it lies in: an article, the main part, the box of a headline.
 _LANDMARK_WEIGHT = 3
+# Words by which a page without such landmarks names its main part.
+_CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 # The share of a score that passes a grouping element, and the share that reaches bare text in one.
 _THROUGH_GROUP, _TO_BARE_TEXT = 0.6, 0.5
 # The share of its own score in the smoothed score of a path.
@@ -61,33 +64,48 @@ class _Path:
         return ((self.length - self.linked) * (self.punctuation + 1)) ** 0.5 / (self.blocks * len(self.boxes)) ** 0.25
 
 
-def _boxes_and_wrappers(page: Page) -> tuple[list[int], set[int]]:
-    """Each element's nearest box, itself included; and the elements around the article, whatever their names."""
-    blocks, lengths = [0] * len(page.elements), [0] * len(page.elements)
-    holds_main = [tag == "main" for tag, _, _ in page.elements]
-    holds_headline = [tag == "h1" for tag, _, _ in page.elements]
-    for text, linked, element in page.blocks:
-        blocks[element] += 1
-        lengths[element] += 0 if holds_headline[element] else len(text) - linked
-    for number in range(len(page.elements) - 1, 0, -1):
-        parent = page.elements[number].parent
-        blocks[parent] += blocks[number]
-        lengths[parent] += lengths[number]
-        holds_main[parent] |= holds_main[number]
-        holds_headline[parent] |= holds_headline[number]
-
-    boxes, wrappers = [0], set()
+def _with_all_below(page: Page, values: Iterable[int]) -> list[int]:
+    """For each element, the sum of the values of itself and of all elements within it."""
+    sums = [*values]
+    for number in range(len(sums) - 1, 0, -1):
+        sums[page.elements[number].parent] += sums[number]
+    return sums
+
+
+def _nearest_boxes(page: Page) -> list[int]:
+    """For each element the nearest box, which may be itself."""
+    held, boxes = Counter(block.element for block in page.blocks), [0]
+    blocks = _with_all_below(page, (held[number] for number in range(len(page.elements))))
     for number, (tag, _, parent) in enumerate(page.elements[1:], 1):
         is_box = tag in ("article", "main") or blocks[number] > 1 and tag not in PROSE and tag != "header"
         boxes.append(number if is_box else boxes[parent])
-        if holds_main[number] or holds_headline[number] and tag != "header" and 2 * lengths[number] > lengths[0]:
-            wrappers.add(number)
-    return boxes, wrappers
+    return boxes
+
+
+def _wrappers(page: Page) -> set[int]:
+    """The elements that lie around the article, whatever they are named.
+
+    Such an element holds the main part, or a headline and most of the text, or furniture and nearly all of the text.
+    """
+    lengths = [0] * len(page.elements)
+    for text, linked, element in page.blocks:
+        lengths[element] += 0 if page.elements[element].tag == "h1" else len(text) - linked
+    lengths = _with_all_below(page, lengths)
+    mains = _with_all_below(page, (tag == "main" for tag, _, _ in page.elements))
+    headlines = _with_all_below(page, (tag == "h1" for tag, _, _ in page.elements))
+    marked = _with_all_below(page, (tag in FURNITURE or bool(names & FURNITURE) for tag, names, _ in page.elements))
+    return {
+        number
+        for number, (tag, _, _) in enumerate(page.elements)
+        if mains[number]
+        or (headlines[number] and tag != "header" and lengths[number] > 0.5 * lengths[0])
+        or (marked[number] > 1 and tag in ("div", "form") and lengths[number] > 0.98 * lengths[0])
+    }
 
 
 def _summed_paths(page: Page) -> list[_Path]:
     """The path of each element. Groups are told apart by their names or, if they are unnamed boxes, by place."""
-    boxes, wrappers = _boxes_and_wrappers(page)
+    boxes, wrappers = _nearest_boxes(page), _wrappers(page)
     headline_boxes = {boxes[number] for number, element in enumerate(page.elements) if element.tag == "h1"}
     paths, known = [_Path("body", None, True, False, {})], {}
     for number, (tag, names, parent) in enumerate(page.elements[1:], 1):
@@ -105,6 +123,8 @@ def _summed_paths(page: Page) -> list[_Path]:
                 path.landmarks[tag] = path
             if number in headline_boxes:
                 path.landmarks["headline"] = path
+            if is_box and not path.landmarks and names & _CONTENT_NAMES:
+                path.landmarks["main"] = path
         paths.append(known[key])
 
     for text, linked, element in page.blocks:
@@ -144,7 +164,7 @@ def main_text(markup: str, threshold: float = 0.4) -> str:
     page = Page(markup)
     paths = _summed_paths(page)
     scores = _smoothed([*dict.fromkeys(paths)])
-    least = threshold * max(scores.values(), default=0.0)
+    least = threshold * max((min(score, path.fused * path.weight) for path, score in scores.items()), default=0.0)
     kept, next_is_kept = [], False
     for text, linked, element in reversed(page.blocks):
         if not (path := paths[element]).is_furniture:
