@@ -37,7 +37,7 @@ def gathered(batches: Iterable[pa.Array], length: int) -> Iterator[pa.Array]:
     held, held_length = [], 0
     for batch in batches:
         held.append(batch)
-        held_length += lengths_of(batch).sum()
+        held_length += np.maximum(lengths_of(batch), 1).sum()
         if held_length >= length:
             load, held, held_length = pa.concat_arrays(held), [], 0
             yield load

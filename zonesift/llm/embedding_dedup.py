@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonesift.llm.arrays import as_lists, offsets_of
-from zonesift.llm.rows import every_lane, lane_count, least_reachable, own_lane, short_lived_shuffles
+from zonesift.llm.components import least_reachable
+from zonesift.llm.rows import every_lane, lane_count, own_lane, short_lived_shuffles
 from zonesift.llm.vector_graph import ShardGraph, blocks_of, pruned_edges, search_margin, unit_vectors
 from zonesift.llm.vector_shards import overlapping_shards
 from zonesift.operators.graphs import least_connected

@@ -20,16 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
 from zonesift.llm.arrays import portions
+from zonesift.llm.components import least_reachable
 from zonesift.llm.parity_sketches import BIT_SKETCH_WORDS, Sketcher, bit_sketch
-from zonesift.llm.rows import (
-    every_lane,
-    lane_count,
-    least_reachable,
-    one_row_per_key,
-    own_lane,
-    short_lived_shuffles,
-    unnest_row,
-)
+from zonesift.llm.rows import every_lane, lane_count, one_row_per_key, own_lane, short_lived_shuffles, unnest_row
 from zonesift.llm.text import text_or_empty
 from zonesift.operators.joins import join_hot_keys
 from zonesift.sources.scratch import materialize, materialize_and_count
@@ -164,9 +157,6 @@ def _pairs_across_components(cells: DataFrame, sets: DataFrame, percent: int, ti
 
 def _merged(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Give the sets of components that the links connect the least ``component`` among them."""
-    links, found = materialize_and_count(links, "links")
-    if not found:
-        return sets
     joined = join_hot_keys(sets, least_reachable(links).toDF("component", "least"), "component")
     return joined.withColumn("component", F.coalesce("least", "component")).drop("least")
 

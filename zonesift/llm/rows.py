@@ -7,9 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesift.functions.values import ColumnOrName, as_column
-from zonesift.operators.graphs import connected_components
-from zonesift.operators.joins import join_hot_keys
-from zonesift.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _REPEATS_AT_ONCE = 10_000
@@ -61,11 +58,3 @@ def one_row_per_key(rows: DataFrame, keys: list[str], key_rows: str) -> DataFram
     """Like ``dropDuplicates``, given each key's number of rows: only keys that have several are shuffled."""
     alone = F.col(key_rows) == 1
     return rows.where(alone).unionByName(rows.where(~alone).dropDuplicates(keys))
-
-
-def least_reachable(links: DataFrame) -> DataFrame:
-    """For every ``node`` of the links between integers (``src``, ``dst``), the least one of its ``component``."""
-    named = connected_components(links.selectExpr("string(src) AS src", "string(dst) AS dst"))
-    members = materialize(named.selectExpr("bigint(node) AS node", "bigint(component) AS member"), "members")
-    least = members.groupBy("member").agg(F.min("node").alias("component"))
-    return materialize(join_hot_keys(members, least, "member").select("node", "component"), "components")
