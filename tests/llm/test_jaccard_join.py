@@ -87,6 +87,19 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 5 * 3000
 
 
+def test_texts_that_add_their_own_words_to_one_passage_never_meet(spark, monkeypatch):
+    met, join = [], jaccard_join._joined_in_tiles
+
+    def counting(*arguments):
+        met.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "_joined_in_tiles", counting)
+    texts = [" ".join([prose(0, 130), *(f"own{number}-{word}" for word in range(20))]) for number in range(500)]
+    assert rows_of(jaccard_classes(documents_of(spark, numbered(texts)))) == [(n, 146, n) for n in range(500)]
+    assert met == [0]
+
+
 def test_odd_rows_ties_and_columns(spark):
     nine = "a b c d e f g h i"
     texts = [nine, nine[:-2].upper(), nine[:-4], "two words", "TWO\twords", "é", "É", None, ""]

@@ -128,27 +128,51 @@ def _contested_cells(sets: DataFrame) -> DataFrame:
     return ranked.where("commonness > spare").select("key", "node", "component")
 
 
+def _contenders(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The sets in the contested cells. One is ``remote`` if its component alone has too many of its shingles.
+
+    Such shingles are part of the difference to any other contender. A remote set has more than its half of what a
+    link allows, so two of them cannot link, as with texts that add different words to one long passage.
+    """
+    involved = materialize(sets.drop("bands").join(cells.select("node"), "node", "left_semi"), "involved")
+    shingles = involved.select("node", "component", F.explode("shingles").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
+    shared = join_hot_keys(shingles, spread, "shingle", how="left_semi").groupBy("node").count()
+    remote = f"{100 + percent} * (size - count) > {100 - percent} * size AS remote"
+    return involved.join(shared, "node").selectExpr("node", "size", "bits", remote)
+
+
+def _joined_in_tiles(ones: DataFrame, others: DataFrame, tile_size: int) -> DataFrame:
+    """Pair each ``member`` of ``ones`` with those of ``others`` in its ``group``, as ``one`` and ``other``.
+
+    Both sides of a group are dealt into lanes, and each pair of lanes is a tile that one task can hold.
+    """
+    sides = ones.selectExpr("group", "1 AS is_one").union(others.selectExpr("group", "0")).groupBy("group")
+    lanes = (lane_count(F.count_if(F.col("is_one") == side), tile_size) for side in (1, 0))
+    grids = sides.agg(*lanes).toDF("group", "rows", "columns").where("rows > 0 AND columns > 0")
+    ones, others = (join_hot_keys(side, grids, "group", how="inner") for side in (ones, others))
+    tile = ["group", "row", "column"]
+    in_rows = ones.select("group", own_lane("rows", "member.node"), every_lane("columns"), "member")
+    in_columns = others.select("group", every_lane("rows"), own_lane("columns", "member.node"), "member")
+    return in_rows.toDF(*tile, "one").join(in_columns.toDF(*tile, "other").hint("merge"), tile)
+
+
 def _pairs_across_components(cells: DataFrame, sets: DataFrame, percent: int, tile_size: int) -> DataFrame:
     """The pairs that share a cell but no component, and whose bit sketches allow a link.
 
-    The members of a cell's largest component never meet each other: only the others are joined with all. Both
-    sides are dealt into lanes, and each pair of lanes is a tile that one task can hold.
+    Remote sets never meet each other, and nor do the members of a cell's largest component.
     """
-    largest = F.max(F.struct("count", "component")).alias("largest")
-    totals = cells.groupBy("key", "component").count().groupBy("key").agg(F.sum("count").alias("owners"), largest)
-    plans = totals.where("owners > largest.count").select(
-        "key",
-        F.col("largest.component").alias("largest"),
-        lane_count(F.expr("owners - largest.count"), tile_size).alias("rows"),
-        lane_count("owners", tile_size).alias("columns"),
-    )
-    members = join_hot_keys(cells, plans, "key", how="inner").join(sets.select("node", "size", "bits"), "node")
-    member = F.struct("node", "component", "size", "bits", F.expr("component = largest AS in_largest"))
-    outsiders = members.where("component != largest")
-    ones = outsiders.select("key", own_lane("rows", "node"), every_lane("columns"), member)
-    others = members.select("key", every_lane("rows"), own_lane("columns", "node"), member)
-    tile = ["key", "row", "column"]
-    pairs = ones.toDF(*tile, "one").join(others.toDF(*tile, "other").hint("merge"), tile)
+    sizes = cells.groupBy("key", "component").count().groupBy("key")
+    mixed = sizes.agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
+    open_cells = join_hot_keys(cells, mixed.where("components > 1"), "key", how="inner")
+    member = "struct(node, component, size, bits, component = largest.component AS in_largest) AS member"
+    members = open_cells.join(_contenders(cells, sets, percent), "node").selectExpr("key", "remote", member)
+    members = materialize(members, "members")
+
+    grouped = ("struct(key, remote) AS group", "member")
+    ones = members.where("NOT member.in_largest").selectExpr(*grouped)
+    met_by = F.explode(F.expr("IF(remote, array(false), array(false, true))"))
+    pairs = _joined_in_tiles(ones, members.withColumn("remote", met_by).selectExpr(*grouped), tile_size)
     once = F.expr("one.component != other.component AND (other.in_largest OR one.node < other.node)")
     return pairs.where(once & _sketches_allow_link(percent)).selectExpr(
         "one.node AS src", "other.node AS dst", "struct(one.component AS src, other.component AS dst) AS components"
@@ -182,7 +206,7 @@ def jaccard_classes(documents: DataFrame, width: int = 5, percent: int = 80, til
         classes = _merged(sets.withColumn("component", F.col("node")), _verified(_leader_pairs(sets), sets, percent))
         cells, contested = materialize_and_count(_contested_cells(classes), "cells")
         if contested:
-            pairs = _pairs_across_components(cells, sets, percent, tile_size)
+            pairs = _pairs_across_components(cells, classes, percent, tile_size)
             classes = _merged(classes, _verified(pairs, sets, percent).select("components.*"))
 
     alone = measured.where("fingerprint IS NULL").select("doc_id", "size", "doc_id")
