@@ -4,7 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from threading import get_ident
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from zonesift.sources.files import make_transient_folder, qualified
 
 _SETTING = "spark.checkpoint.dir"
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+# The innermost scope of each thread.
+_scopes: dict[int, ExitStack | None] = {}
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -29,7 +30,8 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that this thread makes within the block when it ends, as after a micro-batch."""
     with ExitStack() as made:
-        made.callback(_scope.reset, _scope.set(made))
+        made.callback(_scopes.update, {get_ident(): _scopes.get(get_ident())})
+        _scopes[get_ident()] = made
         yield
 
 
@@ -40,7 +42,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """
     folder = f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     remove = make_transient_folder(spark, folder)
-    if scope := _scope.get():
+    if scope := _scopes.get(get_ident()):
         scope.callback(remove)
     return folder
 
