@@ -1,16 +1,19 @@
 import hashlib
 import os
 import random
+import subprocess
+import sys
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents_of, numbered, prose, table, with_clashes
 from tests.support import assert_same_rows, data_folder, failing_once, plan_of, rows_of, table_rows
 from zonesift.llm import bpe
-from zonesift.llm.pre_tokens import PreTokenizer
+from zonesift.llm.pre_tokens import pre_tokenizer
 from zonesift.llm.queries import token_counts, token_round_trips
 from zonesift.llm.token_counts import count_tokens, pre_token_pieces
 from zonesift.llm.vocabulary import Vocabulary
@@ -32,7 +35,7 @@ def library_ids(tokenizer, text: str | None) -> list[int]:
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS)).map("".join)), min_size=1))
 def test_any_texts_split_and_merge_as_in_the_library(vocabulary, tokenizer, texts):
-    split = PreTokenizer(vocabulary.special_ids).split(pa.array(texts))
+    split = pre_tokenizer(vocabulary.special_ids).split(pa.array(texts))
     found = [bpe.pieces_of(pre_tokens.values, vocabulary).flatten().to_pylist() for pre_tokens in split]
     assert found == [library_ids(tokenizer, text) for text in texts]
 
@@ -41,7 +44,7 @@ def test_characters_of_every_script_are_classed_as_in_the_library(tokenizer):
     points = [*range(0x3100), *random.Random(1).sample([*range(0x3100, 0xD800), *range(0xE000, 0x34000)], 20_000)]
     text = "".join(f"a{character}1{character}." for character in map(chr, points))
     expected = [text[start:end] for _, (start, end) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-    assert PreTokenizer([]).split(pa.array([text]))[0].as_py() == expected
+    assert pre_tokenizer([]).split(pa.array([text]))[0].as_py() == expected
 
 
 def test_odd_rows_encode_and_come_back(spark, vocabulary, tokenizer, monkeypatch):
@@ -89,6 +92,12 @@ def test_tables_without_any_text(spark, vocabulary, texts):
     assert rows_of(bpe.decode(bpe.encode(documents, vocabulary), vocabulary), "ids", "text") == [([], "")] * len(texts)
 
 
+def test_the_tokenizer_travels_to_tasks_without_a_copy_of_the_package(vocabulary, tmp_path):
+    load = "import pickle, sys; sys.modules['zonesift'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([vocabulary, pre_tokenizer(vocabulary.special_ids), bpe.pieces_of])
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True, timeout=120)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="only byte-level BPE"):
         Vocabulary.load(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")

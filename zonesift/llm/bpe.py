@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.llm.arrays import as_lists, lengths_of, offsets_of, portions
-from zonesift.llm.pre_tokens import PreTokenizer
+from zonesift.llm.pre_tokens import PreTokenizer, pre_tokenizer
 from zonesift.llm.text import text_or_empty
 from zonesift.llm.vocabulary import Vocabulary
 
@@ -121,7 +121,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", ids
     The string of a special token becomes that token. A null or empty text has no ids. Rows do not affect each
     other, so repeated rows stay repeated and an empty table stays empty.
     """
-    splitter = PreTokenizer(vocabulary.special_ids)
+    splitter = pre_tokenizer(vocabulary.special_ids)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -146,7 +146,7 @@ def decode(documents: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text:
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids`` as ``encode`` does, and what they spell as ``decoded``, in one Python worker instead of two."""
-    splitter = PreTokenizer(vocabulary.special_ids)
+    splitter = pre_tokenizer(vocabulary.special_ids)
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -10,6 +10,7 @@ operations, and no Python object is made per pre-token.
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -40,13 +41,12 @@ def _character_classes() -> np.ndarray:
     return classes
 
 
+@dataclass(frozen=True)
 class PreTokenizer:
-    """Splits texts. Each of the ``special`` strings is a pre-token of its own wherever it stands."""
+    """Splits texts by the ``classes`` of their code points, and around the matches of ``special``."""
 
-    def __init__(self, special: Iterable[str]):
-        self.classes = _character_classes()
-        longest_first = sorted(special, key=len, reverse=True)
-        self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+    classes: np.ndarray
+    special: re.Pattern
 
     def _starts(self, points: np.ndarray, border: np.ndarray) -> np.ndarray:
         """Mark the characters that begin a pre-token. None reaches across a ``border``."""
@@ -89,3 +89,9 @@ class PreTokenizer:
     def loads(self, batches: Iterable[pa.Array], pre_tokens: int) -> Iterator[pa.ListArray]:
         """All texts of the batches, split and in order, in loads of about that many pre-tokens."""
         return gathered(map(self.split, portions(batches, _SPLIT_BYTES)), pre_tokens)
+
+
+def pre_tokenizer(special: Iterable[str]) -> PreTokenizer:
+    """The splitter for which each of the ``special`` strings is a pre-token of its own, wherever it stands."""
+    longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
+    return PreTokenizer(_character_classes(), re.compile(f"({longest_first or '(?!)'})"))

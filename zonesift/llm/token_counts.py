@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonesift.llm.arrays import as_lists, gathered, lengths_of
 from zonesift.llm.bpe import pieces_of
-from zonesift.llm.pre_tokens import PreTokenizer
+from zonesift.llm.pre_tokens import PreTokenizer, pre_tokenizer
 from zonesift.llm.rows import short_lived_shuffles
 from zonesift.llm.text import text_or_empty
 from zonesift.llm.vocabulary import Vocabulary
@@ -29,7 +29,7 @@ _TOKENIZED_AT_ONCE = 1 << 20
 
 def pre_token_pieces(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every distinct ``pre_token`` of the texts, with its ``occurrences`` and its number of ``pieces``."""
-    splitter = PreTokenizer(vocabulary.special_ids)
+    splitter = pre_tokenizer(vocabulary.special_ids)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in splitter.loads((batch[0] for batch in batches), _COUNTED_AT_ONCE):
@@ -94,7 +94,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, common_limit: int
     text = text_or_empty("text")
     with short_lived_shuffles(documents.sparkSession):
         pieces = materialize(pre_token_pieces(documents, vocabulary), "pieces")
-        sums = _sum_common(text, PreTokenizer(vocabulary.special_ids), _most_common(pieces, common_limit))
+        sums = _sum_common(text, pre_tokenizer(vocabulary.special_ids), _most_common(pieces, common_limit))
         measured = documents.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), sums.alias("sums"))
         rows = materialize(measured.withColumn("row", F.monotonically_increasing_id()), "frequencies")
 
