@@ -5,9 +5,8 @@ import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, SPOILERS, documents_of, numbered, plain_words, prose, table, with_clashes
 from tests.support import assert_same_rows, data_folder, rows_of, table_rows
-from zonesift.llm import quality_classifier
 from zonesift.llm.byte_network import CHUNK_BYTES, cut_chunks, train
-from zonesift.llm.quality_classifier import fit_classifier, score_quality
+from zonesift.llm.quality_classifier import fit_classifier, score_quality, training_sample
 from zonesift.llm.queries import quality_scores
 
 LABELS = "doc_id long, quality int"
@@ -60,20 +59,19 @@ def test_odd_rows_score_as_they_do_alone(spark, network):
     assert score_quality(documents.limit(0), network).collect() == []
 
 
-def test_the_sample_holds_whole_texts_with_clear_labels_within_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "train", lambda texts, labels, *_: [*zip(texts, labels, strict=True)])
+def test_the_sample_holds_whole_texts_with_clear_labels_within_its_bounds(spark):
     rows = [*numbered(["good", "junk", "both", "none", None]), (0, "twin", "a"), (None, "no id", "a")]
     documents = with_clashes(documents_of(spark, rows), "label quality")
     labels = table(spark, LABELS, [(0, 1), (0, 1), (1, 0), (2, 0), (2, 1), (3, None), (4, 0), (None, 1), (9, 1)])
-    assert fit_classifier(documents, labels) == [(b"good", 1), (b"junk", 0), (b"", 0)]
-    assert len(fit_classifier(documents, labels.where("doc_id < 2"), max_rows=1)) == 1
-    assert sum(len(text) for text, _ in fit_classifier(documents, labels, max_bytes=7)) == 4
+    assert rows_of(training_sample(documents, labels)) == [(b"", 0), (b"good", 1), (b"junk", 0)]
+    assert training_sample(documents, labels.where("doc_id < 2"), max_rows=1).count() == 1
+    assert sum(len(text) for text, _ in training_sample(documents, labels, max_bytes=7).collect()) == 4
 
 
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(0, 1), (1, 1)], 0.75)])
 def test_without_both_labels_all_texts_score_alike(spark, labels, score):
     documents = documents_of(spark, numbered(TEXTS[:3]))
-    scored = score_quality(documents, fit_classifier(documents, table(spark, LABELS, labels)))
+    scored = score_quality(documents, fit_classifier(training_sample(documents, table(spark, LABELS, labels))))
     assert_same_rows(scored.select("score"), [(score,)] * 3)
 
 

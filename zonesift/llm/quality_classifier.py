@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,30 +25,40 @@ def _text_bytes() -> Column:
     return text_or_empty("text").cast("binary")
 
 
-def fit_classifier(
-    documents: DataFrame,
-    labels: DataFrame,
-    label: str = "quality",
-    max_rows: int = 4096,
-    max_bytes: int = 64 << 20,
-    steps: int = 300,
-    seed: int = 0,
-) -> ByteNetwork:
-    """Learn a label of 0 or 1 from the ``text`` alone. ``doc_id`` only joins the two tables.
-
-    The network sees whole texts: at most ``max_rows`` of them with ``max_bytes`` in all, drawn by a hash of the id.
-    Labels that are null, have no id or contradict each other are left out. Of several texts under one id the least
-    counts. Without examples of both labels all texts score alike: 0.5 if there are none at all.
+def training_sample(
+    documents: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 4096, max_bytes: int = 64 << 20
+) -> DataFrame:
+    """Whole texts with a ``label`` of 0 or 1: at most ``max_rows`` with ``max_bytes`` in all, drawn by a hash.
+
+    ``doc_id`` joins the two tables. Labels that are null, have no id or contradict each other are left out. Of
+    several texts under one id the least counts, and a null text counts as empty.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.isnotnull("doc_id")).groupBy("doc_id")
     agreed = known.agg(F.avg(label).alias("label")).where("label IN (0, 1)")
-    in_draw_order = (F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+    in_draw_order = (F.xxhash64("doc_id"), "doc_id")
     drawn = F.broadcast(agreed.orderBy(*in_draw_order).limit(max_rows))
     texts = documents.select("doc_id", _text_bytes().alias("bytes")).join(drawn, "doc_id")
-    examples = texts.where(F.length("bytes") <= max_bytes).groupBy("doc_id", "label").agg(F.min("bytes").alias("bytes"))
+    examples = texts.groupBy("doc_id", "label").agg(F.min("bytes").alias("bytes")).where(F.length("bytes") <= max_bytes)
     budgeted = examples.withColumn("spent", F.sum(F.length("bytes")).over(Window.orderBy(*in_draw_order)))
-    sample = budgeted.where(F.col("spent") <= max_bytes).toArrow().sort_by("doc_id")
-    return train(sample["bytes"].to_pylist(), sample["label"].to_numpy(), steps, seed)
+    return budgeted.where(F.col("spent") <= max_bytes).select("bytes", "label")
+
+
+def fit_classifier(sample: DataFrame, steps: int = 300, seed: int = 0) -> ByteNetwork:
+    """Learn the labels of a ``training_sample`` from its texts alone.
+
+    One task does this, on the one core that Spark gives it: many threads on matrices this small only hinder each
+    other. Without examples of both labels all texts score alike: 0.5 if there are none at all.
+    """
+
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by([("bytes", "ascending"), ("label", "ascending")])
+        network = train(examples["bytes"].to_pylist(), examples["label"].to_numpy(), steps, seed)
+        return pa.table({name: [values.ravel()] for name, values in network._asdict().items()})
+
+    untrained = train([], np.array([]), steps, seed)
+    fitted = sample.groupBy().applyInArrow(fit, ", ".join(f"{name} array<double>" for name in ByteNetwork._fields))
+    (flat,) = fitted.collect() or [untrained]
+    return ByteNetwork(*(np.reshape(values, like.shape) for values, like in zip(flat, untrained, strict=True)))
 
 
 def score_quality(documents: DataFrame, network: ByteNetwork, score: str = "score") -> DataFrame:

@@ -42,7 +42,8 @@ class LikelihoodRatios:
         """Count, in one pass, the n-grams in the ``text`` of all rows and of those for which ``is_trusted`` holds.
 
         ``prior`` is added to each trusted count, and in proportion to each raw one, so that a bucket with few
-        n-grams says little. Without any trusted word, all ratios are even.
+        n-grams says little. Without any trusted word, all ratios are even. Copies count every time, so a text that
+        floods the corpus and is never trusted scores low.
         """
         worded = corpus.select(is_trusted.alias("trusted"), computed_once(words_of(text_or_empty("text"))))
         words = worded.toDF("trusted", "words").selectExpr("*", "posexplode(words) AS (place, word)")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonesift.llm.byte_network import ByteNetwork
 from zonesift.llm.mixing import plan_mix
-from zonesift.llm.quality_classifier import fit_classifier, is_held_out
+from zonesift.llm.quality_classifier import fit_classifier, is_held_out, training_sample
 from zonesift.llm.quality_rules import LikelihoodRatios
 from zonesift.operators.joins import broadcast_if_small, join_hot_keys
 
@@ -33,7 +33,7 @@ def trusted_ratios(spark: SparkSession, folder: str, corpus: DataFrame) -> Likel
 def quality_network(spark: SparkSession, folder: str) -> ByteNetwork:
     """The classifier learned from those of the folder's labels that are not held out."""
     labels = read_table(spark, folder, "labels").where(~is_held_out())
-    return fit_classifier(read_table(spark, folder, "documents"), labels)
+    return fit_classifier(training_sample(read_table(spark, folder, "documents"), labels))
 
 
 def mix_plan(documents: DataFrame) -> DataFrame:
