@@ -1,8 +1,12 @@
 """Quality rules: plain counts, and how much likelier a text is among trusted texts than in the raw corpus.
 
-Words and word pairs are hashed into a fixed number of buckets. Counting them gives one multinomial for the trusted
-texts and one for the corpus (Xie and others, 2023), and a text's score is the mean log ratio of the two over its
-own n-grams. Everything runs in the JVM, and only the bucket counts are shuffled.
+Two character n-grams per word are hashed into a fixed number of buckets: its ending, and the seam between it and the
+word before. Counting them gives one multinomial for the trusted texts and one for the corpus (Xie and others, 2023),
+and a text's score is the mean log ratio of the two over its own n-grams. Everything runs in the JVM, and only the
+bucket counts are shuffled.
+
+The edges of words show inflection, case, punctuation and stray symbols, and all texts of a kind share them. Whole
+word pairs mostly belong to one text, so its own copies would fill their raw counts and make it look untrusted.
 """
 
 import json
@@ -15,64 +19,84 @@ from pyspark.sql import functions as F
 
 from zonesift.functions.values import computed_once
 from zonesift.llm.rows import unnest_row
-from zonesift.llm.text import WORD, let, map_pairs, text_or_empty, words_of
+from zonesift.llm.text import WORD, let, text_or_empty, words_of
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOL = "[#*$%&|<>]"
+# A text fails if its n-grams are on average less than half as likely among the trusted texts as in the corpus.
+MIN_LOG_RATIO = math.log(0.5)
 
 
-def _bucket(bits: int, *parts: Column) -> Column:
-    """The bucket of a word or, given the buckets of two words, of their pair."""
-    return F.hash(*parts).bitwiseAND((1 << bits) - 1)
+def _buckets(before: Column, word: Column, bits: int, reach: int) -> list[Column]:
+    """The buckets of a word's ending and of its seam. Before the first word of a text stands null."""
+    ending = F.hash(F.substring(word, -reach - 1, reach + 1))
+    seam = F.hash(F.substring(before, -reach, reach), F.lit(" "), F.substring(word, 1, reach))
+    return [hashed.bitwiseAND((1 << bits) - 1) for hashed in (ending, seam)]
 
 
 @dataclass(frozen=True)
 class LikelihoodRatios:
     """For each of 2^``bits`` buckets, the log of its probability in the trusted texts over that in the raw corpus.
 
-    The logs are whole thousandths, so their sums are exact.
+    The logs are whole thousandths, so their sums are exact. A seam takes ``reach`` characters of either word, and
+    an ending one more. A reach beyond the longest word gives whole words and pairs, which select by topic.
     """
 
     bits: int
     thousandths: tuple[int, ...]
+    reach: int = 1
 
     @classmethod
-    def fit(cls, corpus: DataFrame, is_trusted: Column, bits: int = 17, prior: float = 5.0) -> Self:
+    def fit(
+        cls,
+        corpus: DataFrame,
+        is_trusted: Column,
+        bits: int = 16,
+        prior: float = 5.0,
+        blend: float = 0.02,
+        reach: int = 1,
+    ) -> Self:
         """Count, in one pass, the n-grams in the ``text`` of all rows and of those for which ``is_trusted`` holds.
 
         ``prior`` is added to each trusted count, and in proportion to each raw one, so that a bucket with few
-        n-grams says little. Without any trusted word, all ratios are even. Copies count every time, so a text that
-        floods the corpus and is never trusted scores low.
+        n-grams says little. The share ``blend`` of the trusted multinomial is the raw one, so that the cost of an
+        n-gram that is never trusted does not grow with the corpus. Without any trusted word, all ratios are even.
+        Copies count every time.
         """
         worded = corpus.select(is_trusted.alias("trusted"), computed_once(words_of(text_or_empty("text"))))
         words = worded.toDF("trusted", "words").selectExpr("*", "posexplode(words) AS (place, word)")
-        single = _bucket(bits, F.col("word"))
-        pair = F.when(F.col("place") > 0, _bucket(bits, _bucket(bits, F.expr("words[place - 1]")), single))
-        ngrams = words.select("trusted", F.explode(F.array(single, pair)).alias("bucket")).where("bucket IS NOT NULL")
+        buckets = F.array(_buckets(F.expr("get(words, place - 1)"), F.col("word"), bits, reach))
+        ngrams = words.select("trusted", F.explode(buckets).alias("bucket"))
         # One row per bucket, however large the corpus is.
         counts = ngrams.groupBy("bucket").agg(F.count("*"), F.count_if("trusted")).collect()
 
         trusted_share = sum(trusted for _, _, trusted in counts) / max(sum(raw for _, raw, _ in counts), 1)
         thousandths = [0] * (1 << bits)
         for bucket, raw, trusted in counts:
-            thousandths[bucket] = round(1000 * math.log((trusted + prior) / (raw * trusted_share + prior)))
-        return cls(bits, tuple(thousandths))
+            ratio = (trusted + prior) / (raw * trusted_share + prior)
+            thousandths[bucket] = round(1000 * math.log((1 - blend) * ratio + blend))
+        return cls(bits, tuple(thousandths), reach)
 
-    def mean_log_ratio(self, buckets: Column) -> Column:
-        """The mean over the buckets of a text's n-grams; 0 if it has none."""
+    def mean_log_ratio(self, words: Column) -> Column:
+        """The mean over the n-grams of an array of words that has already been computed; 0 if it has none."""
         table = F.from_json(F.lit(json.dumps(self.thousandths)), "array<long>")
-        total = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, bucket: so_far + F.get(table, bucket))
-        return total / F.greatest(F.size(buckets), F.lit(1)) / 1000
+
+        def of_word(word: Column, place: Column) -> Column:
+            ending, seam = _buckets(F.get(words, place - 1), word, self.bits, self.reach)
+            return F.get(table, ending) + F.get(table, seam)
+
+        total = F.aggregate(F.transform(words, of_word), F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+        return total / F.greatest(F.size(words), F.lit(1)) / 2 / 1000
 
 
-def _sorted_windows(singles: Column, pairs: Column) -> Column:
+def _sorted_windows(words: Column) -> Column:
     """A number for each run of three words, with a hash of it in the upper half and its start in the lower."""
 
     def packed(last: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(F.get(pairs, start), last), 32).bitwiseOR(start)
+        return F.shiftleft(F.xxhash64(F.get(words, start), F.get(words, start + 1), last), 32).bitwiseOR(start)
 
-    return F.sort_array(F.transform(F.slice(singles, 3, F.size(singles)), packed))
+    return F.sort_array(F.transform(F.slice(words, 3, F.size(words)), packed))
 
 
 def _repeated_words(words: Column, windows: Column) -> Column:
@@ -81,8 +105,9 @@ def _repeated_words(words: Column, windows: Column) -> Column:
     Equal runs are neighbours among the sorted ``windows``. Only the few whose hashes agree are spelled out.
     """
 
-    def if_alike(one: Column, following: Column) -> Column:
-        return F.when(F.shiftright(one.bitwiseXOR(following), 32) == 0, F.array(one, following))
+    def shares_hash(window: Column, place: Column) -> Column:
+        before, after = (F.shiftright(F.get(windows, place + step), 32) for step in (-1, 1))
+        return F.shiftright(window, 32).isin(before, after)
 
     def spelled(window: Column) -> Column:
         start = window.bitwiseAND(0xFFFFFFFF).cast("int")
@@ -96,8 +121,7 @@ def _repeated_words(words: Column, windows: Column) -> Column:
         spans = F.transform(F.filter(runs, has_twin)["start"], lambda start: F.array(start, start + 1, start + 2))
         return F.size(F.array_distinct(F.flatten(spans)))
 
-    alike = F.flatten(F.array_compact(F.zip_with(windows, F.slice(windows, 2, F.size(windows)), if_alike)))
-    return let(F.sort_array(F.transform(F.array_distinct(alike), spelled)), covered)
+    return let(F.sort_array(F.transform(F.filter(windows, shares_hash), spelled)), covered)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -107,13 +131,11 @@ def _repeated_lines(text: Column) -> Column:
 
 def _measured(documents: DataFrame, ratios: LikelihoodRatios) -> DataFrame:
     """Each whole ``row`` with its measures. Every array below is used several times, and so computed once."""
-    text, words, singles, pairs = map(F.col, ("text", "words", "singles", "pairs"))
+    text, words = F.col("text"), F.col("words")
     prepared = (
         documents.select(F.struct("*").alias("row"), text_or_empty("text").alias("text"))
         .withColumn("words", words_of(text))
-        .withColumn("singles", F.transform(words, lambda word: _bucket(ratios.bits, word)))
-        .withColumn("pairs", map_pairs(singles, lambda one, following: _bucket(ratios.bits, one, following)))
-        .withColumns({"ngrams": F.concat(singles, pairs), "windows": _sorted_windows(singles, pairs)})
+        .withColumn("windows", _sorted_windows(words))
     )
     counts = {
         "n_words": F.size(words),
@@ -124,11 +146,13 @@ def _measured(documents: DataFrame, ratios: LikelihoodRatios) -> DataFrame:
     }
     fields = [count.cast("long").alias(name) for name, count in counts.items()]
     # A generator yields the measures, so that a later filter on the verdict does not compute them again.
-    measures = F.inline(F.array(F.struct(*fields, ratios.mean_log_ratio(F.col("ngrams")).alias("log_ratio"))))
+    measures = F.inline(F.array(F.struct(*fields, ratios.mean_log_ratio(words).alias("log_ratio"))))
     return prepared.select("row", measures)
 
 
-def apply_quality_rules(documents: DataFrame, ratios: LikelihoodRatios, min_log_ratio: float = -0.15) -> DataFrame:
+def apply_quality_rules(
+    documents: DataFrame, ratios: LikelihoodRatios, min_log_ratio: float = MIN_LOG_RATIO
+) -> DataFrame:
     """Add the measures of each row's whole ``text``, and the verdict.
 
     The measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
