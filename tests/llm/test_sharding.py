@@ -53,13 +53,23 @@ def test_an_empty_table_has_no_shards(spark):
     assert assign_shards(documents_of(spark, []), 4).collect() == []
 
 
-def test_each_shard_becomes_one_file_in_order(spark, tmp_path):
+def test_each_small_shard_becomes_one_file_in_order(spark, tmp_path):
     write_shards(assign_shards(documents_of(spark, numbered(["text"] * 40)[::-1]), 4), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards").glob("shard=*/*.parquet"))
     stored = [pq.read_table(file)["doc_id"].to_pylist() for file in files]
     assert stored == [[*range(first, first + 10)] for first in (0, 10, 20, 30)]
 
 
+def test_a_large_shard_is_written_by_several_tasks_in_order(spark, tmp_path):
+    sharded = assign_shards(documents_of(spark, numbered(["text"] * 400)[::-1]), 1)
+    many_tasks = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
+        write_shards(sharded, str(tmp_path / "shards"))
+    files = sorted((tmp_path / "shards").glob("shard=0/*.parquet"))
+    assert len(files) == 5
+    assert [number for file in files for number in pq.read_table(file)["doc_id"].to_pylist()] == [*range(400)]
+
+
 def test_the_manifest_of_the_sample_documents(spark):
     folder = data_folder("sf0.01")
     manifest = document_shards(spark, folder)

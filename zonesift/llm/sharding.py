@@ -72,5 +72,9 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder: one Parquet file per ``shard=<n>``, in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the result of ``assign_shards`` to a new folder, with a folder ``shard=<n>`` of Parquet files for each.
+
+    A large shard is written by several tasks. Its files, in the order of their task numbers, hold it in slot order.
+    """
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path)
