@@ -64,6 +64,14 @@ def test_many_levels_balance_a_hot_source_and_reruns_agree(spark):
     assert_same_rows(plan_by_row(again), plan)
 
 
+def test_many_uneven_sources_get_their_targets_across_partitions(spark):
+    rows = [(number, "w " * (1 + number * number % 900), f"site{number}" if number else None) for number in range(500)]
+    many_tasks = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
+        plan = plan_by_row(plan_mix(documents_of(spark, rows), (3, 1, 2), 1.5, 2))
+    assert_balanced(rows_of(plan, "source", "size", "target", "copies"))
+
+
 def test_odd_rows_are_planned_and_taken(spark):
     rows = [*ODD_DOCUMENTS, *[(1, "a flood of one row", "b")] * 25_000, (2, None, "wordless")]
     documents = with_clashes(documents_of(spark, rows), "row rows unit size copies")

@@ -12,16 +12,19 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.llm.rows import lane_count, one_row_per_key, repeat_rows, unnest_row
 from zonesift.llm.text import text_or_empty, words_of
 from zonesift.operators.joins import join_hot_keys
+from zonesift.operators.ordered import number_rows
 from zonesift.sources.scratch import materialize, materialize_and_measure
 
 _LANDING_UNITS = 8
 _SETTLED_WITHIN = 1e-9
+# Unlike a sum of doubles, a sum of decimals does not depend on the order in which tasks finish.
+_EXACT_WEIGHT = "decimal(38, 20)"
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -78,32 +81,31 @@ def _settle(units: DataFrame, block_size: int) -> DataFrame:
         units = flown.where(is_open).withColumn("lanes", lane_count("lanes", block_size // _LANDING_UNITS))
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     source = F.col("origin.source")
     if isinstance(weights, Mapping):
         named = (F.when(source.eqNullSafe(name), float(weight)) for name, weight in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    turn = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-    return F.lit([*map(float, weights)])[turn % len(weights)]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    numbered, _ = number_rows(sources, [source.asc_nulls_last()], "turn")
+    return numbered.withColumn("weight", F.lit([*map(float, weights)])[(F.col("turn") - 1) % len(weights)]).drop("turn")
 
 
-def _with_targets(sources: DataFrame, weight: Column, budget: float, max_copies: float) -> DataFrame:
-    """Add ``target`` to a table of one row per source.
+def _with_targets(sources: DataFrame, budget: float, max_copies: float) -> DataFrame:
+    """Replace ``weight`` by ``target`` in a table of one row per source, which may be as many as there are sites.
 
-    A target is the lesser of the source's cap and its weight times a common level. Sources reach their caps in
-    the order of cap over weight; taking those before any one as capped underestimates the level, except for the
-    right one.
+    A target is the lesser of the source's cap and its weight times a common level. Each pass caps the sources that
+    the level so far lifts above their caps, and shares the rest among the others, until the level stops rising.
     """
-    weighted = sources.withColumns({"weight": weight, "cap": F.col("source_size") * float(max_copies)})
-    in_turn = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "origin")
-    everything = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = in_turn.rowsBetween(Window.unboundedPreceding, 0)
-    capped = F.sum("cap").over(so_far) - F.col("cap")
-    sharing = F.sum("weight").over(everything) - F.sum("weight").over(so_far) + F.col("weight")
-    left_over = F.sum("source_size").over(everything) * budget - capped
-    levels = weighted.withColumn("level", F.when(F.col("weight") > 0, left_over / sharing))
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return levels.select(*sources.columns, F.least("cap", level * F.col("weight")).alias("target"))
+    sources, words = materialize_and_measure(sources, "sources", F.sum("source_size"))
+    weight, cap, level = F.col("weight"), F.col("source_size") * float(max_copies), 0.0
+    while True:
+        is_capped = weight * level >= cap
+        sums = F.sum(F.when(is_capped, F.col("source_size"))), F.sum(F.when(~is_capped, weight).cast(_EXACT_WEIGHT))
+        capped_words, sharing = sources.agg(*sums).first()
+        raised = (budget * words - max_copies * (capped_words or 0)) / float(sharing) if sharing else level
+        if raised <= level:
+            return sources.withColumn("target", F.least(cap, weight * level)).drop("weight")
+        level = raised
 
 
 def _unit() -> Column:
@@ -138,7 +140,7 @@ def plan_mix(
     sources = units.groupBy("origin").agg(
         F.expr("sum(rows * size) AS source_size"), lane_count(F.count("*"), block_size).alias("lanes")
     )
-    targets = materialize(_with_targets(sources, _weight(weights), budget, max_copies), "targets")
+    targets = _with_targets(_with_weights(sources, weights), budget, max_copies)
 
     due = F.col("rows") * F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     shares = {"copies": F.floor(due), "chance": due - F.floor(due), "draw": F.xxhash64("unit", F.lit(seed))}
