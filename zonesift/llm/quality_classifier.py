@@ -12,6 +12,7 @@ from zonesift.functions.values import is_true
 from zonesift.llm.arrays import portions
 from zonesift.llm.byte_network import ByteNetwork, train
 from zonesift.llm.text import text_or_empty
+from zonesift.sources.scratch import materialize
 
 _SCORED_AT_ONCE = 2 << 20
 
@@ -38,9 +39,12 @@ def training_sample(
     in_draw_order = (F.xxhash64("doc_id"), "doc_id")
     drawn = F.broadcast(agreed.orderBy(*in_draw_order).limit(max_rows))
     texts = documents.select("doc_id", _text_bytes().alias("bytes")).join(drawn, "doc_id")
-    examples = texts.groupBy("doc_id", "label").agg(F.min("bytes").alias("bytes")).where(F.length("bytes") <= max_bytes)
-    budgeted = examples.withColumn("spent", F.sum(F.length("bytes")).over(Window.orderBy(*in_draw_order)))
-    return budgeted.where(F.col("spent") <= max_bytes).select("bytes", "label")
+    examples = materialize(texts.groupBy("doc_id", "label").agg(F.min("bytes").alias("bytes")), "examples")
+    # Only the lengths meet in one task before the budget applies. The texts drawn may be far larger than it.
+    lengths = examples.select("doc_id", F.length("bytes").alias("length")).where(F.col("length") <= max_bytes)
+    budgeted = lengths.withColumn("spent", F.sum("length").over(Window.orderBy(*in_draw_order)))
+    affordable = F.broadcast(budgeted.where(F.col("spent") <= max_bytes))
+    return examples.join(affordable, "doc_id", "left_semi").select("bytes", "label")
 
 
 def fit_classifier(sample: DataFrame, steps: int = 300, seed: int = 0) -> ByteNetwork:
