@@ -41,6 +41,8 @@ LAYOUTS = {
     "no names": f"<div>{MENU}</div><div>{STORY}</div><div>{TEASER}</div><div>{SMALL_PRINT}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{TEASER}<tr><td>{SMALL_PRINT}</table>",
     "wrapped in furniture": f"<form><div class=has-sidebar><div>{STORY}</div><div class=sidebar>{TEASER}</div></form>",
+    "traits as classes": f"""<article class="post has-comments tag-social category-search"><h1>{HEADLINE}</h1>
+        <div class=overflow-hidden>{BODY}</div></article><div class=comments>{tagged("div", COMMENTS)}</div>""",
     "headline apart": f"<div class=a><h1>{HEADLINE}</h1><div class=b>{BODY}</div></div><div class=c>{TEASER}</div>",
     "header in the article": f"<article><header><h1>{HEADLINE}</h1></header><div>{BODY}</div>"
     f"<footer>Filed under news.</footer>{tagged('article', COMMENTS)}</article>",

@@ -44,6 +44,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes that tell what an element has, how it is filed or how it is laid out, but not what it is.
+_TRAIT = re.compile(r"(?<![\w-])(?:category|has|no|overflow|tag|with|without)[-_][\w-]*+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -76,7 +78,7 @@ def _names(tag: str, attributes: str) -> frozenset[str]:
         name = name.lower()
         # The id of a heading repeats its words, which may be any.
         if name in ("class", "role") or name == "id" and tag not in HEADINGS:
-            names += _NAME_WORD.findall(value)
+            names += _NAME_WORD.findall(_TRAIT.sub("", value))
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             names.append("hidden")
     return frozenset(map(str.lower, names))
