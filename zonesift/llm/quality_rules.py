@@ -1,6 +1,6 @@
 """Quality rules: plain counts, and how much likelier a text is among trusted texts than in the raw corpus.
 
-Two character n-grams per word are hashed into a fixed number of buckets: its ending, and the seam between it and the
+Two byte n-grams per word are hashed into a fixed number of buckets: its ending, and the seam between it and the
 word before. Counting them gives one multinomial for the trusted texts and one for the corpus (Xie and others, 2023),
 and a text's score is the mean log ratio of the two over its own n-grams. Everything runs in the JVM, and only the
 bucket counts are shuffled.
@@ -12,6 +12,7 @@ word pairs mostly belong to one text, so its own copies would fill their raw cou
 import json
 import math
 from dataclasses import dataclass
+from string import whitespace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from zonesift.functions.values import computed_once
 from zonesift.llm.rows import unnest_row
-from zonesift.llm.text import WORD, let, text_or_empty, words_of
+from zonesift.llm.text import let, text_or_empty, words_of
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -28,10 +29,15 @@ SYMBOL = "[#*$%&|<>]"
 MIN_LOG_RATIO = math.log(0.5)
 
 
+def _as_bytes(words: Column) -> Column:
+    """Bytes are cut without counting characters, and hashed without regard to collation."""
+    return words.cast("array<binary>")
+
+
 def _buckets(before: Column, word: Column, bits: int, reach: int) -> list[Column]:
-    """The buckets of a word's ending and of its seam. Before the first word of a text stands null."""
-    ending = F.hash(F.substring(word, -reach - 1, reach + 1))
-    seam = F.hash(F.substring(before, -reach, reach), F.lit(" "), F.substring(word, 1, reach))
+    """The buckets of a word's ending and of its seam. Before the first word of a text stands an empty one."""
+    ending = F.crc32(F.substring(word, -reach - 1, reach + 1))
+    seam = F.crc32(F.substring(before, -reach, reach)) - F.crc32(F.substring(word, 1, reach)) * 3
     return [hashed.bitwiseAND((1 << bits) - 1) for hashed in (ending, seam)]
 
 
@@ -39,7 +45,7 @@ def _buckets(before: Column, word: Column, bits: int, reach: int) -> list[Column
 class LikelihoodRatios:
     """For each of 2^``bits`` buckets, the log of its probability in the trusted texts over that in the raw corpus.
 
-    The logs are whole thousandths, so their sums are exact. A seam takes ``reach`` characters of either word, and
+    The logs are whole thousandths, so their sums are exact. A seam takes ``reach`` bytes of either word, and
     an ending one more. A reach beyond the longest word gives whole words and pairs, which select by topic.
     """
 
@@ -64,9 +70,9 @@ class LikelihoodRatios:
         n-gram that is never trusted does not grow with the corpus. Without any trusted word, all ratios are even.
         Copies count every time.
         """
-        worded = corpus.select(is_trusted.alias("trusted"), computed_once(words_of(text_or_empty("text"))))
+        worded = corpus.select(is_trusted.alias("trusted"), computed_once(_as_bytes(words_of(text_or_empty("text")))))
         words = worded.toDF("trusted", "words").selectExpr("*", "posexplode(words) AS (place, word)")
-        buckets = F.array(_buckets(F.expr("get(words, place - 1)"), F.col("word"), bits, reach))
+        buckets = F.array(_buckets(F.expr("nvl(get(words, place - 1), X'')"), F.col("word"), bits, reach))
         ngrams = words.select("trusted", F.explode(buckets).alias("bucket"))
         # One row per bucket, however large the corpus is.
         counts = ngrams.groupBy("bucket").agg(F.count("*"), F.count_if("trusted")).collect()
@@ -79,14 +85,15 @@ class LikelihoodRatios:
         return cls(bits, tuple(thousandths), reach)
 
     def mean_log_ratio(self, words: Column) -> Column:
-        """The mean over the n-grams of an array of words that has already been computed; 0 if it has none."""
+        """The mean over the n-grams of an array of binary words that has already been computed; 0 if it has none."""
         table = F.from_json(F.lit(json.dumps(self.thousandths)), "array<long>")
 
-        def of_word(word: Column, place: Column) -> Column:
-            ending, seam = _buckets(F.get(words, place - 1), word, self.bits, self.reach)
-            return F.get(table, ending) + F.get(table, seam)
+        def of_word(before: Column, word: Column) -> Column:
+            ending, seam = _buckets(before, word, self.bits, self.reach)
+            return table[ending] + table[seam]
 
-        total = F.aggregate(F.transform(words, of_word), F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+        preceding = F.slice(F.concat(F.array(F.lit(b"")), words), 1, F.size(words))
+        total = F.aggregate(F.zip_with(preceding, words, of_word), F.lit(0).cast("long"), lambda a, b: a + b)
         return total / F.greatest(F.size(words), F.lit(1)) / 2 / 1000
 
 
@@ -105,9 +112,8 @@ def _repeated_words(words: Column, windows: Column) -> Column:
     Equal runs are neighbours among the sorted ``windows``. Only the few whose hashes agree are spelled out.
     """
 
-    def shares_hash(window: Column, place: Column) -> Column:
-        before, after = (F.shiftright(F.get(windows, place + step), 32) for step in (-1, 1))
-        return F.shiftright(window, 32).isin(before, after)
+    def if_alike(one: Column, following: Column) -> Column:
+        return F.call_function("if", one.bitwiseOR(0xFFFFFFFF) >= following, F.array(one, following), F.lit(None))
 
     def spelled(window: Column) -> Column:
         start = window.bitwiseAND(0xFFFFFFFF).cast("int")
@@ -121,21 +127,23 @@ def _repeated_words(words: Column, windows: Column) -> Column:
         spans = F.transform(F.filter(runs, has_twin)["start"], lambda start: F.array(start, start + 1, start + 2))
         return F.size(F.array_distinct(F.flatten(spans)))
 
-    return let(F.sort_array(F.transform(F.filter(windows, shares_hash), spelled)), covered)
+    alike = F.flatten(F.array_compact(F.zip_with(windows, F.slice(windows, 2, F.size(windows)), if_alike)))
+    return let(F.sort_array(F.transform(F.array_distinct(alike), spelled)), covered)
 
 
 def _repeated_lines(text: Column) -> Column:
-    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    worded = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(whitespace)) != "")
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def _measured(documents: DataFrame, ratios: LikelihoodRatios) -> DataFrame:
     """Each whole ``row`` with its measures. Every array below is used several times, and so computed once."""
-    text, words = F.col("text"), F.col("words")
+    text, words, encoded = map(F.col, ("text", "words", "encoded"))
     prepared = (
         documents.select(F.struct("*").alias("row"), text_or_empty("text").alias("text"))
         .withColumn("words", words_of(text))
-        .withColumn("windows", _sorted_windows(words))
+        .withColumn("encoded", _as_bytes(words))
+        .withColumn("windows", _sorted_windows(encoded))
     )
     counts = {
         "n_words": F.size(words),
@@ -146,7 +154,7 @@ def _measured(documents: DataFrame, ratios: LikelihoodRatios) -> DataFrame:
     }
     fields = [count.cast("long").alias(name) for name, count in counts.items()]
     # A generator yields the measures, so that a later filter on the verdict does not compute them again.
-    measures = F.inline(F.array(F.struct(*fields, ratios.mean_log_ratio(words).alias("log_ratio"))))
+    measures = F.inline(F.array(F.struct(*fields, ratios.mean_log_ratio(encoded).alias("log_ratio"))))
     return prepared.select("row", measures)
 
 
