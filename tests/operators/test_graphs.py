@@ -49,7 +49,7 @@ def test_pointers_are_followed_to_the_end_or_into_a_loop(spark):
 
 def test_reachability_counts_each_node_once_at_its_least_distance(spark):
     customers = [(f"customer{number}", "n1") for number in range(5)]
-    loops = [("self", "self"), *chain("l", 3), ("l0003", "l0000")]
+    loops = [("self", "self"), *chain("l", 3), ("l0003", "l0000"), ("tail", "l0002"), ("to self", "self")]
     neighbours = neighbours_of(random_edges(30, 40) + chain("c", 20) + loops + customers) | {"alone": set()}
     expected = []
     for node in neighbours:
@@ -68,6 +68,15 @@ def test_a_long_chain_is_measured_without_listing_its_pairs(spark):
     assert_same_rows(found, [*expected, ("fork", 21, 11, 1, False)])
 
 
+def test_a_long_ring_and_its_tail_are_measured_without_listing_their_pairs(spark):
+    tail, names = 100, 20_000
+    following = f"IF(id + 1 < {names}, id + 1, {tail})"
+    links = spark.range(names).selectExpr("string(id) AS node", f"array(string({following})) AS targets")
+    others = [names - 1 - min(number, tail) for number in range(names)]
+    expected = [(str(number), count, count, 0, number >= tail) for number, count in enumerate(others)]
+    assert_same_rows(graphs.reachability(links), expected)
+
+
 @pytest.mark.parametrize("batch_rows", ["10000", "2"], ids=["edges held at once", "edges seen in parts"])
 def test_components_hold_exactly_the_connected_nodes(spark, batch_rows):
     edges = random_edges(200, 150) + chain("c", 600) + [("hub", f"spoke{number}") for number in range(200)]

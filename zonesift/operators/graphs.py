@@ -49,6 +49,31 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     return chains.selectExpr("node", "IF(done, target, NULL) AS end", "IF(done, hops, NULL) AS hops")
 
 
+def _ring_sizes(pointers: DataFrame) -> DataFrame:
+    """Of pointers that never end, each ``node`` that lies on a ring, and that ring's ``size``.
+
+    Every step keeps only the nodes that a jump lands on, and doubles the jumps. What no longer shrinks is rings.
+    """
+    (jumps, left_now), left_before = materialize_and_count(pointers, "jumps"), None
+    while left_now not in (0, left_before):
+        landings = jumps.join(jumps.selectExpr("target AS node").distinct(), "node", "left_semi")
+        doubled = join_hot_keys(landings, jumps.selectExpr("node AS target", "target AS onward"), "target")
+        left_before = left_now
+        jumps, left_now = materialize_and_count(doubled.selectExpr("node", "onward AS target"), "jumps")
+    edges = pointers.join(jumps, "node", "left_semi").selectExpr("node AS src", "target AS dst")
+    rings = jumps.join(connected_components(edges), "node", "left").selectExpr("node", "nvl(component, node) AS ring")
+    return join_hot_keys(rings, rings.groupBy("ring").agg(F.count("*").alias("size")), "ring").select("node", "size")
+
+
+def _around_rings(pointers: DataFrame) -> DataFrame:
+    """The ``reachability`` of pointers that never end: each node reaches its way to a ring, and all of that ring."""
+    rings = materialize(_ring_sizes(pointers), "rings")
+    ways = follow_pointers(pointers.join(rings, "node", "left_anti")).union(rings.selectExpr("node", "node", "0L"))
+    return join_hot_keys(ways, rings.toDF("end", "size"), "end").selectExpr(
+        "node", "hops + size - 1", "int(hops + size - 1)", "0L", "hops = 0"
+    )
+
+
 def _shortest_paths(origins: DataFrame, walks_of: Callable[[int], DataFrame]) -> DataFrame:
     """The ``distance`` from each ``origin`` to every ``node`` that it reaches; ``onward`` is that node's origin.
 
@@ -97,8 +122,8 @@ def reachability(targets: DataFrame) -> DataFrame:
 
     Returns ``node``, ``reached`` (other nodes), ``depth`` (the distance of the farthest of them), ``dead_ends``
     (those that have no row) and ``in_loop``. A node with one target just adds the length of its chain to the figures
-    of the node where that ends, unless a loop lies there. Only the others are searched from. Nodes with the same
-    targets count as one origin, so the millions of customers of a provider share one search.
+    of the node or plain ring where that ends. Only forks, and chains that end at a fork within a loop, are searched
+    from. Nodes with the same targets count as one origin, so the millions of customers of a provider share one search.
     """
     nodes = materialize(targets.withColumn("origin", F.unhex(F.sha2(F.to_json("targets"), 256))), "nodes")
 
@@ -114,14 +139,17 @@ def reachability(targets: DataFrame) -> DataFrame:
         return materialize(walks.select("origin", "node", "onward").distinct(), "walks")
 
     forks = materialize(_searched(nodes.where("size(targets) != 1"), walks_of), "forks")
-    chains = follow_pointers(nodes.where("size(targets) = 1").selectExpr("node", "targets[0] AS target"))
-    ended = materialize(join_hot_keys(chains, forks.withColumnRenamed("node", "end"), "end"), "chains")
-    meets_loop = F.expr("end IS NULL OR in_loop IS TRUE")
-    straight = ended.where(~meets_loop).selectExpr(
+    pointers = nodes.where("size(targets) = 1").selectExpr("node", "targets[0] AS target")
+    chains = join_hot_keys(follow_pointers(pointers), forks.withColumnRenamed("node", "end"), "end")
+    ended, endless = materialize_and_measure(chains, "chains", F.count_if(F.isnull("end")))
+    straight = ended.where("end IS NOT NULL AND in_loop IS NOT TRUE").selectExpr(
         "node", "hops + nvl(reached, 0)", "int(hops + nvl(depth, 0))", "nvl(dead_ends, 1)", "false"
     )
-    looping = nodes.join(ended.where(meets_loop), "node", "left_semi")
-    return forks.union(straight).union(_searched(looping, walks_of))
+    looping = nodes.join(ended.where("in_loop"), "node", "left_semi")
+    found = forks.union(straight).union(_searched(looping, walks_of))
+    if not endless:
+        return found
+    return found.union(_around_rings(pointers.join(ended.where("end IS NULL"), "node", "left_semi")))
 
 
 def least_connected(sources: np.ndarray, targets: np.ndarray, node_count: int) -> np.ndarray:
