@@ -44,7 +44,6 @@ _QUICK_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     "spark.default.parallelism": "2",
     "spark.sql.shuffle.partitions": "2",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }

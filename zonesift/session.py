@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     # The large plans generate more classes than the default of 100, and loops and streams run them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The jobs add no JAR files to a session. A class loader for each one makes every stream compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -15,6 +17,7 @@ _SETTINGS = {
 # For a run on one machine. Under spark-submit, these are left to its options and to the cluster.
 _STANDALONE_SETTINGS = {
     "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
     "spark.ui.enabled": "false",
 }
