@@ -3,11 +3,12 @@ import re
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents_of, numbered, prose, with_clashes
-from tests.support import assert_same_rows, data_folder, plan_of, rows_of, table_rows
+from tests.support import assert_same_rows, data_folder, failing_once, plan_of, rows_of, table_rows
 from zonesift.llm.license_texts import NOTICES, PHRASES
-from zonesift.llm.licenses import BLOCK_END, scan_licenses
+from zonesift.llm.licenses import BLOCK_END, scan_licenses, summarize_licenses, text_blocks
 from zonesift.llm.queries import license_findings
 
 
@@ -15,7 +16,18 @@ def words_in(text: str) -> list[str]:
     return re.findall("[0-9a-z\x80-\U0010ffff]+", text.encode().lower().decode())
 
 
-def plain_scan(text: str | None, templates=NOTICES, percent: int = 80) -> tuple:
+def plain_matches(text: str | None, templates=NOTICES, percent: int = 80) -> list[tuple]:
+    blocks = [set(pairwise(words_in(block))) for block in re.split(BLOCK_END, text or "")]
+    token_sets = [(label, set(pairwise(words_in(template)))) for label, template in templates]
+    return [
+        (block, template, label, len(held & wanted) / len(wanted))
+        for block, held in enumerate(blocks)
+        for template, (label, wanted) in enumerate(token_sets)
+        if 100 * len(held & wanted) >= percent * len(wanted)
+    ]
+
+
+def plain_scan(text: str | None) -> tuple:
     words = words_in(text or "")
     places = [
         (start, label)
@@ -23,13 +35,7 @@ def plain_scan(text: str | None, templates=NOTICES, percent: int = 80) -> tuple:
         for phrase, label in PHRASES.items()
         if words[start : start + len(phrase.split())] == phrase.split()
     ]
-    blocks = [set(pairwise(words_in(block))) for block in re.split(BLOCK_END, text or "")]
-    matches = [
-        (label, len(block & wanted) / len(wanted))
-        for label, wanted in ((label, set(pairwise(words_in(template)))) for label, template in templates)
-        for block in blocks
-        if 100 * len(block & wanted) >= percent * len(wanted)
-    ]
+    matches = [match[2:] for match in plain_matches(text)]
     starts, base = [start for start, _ in places], {label for _, label in places}
     labels = (",".join(sorted(found)) for found in (base, base | {label for label, _ in matches}))
     score = max((share for _, share in matches), default=0.0)
@@ -49,25 +55,39 @@ def test_notices_get_their_labels(spark):
         wrapped: "bsd",
         "The license of the MIT is under review, and rights are reserved for all.": "",
     }
-    findings = scan_licenses(documents_of(spark, numbered(cases)))
+    findings = summarize_licenses(scan_licenses(documents_of(spark, numbered(cases))))
     assert rows_of(findings, "doc_id", "labels") == [*enumerate(cases.values())]
 
 
+def test_matches_lead_back_to_their_blocks(spark):
+    text = "Some words.\nReleased under the MIT License.\nMore words\n\nAll rights reserved.\nALL RIGHTS RESERVED"
+    documents = documents_of(spark, numbered([text]))
+    scanned = scan_licenses(failing_once(documents))
+    quoted = scanned.join(documents, "doc_id").select("text", F.inline("matches"))
+    assert rows_of(quoted.select("block", "label", text_blocks()[F.col("block")])) == [
+        (1, "mit", "Released under the MIT License"),
+        (3, "reserved", "All rights reserved"),
+        (4, "reserved", "ALL RIGHTS RESERVED"),
+    ]
+    assert scanned.first().places == [(9, "reserved"), (12, "reserved")]
+
+
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_the_filters_lose_no_match(spark, percent):
     draw = random.Random(percent)
     templates = [(f"t{number}", " ".join(draw.choices("abcde", k=draw.randint(4, 14)))) for number in range(12)]
     texts = [" ".join(draw.choices([*"aabbccdde", ".\n"], k=draw.randint(0, 80))) for _ in range(300)]
     findings = scan_licenses(documents_of(spark, numbered(texts)), templates, percent=percent)
-    assert_same_rows(findings, [(number, *plain_scan(text, templates, percent)) for number, text in enumerate(texts)])
+    expected = [plain_matches(text, templates, percent) for text in texts]
+    assert rows_of(findings, "doc_id", "matches") == [*enumerate(expected)]
 
 
 def test_odd_rows_and_columns(spark):
     texts = ["cc by cc-BY", "x cc", "all rights.\n\nreserved", "écc by", "cc by", f"{prose(1, 30_000)} cc_by"]
     rows = [*numbered(texts), *ODD_DOCUMENTS, (None, "under the MIT license", None), (0, "CC0 1.0 Universal", None)]
-    findings = scan_licenses(with_clashes(documents_of(spark, rows), "row places labels score"))
-    assert_same_rows(findings, [(doc_id, *plain_scan(text)) for doc_id, text, _ in rows])
-    assert scan_licenses(documents_of(spark, [])).collect() == []
+    scanned = scan_licenses(with_clashes(documents_of(spark, rows), "row block places matches labels score"))
+    assert_same_rows(summarize_licenses(scanned), [(doc_id, *plain_scan(text)) for doc_id, text, _ in rows])
+    assert summarize_licenses(scan_licenses(documents_of(spark, []))).collect() == []
 
 
 def test_the_sample_documents_without_python(spark):

@@ -17,6 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonesift.functions.values import ColumnOrName
 from zonesift.llm.license_texts import NOTICES, PHRASES
 from zonesift.llm.text import let, map_pairs, text_or_empty, words_of
 from zonesift.sources.scratch import materialize
@@ -28,6 +29,11 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BLOCK_END = r"[.!?][ \t\r]*+\n|\n[ \t\r]*+\n"
 
 
+def text_blocks(text: ColumnOrName = "text") -> Column:
+    """The blocks of a text, without what ends them. The ``block`` of a match is a place in this array."""
+    return F.split(text_or_empty(text), BLOCK_END)
+
+
 def template_tokens(template: str) -> set[str]:
     """The distinct word pairs of a template, read as a block would be."""
     return {" ".join(pair) for pair in pairwise(re.findall(WORD, template.encode().lower().decode()))}
@@ -52,24 +58,24 @@ def _read_texts(documents: DataFrame, phrases: Mapping[str, str], vocabulary: It
     """All that the scan needs of each text. Of a block, only the tokens that some template has can matter."""
     known = sorted(vocabulary)
 
-    def known_tokens(words: Column) -> Column:
+    def known_tokens(words: Column, block: Column) -> Column:
         pairs = map_pairs(words, lambda one, following: F.concat_ws(" ", one, following))
-        return F.array_distinct(F.filter(pairs, lambda token: token.isin(known)))
+        tokens = F.array_distinct(F.filter(pairs, lambda token: token.isin(known)))
+        return F.struct(block.alias("block"), tokens.alias("tokens"))
 
     def summary(blocks: Column) -> Column:
         return F.struct(
             F.aggregate(blocks, F.lit(0).cast("long"), lambda so_far, words: so_far + F.size(words)).alias("n_words"),
             let(F.flatten(blocks), lambda words: _phrase_places(words, phrases)).alias("places"),
-            F.filter(F.transform(blocks, known_tokens), lambda tokens: F.size(tokens) > 0).alias("blocks"),
+            F.filter(F.transform(blocks, known_tokens), lambda block: F.size(block["tokens"]) > 0).alias("blocks"),
         )
 
-    lowered = F.translate(text_or_empty("text"), ascii_uppercase, ascii_lowercase)
-    blocks = F.transform(F.split(lowered, BLOCK_END), lambda block: words_of(block, WORD))
+    blocks = F.transform(text_blocks(), lambda one: words_of(F.translate(one, ascii_uppercase, ascii_lowercase), WORD))
     return documents.select("doc_id", F.inline(F.transform(F.array(blocks), summary)))
 
 
 def _matches(blocks: DataFrame, templates: Sequence[tuple[str, set[str]]], percent: int) -> DataFrame:
-    """The ``row``, ``label`` and ``containment`` of every block and template that match, at least once each."""
+    """The ``row`` and ``match`` of every block and template that match, at least once each."""
     # The counts, the ranks and the index below have no more entries than the templates have tokens.
     counts = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
     vocabulary = {token for _, tokens in templates for token in tokens}
@@ -80,12 +86,14 @@ def _matches(blocks: DataFrame, templates: Sequence[tuple[str, set[str]]], perce
     ]
     listed = F.from_json(F.lit(json.dumps(entries)), "array<struct<label: string, wanted: array<int>, needed: int>>")
     template_prefix = F.expr("posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (wanted_at, rank)")
-    index = blocks.sparkSession.range(1, numPartitions=1).select(F.inline(listed)).select("*", template_prefix)
+    numbered = blocks.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "entry"))
+    index = numbered.select("template", "entry.*").select("*", template_prefix)
 
     least_needed = min(entry["needed"] for entry in entries)
     long_enough = blocks.where(F.size("tokens") >= least_needed)
     rank_of = F.from_json(F.lit(json.dumps(ranks)), "map<string, int>")
-    ordered = long_enough.select("row", F.sort_array(F.transform("tokens", lambda token: rank_of[token])).alias("held"))
+    held = F.sort_array(F.transform("tokens", lambda token: rank_of[token]))
+    ordered = long_enough.select("row", "block", held.alias("held"))
     block_prefix = F.expr(f"posexplode(slice(held, 1, size(held) - {least_needed} + 1)) AS (held_at, rank)")
 
     length_filter = F.expr("size(held) >= needed")
@@ -93,11 +101,8 @@ def _matches(blocks: DataFrame, templates: Sequence[tuple[str, set[str]]], perce
     candidates = ordered.select("*", block_prefix).join(F.broadcast(index), "rank")
     overlap = F.size(F.array_intersect("held", "wanted"))
     verified = candidates.where(length_filter & positional_filter & (overlap >= F.col("needed")))
-    return verified.select("row", "label", (overlap / F.size("wanted")).alias("containment"))
-
-
-def _joined(labels: Column) -> Column:
-    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+    containment = (overlap / F.size("wanted")).alias("containment")
+    return verified.select("row", F.struct("block", "template", "label", containment).alias("match"))
 
 
 def scan_licenses(
@@ -106,15 +111,16 @@ def scan_licenses(
     phrases: Mapping[str, str] = PHRASES,
     percent: int = 80,
 ) -> DataFrame:
-    """Report the licenses that each row's whole ``text`` mentions, ignoring the case of A to Z.
+    """Find every place where a row's whole ``text`` mentions a license, ignoring the case of A to Z.
 
     ``phrases`` maps runs of lower-case words to labels. ``templates`` are pairs of a label and a text, which match
     a block that holds at least ``percent`` of their word pairs.
 
-    Returns ``doc_id``, ``n_words``, ``n_base`` (places where a phrase stands), ``first_word`` and ``last_word``
-    (the least and greatest start of those, from 0, or null), ``base_labels`` (of the phrases), ``labels`` (of
-    phrases and templates; both sorted and joined by commas) and ``score`` (the best share of a matching template,
-    or 0). Templates that tie all give their labels. A null or empty text has no words and no labels. Every row is
+    Returns ``doc_id``, ``n_words`` and two sorted arrays. ``places`` has the ``start``, in words, and the ``label`` of
+    each phrase found. ``matches`` has the ``block`` among the ``text_blocks``, the ``template``, its ``label`` and the
+    ``containment`` of each match. Words, blocks and templates count from 0.
+
+    Templates that tie all match. A null or empty text has no words, and both its arrays are empty. Every row is
     reported by itself, also if its id is null or repeated, and an empty table gives no rows.
     """
     token_sets = [(label, template_tokens(text)) for label, text in templates]
@@ -123,15 +129,31 @@ def scan_licenses(
     read = _read_texts(documents, phrases, {token for _, tokens in token_sets for token in tokens})
     texts = materialize(read.withColumn("row", F.monotonically_increasing_id()), "notices")
 
-    matches = _matches(texts.select("row", F.explode("blocks").alias("tokens")), token_sets, percent)
-    found = matches.groupBy("row").agg(F.collect_set("label").alias("matched"), F.max("containment").alias("score"))
-    return texts.join(found, "row", "left").select(
+    matches = _matches(texts.select("row", F.inline("blocks")), token_sets, percent)
+    found = matches.groupBy("row").agg(F.collect_set("match").alias("matches"))
+    return texts.join(found, "row", "left").selectExpr(
+        "doc_id", "n_words", "sort_array(places) AS places", "sort_array(coalesce(matches, array())) AS matches"
+    )
+
+
+def _joined(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+def summarize_licenses(scanned: DataFrame) -> DataFrame:
+    """Reduce each row of ``scan_licenses`` to flat columns.
+
+    Returns ``doc_id``, ``n_words``, ``n_base`` (places where a phrase stands), ``first_word`` and ``last_word``
+    (the least and greatest start of those, or null), ``base_labels`` (of the phrases), ``labels`` (of phrases and
+    templates; both sorted and joined by commas) and ``score`` (the best containment, or 0).
+    """
+    return scanned.select(
         "doc_id",
         "n_words",
         F.size("places").cast("long").alias("n_base"),
         F.array_min("places.start").cast("long").alias("first_word"),
         F.array_max("places.start").cast("long").alias("last_word"),
         _joined(F.col("places.label")).alias("base_labels"),
-        _joined(F.concat("places.label", F.coalesce("matched", F.array()))).alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"),
+        _joined(F.concat("places.label", "matches.label")).alias("labels"),
+        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
     )

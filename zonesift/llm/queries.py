@@ -11,7 +11,7 @@ from zonesift.llm import bpe
 from zonesift.llm.embedding_dedup import embedding_classes
 from zonesift.llm.html_text import extract_text
 from zonesift.llm.jaccard_join import jaccard_classes
-from zonesift.llm.licenses import scan_licenses
+from zonesift.llm.licenses import scan_licenses, summarize_licenses
 from zonesift.llm.mixing import plan_by_row
 from zonesift.llm.quality_classifier import is_held_out, score_quality
 from zonesift.llm.quality_rules import apply_quality_rules
@@ -117,7 +117,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that every document mentions."""
-    return scan_licenses(read_table(spark, folder, "documents"))
+    return summarize_licenses(scan_licenses(read_table(spark, folder, "documents")))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
