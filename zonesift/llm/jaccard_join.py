@@ -217,7 +217,7 @@ def jaccard_classes(documents: DataFrame, width: int = 5, percent: int = 80, til
 def drop_near_duplicates(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """One document of each of the ``jaccard_classes``, with all its columns: one row of the least id.
 
-    Rows without an id all stay.
+    Of several rows under that id, the one that sorts first as JSON stays. Rows without an id all stay.
     """
     firsts = classes.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
     nested = documents.select("doc_id", F.struct("*").alias("row"))

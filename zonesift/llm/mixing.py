@@ -156,7 +156,10 @@ def plan_by_row(plan: DataFrame) -> DataFrame:
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: the documents, with all their columns, each as often as the plan says."""
+    """The mix itself: the documents, with all their columns, each as often as the plan says.
+
+    Of repeats that differ in other columns than id, source and text, the one that sorts first as JSON stands for all.
+    """
     keyed = documents.select(F.struct("*").alias("row"), _unit())
     taken = join_hot_keys(keyed, plan.where("copies > 0").select("unit", "rows", "copies"), "unit", how="inner")
     return unnest_row(repeat_rows(one_row_per_key(taken, ["unit"], "rows"), "copies", "copy"))

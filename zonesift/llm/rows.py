@@ -55,6 +55,7 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
 
 
 def one_row_per_key(rows: DataFrame, keys: list[str], key_rows: str) -> DataFrame:
-    """Like ``dropDuplicates``, given each key's number of rows: only keys that have several are shuffled."""
-    alone = F.col(key_rows) == 1
-    return rows.where(alone).unionByName(rows.where(~alone).dropDuplicates(keys))
+    """Each key's row that sorts first as JSON, given the key's number of rows: only keys with several are shuffled."""
+    alone, whole = F.col(key_rows) == 1, F.struct(*rows.columns)
+    firsts = rows.where(~alone).groupBy(keys).agg(F.min_by(whole, F.to_json(whole)).alias("first"))
+    return rows.where(alone).unionByName(firsts.select("first.*"))
