@@ -46,6 +46,14 @@ LAYOUTS = {
     "headline apart": f"<div class=a><h1>{HEADLINE}</h1><div class=b>{BODY}</div></div><div class=c>{TEASER}</div>",
     "header in the article": f"<article><header><h1>{HEADLINE}</h1></header><div>{BODY}</div>"
     f"<footer>Filed under news.</footer>{tagged('article', COMMENTS)}</article>",
+    "header in the main part": f"<header>{TEASER}</header><main><header><h1>{HEADLINE}</h1></header>{BODY}</main>",
+    "header of a post": f"""<div class=site-header>{TEASER}</div>
+        <div class=post><div class=post-header><h1>{HEADLINE}</h1></div><div class=post-body>{BODY}</div></div>""",
+    "names run together": f"""<main>{STORY}<div class=cookiebar>{TEASER}</div><div class=adslot>{TEASER}</div>
+        <ol class=commentlist>{tagged("li", COMMENTS)}</ol><div id=respond>{TEASER}</div></main>""",
+    "accessible names": f"""<main aria-label="The search for a headline">{STORY}<p aria-hidden=true>Unseen.</p>
+        <div aria-label="Advertisement">{TEASER}</div>{tagged("div itemprop=comment", COMMENTS)}</main>""",
+    "comments under a heading": f"<main>{STORY}<section><h2>12 Comments</h2>{tagged('div', COMMENTS)}</section></main>",
     "line breaks": f"<div>{MENU}</div><div><h1>{HEADLINE}</h1>{'<br><br>'.join(PARAGRAPHS)}</div><div>Imprint</div>",
     "groups as paragraphs": f"<div>{MENU}</div><div><h1>{HEADLINE}</h1>{tagged('div', PARAGRAPHS)}</div>",
     "wrapped paragraphs": f"<main><h1>{HEADLINE}</h1>{tagged('div', [f'<p>{text}</p>' for text in PARAGRAPHS])}</main>",
@@ -67,8 +75,9 @@ def test_an_article_without_a_headline_is_found_by_its_name_inside_a_wrapping_fo
 
 
 def test_smoothing_keeps_what_stands_between_the_paragraphs():
-    between = """<h2 id=related-work>Related work</h2><ul><li>one<li>two</ul><blockquote><p>quoted</blockquote>
-        <table><tr><th>a<td>1</table><div class=code><pre>x  <span class=comment># y</span></pre></div>"""
+    between = """<h2 id=related-work class=header>Related work</h2><ul><li>one<li>two</ul>
+        <blockquote><p>quoted</blockquote><table><tr class=header><th>a<td>1</table>
+        <div class=code><pre>x  <span class=comment># y</span></pre></div>"""
     expected = [*PARAGRAPHS, "Related work", "one", "two", "quoted", "a", "1", "x # y", *PARAGRAPHS]
     assert main_text(f"<div>{MENU}</div><div>{BODY}{between}{BODY}</div>").split("\n") == expected
 
@@ -80,6 +89,7 @@ def test_smoothing_keeps_what_stands_between_the_paragraphs():
         ("<p>&lt;p&gt; &amp;amp; &#x20AC;&eacute; 1 < 2", "<p> &amp; €é 1 < 2"),
         (f"<p>a&#{'9' * 5000};b", "a�b"),
         ("<p>before <span class=ad>buy <span>it</span> now</span>after", "before after"),
+        ("<p>a <mark class=search-hit>word</mark><b hidden>s</b>", "a word"),
         ("<p>same</p><p>same</p>", "same\nsame"),
         ("<p>cut<a href='", "cut"),
         ("no markup", "no markup"),

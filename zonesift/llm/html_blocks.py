@@ -13,6 +13,7 @@ _GROUPS = set("address article aside center details dialog div fieldset footer f
 _BLOCKS = PROSE | _GROUPS | {"nav", "section", "summary", "td"}
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 _CONTROLS = set("audio button canvas datalist label object select svg template video".split())
+_EMPHASIS = {"b", "code", "em", "mark", "strong"}
 _WHOLE_PAGE = {"html", "head", "body"}
 _ENDED_BY = {
     "p": _BLOCKS,
@@ -25,12 +26,19 @@ _ENDED_BY = {
 
 # Tags, and words in a class, id or role, by which a page marks what is not its article.
 FURNITURE = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer form gdpr header
-    hidden login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
+    """ad ads adsbygoogle adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer form
+    gdpr header hidden login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
+# The same words as they are often run together with another, as in mainmenu or commentlist.
+_RUN_TOGETHER = {
+    before + word + after: word
+    for before in ("", "main", "page", "site", "sub", "top")
+    for word in sorted(FURNITURE - {"header"})
+    for after in ("", "area", "bar", "block", "box", "list", "slot", "wrapper")
+}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _TOKEN = re.compile(
@@ -75,13 +83,15 @@ class _Open(NamedTuple):
 def _names(tag: str, attributes: str) -> frozenset[str]:
     names = []
     for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
+        name, bare = name.lower(), value.strip("\"'").lower()
         # The id of a heading repeats its words, which may be any.
-        if name in ("class", "role") or name == "id" and tag not in HEADINGS:
+        if name in ("class", "itemprop", "role") or name == "id" and tag not in HEADINGS:
             names += _NAME_WORD.findall(_TRAIT.sub("", value))
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
+        elif name == "aria-label" and bare in FURNITURE:
+            names.append(bare)
+        elif name == "hidden" or (name, bare) == ("aria-hidden", "true") or name == "style" and _INVISIBLE.search(bare):
             names.append("hidden")
-    return frozenset(map(str.lower, names))
+    return frozenset(_RUN_TOGETHER.get(word, word) for word in map(str.lower, names))
 
 
 class Page:
@@ -129,7 +139,8 @@ class Page:
             _, element, in_link, muted = self._stack[-1]
             is_link, in_code = tag == "a" and "href" in attributes.lower(), self._open_tags["pre"] > 0
             names = {*tag.split("-"), *_names(tag, attributes)}
-            mutes = tag in _CONTROLS or not in_code and not names.isdisjoint(FURNITURE)
+            is_marked = "hidden" in names if tag in _EMPHASIS else not names.isdisjoint(FURNITURE)
+            mutes = tag in _CONTROLS or is_marked and not in_code
             # Mere formatting is not tracked, unless its end tag could be taken for that of an outer element.
             if is_link or mutes or self._open_tags[tag]:
                 self._push(_Open(tag, element, in_link or is_link, muted or mutes))

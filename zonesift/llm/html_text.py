@@ -25,6 +25,9 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؛؟।]")
 _LANDMARK_WEIGHT = 3
 # Words by which a page without such landmarks names its main part.
 _CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
+# Words and tags beside which "header" means that of an article, a section or a table, and not that of the site.
+_INNER_HEADERS = {"article", "entry", "post", "section", "story", "th", "thead", "tr"} | HEADINGS - {"h1"}
+_COMMENTS_HEADING = re.compile(r"(?:\d+ |reader )?(?:comments?|replies)(?: \(\d+\))?|leave a (?:comment|reply)")
 # The share of a score that passes a grouping element, and the share that reaches bare text in one.
 _THROUGH_GROUP, _TO_BARE_TEXT = 0.6, 0.5
 # The share of its own score in the smoothed score of a path.
@@ -103,14 +106,30 @@ def _wrappers(page: Page) -> set[int]:
     }
 
 
+def _marks(page: Page) -> list[set[str]]:
+    """For each element, the words that call it furniture: in its tag, its names or the heading that it opens with."""
+    marks = []
+    for tag, names, _ in page.elements:
+        words = {tag, *names}
+        marks.append((words - {"header"} if words & _INNER_HEADERS else words) & FURNITURE)
+    for text, _, element in page.blocks:
+        tag, _, parent = page.elements[element]
+        if tag in HEADINGS and tag != "h1" and parent == element - 1 and _COMMENTS_HEADING.fullmatch(text.lower()):
+            marks[parent].add("comments")
+    return marks
+
+
 def _summed_paths(page: Page) -> list[_Path]:
     """The path of each element. Groups are told apart by their names or, if they are unnamed boxes, by place."""
-    boxes, wrappers = _nearest_boxes(page), _wrappers(page)
+    boxes, wrappers, marked = _nearest_boxes(page), _wrappers(page), _marks(page)
+    headlines = _with_all_below(page, (tag == "h1" for tag, _, _ in page.elements))
     headline_boxes = {boxes[number] for number, element in enumerate(page.elements) if element.tag == "h1"}
     paths, known = [_Path("body", None, True, False, {})], {}
     for number, (tag, names, parent) in enumerate(page.elements[1:], 1):
-        above, is_box = paths[parent], boxes[number] == number
-        marks = FURNITURE & (names | {tag})
+        above, is_box, marks = paths[parent], boxes[number] == number, marked[number]
+        in_main = "main" in above.landmarks and above.landmarks["main"].tag == "main"
+        if in_main and headlines[number] == headlines[0] == 1:
+            marks = marks - {"header"}
         if "article" in above.landmarks:
             # An article's header holds its headline, and an article within it is a comment or a teaser.
             marks = marks - {"header"} | {"article"} & {tag}
