@@ -25,6 +25,15 @@ def arc(count: int, step: float) -> np.ndarray:
     return np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 30)))
 
 
+def uneven_cluster(random: np.random.Generator, core: int, pairs: int) -> np.ndarray:
+    """A core of ever looser copies of one vector, and among the looser ones pairs that link with nothing else."""
+    centre = unit(random.normal(size=256))
+    copies = centre + random.uniform(0, 0.4, (core, 1)) * unit(random.normal(size=(core, 256)))
+    loose = centre + 0.22 * unit(random.normal(size=(pairs, 256)))
+    apart = 0.09 * unit(random.normal(size=(pairs, 256)))
+    return random.permutation(np.vstack([copies, loose + apart, loose - apart]))
+
+
 def plain_classes(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
     linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
     least = least_linked(range(len(labels)), np.argwhere(linked).tolist())
@@ -73,6 +82,12 @@ def test_links_across_many_shards_match_brute_force(spark):
     assert classes.first().audited_recall == pytest.approx(found[:, 1].sum() / wanted[:, 1].sum(), abs=0.02)
 
 
+def test_isolated_pairs_in_a_cluster_that_cannot_be_divided_match_brute_force(spark):
+    vectors, labels = uneven_cluster(np.random.default_rng(4), 800, 50), np.zeros(900, int)
+    classes = embedding_classes(embeddings_of(spark, vectors, labels), shard_size=256)
+    assert rows_of(classes, *RESULT) == plain_classes(vectors, labels)
+
+
 def test_a_poor_audit_is_reported(spark):
     random = np.random.default_rng(3)
     vectors = np.vstack([cloud(random, 2, 0.6) for _ in range(100)])

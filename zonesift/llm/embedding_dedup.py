@@ -4,6 +4,9 @@ Each of many overlapping shards builds a graph of its own, and a vector's lists
 Every vector then searches that graph, one shard per step: greedily from the medoid, and outwards from what it finds
 in range. Where a vector in range has near edges in another shard, the search goes on there. A task returns counts
 and one leader per vector, so the pairs of a large group of copies are never rows.
+
+A region that clustering could not divide has no graph. Each of its vectors, and each that a search leads there, is
+compared with all of it, in tiles of one shard by one lane of visitors. That is exact, and quadratic in its size.
 """
 
 import warnings
@@ -26,7 +29,7 @@ from zonesift.operators.graphs import least_connected
 from zonesift.operators.joins import join_hot_keys
 from zonesift.sources.scratch import materialize, materialize_and_count
 
-_ONWARD = pa.list_(pa.struct({"shard": pa.string(), "entry": pa.int64()}))
+_ONWARD = pa.list_(pa.struct({"region": pa.string(), "entry": pa.int64()}))
 _FINDINGS = pa.schema({"node": pa.int64(), "links": pa.int64(), "leader": pa.int64(), "onward": _ONWARD})
 
 
@@ -40,47 +43,65 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     return chosen.select("vec_id", "point.*", F.unhex(F.sha2(F.to_json("point"), 256)).alias("digest"))
 
 
+def _is_dealt(shard: pa.Table) -> bool:
+    return shard["region"][0] != shard["shard"][0]
+
+
 def _united_graph(members: DataFrame, threshold: float) -> DataFrame:
-    """Add each node's ``neighbours`` from all its shards, and its ``exits``: home, and where it has a near one."""
+    """Add each node's ``neighbours`` from all its shards, and its ``exits``.
+
+    Those are the regions where it is at home, where it has a near one, and that were dealt out.
+    """
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
-        candidates, kept, nearest = pruned_edges(unit_vectors(shard["vector"]))
-        neighbours = as_lists(offsets_of(kept.sum(axis=1)), shard["node"].to_numpy()[candidates[kept]])
-        is_exit = shard["is_home"].to_numpy() | (nearest >= search_margin(threshold))
-        return pa.table({"shard": shard["shard"], "node": shard["node"], "neighbours": neighbours, "is_exit": is_exit})
+        if _is_dealt(shard):
+            neighbours, is_exit = pa.array([[]] * len(shard), pa.list_(pa.int64())), np.ones(len(shard), bool)
+        else:
+            candidates, kept, nearest = pruned_edges(unit_vectors(shard["vector"]))
+            neighbours = as_lists(offsets_of(kept.sum(axis=1)), shard["node"].to_numpy()[candidates[kept]])
+            is_exit = shard["is_home"].to_numpy() | (nearest >= search_margin(threshold))
+        return pa.table(dict(region=shard["region"], node=shard["node"], neighbours=neighbours, is_exit=is_exit))
 
-    schema = "shard string, node long, neighbours array<long>, is_exit boolean"
+    schema = "region string, node long, neighbours array<long>, is_exit boolean"
     lists = members.groupBy("shard").applyInArrow(build, schema)
     united = lists.groupBy("node").agg(
         F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours"),
-        F.expr("collect_list(shard) FILTER (WHERE is_exit) AS exits"),
+        F.expr("collect_list(region) FILTER (WHERE is_exit) AS exits"),
     )
     return members.join(united, "node")
 
 
 def _onward_visits(found: np.ndarray, shard: pa.Table) -> list[list[tuple[str, int]]]:
-    """For each query, the other shards that the vectors it found lead to, each with one of those vectors."""
+    """For each query, the other regions that the vectors it found lead to, each with one of those vectors."""
     nodes, owners = shard["node"].to_numpy(), pc.list_parent_indices(shard["exits"]).to_numpy()
     names, exits = np.unique(pc.list_flatten(shard["exits"]).to_numpy(), return_inverse=True)
     visits = [[] for _ in found]
-    for number in np.flatnonzero(names != shard["shard"][0].as_py()):
+    for number in np.flatnonzero(names != shard["region"][0].as_py()):
         gates = owners[exits == number]
         for query in np.flatnonzero(found[:, gates].any(axis=1)):
             visits[query].append((names[number], nodes[gates[found[query, gates].argmax()]]))
     return visits
 
 
+def _in_range(visitors: pa.Table, shard: pa.Table, threshold: float) -> np.ndarray:
+    """For each visitor, which vectors of a shard that is sorted by node were found in its range."""
+    queries, vectors = unit_vectors(visitors["vector"]), unit_vectors(shard["vector"])
+    if _is_dealt(shard):
+        return np.vstack([queries[block] @ vectors.T >= threshold for block in blocks_of(len(queries), len(vectors))])
+    targets = pc.index_in(pc.list_flatten(shard["neighbours"]), shard["node"]).fill_null(-1).to_numpy()
+    sources = pc.list_parent_indices(shard["neighbours"]).to_numpy()
+    graph = ShardGraph(vectors, sources[targets >= 0], targets[targets >= 0])
+    return graph.in_range(queries, shard["node"].to_numpy().searchsorted(visitors["entry"]), threshold)
+
+
 def _search_shard(visitors: pa.Table, shard: pa.Table, threshold: float) -> pa.Table:
     """Search one shard. A link is counted once: from its lesser node, in the home of the greater."""
     if not len(visitors):
         return _FINDINGS.empty_table()
     shard = shard.sort_by("node").combine_chunks()
     nodes, queries = shard["node"].to_numpy(), visitors["node"].to_numpy()
-    targets = pc.index_in(pc.list_flatten(shard["neighbours"]), shard["node"]).fill_null(-1).to_numpy()
-    sources = pc.list_parent_indices(shard["neighbours"]).to_numpy()
-    graph = ShardGraph(unit_vectors(shard["vector"]), sources[targets >= 0], targets[targets >= 0])
-    found = graph.in_range(unit_vectors(visitors["vector"]), nodes.searchsorted(visitors["entry"]), threshold)
+    found = _in_range(visitors, shard, threshold)
 
     asking, met = np.nonzero(found & shard["is_home"].to_numpy() & (queries[:, None] < nodes))
     ids = np.concatenate([queries, nodes])
@@ -93,21 +114,23 @@ def _search_shard(visitors: pa.Table, shard: pa.Table, threshold: float) -> pa.T
 
 
 def _search(graph: DataFrame, threshold: float, lane_size: int) -> DataFrame:
-    """The findings of all searches. Each step sends queries to shards they have not been to, until none is left."""
-    points = graph.where("is_home")
-    visits = visited = points.select("node", F.explode("exits").alias("shard"), F.col("node").alias("entry"))
+    """The findings of all searches. Each step sends queries to regions they have not been to, until none is left."""
+    points, shards = graph.where("is_home"), graph.select("region", "shard").distinct()
+    visits = visited = points.select("node", F.explode("exits").alias("region"), F.col("node").alias("entry"))
     steps, waiting = [], True
     while waiting:
-        lanes = materialize(visits.groupBy("shard").agg(lane_count(F.count("*"), lane_size).alias("lanes")), "lanes")
-        visitors = join_hot_keys(visits.join(points.select("node", "copies", "vector"), "node"), lanes, "shard")
+        crowds = visits.groupBy("region").agg(lane_count(F.count("*"), lane_size).alias("lanes"))
+        lanes = materialize(shards.join(crowds, "region"), "lanes")
+        visitors = join_hot_keys(visits.join(points.select("node", "copies", "vector"), "node"), lanes, "region")
         dealt = visitors.withColumn("lane", own_lane("lanes", "node"))
-        hosts = graph.join(lanes, "shard").withColumn("lane", every_lane("lanes"))
+        hosts = graph.join(lanes.drop("region"), "shard").withColumn("lane", every_lane("lanes"))
         tiles = dealt.groupBy("shard", "lane").cogroup(hosts.toDF(*hosts.columns).groupBy("shard", "lane"))
         found = tiles.applyInArrow(lambda a, b: _search_shard(a, b, threshold), from_arrow_schema(_FINDINGS))
         steps.append(materialize(found, "findings"))
 
-        asked = steps[-1].select("node", F.inline("onward")).groupBy("node", "shard").agg(F.min("entry").alias("entry"))
-        visits, waiting = materialize_and_count(asked.join(visited, ["node", "shard"], "left_anti"), "visits")
+        onward = steps[-1].select("node", F.inline("onward"))
+        asked = onward.groupBy("node", "region").agg(F.min("entry").alias("entry"))
+        visits, waiting = materialize_and_count(asked.join(visited, ["node", "region"], "left_anti"), "visits")
         visited = visited.unionByName(visits)
     return reduce(DataFrame.union, steps).drop("onward")
 

@@ -2,6 +2,9 @@
 
 A shard that is too large is clustered, and each of its vectors joins the several nearest centres. That repeats
 until all fit. Centres are fitted on a bounded sample of the shard; every vector is assigned.
+
+A shard that clustering hardly shrinks is dealt out by hash. Its parts say nothing about which vectors are near each
+other, so they remain one region, which has to be searched as a whole.
 """
 
 import numpy as np
@@ -39,16 +42,18 @@ def _fit_centres(sample: pa.Table) -> pa.Table:
 
 
 def _split(members: DataFrame, oversized: DataFrame, overlap: int) -> DataFrame:
-    """Replace each member of an oversized shard by ``overlap`` members of its parts. Only the nearest is its home."""
+    """Replace each member of an oversized shard by ``overlap`` members of its parts. Only the nearest is its home.
+
+    A shard without centres is dealt out: each member joins one part, and stays in its region.
+    """
 
     def assign(lane: pa.Table, plan: pa.Table) -> pa.Table:
         lane = lane.sort_by("node")
-        wanted, centres, dense = (plan[name][0] for name in ("wanted", "centres", "dense"))
-        if dense.as_py() or not centres.is_valid or not len(lane):
-            closeness = np.random.default_rng(plan["lane"][0].as_py()).random((len(lane), wanted.as_py()))
-        else:
-            vectors = unit_vectors(lane["vector"])
-            closeness = _closeness(vectors, centres.values.to_numpy().reshape(-1, vectors.shape[1]))
+        centres = plan["centres"][0]
+        if not centres.is_valid or not len(lane):
+            return lane.append_column("parts", pa.nulls(len(lane), pa.list_(pa.int64())))
+        vectors = unit_vectors(lane["vector"])
+        closeness = _closeness(vectors, centres.values.to_numpy().reshape(-1, vectors.shape[1]))
         parts = np.argsort(-closeness, axis=1)[:, :overlap]
         return lane.append_column("parts", pa.array([*parts], pa.list_(pa.int64())))
 
@@ -59,8 +64,10 @@ def _split(members: DataFrame, oversized: DataFrame, overlap: int) -> DataFrame:
     lanes = drawn.withColumn("lane", own_lane("lanes", "node"))
     paired = lanes.groupBy("shard", "lane").cogroup(plans.groupBy("shard", "lane"))
     assigned = paired.applyInArrow(assign, lanes.withColumn("parts", F.expr("array(0L)")).schema.toNullable())
-    return assigned.select("*", F.posexplode("parts").alias("choice", "part")).selectExpr(
+    parts = F.coalesce("parts", F.array(F.pmod("draw", "piles")))
+    return assigned.select("*", F.posexplode(parts).alias("choice", "part")).selectExpr(
         "concat(shard, '/', part) AS shard",
+        "IF(parts IS NULL, region, concat(shard, '/', part)) AS region",
         "node",
         "copies",
         "vector",
@@ -73,20 +80,21 @@ def overlapping_shards(points: DataFrame, shard_size: int, overlap: int) -> Data
     """Put each point (``space``, ``node``, ``copies``, ``vector``) into shards of at most ``shard_size`` of its space.
 
     Returns a row for each ``shard`` of a point; exactly one of them ``is_home``. A shard that clustering hardly
-    shrank is one dense cloud, and is dealt out at random instead.
+    shrank is dealt out instead, and is the ``region`` of all its parts. Any other shard is its own region.
     """
     members = points.selectExpr(
         "space AS shard", "node", "copies", "vector", "true AS is_home", "bigint(NULL) AS parent_size"
-    )
+    ).withColumn("region", F.col("shard"))
     fitting = members.limit(0)
     while True:
-        sizes = members.groupBy("shard", "parent_size").agg(F.count("*").alias("size"))
+        sizes = members.groupBy("shard", "region", "parent_size").agg(F.count("*").alias("size"))
         plans = sizes.where(F.col("size") > shard_size).select(
             "shard",
             "size",
             F.least(lane_count(F.col("size") * overlap * _HEADROOM, shard_size), F.lit(MAX_CENTRES)).alias("wanted"),
             lane_count("size", _ASSIGNED_AT_ONCE).alias("lanes"),
-            F.expr("coalesce(4 * size > 3 * parent_size, false) AS dense"),
+            lane_count(F.col("size") * 2, shard_size).alias("piles"),
+            F.expr("region != shard OR coalesce(4 * size > 3 * parent_size, false) AS dense"),
         )
         oversized, count = materialize_and_count(plans, "oversized")
         if not count:
