@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import least_linked, table, with_clashes
 from tests.support import assert_same_rows, data_folder, failing_once, rows_of, table_rows
-from zonesift.llm.embedding_dedup import embedding_classes
+from zonesift.llm.embedding_dedup import _true_links, embedding_classes
 from zonesift.llm.queries import embedding_duplicates
 from zonesift.llm.vector_graph import ShardGraph, pruned_edges
 from zonesift.llm.vector_shards import overlapping_shards
@@ -95,6 +96,40 @@ def test_a_poor_audit_is_reported(spark):
         embedding_classes(embeddings_of(spark, vectors, np.zeros(200, int)), 0.3, shard_size=100, overlaps=(1,))
 
 
+def test_a_large_group_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    vectors = np.vstack([cloud(random, 300, 0.05), *(cloud(random, 2, 0.05) for _ in range(10))])
+    labels = np.zeros(len(vectors), int)
+    wanted = plain_classes(vectors, labels)
+    findings = table(spark, "node long, links long, leader long", [(row[0], int(row[1]), row[2]) for row in wanted])
+    # The first search finds the whole group and none of the pairs.
+    searches = iter([findings.where("node < 300"), findings])
+    monkeypatch.setattr("zonesift.llm.embedding_dedup._search", lambda *_: next(searches))
+    assert rows_of(embedding_classes(embeddings_of(spark, vectors, labels)), *RESULT) == wanted
+
+
+def test_the_audit_grows_with_the_table(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    vectors = np.vstack([*(cloud(random, 2, 0.05) for _ in range(50)), random.normal(size=(500, 32))])
+    nothing = table(spark, "node long, links long, leader long", [])
+    monkeypatch.setattr("zonesift.llm.embedding_dedup._search", lambda *_: nothing)
+    with pytest.warns(UserWarning, match="the audit found only 0.0%"):
+        embedding_classes(embeddings_of(spark, vectors, np.zeros(600, int)), overlaps=(2,), audit_size=0)
+
+
+def test_the_audit_counts_every_link_once_across_tiles(spark):
+    vectors = arc(60, 0.05)
+    rows = [("s", number, 2, vector) for number, vector in enumerate(vectors.tolist())]
+    points = table(spark, "space string, node long, copies long, vector array<double>", rows)
+    wanted = [(number, 2 * links, links) for number, links, *_ in plain_classes(vectors, np.zeros(60, int))[::3]]
+    assert rows_of(_true_links(points, F.expr("node % 3 = 0"), 0.98, 4)) == wanted
+
+
+def test_recall_is_unknown_if_no_link_was_audited(spark):
+    classes = embedding_classes(embeddings_of(spark, np.eye(3), np.zeros(3, int)))
+    assert [row.audited_recall for row in classes.collect()] == [None] * 3
+
+
 def test_odd_rows_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]

@@ -10,13 +10,12 @@ compared with all of it, in tiles of one shard by one lane of visitors. That is
 """
 
 import warnings
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,6 +30,9 @@ from zonesift.sources.scratch import materialize, materialize_and_count
 
 _ONWARD = pa.list_(pa.struct({"region": pa.string(), "entry": pa.int64()}))
 _FINDINGS = pa.schema({"node": pa.int64(), "links": pa.int64(), "leader": pa.int64(), "onward": _ONWARD})
+_AUDITED_ONE_IN = 20
+# Small groups are the easiest to miss, and the members of one large group would outnumber them in a joint mean.
+_FEW_PARTNERS = 8
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -135,26 +137,44 @@ def _search(graph: DataFrame, threshold: float, lane_size: int) -> DataFrame:
     return reduce(DataFrame.union, steps).drop("onward")
 
 
-def _audited_recall(points: DataFrame, sample: pa.Table, findings: DataFrame, threshold: float) -> float:
-    """The share of the sampled points' links that was found, against a comparison of each with all points."""
+def _true_links(points: DataFrame, audited: Column, threshold: float, tile_size: int) -> DataFrame:
+    """The ``links`` of each audited ``node`` that has any, and to how many distinct ``partners`` they lead.
 
-    def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in map(pa.table, batches):
-            for space in set(batch["space"].to_pylist()) & set(sample["space"].to_pylist()):
-                rows, probes = (table.filter(pc.field("space") == space) for table in (batch, sample))
-                vectors = unit_vectors(rows["vector"])
-                nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-                for block in blocks_of(len(probes), len(rows)):
-                    near = unit_vectors(probes["vector"][block]) @ vectors.T >= threshold
-                    total += (near & (probes["node"].to_numpy()[block, None] != nodes)).sum(axis=0) @ copies
-        yield pa.record_batch({"links": [int(total)]})
+    Each is compared with all points of its space, in tiles of about ``tile_size`` of either.
+    """
 
-    wanted = points.mapInArrow(true_links, "links long").agg(F.sum("links")).first()[0]
-    if not wanted:
-        return 1.0
-    sampled = F.expr(f"node IN ({', '.join(map(str, sample['node'].to_pylist()))})")
-    return (findings.where(sampled).agg(F.sum("links")).first()[0] or 0) / wanted
+    def compare(probes: pa.Table, rows: pa.Table) -> pa.Table:
+        queries, (links, partners) = probes["node"].to_numpy(), np.zeros((2, len(probes)), int)
+        if len(probes) and len(rows):
+            vectors, nodes, copies = unit_vectors(rows["vector"]), rows["node"].to_numpy(), rows["copies"].to_numpy()
+            for block in blocks_of(len(probes), len(rows)):
+                near = unit_vectors(probes["vector"][block]) @ vectors.T >= threshold
+                near &= queries[block, None] != nodes
+                links[block], partners[block] = near @ copies, near.sum(axis=1)
+        return pa.table({"node": queries, "links": links, "partners": partners}).filter(links > 0)
+
+    counts = {"row_lanes": F.count("*"), "probe_lanes": F.count_if(audited)}
+    sized = points.groupBy("space").agg(*(lane_count(count, tile_size).alias(name) for name, count in counts.items()))
+    lanes = materialize(sized.where("probe_lanes > 0"), "lanes")
+    laned = join_hot_keys(points.drop("digest"), lanes, "space", how="inner")
+    probes = laned.where(audited).withColumn("probe_lane", own_lane("probe_lanes", "space", "node"))
+    probes = probes.withColumn("row_lane", every_lane("row_lanes"))
+    rows = laned.withColumn("row_lane", own_lane("row_lanes", "node"))
+    rows = rows.withColumn("probe_lane", every_lane("probe_lanes"))
+    tile = ("space", "probe_lane", "row_lane")
+    tiles = probes.groupBy(*tile).cogroup(rows.toDF(*rows.columns).groupBy(*tile))
+    compared = tiles.applyInArrow(compare, "node long, links long, partners long")
+    return compared.groupBy("node").agg(F.sum("links").alias("links"), F.sum("partners").alias("partners"))
+
+
+def _audited_recall(true_links: DataFrame, findings: DataFrame) -> float | None:
+    """The mean share of a node's true links that was found, over all nodes or those with few partners if that is less.
+
+    None if there is no true link.
+    """
+    found = findings.groupBy("node").agg(F.sum("links").alias("found"))
+    shares = true_links.join(found, "node", "left").selectExpr("partners", "nvl(found, 0) / links AS share")
+    return shares.selectExpr(f"least(avg(share), avg(share) FILTER (WHERE partners <= {_FEW_PARTNERS}))").first()[0]
 
 
 def embedding_classes(
@@ -169,9 +189,11 @@ def embedding_classes(
 
     Returns for each row ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the least id that
     links lead to), ``kept`` (whether that is its own) and ``audited_recall``. No link is false, and a tie with the
-    threshold links. A link can be missed, so up to ``audit_size`` vectors are compared with all others. While the
-    recall on those is below ``min_recall``, the search is repeated with the next of the ``overlaps``: the number of
-    shards that a vector joins when its shard is split. After the last, a warning says so.
+    threshold links. A link can be missed, so one distinct vector in 20, or about ``audit_size`` if that is more, is
+    compared with all others. The recall is the mean share of such a vector's links that was found, or that mean over
+    those with at most 8 distinct partners if it is less. It is null if they link with nothing but exact copies, which
+    are never missed. While it is below ``min_recall``, the search is repeated with the next of the ``overlaps``: the
+    number of shards that a vector joins when its shard is split. After the last, a warning says so.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite value, or has no label or
     no id; without an id its component is null. Vectors of different lengths do not link. Rows that repeat an id are
@@ -183,11 +205,12 @@ def embedding_classes(
         vectors = materialize(_usable_vectors(embeddings), "vectors")
         merged = ("min(vec_id) AS node", "count(*) AS copies", "first(vector) AS vector")
         points, count = materialize_and_count(vectors.groupBy("digest", "space").agg(*map(F.expr, merged)), "points")
-        sample = points.where(own_lane(F.lit(count + 1), "node") < audit_size).limit(audit_size).toArrow()
+        audited = own_lane(F.lit(count + 1), "node") < max(audit_size, count / _AUDITED_ONE_IN)
+        true_links = materialize(_true_links(points, audited, threshold, 4 * shard_size), "audit")
         for overlap in overlaps:
             graph = materialize(_united_graph(overlapping_shards(points, shard_size, overlap), threshold), "graph")
             findings = _search(graph, threshold, shard_size)
-            if (recall := _audited_recall(points, sample, findings, threshold)) >= min_recall:
+            if (recall := _audited_recall(true_links, findings)) is None or recall >= min_recall:
                 break
         else:
             warnings.warn(f"the audit found only {recall:.1%} of the links; use larger shards", stacklevel=2)
@@ -202,5 +225,5 @@ def embedding_classes(
         "nvl(links, 0) AS n_links",
         "nvl(component, vec_id) AS component_id",
         "nvl(component = vec_id, true) AS kept",
-        f"{recall}D AS audited_recall",
+        f"double({'NULL' if recall is None else recall}) AS audited_recall",
     )
