@@ -1,9 +1,10 @@
 """Quality rules: plain counts, and how much likelier a text is among trusted texts than in the raw corpus.
 
-Two byte n-grams per word are hashed into a fixed number of buckets: its ending, and the seam between it and the
-word before. Counting them gives one multinomial for the trusted texts and one for the corpus (Xie and others, 2023),
-and a text's score is the mean log ratio of the two over its own n-grams. Everything runs in the JVM, and only the
-bucket counts are shuffled.
+Two kinds of byte n-grams are hashed into a fixed number of buckets each: the edges of a word (its ending, and the
+seam between it and the word before), and the pieces of two bytes that the whole word is cut into. Counting a kind
+gives one multinomial for the trusted texts and one for the corpus (Xie and others, 2023), and so a mean log ratio
+over a text's own n-grams. Its score is the lesser of the two means, so that clean edges cannot make up for junk
+inside words, nor the reverse. Everything runs in the JVM, and only the bucket counts are shuffled.
 
 The edges of words show inflection, case, punctuation and stray symbols, and all texts of a kind share them. Whole
 word pairs mostly belong to one text, so its own copies would fill their raw counts and make it look untrusted.
@@ -41,17 +42,38 @@ def _buckets(before: Column, word: Column, bits: int, reach: int) -> list[Column
     return [hashed.bitwiseAND((1 << bits) - 1) for hashed in (ending, seam)]
 
 
+def _piece_count(word: Column) -> Column:
+    return F.shiftright(F.length(word) + 1, 1)
+
+
+def _piece_bucket(word: Column, number: Column, bits: int) -> Column:
+    """The bucket of a word's first, second, ... two bytes. The last piece may have only one."""
+    return F.crc32(F.substring(word, 2 * number - 1, 2)).bitwiseAND((1 << bits) - 1)
+
+
+def _log_ratios(counts: list[tuple[int, int, int]], bits: int, prior: float, blend: float) -> tuple[int, ...]:
+    """Every bucket's log ratio in thousandths, from rows of a bucket, its raw count and its trusted count."""
+    trusted_share = sum(trusted for _, _, trusted in counts) / max(sum(raw for _, raw, _ in counts), 1)
+    thousandths = [0] * (1 << bits)
+    for bucket, raw, trusted in counts:
+        ratio = (trusted + prior) / (raw * trusted_share + prior)
+        thousandths[bucket] = round(1000 * math.log((1 - blend) * ratio + blend))
+    return tuple(thousandths)
+
+
 @dataclass(frozen=True)
 class LikelihoodRatios:
     """For each of 2^``bits`` buckets, the log of its probability in the trusted texts over that in the raw corpus.
 
     The logs are whole thousandths, so their sums are exact. A seam takes ``reach`` bytes of either word, and
     an ending one more. A reach beyond the longest word gives whole words and pairs, which select by topic.
+    ``thousandths`` are those of the edges; without ``piece_thousandths``, the edges alone are scored.
     """
 
     bits: int
     thousandths: tuple[int, ...]
     reach: int = 1
+    piece_thousandths: tuple[int, ...] = ()
 
     @classmethod
     def fit(
@@ -72,20 +94,35 @@ class LikelihoodRatios:
         """
         worded = corpus.select(is_trusted.alias("trusted"), computed_once(_as_bytes(words_of(text_or_empty("text")))))
         words = worded.toDF("trusted", "words").selectExpr("*", "posexplode(words) AS (place, word)")
-        buckets = F.array(_buckets(F.expr("nvl(get(words, place - 1), X'')"), F.col("word"), bits, reach))
-        ngrams = words.select("trusted", F.explode(buckets).alias("bucket"))
+        word, number = F.col("word"), F.col("number")
+        ending, seam = _buckets(F.expr("nvl(get(words, place - 1), X'')"), word, bits, reach)
+        edged = words.select("trusted", word, ending.alias("ending"), seam.alias("seam"))
+        # The pieces are numbered from 1, after the two edges.
+        numbered = edged.withColumn("number", F.explode(F.sequence(F.lit(-1), _piece_count(word))))
+        edge = F.expr("IF(number = 0, ending, seam)")
+        bucket = F.when(number > 0, _piece_bucket(word, number, bits)).otherwise(edge)
+        ngrams = numbered.select("trusted", (number > 0).alias("is_piece"), bucket.alias("bucket"))
         # One row per bucket, however large the corpus is.
-        counts = ngrams.groupBy("bucket").agg(F.count("*"), F.count_if("trusted")).collect()
-
-        trusted_share = sum(trusted for _, _, trusted in counts) / max(sum(raw for _, raw, _ in counts), 1)
-        thousandths = [0] * (1 << bits)
-        for bucket, raw, trusted in counts:
-            ratio = (trusted + prior) / (raw * trusted_share + prior)
-            thousandths[bucket] = round(1000 * math.log((1 - blend) * ratio + blend))
-        return cls(bits, tuple(thousandths), reach)
+        counts = ngrams.groupBy("is_piece", "bucket").agg(F.count("*"), F.count_if("trusted")).collect()
+        edges, pieces = ([row[1:] for row in counts if row.is_piece == kind] for kind in (False, True))
+        return cls(bits, _log_ratios(edges, bits, prior, blend), reach, _log_ratios(pieces, bits, prior, blend))
 
     def mean_log_ratio(self, words: Column) -> Column:
-        """The mean over the n-grams of an array of binary words that has already been computed; 0 if it has none."""
+        """The lesser mean, over edges or pieces, of an already computed array of binary words; 0 if it has none."""
+        edges = self._mean_of_edges(words)
+        return F.least(edges, self._mean_of_pieces(words)) if self.piece_thousandths else edges
+
+    def _mean_of_pieces(self, words: Column) -> Column:
+        table = F.from_json(F.lit(json.dumps(self.piece_thousandths)), "array<long>")
+
+        def add_word(total: Column, word: Column) -> Column:
+            numbers = F.sequence(F.lit(1), _piece_count(word), F.lit(1))
+            return F.aggregate(numbers, total, lambda held, n: held + table[_piece_bucket(word, n, self.bits)])
+
+        count = F.aggregate(words, F.lit(0), lambda held, word: held + _piece_count(word))
+        return F.aggregate(words, F.lit(0).cast("long"), add_word) / F.greatest(count, F.lit(1)) / 1000
+
+    def _mean_of_edges(self, words: Column) -> Column:
         table = F.from_json(F.lit(json.dumps(self.thousandths)), "array<long>")
 
         def of_word(before: Column, word: Column) -> Column:
