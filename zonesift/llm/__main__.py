@@ -3,7 +3,12 @@
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from zonesift.llm import queries
+from zonesift.llm.recipe import END_ID, read_table
+from zonesift.llm.token_shards import write_token_shards
+from zonesift.llm.vocabulary import Vocabulary
 from zonesift.session import build_session
 
 COMMANDS = {
@@ -17,19 +22,31 @@ COMMANDS = {
     "count-tokens": queries.token_counts,
     "round-trip": queries.token_round_trips,
     "shards": queries.document_shards,
+    "token-digests": queries.stored_token_digests,
+    "align-tokens": queries.token_alignment_scores,
+    "source-divergence": queries.source_divergence,
 }
 
 
+def store_token_shards(spark: SparkSession, tables: str, output: str) -> None:
+    """Encode all documents into searchable token shards."""
+    write_token_shards(read_table(spark, tables, "documents"), Vocabulary.load(), output, END_ID)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name. An output folder that exists is left alone, and is an error."""
     parser = ArgumentParser(prog="python -m zonesift.llm", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, query in COMMANDS.items():
-        command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
+    for name, job in (COMMANDS | {"token-shards": store_token_shards}).items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("tables", help="the folder that holds the tables as <name>.parquet")
         command.add_argument("output", help="a new folder for the result")
     chosen = parser.parse_args(arguments)
-    COMMANDS[chosen.command](build_session(chosen.command), chosen.tables).write.parquet(chosen.output)
+    spark = build_session(chosen.command)
+    if chosen.command in COMMANDS:
+        COMMANDS[chosen.command](spark, chosen.tables).write.parquet(chosen.output)
+    else:
+        store_token_shards(spark, chosen.tables, chosen.output)
 
 
 if __name__ == "__main__":

@@ -43,3 +43,45 @@ def gathered(batches: Iterable[pa.Array], length: int) -> Iterator[pa.Array]:
             yield load
     if held:
         yield pa.concat_arrays(held)
+
+
+def row_loads(batches: Iterable[pa.RecordBatch], text_bytes: int, max_rows: int) -> Iterator[pa.RecordBatch]:
+    """All rows, in order and whole, in loads that end on reaching so many bytes of ``text`` or so many rows."""
+    held, bytes_left, rows_left = [], text_bytes, max_rows
+    for batch in batches:
+        while len(batch):
+            ends = offsets_of(lengths_of(batch["text"][:rows_left]))
+            taken = min(ends.searchsorted(bytes_left), len(ends) - 1)
+            held.append(batch[:taken])
+            batch, bytes_left, rows_left = batch[taken:], bytes_left - ends[taken], rows_left - taken
+            if bytes_left <= 0 or not rows_left:
+                load, held, bytes_left, rows_left = pa.concat_batches(held), [], text_bytes, max_rows
+                yield load
+    if held:
+        yield pa.concat_batches(held)
+
+
+def flat_bytes(items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some strings, none of them null, end to end; and their offsets."""
+    _, offsets, data = (wide := items.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def cut_bytes(data: np.ndarray | bytes, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The bytes cut at the offsets, without a copy, into items of the large string or the large binary type."""
+    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def members_of(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of lists that lie end to end, the places of all members of the chosen ones; and the sizes of those lists."""
+    starts, sizes = offsets[chosen], np.diff(offsets)[chosen]
+    laid_out = offsets_of(sizes)
+    return np.repeat(starts - laid_out[:-1], sizes) + np.arange(laid_out[-1]), sizes
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(differs)

@@ -1,22 +1,25 @@
 """The corpus operators with their standard settings, on a folder that holds the tables as ``<name>.parquet``.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``pages`` (page_id, url, html)
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``pages`` (page_id, url, html)
 and ``embeddings`` (vec_id, embedding, label).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesift.llm import bpe
+from zonesift.llm.divergence import audit_divergence
 from zonesift.llm.embedding_dedup import embedding_classes
 from zonesift.llm.html_text import extract_text
 from zonesift.llm.jaccard_join import jaccard_classes
 from zonesift.llm.licenses import scan_licenses, summarize_licenses
 from zonesift.llm.mixing import plan_by_row
+from zonesift.llm.piece_model import PieceModel
 from zonesift.llm.quality_classifier import is_held_out, score_quality
 from zonesift.llm.quality_rules import apply_quality_rules
 from zonesift.llm.recipe import (
     CONTEXT_TOKENS,
+    END_ID,
     MIN_SCORE,
     SHARDS,
     mix_plan,
@@ -26,8 +29,11 @@ from zonesift.llm.recipe import (
 )
 from zonesift.llm.sharding import assign_shards, stored_bytes
 from zonesift.llm.text import text_or_empty
+from zonesift.llm.token_alignment import align_tokens
 from zonesift.llm.token_counts import count_tokens
+from zonesift.llm.token_shards import write_token_shards
 from zonesift.llm.vocabulary import Vocabulary
+from zonesift.sources.scratch import scratch_folder
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +141,64 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def stored_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to token shards, and read back where each one's ids start, their number and checksum."""
+    documents = read_table(spark, folder, "documents")
+    shards = write_token_shards(documents, Vocabulary.load(), scratch_folder(spark, "tokens"), END_ID)
+    return shards.documents(packed=True).selectExpr(
+        "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
+def token_alignment_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens in the two vocabularies line up, and how common its links are in the corpus."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    alignment = align_tokens(read_table(spark, folder, "documents"), Vocabulary.load(), PieceModel.load(), digest)
+    return alignment.scored_documents().selectExpr(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups AS groups_sha256"
+    )
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+occurrences AS (
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+),
+vocabulary AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*) + 2) // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+    FROM occurrences GROUP BY lang, term HAVING count(DISTINCT document) >= 10
+),
+groups AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, q, count(document) AS n
+    FROM groups JOIN vocabulary USING (lang) LEFT JOIN occurrences USING (lang, source, term) GROUP BY ALL
+),
+shares AS (SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p FROM counts),
+items AS (
+    SELECT own.lang, own.source, 'pair' AS part, other.source AS item,
+        coalesce(sum((x.p - y.p) * (x.p - y.p) // (x.p + y.p)), 0)::BIGINT AS value
+    FROM groups own JOIN groups other ON other.lang = own.lang AND other.source != own.source
+    LEFT JOIN shares x ON x.lang = own.lang AND x.source = own.source
+    LEFT JOIN shares y ON y.lang = own.lang AND y.source = other.source AND y.term = x.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // (p + q))::BIGINT FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every source is from each other source of its language, and the ten terms most typical of it."""
+    return audit_divergence(read_table(spark, folder, "documents"))

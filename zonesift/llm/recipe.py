@@ -11,6 +11,7 @@ from zonesift.operators.joins import broadcast_if_small, join_hot_keys
 
 SHARDS = 16
 CONTEXT_TOKENS = 1024
+END_ID = 2
 MIN_SCORE = 0.5
 
 SOURCE_WEIGHTS = (3, 1, 2)
