@@ -2,7 +2,8 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, spoil
+from zonesift.operators.lookups import Lookups
 from zonesift.plans.lookups import refresh_lookups
 from zonesift.schemas import LOOKUPS
 
@@ -32,3 +33,37 @@ def test_a_list_that_lacks_a_column_is_refused_before_anything_is_replaced(spark
     with pytest.raises(ValueError, match="webmail lacks the columns wm_group"):
         refresh_lookups(spark, str(raw_lists), suffixes, str(tmp_path / "lookups"))
     assert not (tmp_path / "lookups").exists()
+
+
+def test_after_a_failure_halfway_readers_see_all_nine_old_tables(spark, suffixes, raw_lists, tmp_path):
+    output = tmp_path / "lookups"
+    spark.sql("CREATE DATABASE switched")
+
+    def refresh() -> Lookups:
+        return refresh_lookups(spark, str(raw_lists), suffixes, str(output), database="switched")
+
+    def visible() -> dict:
+        in_folder = {name: rows_of(getattr(Lookups.load(spark, str(output)), name)) for name in LOOKUPS}
+        assert in_folder == {name: rows_of(spark.table(f"switched.{name}")) for name in LOOKUPS}
+        return in_folder
+
+    opened, old = refresh(), visible()
+    (raw_lists / "phishing.txt").write_text("new.test\n")
+    ranks = (raw_lists / "top_1m.zip").read_bytes()
+    (raw_lists / "top_1m.zip").write_bytes(b"corrupt on purpose")
+    with pytest.raises(Exception, match="BadZipFile"):
+        refresh()
+    assert len([*output.glob("*/phishing_domains/_SUCCESS")]) == 2
+    assert visible() == old
+
+    (raw_lists / "top_1m.zip").write_bytes(ranks)
+    refresh()
+    assert rows_of(opened.phishing_domains) == old["phishing_domains"]
+    spoil(min(output.iterdir()))
+    assert visible() == old | {"phishing_domains": [("new.test", True)]}
+    assert "Subquery" not in plan_of(spark.table("switched.phishing_domains"))
+
+
+def test_lookups_that_were_never_completed_cannot_be_opened(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Lookups.load(spark, str(tmp_path))

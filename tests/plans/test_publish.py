@@ -6,7 +6,6 @@ from tests.support import assert_same_rows, data_files, frame, minute, rows_of
 from zonesift.plans import publish
 from zonesift.schemas import DOMAIN_TABLE
 from zonesift.sources.jdbc import JdbcTable
-from zonesift.sources.keyed_table import KeyedTable
 
 ACCEPTED = {"is_phishing": False, "is_malware": False, "decision_flag": True, "refresh_date": minute(0), "mbp": "Mail"}
 
@@ -52,26 +51,29 @@ def test_unfit_shards_replace_nothing(spark, stored, spoil, complaint):
     assert rows_of(stored.read(), "domain") == [("old",)]
 
 
-def test_a_load_that_loses_rows_fails(spark, stored, monkeypatch):
-    replace = KeyedTable.replace
-    monkeypatch.setattr(KeyedTable, "replace", lambda table, rows: replace(table, rows.limit(1)))
-    with pytest.raises(publish.PublishError, match="hold 2 rows but the published table holds 1"):
-        publish.publish_domains(shards(spark, a={}, b={}), stored)
+def test_a_load_that_loses_rows_fails_and_readers_keep_the_old_table(spark, table, monkeypatch):
+    publish.publish_domains(shards(spark, old={}), table)
+    staged = type(table).staged
+    monkeypatch.setattr(type(table), "staged", lambda table, rows: staged(table, rows.limit(1)))
+    with pytest.raises(publish.PublishError, match="hold 2 rows but the new table holds 1"):
+        publish.publish_domains(shards(spark, a={}, b={}), table)
+    assert rows_of(table.read(), "domain") == [("old",)]
 
 
-def test_names_are_looked_up_exactly_as_spelled(spark, stored):
-    publish.publish_domains(shards(spark, a={}, b={}), stored)
-    record = publish.look_up(stored, name="a")
+def test_names_are_looked_up_exactly_as_spelled(spark, table):
+    publish.publish_domains(shards(spark, a={}, b={}), table)
+    record = publish.look_up(table, name="a")
     expected = dict.fromkeys(DOMAIN_TABLE.names) | ACCEPTED | {"domain": "a"}
     assert json.loads(record) == expected | {"refresh_date": "2024-01-10T00:00:00.000000"}
     with pytest.raises(LookupError):
-        publish.look_up(stored, name="A")
+        publish.look_up(table, name="A")
 
-    replies = publish.look_up(stored, names=frame(spark, "domain", ["a", "a", "A", None]))
+    replies = publish.look_up(table, names=frame(spark, "domain", ["a", "a", "A", "b ", None]))
     assert rows_of(replies, "domain", "found", "record") == [
         (None, False, None),
         ("A", False, None),
         *[("a", True, record)] * 2,
+        ("b ", False, None),
     ]
 
 

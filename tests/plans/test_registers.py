@@ -2,11 +2,12 @@
 
 from datetime import date, datetime
 
-from tests.support import AS_OF, data_files, frame, log_of, lookups_of, minute, rows_of, stopping_after
+from tests.support import AS_OF, data_files, frame, log_of, lookups_of, measuring, minute, rows_of, stopping_after
 from zonesift.plans import digests, enrich, merge, passive_dns, scan
 from zonesift.reports.sketches import rolling_name_counts
 from zonesift.schemas import DOMAIN_FEED
-from zonesift.sources.keyed_table import KeyedTable
+from zonesift.sources.parquet import AppendOnlyTable
+from zonesift.sources.upserts import UpsertTable
 
 
 def test_summaries_of_parts_of_a_day_add_up_and_a_repeated_load_changes_nothing(spark, tmp_path):
@@ -32,8 +33,9 @@ def test_passive_dns_counts_each_lookup_once_over_cut_stopped_and_repeated_loads
         ("a.test", "MX", "timeout"),
         ("b.test", "TXT", ['"One" " two"']),
     )
-    with stopping_after(monkeypatch, passive_dns.History, "add"):
-        passive_dns.fold_into_register(log.where("pos = 0"), folder)
+    for stored in ((AppendOnlyTable, "append"), (UpsertTable, "upsert")):
+        with stopping_after(monkeypatch, *stored):
+            passive_dns.fold_into_register(log.where("pos = 0"), folder)
     for rows in ("pos = 1 OR lookup_id = 0", "pos = 0"):
         passive_dns.fold_into_register(log.where(rows), folder)
     assert rows_of(passive_dns.search_register(spark, folder, name="a.test").drop("qname", "qtype")) == [
@@ -44,6 +46,27 @@ def test_passive_dns_counts_each_lookup_once_over_cut_stopped_and_repeated_loads
     assert rows_of(passive_dns.search_register(spark, folder, value="One two"), "qname") == [("b.test",)]
 
 
+def test_a_passive_dns_load_reads_no_more_after_thirty_days_than_after_one(spark, tmp_path):
+    def load(first_day: int, days: int = 1):
+        log = spark.range(1000 * first_day, 1000 * (first_day + days)).selectExpr(
+            *("id AS lookup_id", "string(id % 1000) AS qname", "'A' AS qtype"),
+            *("'192.0.2.1' AS rdata", "'ok' AS status"),
+            "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int(id DIV 1000)) AS asked_at",
+        )
+        return passive_dns.fold_into_register(log, str(tmp_path))
+
+    load(0)
+    with measuring(spark) as early:
+        load(1)
+    load(2, days=28)
+    with measuring(spark) as late:
+        register = load(30)
+    assert 0 < late["rows_read"] <= early["rows_read"] and late["rows_shuffled"] <= early["rows_shuffled"]
+    assert rows_of(register.drop("qname").groupBy("first_seen", "last_seen", "lookups", "is_current").count()) == [
+        (datetime(2024, 1, 1), datetime(2024, 1, 31), 31, True, 1000)
+    ]
+
+
 def test_a_domain_ends_in_one_table_despite_a_stop_and_returns_when_listed_again(spark, tmp_path, monkeypatch):
     main, archive = (merge.profile_table(spark, str(tmp_path / name)) for name in ("main", "archive"))
     dump, before = date(2024, 1, 1), date(2023, 12, 31)
@@ -57,7 +80,7 @@ def test_a_domain_ends_in_one_table_despite_a_stop_and_returns_when_listed_again
         feed = frame(spark, DOMAIN_FEED, [{"domain": domain, "feed_date": dump} for domain in listed])
         return merge.retire_dropped_domains(lines, feed, main.path, archive.path)
 
-    with stopping_after(monkeypatch, KeyedTable, "upsert"):
+    with stopping_after(monkeypatch, UpsertTable, "upsert"):
         job()
     assert rows_of(job(), "domain", "last_listed", "state") == [
         ("", None, "retired"),

@@ -1,22 +1,16 @@
 """The readers and writers of file formats."""
 
-from datetime import date, datetime
+from datetime import date
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, failing_once, frame, rows_of, write_archive
+from tests.support import rows_of, write_archive
 from zonesift.schemas import schema_of
 from zonesift.sources.archives import read_zipped_csv, read_zipped_lines
-from zonesift.sources.arrow import read_arrow_shards, write_arrow_shards
 from zonesift.sources.lookup_files import read_host_list, read_list_with_header
 from zonesift.sources.suffix_list import read_suffix_list
 
-SCANS = schema_of("domain country_dm ip_int refresh_date")
-STAMP = datetime(2024, 3, 10, 2, 30, 0, 123456)
-
 
 @pytest.mark.parametrize("block_bytes", [1, 7, 1 << 20])
 def test_zipped_lines_are_numbered_whatever_the_block_size(spark, tmp_path, block_bytes):
@@ -36,31 +30,6 @@ def test_one_of_several_members_must_be_named(spark, tmp_path):
         read_zipped_lines(spark, archive).collect()
 
 
-def test_arrow_shards_survive_a_round_trip_and_lost_tasks(spark, tmp_path):
-    scans = [("a/1", "x.test", "", 2**32 - 1, STAMP)] * 2 + [("b", "y.test", "None", None, None)]
-    write_arrow_shards(frame(spark, "shard domain", [("old", "gone.test")] * 20), str(tmp_path), SCANS)
-    write_arrow_shards(failing_once(frame(spark, f"shard {' '.join(SCANS.names)}", scans)), str(tmp_path), SCANS)
-    assert_same_rows(read_arrow_shards(spark, str(tmp_path), SCANS), scans)
-    for file in tmp_path.glob("*.arrow"):
-        schema = pa.ipc.open_stream(file).schema
-        assert (schema.names, schema.field("refresh_date").type) == (SCANS.names, pa.timestamp("ns"))
-
-
-@pytest.mark.parametrize("ending", ["arrow", "parquet"])
-def test_foreign_shards_are_fitted_to_the_schema(spark, tmp_path, ending):
-    nanoseconds = pa.scalar(STAMP, pa.timestamp("ns")).value + 789
-    table = pa.table(
-        {"refresh_date": pa.array([nanoseconds, None], pa.timestamp("ns")), "country-dm": ["XA", None], "extra": [1, 2]}
-    )
-    if ending == "parquet":
-        pq.write_table(table, tmp_path / "box7.parquet", row_group_size=1)
-    else:
-        with pa.ipc.new_stream(tmp_path / "box7.arrow", table.schema) as stream:
-            stream.write_table(table, max_chunksize=1)
-    shards = read_arrow_shards(spark, str(tmp_path), SCANS, f"*.{ending}")
-    assert rows_of(shards) == [("box7", None, None, None, None), ("box7", None, "XA", None, STAMP)]
-
-
 def test_a_list_without_ids_is_numbered_in_line_order(spark, tmp_path):
     (tmp_path / "list.csv").write_text('tld1,tld_manager\nxb,"Names, ""Inc."""\nxa,""\nxb,\n')
     entries = read_list_with_header(spark, str(tmp_path / "list.csv"), "entry_id").orderBy("entry_id")

@@ -7,11 +7,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, failing_once, frame, minute, rows_of, settings
+from tests.support import (
+    NO_AUTOMATIC_BROADCAST,
+    data_files,
+    failing_once,
+    frame,
+    minute,
+    plan_of,
+    rows_of,
+    settings,
+    shuffled_columns,
+    spoil,
+)
+from zonesift.plans.maintenance import compact, list_superseded
 from zonesift.schemas import conform, schema_of
 from zonesift.sources import parquet, scratch
+from zonesift.sources.catalog import replace_table
 from zonesift.sources.files import exists
-from zonesift.sources.keyed_table import KeyedTable, one_key
+from zonesift.sources.generations import Generations
+from zonesift.sources.stored import read_stored
+from zonesift.sources.upserts import UpsertTable
 
 ENTRIES = schema_of("domain refresh_date value:long")
 
@@ -32,7 +47,7 @@ def failing(rows):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), ENTRIES, ["domain"], min_changes=3)
+    return UpsertTable(spark, str(tmp_path / "table"), ENTRIES, ["domain"])
 
 
 def test_rows_are_fitted_to_a_schema_by_name(spark):
@@ -47,19 +62,24 @@ def test_shards_stay_within_their_cap_and_replace_earlier_ones(spark, tmp_path):
     assert rows_of(stored) == [(number,) for number in range(25)]
 
 
-def test_files_with_different_columns_read_as_one_table(spark, tmp_path):
-    parquet.write_parquet(frame(spark, "domain a", [("x", "1")]), str(tmp_path / "one"))
-    parquet.write_parquet(frame(spark, "mx domain", [("2", "y")]), str(tmp_path / "two"))
-    assert rows_of(parquet.read_shards(spark, f"{tmp_path}/*"), "domain", "a", "mx") == [
-        ("x", "1", None),
-        ("y", None, "2"),
-    ]
+def test_a_named_table_is_replaced_even_by_rows_made_from_it(spark, tmp_path):
+    root = str(tmp_path / "it's `here`")
+    before = replace_table(entries(spark, a=1), "replaced", root)
+    replace_table(spark.table("replaced").selectExpr("domain", "value + 1 AS value", "true AS added"), "replaced", root)
+    assert rows_of(spark.table("replaced")) == rows_of(read_stored(spark, root)) == [("a", 2, True)]
+    assert contents(before) == {"a": 1}
 
 
-def test_a_catalog_table_is_replaced(spark, tmp_path):
-    parquet.replace_catalog_table(entries(spark, a=1), "replaced", str(tmp_path))
-    parquet.replace_catalog_table(entries(spark, b=2), "replaced", str(tmp_path))
-    assert contents(spark.table("replaced")) == {"b": 2}
+def test_a_failed_replacement_leaves_the_name_with_the_old_rows(spark, tmp_path):
+    replace_table(entries(spark, a=1), "kept", str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(failing(entries(spark, a=2, b=2).repartition(2)), "kept", str(tmp_path))
+    assert contents(spark.table("kept")) == contents(read_stored(spark, str(tmp_path))) == {"a": 1}
+    assert Generations(spark, str(tmp_path)).superseded() == []
+
+    assert replace_table(entries(spark), "kept", str(tmp_path)).columns == ENTRIES.names
+    superseded = list_superseded(spark, str(tmp_path)).splitlines()
+    assert superseded and not any(folder in file for folder in superseded for file in spark.table("kept").inputFiles())
 
 
 def test_an_append_only_table_takes_each_key_once(spark, tmp_path):
@@ -80,56 +100,112 @@ def test_an_append_is_not_disturbed_by_lost_tasks_or_an_earlier_failure(spark, t
     assert contents(table.read()) == {"a": 1, "b": 2}
 
 
+def test_what_a_killed_job_left_is_not_committed_with_the_next_load(spark, tmp_path):
+    table = parquet.AppendOnlyTable(spark, str(tmp_path), ENTRIES, ["domain"])
+    entries(spark, killed=0).write.parquet(str(tmp_path / "_temporary" / "0" / "task_1_0001_m_000000"))
+    table.append(entries(spark, a=1))
+    assert contents(table.read()) == {"a": 1}
+
+
+def test_a_load_opens_only_its_own_partitions_also_that_of_null(spark, tmp_path):
+    schema = schema_of("row_id kind")
+    table = parquet.AppendOnlyTable(spark, str(tmp_path), schema, ["row_id"], "kind")
+    table.append(frame(spark, schema, [(1, "a/b %"), (2, None), (3, "other")]))
+    spoil(tmp_path / "kind=other")
+    offered = frame(spark, schema, [(1, "a/b %"), (2, None), (4, None), (5, "new")])
+    assert rows_of(table.unseen(offered), "row_id") == [(4,), (5,)]
+
+
+def test_two_hundred_loads_end_as_one_file_and_a_load_sent_again_adds_nothing(spark, tmp_path):
+    finished, current = date(2024, 1, 1), date(2024, 1, 2)
+    table = parquet.AppendOnlyTable(spark, str(tmp_path), schema_of("row_id feed_date"), ["row_id"], "feed_date")
+
+    def load(number: int, day: date):
+        return spark.sql(f"SELECT {number}L AS row_id, DATE '{day}' AS feed_date")
+
+    loads = [(number, finished) for number in range(200)] + [(200, current), (201, current)]
+    for number, day in loads:
+        table.append(load(number, day))
+    open_files = data_files(tmp_path / f"feed_date={current}")
+    assert len(data_files(tmp_path)) == 202
+
+    table.compact(finished)
+    assert len(data_files(tmp_path) - open_files) == 1 and open_files < data_files(tmp_path)
+    assert [table.append(table.unseen(load(number, finished))) for number in (7, 202)] == [0, 1]
+    assert rows_of(table.read()) == [*loads, (202, finished)]
+
+
+def test_a_failed_compaction_leaves_the_partition_as_it_was(spark, tmp_path):
+    table = parquet.AppendOnlyTable(spark, str(tmp_path), ENTRIES, ["domain"], "value")
+    for domain in "ab":
+        table.append(entries(spark, **{domain: None}))
+    (partition,) = tmp_path.glob("value=*")
+    (partition / "broken.parquet").write_text("corrupt on purpose")
+    files = data_files(tmp_path)
+    with pytest.raises(Exception, match="broken.parquet"):
+        table.compact()
+    assert data_files(tmp_path) == files
+
+    (partition / "broken.parquet").unlink()
+    compact(spark, str(tmp_path), partition.name)
+    assert len(data_files(tmp_path)) == 1 and contents(table.read()) == {"a": None, "b": None}
+
+
+def test_only_whole_partitions_of_partitioned_tables_are_compacted(spark, tmp_path):
+    parquet.write_parquet(entries(spark, a=1), str(tmp_path), ["domain", "value"])
+    for partition in (None, "domain", "domain=a"):
+        with pytest.raises(ValueError):
+            compact(spark, str(tmp_path), partition)
+
+
 def test_upserts_insert_overwrite_and_remove(spark, keyed):
     assert not keyed.exists() and keyed.read().isEmpty()
     keyed.upsert(entries(spark, a=1, b=1, c=1))
     before = keyed.read()
     keyed.upsert(entries(spark, b=2, d=2))
-    keyed.upsert(entries(spark, a=3), replacing=entries(spark, a=0, c=0, d=0))
+    keyed.upsert(failing_once(entries(spark, a=3)))
+    keyed.remove(entries(spark, c=0, d=0, absent=0))
     assert contents(keyed.read()) == {"a": 3, "b": 2}
     assert contents(before) == {"a": 1, "b": 1, "c": 1}
 
 
 def test_a_table_can_be_opened_by_its_path_alone(spark, keyed):
-    assert KeyedTable.open(spark, keyed.path) is None
+    assert UpsertTable.open(spark, keyed.path) is None
     keyed.upsert(entries(spark, a=1, b=1))
     keyed.upsert(entries(spark, b=2))
-    opened = KeyedTable.open(spark, keyed.path)
+    opened = UpsertTable.open(spark, keyed.path)
     assert (opened.keys, contents(opened.read())) == (["domain"], {"a": 1, "b": 2})
 
 
-def test_changes_are_folded_into_a_new_snapshot(spark, keyed):
+def test_small_changes_rewrite_nothing_until_the_table_is_compacted(spark, keyed, tmp_path):
+    keyed.replace(spark.range(20_000).selectExpr("md5(string(id)) AS domain"))
+    first = data_files(tmp_path)
     for value in range(5):
-        keyed.upsert(entries(spark, same=value, **{f"new{value}": value}))
-    assert contents(keyed.read()) == {"same": 4} | {f"new{value}": value for value in range(5)}
-    superseded = keyed.superseded()
-    assert len(superseded) == 4
-    assert not any(folder in file for folder in superseded for file in keyed.read().inputFiles())
-
-
-def test_small_changes_are_folded_together_and_do_not_rewrite_a_large_table(spark, keyed):
-    keyed.replace(spark.range(20_000).selectExpr("IF(id = 0, 'removed', md5(string(id))) AS domain"))
-    keyed.upsert(entries(spark, same=0), replacing=entries(spark, removed=0))
-    for value in range(1, 5):
         keyed.upsert(entries(spark, same=value))
-    read = {file.split("/")[-3] for file in keyed.read().inputFiles()}
-    assert min(read).startswith("0000000001-snapshot") and len(read) <= 3
+    assert first < data_files(tmp_path)
+    assert [pq.read_metadata(file).num_rows for file in data_files(tmp_path) - first] == [1] * 5
+
+    compact(spark, keyed.path)
+    assert sum(pq.read_metadata(file).num_rows for file in keyed.read().inputFiles()) == 20_001
     assert contents(keyed.read().where("length(domain) < 32")) == {"same": 4}
 
 
-def test_one_key_is_read_from_one_bucket(spark, keyed):
+def test_one_key_is_read_from_one_bucket_and_many_without_shuffling_the_table(spark, keyed):
     with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
         keyed.replace(spark.range(200).selectExpr("string(id) AS domain", "id AS value"))
     keyed.upsert(spark.range(0, 200, 2).selectExpr("string(id) AS domain", "-id AS value"))
     for domain, found in (("7", {"7": 7}), ("8", {"8": -8}), ("absent", {})):
-        rows = keyed.read_for(one_key(spark, domain=domain))
-        assert contents(rows) == found
-        assert len({file.split("/")[-2] for file in rows.inputFiles()}) == 1
+        assert contents(keyed.read_key(domain)) == found
+        assert "SelectedBucketsCount: 1 out of 8" in plan_of(keyed.read_key(domain))
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        rows = keyed.read_for(frame(spark, "domain", ["7", "8", "8", "absent", None]))
+        assert contents(rows) == {"7": 7, "8": -8}
+        assert not any("value" in columns for columns in shuffled_columns(rows))
 
 
 def test_an_empty_table_keeps_its_columns(spark, keyed):
     keyed.replace(entries(spark))
-    assert KeyedTable.open(spark, keyed.path).read().columns == ENTRIES.names
+    assert UpsertTable.open(spark, keyed.path).read().columns == ENTRIES.names
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, keyed):
@@ -140,12 +216,6 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, keyed):
     assert contents(keyed.read()) == {"a": 1}
 
 
-def test_a_batch_is_applied_once(spark, keyed):
-    for batch_id, value in [(1, 1), (11, 2), (11, 3), (1, 4)]:
-        keyed.upsert(entries(spark, a=value), batch_id=batch_id)
-    assert contents(keyed.read()) == {"a": 2}
-
-
 def test_only_later_rows_count_as_newer(spark, keyed):
     keyed.replace(frame(spark, ENTRIES, [("a", minute(1), 0), ("b", minute(1), 0), ("c", None, 0)]))
     offered = [("a", minute(1), 1), ("b", None, 1), ("c", minute(0), 1), ("c", minute(2), 2), ("d", None, 1)]

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 import zipfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -26,6 +27,7 @@ from zonesift.session import build_session
 
 AS_OF = datetime(2024, 2, 1)
 START = datetime(2024, 1, 10)
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -189,6 +191,35 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measuring(spark: SparkSession) -> Iterator[Counter]:
+    """Add up the ``rows_read``, ``rows_shuffled`` and ``bytes_shuffled`` of all stages that run within the block."""
+    context, totals = spark._jsc.sc(), Counter()
+    first = context.dagScheduler().numTotalJobs()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        totals["rows_read"] += stage.inputRecords()
+        totals["rows_shuffled"] += stage.shuffleWriteRecords()
+        totals["bytes_shuffled"] += stage.shuffleWriteBytes()
+
+
+def spoil(folder: Path) -> None:
+    """Make the stored files under a folder unreadable, so that a job fails if it opens one."""
+    files = data_files(folder)
+    assert files
+    for file in files:
+        file.write_text("corrupt on purpose")
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The columns that pass through each shuffle of the plan."""
+    described = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", described)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
     """For a fixture: start ``check`` on the parameters of every selected test that uses it, by test name.
 

@@ -8,14 +8,13 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tests.support import AS_OF, assert_same_rows, frame, plan_of, settings
+from tests.support import AS_OF, NO_AUTOMATIC_BROADCAST, assert_same_rows, frame, plan_of, settings, shuffled_columns
 from zonesift.operators import enrichment, graphs, joins, network
 from zonesift.operators.ordered import Timelines
 from zonesift.queries import dns, domains, feed, hosting, pages, threats
-from zonesift.sources import archives
+from zonesift.sources import archives, arrow
 from zonesift.sources.tables import Tables
 
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # A cluster in miniature: a partition of some kilobytes counts as large.
 MINIATURE = NO_AUTOMATIC_BROADCAST | {
     "spark.sql.shuffle.partitions": "32",
@@ -43,13 +42,6 @@ def largest_task_share(rows) -> float:
     return max(row.rows for row in sizes.collect()) / ROWS
 
 
-def shuffled_columns(rows) -> list[set[str]]:
-    """The columns that pass through each shuffle of the plan."""
-    described = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", described)
-    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
-
-
 def test_enrichment_stays_in_the_jvm_and_shuffles_the_wide_rows_once(spark, tables):
     with settings(spark, NO_AUTOMATIC_BROADCAST):
         table = enrichment.enrich_domains(tables.dns_profiles, tables.lookups, AS_OF.date())
@@ -118,5 +110,6 @@ def test_a_result_is_the_same_after_all_shuffle_output_is_lost(spark, odd_folder
 
 def test_code_that_runs_in_tasks_needs_no_copy_of_the_package(tmp_path):
     load = "import pickle, sys; sys.modules['zonesift'] = None; pickle.load(sys.stdin.buffer)"
-    shipped = cloudpickle.dumps([network.fetch_urls, graphs.connected_components, archives.read_zipped_lines])
+    in_tasks = [network.fetch_urls, graphs.connected_components, archives.read_zipped_lines, arrow.ArrowShardSink]
+    shipped = cloudpickle.dumps(in_tasks)
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True, timeout=120)

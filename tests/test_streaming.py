@@ -2,14 +2,16 @@
 
 from datetime import date, datetime
 from functools import partial
+from itertools import pairwise
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import AS_OF, data_files, frame, log_of, lookups_of, minute, rows_of, settings
+from tests.support import AS_OF, data_files, frame, log_of, lookups_of, measuring, minute, rows_of, spoil
 from zonesift.schemas import DNS_ANSWERS, DOMAIN_FEED, HTTP_RESPONSES
-from zonesift.sources.keyed_table import KeyedTable
 from zonesift.sources.parquet import AppendOnlyTable
+from zonesift.sources.upserts import UpsertTable
 from zonesift.streaming import crawl, decisions, dns, feed
 from zonesift.streaming.runtime import land
 
@@ -43,8 +45,9 @@ def after_crash(monkeypatch):
 
     def crash_and_restart(job):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-            patch.setattr(KeyedTable, "upsert", dying(KeyedTable.upsert))
+            patch.setattr(UpsertTable, "upsert", dying(UpsertTable.upsert))
             patch.setattr(AppendOnlyTable, "append", dying(AppendOnlyTable.append))
+            patch.setattr(feed, "replace_partitions", dying(feed.replace_partitions))
             job()
         return job()
 
@@ -154,37 +157,68 @@ def test_a_lookup_counts_once_even_across_batches(folders, deliver, after_crash)
     ]
 
 
-def spoil(folder) -> None:
-    """Make the stored files under a folder unreadable, so that a job fails if it opens one."""
-    files = data_files(folder)
-    assert files
-    for file in files:
-        file.write_text("corrupt on purpose")
-
-
 def test_a_batch_opens_only_the_days_that_it_touches(tmp_path, folders, deliver):
     job = partial(dns.watch_failures, **folders)
     deliver(DNS_ANSWERS, logged(1, 0), logged(2, 400 * DAY))
     job()
-    spoil(max((tmp_path / "job" / "lookups").glob("part=*")))
+    spoil(max((tmp_path / "job" / "lookups").glob("day=*")))
     deliver(DNS_ANSWERS, logged(1, 0), logged(2, 1))
     assert rows_of(job(), "window_start", "lookups") == [(minute(0), 2), (minute(400 * DAY), 1)]
 
 
-def test_a_batch_opens_only_the_buckets_of_its_questions(spark, tmp_path, folders, deliver):
-    job = partial(dns.track_record_changes, **folders)
-    deliver(DNS_ANSWERS, logged(0, 0, rdata="old."))
-    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
-        job()
-    (own,) = (tmp_path / "job" / "records").glob("part=*")
-    deliver(DNS_ANSWERS, *((number, f"{number}.test", "NS", 0, "ns.", "ok", minute(0)) for number in range(1, 50)))
+def test_a_batch_recounts_only_the_hours_that_it_touches(spark, folders, deliver):
+    job = partial(dns.watch_failures, **folders)
+    deliver(DNS_ANSWERS, *(logged(number, number) for number in range(DAY)))
     job()
-    others = {*own.parent.glob("part=*")} - {own}
-    assert len(others) == 3
-    for other in others:
-        spoil(other)
-    deliver(DNS_ANSWERS, logged(99, 5, rdata="new."))
-    assert rows_of(job(), "old_value", "new_value") == [("old.", "new.")]
+    deliver(DNS_ANSWERS, logged(DAY, 0))
+    with measuring(spark) as work:
+        health = job()
+    assert work["rows_shuffled"] < 2 * 60
+    assert rows_of(health, "lookups") == [(60,)] * 23 + [(61,)]
+
+
+def test_a_change_from_an_earlier_day_is_found_without_opening_that_day(tmp_path, folders, deliver):
+    job = partial(dns.track_record_changes, **folders)
+    deliver(DNS_ANSWERS, logged(0, 0, rdata="old."), logged(2, 20 * DAY, rdata="old."))
+    assert job().isEmpty()
+    spoil(tmp_path / "job" / "records")
+    deliver(DNS_ANSWERS, logged(1, 10 * DAY, rdata="new."))
+    assert rows_of(job(), "lookup_id", "old_value", "new_value") == [(1, "old.", "new."), (2, "new.", "old.")]
+
+
+def test_changes_equal_those_of_the_whole_log_however_it_is_cut(folders, deliver):
+    random = Random(7)
+    lookups = [(number, f"{number % 4}.test", minute(random.randrange(12) * 500)) for number in range(60)]
+    records = {lookup: random.sample(["a.", "b."], random.randint(1, 2)) for lookup in lookups}
+    log = [
+        (number, name, "NS", pos, rdata, "ok", at)
+        for (number, name, at), answer in records.items()
+        for pos, rdata in enumerate(answer)
+    ]
+    random.shuffle(log)
+    for part in range(3):
+        deliver(DNS_ANSWERS, *log[part::3])
+        found = dns.track_record_changes(**folders)
+
+    in_order = sorted((name, at, number, ", ".join(sorted(records[number, name, at]))) for number, name, at in lookups)
+    expected = [(new[2], old[3], new[3]) for old, new in pairwise(in_order) if old[0] == new[0] and old[3] != new[3]]
+    assert rows_of(found, "lookup_id", "old_value", "new_value") == sorted(expected)
+
+
+def test_decisions_and_sessions_are_updated_without_reading_their_tables(spark, tmp_path, folders, deliver):
+    def decide(folder: str):
+        return decisions.keep_current_decisions(spark, folders["landing"], lookups_of(spark), folder, AS_OF.date())
+
+    jobs = {"decisions": decide, "slots": partial(crawl.track_crawl_sessions, spark, folders["landing"])}
+    for number in (1, 2):
+        deliver("domain profile_id refresh_date fetch_id fetched_at", ("a.test", *(number, minute(number)) * 2))
+        for table, job in jobs.items():
+            job(str(tmp_path / table))
+            if number == 1:
+                spoil(tmp_path / table / table)
+    (decided,), (tallied,) = (tmp_path.glob(f"{table}/{table}/*/batch=2") for table in jobs)
+    assert rows_of(spark.read.parquet(str(decided)), "profile_id") == [(2,)]
+    assert rows_of(spark.read.parquet(str(tallied)), "attempts") == [(2,)]
 
 
 def test_late_records_add_changes_and_take_them_back(folders, deliver, after_crash):

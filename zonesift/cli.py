@@ -21,13 +21,28 @@ from pyspark.sql import DataFrame, SparkSession
 from zonesift.learning import language, risk
 from zonesift.operators.lookups import Lookups
 from zonesift.operators.suffixes import SuffixRules
-from zonesift.plans import chain, crawl, digests, enrich, ingest, lookups, merge, passive_dns, publish, scan
+from zonesift.plans import (
+    chain,
+    crawl,
+    digests,
+    directory,
+    enrich,
+    ingest,
+    lookups,
+    maintenance,
+    merge,
+    passive_dns,
+    publish,
+    refresh,
+    scan,
+)
 from zonesift.queries.catalog import all_queries
 from zonesift.session import build_session
 from zonesift.sources.jdbc import JdbcTable
-from zonesift.sources.keyed_table import KeyedTable
-from zonesift.sources.parquet import read_shards, write_parquet
+from zonesift.sources.parquet import write_parquet
+from zonesift.sources.stored import read_stored
 from zonesift.sources.suffix_list import read_suffix_list
+from zonesift.sources.upserts import UpsertTable
 from zonesift.streaming import crawl as crawl_streams
 from zonesift.streaming import decisions
 from zonesift.streaming import dns as dns_streams
@@ -65,6 +80,7 @@ COMMANDS: dict[str, Callable] = {
     "export-arrow": scan.export_arrow_shards,
     "convert-arrow": scan.convert_arrow_shards,
     "unify-profiles": scan.unify_profile_shards,
+    "store-profiles": enrich.store_by_domain,
     "merge-profiles": merge.merge_daily_profiles,
     "retire": merge.retire_dropped_domains,
     "passive-dns": passive_dns.fold_into_register,
@@ -73,14 +89,16 @@ COMMANDS: dict[str, Callable] = {
     "enrich": enrich.build_domain_table,
     "enrich-refresh": enrich.process_refresh_shards,
     "publish": publish.publish_domains,
-    "reflag": publish.reflag_threats,
+    "reflag": publish.reflag_from_lookups,
     "lookup": publish.look_up,
     "feed-to-decision": chain.feed_to_decision,
+    "refresh-cycle": refresh.refresh_cycle,
     "crawl": crawl.crawl_home_pages,
     "archive-pages": crawl.archive_pages,
     "summarize-pages": crawl.summarize_pages,
     "translate": crawl.translate_backlog,
     "crawl-to-summaries": crawl.crawl_to_summaries,
+    "site-directory": directory.build_site_directory,
     "threat-screen": digests.store_threat_screen,
     "screen-feed": digests.screen_feed,
     "language-profiles": digests.store_language_profiles,
@@ -102,6 +120,8 @@ COMMANDS: dict[str, Callable] = {
     "stream-record-changes": dns_streams.track_record_changes,
     "stream-sessions": crawl_streams.track_crawl_sessions,
     "stream-feed-to-fetch": crawl_streams.track_feed_to_fetch,
+    "compact": maintenance.compact,
+    "list-superseded": maintenance.list_superseded,
     "query": run_query,
     "list-queries": list_queries,
 }
@@ -114,13 +134,8 @@ _REPLACED = ("output", "quarantine", "save")
 _NO_PATHS = ("command", "name", "value", "layout", "load")
 
 
-def _table(spark: SparkSession, path: str) -> DataFrame:
-    upserted = KeyedTable.open(spark, path)
-    return upserted.read() if upserted else read_shards(spark, path)
-
-
 def _suffix_rules(spark: SparkSession, path: str) -> SuffixRules:
-    return SuffixRules(read_suffix_list(spark, path) if path.endswith((".dat", ".txt")) else read_shards(spark, path))
+    return SuffixRules(read_suffix_list(spark, path) if path.endswith((".dat", ".txt")) else read_stored(spark, path))
 
 
 def _published_table(spark: SparkSession, target: str) -> publish.PublishedTable:
@@ -133,10 +148,10 @@ def _published_table(spark: SparkSession, target: str) -> publish.PublishedTable
 # Parameter types that are read from the option's text alone, and those that are opened in the session.
 _PARSED = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 _OPENED = {
-    DataFrame: (_table, "Parquet file, folder or glob, or an upserted table"),
+    DataFrame: (read_stored, "Parquet file, folder or glob, or a table that another job stored"),
     SuffixRules: (_suffix_rules, "suffix rules as Parquet, or the Public Suffix List as .dat or .txt"),
     Lookups: (Lookups.load, "folder written by refresh-lookups"),
-    KeyedTable: (publish.stored_domain_table, "folder of the published table"),
+    UpsertTable: (publish.stored_domain_table, "folder of the published table"),
     publish.PublishedTable: (_published_table, f"folder, or jdbc:URL#table with ${JDBC_OPTIONS_VARIABLE}"),
     Callable: (lambda _spark, name: pkgutil.resolve_name(name), "function, as module:name"),
 }

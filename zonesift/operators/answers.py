@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonesift.functions.records import format_records, record_host, txt_text
+from zonesift.functions.records import record_host, txt_text
 from zonesift.operators.dedup import latest_per_key
 from zonesift.operators.joins import join_hot_keys
-from zonesift.operators.ordered import Timelines
 from zonesift.schemas import schema_of
 
 QUESTION = ("qname", "qtype")
@@ -14,6 +13,7 @@ LOOKUP = ("lookup_id", *QUESTION, "asked_at")
 LOOKUP_RECENCY = ("asked_at", "lookup_id")
 
 SIGHTINGS = schema_of("lookup_id qname qtype asked_at value")
+TALLIES = schema_of("qname qtype value first_seen:timestamp last_seen:timestamp lookups:long last_lookup_id:long")
 
 
 def record_rows(log: DataFrame, *qtypes: str) -> DataFrame:
@@ -42,14 +42,6 @@ def answers_of_type(log: DataFrame, qtype: str, name: str = "qname", records: st
     return latest_answers(log, qtype).select("qname", "records").toDF(name, records)
 
 
-def record_changes(records: DataFrame) -> DataFrame:
-    """The lookups whose set of records, case aside, differs from that of the question's lookup before."""
-    value = format_records(F.sort_array(F.collect_set(F.lower("rdata"))))
-    lookups = records.groupBy(*LOOKUP).agg(value.alias("new_value"))
-    paired = Timelines(QUESTION, LOOKUP_RECENCY).with_previous(lookups, "new_value")
-    return paired.withColumn("old_value", F.col("previous.new_value")).where("old_value != new_value").drop("previous")
-
-
 def record_sightings(log: DataFrame) -> DataFrame:
     """Every record as its lookup and its ``value``: the host that it names, its text, or else itself."""
     qtype = F.col("qtype")
@@ -57,15 +49,19 @@ def record_sightings(log: DataFrame) -> DataFrame:
     return record_rows(log).select(*LOOKUP, value.otherwise(F.col("rdata")).alias("value"))
 
 
-def record_register(sightings: DataFrame) -> DataFrame:
-    """For each question and value: when and by how many lookups it was seen, and whether by the latest."""
-    values = sightings.distinct().groupBy(*QUESTION, "value")
-    seen = values.agg(
+def tally_sightings(sightings: DataFrame) -> DataFrame:
+    """For each question and value of distinct sightings, which may be a stream: when and by how many lookups seen."""
+    tallies = sightings.groupBy(*QUESTION, "value").agg(
         F.min("asked_at").alias("first_seen"),
-        F.count("*").alias("lookups"),
         F.max(F.struct(*LOOKUP_RECENCY)).alias("last"),
+        F.count("*").alias("lookups"),
     )
-    latest = seen.groupBy(*QUESTION).agg(F.max("last").alias("latest"))
-    return join_hot_keys(seen, latest, *QUESTION).selectExpr(
-        *QUESTION, "value", "first_seen", "last.asked_at AS last_seen", "lookups", "last = latest AS is_current"
-    )
+    last = {"last_seen": F.col("last.asked_at"), "last_lookup_id": F.col("last.lookup_id")}
+    return tallies.withColumns(last).select(*TALLIES.names)
+
+
+def mark_current(tallies: DataFrame) -> DataFrame:
+    """Tell for each of the tallies of whole questions whether its value ``is_current``: seen by the latest lookup."""
+    last = F.struct("last_seen", "last_lookup_id")
+    compared = join_hot_keys(tallies, tallies.groupBy(*QUESTION).agg(F.max(last).alias("latest")), *QUESTION)
+    return compared.withColumn("is_current", last == F.col("latest")).drop("last_lookup_id", "latest")

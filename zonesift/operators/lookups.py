@@ -8,6 +8,8 @@ from pyspark.sql.types import BooleanType
 
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.schemas import ASN_PIECES, LOOKUPS, conform
+from zonesift.sources.buckets import BucketedTable
+from zonesift.sources.generations import Generations
 from zonesift.sources.parquet import read_parquet
 
 THREAT_LISTS = ("phishing", "malware")
@@ -37,8 +39,16 @@ class Lookups(DecisionLookups):
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Lookups":
-        """Open the tables that ``plans.lookups.store_lookups`` wrote."""
-        return cls(**{name: read_parquet(spark, f"{folder}/{name}", schema) for name, schema in STORED.items()})
+        """Open the tables that ``plans.lookups.store_lookups`` last wrote. All are of one generation, and stay so."""
+        generation = Generations(spark, folder).current()
+        if generation is None:
+            raise FileNotFoundError(f"{folder} holds no complete set of lookup tables")
+
+        def table(name: str) -> DataFrame:
+            bucketed = BucketedTable.open(spark, f"{generation}/{name}")
+            return bucketed.read() if bucketed else read_parquet(spark, f"{generation}/{name}", STORED[name])
+
+        return cls(**{name: table(name) for name in STORED})
 
 
 def threat_domains(hosts: DataFrame, suffixes: SuffixRules) -> DataFrame:

@@ -61,14 +61,16 @@ class ServiceFailure(Exception):
 class Informed(NamedTuple):
     """Stands in for a service that needs more than a job's requests hold, such as a proxy or a cached reply.
 
-    ``inform`` adds those columns to the table of requests, so that they arrive by a join.
+    ``inform`` adds those columns to the table of requests, so that they arrive by a join. A job calls it before it
+    cuts the requests into batches, so the joined table is read once however many there are.
     """
 
     service: Callable
     inform: Callable[[DataFrame], DataFrame]
 
 
-def _informed(requests: DataFrame, service: Callable | Informed) -> tuple[DataFrame, Callable]:
+def informed(requests: DataFrame, service: Callable | Informed) -> tuple[DataFrame, Callable]:
+    """The requests with all the columns that the service needs, and the plain function to call."""
     return (service.inform(requests), service.service) if isinstance(service, Informed) else (requests, service)
 
 
@@ -167,7 +169,6 @@ def _now() -> datetime:
 
 def resolve_questions(questions: DataFrame, resolver: Resolver, pace: Pace) -> DataFrame:
     """One row per returned record, or one per failed question with the failure as its ``status``."""
-    questions, resolver = _informed(questions, resolver)
 
     def ask(question: dict) -> list[dict]:
         asked = {"qname": question["qname"], "qtype": question["qtype"], "asked_at": _now()}
@@ -190,7 +191,6 @@ def home_page_requests(domains: DataFrame) -> DataFrame:
 
 def fetch_urls(requests: DataFrame, fetcher: Fetcher, pace: Pace) -> DataFrame:
     """One response per request. A failure has an ``error_kind`` and its message."""
-    requests, fetcher = _informed(requests, fetcher)
 
     def fetch(request: dict) -> list[dict]:
         asked = {"domain": request["domain"], "url": request["url"], "fetched_at": _now()}
@@ -206,7 +206,6 @@ def fetch_urls(requests: DataFrame, fetcher: Fetcher, pace: Pace) -> DataFrame:
 
 def translate_texts(texts: DataFrame, translator: Translator, pace: Pace) -> DataFrame:
     """One reply per text. A text whose call fails is logged and gets none, so it stays in the backlog."""
-    texts, translator = _informed(texts, translator)
 
     def translate(request: dict) -> list[dict]:
         try:

@@ -4,7 +4,7 @@ A fetch is a row of ``schemas.HTTP_RESPONSES``. It is a page if it has no ``erro
 status. Bodies are read where they are scanned; only what was found in them is ever shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.functions import markup
@@ -24,11 +24,15 @@ def pages_among(fetches: DataFrame) -> DataFrame:
     return fetches.where("error_kind IS NULL")
 
 
+def archived_status() -> Column:
+    """A fetch's real HTTP status, or the code of the failure that kept it from getting one."""
+    kind = F.col("error_kind")
+    return F.when(kind != "http_status", failure(kind)["code"]).otherwise(F.col("http_status"))
+
+
 def raw_pages(fetches: DataFrame) -> DataFrame:
     """Each fetch as the archive holds it: the real status and whole body, or a failure's code and message."""
-    kind = F.col("error_kind")
-    status = F.when(kind != "http_status", failure(kind)["code"]).otherwise(F.col("http_status"))
-    html = or_placeholder(F.expr("IF(error_kind IS NULL, body, error)"), "No HTML")
+    status, html = archived_status(), or_placeholder(F.expr("IF(error_kind IS NULL, body, error)"), "No HTML")
     return fetches.select(
         "fetch_id", "url", "domain", status.alias("status"), html.alias("html"), clock_text("fetched_at").alias("date")
     )

@@ -19,11 +19,12 @@ from zonesift.functions.addresses import address_number, addresses_in, reverse_n
 from zonesift.functions.names import last_label, name_servers, undotted
 from zonesift.functions.records import format_hosts, format_mx, format_records, last_mentioning, record_host
 from zonesift.functions.times import moment
-from zonesift.functions.values import first_item, last_item, present_or_null
+from zonesift.functions.values import computed_once, first_item, last_item, present_or_null
 from zonesift.operators.answers import latest_answers, record_rows
-from zonesift.operators.feed import distinct_names, with_normal_name
+from zonesift.operators.feed import distinct_names, named_rows, with_normal_name
 from zonesift.operators.joins import join_hot_keys
 from zonesift.operators.questions import POLICY_GATES, ROLES, answers_by_domain
+from zonesift.operators.screen import matching_rows
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.sources.scratch import materialize
 
@@ -134,6 +135,11 @@ def _column_rules(layout: Layout) -> dict[str, tuple[str, Callable[[str], Column
     }
 
 
+def roles_of(layout: Layout) -> set[str]:
+    """The roles of the questions whose answers a layout shows."""
+    return {role for column, (role, _) in _column_rules(layout).items() if column in layout.resolved_columns}
+
+
 def _with_pointers(answers: DataFrame) -> DataFrame:
     """Give each A answer the ``ptr`` of its first address, in place of the PTR answers themselves."""
     pointers = answers.where("qtype = 'PTR'").select("qname", undotted(last_item("records"))).toDF("_reverse", "ptr")
@@ -208,7 +214,7 @@ def profile_feed_rows(
 
 
 def log_about(log: DataFrame, feed: DataFrame) -> DataFrame:
-    """The part of the log that the feed's profiles need, picked out before anything is grouped.
+    """The part of the log that the feed's profiles need, picked out before anything is shuffled.
 
     That is the records of the questions about its names, and those of the reverse names of the addresses found.
     """
@@ -217,11 +223,11 @@ def log_about(log: DataFrame, feed: DataFrame) -> DataFrame:
     def without_prefixes(name: str) -> Column:
         return F.regexp_replace(name, rf"\A(?:{prefixes})++", "")
 
-    wanted = materialize(distinct_names(feed).select(without_prefixes("domain").alias("_about")), "names")
-    keyed = record_rows(log).where("qtype != 'PTR'").withColumn("_about", without_prefixes("qname"))
-    forward = materialize(join_hot_keys(keyed, wanted, "_about", how="left_semi").drop("_about"), "records")
-    reverse = materialize(record_rows(forward, "A").select(reverse_name("rdata").alias("qname")).distinct(), "reverse")
-    return forward.unionByName(join_hot_keys(record_rows(log, "PTR"), reverse, "qname", how="left_semi"))
+    wanted = named_rows(feed.select("domain")).select(without_prefixes("domain").alias("_about"))
+    keyed = record_rows(log).where("qtype != 'PTR'").withColumn("_about", computed_once(without_prefixes("qname")))
+    forward = materialize(matching_rows(keyed, wanted).drop("_about"), "records")
+    reverse = record_rows(forward, "A").select(reverse_name("rdata").alias("qname"))
+    return forward.unionByName(matching_rows(record_rows(log, "PTR"), reverse))
 
 
 def unify_layouts(profiles: DataFrame) -> DataFrame:

@@ -69,10 +69,10 @@ def answers_by_domain(answers: DataFrame, roles: Sequence[str]) -> DataFrame:
     return gathered.selectExpr("domain", *(f"of['{role}'] AS {role}" for role in roles))
 
 
-def opening_questions(names: DataFrame) -> DataFrame:
-    """The eight questions asked about every name, as ``domain``, ``qname`` and ``qtype``."""
-    roles = names.selectExpr("domain", f"inline({_role_table(OPENING_ROLES)})")
-    return roles.selectExpr("domain", "prefix || domain AS qname", "asks AS qtype")
+def opening_questions(names: DataFrame, roles: Iterable[str] = OPENING_ROLES) -> DataFrame:
+    """The questions asked about every name, by default all eight, as ``domain``, ``qname`` and ``qtype``."""
+    paired = names.selectExpr("domain", f"inline({_role_table(roles)})")
+    return paired.selectExpr("domain", "prefix || domain AS qname", "asks AS qtype")
 
 
 def follow_up_questions(names: DataFrame, log: DataFrame, with_bimi: bool = False) -> DataFrame:

@@ -5,26 +5,32 @@ hold the whole filter. At four names per word it takes three bytes per name, and
 pass as well. A member always does.
 """
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.functions.values import is_true
+from zonesift.operators.joins import join_hot_keys
+from zonesift.schemas import conform
+from zonesift.sources.scratch import materialize_and_count
 
 _NAMES_PER_WORD = 4
 _SPARE_WORDS = 128
 _BITS_PER_NAME = 6
 _WORDS_PER_FILE = 1 << 22
 
+# The most words of a filter that travels with the tasks: 8 MB.
+MAX_TRAVELLING_WORDS = 1 << 20
 
-def _word_no(words: int) -> Column:
-    return F.pmod(F.xxhash64("domain"), F.lit(words)).cast("int")
 
+def _word_no(words: int, keys: Sequence[str] = ("domain",)) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(words)).cast("int")
 
-def _bits() -> Column:
-    bit = "shiftleft(1L, int(shiftright(xxhash64(1, domain), {}) & 63))"
-    return reduce(Column.bitwiseOR, (F.expr(bit.format(6 * n)) for n in range(_BITS_PER_NAME)))
+
+def _bits(keys: Sequence[str] = ("domain",)) -> Column:
+    hashed = f"xxhash64(1, {', '.join(keys)})"
+    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_NAME)))
 
 
 def build_screen(members: DataFrame, member_count: int) -> DataFrame:
@@ -44,3 +50,25 @@ def apply_screen(names: DataFrame, screen: DataFrame) -> DataFrame:
         return names.withColumn("suspect", F.lit(False))
     probed = names.withColumn("word_no", _word_no(sizing.words)).join(screen, "word_no", "left")
     return probed.select(*names.columns, is_true(F.col("bits").bitwiseAND(_bits()) == _bits()).alias("suspect"))
+
+
+def _may_be_among(members: DataFrame, member_count: int) -> Column:
+    """A test of the members' columns against their filter, which is one array that a subquery hands to every task."""
+    keys, words = members.columns, min(member_count + _SPARE_WORDS, MAX_TRAVELLING_WORDS)
+    blank = members.sparkSession.range(words).selectExpr("int(id) AS word_no", "0L AS bits")
+    marked = blank.union(members.select(_word_no(words, keys), _bits(keys)))
+    filled = marked.groupBy("word_no").agg(F.bit_or("bits").alias("bits"))
+    whole = filled.agg(F.expr("sort_array(collect_list(struct(word_no, bits))).bits")).scalar()
+    return F.bitwise_not(F.get(whole, _word_no(words, keys))).bitwiseAND(_bits(keys)) == 0
+
+
+def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with one of ``wanted`` in all its columns: an exact semi-join for picking few out of many.
+
+    A filter of the wanted keys drops nearly all other rows where they are scanned, so the shuffle grows with the result
+    and not with the table. Beyond some millions of keys the filter, whose size is bounded, lets more of them pass.
+    """
+    keys = wanted.columns
+    members, count = materialize_and_count(conform(wanted, rows.select(*keys).schema).distinct(), "wanted")
+    likely = rows.where(_may_be_among(members, count))
+    return join_hot_keys(likely, members, *keys, how="left_semi").select(rows.columns)

@@ -6,24 +6,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonesift.functions.times import seconds_between, time_slot
-from zonesift.functions.values import ColumnOrName
 from zonesift.operators.feed import named_rows
 from zonesift.operators.ordered import Timelines
-from zonesift.schemas import schema_of
+from zonesift.schemas import extended, schema_of
 
 SESSION_GAP = timedelta(minutes=30)
 CRAWL_DEADLINE = timedelta(hours=48)
 
-SESSIONS = schema_of(
-    "domain first_at:timestamp last_at:timestamp attempts:long failures:long outcome last_fetch_id:long"
-)
+SESSIONS = schema_of("domain first_at:timestamp last_at:timestamp attempts:long failures:long outcome")
+SESSION_SLOTS = extended(SESSIONS, "last_fetch_id:long slot:long")
 CRAWLED_ROWS = schema_of("row_id domain fetches:long first_fetch_id:long wait_seconds:long reached:boolean")
 
 
-def as_sessions(fetches: DataFrame) -> DataFrame:
-    """Each fetch as a session of its own."""
-    return fetches.selectExpr(
+def _combine(parts: DataFrame, group: str) -> DataFrame:
+    combined = parts.groupBy("domain", group).agg(
+        F.min("first_at").alias("first_at"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("failures").alias("failures"),
+        F.max(F.struct("last_at", "last_fetch_id", "outcome")).alias("last"),
+    )
+    return combined.select("domain", group, "first_at", "attempts", "failures", "last.*")
+
+
+def session_slots(fetches: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Sum up distinct fetches, which may be a stream, by domain and gap-wide ``slot``. A slot lies in one session."""
+    singles = fetches.withColumn("slot", time_slot("fetched_at", gap)).selectExpr(
         "domain",
+        "slot",
         "fetched_at AS first_at",
         "fetched_at AS last_at",
         "1L AS attempts",
@@ -31,28 +40,17 @@ def as_sessions(fetches: DataFrame) -> DataFrame:
         "coalesce(error_kind, 'ok') AS outcome",
         "fetch_id AS last_fetch_id",
     )
+    return _combine(singles, "slot")
 
 
-def _combine(sessions: DataFrame, group: ColumnOrName) -> DataFrame:
-    combined = sessions.groupBy("domain", group).agg(
-        F.min("first_at").alias("first_at"),
-        F.sum("attempts").alias("attempts"),
-        F.sum("failures").alias("failures"),
-        F.max(F.struct("last_at", "last_fetch_id", "outcome")).alias("last"),
-    )
-    return combined.select("domain", "first_at", "attempts", "failures", "last.*")
-
-
-def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Merge a domain's sessions wherever no more than the gap lies between them.
+def join_slots(slots: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Join a domain's slots into sessions wherever no more than the gap lies between them.
 
-    Those that start in the same gap-wide slot always merge, which an aggregation does before the shuffle. So
-    the window sees at most one row per slot, however often a domain is fetched.
+    The window sees one row per slot, however often a domain is fetched.
     """
-    in_order = Window.partitionBy("domain").orderBy("first_at")
-    open_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)
-    slots = _combine(sessions, time_slot("first_at", gap)).withColumn("is_break", F.col("first_at") > open_until)
-    numbered = slots.withColumn("session", F.count_if("is_break").over(in_order))
+    in_order = Window.partitionBy("domain").orderBy("slot")
+    breaks = slots.withColumn("is_break", F.col("first_at") > F.lag("last_at").over(in_order) + F.lit(gap))
+    numbered = breaks.withColumn("session", F.count_if("is_break").over(in_order))
     return _combine(numbered, "session").select(*SESSIONS.names)
 
 

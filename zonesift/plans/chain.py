@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from zonesift.operators.lookups import STORED, Lookups
+from zonesift.operators.lookups import Lookups
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.plans.enrich import build_domain_table
 from zonesift.plans.lookups import read_raw_lists, store_lookups
@@ -13,6 +13,7 @@ from zonesift.plans.publish import PublishedTable, publish_domains
 from zonesift.plans.scan import build_profiles
 from zonesift.schemas import DOMAIN_TABLE, PROFILE
 from zonesift.sources.files import is_complete
+from zonesift.sources.generations import Generations
 from zonesift.sources.parquet import read_parquet
 
 logger = logging.getLogger(__name__)
@@ -34,12 +35,12 @@ def run_stages(
     """
     spark, run = feed.sparkSession, f"{work}/{as_of:%Y%m%dT%H%M%S}"
 
-    def is_due(stage: str, *parts: str) -> bool:
-        due = not all(is_complete(spark, f"{run}/{stage}/{part}") for part in parts or [""])
+    def is_due(stage: str) -> bool:
+        due = not (is_complete(spark, f"{run}/{stage}") or Generations(spark, f"{run}/{stage}").current())
         logger.info("stage %s is %s", stage, "due" if due else "already stored")
         return due
 
-    lookups_due, profiles_due = is_due("lookups", *STORED), is_due("profiles")
+    lookups_due, profiles_due = is_due("lookups"), is_due("profiles")
     if lookups_due:
         store_lookups(spark, lookups, f"{run}/lookups")
     if profiles_due:

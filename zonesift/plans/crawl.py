@@ -9,8 +9,17 @@ from pyspark.sql.types import StructType
 
 from zonesift.functions.times import month_of
 from zonesift.operators import pages
+from zonesift.operators.dedup import first_per_key
 from zonesift.operators.language import build_language_profiles
-from zonesift.operators.network import Fetcher, Pace, Translator, fetch_urls, home_page_requests, translate_texts
+from zonesift.operators.network import (
+    Fetcher,
+    Pace,
+    Translator,
+    fetch_urls,
+    home_page_requests,
+    informed,
+    translate_texts,
+)
 from zonesift.plans.batches import in_batches
 from zonesift.schemas import DAILY_SUMMARIES, HTTP_RESPONSES, PAGE_SUMMARIES, RAW_PAGES, TRANSLATIONS, extended
 from zonesift.sources.parquet import AppendOnlyTable
@@ -50,7 +59,8 @@ def fetch_and_store(
     Returns all stored responses.
     """
     responses = AppendOnlyTable(requests.sparkSession, output, HTTP_RESPONSES, ["domain"])
-    for batch in in_batches(responses.unseen(requests), "domain", batch_size):
+    pending, fetcher = informed(responses.unseen(requests), fetcher)
+    for batch in in_batches(pending, "domain", batch_size):
         fetches = fetch_urls(batch, fetcher, pace)
         saved = responses.append(fetches.withColumn("fetch_id", F.xxhash64("url", "fetched_at")))
         logger.info("stored %d responses in %s", saved, output)
@@ -107,7 +117,7 @@ def translate_backlog(
     only what was not reached or has failed. Returns all stored replies.
     """
     replies = AppendOnlyTable(fetches.sparkSession, translations, TRANSLATIONS, ["text"])
-    backlog = pages.translation_backlog(fetches, replies.read()).select("text")
+    backlog, translator = informed(pages.translation_backlog(fetches, replies.read()).select("text"), translator)
     for batch in in_batches(backlog, "text", batch_size):
         saved = replies.append(translate_texts(batch, translator, Pace.of(requests_per_second)))
         logger.info("stored %d replies in %s", saved, translations)
@@ -126,16 +136,23 @@ def crawl_to_summaries(
     """Fetch, summarise and translate the home page of every domain in the feed, storing one summary each per day.
 
     Bodies are read as they arrive and never stored. A restart fetches only the domains that have no summary of
-    that day yet. Returns the summaries of all days.
+    that day yet. An ``Informed`` translator is informed by domain, since texts are not known beforehand; a text that
+    several domains share is sent with the columns of the first. Returns the summaries of all days.
     """
     table = AppendOnlyTable(feed.sparkSession, summaries, DAILY_SUMMARIES, ["domain", "refresh_date"], "refresh_date")
     dated, pace = {"refresh_date": F.lit(day)}, Pace.of(requests_per_second)
-    for batch in in_batches(table.unseen(home_page_requests(feed).withColumns(dated)), "domain", batch_size):
+    requests, fetcher = informed(table.unseen(home_page_requests(feed).withColumns(dated)).drop(*dated), fetcher)
+    pending, translator = informed(requests, translator)
+    for_translator = pending.drop(*requests.columns).columns
+    for batch in in_batches(pending, "domain", batch_size):
         with scratch_scope():
-            fetches = fetch_urls(batch.drop(*dated), fetcher, pace).withColumn("fetch_id", F.lit(None))
+            fetches = fetch_urls(batch.drop(*for_translator), fetcher, pace).withColumn("fetch_id", F.lit(None))
             described = materialize(pages.describe_fetches(fetches).drop("fetch_id").withColumns(dated), "described")
             fetched, failed = described.where("text IS NOT NULL"), described.where("text IS NULL")
-            replies = materialize(translate_texts(fetched.select("text").distinct(), translator, pace), "replies")
+            texts = first_per_key(fetched.select("domain", "text"), ["text"], "domain")
+            if for_translator:
+                texts = texts.join(batch.select("domain", *for_translator), "domain")
+            replies = materialize(translate_texts(texts.drop("domain"), translator, pace), "replies")
             saved = table.append(pages.with_translation(fetched, replies).unionByName(failed, allowMissingColumns=True))
         logger.info("saved %d page summaries in %s", saved, summaries)
     return table.read()

@@ -6,21 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zonesift.operators.dedup import current_profiles
 from zonesift.operators.enrichment import enrich_domains, enrich_refresh
 from zonesift.operators.lookups import Lookups
 from zonesift.schemas import PROFILE, REFRESH_SHARD, conform, extended
-from zonesift.sources.parquet import read_parquet, write_parquet
+from zonesift.sources.buckets import BucketedTable
+from zonesift.sources.parquet import write_parquet
+from zonesift.sources.shards import read_shards
 
 
-def _load(profiles: DataFrame, schema: StructType) -> DataFrame:
+def identified(profiles: DataFrame, schema: StructType) -> DataFrame:
     """Fit profiles to a schema by name. A scan without an id gets one from its content, to break ties."""
     loaded = conform(profiles, extended(schema, "profile_id"))
     return loaded.withColumn("profile_id", F.expr(f"coalesce(profile_id, xxhash64({', '.join(schema.names)}))"))
 
 
+def store_by_domain(profiles: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
+    """Add a load of scans to a table that is bucketed and sorted by domain. Returns the scans of all loads.
+
+    Each load keeps its current scan of every domain, so a name that was scanned very often swells no bucket. That is
+    the last time that these wide rows are shuffled: choosing among the loads, joining the stored creation dates and
+    enriching all run bucket by bucket. The first load fixes the columns and the number of buckets.
+    """
+    spark, schema = profiles.sparkSession, profiles.schema
+    stored = BucketedTable.open(spark, table) or BucketedTable.create(spark, table, schema, ["domain"], buckets)
+    stored.append(current_profiles(profiles))
+    return stored.read()
+
+
 def build_domain_table(profiles: DataFrame, lookups: Lookups, output: str, as_of: date) -> DataFrame:
     """Enrich, flag and decide on every profiled domain, replacing the output. Returns the stored table."""
-    return write_parquet(enrich_domains(_load(profiles, PROFILE), lookups, as_of), output)
+    return write_parquet(enrich_domains(identified(profiles, PROFILE), lookups, as_of), output)
 
 
 def process_refresh_shards(
@@ -30,5 +46,5 @@ def process_refresh_shards(
 
     A domain comes out once, however its scans are spread over the shards.
     """
-    profiles = _load(read_parquet(spark, shards, extended(REFRESH_SHARD, "profile_id")), REFRESH_SHARD)
+    profiles = identified(read_shards(spark, shards, extended(REFRESH_SHARD, "profile_id")), REFRESH_SHARD)
     return write_parquet(enrich_refresh(profiles, lookups, as_of), output)

@@ -50,7 +50,7 @@ def ingest_full_feed_strict(
     One malformed or badly encoded line, or a broken archive, refuses that whole file and holds up no other.
     Accepted rows go to ``output/rows`` without contact details, and their names to capped shards under
     ``output/domains``, in a folder per file. The report names each file by its path below ``archives``, and
-    ``first_bad_line_id`` counts its lines from 1.
+    ``first_bad_line_no`` counts its lines from 1.
     """
     lines = read_zipped_lines(spark, archives, member, with_faults=True)
     parsed = judge_lines(lines, FEED_WITHOUT_CONTACTS, ["file_name", "line_id", "is_faulty"])
@@ -60,7 +60,7 @@ def ingest_full_feed_strict(
         F.expr("count_if(state = 'bad') = 0 AS accepted"),
         F.expr("count(line_id) FILTER (WHERE state != 'blank') AS lines"),
         F.expr("count(line_id) FILTER (WHERE state = 'bad') AS bad_lines"),
-        F.expr("min(IF(state = 'bad', line_id, NULL)) AS first_bad_line_id"),
+        F.expr("min(IF(state = 'bad', line_id, NULL)) AS first_bad_line_no"),
     )
     refused = judged.where("state = 'bad'").select("file_name").distinct()
     accepted = judged.where("state = 'valid'").join(materialize(refused, "refused"), "file_name", "left_anti")

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from zonesift.operators.lookups import STORED, THREAT_LISTS, Lookups, earliest_create_dates, threat_lookup, typed_lookup
 from zonesift.operators.ranges import owner_pieces
 from zonesift.operators.suffixes import SuffixRules
-from zonesift.schemas import LOOKUPS
+from zonesift.schemas import LOOKUPS, conform
 from zonesift.sources.archives import read_zipped_csv
+from zonesift.sources.buckets import BucketedTable
+from zonesift.sources.catalog import switch_together
+from zonesift.sources.files import qualified
+from zonesift.sources.generations import Generations
 from zonesift.sources.lookup_files import read_host_list, read_list_with_header
-from zonesift.sources.parquet import read_parquet, replace_catalog_table, write_parquet
+from zonesift.sources.shards import read_shards
 
 HAND_KEPT_LISTS = ("mx_status", "mx_suffix", "webmail", "asn_ip4", "tld_lookup")
 
@@ -32,7 +36,7 @@ def read_raw_lists(spark: SparkSession, folder: str, suffixes: SuffixRules) -> L
     def threats(name: str) -> DataFrame:
         return threat_lookup(read_host_list(spark, f"{folder}/{name}.txt"), suffixes, name)
 
-    dates = read_parquet(spark, f"{folder}/create_date.parquet", LOOKUPS["create_date"])
+    dates = read_shards(spark, f"{folder}/create_date.parquet", LOOKUPS["create_date"])
     return Lookups(
         **{name: hand_kept(name) for name in HAND_KEPT_LISTS},
         **{f"{name}_domains": threats(name) for name in THREAT_LISTS},
@@ -41,25 +45,50 @@ def read_raw_lists(spark: SparkSession, folder: str, suffixes: SuffixRules) -> L
     )
 
 
-def store_lookups(spark: SparkSession, lookups: Lookups, output: str, database: str | None = None) -> Lookups:
-    """Replace the nine tables under ``output``, also naming them in a catalog ``database`` if one is given."""
+def store_create_dates(dates: DataFrame, folder: str, buckets: int | None = None) -> BucketedTable:
+    """Store one creation date per domain in a new table that is bucketed by domain, so that no join shuffles it."""
+    table = BucketedTable.create(dates.sparkSession, folder, LOOKUPS["create_date"], ["domain"], buckets)
+    table.append(dates)
+    return table
+
+
+def store_lookups(
+    spark: SparkSession, lookups: Lookups, output: str, database: str | None = None, buckets: int | None = None
+) -> Lookups:
+    """Store the nine tables as a new generation under ``output``, which counts only once all of them are written.
+
+    The creation dates, which are as many as the domains, are bucketed by domain. With a catalog ``database``, nine
+    views of the tables' names are switched to the new generation in one step.
+    """
     lookups = replace(lookups, asn_pieces=owner_pieces(lookups.asn_ip4))
 
     @inheritable_thread_target(spark)
-    def store(name: str) -> None:
-        if database:
-            replace_catalog_table(getattr(lookups, name), f"{database}.{name}", f"{output}/{name}")
-        else:
-            write_parquet(getattr(lookups, name), f"{output}/{name}")
+    def store(name: str) -> str:
+        rows, folder = conform(getattr(lookups, name), STORED[name]), f"{generation}/{name}"
+        if name == "create_date":
+            return store_create_dates(rows, folder, buckets).batch_folder(1)
+        rows.write.parquet(folder)
+        return folder
 
     # Most of the tables are too small to occupy a cluster, so they are written side by side.
-    with ThreadPoolExecutor(len(STORED)) as pool:
-        list(pool.map(store, STORED))
+    with Generations(spark, output).writing() as generation, ThreadPoolExecutor(len(STORED)) as pool:
+        folders = dict(zip(STORED, pool.map(store, STORED), strict=True))
+    if database:
+        tables = {name: (schema, folders[name]) for name, schema in LOOKUPS.items()}
+        switch_together(spark, database, "lookups", qualified(spark, generation), tables)
     return Lookups.load(spark, output)
 
 
 def refresh_lookups(
-    spark: SparkSession, raw_lists: str, suffixes: SuffixRules, output: str, database: str | None = None
+    spark: SparkSession,
+    raw_lists: str,
+    suffixes: SuffixRules,
+    output: str,
+    database: str | None = None,
+    buckets: int | None = None,
 ) -> Lookups:
-    """Rebuild all nine lookup tables from a folder of raw lists."""
-    return store_lookups(spark, read_raw_lists(spark, raw_lists, suffixes), output, database)
+    """Rebuild all nine lookup tables from a folder of raw lists, and switch to the new ones all at once.
+
+    After a failure, readers still see the nine old tables. Give as many ``buckets`` as the stored profiles have.
+    """
+    return store_lookups(spark, read_raw_lists(spark, raw_lists, suffixes), output, database, buckets)

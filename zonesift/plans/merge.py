@@ -11,14 +11,14 @@ from zonesift.operators.dedup import PROFILE_RECENCY, latest_per_key
 from zonesift.operators.enrichment import flag_listed
 from zonesift.operators.feed import named_rows, parse_feed
 from zonesift.schemas import FEED_FOR_SCANNING, PROFILE, conform, extended, schema_of
-from zonesift.sources.keyed_table import KeyedTable
 from zonesift.sources.scratch import materialize
+from zonesift.sources.upserts import UpsertTable
 
 MERGED_FEED = extended(FEED_FOR_SCANNING, "feed_date line_id is_update:boolean")
 MAIN_PROFILES = extended(PROFILE, "profile_id is_update:boolean")
 
 
-def _merge(table: KeyedTable, base: DataFrame, updates: DataFrame, recency: Sequence[str]) -> DataFrame:
+def _merge(table: UpsertTable, base: DataFrame, updates: DataFrame, recency: Sequence[str]) -> DataFrame:
     """Start the table from the base unless it exists, and upsert the updates that are later than its rows.
 
     Returns the table with each row's ``action``: inserted if the base lacks the domain, updated if an update
@@ -55,14 +55,14 @@ def merge_daily_feed(lines: DataFrame, table: str) -> DataFrame:
     is_full, day = F.col("kind") == "full", F.col("feed_date")
     dump_day = lines.where(is_full).agg(F.min(day)).first()[0]
     since_dump = day >= dump_day if dump_day else F.lit(True)
-    stored = KeyedTable(lines.sparkSession, table, MERGED_FEED, ["domain"])
+    stored = UpsertTable(lines.sparkSession, table, MERGED_FEED, ["domain"])
     base, updates = rows(is_full & (day == dump_day)), rows((F.col("kind") == "daily") & since_dump)
     return _merge(stored, base, updates, ("feed_date", "is_update", "line_id")).drop("line_id")
 
 
-def profile_table(spark: SparkSession, path: str) -> KeyedTable:
+def profile_table(spark: SparkSession, path: str) -> UpsertTable:
     """The main profile table, or its archive."""
-    return KeyedTable(spark, path, MAIN_PROFILES, ["domain"])
+    return UpsertTable(spark, path, MAIN_PROFILES, ["domain"])
 
 
 def merge_daily_profiles(main: DataFrame, daily: DataFrame, table: str) -> DataFrame:
@@ -91,12 +91,12 @@ def retire_dropped_domains(lines: DataFrame, feed: DataFrame, table: str, archiv
     """Move the domains that have left the feed from the main profile table to an archive, and back if they return.
 
     A domain has left if neither the feed ``lines`` nor the parsed ``feed`` list it, and no scan has seen it, since
-    the day of the latest full dump. Only moved rows are written, each to its new table before it leaves the old, so
-    a stop loses none and the next run settles them. Returns the domains of both tables with their states.
+    the day of the latest full dump. Rows are added to their new table before the old one is rewritten without them,
+    so a stop loses none and the next run settles them. Returns the domains of both tables with their states.
     """
     main, retired = profile_table(lines.sparkSession, table), profile_table(lines.sparkSession, archive)
 
-    def places(stored: KeyedTable) -> DataFrame:
+    def places(stored: UpsertTable) -> DataFrame:
         return stored.read().select("domain", "refresh_date", F.lit(stored is retired).alias("archived"))
 
     whereabouts = ("max(refresh_date) AS refresh_date", "NOT min(archived) AS in_main", "max(archived) AS in_archive")
@@ -110,7 +110,7 @@ def retire_dropped_domains(lines: DataFrame, feed: DataFrame, table: str, archiv
         moving = states.where(due).select("domain")
         if not moving.isEmpty():
             target.upsert(target.newer(source.read_for(moving), PROFILE_RECENCY))
-            source.upsert(moving.limit(0), replacing=moving)
+            source.remove(moving)
 
     stored = main.read().union(retired.read()).select("domain", "profile_id", "refresh_date")
     return stored.join(states.select("domain", "last_listed", "state"), "domain")

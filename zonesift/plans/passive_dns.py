@@ -3,39 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonesift.operators.answers import QUESTION, SIGHTINGS, record_register, record_sightings
-from zonesift.operators.joins import join_hot_keys
-from zonesift.schemas import schema_of
-from zonesift.sources.history import History
-from zonesift.sources.keyed_table import KeyedTable, one_key
+from zonesift.functions.times import day_of
+from zonesift.operators.answers import QUESTION, SIGHTINGS, TALLIES, mark_current, record_sightings, tally_sightings
+from zonesift.operators.screen import matching_rows
+from zonesift.schemas import extended
+from zonesift.sources.parquet import AppendOnlyTable
+from zonesift.sources.upserts import UpsertTable
+from zonesift.streaming.runtime import read_landed, run_available
 
-REGISTER = schema_of("qname qtype value first_seen:timestamp last_seen:timestamp lookups:long is_current:boolean")
 
-
-def _register(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/register", REGISTER, [*QUESTION, "value"])
+def _tallies(spark: SparkSession, folder: str) -> UpsertTable:
+    return UpsertTable(spark, f"{folder}/register", TALLIES, [*QUESTION, "value"])
 
 
 def fold_into_register(answers: DataFrame, folder: str) -> DataFrame:
     """Merge a resolver log into the register of all records ever seen. Returns the register.
 
-    Sightings are kept beside it, and the entries of the questions in the log are counted anew from them. So logs
-    may come in any order, cut anywhere, and more than once.
+    Sightings are kept by day, and a log is compared only with those of its own days. The new ones are appended, and a
+    stream over that table adds them, exactly once, to the tallies in its state. So logs may come in any order, cut
+    anywhere, and more than once, and a load costs the same however long the history is. Leave the sightings as they
+    are: the stream would count rewritten files again.
     """
-    register = _register(answers.sparkSession, folder)
-    history = History(answers.sparkSession, f"{folder}/sightings", SIGHTINGS, register.bucket())
-    sightings = record_sightings(answers)
-    if buckets := history.add(sightings):
-        asked = sightings.select(*QUESTION).distinct()
-        register.upsert(record_register(join_hot_keys(history.read(buckets), asked, *QUESTION, how="left_semi")))
-    return register.read()
+    spark, tallies = answers.sparkSession, _tallies(answers.sparkSession, folder)
+    seen = AppendOnlyTable(spark, f"{folder}/sightings", extended(SIGHTINGS, "day:date"), SIGHTINGS.names, "day")
+    seen.append(seen.unseen(record_sightings(answers).withColumn("day", day_of("asked_at"))).hint("rebalance", "day"))
+    updated = tally_sightings(read_landed(spark, seen.path, SIGHTINGS))
+    run_available(updated, folder, lambda rows, _batch_id: tallies.upsert(rows))
+    return mark_current(tallies.read())
 
 
 def search_register(spark: SparkSession, folder: str, name: str | None = None, value: str | None = None) -> DataFrame:
     """Find what a name has pointed to, or which names have used a value such as an address or a host."""
     if (name is None) == (value is None):
         raise ValueError("give either a name or a value")
-    register = _register(spark, folder)
+    tallies = _tallies(spark, folder).read()
     if name is not None:
-        return register.read_for(one_key(spark, qname=name))
-    return register.read().where(F.col("value") == value)
+        return mark_current(tallies.where(F.col("qname") == name))
+    is_wanted = F.col("value") == value
+    return mark_current(matching_rows(tallies, tallies.where(is_wanted).select(*QUESTION))).where(is_wanted)

@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 from zonesift.functions.flags import is_accepted
 from zonesift.operators import serving
 from zonesift.operators.enrichment import flag_threats
+from zonesift.operators.lookups import Lookups
 from zonesift.schemas import DOMAIN_TABLE, conform
 from zonesift.sources.jdbc import JdbcTable
-from zonesift.sources.keyed_table import KeyedTable, one_key
 from zonesift.sources.scratch import materialize_and_count
+from zonesift.sources.upserts import UpsertTable
 
 logger = logging.getLogger(__name__)
 
-PublishedTable = KeyedTable | JdbcTable
+PublishedTable = UpsertTable | JdbcTable
 
 
 class PublishError(RuntimeError):
     """The shards are not a domain table, or the published table does not hold what was loaded."""
 
 
-def stored_domain_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The published table as a Parquet folder, whose loads replace it all at once."""
-    return KeyedTable(spark, path, DOMAIN_TABLE, ["domain"])
+def stored_domain_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The published table as a Parquet table that is bucketed by domain."""
+    return UpsertTable(spark, path, DOMAIN_TABLE, ["domain"])
 
 
 def _check_columns(rows: DataFrame, holder: str) -> None:
@@ -37,18 +38,17 @@ def _check_columns(rows: DataFrame, holder: str) -> None:
 def publish_domains(shards: DataFrame, table: PublishedTable) -> DataFrame:
     """Replace the published table, creating it if need be, by the processed shards, and check the load.
 
-    Columns are matched by name. Unfit shards are refused before anything is replaced. Returns a description
-    of each column as published.
+    Columns are matched by name. The load is staged and checked before readers are switched to it, so any failure
+    leaves them the old table. Returns a description of each column as published.
     """
     _check_columns(shards, "the shards")
     expected, domains = shards.agg(F.count("*"), F.count_distinct("domain")).first()
     if domains != expected:
         raise PublishError(f"the shards hold {expected} rows for {domains} domains; enrich them in one run")
-    table.replace(conform(shards, DOMAIN_TABLE))
-    _check_columns(table.read(), "the published table")
-    loaded = table.count()
-    if loaded != expected:
-        raise PublishError(f"the shards hold {expected} rows but the published table holds {loaded}")
+    with table.staged(conform(shards, DOMAIN_TABLE)) as load:
+        _check_columns(load.read(), "the new table")
+        if (loaded := load.count()) != expected:
+            raise PublishError(f"the shards hold {expected} rows but the new table holds {loaded}")
     logger.info("published %d domains", loaded)
     return serving.describe_columns(table.read())
 
@@ -59,13 +59,13 @@ def look_up(table: PublishedTable, name: str | None = None, names: DataFrame | N
         raise ValueError("give either one name or a table of names")
     if names is not None:
         return serving.lookup_domains(table.read_for(names.select("domain")), names)
-    record = serving.lookup_domain(table.read_for(one_key(table.spark, domain=name)), name)
+    record = serving.lookup_domain(table.read_key(name), name)
     if record is None:
         raise LookupError(f"{name} was not found")
     return record
 
 
-def reflag_threats(table: KeyedTable, phishing_domains: DataFrame, malware_domains: DataFrame) -> DataFrame:
+def reflag_threats(table: UpsertTable, phishing_domains: DataFrame, malware_domains: DataFrame) -> DataFrame:
     """Apply fresh threat lookups to the stored domain table without enriching again.
 
     Flags are set and cleared, and the decision is made anew. Only the rows that change are written, and
@@ -74,7 +74,7 @@ def reflag_threats(table: KeyedTable, phishing_domains: DataFrame, malware_domai
     before = table.read().selectExpr("domain", "struct(is_phishing, is_malware) AS before")
     moved = flag_threats(before, phishing_domains, malware_domains).where("before != struct(is_phishing, is_malware)")
     moved, changes = materialize_and_count(moved.drop("before"), "reflagged")
-    rows = table.read_for(moved.select("domain")).drop("is_phishing", "is_malware").join(moved, "domain")
+    rows = table.read().drop("is_phishing", "is_malware").join(moved, "domain")
     decided = rows.withColumns({"old_decision": F.col("decision_flag"), "decision_flag": is_accepted()})
     if changes:
         table.upsert(decided)
@@ -82,3 +82,8 @@ def reflag_threats(table: KeyedTable, phishing_domains: DataFrame, malware_domai
     return decided.selectExpr(
         "domain", "is_phishing", "is_malware", "old_decision", "decision_flag AS new_decision", "top_domain_rank"
     )
+
+
+def reflag_from_lookups(table: UpsertTable, lookups: Lookups) -> DataFrame:
+    """Apply the threat lists of the stored lookups to the stored domain table, and return the domains that change."""
+    return reflag_threats(table, lookups.phishing_domains, lookups.malware_domains)

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from zonesift.functions.times import moment
 from zonesift.operators.answers import QUESTION
 from zonesift.operators.feed import distinct_names
-from zonesift.operators.network import Pace, Resolver, resolve_questions
-from zonesift.operators.profiles import LAYOUTS, profile_domains, profile_feed_rows, unify_layouts
+from zonesift.operators.network import Pace, Resolver, informed, resolve_questions
+from zonesift.operators.profiles import LAYOUTS, profile_domains, profile_feed_rows, roles_of, unify_layouts
 from zonesift.operators.questions import OPENING_ROLES, ROLES, follow_up_questions, opening_questions
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.plans.batches import in_batches
 from zonesift.schemas import DNS_ANSWERS, DNS_PROFILES, extended
 from zonesift.sources.arrow import read_arrow_shards, write_arrow_shards
-from zonesift.sources.parquet import AppendOnlyTable, read_parquet, write_parquet
+from zonesift.sources.parquet import AppendOnlyTable, write_parquet
+from zonesift.sources.shards import read_shards
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +44,8 @@ def resolve_and_store(
     """
     log = AppendOnlyTable(questions.sparkSession, output, extended(DNS_ANSWERS, "type"), QUESTION, partition="type")
     folder = {"type": F.col("qtype")}
-    for batch in in_batches(log.unseen(questions.withColumns(folder)), "qname", batch_size):
+    pending, resolver = informed(log.unseen(questions.withColumns(folder)), resolver)
+    for batch in in_batches(pending, "qname", batch_size):
         answers = resolve_questions(batch, resolver, pace)
         saved = log.append(answers.withColumns(folder | {"lookup_id": F.xxhash64(*QUESTION, "asked_at")}))
         logger.info("stored %d answer rows in %s", saved, output)
@@ -56,20 +58,23 @@ def scan_domains(
     resolver: Resolver,
     domains_per_second: float | None = DOMAINS_PER_SECOND,
     batch_size: int = DOMAINS_PER_BATCH,
-    with_bimi: bool = False,
+    layout: LayoutName = "clean",
 ) -> DataFrame:
     """Ask DNS all that the profiles of the feed's names need: opening questions first, then their follow-ups.
 
-    Replies are stored for about ``batch_size`` domains at a time. A restart with the same output asks only what is
-    missing; a new scan takes a new output. Returns the log, in which ``round_no`` is 2 for a follow-up.
+    Only the refresh layout needs BIMI, and it needs no name servers. Replies are stored for about ``batch_size``
+    domains at a time. A restart with the same output asks only what is missing; a new scan takes a new output. Returns
+    the log, in which ``round_no`` is 2 for a follow-up.
     """
+    needed = roles_of(LAYOUTS[layout])
+    opening = [role for role in OPENING_ROLES if role in needed]
 
     def ask(questions: DataFrame) -> DataFrame:
-        pace = Pace.of(domains_per_second and domains_per_second * len(OPENING_ROLES))
-        return resolve_and_store(questions.select(*QUESTION), output, resolver, pace, batch_size * len(OPENING_ROLES))
+        pace = Pace.of(domains_per_second and domains_per_second * len(opening))
+        return resolve_and_store(questions.select(*QUESTION), output, resolver, pace, batch_size * len(opening))
 
     names = distinct_names(feed)
-    log = ask(follow_up_questions(names, ask(opening_questions(names)), with_bimi))
+    log = ask(follow_up_questions(names, ask(opening_questions(names, opening)), with_bimi="bimi" in needed))
     is_opening = F.col("qtype").isin([ROLES[role].qtype for role in OPENING_ROLES])
     return log.withColumn("round_no", F.when(is_opening, 1).otherwise(2))
 
@@ -94,9 +99,12 @@ def build_profiles(
     return write_parquet(profiles, output)
 
 
-def export_arrow_shards(profiles: DataFrame, output: str, layout: LayoutName = "clean") -> None:
-    """Write profiles as Arrow stream files, at least one for each value of their shard column."""
-    write_arrow_shards(profiles, output, LAYOUTS[layout].schema)
+def export_arrow_shards(profiles: DataFrame, output: str, layout: LayoutName = "clean") -> str:
+    """Write profiles as Arrow stream files, at least one for each value of their shard column.
+
+    The files appear together, in a new folder under the output, or not at all. Returns that folder.
+    """
+    return write_arrow_shards(profiles, output, LAYOUTS[layout].schema)
 
 
 def convert_arrow_shards(
@@ -104,11 +112,11 @@ def convert_arrow_shards(
 ) -> DataFrame:
     """Convert all Arrow stream files of profiles to Parquet, replacing the output. Returns the stored rows.
 
-    With the pattern ``*.parquet`` it converts Parquet shards with nanosecond timestamps, which Spark cannot read.
+    Large files are cut at their record batches and converted by many tasks.
     """
     return write_parquet(read_arrow_shards(spark, files, LAYOUTS[layout].schema, pattern), output)
 
 
 def unify_profile_shards(spark: SparkSession, shards: str, output: str) -> DataFrame:
     """Store profile shards of any mix of layouts as one table with real nulls and lists, and return it."""
-    return write_parquet(unify_layouts(read_parquet(spark, shards, DNS_PROFILES)), output)
+    return write_parquet(unify_layouts(read_shards(spark, shards, DNS_PROFILES)), output)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from zonesift.functions import flags
 from zonesift.operators import dedup, enrichment, serving
 from zonesift.plans import chain, publish
-from zonesift.plans.enrich import build_domain_table
+from zonesift.plans.enrich import build_domain_table, store_by_domain
 from zonesift.queries import AS_OF, terms
 from zonesift.queries.dns import DNS_PROFILE_CLEAN_SQL
 from zonesift.queries.lookups import OVERRIDDEN_ATTRIBUTES
@@ -241,8 +241,11 @@ FLAG_DECISION_SQL = f"SELECT domain, decision_flag FROM ({ENRICH_DOMAINS_SQL})"
 
 
 def dedup_domains(spark: SparkSession, folder: str) -> DataFrame:
-    """One whole 23-column profile per domain, chosen by content as for shards that have no ids."""
-    return dedup.dedup_domains(conform(Tables(spark, folder).dns_profiles, PROFILE))
+    """One whole 23-column profile per domain, chosen by content among the loads of a bucketed table."""
+    scans, table = Tables(spark, folder).dns_profiles, scratch_path(spark, "scans")
+    for load in ("layout != 'daily'", "layout = 'daily'"):
+        stored = store_by_domain(conform(scans.where(load), PROFILE), table)
+    return dedup.dedup_domains(stored)
 
 
 DEDUP_DOMAINS_SQL = f"""

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zonesift.operators import enrichment, ranges
+from zonesift.operators.dedup import PROFILE_RECENCY
 from zonesift.operators.lookups import typed_lookup
+from zonesift.plans.enrich import store_by_domain
+from zonesift.plans.lookups import store_create_dates
 from zonesift.queries import terms
 from zonesift.reports import lookups as reports
+from zonesift.sources.scratch import scratch_path
 from zonesift.sources.tables import Tables
 
 
@@ -244,9 +248,11 @@ JOIN_TOP_RANK_SQL = f"SELECT * FROM {_DOMAINS} LEFT JOIN {terms.RANKS} USING (do
 
 
 def join_create_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Each profiled domain with its earliest creation date."""
+    """Each profiled domain with its earliest creation date, joined bucket by bucket from stored tables."""
     tables = Tables(spark, folder)
-    return enrichment.join_create_date(_domains(tables), tables.create_dates)
+    scans = store_by_domain(tables.dns_profiles.select("domain", *PROFILE_RECENCY), scratch_path(spark, "scans"))
+    dates = store_create_dates(tables.create_date, scratch_path(spark, "dates"))
+    return enrichment.join_create_date(scans.select("domain"), dates.read())
 
 
 JOIN_CREATE_DATE_SQL = f"SELECT * FROM {_DOMAINS} LEFT JOIN {terms.CREATED} USING (domain)"

@@ -1,11 +1,14 @@
 """Queries on the crawled home pages. SQL cannot read markup, so those that do have no statement here."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonesift.operators import language, pages
-from zonesift.plans import crawl
+from zonesift.operators.enrichment import enrich_domains
+from zonesift.plans import crawl, directory
 from zonesift.plans.digests import store_language_profiles
-from zonesift.queries import terms
+from zonesift.queries import AS_OF, terms
 from zonesift.queries.domains import CLEAN_PARKED, REFRESH_PARKED
 from zonesift.reports import pages as reports
 from zonesift.sources.scratch import materialize, scratch_path
@@ -159,3 +162,10 @@ def shared_page_titles(spark: SparkSession, folder: str) -> DataFrame:
 def page_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The home pages whose title or parking label changed between crawls."""
     return reports.page_changes(Tables(spark, folder).http_responses)
+
+
+def build_site_directory(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Store each domain's decision, what its home page says and whether it still answers, in one table."""
+    tables, output = Tables(spark, folder), scratch_path(spark, "directory")
+    domains = enrich_domains(tables.dns_profiles, tables.lookups, as_of.date())
+    return directory.build_site_directory(domains, tables.http_responses, tables.translations, output)

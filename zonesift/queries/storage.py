@@ -5,11 +5,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from zonesift import schemas
+from zonesift.functions.times import month_of
 from zonesift.plans.ingest import split_for_scanning
 from zonesift.plans.scan import convert_arrow_shards, export_arrow_shards
 from zonesift.queries import terms
 from zonesift.sources import parquet
 from zonesift.sources.arrow import read_arrow_shards
+from zonesift.sources.catalog import replace_table
 from zonesift.sources.scratch import scratch_folder, scratch_path
 from zonesift.sources.tables import Tables
 
@@ -58,19 +60,21 @@ SINK_CAPPED_SHARDS_SQL = "SELECT domain, ns, ip, country_dm FROM domain_feed"
 
 
 def sink_replace_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Make each domain's earliest creation date a named table of the catalog."""
+    """Store each domain's earliest creation date, and switch a name in the catalog to those rows."""
     name = f"create_date_{uuid.uuid4().hex}"
-    return parquet.replace_catalog_table(Tables(spark, folder).create_date, name, scratch_path(spark, "table"))
+    return replace_table(Tables(spark, folder).create_date, name, scratch_path(spark, "table"))
 
 
 SINK_REPLACE_TABLE_SQL = f"SELECT * FROM {terms.CREATED}"
 
 
 def sink_append_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the fetches, each once, to a table that is created on the way."""
-    table = parquet.AppendOnlyTable(spark, scratch_path(spark, "fetches"), schemas.HTTP_RESPONSES, ["fetch_id"])
-    table.append(table.unseen(Tables(spark, folder).http_responses))
-    return table.read()
+    """Append the fetches, each once, to a table that is created on the way, and compact its months."""
+    schema = schemas.extended(schemas.HTTP_RESPONSES, "month:date")
+    table = parquet.AppendOnlyTable(spark, scratch_path(spark, "fetches"), schema, ["fetch_id"], "month")
+    table.append(table.unseen(Tables(spark, folder).http_responses.withColumn("month", month_of("fetched_at"))))
+    table.compact()
+    return table.read().drop("month")
 
 
 SINK_APPEND_TABLE_SQL = f"SELECT * FROM {terms.FETCHES}"

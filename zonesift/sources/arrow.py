@@ -2,22 +2,32 @@
 
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 from pathlib import PurePosixPath
+from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from zonesift.schemas import conform
+from zonesift.sources.arrow_splits import plan_splits, read_split
 from zonesift.sources.files import list_files, locate_in_task, qualified
+from zonesift.sources.generations import COMPLETE_MARKER, Generations
+
+SPLIT_BYTES = 32 << 20
 
 _SHARD = StructField("shard", StringType())
+_SPLITS = pa.schema({"path": pa.string(), "ranges": pa.list_(pa.list_(pa.int64()))})
+
+_sessions_with_sink: WeakSet[SparkSession] = WeakSet()
 
 
 def _with_nanoseconds(schema: pa.Schema) -> pa.Schema:
@@ -36,70 +46,131 @@ def _shard_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Rec
             yield shard, batch.slice(start, end - start)
 
 
-def _write_stream(path: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
-    """Write under a hidden name and then rename, so that a lost task leaves no half file in sight."""
-    file_system, target = locate_in_task(path)
-    folder = str(PurePosixPath(target).parent)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(draft) as file, pa.ipc.new_stream(file, schema) as stream:
-        for batch in batches:
-            stream.write_batch(batch.select(schema.names).cast(schema))
-    file_system.move(draft, target)
+@dataclass
+class _Drafts(WriterCommitMessage):
+    """The files of one attempt at a task: the final name for each draft."""
+
+    names: dict[str, str]
+
+
+@dataclass
+class _ShardWriter(DataSourceArrowWriter):
+    """Tasks write hidden drafts. Only the job's commit names them, and only those of one attempt at each task."""
+
+    folder: str
+    drafts: str
+    schema: pa.Schema
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
+        file_system, folder = locate_in_task(self.folder)
+        names = {}
+        for number, (shard, runs) in enumerate(groupby(_shard_runs(iterator), key=itemgetter(0))):
+            draft = f"{self.drafts}/{uuid.uuid4().hex}"
+            names[draft] = f"part-{TaskContext.get().partitionId():05d}-{number:04d}.arrow"
+            schema = self.schema.with_metadata({} if shard is None else {"shard": shard})
+            with file_system.open_output_stream(f"{folder}/{draft}") as file, pa.ipc.new_stream(file, schema) as stream:
+                for _, batch in runs:
+                    stream.write_batch(batch.select(schema.names).cast(schema))
+        return _Drafts(names)
+
+    def commit(self, messages: list[_Drafts]) -> None:
+        file_system, folder = locate_in_task(self.folder)
+        for drafts in messages:
+            for draft, name in drafts.names.items():
+                file_system.move(f"{folder}/{draft}", f"{folder}/{name}")
+        file_system.delete_dir(f"{folder}/{self.drafts}")
+        file_system.open_output_stream(f"{folder}/{COMPLETE_MARKER}").close()
+
+    def abort(self, messages: list[_Drafts | None]) -> None:
+        file_system, folder = locate_in_task(self.folder)
+        # Some files have their names if it was the commit that failed.
+        for name in (name for drafts in messages if drafts for name in drafts.names.values()):
+            with suppress(FileNotFoundError):
+                file_system.delete_file(f"{folder}/{name}")
+        # A task that is still dying may add a draft meanwhile. It stays hidden, and must not hide the job's own error.
+        with suppress(OSError):
+            file_system.delete_dir(f"{folder}/{self.drafts}")
+
+
+class ArrowShardSink(DataSource):
+    """The format ``arrow_shards``: a new folder of stream files, one for each task and run of equal ``shard`` values.
+
+    The folder must not exist yet. A job that fails leaves it empty.
+    """
 
+    @classmethod
+    def name(cls) -> str:
+        return "arrow_shards"
 
-def write_arrow_shards(rows: DataFrame, folder: str, schema: StructType) -> None:
-    """Replace the folder's contents with stream files of a fixed schema, timestamps in nanoseconds.
+    def writer(self, schema: StructType, overwrite: bool) -> _ShardWriter:
+        file_system, folder = locate_in_task(self.options["path"])
+        if file_system.get_file_info(folder).type != pa.fs.FileType.NotFound:
+            raise FileExistsError(self.options["path"])
+        drafts = f"_drafts-{uuid.uuid4().hex}"
+        file_system.create_dir(f"{folder}/{drafts}")
+        columns = StructType([field for field in schema if field.name != _SHARD.name]).toNullable()
+        return _ShardWriter(self.options["path"], drafts, _with_nanoseconds(to_arrow_schema(columns)))
 
-    Each task writes one file for each value of the rows' ``shard`` column, so a large shard is written by
-    many tasks and nothing is shuffled. The shard's name goes into the file's metadata. File names depend on
-    the task alone, so a repeated task replaces its own files. Text files beside them list what was written.
-    """
-    folder = qualified(rows.sparkSession, folder)
-    file_schema = _with_nanoseconds(to_arrow_schema(schema))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, (shard, runs) in enumerate(groupby(_shard_runs(batches), key=itemgetter(0))):
-            name = f"part-{TaskContext.get().partitionId():05d}-{number:04d}.arrow"
-            labelled = file_schema.with_metadata({"shard": shard} if shard is not None else {})
-            _write_stream(f"{folder}/{name}", labelled, map(itemgetter(1), runs))
-            yield pa.record_batch({"name": [name]})
+def write_arrow_shards(rows: DataFrame, root: str, schema: StructType) -> str:
+    """Write stream files of a fixed schema, timestamps in nanoseconds, as a new generation. Returns its folder.
 
+    Each task writes one file for each value of the rows' ``shard`` column, so a large shard is written by many tasks
+    and nothing is shuffled. The shard's name goes into the file's metadata. The files replace those of earlier runs
+    once all tasks have succeeded; a job that fails leaves no file to read, and the earlier ones as they were.
+    """
+    spark = rows.sparkSession
+    if spark not in _sessions_with_sink:
+        spark.dataSource.register(ArrowShardSink)
+        _sessions_with_sink.add(spark)
+    folder = Generations(spark, root).next_folder()
     by_shard = conform(rows, StructType([_SHARD, *schema])).sortWithinPartitions("shard")
-    by_shard.mapInArrow(write, "name string").write.mode("overwrite").text(folder)
+    by_shard.write.format(ArrowShardSink.name()).mode("append").save(qualified(spark, folder))
+    return folder
+
 
+def arrow_splits(spark: SparkSession, path: str, pattern: str = "*.arrow", split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """An index of the matching files: the ``path`` and the byte ``ranges`` of each part that can be read by itself.
+
+    The path is that of delivered files, or a root that ``write_arrow_shards`` wrote. Tasks read only message headers.
+    """
 
-def _read_file(location: str) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Each record batch of a stream file or a Parquet file, with the name of its shard."""
-    file_system, path = locate_in_task(location)
-    with file_system.open_input_file(path) as file:
-        for batch in pq.ParquetFile(file).iter_batches() if path.endswith(".parquet") else pa.ipc.open_stream(file):
-            label = (batch.schema.metadata or {}).get(b"shard")
-            yield PurePosixPath(path).stem if label is None else label.decode(), batch
+    def index(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for location in (location for listing in listings for location in listing["path"].to_pylist()):
+            file_system, inner_path = locate_in_task(location)
+            with file_system.open_input_file(inner_path) as file:
+                splits = [*plan_splits(file, split_bytes, location)]
+            yield pa.record_batch({"path": [location] * len(splits), "ranges": splits}, _SPLITS)
 
+    files = list_files(spark, Generations(spark, path).current() or path, pattern)
+    return files.select("path").mapInArrow(index, from_arrow_schema(_SPLITS))
 
-def read_arrow_shards(spark: SparkSession, path: str, schema: StructType, pattern: str = "*.arrow") -> DataFrame:
-    """Read every record batch of every matching stream file under a path, one batch at a time.
 
-    Columns are matched by name, with ``-`` read as ``_``, and absent ones are null. Timestamps are cut to
-    microseconds. ``shard`` comes from a file's metadata, or else is its name.
+def read_arrow_shards(
+    spark: SparkSession, path: str, schema: StructType, pattern: str = "*.arrow", split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Read every record batch of every matching stream file. A large file is shared by many tasks.
 
-    The pattern ``*.parquet`` reads shards that were converted with their nanoseconds kept, which Spark's own
-    Parquet reader refuses.
+    Only the index of ``arrow_splits`` is shuffled. Columns are matched by name, with ``-`` read as ``_``, and absent
+    ones are null. Timestamps are cut to microseconds. ``shard`` comes from a file's metadata, or else is its name.
+    A file that ends within a message fails the job.
     """
     sharded = StructType([_SHARD, *schema])
     target = to_arrow_schema(sharded)
 
-    def fitted(batch: pa.RecordBatch, shard: str) -> pa.RecordBatch:
+    def fitted(batch: pa.RecordBatch, file_name: str) -> pa.RecordBatch:
         columns = {name.replace("-", "_"): batch[name] for name in batch.schema.names}
-        columns["shard"] = pa.repeat(shard, len(batch))
+        label = (batch.schema.metadata or {}).get(b"shard")
+        columns["shard"] = pa.repeat(PurePosixPath(file_name).stem if label is None else label.decode(), len(batch))
         absent = pa.nulls(len(batch))
         casts = {field.name: pc.CastOptions(field.type, allow_time_truncate=True) for field in target}
         return pa.record_batch([columns.get(name, absent).cast(options=to) for name, to in casts.items()], target)
 
-    def read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for listing in listings:
-            for location in listing["path"].to_pylist():
-                yield from (fitted(batch, shard) for shard, batch in _read_file(location))
+    def read(assigned: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (split for splits in assigned for split in splits.to_pylist()):
+            file_system, inner_path = locate_in_task(split["path"])
+            with file_system.open_input_file(inner_path) as file:
+                yield from (fitted(batch, inner_path) for batch in read_split(file, split["ranges"]))
 
-    return list_files(spark, path, pattern).select("path").mapInArrow(read, sharded)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return arrow_splits(spark, path, pattern, split_bytes).repartition(tasks).mapInArrow(read, sharded)

@@ -1,6 +1,8 @@
 """File metadata for jobs, and file access for tasks."""
 
+import uuid
 from collections.abc import Callable, Iterable
+from contextlib import closing
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -57,6 +59,31 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _hadoop_path(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    rename(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def parquet_schema_text(spark: SparkSession, path: str) -> str:
+    """The schema in a Parquet file's footer, in Parquet's own notation."""
+    _, location = _hadoop_path(spark, path)
+    schema_only = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location, schema_only)
+    return footer.getFileMetaData().getSchema().toString()
+
+
 def make_transient_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
     """Create a folder that did not exist before. The returned function removes it; else the application's end does."""
     file_system, location = _hadoop_path(spark, folder)

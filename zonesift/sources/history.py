@@ -1,4 +1,4 @@
-"""What an incremental job has seen, kept so that each load reads back only the parts that it touches."""
+"""What an incremental job has seen, kept by time, so that each load reads back only the periods that it touches."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -9,12 +9,12 @@ from pyspark.sql.types import StructType
 
 from zonesift.functions.times import day_of
 from zonesift.functions.values import ColumnOrName
-from zonesift.schemas import conform
-from zonesift.sources.parquet import partition_folders, read_folders
+from zonesift.schemas import conform, extended
+from zonesift.sources.files import child_names
 
 
 def day_number(stamp: ColumnOrName) -> Column:
-    """The part of a history that is kept by day."""
+    """The days from 1970-01-01 to the stamp's day."""
     return F.unix_date(day_of(stamp))
 
 
@@ -25,7 +25,7 @@ def widened(days: Iterable[int], before: int, after: int) -> list[int]:
 
 @dataclass(frozen=True)
 class History:
-    """Rows in a folder for each value of ``part``, a non-null number such as a day or a hash bucket.
+    """Rows in a folder for each day of their non-null ``stamp``. A period is a day or, if ``hourly``, an hour.
 
     Adding rows again adds copies, so a job that counts distinct rows may repeat any load.
     """
@@ -33,16 +33,27 @@ class History:
     spark: SparkSession
     path: str
     schema: StructType
-    part: Column
+    stamp: str
+    hourly: bool = False
+
+    @property
+    def period(self) -> Column:
+        """The number of a row's day or hour."""
+        return day_number(self.stamp) * 24 + F.hour(self.stamp) if self.hourly else day_number(self.stamp)
 
     def add(self, rows: DataFrame) -> list[int]:
-        """Store the distinct rows, and return the parts that they fall in."""
-        touched = Observation()
-        placed = conform(rows, self.schema).distinct().withColumn("part", self.part).hint("rebalance", "part")
-        observed = placed.observe(touched, F.collect_set("part").alias("parts"))
-        observed.write.mode("append").partitionBy("part").parquet(self.path)
-        return [*touched.get["parts"]]
-
-    def read(self, parts: Iterable[int]) -> DataFrame:
-        """The rows of some parts. No other part is listed or opened."""
-        return read_folders(self.spark, partition_folders(self.spark, self.path, "part", parts), self.schema)
+        """Store the distinct rows, and return the periods that they fall in."""
+        touched, places = Observation(), {"day": day_number(self.stamp), "period": self.period}
+        placed = conform(rows, self.schema).distinct().withColumns(places)
+        observed = placed.hint("rebalance", "day").observe(touched, F.collect_set("period").alias("periods"))
+        # In this order, the statistics of a file's pages let a read skip the other hours of the day.
+        observed.sortWithinPartitions("day", "period").write.mode("append").partitionBy("day").parquet(self.path)
+        return [*touched.get["periods"]]
+
+    def read(self, periods: Iterable[int]) -> DataFrame:
+        """The rows of some periods. No other day is listed or opened."""
+        periods = sorted(periods)
+        days = {f"day={period // 24 if self.hourly else period}" for period in periods}
+        folders = [f"{self.path}/{name}" for name in child_names(self.spark, self.path, "day=*") if name in days]
+        reader = self.spark.read.schema(extended(self.schema, "period:int")).option("recursiveFileLookup", True)
+        return reader.parquet(*folders).where(f"period IN ({', '.join(map(str, periods)) or 'NULL'})").drop("period")

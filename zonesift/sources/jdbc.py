@@ -1,40 +1,151 @@
-"""A table in a SQL database, as a target for publishing."""
+"""A table in a SQL database, as a target for publishing and a source of lookups.
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+The statements are standard SQL. A swap is atomic where changes to tables are transactional, as in PostgreSQL.
+"""
 
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
+from typing import Self
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from zonesift.sources.scratch import materialize
+
+# The key is declared with this length, because some databases can neither index nor compare unbounded text.
+KEY_LENGTH = 1024
 
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """``options`` are Spark's JDBC options, such as the login; ``connections`` caps the parallel writers."""
+    """A table that is indexed by the non-null text column ``key``.
+
+    ``options`` are Spark's JDBC options, such as the login. ``connections`` caps the tasks that read or write at once.
+    Every load is a new table, so the ``readers`` are granted their right to it each time. The login must be allowed to
+    create tables, except to ``read`` and ``count``.
+    """
 
     spark: SparkSession
     url: str
     table: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    key: str = "domain"
+    readers: Sequence[str] = ()
     connections: int = 16
     batch_rows: int = 10_000
 
+    def exists(self) -> bool:
+        """Whether the database has the table."""
+        with self._connected() as connection:
+            return self._jdbc("JdbcUtils").tableExists(connection, self._jdbc_options())
+
+    def count(self) -> int:
+        """The number of rows, counted by the database so that none has to travel."""
+        return int(self._value(f"SELECT COUNT(*) FROM {self.table}"))
+
     def read(self) -> DataFrame:
-        """The table's rows. Filters and column choices are pushed down to the database."""
-        return self.spark.read.jdbc(self.url, self.table, properties={"preferTimestampNTZ": "true", **self.options})
+        """The table's rows, over one connection for each range of keys. Filters and column choices are pushed down."""
+        return self._rows(self.table, self._key_ranges())
+
+    def read_key(self, value: str) -> DataFrame:
+        """The rows of one key, which the database finds by its index."""
+        return self._rows(self.table).where(F.col(self.key) == value)
 
     def read_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with one of ``wanted`` in all its columns."""
-        return self.read().join(wanted.distinct(), wanted.columns, "left_semi")
+        """The rows whose keys are among those of ``wanted``.
 
-    def count(self) -> int:
-        """The number of rows, counted by the database so that none has to travel."""
-        counted = f"(SELECT COUNT(*) AS table_rows FROM {self.table}) counted"
-        return int(self.spark.read.jdbc(self.url, counted, properties=dict(self.options)).first()[0])
+        The keys are sent to a passing table and the database does the join, so no other row leaves it.
+        """
+        keys = wanted.select(self.key).where(F.length(self.key) <= KEY_LENGTH).distinct()
+        with self._passing_table(keys) as asked:
+            key = self._quoted(self.key)
+            found = f"(SELECT * FROM {self.table} WHERE {key} IN (SELECT {key} FROM {asked.table})) found_rows"
+            return materialize(self._rows(found, asked._key_ranges()), "found")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Create the table, or empty it while keeping its indexes and grants, and load the rows.
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[Self]:
+        """Load the rows into a new table. If the block ends without an error, it takes the place of this one.
 
-        Each writer commits by itself, so readers can see a part of the load while it runs.
+        Readers see the old rows until one transaction swaps the tables. Any failure leaves the old table as it was.
         """
-        options = {"truncate": "true", "numPartitions": self.connections, "batchsize": self.batch_rows}
-        writer = rows.write.format("jdbc").options(**{**options, **self.options})
-        writer.options(url=self.url, dbtable=self.table).mode("overwrite").save()
+        with self._passing_table(rows) as staging:
+            yield staging
+            grants = [f"GRANT SELECT ON {staging.table} TO {reader}" for reader in self.readers]
+            drop = [f"DROP TABLE {self.table}"] if self.exists() else []
+            rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+            self._execute(*grants, *drop, rename.format(staging.table, self.table.rpartition(".")[2]))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole table, creating it if need be."""
+        with self.staged(rows):
+            pass
+
+    @contextmanager
+    def _passing_table(self, rows: DataFrame) -> Iterator[Self]:
+        """A new, indexed table of the rows in the same schema, which is dropped afterwards unless it was renamed."""
+        name = f"load_{uuid.uuid4().hex}"
+        loaded = replace(self, table="".join((*self.table.rpartition(".")[:2], name)))
+        sizes = {"numPartitions": self.connections, "batchsize": self.batch_rows}
+        options = {**sizes, "createTableColumnTypes": f"`{self.key}` VARCHAR({KEY_LENGTH})", **self.options}
+        try:
+            rows.write.format("jdbc").options(**options).options(url=self.url, dbtable=loaded.table).save()
+            self._execute(f"CREATE INDEX {name}_key ON {loaded.table} ({self._quoted(self.key)})")
+            yield loaded
+        finally:
+            if loaded.exists():
+                self._execute(f"DROP TABLE {loaded.table}")
+
+    def _rows(self, source: str, predicates: list[str] | None = None) -> DataFrame:
+        options = {"preferTimestampNTZ": "true", "fetchsize": str(self.batch_rows), **self.options}
+        return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=options)
+
+    def _key_ranges(self) -> list[str] | None:
+        """Conditions that cut the table into even ranges of keys. The database picks the borders, in its own order."""
+        key, step = self._quoted(self.key), max(-(-self.count() // self.connections), self.batch_rows)
+        borders, rest = [], f"{key} IS NOT NULL"
+        for _ in range(self.connections - 1):
+            in_order = f"SELECT {key} FROM {self.table} WHERE {rest} ORDER BY {key}"
+            border = self._value(f"{in_order} OFFSET {step - 1} ROWS FETCH FIRST 1 ROW ONLY")
+            if border is None:
+                break
+            borders.append(self._dialect().compileValue(border))
+            rest = f"{key} > {borders[-1]}"
+        inner = (f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(borders))
+        return [f"{key} <= {borders[0]} OR {key} IS NULL", *inner, rest] if borders else None
+
+    def _value(self, query: str):
+        with self._connected() as connection:
+            result = connection.createStatement().executeQuery(query)
+            return result.getObject(1) if result.next() else None
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements in one transaction."""
+        with self._connected() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _connected(self) -> closing[JavaObject]:
+        """A connection of the application's own, opened just as those of the tasks are."""
+        return closing(self._dialect().createConnectionFactory(self._jdbc_options()).apply(-1))
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(column)
+
+    def _dialect(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _jdbc(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.spark.sql.execution.datasources.jdbc.{name}")
+
+    def _jdbc_options(self) -> JavaObject:
+        options = {**self.options, "url": self.url, "dbtable": self.table}
+        return self._jdbc("JdbcOptionsInWrite")(self.spark._jvm.PythonUtils.toScalaMap(options))

@@ -1,9 +1,10 @@
-"""Plain Parquet folders and catalog tables."""
+"""Plain Parquet folders."""
 
-import uuid
-from collections.abc import Iterable, Sequence
+import secrets
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from zonesift.sources.files import child_names, exists
 
 SHARD_ROWS = 27_000_000
 
+# What Spark calls the partition of null and of the empty text.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
@@ -33,22 +37,6 @@ def read_if_stored(spark: SparkSession, folder: str, schema: StructType) -> Data
     return read_parquet(spark, folder, schema) if exists(spark, folder) else empty_table(spark, schema)
 
 
-def partition_folders(spark: SparkSession, root: str, column: str, values: Iterable[int]) -> list[str]:
-    """Those of the folders ``column=value`` under a root that exist."""
-    wanted = {f"{column}={value}" for value in values}
-    return [f"{root}/{name}" for name in child_names(spark, root, f"{column}=*") if name in wanted]
-
-
-def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
-    """All files at any depth under the folders as one table, which is empty if there are no folders."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
-
-
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Read files of unknown and differing columns as one table that has all of them."""
-    return spark.read.option("mergeSchema", True).parquet(path)
-
-
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), max_rows_per_file: int | None = None
 ) -> DataFrame:
@@ -78,11 +66,22 @@ def replace_partitions(rows: DataFrame, root: str, partition_by: Sequence[str])
     writer.partitionBy(*partition_by).parquet(root)
 
 
-def replace_catalog_table(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Create or replace a named table, at ``path`` or in the warehouse, and return it."""
-    writer = rows.write.mode("overwrite").format("parquet")
-    (writer.option("path", path) if path else writer).saveAsTable(name)
-    return rows.sparkSession.table(name)
+def _partition_value(folder_name: str) -> str | None:
+    value = unquote(folder_name.partition("=")[2])
+    return None if value == _NULL_PARTITION else value
+
+
+def compact_partition(spark: SparkSession, root: str, partition: str) -> None:
+    """Rewrite one partition, named as ``column=value``, into as few files as its size allows.
+
+    This is a plain dynamic overwrite: Spark stages the new files, and exchanges them for the old ones only when all
+    are written. Nothing may add to the partition or read it meanwhile.
+    """
+    column, folder = partition.partition("=")[0], f"{root}/{partition}"
+    if column == partition or child_names(spark, folder, "*=*"):
+        raise ValueError(f"{partition} must be named as column=value, and must not be partitioned further")
+    rows = spark.read.option("mergeSchema", True).parquet(folder).hint("rebalance")
+    replace_partitions(rows.withColumn(column, F.lit(_partition_value(partition)).cast("string")), root, [column])
 
 
 @dataclass(frozen=True)
@@ -90,8 +89,8 @@ class AppendOnlyTable:
     """A Parquet folder that only grows, and is its own record of what has been added.
 
     A job that appends only ``unseen`` rows adds each key once, however often a batch is sent again. With a
-    ``partition`` column (a day or a record type, which the keys must determine) that check reads only the
-    partitions that the batch touches.
+    ``partition`` column (a day or a record type, which the keys must determine) that check lists and reads only the
+    partitions that the batch touches, and finished partitions can be compacted. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -102,31 +101,38 @@ class AppendOnlyTable:
 
     def read(self) -> DataFrame:
         """All rows so far; none if the table does not exist yet."""
-        if self.partition or not exists(self.spark, self.path):
-            return read_if_stored(self.spark, self.path, self.schema)
-        # This also finds the files that the folder held before its first load, which partition discovery skips.
-        return read_folders(self.spark, [self.path], self.schema)
+        return read_if_stored(self.spark, self.path, self.schema)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One row for each key that is not stored yet. Rows that share a key, nulls included, must be copies."""
         once = rows.dropDuplicates(list(self.keys))
         if not exists(self.spark, self.path):
             return once
-        stored = self.read()
-        if self.partition:
-            touched = rows.agg(F.collect_set(self.partition)).first()[0]
-            stored = stored.where(F.col(self.partition).isin(touched))
+        stored = self._partitions_of(rows) if self.partition else self.read()
         same_key = F.expr(" AND ".join(f"offered.`{key}` <=> stored.`{key}`" for key in self.keys))
         return once.alias("offered").join(stored.alias("stored"), same_key, "left_anti")
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows, creating the table if need be, and return how many were saved.
-
-        Each load is staged apart and lands in folders of its own, so the leftovers of a killed job can
-        never be committed along with a later one.
-        """
+        """Add rows, creating the table if need be, and return how many were saved."""
         saved = Observation()
-        load = conform(rows, self.schema).withColumn("load", F.lit(str(uuid.uuid4())))
-        partition_by = [self.partition, "load"] if self.partition else ["load"]
-        replace_partitions(load.observe(saved, F.count("*").alias("rows")), self.path, partition_by)
+        writer = conform(rows, self.schema).observe(saved, F.count("*").alias("rows")).write.mode("append")
+        # Each load is staged under a number of its own, so what a killed job left is never committed with a later one.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.partitionBy([self.partition] if self.partition else []).parquet(self.path)
         return saved.get["rows"]
+
+    def compact(self, *finished: object) -> None:
+        """Rewrite the partitions of the given values, or else all, each into a few files. No row changes."""
+        if not self.partition:
+            raise ValueError("only a partitioned table can be compacted")
+        for name in self._partition_names({*map(str, finished)} if finished else None):
+            compact_partition(self.spark, self.path, name)
+
+    def _partition_names(self, values: set[str | None] | None) -> list[str]:
+        names = child_names(self.spark, self.path, f"{self.partition}=*")
+        return [name for name in names if values is None or _partition_value(name) in values]
+
+    def _partitions_of(self, rows: DataFrame) -> DataFrame:
+        touched = rows.select(F.nullif(F.col(self.partition).cast("string"), F.lit(""))).distinct().collect()
+        folders = [f"{self.path}/{name}" for name in self._partition_names({value for (value,) in touched})]
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)

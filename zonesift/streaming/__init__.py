@@ -4,6 +4,6 @@ Each job takes all files that have landed since its last run, keeps its checkpoi
 its own, and returns its result so far. Late rows count, and arrival order, batch boundaries, repeated
 deliveries and restarts do not change a result.
 
-So that any late row can count, jobs keep what they have seen in tables, by day or by hash bucket. A batch reads
-only the parts that it touches.
+So that any late row can count, jobs keep what they have seen: by key in Spark's state store, or by day in tables. A
+batch reads only the keys and days that it touches, so its cost does not grow with the history.
 """

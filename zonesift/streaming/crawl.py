@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesift.operators import visits
-from zonesift.operators.joins import join_hot_keys
-from zonesift.schemas import DOMAIN_FEED, HTTP_RESPONSES, extended, schema_of
-from zonesift.sources.history import History, day_number, widened
-from zonesift.sources.keyed_table import KeyedTable
-from zonesift.sources.scratch import materialize
+from zonesift.operators.screen import matching_rows
+from zonesift.schemas import DOMAIN_FEED, HTTP_RESPONSES, schema_of
+from zonesift.sources.history import History, widened
+from zonesift.sources.upserts import UpsertTable
 from zonesift.streaming.runtime import read_landed, run_available
 
 _FETCH_OUTCOMES = schema_of("fetch_id domain fetched_at error_kind")
@@ -17,22 +16,13 @@ _FETCH_OUTCOMES = schema_of("fetch_id domain fetched_at error_kind")
 def track_crawl_sessions(spark: SparkSession, landing: str, folder: str) -> DataFrame:
     """Keep each domain's retry sessions, runs of fetches at most 30 minutes apart, and how each ended.
 
-    A late fetch can extend a stored session at either end or bridge two, so the fetches that no earlier batch
-    had are merged with the stored sessions of their domains and replace them.
+    A late fetch can extend a session at either end or bridge two. So what is stored are the fetches of each domain and
+    half hour, tallied in the stream's state, which only ever grow. They are joined into sessions when they are read.
     """
-    table = KeyedTable(spark, f"{folder}/sessions", visits.SESSIONS, ["domain", "first_at"])
-    seen = History(spark, f"{folder}/fetches", extended(_FETCH_OUTCOMES, "batch:long"), day_number("fetched_at"))
-
-    def extend_sessions(batch: DataFrame, batch_id: int) -> None:
-        if days := seen.add(batch.withColumn("batch", F.lit(batch_id))):
-            sightings = seen.read(days).groupBy(*_FETCH_OUTCOMES.names).agg(F.min("batch").alias("first_batch"))
-            arrived = materialize(sightings.where(F.col("first_batch") == batch_id), "fetches")
-            in_reach = table.read_for(arrived.select("domain")).where(day_number("last_at") >= min(days) - 1)
-            merged = visits.merge_sessions(in_reach.unionByName(visits.as_sessions(arrived)))
-            table.upsert(merged, replacing=in_reach, batch_id=batch_id)
-
-    run_available(read_landed(spark, landing, _FETCH_OUTCOMES).where("domain IS NOT NULL"), folder, extend_sessions)
-    return table.read().drop("last_fetch_id")
+    table = UpsertTable(spark, f"{folder}/slots", visits.SESSION_SLOTS, ["domain", "slot"])
+    fetches = read_landed(spark, landing, _FETCH_OUTCOMES).where("domain IS NOT NULL").dropDuplicates()
+    run_available(visits.session_slots(fetches), folder, lambda slots, _batch_id: table.upsert(slots))
+    return visits.join_slots(table.read())
 
 
 def track_feed_to_fetch(spark: SparkSession, feed_landing: str, fetch_landing: str, folder: str) -> DataFrame:
@@ -43,15 +33,14 @@ def track_feed_to_fetch(spark: SparkSession, feed_landing: str, fetch_landing: s
     """
     feed, fetches = read_landed(spark, feed_landing, DOMAIN_FEED), read_landed(spark, fetch_landing, HTTP_RESPONSES)
     events, reach = visits.crawl_events(feed, fetches), visits.CRAWL_DEADLINE.days
-    table = KeyedTable(spark, f"{folder}/matches", visits.CRAWLED_ROWS, ["domain", "row_id"])
-    kept = History(spark, f"{folder}/events", events.schema, day_number("at"))
+    table = UpsertTable(spark, f"{folder}/matches", visits.CRAWLED_ROWS, ["domain", "row_id"])
+    kept = History(spark, f"{folder}/events", events.schema, "at")
 
     def update_matches(batch: DataFrame, _batch_id: int) -> None:
         if days := kept.add(batch):
-            may_change = F.isnull("row_id") | kept.part.isin(widened(days, reach, 0))
+            may_change = F.isnull("row_id") | kept.period.isin(widened(days, reach, 0))
             near = kept.read(widened(days, reach, reach)).where(may_change)
-            domains = materialize(batch.select("domain").distinct(), "domains")
-            table.upsert(visits.match_fetches(join_hot_keys(near, domains, "domain", how="left_semi")))
+            table.upsert(visits.match_fetches(matching_rows(near, batch.select("domain"))))
 
     run_available(events, folder, update_matches)
     return table.read()

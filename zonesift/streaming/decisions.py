@@ -3,12 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonesift.operators.dedup import PROFILE_RECENCY
 from zonesift.operators.enrichment import enrich_current
 from zonesift.operators.lookups import Lookups
 from zonesift.schemas import DOMAIN_TABLE, PROFILE, extended
-from zonesift.sources.keyed_table import KeyedTable
+from zonesift.sources.upserts import UpsertTable
 from zonesift.streaming.runtime import read_landed, run_available
 
 ARRIVING_PROFILES = extended(PROFILE, "profile_id")
@@ -16,11 +17,14 @@ DECISIONS = extended(DOMAIN_TABLE, "profile_id")
 
 
 def keep_current_decisions(spark: SparkSession, landing: str, lookups: Lookups, folder: str, as_of: date) -> DataFrame:
-    """Enrich each landed profile that is newer than its domain's stored one, and upsert it. Returns the table."""
-    table = KeyedTable(spark, f"{folder}/decisions", DECISIONS, ["domain"])
-
-    def upsert_newer(profiles: DataFrame, _batch_id: int) -> None:
-        table.upsert(enrich_current(table.newer(profiles, PROFILE_RECENCY), lookups, as_of))
-
-    run_available(read_landed(spark, landing, ARRIVING_PROFILES), folder, upsert_newer)
+    """Keep each domain's decision in step with the latest of its landed profiles. Returns the table.
+
+    The stream's state holds every domain's current profile, so a batch enriches and upserts only the domains that it
+    brings, and never reads the table.
+    """
+    table = UpsertTable(spark, f"{folder}/decisions", DECISIONS, ["domain"])
+    profiles = read_landed(spark, landing, ARRIVING_PROFILES)
+    latest = F.max(F.struct(*PROFILE_RECENCY, *profiles.drop("domain", *PROFILE_RECENCY).columns))
+    current = profiles.groupBy("domain").agg(latest.alias("latest")).select("domain", "latest.*")
+    run_available(current, folder, lambda rows, _batch_id: table.upsert(enrich_current(rows, lookups, as_of)))
     return table.read()

@@ -2,14 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from zonesift.operators.answers import QUESTION, record_changes, record_rows
-from zonesift.operators.joins import join_hot_keys
+from zonesift.functions.times import day_of
+from zonesift.operators import record_history
+from zonesift.operators.answers import QUESTION, record_rows
+from zonesift.operators.record_history import DAY_EDGES, RECORD_CHANGES
+from zonesift.operators.screen import matching_rows
 from zonesift.schemas import DNS_ANSWERS, schema_of
-from zonesift.sources.history import History, day_number
-from zonesift.sources.keyed_table import KeyedTable
+from zonesift.sources.files import exists
+from zonesift.sources.history import History
 from zonesift.sources.scratch import materialize
-from zonesift.streaming.runtime import read_landed, run_available
+from zonesift.sources.upserts import UpsertTable
+from zonesift.streaming.runtime import land, read_landed, run_available
 
 _OUTCOMES = {
     "lookups": "true",
@@ -18,9 +23,9 @@ _OUTCOMES = {
     "failed": "status NOT IN ('ok', 'noanswer', 'nxdomain')",
 }
 HOURLY_HEALTH = schema_of("window_start:timestamp qtype lookups:long answered:long negative:long failed:long")
-RECORD_CHANGES = schema_of("lookup_id qname qtype asked_at old_value new_value")
 _LOOKUP_OUTCOMES = schema_of("lookup_id qtype status asked_at")
 _RECORDS = schema_of("lookup_id qname qtype asked_at rdata")
+_CHANGES_BY_QUESTION = schema_of("qname qtype").add("changes", ArrayType(RECORD_CHANGES))
 
 WATCHED_TYPES = ("A", "NS", "MX")
 
@@ -28,36 +33,45 @@ WATCHED_TYPES = ("A", "NS", "MX")
 def watch_failures(spark: SparkSession, landing: str, folder: str) -> DataFrame:
     """Count lookups by outcome for each hour and record type. A lookup counts once however many rows it has.
 
-    The lookups are kept by day, and each batch counts the days that it touches anew.
+    The lookups are kept, and each batch counts the hours that it touches anew.
     """
-    health = KeyedTable(spark, f"{folder}/health", HOURLY_HEALTH, ["window_start", "qtype"])
-    seen = History(spark, f"{folder}/lookups", _LOOKUP_OUTCOMES, day_number("asked_at"))
+    # The table has a few rows an hour, however large the log is.
+    health = UpsertTable(spark, f"{folder}/health", HOURLY_HEALTH, ["window_start", "qtype"], buckets=1)
+    seen = History(spark, f"{folder}/lookups", _LOOKUP_OUTCOMES, "asked_at", hourly=True)
 
     def recount(batch: DataFrame, _batch_id: int) -> None:
-        if days := seen.add(batch):
-            hours = seen.read(days).distinct().groupBy(F.window("asked_at", "1 hour"), "qtype")
+        if hours := seen.add(batch):
+            windows = seen.read(hours).distinct().groupBy(F.window("asked_at", "1 hour"), "qtype")
             counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _OUTCOMES.items())
-            health.upsert(hours.agg(*counts).withColumn("window_start", F.col("window.start")))
+            health.upsert(windows.agg(*counts).withColumn("window_start", F.col("window.start")))
 
     run_available(read_landed(spark, landing, _LOOKUP_OUTCOMES), folder, recount)
     return health.read().withColumn("failure_rate", F.expr("failed / lookups"))
 
 
 def track_record_changes(spark: SparkSession, landing: str, folder: str) -> DataFrame:
-    """Keep a table of the changes in each name's addresses, name servers and mail hosts. Returns it.
+    """Keep tables of the changes in each name's addresses, name servers and mail hosts. Returns all changes.
 
-    A late row can add a change, alter one or take one back. So the records are kept, and each batch derives
-    the changes of the questions that it touches anew.
+    A late row can add a change, alter one or take one back. So the records are kept by day, and a batch compares the
+    lookups of the questions and days that it touches anew. Each such day's first and last lookup go on to a second
+    stream, whose state holds them for every question and gives the changes from one day to the next. No batch reads
+    the records of a day that it does not touch.
     """
-    changes = KeyedTable(spark, f"{folder}/changes", RECORD_CHANGES, [*QUESTION, "lookup_id"])
-    kept = History(spark, f"{folder}/records", _RECORDS, changes.bucket())
+    kept, edges = History(spark, f"{folder}/records", _RECORDS, "asked_at"), f"{folder}/edges"
+    within_days = UpsertTable(spark, f"{folder}/within_days", RECORD_CHANGES, [*QUESTION, "lookup_id"])
+    across_days = UpsertTable(spark, f"{folder}/across_days", _CHANGES_BY_QUESTION, QUESTION)
 
-    def update_changes(batch: DataFrame, _batch_id: int) -> None:
-        if buckets := kept.add(batch):
-            touched = materialize(batch.select(*QUESTION).distinct(), "questions")
-            history = join_hot_keys(kept.read(buckets), touched, *QUESTION, how="left_semi")
-            changes.upsert(record_changes(history), replacing=changes.read_for(touched))
+    def compare_within_days(batch: DataFrame, batch_id: int) -> None:
+        if days := kept.add(batch):
+            day = day_of("asked_at").alias("day")
+            records = matching_rows(kept.read(days).select("*", day), batch.select(*QUESTION, day))
+            lookups = materialize(record_history.compare_within_days(records), "lookups")
+            within_days.upsert(lookups.where("old_value IS NOT NULL"))
+            land(record_history.day_edges(lookups, version=batch_id), edges, "edges")
 
     records = record_rows(read_landed(spark, landing, DNS_ANSWERS), *WATCHED_TYPES)
-    run_available(records.select(*_RECORDS.names), folder, update_changes)
-    return changes.read()
+    run_available(records.select(*_RECORDS.names), folder, compare_within_days)
+    if exists(spark, edges):
+        compared = record_history.compare_across_days(read_landed(spark, edges, DAY_EDGES))
+        run_available(compared, across_days.path, lambda questions, _batch_id: across_days.upsert(questions))
+    return within_days.read().where("old_value != new_value").union(across_days.read().select(F.inline("changes")))

@@ -20,9 +20,9 @@ from zonesift.plans.scan import DOMAINS_PER_BATCH, DOMAINS_PER_SECOND, scan_doma
 from zonesift.schemas import DAILY_PROFILE, DOMAIN_FEED, conform, schema_of
 from zonesift.sources.feed_files import DAY_FOLDER, read_text_lines
 from zonesift.sources.history import History, day_number, widened
-from zonesift.sources.keyed_table import KeyedTable
 from zonesift.sources.parquet import AppendOnlyTable, read_if_stored, replace_partitions
 from zonesift.sources.scratch import materialize
+from zonesift.sources.upserts import UpsertTable
 from zonesift.streaming.runtime import land, landed_files, read_landed, run_available
 
 DATED_PROFILES = StructType([*schema_of("row_id feed_date"), *DAILY_PROFILE])
@@ -108,7 +108,7 @@ def register_first_seen(
 
     A domain is no younger than its first drop, so that day stands in for a later or unknown creation date.
     """
-    register = KeyedTable(spark, f"{folder}/register", REGISTER, ["domain"])
+    register = UpsertTable(spark, f"{folder}/register", REGISTER, ["domain"])
 
     def update_register(listed: DataFrame, _batch_id: int) -> None:
         spans = join_create_date(listed, create_dates).selectExpr(
@@ -129,7 +129,7 @@ def alert_on_threats(
     spark: SparkSession, landing: str, domain_lists: DataFrame, suffixes: SuffixRules, folder: str
 ) -> DataFrame:
     """Append one alert per feed row and threat list that names the row's domain or hosts under it."""
-    alerts = AppendOnlyTable(spark, f"{folder}/alerts", ALERTS, [*_FEED_ROW_KEY, "list_name"])
+    alerts = AppendOnlyTable(spark, f"{folder}/alerts", ALERTS, [*_FEED_ROW_KEY, "list_name"], "feed_date")
     hosts = named_rows(domain_lists.where(F.col("list_name").isin(*THREAT_LISTS)))
     hosts = suffixes.split(hosts.selectExpr("list_name", "domain AS host").distinct(), "host", domain="domain")
     listed = hosts.where("domain != ''").groupBy("list_name", "domain").agg(
@@ -152,23 +152,24 @@ def detect_name_server_bursts(
     A burst is a window with at least ``min_domains``, and ``min_growth`` times as many as the three days
     before it. It is judged from the stored counts, since a late row can start one or take one back.
     """
-    counts = KeyedTable(spark, f"{folder}/counts", SERVER_COUNTS, ["name_server", "window_start"])
     served = named_rows(read_landed(spark, landing, DOMAIN_FEED)).select(
         F.explode(name_servers("ns")).alias("name_server"), "domain", "feed_date"
     )
-    seen, reach = History(spark, f"{folder}/served", served.schema, day_number("feed_date")), BURST_WINDOW_DAYS - 1
+    seen, reach = History(spark, f"{folder}/served", served.schema, "feed_date"), BURST_WINDOW_DAYS - 1
 
     def recount(batch: DataFrame, _batch_id: int) -> None:
         if days := seen.add(batch):
             starts = F.explode(F.array(*(F.date_sub("feed_date", back) for back in range(BURST_WINDOW_DAYS))))
             windowed = seen.read(widened(days, reach, reach)).withColumn("window_start", starts)
             touched = windowed.where(day_number("window_start").isin(widened(days, reach, 0)))
-            counts.upsert(touched.groupBy(*counts.keys).agg(F.count_distinct("domain").alias("domains")))
+            counts = touched.groupBy("name_server", "window_start").agg(F.count_distinct("domain").alias("domains"))
+            replace_partitions(counts.hint("rebalance", "window_start"), f"{folder}/counts", ["window_start"])
 
     run_available(served, folder, recount)
 
     by_day = Window.partitionBy("name_server").orderBy(F.unix_date("window_start"))
     before = F.sum("domains").over(by_day.rangeBetween(-BURST_WINDOW_DAYS, -BURST_WINDOW_DAYS))
-    compared = counts.read().withColumn("previous_domains", F.coalesce(before, F.lit(0)))
+    stored = read_if_stored(spark, f"{folder}/counts", SERVER_COUNTS)
+    compared = stored.withColumn("previous_domains", F.coalesce(before, F.lit(0)))
     needed = F.greatest(F.lit(min_domains), min_growth * F.col("previous_domains"))
     return compared.where(F.col("domains") >= needed)

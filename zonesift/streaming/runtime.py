@@ -13,11 +13,13 @@ from zonesift.sources.scratch import scratch_scope
 
 BATCH_BYTES = 64 << 30
 
-# State can far outgrow the heap, so it is kept on disk. Not counting its rows saves a read for every write.
+# State can far outgrow the heap, so it is kept on disk, and a batch saves only what it changed. Not counting the rows
+# saves a read for every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
