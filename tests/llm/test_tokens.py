@@ -40,6 +40,11 @@ def test_any_texts_split_and_merge_as_in_the_library(vocabulary, tokenizer, text
     assert found == [library_ids(tokenizer, text) for text in texts]
 
 
+def test_a_special_string_counts_only_within_one_text():
+    split = pre_tokenizer(["aba"]).split(pa.array(["xab", "aba a", "", "b", "a", "abaaba"]))
+    assert split.to_pylist() == [["xab"], ["aba", " a"], [], ["b"], ["a"], ["aba", "aba"]]
+
+
 def test_characters_of_every_script_are_classed_as_in_the_library(tokenizer):
     points = [*range(0x3100), *random.Random(1).sample([*range(0x3100, 0xD800), *range(0xE000, 0x34000)], 20_000)]
     text = "".join(f"a{character}1{character}." for character in map(chr, points))

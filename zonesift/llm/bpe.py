@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonesift.llm.arrays import as_lists, lengths_of, offsets_of, portions
+from zonesift.llm.arrays import as_lists, flat_bytes, lengths_of, offsets_of, portions
 from zonesift.llm.pre_tokens import PreTokenizer, pre_tokenizer
 from zonesift.llm.text import text_or_empty
 from zonesift.llm.vocabulary import Vocabulary
@@ -43,9 +43,8 @@ class _PairIndex:
 
     def __init__(self, pre_tokens: pa.Array, vocabulary: Vocabulary):
         self.vocabulary, self.nothing = vocabulary, len(vocabulary.tokens)
-        self.offsets = offsets_of(lengths_of(pre_tokens))
+        data, self.offsets = flat_bytes(pre_tokens)
         end = self.offsets[-1]
-        data = np.frombuffer("".join(pre_tokens.to_pylist()).encode(), np.uint8)
         self.symbols = np.append(vocabulary.byte_ids[data], np.int32(self.nothing))
         for text, special_id in vocabulary.special_ids.items():
             for number in np.flatnonzero(pc.equal(pre_tokens, text)):
@@ -62,7 +61,8 @@ class _PairIndex:
     def _add_pairs_at(self, positions: np.ndarray) -> None:
         """A pair comes about only when the later of its tokens is made, so each list is filled in one go."""
         ranks = self.vocabulary.ranks(self.symbols[positions], self.symbols[self.following[positions]])
-        order = ranks.argsort()
+        # Narrow integers are sorted by their digits, and positions that stay in order are quick to visit.
+        order = ranks.astype(np.min_scalar_type(len(self.vocabulary.merges))).argsort(kind="stable")
         ranks, positions = ranks[order], positions[order]
         changes = ((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()
         for start, end in pairwise([0, *changes, len(ranks)]):
@@ -119,7 +119,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", ids
     """Add the array ``ids`` of each whole text, as the ``tokenizers`` library gives it without added tokens.
 
     The string of a special token becomes that token. A null or empty text has no ids. Rows do not affect each
-    other, so repeated rows stay repeated and an empty table stays empty.
+    other, so repeated rows stay repeated and an empty table stays empty. A column that has the name of the new one is
+    replaced, and all others stay.
     """
     splitter = pre_tokenizer(vocabulary.special_ids)
 

@@ -12,12 +12,13 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Regex, normalizers
 
-from zonesift.llm.arrays import as_lists, gathered, offsets_of, portions
+from zonesift.llm.arrays import as_lists, cut_bytes, flat_bytes, gathered, portions
 
 # How many bytes of text to split at once. It takes about twenty times as much memory.
 _SPLIT_BYTES = 1 << 20
@@ -67,24 +68,28 @@ class PreTokenizer:
             starts[found + 1 + len(ending)] = True
         return starts
 
+    def _special_spans(self, joined: str, text_starts: np.ndarray) -> list[tuple[int, int]]:
+        """Where the special strings stand. One search of all texts tells which few to search by themselves."""
+        found = (text_starts.searchsorted(match.span(), side="right") for match in self.special.finditer(joined))
+        suspects = {bounds for first, last in found for bounds in pairwise(text_starts[first - 1 : last + 1])}
+        return [match.span() for bounds in suspects for match in self.special.finditer(joined, *bounds)]
+
     def split(self, texts: pa.Array) -> pa.ListArray:
         """The pre-tokens of each text, which must not be null. Joined, they give the text."""
-        strings = texts.to_pylist()
-        parts = [(part, number % 2) for text in strings for number, part in enumerate(self.special.split(text))]
-        part_starts = offsets_of([len(part) for part, _ in parts])
+        data, offsets = flat_bytes(texts)
         # One more character gives the last text an end like any other.
-        joined = "".join([*strings, "\0"])
+        data = np.append(data, np.uint8(0))
+        joined, first_bytes = str(data, "utf-8"), np.flatnonzero(data & 0xC0 != 0x80)
+        text_starts = first_bytes.searchsorted(offsets)
+        specials = self._special_spans(joined, text_starts)
         border = np.zeros(len(joined), bool)
-        border[part_starts] = True
+        border[text_starts] = border[[place for span in specials for place in span]] = True
 
         starts = self._starts(_code_points(joined), border)
-        for special in np.flatnonzero([is_special for _, is_special in parts]):
-            starts[part_starts[special] + 1 : part_starts[special + 1]] = False
-
-        data, cuts = joined.encode(), np.flatnonzero(starts)
-        first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
-        flat = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(first_bytes[cuts]), pa.py_buffer(data))
-        return as_lists(cuts.searchsorted(offsets_of([*map(len, strings)])), flat)
+        for start, end in specials:
+            starts[start + 1 : end] = False
+        cuts = np.flatnonzero(starts)
+        return as_lists(cuts.searchsorted(text_starts), cut_bytes(data, first_bytes[cuts], pa.large_string()))
 
     def loads(self, batches: Iterable[pa.Array], pre_tokens: int) -> Iterator[pa.ListArray]:
         """All texts of the batches, split and in order, in loads of about that many pre-tokens."""
