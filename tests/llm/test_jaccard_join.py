@@ -71,14 +71,30 @@ def test_no_link_depends_on_the_leaders(spark, monkeypatch):
     assert_same_rows(jaccard_classes(documents_of(spark, rows), tile_size=5), plain_classes(rows))
 
 
-def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
-    compared, verify = [], jaccard_join._verified
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each step verifies."""
+    counts, verify = [], jaccard_join._verified
 
     def counting(pairs, *rest):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return verify(pairs, *rest)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return counts
+
+
+@pytest.mark.parametrize("copies", [200, 2000])
+def test_a_group_whose_first_leaders_lie_just_short_of_the_threshold_is_not_paired_up(spark, compared, copies):
+    one, ending = [f"w{number}" for number in range(400)], [f"v{number}" for number in range(48)]
+    originals = [one] * copies + [one[:-48] + ending] * copies
+    texts = [" ".join([*words, f"own{number}"]) for number, words in enumerate(originals)]
+    classes = jaccard_classes(documents_of(spark, numbered(texts)))
+    assert rows_of(classes, "doc_id", "component_id") == [(n, n // copies * copies) for n in range(2 * copies)]
+    assert len(compared) > 1 and sum(compared) < 3 * len(texts)
+
+
+def test_a_large_group_of_near_copies_costs_few_comparisons(spark, compared):
     words, passage = plain_words(prose(0, 150)), prose(1, 60)
     edited = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(1500)]
     quoting = [f"{passage} {prose(seed, 60)}" for seed in range(2, 502)]

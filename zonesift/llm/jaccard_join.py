@@ -1,13 +1,15 @@
 """Classes of near-duplicate documents, by an exact Jaccard self-join on parity sketches.
 
 Two linked sets differ in few shingles, so their sketches differ in few cells. A sketch has more cells than that,
-and by the pigeonhole principle the two agree in one: joining on cells loses no link. The join runs in three steps,
+and by the pigeonhole principle the two agree in one: joining on cells loses no link. The join runs in four steps,
 none of which lists the pairs of a group of copies.
 
 1. Count the cells of all documents. One that has too many to itself links with nothing, and is done.
 2. Collapse equal sets among the rest, and verify each against the leaders of a few of its cells. That connects
    almost every group at a linear cost.
-3. Take the cells that still span several classes, and compare their members across classes only, in tiles.
+3. Take the cells that still span several classes. Where they are many, draw new leaders at random, for as long as that
+   spares more comparisons than it makes. A large group that the first leaders missed fills its cells, so it is drawn.
+4. Compare the members of those cells across classes only, in tiles.
 """
 
 from collections.abc import Iterator
@@ -25,10 +27,12 @@ from zonesift.llm.parity_sketches import BIT_SKETCH_WORDS, Sketcher, bit_sketch
 from zonesift.llm.rows import every_lane, lane_count, one_row_per_key, own_lane, short_lived_shuffles, unnest_row
 from zonesift.llm.text import text_or_empty
 from zonesift.operators.joins import join_hot_keys
-from zonesift.sources.scratch import materialize, materialize_and_count
+from zonesift.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
 _PORTION = 2 << 20
 _PROBED_CELLS = 8
+# A cell of so few components is cheap to compare in full; and drawing ends when so many draws in a row have not paid.
+_FEW_COMPONENTS, _DRAWS_IN_VAIN = 16, 2
 
 _HASHES = pa.list_(pa.int64())
 _MEASURES = pa.struct({"size": pa.int64(), "fingerprint": pa.binary(), "shingles": _HASHES})
@@ -128,13 +132,52 @@ def _contested_cells(sets: DataFrame) -> DataFrame:
     return ranked.where("commonness > spare").select("key", "node", "component")
 
 
+def _still_open(cells: DataFrame) -> tuple[DataFrame, int]:
+    """The cells that span several ``components``, each with its ``largest``; and the most that any of them spans."""
+    sizes = cells.groupBy("key", "component").count().groupBy("key")
+    largest = F.max(F.struct("count", "component"))["component"]
+    mixed = sizes.agg(largest.alias("largest"), F.count("*").alias("components")).where("components > 1")
+    members = join_hot_keys(cells.select("key", "node", "component"), mixed, "key", how="inner")
+    return materialize_and_measure(members, "cells", F.expr("nvl(max(components), 0)"))
+
+
+def _drawn_pairs(cells: DataFrame, draw: int) -> DataFrame:
+    """In each crowded cell, pair one set of every component with one set of a component that is drawn to lead."""
+
+    def first_by_lot(value: Column, identity: str) -> Column:
+        return F.min_by(value, F.xxhash64(identity, F.lit(draw)))
+
+    crowded = cells.where(F.col("components") > _FEW_COMPONENTS).groupBy("key", "component")
+    delegates = crowded.agg(first_by_lot(F.col("node"), "node").alias("node"))
+    leaders = delegates.groupBy("key").agg(first_by_lot(F.struct("node", "component"), "component").alias("leader"))
+    led = join_hot_keys(delegates, leaders, "key", how="inner").where("component != leader.component")
+    components = "struct(component AS src, leader.component AS dst) AS components"
+    return led.selectExpr("node AS src", "leader.node AS dst", components).distinct()
+
+
+def _follow_drawn_leaders(classes: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame | None]:
+    """Each set's ``fingerprint`` and ``component`` after the draws, and the cells that are still open, if any are."""
+    cells, crowd = _still_open(materialize(_contested_cells(classes), "contested"))
+    classes, draws, in_vain = classes.select("fingerprint", "component"), 0, 0
+    while crowd > _FEW_COMPONENTS and in_vain < _DRAWS_IN_VAIN:
+        pairs, compared = materialize_and_count(_drawn_pairs(cells, draws), "pairs")
+        links = materialize(_verified(pairs, sets, percent).select("components.*").distinct(), "links")
+        spared = links.groupBy("dst").count().selectExpr("nvl(sum(double(count) * count), 0) / 2").first()[0]
+        draws, in_vain = draws + 1, 0 if spared > compared else in_vain + 1
+        if spared:
+            least = least_reachable(links)
+            classes = materialize(_merged(classes, least), "classes")
+            cells, crowd = _still_open(_merged(cells, least))
+    return classes, cells if crowd else None
+
+
 def _contenders(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The sets in the contested cells. One is ``remote`` if its component alone has too many of its shingles.
+    """The sets in the open cells. One is ``remote`` if its component alone has too many of its shingles.
 
     Such shingles are part of the difference to any other contender. A remote set has more than its half of what a
     link allows, so two of them cannot link, as with texts that add different words to one long passage.
     """
-    involved = materialize(sets.drop("bands").join(cells.select("node"), "node", "left_semi"), "involved")
+    involved = materialize(sets.drop("bands").join(cells.select("node", "component").distinct(), "node"), "involved")
     shingles = involved.select("node", "component", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
     shared = join_hot_keys(shingles, spread, "shingle", how="left_semi").groupBy("node").count()
@@ -162,11 +205,8 @@ def _pairs_across_components(cells: DataFrame, sets: DataFrame, percent: int, ti
 
     Remote sets never meet each other, and nor do the members of a cell's largest component.
     """
-    sizes = cells.groupBy("key", "component").count().groupBy("key")
-    mixed = sizes.agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
-    open_cells = join_hot_keys(cells, mixed.where("components > 1"), "key", how="inner")
-    member = "struct(node, component, size, bits, component = largest.component AS in_largest) AS member"
-    members = open_cells.join(_contenders(cells, sets, percent), "node").selectExpr("key", "remote", member)
+    member = "struct(node, component, size, bits, component = largest AS in_largest) AS member"
+    members = cells.join(_contenders(cells, sets, percent), "node").selectExpr("key", "remote", member)
     members = materialize(members, "members")
 
     grouped = ("struct(key, remote) AS group", "member")
@@ -179,9 +219,9 @@ def _pairs_across_components(cells: DataFrame, sets: DataFrame, percent: int, ti
     )
 
 
-def _merged(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Give the sets of components that the links connect the least ``component`` among them."""
-    joined = join_hot_keys(sets, least_reachable(links).toDF("component", "least"), "component")
+def _merged(rows: DataFrame, least: DataFrame) -> DataFrame:
+    """Replace each row's ``component`` by the least one that it was found to reach."""
+    joined = join_hot_keys(rows, least.toDF("component", "least"), "component")
     return joined.withColumn("component", F.coalesce("least", "component")).drop("least")
 
 
@@ -194,7 +234,7 @@ def jaccard_classes(documents: DataFrame, width: int = 5, percent: int = 80, til
 
     A null, empty or blank text has no shingles and links with nothing. Nor does a row without an id, whose
     component is null. Repeated rows are all returned, and an empty table gives no rows. If an id stands for
-    several texts, the links of any of them are links of that id.
+    several texts, the links of any of them are links of that id. Other columns are not read, whatever their names.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the percentage must lie between 1 and 100")
@@ -203,11 +243,11 @@ def jaccard_classes(documents: DataFrame, width: int = 5, percent: int = 80, til
     with short_lived_shuffles(documents.sparkSession):
         measured = materialize(_measure(_with_unshared_cells(texts, sketcher), sketcher), "measured")
         sets = materialize(_distinct_sets(measured, sketcher), "sets")
-        classes = _merged(sets.withColumn("component", F.col("node")), _verified(_leader_pairs(sets), sets, percent))
-        cells, contested = materialize_and_count(_contested_cells(classes), "cells")
-        if contested:
-            pairs = _pairs_across_components(cells, classes, percent, tile_size)
-            classes = _merged(classes, _verified(pairs, sets, percent).select("components.*"))
+        led = least_reachable(_verified(_leader_pairs(sets), sets, percent))
+        classes, cells = _follow_drawn_leaders(_merged(sets.withColumn("component", F.col("node")), led), sets, percent)
+        if cells is not None:
+            pairs = _pairs_across_components(cells, sets, percent, tile_size)
+            classes = _merged(classes, least_reachable(_verified(pairs, sets, percent).select("components.*")))
 
     alone = measured.where("fingerprint IS NULL").select("doc_id", "size", "doc_id")
     linked = join_hot_keys(measured, classes.select("fingerprint", "component"), "fingerprint", how="inner")
