@@ -1,13 +1,14 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import least_linked, table, with_clashes
 from tests.support import assert_same_rows, data_folder, failing_once, rows_of, table_rows
-from zonesift.llm.embedding_dedup import _true_links, embedding_classes
+from zonesift.llm.embedding_dedup import LowRecallError, _true_links, _united_graph, embedding_classes
 from zonesift.llm.queries import embedding_duplicates
 from zonesift.llm.vector_graph import ShardGraph, pruned_edges
-from zonesift.llm.vector_shards import overlapping_shards
+from zonesift.llm.vector_shards import _parts, _plan_cut, overlapping_shards
 
 COLUMNS = "vec_id long, embedding array<double>, label int"
 RESULT = ("vec_id", "n_links", "component_id", "kept")
@@ -89,10 +90,38 @@ def test_isolated_pairs_in_a_cluster_that_cannot_be_divided_match_brute_force(sp
     assert rows_of(classes, *RESULT) == plain_classes(vectors, labels)
 
 
-def test_a_poor_audit_is_reported(spark):
+def test_a_dense_cloud_is_cut_by_geometry_and_every_slab_has_a_graph(spark):
+    vectors = uneven_cluster(np.random.default_rng(4), 800, 50)
+    rows = [("s", number, 1, vector) for number, vector in enumerate(vectors.tolist())]
+    points = table(spark, "space string, node long, copies long, vector array<double>", rows)
+    graph = _united_graph(overlapping_shards(points, 256, 2), 0.98).where("region != shard").collect()
+    slabs = {shard: {row.node for row in graph if row.shard == shard} for shard in {row.shard for row in graph}}
+    assert len(slabs) > 1
+    assert all(slabs[row.shard] & {*row.neighbours} for row in graph)
+
+
+def test_slabs_lie_one_after_the_other_across_the_widest_direction():
+    vectors = arc(400, 1e-4) + 1e-4 * np.random.default_rng(7).normal(size=(400, 32))
+    settings = {"shard": ["s"] * 400, "wanted": [4] * 400, "dense": [True] * 400}
+    members = pa.table({"node": range(400), "draw": range(400), "vector": vectors.tolist()} | settings)
+    parts = _parts(members, _plan_cut(members).append_column("dense", [[True]]))
+    own = np.array([slabs[0] for slabs in parts])
+    assert np.bincount(own).tolist() == [100] * 4
+    assert abs(np.corrcoef(own, np.arange(400) // 100)[0, 1]) > 0.98
+    assert sorted(map(len, parts))[-3:] == [1, 4, 4]
+
+
+def test_the_search_can_run_without_the_audit(spark, monkeypatch):
+    monkeypatch.delattr("zonesift.llm.embedding_dedup._true_links")
+    vectors, labels = arc(20, 0.15), np.zeros(20, int)
+    classes = embedding_classes(embeddings_of(spark, vectors, labels), min_recall=None)
+    assert rows_of(classes) == [(*row, None) for row in plain_classes(vectors, labels)]
+
+
+def test_a_search_that_stays_below_the_recall_gives_no_result(spark):
     random = np.random.default_rng(3)
     vectors = np.vstack([cloud(random, 2, 0.6) for _ in range(100)])
-    with pytest.warns(UserWarning, match="the audit found only"):
+    with pytest.raises(LowRecallError, match="the audit found only"):
         embedding_classes(embeddings_of(spark, vectors, np.zeros(200, int)), 0.3, shard_size=100, overlaps=(1,))
 
 
@@ -113,7 +142,7 @@ def test_the_audit_grows_with_the_table(spark, monkeypatch):
     vectors = np.vstack([*(cloud(random, 2, 0.05) for _ in range(50)), random.normal(size=(500, 32))])
     nothing = table(spark, "node long, links long, leader long", [])
     monkeypatch.setattr("zonesift.llm.embedding_dedup._search", lambda *_: nothing)
-    with pytest.warns(UserWarning, match="the audit found only 0.0%"):
+    with pytest.raises(LowRecallError, match="the audit found only 0.0%"):
         embedding_classes(embeddings_of(spark, vectors, np.zeros(600, int)), overlaps=(2,), audit_size=0)
 
 

@@ -5,11 +5,10 @@ Every vector then searches that graph, one shard per step: greedily from the med
 in range. Where a vector in range has near edges in another shard, the search goes on there. A task returns counts
 and one leader per vector, so the pairs of a large group of copies are never rows.
 
-A region that clustering could not divide has no graph. Each of its vectors, and each that a search leads there, is
-compared with all of it, in tiles of one shard by one lane of visitors. That is exact, and quadratic in its size.
+A dense cloud is a region of several shards. Each of its vectors, and each that a search leads there, searches all their
+graphs, in tiles of one shard by one lane of visitors. Like the number of its links, that is quadratic in its size.
 """
 
-import warnings
 from functools import reduce
 
 import numpy as np
@@ -35,6 +34,10 @@ _AUDITED_ONE_IN = 20
 _FEW_PARTNERS = 8
 
 
+class LowRecallError(RuntimeError):
+    """Even the widest search found too few of the links that the audit knows of."""
+
+
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     """One ``vector`` per id that can link, with the ``space`` of those it is compared to and a ``digest`` of both."""
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
@@ -45,31 +48,25 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     return chosen.select("vec_id", "point.*", F.unhex(F.sha2(F.to_json("point"), 256)).alias("digest"))
 
 
-def _is_dealt(shard: pa.Table) -> bool:
-    return shard["region"][0] != shard["shard"][0]
-
-
 def _united_graph(members: DataFrame, threshold: float) -> DataFrame:
     """Add each node's ``neighbours`` from all its shards, and its ``exits``.
 
-    Those are the regions where it is at home, where it has a near one, and that were dealt out.
+    Those are the regions where it is at home, where it has a near one, and that were cut into slabs.
     """
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
-        if _is_dealt(shard):
-            neighbours, is_exit = pa.array([[]] * len(shard), pa.list_(pa.int64())), np.ones(len(shard), bool)
-        else:
-            candidates, kept, nearest = pruned_edges(unit_vectors(shard["vector"]))
-            neighbours = as_lists(offsets_of(kept.sum(axis=1)), shard["node"].to_numpy()[candidates[kept]])
-            is_exit = shard["is_home"].to_numpy() | (nearest >= search_margin(threshold))
+        candidates, kept, nearest = pruned_edges(unit_vectors(shard["vector"]))
+        neighbours = as_lists(offsets_of(kept.sum(axis=1)), shard["node"].to_numpy()[candidates[kept]])
+        is_slab = shard["region"][0] != shard["shard"][0]
+        is_exit = shard["is_home"].to_numpy() | (nearest >= search_margin(threshold)) | is_slab
         return pa.table(dict(region=shard["region"], node=shard["node"], neighbours=neighbours, is_exit=is_exit))
 
     schema = "region string, node long, neighbours array<long>, is_exit boolean"
     lists = members.groupBy("shard").applyInArrow(build, schema)
     united = lists.groupBy("node").agg(
         F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours"),
-        F.expr("collect_list(region) FILTER (WHERE is_exit) AS exits"),
+        F.expr("collect_set(region) FILTER (WHERE is_exit) AS exits"),
     )
     return members.join(united, "node")
 
@@ -89,12 +86,11 @@ def _onward_visits(found: np.ndarray, shard: pa.Table) -> list[list[tuple[str, i
 def _in_range(visitors: pa.Table, shard: pa.Table, threshold: float) -> np.ndarray:
     """For each visitor, which vectors of a shard that is sorted by node were found in its range."""
     queries, vectors = unit_vectors(visitors["vector"]), unit_vectors(shard["vector"])
-    if _is_dealt(shard):
-        return np.vstack([queries[block] @ vectors.T >= threshold for block in blocks_of(len(queries), len(vectors))])
     targets = pc.index_in(pc.list_flatten(shard["neighbours"]), shard["node"]).fill_null(-1).to_numpy()
     sources = pc.list_parent_indices(shard["neighbours"]).to_numpy()
     graph = ShardGraph(vectors, sources[targets >= 0], targets[targets >= 0])
-    return graph.in_range(queries, shard["node"].to_numpy().searchsorted(visitors["entry"]), threshold)
+    entries = pc.index_in(visitors["entry"], shard["node"]).fill_null(int(graph.medoid))
+    return graph.in_range(queries, entries.to_numpy(), threshold)
 
 
 def _search_shard(visitors: pa.Table, shard: pa.Table, threshold: float) -> pa.Table:
@@ -181,8 +177,8 @@ def embedding_classes(
     embeddings: DataFrame,
     threshold: float = 0.98,
     shard_size: int = 2048,
-    overlaps: tuple[int, ...] = (2, 3, 4),
-    min_recall: float = 0.9,
+    overlaps: tuple[int, ...] = (2, 3, 4, 8),
+    min_recall: float | None = 0.9,
     audit_size: int = 1000,
 ) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``, ``label``) of equal label whose cosine is at least ``threshold``.
@@ -193,11 +189,14 @@ def embedding_classes(
     compared with all others. The recall is the mean share of such a vector's links that was found, or that mean over
     those with at most 8 distinct partners if it is less. It is null if they link with nothing but exact copies, which
     are never missed. While it is below ``min_recall``, the search is repeated with the next of the ``overlaps``: the
-    number of shards that a vector joins when its shard is split. After the last, a warning says so.
+    number of shards that a vector joins when its shard is split. After the last, ``LowRecallError`` is raised, so no
+    result has a lower recall. The audit is quadratic in the size of a label. Once it has shown that the settings suit a
+    kind of data, ``min_recall=None`` runs the search alone.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite value, or has no label or
     no id; without an id its component is null. Vectors of different lengths do not link. Rows that repeat an id are
-    all returned and count as one vector, the least of theirs. An empty table gives no rows.
+    all returned and count as one vector, the least of theirs. An empty table gives no rows. Other columns are not read,
+    whatever their names.
     """
     if shard_size < 16 * max(overlaps):
         raise ValueError("shards must be much larger than their overlap")
@@ -205,15 +204,17 @@ def embedding_classes(
         vectors = materialize(_usable_vectors(embeddings), "vectors")
         merged = ("min(vec_id) AS node", "count(*) AS copies", "first(vector) AS vector")
         points, count = materialize_and_count(vectors.groupBy("digest", "space").agg(*map(F.expr, merged)), "points")
-        audited = own_lane(F.lit(count + 1), "node") < max(audit_size, count / _AUDITED_ONE_IN)
-        true_links = materialize(_true_links(points, audited, threshold, 4 * shard_size), "audit")
+        audited, true_links = own_lane(F.lit(count + 1), "node") < max(audit_size, count / _AUDITED_ONE_IN), None
+        if min_recall is not None:
+            true_links = materialize(_true_links(points, audited, threshold, 4 * shard_size), "audit")
         for overlap in overlaps:
             graph = materialize(_united_graph(overlapping_shards(points, shard_size, overlap), threshold), "graph")
             findings = _search(graph, threshold, shard_size)
-            if (recall := _audited_recall(true_links, findings)) is None or recall >= min_recall:
+            recall = None if true_links is None else _audited_recall(true_links, findings)
+            if recall is None or recall >= min_recall:
                 break
         else:
-            warnings.warn(f"the audit found only {recall:.1%} of the links; use larger shards", stacklevel=2)
+            raise LowRecallError(f"the audit found only {recall:.1%} of the links; use larger shards")
         components = least_reachable(findings.selectExpr("node AS src", "leader AS dst"))
 
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))

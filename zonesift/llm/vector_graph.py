@@ -9,6 +9,8 @@ _NEAREST_CANDIDATES, _FARTHER_CANDIDATES = 8, 24
 _ALPHA = 1.2
 _BEAM = 8
 _NUMBERS_AT_ONCE = 1 << 20
+# A cosine of two gathered vectors takes about as long as so many within a product of matrices.
+_GATHERING_COST = 16
 
 
 def unit_vectors(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -80,17 +82,25 @@ class ShardGraph:
                 held[active] = np.take_along_axis(np.hstack([held[active], new]), order, 1)
         return beam
 
+    def _cosines(self, queries: np.ndarray, reached: np.ndarray) -> np.ndarray:
+        """The cosine of each query to each vector that it has reached, and minus infinity to the others."""
+        if np.count_nonzero(reached) * _GATHERING_COST > reached.size:
+            return np.where(reached, queries @ self.vectors.T, -np.inf)
+        cosines, pairs = np.full(reached.shape, -np.inf), np.argwhere(reached)
+        for block in blocks_of(len(pairs), queries.shape[1]):
+            asking, met = pairs[block].T
+            cosines[asking, met] = np.einsum("ij,ij->i", queries[asking], self.vectors[met])
+        return cosines
+
     def _expand(self, queries: np.ndarray, seeds: np.ndarray, threshold: float) -> np.ndarray:
         """Spread from the seeds along edges, both ways, for as long as the vectors met are near the query."""
         reached, seen, found = np.zeros((3, len(queries), len(self.vectors)), bool)
         np.put_along_axis(reached, seeds, True, 1)
         while reached.any():
             seen |= reached
-            frontier, pairs = np.zeros_like(reached), np.argwhere(reached)
-            for block in blocks_of(len(pairs), queries.shape[1]):
-                asking, met = pairs[block].T
-                cosines = np.einsum("ij,ij->i", queries[asking], self.vectors[met])
-                found[asking, met], frontier[asking, met] = cosines >= threshold, cosines >= search_margin(threshold)
+            cosines = self._cosines(queries, reached)
+            found |= cosines >= threshold
+            frontier = cosines >= search_margin(threshold)
             used = frontier.any(axis=0)
             reached = (frontier[:, used].astype(np.float32) @ self.adjacent[used].astype(np.float32) > 0) & ~seen
         return found

@@ -3,14 +3,16 @@
 A shard that is too large is clustered, and each of its vectors joins the several nearest centres. That repeats
 until all fit. Centres are fitted on a bounded sample of the shard; every vector is assigned.
 
-A shard that clustering hardly shrinks is dealt out by hash. Its parts say nothing about which vectors are near each
-other, so they remain one region, which has to be searched as a whole.
+A shard that clustering hardly shrinks is one dense cloud. It is cut into even slabs across its widest direction, which
+overlap in its most central vectors: those are near to all others, so they hold each slab's graph together. Slabs can be
+thinner than a link is long. So they remain one region, and a search that enters it goes through all their graphs.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonesift.llm.rows import every_lane, lane_count, own_lane
 from zonesift.llm.vector_graph import unit_vectors
@@ -24,50 +26,73 @@ _ITERATIONS = 6
 _ASSIGNED_AT_ONCE = 4096
 # New shards are planned this many times smaller than they may be, because clusters come out uneven.
 _HEADROOM = 3
+_SHARED_BY_SLABS = 2
+
+_NUMBERS = pa.list_(pa.float64())
+_CUTS = pa.schema({"shard": pa.string(), "centres": _NUMBERS, "borders": _NUMBERS, "shared": pa.list_(pa.int64())})
 
 
 def _closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return vectors @ centres.T - (centres**2).sum(axis=1) / 2
 
 
-def _fit_centres(sample: pa.Table) -> pa.Table:
-    sample = sample.sort_by([("draw", "ascending"), ("node", "ascending")])
-    vectors = unit_vectors(sample["vector"])
-    centres = vectors[: sample["wanted"][0].as_py()].copy()
+def _heights(members: pa.Table, direction: np.ndarray) -> np.ndarray:
+    """How far along a direction each member lies. A trace of its draw sets apart those that lie equally far."""
+    return unit_vectors(members["vector"]) @ direction + members["draw"].to_numpy() / 2.0**90
+
+
+def _fit_centres(vectors: np.ndarray, count: int) -> np.ndarray:
+    centres = vectors[:count].copy()
     for _ in range(_ITERATIONS):
         nearest = _closeness(vectors, centres).argmax(axis=1)
         for centre in np.unique(nearest):
             centres[centre] = vectors[nearest == centre].mean(axis=0)
-    return pa.table({"shard": sample["shard"][:1], "centres": [centres.ravel()]})
+    return centres
 
 
-def _split(members: DataFrame, oversized: DataFrame, overlap: int) -> DataFrame:
-    """Replace each member of an oversized shard by ``overlap`` members of its parts. Only the nearest is its home.
-
-    A shard without centres is dealt out: each member joins one part, and stays in its region.
-    """
-
-    def assign(lane: pa.Table, plan: pa.Table) -> pa.Table:
+def _plan_cut(sample: pa.Table) -> pa.Table:
+    """The ``centres`` of a shard's clusters; or one direction, the slabs' ``borders`` and their ``shared`` nodes."""
+    sample = sample.sort_by([("draw", "ascending"), ("node", "ascending")])
+    vectors, parts = unit_vectors(sample["vector"]), sample["wanted"][0].as_py()
+    if not sample["dense"][0].as_py():
+        return pa.table([sample["shard"][:1], [_fit_centres(vectors, parts).ravel()], [None], [None]], schema=_CUTS)
+    centred = vectors - vectors.mean(axis=0)
+    widest = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
+    borders = np.quantile(_heights(sample, widest), np.arange(1, parts) / parts)
+    central = sample["node"].to_numpy()[(centred**2).sum(axis=1).argsort()[:_SHARED_BY_SLABS]]
+    return pa.table([sample["shard"][:1], [widest], [borders], [central]], schema=_CUTS)
+
+
+def _parts(members: pa.Table, cut: pa.Table) -> list:
+    """The parts that each member joins, its own first."""
+    centres = cut["centres"][0].values.to_numpy()
+    if not cut["dense"][0].as_py():
+        vectors = unit_vectors(members["vector"])
+        closeness = _closeness(vectors, centres.reshape(-1, vectors.shape[1]))
+        return [*np.argsort(-closeness, axis=1)[:, : cut["overlap"][0].as_py()]]
+    borders, shared = cut["borders"][0].values.to_numpy(), cut["shared"][0].as_py()
+    own, slabs = borders.searchsorted(_heights(members, centres)), np.arange(len(borders) + 1)
+    is_shared = np.isin(members["node"], shared)
+    return [np.roll(slabs, -slab) if everywhere else [slab] for slab, everywhere in zip(own, is_shared, strict=True)]
+
+
+def _split(members: DataFrame, oversized: DataFrame) -> DataFrame:
+    """Replace each member of an oversized shard by members of the parts that it joins. Only the first is its home."""
+
+    def assign(lane: pa.Table, cut: pa.Table) -> pa.Table:
         lane = lane.sort_by("node")
-        centres = plan["centres"][0]
-        if not centres.is_valid or not len(lane):
-            return lane.append_column("parts", pa.nulls(len(lane), pa.list_(pa.int64())))
-        vectors = unit_vectors(lane["vector"])
-        closeness = _closeness(vectors, centres.values.to_numpy().reshape(-1, vectors.shape[1]))
-        parts = np.argsort(-closeness, axis=1)[:, :overlap]
-        return lane.append_column("parts", pa.array([*parts], pa.list_(pa.int64())))
+        return lane.append_column("parts", pa.array(_parts(lane, cut) if len(lane) else [], pa.list_(pa.int64())))
 
     drawn = join_hot_keys(members, oversized, "shard", how="inner").withColumn("draw", F.xxhash64("node", "shard"))
-    sample = drawn.where(f"pmod(draw, size) < {SAMPLED_PER_CENTRE} * wanted AND NOT dense")
-    centres = sample.groupBy("shard").applyInArrow(_fit_centres, "shard string, centres array<double>")
-    plans = materialize(oversized.join(centres, "shard", "left"), "centres").withColumn("lane", every_lane("lanes"))
+    sample = drawn.where(f"pmod(draw, size) < {SAMPLED_PER_CENTRE} * wanted")
+    cuts = sample.groupBy("shard").applyInArrow(_plan_cut, from_arrow_schema(_CUTS))
+    plans = materialize(oversized.join(cuts, "shard"), "cuts").withColumn("lane", every_lane("lanes"))
     lanes = drawn.withColumn("lane", own_lane("lanes", "node"))
     paired = lanes.groupBy("shard", "lane").cogroup(plans.groupBy("shard", "lane"))
     assigned = paired.applyInArrow(assign, lanes.withColumn("parts", F.expr("array(0L)")).schema.toNullable())
-    parts = F.coalesce("parts", F.array(F.pmod("draw", "piles")))
-    return assigned.select("*", F.posexplode(parts).alias("choice", "part")).selectExpr(
+    return assigned.select("*", F.posexplode("parts").alias("choice", "part")).selectExpr(
         "concat(shard, '/', part) AS shard",
-        "IF(parts IS NULL, region, concat(shard, '/', part)) AS region",
+        "IF(dense, region, concat(shard, '/', part)) AS region",
         "node",
         "copies",
         "vector",
@@ -80,7 +105,7 @@ def overlapping_shards(points: DataFrame, shard_size: int, overlap: int) -> Data
     """Put each point (``space``, ``node``, ``copies``, ``vector``) into shards of at most ``shard_size`` of its space.
 
     Returns a row for each ``shard`` of a point; exactly one of them ``is_home``. A shard that clustering hardly
-    shrank is dealt out instead, and is the ``region`` of all its parts. Any other shard is its own region.
+    shrank is cut into slabs instead, and is the ``region`` of them all. Any other shard is its own region.
     """
     members = points.selectExpr(
         "space AS shard", "node", "copies", "vector", "true AS is_home", "bigint(NULL) AS parent_size"
@@ -88,16 +113,18 @@ def overlapping_shards(points: DataFrame, shard_size: int, overlap: int) -> Data
     fitting = members.limit(0)
     while True:
         sizes = members.groupBy("shard", "region", "parent_size").agg(F.count("*").alias("size"))
+        dense = F.expr("region != shard OR coalesce(4 * size > 3 * parent_size, false)")
+        room = F.col("size") * F.when(dense, 2).otherwise(overlap * _HEADROOM)
         plans = sizes.where(F.col("size") > shard_size).select(
             "shard",
             "size",
-            F.least(lane_count(F.col("size") * overlap * _HEADROOM, shard_size), F.lit(MAX_CENTRES)).alias("wanted"),
+            F.least(lane_count(room, shard_size), F.lit(MAX_CENTRES)).alias("wanted"),
             lane_count("size", _ASSIGNED_AT_ONCE).alias("lanes"),
-            lane_count(F.col("size") * 2, shard_size).alias("piles"),
-            F.expr("region != shard OR coalesce(4 * size > 3 * parent_size, false) AS dense"),
+            dense.alias("dense"),
+            F.lit(overlap).alias("overlap"),
         )
         oversized, count = materialize_and_count(plans, "oversized")
         if not count:
             return fitting.unionByName(members).drop("parent_size")
         fitting = fitting.unionByName(join_hot_keys(members, oversized, "shard", how="left_anti"))
-        members = materialize(_split(members, oversized, overlap), "shards")
+        members = materialize(_split(members, oversized), "shards")
