@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 from itertools import pairwise
 
 import pytest
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents_of, numbered, prose, with_clashes
 from tests.support import assert_same_rows, data_folder, failing_once, plan_of, rows_of, table_rows
-from zonesift.llm.license_texts import NOTICES, PHRASES
-from zonesift.llm.licenses import BLOCK_END, scan_licenses, summarize_licenses, text_blocks
+from zonesift.llm.license_texts import FULL_TEXTS, NOTICES, PHRASES
+from zonesift.llm.licenses import BLOCK_END, SENTENCE_END, scan_licenses, summarize_licenses, text_blocks
 from zonesift.llm.queries import license_findings
 
 
@@ -18,13 +19,19 @@ def words_in(text: str) -> list[str]:
 
 def plain_matches(text: str | None, templates=NOTICES, percent: int = 80) -> list[tuple]:
     blocks = [set(pairwise(words_in(block))) for block in re.split(BLOCK_END, text or "")]
-    token_sets = [(label, set(pairwise(words_in(template)))) for label, template in templates]
-    return [
-        (block, template, label, len(held & wanted) / len(wanted))
-        for block, held in enumerate(blocks)
-        for template, (label, wanted) in enumerate(token_sets)
-        if 100 * len(held & wanted) >= percent * len(wanted)
-    ]
+    matches = []
+    for template, (label, wording) in enumerate(templates):
+        sentences = [*filter(None, (set(pairwise(words_in(one))) for one in re.split(SENTENCE_END, wording)))]
+        found = [
+            (block, sentence, len(held & wanted), len(wanted))
+            for block, held in enumerate(blocks)
+            for sentence, wanted in enumerate(sentences)
+            if 100 * len(held & wanted) >= percent * len(wanted)
+        ]
+        covered = sum(dict(sorted((sentence, shared) for _, sentence, shared, _ in found)).values())
+        if 100 * covered >= percent * (whole := sum(map(len, sentences))):
+            matches += [(block, template, at, label, held / size, covered / whole) for block, at, held, size in found]
+    return sorted(matches)
 
 
 def plain_scan(text: str | None) -> tuple:
@@ -35,7 +42,7 @@ def plain_scan(text: str | None) -> tuple:
         for phrase, label in PHRASES.items()
         if words[start : start + len(phrase.split())] == phrase.split()
     ]
-    matches = [match[2:] for match in plain_matches(text)]
+    matches = [(label, coverage) for *_, label, _, coverage in plain_matches(text)]
     starts, base = [start for start, _ in places], {label for _, label in places}
     labels = (",".join(sorted(found)) for found in (base, base | {label for label, _ in matches}))
     score = max((share for _, share in matches), default=0.0)
@@ -59,6 +66,26 @@ def test_notices_get_their_labels(spark):
     assert rows_of(findings, "doc_id", "labels") == [*enumerate(cases.values())]
 
 
+def test_whole_licenses_are_found_however_they_are_wrapped(spark):
+    def wrapped(text: str, width: int, margin: str) -> str:
+        paragraphs = (textwrap.fill(paragraph, width, break_long_words=False) for paragraph in text.split("\n\n"))
+        return textwrap.indent("\n\n".join(paragraphs), margin, lambda _line: True)
+
+    forms = [(1, ""), (40, ""), (72, " * "), (80, "# "), (10_000, "")]
+    cases = [(f"{prose(1)}\n{wrapped(text, *form)}", label) for label, text in FULL_TEXTS.items() for form in forms]
+    scanned = scan_licenses(documents_of(spark, numbered(text for text, _ in cases)), [*FULL_TEXTS.items()])
+    expected = [(number, label, 1.0) for number, (_, label) in enumerate(cases)]
+    assert rows_of(summarize_licenses(scanned), "doc_id", "labels", "score") == expected
+
+
+def test_a_license_needs_most_of_its_sentences_and_each_counts_once(spark):
+    paragraphs = FULL_TEXTS["zlib"].split("\n\n")
+    texts = ["\n\n".join(some) for some in (paragraphs * 2, paragraphs[:-1], paragraphs[:2] * 5)]
+    findings = rows_of(summarize_licenses(scan_licenses(documents_of(spark, numbered(texts)))))
+    assert findings == [(number, *plain_scan(text)) for number, text in enumerate(texts)]
+    assert [row[-2:] for row in findings] == [("zlib", 1.0), ("zlib", pytest.approx(0.9, abs=0.05)), ("", 0.0)]
+
+
 def test_matches_lead_back_to_their_blocks(spark):
     text = "Some words.\nReleased under the MIT License.\nMore words\n\nAll rights reserved.\nALL RIGHTS RESERVED"
     documents = documents_of(spark, numbered([text]))
@@ -75,7 +102,9 @@ def test_matches_lead_back_to_their_blocks(spark):
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_the_filters_lose_no_match(spark, percent):
     draw = random.Random(percent)
-    templates = [(f"t{number}", " ".join(draw.choices("abcde", k=draw.randint(4, 14)))) for number in range(12)]
+    sentences = [" ".join(draw.choices("abcde", k=draw.randint(4, 14))) for _ in range(12)]
+    wordings = [*sentences, *(". ".join(draw.sample(sentences, 3)) for _ in range(6))]
+    templates = [(f"t{number}", wording) for number, wording in enumerate(wordings)]
     texts = [" ".join(draw.choices([*"aabbccdde", ".\n"], k=draw.randint(0, 80))) for _ in range(300)]
     findings = scan_licenses(documents_of(spark, numbered(texts)), templates, percent=percent)
     expected = [plain_matches(text, templates, percent) for text in texts]

@@ -1,9 +1,10 @@
 """Finding license notices: fixed phrases, and an exact containment join of text blocks with templates.
 
-A block and a template are each the set of their word pairs, here called tokens. They match if the block holds a
-given share of the template's tokens. With all tokens in one order, rarest in the corpus first, a match must show
-among the first few tokens of both (Xiao and others, 2008), so only those are joined. Everything runs in the JVM,
-and the texts are read once and never shuffled.
+A block and a sentence of a template are each the set of their word pairs, here called tokens. They match if the block
+holds a given share of the sentence's tokens. With all tokens in one order, rarest in the corpus first, a match must
+show among the first few tokens of both (Xiao and others, 2008), so only those are joined. A text has a license if its
+matches add up to that share of the whole template. Everything runs in the JVM, and the texts are read once and never
+shuffled.
 """
 
 import json
@@ -27,6 +28,10 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # A block ends with a line that ends a sentence, or before a blank one. So a notice of wrapped lines stays whole.
 BLOCK_END = r"[.!?][ \t\r]*+\n|\n[ \t\r]*+\n"
+# A template is cut wherever a block could end, so each sentence of a copy lies within one block however it is wrapped.
+SENTENCE_END = r"[.!?][ \t\r\n]|\n[ \t\r]*+\n"
+
+Templates = Sequence[tuple[str, list[set[str]]]]
 
 
 def text_blocks(text: ColumnOrName = "text") -> Column:
@@ -34,9 +39,10 @@ def text_blocks(text: ColumnOrName = "text") -> Column:
     return F.split(text_or_empty(text), BLOCK_END)
 
 
-def template_tokens(template: str) -> set[str]:
-    """The distinct word pairs of a template, read as a block would be."""
-    return {" ".join(pair) for pair in pairwise(re.findall(WORD, template.encode().lower().decode()))}
+def template_sentences(template: str) -> list[set[str]]:
+    """The distinct word pairs of each sentence of a template that has any, read as a block would be."""
+    sentences = (re.findall(WORD, one) for one in re.split(SENTENCE_END, template.encode().lower().decode()))
+    return [{" ".join(pair) for pair in pairwise(words)} for words in sentences if len(words) > 1]
 
 
 def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
@@ -74,20 +80,26 @@ def _read_texts(documents: DataFrame, phrases: Mapping[str, str], vocabulary: It
     return documents.select("doc_id", F.inline(F.transform(F.array(blocks), summary)))
 
 
-def _matches(blocks: DataFrame, templates: Sequence[tuple[str, set[str]]], percent: int) -> DataFrame:
-    """The ``row`` and ``match`` of every block and template that match, at least once each."""
+def _vocabulary(templates: Templates) -> set[str]:
+    return {token for _, sentences in templates for tokens in sentences for token in tokens}
+
+
+def _sentence_matches(blocks: DataFrame, templates: Templates, percent: int) -> DataFrame:
+    """Every block and sentence that match, at least once each, with the tokens that they have ``in_common``."""
     # The counts, the ranks and the index below have no more entries than the templates have tokens.
     counts = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
-    vocabulary = {token for _, tokens in templates for token in tokens}
+    vocabulary = _vocabulary(templates)
     ranks = {token: rank for rank, token in enumerate(sorted(vocabulary, key=lambda t: (counts.get(t, 0), t)))}
     entries = [
-        {"label": label, "wanted": sorted(map(ranks.get, tokens)), "needed": -(-percent * len(tokens) // 100)}
-        for label, tokens in templates
+        {"template": template, "label": label, "whole": sum(map(len, sentences)), "sentence": sentence}
+        | {"wanted": sorted(map(ranks.get, tokens)), "needed": -(-percent * len(tokens) // 100)}
+        for template, (label, sentences) in enumerate(templates)
+        for sentence, tokens in enumerate(sentences)
     ]
-    listed = F.from_json(F.lit(json.dumps(entries)), "array<struct<label: string, wanted: array<int>, needed: int>>")
+    fields = "template: int, label: string, whole: int, sentence: int, wanted: array<int>, needed: int"
+    listed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{fields}>>")
     template_prefix = F.expr("posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (wanted_at, rank)")
-    numbered = blocks.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "entry"))
-    index = numbered.select("template", "entry.*").select("*", template_prefix)
+    index = blocks.sparkSession.range(1, numPartitions=1).select(F.inline(listed)).select("*", template_prefix)
 
     least_needed = min(entry["needed"] for entry in entries)
     long_enough = blocks.where(F.size("tokens") >= least_needed)
@@ -101,8 +113,22 @@ def _matches(blocks: DataFrame, templates: Sequence[tuple[str, set[str]]], perce
     candidates = ordered.select("*", block_prefix).join(F.broadcast(index), "rank")
     overlap = F.size(F.array_intersect("held", "wanted"))
     verified = candidates.where(length_filter & positional_filter & (overlap >= F.col("needed")))
-    containment = (overlap / F.size("wanted")).alias("containment")
-    return verified.select("row", F.struct("block", "template", "label", containment).alias("match"))
+    return verified.withColumn("in_common", overlap)
+
+
+def _matches(sentence_matches: DataFrame, percent: int) -> DataFrame:
+    """For each ``row``, the ``matches`` of the templates that it covers. Each sentence counts with its best block."""
+    found = "struct(block, sentence, in_common / size(wanted) AS containment)"
+    template = ("row", "template", "label", "whole")
+    sentences = sentence_matches.groupBy(*template, "sentence").agg(
+        F.max("in_common").alias("in_common"), F.expr(f"collect_set({found}) AS found")
+    )
+    templates = sentences.groupBy(*template).agg(
+        F.sum("in_common").alias("in_common"), F.expr("flatten(collect_list(found)) AS found")
+    )
+    covered = templates.where(f"100 * in_common >= {percent} * whole")
+    match = "struct(one.block, template, one.sentence, label, one.containment, in_common / whole AS coverage)"
+    return covered.groupBy("row").agg(F.expr(f"flatten(collect_list(transform(found, one -> {match}))) AS matches"))
 
 
 def scan_licenses(
@@ -113,24 +139,26 @@ def scan_licenses(
 ) -> DataFrame:
     """Find every place where a row's whole ``text`` mentions a license, ignoring the case of A to Z.
 
-    ``phrases`` maps runs of lower-case words to labels. ``templates`` are pairs of a label and a text, which match
-    a block that holds at least ``percent`` of their word pairs.
+    ``phrases`` maps runs of lower-case words to labels. ``templates`` are pairs of a label and a text of any length.
+    A sentence of one matches a block that holds at least ``percent`` of its word pairs. Those matches are reported if
+    together they hold that share of the whole template.
 
     Returns ``doc_id``, ``n_words`` and two sorted arrays. ``places`` has the ``start``, in words, and the ``label`` of
-    each phrase found. ``matches`` has the ``block`` among the ``text_blocks``, the ``template``, its ``label`` and the
-    ``containment`` of each match. Words, blocks and templates count from 0.
+    each phrase found. ``matches`` has each match's ``block`` among the ``text_blocks``, the ``template``, its
+    ``sentence`` and ``label``, the ``containment`` of the sentence and the ``coverage`` of the template. Words, blocks,
+    templates and sentences count from 0.
 
     Templates that tie all match. A null or empty text has no words, and both its arrays are empty. Every row is
-    reported by itself, also if its id is null or repeated, and an empty table gives no rows.
+    reported by itself, also if its id is null or repeated, and an empty table gives no rows. Other columns are not
+    read, whatever their names.
     """
-    token_sets = [(label, template_tokens(text)) for label, text in templates]
-    if not (phrases and token_sets and all(tokens for _, tokens in token_sets) and 0 < percent <= 100):
+    cut = [(label, template_sentences(text)) for label, text in templates]
+    if not (phrases and cut and all(sentences for _, sentences in cut) and 0 < percent <= 100):
         raise ValueError("a scan needs phrases, templates of at least two words, and a percentage above 0")
-    read = _read_texts(documents, phrases, {token for _, tokens in token_sets for token in tokens})
+    read = _read_texts(documents, phrases, _vocabulary(cut))
     texts = materialize(read.withColumn("row", F.monotonically_increasing_id()), "notices")
 
-    matches = _matches(texts.select("row", F.inline("blocks")), token_sets, percent)
-    found = matches.groupBy("row").agg(F.collect_set("match").alias("matches"))
+    found = _matches(_sentence_matches(texts.select("row", F.inline("blocks")), cut, percent), percent)
     return texts.join(found, "row", "left").selectExpr(
         "doc_id", "n_words", "sort_array(places) AS places", "sort_array(coalesce(matches, array())) AS matches"
     )
@@ -145,7 +173,7 @@ def summarize_licenses(scanned: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places where a phrase stands), ``first_word`` and ``last_word``
     (the least and greatest start of those, or null), ``base_labels`` (of the phrases), ``labels`` (of phrases and
-    templates; both sorted and joined by commas) and ``score`` (the best containment, or 0).
+    templates; both sorted and joined by commas) and ``score`` (the best coverage of a template, or 0).
     """
     return scanned.select(
         "doc_id",
@@ -155,5 +183,5 @@ def summarize_licenses(scanned: DataFrame) -> DataFrame:
         F.array_max("places.start").cast("long").alias("last_word"),
         _joined(F.col("places.label")).alias("base_labels"),
         _joined(F.concat("places.label", "matches.label")).alias("labels"),
-        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("score"),
     )
