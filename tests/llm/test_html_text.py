@@ -1,7 +1,9 @@
 """The pages here are made up for the tests, and some are broken on purpose."""
 
 import html
+import random
 import re
+import string
 
 import pytest
 from hypothesis import given, settings
@@ -58,6 +60,19 @@ LAYOUTS = {
     "groups as paragraphs": f"<div>{MENU}</div><div><h1>{HEADLINE}</h1>{tagged('div', PARAGRAPHS)}</div>",
     "wrapped paragraphs": f"<main><h1>{HEADLINE}</h1>{tagged('div', [f'<p>{text}</p>' for text in PARAGRAPHS])}</main>",
     "nothing closed": f"<nav>{MENU}</nav><article><h1>{HEADLINE}<p><b>{'<p><i>'.join(PARAGRAPHS)}",
+    "page builder": f"""<main><h1>{HEADLINE}</h1><div class="elementor-widget-wrap"><div class="elementor-widget">
+        <div class="elementor-widget-container">{BODY}</div></div></div></main>""",
+    "named after its neighbour": f"""<header><h1>Site</h1></header>
+        <div class="content-sidebar-wrap"><article><h2>{HEADLINE}</h2>{BODY}</article><aside>{TEASER}</aside></div>""",
+    "blog as a widget": f"""<div class="widget Blog"><h3 class=post-title>{HEADLINE}</h3>
+        <div class=post-body>{BODY}</div></div><div class=sidebar><div class="widget Text">{TEASER}</div></div>""",
+    "article in an article": f'<article class=page><h1>{HEADLINE}</h1><article class=post>{BODY}</article></article>',
+    "section named by its topic": f"""<main><h1>{HEADLINE}</h1><section>{tagged("p", PARAGRAPHS[:3])}</section>
+        <section id="binary-search">{tagged("p", PARAGRAPHS[3:])}</section></main>""",
+    "comments after a heading": f"<article>{STORY}<h2>Comments</h2><p>Great post, thanks!</p></article>",
+    "generated names": f"<div class=css-3ad9f>{STORY}</div><div class=css-1x2y>{TEASER}</div>",
+    "inline elements around blocks": f"""<article>{STORY}<span class=advert>Buy now, pay later, and save.</span>
+        <cookie-banner>{TEASER}</cookie-banner></article>""",
     "intruders": f"""<article><h1>{HEADLINE}</h1><div>Buy now, pay later.</div><p hidden>unseen</p>{BODY}{MENU}
         <p style="display: none">unseen</p><script>w("</p><p>code")</script><!-- <p>remark</p> --></article>""",
 }
@@ -69,6 +84,29 @@ def test_only_the_article_is_left(layout):
     assert main_text(page).split("\n") == [HEADLINE, *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("layout", ["meaningless names", "no names", "table", "headline apart", "wrapped paragraphs"])
+def test_random_class_names_change_nothing(layout):
+    draw = random.Random(layout)
+
+    def renamed(tag: re.Match) -> str:
+        return f"<{tag[1]} class={''.join(draw.choices(string.ascii_lowercase + string.digits, k=8))}"
+
+    for _ in range(50):
+        page = re.sub(r"<(\w+)(?: class=\w+)?", renamed, LAYOUTS[layout])
+        assert main_text(page).split("\n") == [HEADLINE, *PARAGRAPHS]
+
+
+def test_a_few_words_in_an_article_outweigh_long_named_furniture():
+    furniture = f"<div class=sidebar>{TEASER}</div><div class=comments>{tagged('div class=comment', COMMENTS)}</div>"
+    assert main_text(f"<article><h1>Note</h1><p>Closed today.</p></article>{furniture}") == "Note\nClosed today."
+    assert main_text(f"<article></article><div class=cookie-bar>{TEASER}</div><div id=footer>{SMALL_PRINT}</div>") == ""
+
+
+def test_a_later_heading_of_the_same_rank_ends_the_comments():
+    page = f"<article>{STORY}<h2>Comments</h2><h3>Ann</h3><p>Thanks!</p><h2>Appendix</h2>{BODY}</article>"
+    assert main_text(page).split("\n") == [HEADLINE, *PARAGRAPHS, "Appendix", *PARAGRAPHS]
+
+
 def test_an_article_without_a_headline_is_found_by_its_name_inside_a_wrapping_form():
     page = f"<form><nav>{MENU}</nav><div class=story>{BODY}</div><div class=x><p>{line(7, 120)}</p></div></form>"
     assert main_text(page).split("\n") == PARAGRAPHS
@@ -88,7 +126,12 @@ def test_smoothing_keeps_what_stands_between_the_paragraphs():
         ("<p> a\n\t<b>b</b>c <a href='x>y'>d</a>&nbsp; e, and more. </p>", "a bc d e, and more."),
         ("<p>&lt;p&gt; &amp;amp; &#x20AC;&eacute; 1 < 2", "<p> &amp; €é 1 < 2"),
         (f"<p>a&#{'9' * 5000};b", "a�b"),
-        ("<p>before <span class=ad>buy <span>it</span> now</span>after", "before after"),
+        ("<p>before <span hidden>buy <span>it</span> now</span>after", "before after"),
+        (
+            '<p>ruled in <a class="related-link">Smith v. Jones</a> '
+            'that the <span class="share-price">42 dollars</span> stood',
+            "ruled in Smith v. Jones that the 42 dollars stood",
+        ),
         ("<p>a <mark class=search-hit>word</mark><b hidden>s</b>", "a word"),
         ("<p>same</p><p>same</p>", "same\nsame"),
         ("<p>cut<a href='", "cut"),

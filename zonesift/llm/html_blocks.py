@@ -13,7 +13,6 @@ _GROUPS = set("address article aside center details dialog div fieldset footer f
 _BLOCKS = PROSE | _GROUPS | {"nav", "section", "summary", "td"}
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 _CONTROLS = set("audio button canvas datalist label object select svg template video".split())
-_EMPHASIS = {"b", "code", "em", "mark", "strong"}
 _WHOLE_PAGE = {"html", "head", "body"}
 _ENDED_BY = {
     "p": _BLOCKS,
@@ -24,22 +23,31 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 
-# Tags, and words in a class, id or role, by which a page marks what is not its article.
-FURNITURE = frozenset(
-    """ad ads adsbygoogle adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer form
-    gdpr header hidden login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
+# Words in a class, id or role that suggest something other than the article. Those about layout are also given to what
+# merely stands beside such a thing, or is built like one.
+LAYOUT_WORDS = frozenset(
+    """alert aside banner dialog discussion footer form header hidden menu modal nav notice search sidebar
     widget""".split()
 )
-# The same words as they are often run together with another, as in mainmenu or commentlist.
+FURNITURE = LAYOUT_WORDS | set(
+    """ad ads adsbygoogle adsense advert advertisement advertising adverts breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright disqus gdpr login masthead navbar navigation newsletter
+    pager pagination popup promo related replies reply respond share sharing signup social sponsor sponsored subscribe
+    toolbar topbar""".split()
+)
+# Words that stand before and after those without changing what they say, often run together: mainmenu, commentlist.
+_BEFORE, _AFTER = ("main", "page", "site", "sub", "top"), ("area", "bar", "block", "box", "list", "slot", "wrapper")
+_FILLERS = {*_BEFORE, *_AFTER, "container", "section"}
 _RUN_TOGETHER = {
     before + word + after: word
-    for before in ("", "main", "page", "site", "sub", "top")
+    for before in ("", *_BEFORE)
     for word in sorted(FURNITURE - {"header"})
-    for after in ("", "area", "bar", "block", "box", "list", "slot", "wrapper")
+    for after in ("", *_AFTER)
 }
 
+# Stands among the names of an element that a browser would hide.
+INVISIBLE = "(invisible)"
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _TOKEN = re.compile(
     rf"""(?P<text>[^<]++|<(?![a-z!/?]))
@@ -52,17 +60,22 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes that tell what an element has, how it is filed or how it is laid out, but not what it is.
-_TRAIT = re.compile(r"(?<![\w-])(?:category|has|no|overflow|tag|with|without)[-_][\w-]*+")
+# Classes that tell what an element has, how it is filed or how it is laid out, but not what it is; and the letters
+# after a digit, which belong to a generated name.
+_NO_NAME = re.compile(r"(?<![\w-])(?:category|has|no|overflow|tag|with|without)[-_][\w-]*+|(?<=\d)[a-zA-Z]++")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Element(NamedTuple):
-    """A block element: its tag, the words that name it, and the number of the element around it."""
+    """A block element: its tag, the words that name it, and the number of the element around it.
+
+    ``hints`` are the words of an id that says more than furniture. Such an id may just repeat a heading.
+    """
 
     tag: str
     names: frozenset[str]
     parent: int
+    hints: frozenset[str] = frozenset()
 
 
 class Block(NamedTuple):
@@ -74,33 +87,44 @@ class Block(NamedTuple):
 
 
 class _Open(NamedTuple):
+    """An open tag. ``marks`` are the furniture words of the inline elements since the last block element."""
+
     tag: str
     element: int
-    in_link: bool
-    muted: bool
+    in_link: bool = False
+    unseen: bool = False
+    marks: frozenset[str] = frozenset()
 
 
-def _names(tag: str, attributes: str) -> frozenset[str]:
-    names = []
+def _words(value: str) -> set[str]:
+    return {_RUN_TOGETHER.get(word, word) for word in map(str.lower, _NAME_WORD.findall(_NO_NAME.sub("", value)))}
+
+
+def _described(attributes: str) -> tuple[frozenset[str], frozenset[str], bool]:
+    """The names and the hints of an element, and whether a browser would hide it."""
+    names, hints, is_hidden = set(), set(), False
     for name, value in _ATTRIBUTE.findall(attributes):
         name, bare = name.lower(), value.strip("\"'").lower()
-        # The id of a heading repeats its words, which may be any.
-        if name in ("class", "itemprop", "role") or name == "id" and tag not in HEADINGS:
-            names += _NAME_WORD.findall(_TRAIT.sub("", value))
+        if name in ("class", "id", "itemprop", "role"):
+            words = _words(value)
+            (hints if name == "id" and words & FURNITURE and words - FURNITURE - _FILLERS else names).update(words)
         elif name == "aria-label" and bare in FURNITURE:
-            names.append(bare)
+            names.add(bare)
         elif name == "hidden" or (name, bare) == ("aria-hidden", "true") or name == "style" and _INVISIBLE.search(bare):
-            names.append("hidden")
-    return frozenset(_RUN_TOGETHER.get(word, word) for word in map(str.lower, names))
+            is_hidden = True
+    return frozenset(names), frozenset(hints), is_hidden
 
 
 class Page:
-    """A page's ``elements``, each after the one around it and the page itself first, and its ``blocks`` in order."""
+    """A page's ``elements``, each after the one around it and the page itself first, and its ``blocks`` in order.
+
+    The names of an inline element never take words out of a block. They pass to the blocks that lie wholly within it.
+    """
 
     def __init__(self, markup: str):
         self.elements, self.blocks = [Element("body", frozenset(), 0)], []
-        self._stack, self._open_tags = [_Open("body", 0, False, False)], Counter()
-        self._pieces, self._link_pieces = [], []
+        self._stack, self._open_tags = [_Open("body", 0)], Counter()
+        self._pieces, self._link_pieces, self._marks = [], [], FURNITURE
         for token in _TOKEN.finditer(markup):
             text, _, end, tag, attributes = token.groups()
             if text:
@@ -112,18 +136,23 @@ class Page:
         self._end_block()
 
     def _add_text(self, text: str) -> None:
-        if not (inside := self._stack[-1]).muted:
+        if not (inside := self._stack[-1]).unseen:
             self._pieces.append(decoded := unescape(text))
             if inside.in_link:
                 self._link_pieces.append(decoded)
+            if self._marks and not decoded.isspace():
+                self._marks &= inside.marks
 
     def _end_block(self) -> None:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            linked = len(" ".join(" ".join(self._link_pieces).split()))
-            self.blocks.append(Block(text, min(linked, len(text)), self._stack[-1].element))
-        self._pieces, self._link_pieces = [], []
+            linked, element = len(" ".join(" ".join(self._link_pieces).split())), self._stack[-1].element
+            if self._marks:
+                self.elements.append(Element("span", self._marks, element))
+                element = len(self.elements) - 1
+            self.blocks.append(Block(text, min(linked, len(text)), element))
+        self._pieces, self._link_pieces, self._marks = [], [], FURNITURE
 
     def _open(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
@@ -132,18 +161,17 @@ class Page:
             self._end_block()
             while tag in _ENDED_BY.get(unclosed := self.elements[self._stack[-1].element].tag, ()):
                 self._close(unclosed)
-            _, parent, in_link, muted = self._stack[-1]
-            self._push(_Open(tag, len(self.elements), in_link, muted))
-            self.elements.append(Element(tag, _names(tag, attributes), parent))
+            around, (names, hints, is_hidden) = self._stack[-1], _described(attributes)
+            self._push(_Open(tag, len(self.elements), around.in_link, around.unseen))
+            hidden = {INVISIBLE} if is_hidden else set()
+            self.elements.append(Element(tag, names | around.marks | hidden, around.element, hints))
         elif tag not in _EMPTY and tag not in _WHOLE_PAGE and (tag == "a" or not attributes.endswith("/")):
-            _, element, in_link, muted = self._stack[-1]
-            is_link, in_code = tag == "a" and "href" in attributes.lower(), self._open_tags["pre"] > 0
-            names = {*tag.split("-"), *_names(tag, attributes)}
-            is_marked = "hidden" in names if tag in _EMPHASIS else not names.isdisjoint(FURNITURE)
-            mutes = tag in _CONTROLS or is_marked and not in_code
+            (_, element, in_link, unseen, marks), (names, _, is_hidden) = self._stack[-1], _described(attributes)
+            is_link, hides = tag == "a" and "href" in attributes.lower(), is_hidden or tag in _CONTROLS
+            own_marks = frozenset() if self._open_tags["pre"] else FURNITURE & {*tag.split("-"), *names}
             # Mere formatting is not tracked, unless its end tag could be taken for that of an outer element.
-            if is_link or mutes or self._open_tags[tag]:
-                self._push(_Open(tag, element, in_link or is_link, muted or mutes))
+            if is_link or hides or own_marks or self._open_tags[tag]:
+                self._push(_Open(tag, element, in_link or is_link, unseen or hides, marks | own_marks))
 
     def _push(self, opened: _Open) -> None:
         self._stack.append(opened)

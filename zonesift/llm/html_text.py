@@ -4,8 +4,12 @@ The paragraphs of an article share their path of tags from the root, and that pa
 punctuation in few nodes. So length and punctuation are summed per path, and their ratios fused into one score.
 Scores are then smoothed over neighbouring paths, which lifts the headings and lists between the paragraphs, and
 the paths that come near the page's best are kept. Every page is judged by itself, so nothing is shuffled.
+
+Only what HTML itself sets apart, such as ``nav``, ``footer`` and hidden elements, is ruled out beforehand. The names
+that a page chooses merely raise or lower the weight of a path, so strong ratios prevail over a misleading class.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -16,13 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from zonesift.llm.html_blocks import FURNITURE, HEADINGS, PROSE, Page
+from zonesift.llm.html_blocks import FURNITURE, HEADINGS, INVISIBLE, LAYOUT_WORDS, PROSE, Page
 from zonesift.llm.text import text_or_empty
 
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؛؟।]")
 
 # How much more a path counts for each landmark that it lies in: an article, the main part, the box of a headline.
 _LANDMARK_WEIGHT = 3
+# How much a path still counts for each word of furniture on its way: a plain one, one about layout, and a mere hint.
+_FURNITURE_WEIGHT, _LAYOUT_WEIGHT, _HINT_WEIGHT = 0.05, 0.2, 0.6
+# What a path of lowered weight must score, even if it is the page's best: about as much as a sentence of three words.
+_LEAST_DOUBTED_SCORE = 5
+_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 # Words by which a page without such landmarks names its main part.
 _CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 # Words and tags beside which "header" means that of an article, a section or a table, and not that of the site.
@@ -43,6 +52,7 @@ class _Path:
     is_box: bool
     is_furniture: bool
     landmarks: dict[str, "_Path"]
+    doubts: dict[str, float]
     blocks: int = 0
     boxes: set[int] = field(default_factory=set)
     length: int = 0
@@ -56,8 +66,8 @@ class _Path:
         return 1.0 if self.tag in PROSE or self.tag in ("section", "td") else _THROUGH_GROUP
 
     @property
-    def weight(self) -> int:
-        return 0 if self.is_furniture else _LANDMARK_WEIGHT ** len(self.landmarks)
+    def weight(self) -> float:
+        return 0 if self.is_furniture else _LANDMARK_WEIGHT ** len(self.landmarks) * math.prod(self.doubts.values())
 
     @property
     def fused(self) -> float:
@@ -79,7 +89,7 @@ def _nearest_boxes(page: Page) -> list[int]:
     """For each element the nearest box, which may be itself."""
     held, boxes = Counter(block.element for block in page.blocks), [0]
     blocks = _with_all_below(page, (held[number] for number in range(len(page.elements))))
-    for number, (tag, _, parent) in enumerate(page.elements[1:], 1):
+    for number, (tag, _, parent, _) in enumerate(page.elements[1:], 1):
         is_box = tag in ("article", "main") or blocks[number] > 1 and tag not in PROSE and tag != "header"
         boxes.append(number if is_box else boxes[parent])
     return boxes
@@ -94,50 +104,68 @@ def _wrappers(page: Page) -> set[int]:
     for text, linked, element in page.blocks:
         lengths[element] += 0 if page.elements[element].tag == "h1" else len(text) - linked
     lengths = _with_all_below(page, lengths)
-    mains = _with_all_below(page, (tag == "main" for tag, _, _ in page.elements))
-    headlines = _with_all_below(page, (tag == "h1" for tag, _, _ in page.elements))
-    marked = _with_all_below(page, (tag in FURNITURE or bool(names & FURNITURE) for tag, names, _ in page.elements))
+    mains = _with_all_below(page, (tag == "main" for tag, *_ in page.elements))
+    headlines = _with_all_below(page, (tag == "h1" for tag, *_ in page.elements))
+    marked = _with_all_below(page, (tag in FURNITURE or bool(names & FURNITURE) for tag, names, *_ in page.elements))
     return {
         number
-        for number, (tag, _, _) in enumerate(page.elements)
+        for number, (tag, *_) in enumerate(page.elements)
         if mains[number]
         or (headlines[number] and tag != "header" and lengths[number] > 0.5 * lengths[0])
-        or (marked[number] > 1 and tag in ("div", "form") and lengths[number] > 0.98 * lengths[0])
+        or (marked[number] > 1 and tag == "form" and lengths[number] > 0.98 * lengths[0])
     }
 
 
-def _marks(page: Page) -> list[set[str]]:
-    """For each element, the words that call it furniture: in its tag, its names or the heading that it opens with."""
-    marks = []
-    for tag, names, _ in page.elements:
-        words = {tag, *names}
-        marks.append((words - {"header"} if words & _INNER_HEADERS else words) & FURNITURE)
-    for text, _, element in page.blocks:
-        tag, _, parent = page.elements[element]
-        if tag in HEADINGS and tag != "h1" and parent == element - 1 and _COMMENTS_HEADING.fullmatch(text.lower()):
-            marks[parent].add("comments")
-    return marks
+def _comments(page: Page) -> set[int]:
+    """The elements that a heading calls comments: one that opens with it, or those after it up to one of its rank."""
+    headings = (block for block in page.blocks if page.elements[block.element].tag in HEADINGS - {"h1"})
+    found = {element for text, _, element in headings if _COMMENTS_HEADING.fullmatch(text.lower())}
+    open_headings = {}
+    for number, (tag, _, parent, _) in enumerate(page.elements if found else ()):
+        if number in found:
+            open_headings[parent] = tag
+            found.add(parent if parent == number - 1 else number)
+        elif parent in open_headings:
+            if tag in HEADINGS and tag <= open_headings[parent]:
+                del open_headings[parent]
+            else:
+                found.add(number)
+    return found
+
+
+def _gravest(words: set[str], hints: set[str]) -> dict[str, float]:
+    """The word that lowers an element's weight most, if any does, with that weight."""
+    weights = [(_FURNITURE_WEIGHT if word in FURNITURE - LAYOUT_WORDS else _LAYOUT_WEIGHT, word) for word in words]
+    return {word: weight for weight, word in sorted([*weights, *((_HINT_WEIGHT, f"#{word}") for word in hints)])[:1]}
 
 
 def _summed_paths(page: Page) -> list[_Path]:
-    """The path of each element. Groups are told apart by their names or, if they are unnamed boxes, by place."""
-    boxes, wrappers, marked = _nearest_boxes(page), _wrappers(page), _marks(page)
-    headlines = _with_all_below(page, (tag == "h1" for tag, _, _ in page.elements))
+    """The path of each element. Groups are told apart by their names or, if they are unnamed boxes, by place.
+
+    Within a landmark, names that only one wrapper of a single block has tell nothing: they may be generated.
+    """
+    boxes, wrappers, comments = _nearest_boxes(page), _wrappers(page), _comments(page)
+    headlines = _with_all_below(page, (tag == "h1" for tag, *_ in page.elements))
     headline_boxes = {boxes[number] for number, element in enumerate(page.elements) if element.tag == "h1"}
-    paths, known = [_Path("body", None, True, False, {})], {}
-    for number, (tag, names, parent) in enumerate(page.elements[1:], 1):
-        above, is_box, marks = paths[parent], boxes[number] == number, marked[number]
+    paths, known = [_Path("body", None, True, False, {}, {})], {}
+    uses = Counter(element.names for element in page.elements)
+    for number, (tag, names, parent, hints) in enumerate(page.elements[1:], 1):
+        above, is_box, words = paths[parent], boxes[number] == number, {tag, *names}
         in_main = "main" in above.landmarks and above.landmarks["main"].tag == "main"
-        if in_main and headlines[number] == headlines[0] == 1:
-            marks = marks - {"header"}
-        if "article" in above.landmarks:
-            # An article's header holds its headline, and an article within it is a comment or a teaser.
-            marks = marks - {"header"} | {"article"} & {tag}
-        is_furniture = above.is_furniture or bool(marks) and number not in wrappers
+        if words & _INNER_HEADERS or "article" in above.landmarks or in_main and headlines[number] == headlines[0] == 1:
+            words.discard("header")
+        is_furniture, doubts = above.is_furniture, above.doubts
+        if number not in wrappers:
+            is_furniture = is_furniture or INVISIBLE in names or tag in words & _FURNITURE_TAGS
+            # An article within another is often a comment or a teaser.
+            marks = words & FURNITURE | {"article"} & {tag} & above.landmarks.keys()
+            doubts = doubts | _gravest(marks | {"comments"} if number in comments else marks, hints & FURNITURE)
+        if not is_box and above.landmarks and uses[names] == 1:
+            names = frozenset()
         label = None if tag in PROSE else names or is_box and tag != "section" and number
-        key = (above, tag, label, is_box, is_furniture, number in headline_boxes)
+        key = (above, tag, label, is_box, is_furniture, number in headline_boxes, *doubts)
         if key not in known:
-            known[key] = path = _Path(tag, above, is_box, is_furniture, dict(above.landmarks))
+            known[key] = path = _Path(tag, above, is_box, is_furniture, dict(above.landmarks), doubts)
             if tag in ("article", "main"):
                 path.landmarks[tag] = path
             if number in headline_boxes:
@@ -157,13 +185,14 @@ def _summed_paths(page: Page) -> list[_Path]:
 
 
 def _smoothed(paths: list[_Path]) -> dict[_Path, float]:
-    """The score of each path with text. Scores rise to the nearest box and the article, and flow down from there."""
+    """The score of each path with text. Scores rise through sections to a box and the article, and flow down again."""
     for path in reversed(paths):
         path.nearby = max(path.nearby, path.best_below if path.tag == "article" else 0.0, path.fused)
-        if path.parent:
-            path.parent.best_below = max(path.parent.best_below, path.best_below, path.nearby)
-        if not path.is_box:
-            path.parent.nearby = max(path.parent.nearby, path.nearby * (1.0 if path.blocks else path.passes))
+        if parent := path.parent:
+            trust = math.prod(path.doubts.values()) / math.prod(parent.doubts.values())
+            parent.best_below = max(parent.best_below, trust * path.best_below, trust * path.nearby)
+            if not path.is_box or path.tag == "section":
+                parent.nearby = max(parent.nearby, trust * path.nearby * (1.0 if path.blocks else path.passes))
     scores = {}
     for path in paths:
         # The page itself is a box only for the prose that stands directly in it.
@@ -187,8 +216,9 @@ def main_text(markup: str, threshold: float = 0.4) -> str:
     kept, next_is_kept = [], False
     for text, linked, element in reversed(page.blocks):
         if not (path := paths[element]).is_furniture:
-            introduces = next_is_kept and path.tag in HEADINGS and not linked
-            if next_is_kept := introduces or scores[path] >= least > 0:
+            needed = max(least, _LEAST_DOUBTED_SCORE) if path.doubts else least
+            introduces = next_is_kept and path.tag in HEADINGS and not linked and "comments" not in path.doubts
+            if next_is_kept := introduces or scores[path] >= needed > 0:
                 kept.append(text)
     return "\n".join(reversed(kept))
 
@@ -198,7 +228,8 @@ def extract_text(pages: DataFrame, html: str = "html", text: str = "text", thres
 
     Entities are decoded, any run of white space within a block becomes one space, and ``<br>`` ends a block. The
     text is empty for a null or empty page and for one without an article. Broken markup gives what can be read of
-    it. Paths that tie are all kept. Every row is returned, and an empty table stays empty.
+    it. Paths that tie are all kept. Every row is returned, and an empty table stays empty. A column that has the
+    name of the new one is replaced, and all others stay.
     """
 
     @F.arrow_udf(StringType())
