@@ -1,7 +1,10 @@
 """From raw documents to training tokens: filter by rules, filter by a model, deduplicate, mix and encode.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables, whose labelled
-documents the two filters learn from. Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
+documents the two filters learn from. Every stage turns an empty table into an empty one, and hands further columns on
+unchanged, even if their names are ones that its operator uses.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from argparse import ArgumentParser
@@ -14,43 +17,63 @@ from zonesift.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from zonesift.llm.mixing import apply_mix
 from zonesift.llm.quality_classifier import score_quality
 from zonesift.llm.quality_rules import apply_quality_rules
-from zonesift.llm.rows import short_lived_shuffles
+from zonesift.llm.rows import short_lived_shuffles, unnest_row
 from zonesift.llm.vocabulary import Vocabulary
 from zonesift.session import build_session
 from zonesift.sources.scratch import materialize
 
 
 def _text_and_row(docs: DataFrame) -> DataFrame:
-    """Set each whole ``row`` aside, where the columns that a filter adds cannot replace any of its own."""
+    """Set each whole ``row`` aside, where the columns that a stage adds cannot replace any of its own."""
     return docs.select("text", F.struct("*").alias("row"))
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules."""
+    """The documents that pass the quality rules, judged on their whole texts.
+
+    Null and empty texts go. A tie with the threshold stays, and so do all repeats of a row that passes. A row without
+    an id is judged like any other.
+    """
     judged = apply_quality_rules(_text_and_row(docs), recipe.trusted_ratios(spark, sf_dir, docs))
     return judged.where("kept").select("row.*")
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier takes for good."""
+    """The documents that the quality classifier, reading every byte, takes for good.
+
+    A null text is judged as the empty one. A tie with the threshold stays, and so do all repeats of a row that passes.
+    Only the text counts, so other columns may be null.
+    """
     scored = score_quality(_text_and_row(docs), recipe.quality_network(spark, sf_dir))
     return scored.where(F.col("score") >= recipe.MIN_SCORE).select("row.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of least id in each class of exact and near copies."""
+    """The document of least id in each class of exact and near copies of whole texts.
+
+    Null and empty texts and rows without an id are copies of nothing, and stay. A tie with the threshold links. Of the
+    rows that repeat an id, the one that sorts first as JSON stays.
+    """
     return drop_near_duplicates(docs, jaccard_classes(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once or twice."""
+    """Each whole document as often as the mix takes it: not at all, once or twice.
+
+    A null source is a source, and a null or empty text has no words. Rows that agree in id, source and text, nulls
+    included, are drawn together, at most twice each. Draws go by hashes, so ties fall the same way in every run.
+    """
     return apply_mix(docs, recipe.mix_plan(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with ``ids`` and ``n_tokens`` in place of the text, and whether the ids decode to it."""
+    """The documents with ``ids`` and ``n_tokens`` in place of the whole text, and whether it survives a ``round_trip``.
+
+    A null or empty text has no ids. Every row stays, repeated or not. Only columns of those three names are replaced.
+    """
     added = {"n_tokens": F.size("ids").cast("long"), "round_trip": F.expr("decoded = coalesce(text, '')")}
-    return bpe.round_trip(docs, Vocabulary.load()).withColumns(added).drop("text", "decoded")
+    encoded = bpe.round_trip(_text_and_row(docs), Vocabulary.load()).withColumns(added)
+    return unnest_row(encoded, "ids", *added).drop("text")
 
 
 STAGES = [
