@@ -6,6 +6,7 @@ from tests.support import plan_of, rows_of, spoil
 from zonesift.operators.lookups import Lookups
 from zonesift.plans.lookups import refresh_lookups
 from zonesift.schemas import LOOKUPS
+from zonesift.sources.stored import read_stored
 
 
 def test_all_nine_lookups_are_rebuilt_and_a_rerun_leaves_the_same(spark, suffixes, raw_lists, tmp_path):
@@ -61,6 +62,8 @@ def test_after_a_failure_halfway_readers_see_all_nine_old_tables(spark, suffixes
     assert rows_of(opened.phishing_domains) == old["phishing_domains"]
     spoil(min(output.iterdir()))
     assert visible() == old | {"phishing_domains": [("new.test", True)]}
+    for name in ("phishing_domains", "create_date"):
+        assert rows_of(read_stored(spark, str(output / name))) == rows_of(spark.table(f"switched.{name}"))
     assert "Subquery" not in plan_of(spark.table("switched.phishing_domains"))
 
 

@@ -90,7 +90,9 @@ def test_a_stopped_refresh_resumes_rescans_only_the_due_names_and_publishes_all(
 
 
 def test_the_due_names_are_stored_in_ten_consecutive_slices(spark, job, tmp_path):
-    feed = frame(spark, DOMAIN_FEED, [{"row_id": number, "domain": f"{number:02d}.test"} for number in range(20)])
+    # The normal form of the last name ends in a dot, and so differs from the first.
+    names = [*(f"{number:02d}.test" for number in range(19)), "00.test. "]
+    feed = frame(spark, DOMAIN_FEED, [{"row_id": number, "domain": name} for number, name in enumerate(names)])
     assert job(feed=feed, max_age_days=0, domains_per_second=None).count() == 23
     profiles = spark.read.parquet(str(tmp_path / "work" / "2024-02-01" / "profiles"))
     slices = [slice_no for _, slice_no in rows_of(profiles, "domain", "slice_no")]

@@ -194,12 +194,14 @@ def plan_of(result: DataFrame) -> str:
 @contextmanager
 def measuring(spark: SparkSession) -> Iterator[Counter]:
     """Add up the ``rows_read``, ``rows_shuffled`` and ``bytes_shuffled`` of all stages that run within the block."""
-    context, totals = spark._jsc.sc(), Counter()
+    context, tracker, totals = spark._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
     first = context.dagScheduler().numTotalJobs()
     yield totals
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    # Spark soon forgets the stages that it skipped.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(context.statusStore().lastStageAttempt, known):
         totals["rows_read"] += stage.inputRecords()
         totals["rows_shuffled"] += stage.shuffleWriteRecords()
         totals["bytes_shuffled"] += stage.shuffleWriteBytes()

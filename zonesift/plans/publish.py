@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from zonesift.functions.flags import is_accepted
 from zonesift.operators import serving
 from zonesift.operators.enrichment import flag_threats
-from zonesift.operators.lookups import Lookups
 from zonesift.schemas import DOMAIN_TABLE, conform
 from zonesift.sources.jdbc import JdbcTable
 from zonesift.sources.scratch import materialize_and_count
@@ -82,8 +81,3 @@ def reflag_threats(table: UpsertTable, phishing_domains: DataFrame, malware_doma
     return decided.selectExpr(
         "domain", "is_phishing", "is_malware", "old_decision", "decision_flag AS new_decision", "top_domain_rank"
     )
-
-
-def reflag_from_lookups(table: UpsertTable, lookups: Lookups) -> DataFrame:
-    """Apply the threat lists of the stored lookups to the stored domain table, and return the domains that change."""
-    return reflag_threats(table, lookups.phishing_domains, lookups.malware_domains)

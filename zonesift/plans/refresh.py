@@ -14,11 +14,11 @@ from zonesift.operators.enrichment import enrich_refresh
 from zonesift.operators.feed import cut_slices, named_rows, parse_feed
 from zonesift.operators.lookups import Lookups
 from zonesift.operators.network import Resolver
-from zonesift.operators.profiles import REFRESH, profile_feed_rows
+from zonesift.operators.profiles import REFRESH, resolve_columns
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.plans.enrich import identified
 from zonesift.plans.publish import PublishedTable, publish_domains
-from zonesift.plans.scan import DOMAINS_PER_BATCH, scan_domains
+from zonesift.plans.scan import DOMAINS_PER_BATCH, scan_names
 from zonesift.schemas import DOMAIN_TABLE, FEED_FOR_SCANNING, PROFILE, REFRESH_PROFILE, conform, extended
 from zonesift.sources.files import is_complete
 from zonesift.sources.parquet import read_parquet, write_parquet
@@ -102,8 +102,9 @@ def refresh_cycle(
 
     def rescan() -> DataFrame:
         # All slices share one log, so that a question that several of them need is asked once.
-        log = scan_domains(due, f"{run}/answers", resolver, domains_per_second, batch_size, layout="refresh")
-        return profile_feed_rows(due, log, suffixes, REFRESH, moment(day), ["slice_no"])
+        log = scan_names(due.select("domain"), f"{run}/answers", resolver, domains_per_second, batch_size, REFRESH)
+        resolved = resolve_columns(due.select("domain"), log, suffixes, REFRESH.resolved_columns, REFRESH)
+        return due.join(resolved, "domain").withColumn("refresh_date", moment(day))
 
     def enrich() -> DataFrame:
         profiles = conform(listed.where("NOT is_due"), PROFILE).union(conform(rescanned, PROFILE))

@@ -11,7 +11,7 @@ from zonesift.functions.times import moment
 from zonesift.operators.answers import QUESTION
 from zonesift.operators.feed import distinct_names
 from zonesift.operators.network import Pace, Resolver, informed, resolve_questions
-from zonesift.operators.profiles import LAYOUTS, profile_domains, profile_feed_rows, roles_of, unify_layouts
+from zonesift.operators.profiles import LAYOUTS, Layout, profile_domains, profile_feed_rows, roles_of, unify_layouts
 from zonesift.operators.questions import OPENING_ROLES, ROLES, follow_up_questions, opening_questions
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.plans.batches import in_batches
@@ -52,6 +52,20 @@ def resolve_and_store(
     return log.read().drop("type")
 
 
+def scan_names(
+    names: DataFrame, output: str, resolver: Resolver, domains_per_second: float | None, batch_size: int, layout: Layout
+) -> DataFrame:
+    """Ask what the layout needs to know about distinct normal names, and return the log."""
+    needed = roles_of(layout)
+    opening = [role for role in OPENING_ROLES if role in needed]
+
+    def ask(questions: DataFrame) -> DataFrame:
+        pace = Pace.of(domains_per_second and domains_per_second * len(opening))
+        return resolve_and_store(questions.select(*QUESTION), output, resolver, pace, batch_size * len(opening))
+
+    return ask(follow_up_questions(names, ask(opening_questions(names, opening)), with_bimi="bimi" in needed))
+
+
 def scan_domains(
     feed: DataFrame,
     output: str,
@@ -66,15 +80,7 @@ def scan_domains(
     domains at a time. A restart with the same output asks only what is missing; a new scan takes a new output. Returns
     the log, in which ``round_no`` is 2 for a follow-up.
     """
-    needed = roles_of(LAYOUTS[layout])
-    opening = [role for role in OPENING_ROLES if role in needed]
-
-    def ask(questions: DataFrame) -> DataFrame:
-        pace = Pace.of(domains_per_second and domains_per_second * len(opening))
-        return resolve_and_store(questions.select(*QUESTION), output, resolver, pace, batch_size * len(opening))
-
-    names = distinct_names(feed)
-    log = ask(follow_up_questions(names, ask(opening_questions(names, opening)), with_bimi="bimi" in needed))
+    log = scan_names(distinct_names(feed), output, resolver, domains_per_second, batch_size, LAYOUTS[layout])
     is_opening = F.col("qtype").isin([ROLES[role].qtype for role in OPENING_ROLES])
     return log.withColumn("round_no", F.when(is_opening, 1).otherwise(2))
 

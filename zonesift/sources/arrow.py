@@ -112,6 +112,15 @@ class ArrowShardSink(DataSource):
         return _ShardWriter(self.options["path"], drafts, _with_nanoseconds(to_arrow_schema(columns)))
 
 
+def register_sink(spark: SparkSession) -> None:
+    """Make the format ``arrow_shards`` known to the session's writers in this thread."""
+    if spark not in _sessions_with_sink:
+        spark.dataSource.register(ArrowShardSink)
+        _sessions_with_sink.add(spark)
+    # Spark looks a Python format up in the thread's active session, which a new thread does not have.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+
+
 def write_arrow_shards(rows: DataFrame, root: str, schema: StructType) -> str:
     """Write stream files of a fixed schema, timestamps in nanoseconds, as a new generation. Returns its folder.
 
@@ -120,9 +129,7 @@ def write_arrow_shards(rows: DataFrame, root: str, schema: StructType) -> str:
     once all tasks have succeeded; a job that fails leaves no file to read, and the earlier ones as they were.
     """
     spark = rows.sparkSession
-    if spark not in _sessions_with_sink:
-        spark.dataSource.register(ArrowShardSink)
-        _sessions_with_sink.add(spark)
+    register_sink(spark)
     folder = Generations(spark, root).next_folder()
     by_shard = conform(rows, StructType([_SHARD, *schema])).sortWithinPartitions("shard")
     by_shard.write.format(ArrowShardSink.name()).mode("append").save(qualified(spark, folder))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from zonesift.schemas import conform
 from zonesift.sources.catalog import sql_columns, sql_name, sql_text
-from zonesift.sources.files import child_names, exists, qualified, read_text, write_text
+from zonesift.sources.files import child_names, qualified, read_text, write_text
 
 BATCH = "batch"
 
@@ -51,7 +51,7 @@ class BucketedTable:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self | None:
         """The table that was created in a folder; None if there is none."""
-        if not exists(spark, f"{folder}/{_DEFINITION}"):
+        if not child_names(spark, folder, _DEFINITION):
             return None
         found = json.loads(read_text(spark, f"{folder}/{_DEFINITION}"))
         return cls(spark, folder, StructType.fromJson(found["schema"]), found["keys"], found["buckets"])

@@ -1,14 +1,23 @@
 """Opening whatever table a path holds."""
 
+from posixpath import split
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonesift.sources.buckets import BucketedTable
+from zonesift.sources.files import exists
 from zonesift.sources.generations import Generations
 from zonesift.sources.shards import read_shards
 from zonesift.sources.upserts import UpsertTable
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of an upserted, a bucketed or a replaced table, or of any Parquet file, folder or glob."""
+    """The current rows of an upserted, a bucketed or a replaced table, or of any Parquet file, folder or glob.
+
+    One of several tables that are replaced together, such as a lookup, is named as if it lay directly in their folder.
+    """
+    group, name = split(path.rstrip("/"))
+    if group and not exists(spark, path) and (generation := Generations(spark, group).current()):
+        path = f"{generation}/{name}"
     table = UpsertTable.open(spark, path) or BucketedTable.open(spark, path)
     return table.read() if table else read_shards(spark, Generations(spark, path).current() or path)
