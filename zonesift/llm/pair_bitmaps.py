@@ -5,7 +5,7 @@ kept, each as a cell of 32 bits: 10 for the word's number, 6 for its plane and 1
 number of the pair stands above those. Sorting such cells and ORing neighbours merges bitmaps without expanding them.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ BLOCK_DOCUMENTS = 1 << 14
 
 _PLANE_AT, _WORD_AT, _PAIR_AT = 16, 22, 32
 _BITS, _PLANES = (1 << _PLANE_AT) - 1, (1 << _WORD_AT) - (1 << _PLANE_AT)
-_UNPACKED_AT_ONCE = 1 << 19
+_UNPACKED_AT_ONCE = 1 << 17
 
 
 def _summed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -64,17 +64,23 @@ def postings_of(cells: np.ndarray) -> tuple[np.ndarray, dict]:
     }
 
 
-def weighted_sums(bitmaps: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """For each row of weights, one weight a bitmap: every slot's sum of weight times multiplicity."""
-    sums, done = np.zeros((len(weights), BLOCK_DOCUMENTS), np.int64), 0
+def set_bits(bitmaps: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some set bits at a time: the number of each one's bitmap, its slot, and the multiplicity that it stands for."""
+    done = 0
     for some in portions([bitmaps], _UNPACKED_AT_ONCE):
         data, offsets = flat_bytes(some)
-        cells = data.view("<u4").astype(np.int64)
-        set_bits = np.flatnonzero(np.unpackbits(cells.astype("<u2").view(np.uint8), bitorder="little").view(bool))
-        owners = set_bits >> 4
-        slots = (cells >> _WORD_AT << 4)[owners] | set_bits & 15
-        by_cell = np.repeat(weights[:, done : done + len(some)], np.diff(offsets) // 4, axis=1)
-        for total, weight in zip(sums, by_cell << ((cells & _PLANES) >> _PLANE_AT), strict=True):
-            np.add.at(total, slots, weight[owners])
+        cells, numbers = data.view("<u4").astype(np.int64), np.arange(done, done + len(some))
+        found = np.flatnonzero(np.unpackbits(cells.astype("<u2").view(np.uint8), bitorder="little").view(bool))
+        owners = found >> 4
+        slots, times = (cells >> _WORD_AT << 4)[owners] | found & 15, (1 << ((cells & _PLANES) >> _PLANE_AT))[owners]
+        yield np.repeat(numbers, np.diff(offsets) // 4)[owners], slots, times
         done += len(some)
+
+
+def weighted_sums(bitmaps: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """For each row of weights, one weight a bitmap: every slot's sum of weight times multiplicity."""
+    sums = np.zeros((len(weights), BLOCK_DOCUMENTS), np.int64)
+    for numbers, slots, times in set_bits(bitmaps):
+        for total, weight in zip(sums, weights, strict=True):
+            np.add.at(total, slots, weight[numbers] * times)
     return sums

@@ -22,12 +22,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonesift.llm.aligned_words import Tokenized, align_words
 from zonesift.llm.arrays import as_lists, lengths_of, members_of, offsets_of, portions, row_loads
-from zonesift.llm.pair_bitmaps import BLOCK_DOCUMENTS, cells_of, or_merged, postings_of, weighted_sums
+from zonesift.llm.pair_bitmaps import BLOCK_DOCUMENTS, cells_of, or_merged, postings_of, set_bits, weighted_sums
 from zonesift.llm.piece_model import PieceModel
 from zonesift.llm.spaced_words import LOAD_BYTES, WORDS_AT_ONCE, WordEncoder, spaced_words
 from zonesift.llm.text import text_or_empty
 from zonesift.llm.vocabulary import Vocabulary
 from zonesift.operators.joins import broadcast_if_small, join_hot_keys
+from zonesift.operators.screen import matching_rows
 from zonesift.sources.scratch import materialize
 
 _SIZES = ("n_a", "n_b", "n_groups")
@@ -74,6 +75,13 @@ def _score_block(postings: pa.Table, counts: pa.Table) -> pa.Table:
     return pa.table(placed | dict(zip(_SCORES, sums[:, slots], strict=True)))
 
 
+def _expanded(postings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in postings:
+        for numbers, slots, times in set_bits(batch["bitmap"]):
+            keys = {name: batch[name].take(numbers) for name in ("block", "a", "b")}
+            yield pa.record_batch(keys | {"slot": slots, "links": times})
+
+
 @dataclass(frozen=True)
 class TokenAlignment:
     """The result of ``align_tokens``.
@@ -97,6 +105,16 @@ class TokenAlignment:
         scores = blocks.applyInArrow(_score_block, ", ".join(f"{name} long" for name in ("block", "slot", *_SCORES)))
         return self.documents.join(scores, ["block", "slot"], "left").fillna(0, _SCORES).drop("block", "slot")
 
+    def documents_linking(self, pairs: DataFrame) -> DataFrame:
+        """For each distinct pair (``a``, ``b``) asked for, the ``doc_id`` and the ``links`` of every document with it.
+
+        The answer comes from the bitmaps of those pairs alone. A pair that is null or never linked gives no row.
+        """
+        asked = matching_rows(self.postings, pairs.select("a", "b"))
+        planes = asked.mapInArrow(_expanded, "block long, a int, b int, slot long, links long")
+        found = planes.groupBy("block", "slot", "a", "b").agg(F.sum("links").alias("links"))
+        return found.join(self.documents, ["block", "slot"]).select("a", "b", "doc_id", "links")
+
 
 def align_tokens(
     documents: DataFrame,
