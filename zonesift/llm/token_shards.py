@@ -145,13 +145,18 @@ class TokenShards:
         )
         return counts.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
-    def occurrences(self, token: int) -> DataFrame:
-        """Every ``position`` of a token, with the ``doc_id`` of its document and its ``offset`` in that."""
+    def occurrences(self, token: int, *following: int) -> DataFrame:
+        """Every ``position`` of a token, with the ``doc_id`` of its document and its ``offset`` in that.
+
+        With further tokens, these must follow it within the document. Runs that overlap are all found.
+        """
 
         def locate(shard: _Shard) -> Iterator[dict]:
-            found = shard.matrix.occurrences(token)
+            found = shard.matrix.find(np.array([token, *following]))
             for positions in np.split(found, range(_HANDED_ON_AT_ONCE, len(found), _HANDED_ON_AT_ONCE)):
                 owners = shard.offsets.searchsorted(positions, side="right") - 1
+                is_within = positions + len(following) < shard.offsets[owners + 1]
+                positions, owners = positions[is_within], owners[is_within]
                 offsets = positions - shard.offsets[owners]
                 yield {"position": shard.start + positions, "doc_id": shard.doc_ids.take(owners), "offset": offsets}
 

@@ -126,6 +126,15 @@ class WaveletMatrix:
             positions = self._select(plane, bit, positions - bit * self._zeros[plane])
         return positions
 
+    def find(self, run: np.ndarray) -> np.ndarray:
+        """All positions at which a run of ids begins. Only the places of its rarest id are looked at."""
+        rarest, *others = self.count(run).argsort()
+        starts = self.occurrences(int(run[rarest])) - rarest
+        starts = starts[(starts >= 0) & (starts + len(run) <= self.length)]
+        for place in others:
+            starts = starts[self.access(starts + place) == run[place]]
+        return starts
+
     def decode(self) -> np.ndarray:
         """The whole sequence, by undoing the sorts from the last plane up."""
         ids = np.zeros(self.length, np.min_scalar_type((1 << self.planes) - 1))
