@@ -51,5 +51,34 @@ def test_every_stage_takes_effect(spark, folder, tokenizer):
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in encoded)
 
 
+CLASHING = "row rows size bytes kept score decoded component_id unit copies"
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_takes_odd_rows_and_keeps_clashing_columns(spark, folder, tokenizer, name):
+    docs = with_clashes(documents_of(spark, CLEAN + ODD_DOCUMENTS), CLASHING)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    rows = result.collect()
+    assert {row[column] for row in rows for column in [*CLASHING.split(), "odd name.x"]} == {"theirs"}
+    if name == "bpe_encoding":
+        expected = Counter((doc_id, *tokenizer.encode(text or "").ids) for doc_id, text, _ in CLEAN + ODD_DOCUMENTS)
+        assert Counter((row.doc_id, *row.ids) for row in rows) == expected
+        assert all(row.round_trip for row in rows)
+        return
+
+    assert result.columns == docs.columns
+    kept, given = Counter(row[:3] for row in rows), Counter(CLEAN + ODD_DOCUMENTS)
+    wordy = Counter(row for row in given.elements() if len(plain_words(row[1])) >= 50)
+    if name == "quality_rules":
+        assert kept == wordy
+    elif name == "quality_classifier":
+        assert wordy <= kept <= given
+        assert len({kept[row] for row in given if not row[1]}) == 1
+    elif name == "near_duplicates":
+        assert kept <= given and ids_of((given - kept).elements()) == {9005: 1, 9006: 1}
+    else:
+        assert kept <= given + given and kept.total() > given.total()
+
+
 def test_empty_tables_run_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []

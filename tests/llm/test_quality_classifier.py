@@ -1,4 +1,6 @@
+import math
 import zlib
+from statistics import mean
 
 import numpy as np
 import pytest
@@ -32,6 +34,29 @@ def test_every_run_of_bytes_lies_whole_in_some_chunk(length):
     assert counts.tolist() == [1, len(chunks) - 2, 1]
 
 
+def plain_probability(network, text: bytes) -> float:
+    """The forward pass, one chunk, filter, place and byte at a time."""
+    embedding, filters, filter_biases, (of_means, of_maxima), bias = (values.tolist() for values in network)
+    padded = [*text, *[256] * (CHUNK_BYTES - len(text))]
+    last = len(padded) - CHUNK_BYTES
+    chunks = [padded[start : start + CHUNK_BYTES] for start in [*range(0, last, CHUNK_BYTES - 8), last]]
+
+    def response(taps: list[list[float]], window: list[int]) -> float:
+        return sum(math.sumprod(tap, embedding[byte]) for tap, byte in zip(taps, window, strict=True))
+
+    for taps, filter_bias, of_mean, of_maximum in zip(filters, filter_biases, of_means, of_maxima, strict=True):
+        places = range(CHUNK_BYTES - len(taps) + 1)
+        peaks = [max(response(taps, chunk[place : place + len(taps)]) for place in places) for chunk in chunks]
+        features = [math.tanh(peak + filter_bias) for peak in peaks]
+        bias += of_mean * mean(features) + of_maximum * max(features)
+    return 1 / (1 + math.exp(-bias))
+
+
+def test_the_network_computes_what_plain_loops_do(network):
+    texts = [(TEXTS[1] + TEXTS[0]).encode()[:length] for length in (0, 1, 255, 256, 257, 504, 505, 1200)]
+    assert network.probabilities(texts) == pytest.approx([plain_probability(network, text) for text in texts])
+
+
 def test_the_end_of_a_long_text_counts(network):
     clean = prose(1, 20_000)
     whole, spoiled = network.probabilities([clean.encode(), (clean + TEXTS[0] * 30).encode()])

@@ -131,6 +131,7 @@ def plan_mix(
     and ``copies`` (for all its rows together). Rows are repeats if id, source and text agree, nulls included. A null
     source is a source like any other, a null or empty text has size 0, a source without words is not taken, and an
     empty table gives no rows. The result depends on the rows, ``seed`` and ``block_size``, not on partitioning.
+    Other columns are not read, whatever their names.
     """
     if block_size < 2 * _LANDING_UNITS:
         raise ValueError(f"a block must hold at least {2 * _LANDING_UNITS} documents")

@@ -69,7 +69,7 @@ def score_quality(documents: DataFrame, network: ByteNetwork, score: str = "scor
     """Add the probability of label 1, from every byte of each row's ``text``.
 
     A null text scores as the empty one does, equal texts score equally, every row is returned, and an empty table
-    stays empty.
+    stays empty. A column that has the name of the new one is replaced, and all others stay.
     """
 
     @F.arrow_udf(DoubleType())

@@ -206,7 +206,7 @@ def apply_quality_rules(
     log ratio is at least ``min_log_ratio``; a tie passes.
 
     A null or empty text measures 0 throughout and fails. Equal texts get equal verdicts, every row is returned,
-    and an empty table stays empty.
+    and an empty table stays empty. Columns that have the names of the new ones are replaced, and all others stay.
     """
     measured = _measured(documents, ratios)
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")

@@ -47,7 +47,7 @@ def assign_shards(
     and rows that tie in both next to each other. A row goes to the shard in which its middle byte falls, so a
     shard misses the mean by no more than its largest row, and stays empty only if a row is larger than the mean.
     ``size`` must be positive and defaults to ``stored_bytes()``, which is 1 for a null or empty text. An empty
-    table stays empty.
+    table stays empty. Columns named ``shard`` or ``slot`` are replaced, and all others stay.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -89,7 +89,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, common_limit: int
     not affect the result.
 
     A null or empty text has no tokens. Every row is counted by itself, also if its id is null or repeated, and an
-    empty table gives no rows.
+    empty table gives no rows. Other columns are not read, whatever their names.
     """
     text = text_or_empty("text")
     with short_lived_shuffles(documents.sparkSession):
