@@ -46,6 +46,9 @@ def test_commands_lead_from_a_zipped_feed_to_a_published_decision(spark, tmp_pat
     assert (record["suffix"], record["is_parked"], record["decision_flag"]) == ("test", True, False)
     assert run("lookup", table=table, name="absent.test") == 1
 
+    assert run("compact", table=table) == run("list-superseded", table=table) == 0
+    assert capsys.readouterr().out.split() == [str(min(table.iterdir()))]
+
 
 def test_a_query_can_be_saved_as_of_another_day(spark, odd_folder, tmp_path):
     assert run("query", name="stamp_refresh", data=odd_folder, as_of="2025-05-05T10:00:00", save=tmp_path) == 0

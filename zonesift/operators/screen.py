@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zonesift.functions.values import is_true
 from zonesift.operators.joins import join_hot_keys
 from zonesift.schemas import conform
-from zonesift.sources.scratch import materialize_and_count
+from zonesift.sources.scratch import materialize, materialize_and_count
 
 _NAMES_PER_WORD = 4
 _SPARE_WORDS = 128
@@ -58,8 +58,8 @@ def _may_be_among(members: DataFrame, member_count: int) -> Column:
     blank = members.sparkSession.range(words).selectExpr("int(id) AS word_no", "0L AS bits")
     marked = blank.union(members.select(_word_no(words, keys), _bits(keys)))
     filled = marked.groupBy("word_no").agg(F.bit_or("bits").alias("bits"))
-    whole = filled.agg(F.expr("sort_array(collect_list(struct(word_no, bits))).bits")).scalar()
-    return F.bitwise_not(F.get(whole, _word_no(words, keys))).bitwiseAND(_bits(keys)) == 0
+    whole = materialize(filled.agg(F.expr("sort_array(collect_list(struct(word_no, bits))).bits AS words")), "filter")
+    return F.bitwise_not(F.get(whole.scalar(), _word_no(words, keys))).bitwiseAND(_bits(keys)) == 0
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:

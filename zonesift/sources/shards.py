@@ -9,8 +9,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import partial, reduce
+from contextlib import contextmanager, suppress
+from functools import cache, partial, reduce
 from threading import Lock
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -31,7 +31,7 @@ _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 _NANOSECOND_COLUMN = re.compile(r"^  \w+ int64 (.+) \(TIMESTAMP\(NANOS,(true|false)\)\)", re.MULTILINE)
 # A column that was written with nulls alone, and so without a type.
 _UNTYPED_COLUMN = re.compile(r"^  \w+ int32 (.+) \(UNKNOWN\)", re.MULTILINE)
-_FOOTERS_AT_ONCE = 16
+_FOOTERS_AT_ONCE, _FOOTERS_PROBED = 16, 64
 
 _setting_lock = Lock()
 
@@ -75,17 +75,15 @@ def _scan(spark: SparkSession, kind: _Kind, files: list[str], partitions: Struct
     return rows.withColumns(stamps | dict.fromkeys(untyped, F.lit(None)))
 
 
-def _scans(spark: SparkSession, path: str, listing: DataFrame) -> list[DataFrame]:
-    try:
-        # Spark compares the footers in a job of its own. That settles it unless units or types conflict.
-        with _inferring(spark, nanos_as_long=False):
-            return [spark.read.option("mergeSchema", True).parquet(path)]
-    except (PySparkException, Py4JJavaError):
-        if not (files := sorted(map(unquote, listing.inputFiles()))):
-            raise
-    partitions, kinds = listing.drop("path").schema, defaultdict(list)
+def _scans(spark: SparkSession, path: str, files: list[str], partitions: StructType) -> list[DataFrame]:
+    footer_of, kinds = cache(partial(parquet_schema_text, spark)), defaultdict(list)
     with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
-        for file, footer in zip(files, pool.map(partial(parquet_schema_text, spark), files), strict=True):
+        probed = pool.map(footer_of, files[:: len(files) // _FOOTERS_PROBED + 1])
+        if not any(map(_NANOSECOND_COLUMN.search, probed)):
+            # Spark compares all footers in a job of its own. That settles it unless units or types conflict after all.
+            with suppress(PySparkException, Py4JJavaError), _inferring(spark, nanos_as_long=False):
+                return [spark.read.option("mergeSchema", True).parquet(path)]
+        for file, footer in zip(files, pool.map(footer_of, files), strict=True):
             kinds[_Kind(footer, file.rsplit("/", len(partitions) + 1)[0] if len(partitions) else None)].append(file)
     return [_scan(spark, kind, alike, partitions) for kind, alike in kinds.items()]
 
@@ -106,9 +104,11 @@ def read_shards(spark: SparkSession, path: str, schema: StructType | None = None
     no row passes through Python. A folder without files is an empty table if the schema is given.
     """
     listing = list_files(spark, path, "*")
-    if schema is not None and not listing.inputFiles():
+    if not (files := sorted(map(unquote, listing.inputFiles()))):
+        if schema is None:
+            raise FileNotFoundError(f"{path} holds no files")
         return empty_table(spark, schema)
-    scans = map(_plainly_named, _scans(spark, path, listing))
+    scans = map(_plainly_named, _scans(spark, path, files, listing.drop("path").schema))
     if schema is not None:
         return reduce(DataFrame.union, (conform(rows, schema) for rows in scans))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
