@@ -164,7 +164,8 @@ def _follow_drawn_leaders(classes: DataFrame, sets: DataFrame, percent: int) ->
         links = materialize(_verified(pairs, sets, percent).select("components.*").distinct(), "links")
         spared = links.groupBy("dst").count().selectExpr("nvl(sum(double(count) * count), 0) / 2").first()[0]
         draws, in_vain = draws + 1, 0 if spared > compared else in_vain + 1
-        if spared:
+        # A draw that has not paid is not worth rewriting the cells for. The last step finds its few links again.
+        if not in_vain:
             least = least_reachable(links)
             classes = materialize(_merged(classes, least), "classes")
             cells, crowd = _still_open(_merged(cells, least))
