@@ -26,7 +26,8 @@ def store_by_domain(profiles: DataFrame, table: str, buckets: int | None = None)
 
     Each load keeps its current scan of every domain, so a name that was scanned very often swells no bucket. That is
     the last time that these wide rows are shuffled: choosing among the loads, joining the stored creation dates and
-    enriching all run bucket by bucket. The first load fixes the columns and the number of buckets.
+    enriching all run bucket by bucket. The first load fixes the columns and the number of buckets. A load that is
+    sent again adds copies, of which that choice keeps one.
     """
     spark, schema = profiles.sparkSession, profiles.schema
     stored = BucketedTable.open(spark, table) or BucketedTable.create(spark, table, schema, ["domain"], buckets)
