@@ -1,6 +1,7 @@
 """Arrow stream files: committed writes, and reads that share one file among tasks."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pyarrow as pa
@@ -90,6 +91,12 @@ def test_the_sink_never_writes_into_a_folder_that_exists(tmp_path):
         ArrowShardSink({"path": tmp_path.as_uri()}).writer(schema_of("shard domain"), overwrite=True)
 
 
+def test_any_thread_can_write(spark, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(write_arrow_shards, frame(spark, "domain", ["a.test"]), str(tmp_path), SCANS).result()
+    assert rows_of(read_arrow_shards(spark, str(tmp_path), SCANS), "domain") == [("a.test",)]
+
+
 def test_no_rows_replace_earlier_ones(spark, tmp_path):
     for rows in ([("old", "gone.test")], []):
         write_arrow_shards(frame(spark, "shard domain", rows), str(tmp_path), SCANS)

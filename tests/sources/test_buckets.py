@@ -91,6 +91,11 @@ def test_a_hot_name_is_cut_down_before_the_shuffle(spark, tmp_path):
     assert rows_of(stored.where("domain = 'hot'"), "profile_id") == [(29_997,)]
 
 
+def test_the_batch_numbers_of_another_job_are_not_taken_for_loads(spark, tmp_path):
+    stored = store_by_domain(frame(spark, "domain refresh_date batch:int", [("a.test", None, 7)]), str(tmp_path))
+    assert rows_of(stored) == [("a.test", None)]
+
+
 def test_a_folder_is_all_that_another_catalog_needs(spark, folder, tmp_path):
     moved = shutil.copytree(folder, tmp_path / "it's 100% moved")
     assert_same_rows(read_stored(spark, str(moved)), read_stored(spark, str(folder)))

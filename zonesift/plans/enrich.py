@@ -10,7 +10,7 @@ from zonesift.operators.dedup import current_profiles
 from zonesift.operators.enrichment import enrich_domains, enrich_refresh
 from zonesift.operators.lookups import Lookups
 from zonesift.schemas import PROFILE, REFRESH_SHARD, conform, extended
-from zonesift.sources.buckets import BucketedTable
+from zonesift.sources.buckets import BATCH, BucketedTable
 from zonesift.sources.parquet import write_parquet
 from zonesift.sources.shards import read_shards
 
@@ -29,7 +29,7 @@ def store_by_domain(profiles: DataFrame, table: str, buckets: int | None = None)
     enriching all run bucket by bucket. The first load fixes the columns and the number of buckets. A load that is
     sent again adds copies, of which that choice keeps one.
     """
-    spark, schema = profiles.sparkSession, profiles.schema
+    spark, schema = profiles.sparkSession, profiles.drop(BATCH).schema
     stored = BucketedTable.open(spark, table) or BucketedTable.create(spark, table, schema, ["domain"], buckets)
     stored.append(current_profiles(profiles))
     return stored.read()
