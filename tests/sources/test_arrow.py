@@ -44,7 +44,7 @@ def test_shards_survive_a_round_trip_and_lost_tasks_and_replace_earlier_ones(spa
     rows = failing_once(frame(spark, f"shard {' '.join(SCANS.names)}", scans))
     folder = tmp_path / write_arrow_shards(rows, str(tmp_path), SCANS)
     assert_same_rows(read_arrow_shards(spark, str(tmp_path), SCANS), scans)
-    assert {file.suffix or file.name for file in folder.iterdir()} == {".arrow", "_COMPLETE"}
+    assert {file.suffix or file.name for file in folder.iterdir()} == {".arrow", ".json", "_COMPLETE"}
     for file in folder.glob("*.arrow"):
         schema = pa.ipc.open_stream(file).schema
         assert (schema.names, schema.field("refresh_date").type) == (SCANS.names, pa.timestamp("ns"))
@@ -91,6 +91,67 @@ def test_the_sink_never_writes_into_a_folder_that_exists(tmp_path):
         ArrowShardSink({"path": tmp_path.as_uri()}).writer(schema_of("shard domain"), overwrite=True)
 
 
+@pytest.mark.parametrize("options", [{"compression": "gzip"}, {"maxRecordsPerFile": "0"}], ids=str)
+def test_bad_options_are_refused_before_anything_is_made(tmp_path, options):
+    with pytest.raises(ValueError, match="must be"):
+        ArrowShardSink({"path": (tmp_path / "new").as_uri(), **options}).writer(SCANS, overwrite=False)
+    assert not any(tmp_path.iterdir())
+
+
+def test_a_commit_that_is_killed_halfway_does_not_read_as_the_whole(spark, tmp_path, monkeypatch):
+    writer = ArrowShardSink({"path": (tmp_path / "new").as_uri()}).writer(schema_of("shard domain"), overwrite=False)
+    with monkeypatch.context() as patch:
+        patch.setattr(TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda: 0}))
+        drafts = writer.write(iter([pa.record_batch({"shard": ["a", "b"], "domain": ["x.test", "y.test"]})]))
+    (tmp_path / "new" / [*drafts.names][-1]).unlink()
+    with pytest.raises(FileNotFoundError):
+        writer.commit([drafts])
+    assert len([*tmp_path.rglob("*.arrow")]) == 1
+    with pytest.raises(ValueError, match="is incomplete"):
+        read_arrow_shards(spark, str(tmp_path / "new"), SCANS)
+
+
+def test_an_export_that_has_lost_a_file_or_its_last_batches_is_refused(spark, tmp_path):
+    write_arrow_shards(frame(spark, "shard domain", [("a", "x.test"), ("b", "y.test")]), str(tmp_path), SCANS)
+    file = min(tmp_path.rglob("*.arrow"))
+    (_, schema_end), _ = next(plan_splits(pa.BufferReader(file.read_bytes()), 1, file.name))
+    file.write_bytes(file.read_bytes()[:schema_end])
+    assert not pa.ipc.open_stream(file).read_all()
+    with pytest.raises(ValueError, match=file.name):
+        read_arrow_shards(spark, str(tmp_path), SCANS)
+    file.unlink()
+    with pytest.raises(ValueError, match=file.name):
+        read_arrow_shards(spark, str(tmp_path), SCANS)
+
+
+def test_a_full_file_is_followed_by_another_of_the_same_shard(spark, tmp_path):
+    rows = spark.range(23, numPartitions=1).selectExpr("IF(id < 20, 'a', NULL) AS shard", "id AS ip_int")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        write_arrow_shards(rows, str(tmp_path), SCANS, max_rows_per_file=10)
+    assert [len(pa.ipc.open_stream(file).read_all()) for file in sorted(tmp_path.rglob("*.arrow"))] == [3, 10, 10]
+    stored = read_arrow_shards(spark, str(tmp_path), SCANS).selectExpr("shard = 'a'", "ip_int")
+    assert_same_rows(stored, [(number < 20, number) for number in range(23)])
+
+
+def test_compressed_files_are_smaller_and_are_still_split(spark, tmp_path):
+    rows = spark.range(30_000, numPartitions=1).selectExpr("'a' AS shard", "repeat('x', 60) AS domain", "id AS ip_int")
+    sizes = {}
+    for codec in (None, "lz4", "zstd"):
+        folder = write_arrow_shards(rows, str(tmp_path), SCANS, codec)
+        sizes[codec] = sum(file.stat().st_size for file in (tmp_path / folder).glob("*.arrow"))
+    assert max(sizes["lz4"], sizes["zstd"]) < sizes[None] / 4
+    assert arrow_splits(spark, str(tmp_path), split_bytes=1).count() == 3
+    assert_same_rows(read_arrow_shards(spark, str(tmp_path), schema_of("domain ip_int"), split_bytes=1), rows)
+
+
+def test_only_the_wanted_columns_of_a_split_are_decoded():
+    batch = pa.record_batch({"kind": pa.array(["a", "b"]).dictionary_encode(), "ip_int": [1, 2], "domain": ["x", "y"]})
+    file = pa.BufferReader(stream_of([batch], compression="zstd"))
+    (ranges,) = plan_splits(file, 1, "the file")
+    assert [*read_split(file, ranges, lambda name: name == "ip_int")] == [batch.select(["ip_int"])]
+    assert sum(map(len, read_split(file, ranges, lambda name: False))) == 2
+
+
 def test_any_thread_can_write(spark, tmp_path):
     with ThreadPoolExecutor(1) as pool:
         pool.submit(write_arrow_shards, frame(spark, "domain", ["a.test"]), str(tmp_path), SCANS).result()

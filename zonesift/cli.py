@@ -131,7 +131,7 @@ _ANSWERING = "ingest-full-strict audit-feed reflag lookup search-passive-dns scr
 
 # The options that name a folder whose contents a job may replace.
 _REPLACED = ("output", "quarantine", "save")
-_NO_PATHS = ("command", "name", "value", "layout", "load", "database")
+_NO_PATHS = ("command", "name", "value", "layout", "load", "database", "compression")
 
 
 def _suffix_rules(spark: SparkSession, path: str) -> SuffixRules:

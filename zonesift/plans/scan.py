@@ -16,7 +16,7 @@ from zonesift.operators.questions import OPENING_ROLES, ROLES, follow_up_questio
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.plans.batches import in_batches
 from zonesift.schemas import DNS_ANSWERS, DNS_PROFILES, extended
-from zonesift.sources.arrow import read_arrow_shards, write_arrow_shards
+from zonesift.sources.arrow import Codec, read_arrow_shards, write_arrow_shards
 from zonesift.sources.parquet import AppendOnlyTable, write_parquet
 from zonesift.sources.shards import read_shards
 
@@ -105,12 +105,18 @@ def build_profiles(
     return write_parquet(profiles, output)
 
 
-def export_arrow_shards(profiles: DataFrame, output: str, layout: LayoutName = "clean") -> str:
+def export_arrow_shards(
+    profiles: DataFrame,
+    output: str,
+    layout: LayoutName = "clean",
+    compression: Codec | None = None,
+    max_rows_per_file: int | None = None,
+) -> str:
     """Write profiles as Arrow stream files, at least one for each value of their shard column.
 
     The files appear together, in a new folder under the output, or not at all. Returns that folder.
     """
-    return write_arrow_shards(profiles, output, LAYOUTS[layout].schema)
+    return write_arrow_shards(profiles, output, LAYOUTS[layout].schema, compression, max_rows_per_file)
 
 
 def convert_arrow_shards(

@@ -1,12 +1,15 @@
 """Arrow IPC stream files, the format in which scanning machines hand over their shards."""
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 from pathlib import PurePosixPath
+from typing import Literal, NamedTuple, get_args
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -19,11 +22,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from zonesift.schemas import conform
 from zonesift.sources.arrow_splits import plan_splits, read_split
-from zonesift.sources.files import list_files, locate_in_task, qualified
+from zonesift.sources.files import child_sizes, exists, list_files, locate_in_task, qualified, read_text
 from zonesift.sources.generations import COMPLETE_MARKER, Generations
 
+Codec = Literal["lz4", "zstd"]
+
 SPLIT_BYTES = 32 << 20
 
+_FILE_SIZES = "_files.json"
+_MOVES_AT_ONCE = 32
 _SHARD = StructField("shard", StringType())
 _SPLITS = pa.schema({"path": pa.string(), "ranges": pa.list_(pa.list_(pa.int64()))})
 
@@ -46,11 +53,31 @@ def _shard_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Rec
             yield shard, batch.slice(start, end - start)
 
 
+class _File(NamedTuple):
+    """One of a task's files: its shard, and how many files of that shard the task has filled before it."""
+
+    shard: str | None
+    number: int
+
+
+def _file_runs(batches: Iterable[pa.RecordBatch], max_rows: int | None) -> Iterator[tuple[_File, pa.RecordBatch]]:
+    """Cut batches that are sorted by shard wherever the shard changes or a file is full."""
+    for shard, runs in groupby(_shard_runs(batches), key=itemgetter(0)):
+        written = 0
+        for _, batch in runs:
+            while len(batch):
+                number, held = divmod(written, max_rows) if max_rows else (0, 0)
+                fitting = batch[: max_rows - held] if max_rows else batch
+                yield _File(shard, number), fitting
+                batch, written = batch[len(fitting) :], written + len(fitting)
+
+
 @dataclass
 class _Drafts(WriterCommitMessage):
-    """The files of one attempt at a task: the final name for each draft."""
+    """The files of one attempt at a task: the final name for each draft, and the size in bytes for each name."""
 
     names: dict[str, str]
+    sizes: dict[str, int]
 
 
 @dataclass
@@ -60,31 +87,41 @@ class _ShardWriter(DataSourceArrowWriter):
     folder: str
     drafts: str
     schema: pa.Schema
+    compression: Codec | None
+    max_rows: int | None
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
         file_system, folder = locate_in_task(self.folder)
-        names = {}
-        for number, (shard, runs) in enumerate(groupby(_shard_runs(iterator), key=itemgetter(0))):
+        names, sizes, options = {}, {}, pa.ipc.IpcWriteOptions(compression=self.compression)
+        for number, ((shard, _), runs) in enumerate(groupby(_file_runs(iterator, self.max_rows), key=itemgetter(0))):
             draft = f"{self.drafts}/{uuid.uuid4().hex}"
             names[draft] = f"part-{TaskContext.get().partitionId():05d}-{number:04d}.arrow"
             schema = self.schema.with_metadata({} if shard is None else {"shard": shard})
-            with file_system.open_output_stream(f"{folder}/{draft}") as file, pa.ipc.new_stream(file, schema) as stream:
-                for _, batch in runs:
-                    stream.write_batch(batch.select(schema.names).cast(schema))
-        return _Drafts(names)
+            with file_system.open_output_stream(f"{folder}/{draft}") as file:
+                with pa.ipc.new_stream(file, schema, options=options) as stream:
+                    for _, batch in runs:
+                        stream.write_batch(batch.select(schema.names).cast(schema))
+                sizes[names[draft]] = file.tell()
+        return _Drafts(names, sizes)
 
     def commit(self, messages: list[_Drafts]) -> None:
         file_system, folder = locate_in_task(self.folder)
-        for drafts in messages:
-            for draft, name in drafts.names.items():
-                file_system.move(f"{folder}/{draft}", f"{folder}/{name}")
+        # The list comes first, so that readers notice a commit that was killed halfway.
+        with file_system.open_output_stream(f"{folder}/{self.drafts}/{_FILE_SIZES}") as file:
+            file.write(json.dumps({name: size for drafts in messages for name, size in drafts.sizes.items()}).encode())
+        file_system.move(f"{folder}/{self.drafts}/{_FILE_SIZES}", f"{folder}/{_FILE_SIZES}")
+        moves = [(f"{folder}/{draft}", f"{folder}/{name}") for one in messages for draft, name in one.names.items()]
+        # On an object store every move is a copy, so many are under way at once.
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            for moved in [pool.submit(file_system.move, *move) for move in moves]:
+                moved.result()
         file_system.delete_dir(f"{folder}/{self.drafts}")
         file_system.open_output_stream(f"{folder}/{COMPLETE_MARKER}").close()
 
     def abort(self, messages: list[_Drafts | None]) -> None:
         file_system, folder = locate_in_task(self.folder)
         # Some files have their names if it was the commit that failed.
-        for name in (name for drafts in messages if drafts for name in drafts.names.values()):
+        for name in [*(name for drafts in messages if drafts for name in drafts.names.values()), _FILE_SIZES]:
             with suppress(FileNotFoundError):
                 file_system.delete_file(f"{folder}/{name}")
         # A task that is still dying may add a draft meanwhile. It stays hidden, and must not hide the job's own error.
@@ -95,7 +132,8 @@ class _ShardWriter(DataSourceArrowWriter):
 class ArrowShardSink(DataSource):
     """The format ``arrow_shards``: a new folder of stream files, one for each task and run of equal ``shard`` values.
 
-    The folder must not exist yet. A job that fails leaves it empty.
+    The folder must not exist yet. A job that fails leaves it empty; one that succeeds also lists its files with their
+    sizes in ``_files.json``. The options are ``compression`` (``lz4`` or ``zstd``) and ``maxRecordsPerFile``.
     """
 
     @classmethod
@@ -103,13 +141,20 @@ class ArrowShardSink(DataSource):
         return "arrow_shards"
 
     def writer(self, schema: StructType, overwrite: bool) -> _ShardWriter:
+        compression, cap = self.options.get("compression"), self.options.get("maxRecordsPerFile")
+        max_rows = None if cap is None else int(cap)
+        if compression not in (None, *get_args(Codec)):
+            raise ValueError(f"the compression must be one of {', '.join(get_args(Codec))}")
+        if max_rows is not None and max_rows < 1:
+            raise ValueError("a file must be allowed at least one row")
         file_system, folder = locate_in_task(self.options["path"])
         if file_system.get_file_info(folder).type != pa.fs.FileType.NotFound:
             raise FileExistsError(self.options["path"])
         drafts = f"_drafts-{uuid.uuid4().hex}"
         file_system.create_dir(f"{folder}/{drafts}")
         columns = StructType([field for field in schema if field.name != _SHARD.name]).toNullable()
-        return _ShardWriter(self.options["path"], drafts, _with_nanoseconds(to_arrow_schema(columns)))
+        stored = _with_nanoseconds(to_arrow_schema(columns))
+        return _ShardWriter(self.options["path"], drafts, stored, compression, max_rows)
 
 
 def register_sink(spark: SparkSession) -> None:
@@ -121,21 +166,39 @@ def register_sink(spark: SparkSession) -> None:
     getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
 
 
-def write_arrow_shards(rows: DataFrame, root: str, schema: StructType) -> str:
+def write_arrow_shards(
+    rows: DataFrame,
+    root: str,
+    schema: StructType,
+    compression: Codec | None = None,
+    max_rows_per_file: int | None = None,
+) -> str:
     """Write stream files of a fixed schema, timestamps in nanoseconds, as a new generation. Returns its folder.
 
     Each task writes one file for each value of the rows' ``shard`` column, so a large shard is written by many tasks
     and nothing is shuffled. The shard's name goes into the file's metadata. The files replace those of earlier runs
     once all tasks have succeeded; a job that fails leaves no file to read, and the earlier ones as they were.
+
+    A ``compression`` applies within each record batch, so the files stay plain Arrow streams and can still be split.
     """
     spark = rows.sparkSession
     register_sink(spark)
     folder = Generations(spark, root).next_folder()
     by_shard = conform(rows, StructType([_SHARD, *schema])).sortWithinPartitions("shard")
-    by_shard.write.format(ArrowShardSink.name()).mode("append").save(qualified(spark, folder))
+    chosen = {"compression": compression, "maxRecordsPerFile": max_rows_per_file}
+    options = {name: value for name, value in chosen.items() if value is not None}
+    by_shard.write.format(ArrowShardSink.name()).mode("append").save(qualified(spark, folder), **options)
     return folder
 
 
+def _require_whole(spark: SparkSession, folder: str) -> None:
+    """Refuse an export that lacks a file or a part of one. Files that come without a list are taken as they are."""
+    if exists(spark, f"{folder}/{_FILE_SIZES}"):
+        written, found = json.loads(read_text(spark, f"{folder}/{_FILE_SIZES}")), child_sizes(qualified(spark, folder))
+        if damaged := sorted(name for name, size in written.items() if found.get(name) != size):
+            raise ValueError(f"{folder} is incomplete: {len(damaged)} missing or altered files, such as {damaged[0]}")
+
+
 def arrow_splits(spark: SparkSession, path: str, pattern: str = "*.arrow", split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """An index of the matching files: the ``path`` and the byte ``ranges`` of each part that can be read by itself.
 
@@ -149,8 +212,9 @@ def arrow_splits(spark: SparkSession, path: str, pattern: str = "*.arrow", split
                 splits = [*plan_splits(file, split_bytes, location)]
             yield pa.record_batch({"path": [location] * len(splits), "ranges": splits}, _SPLITS)
 
-    files = list_files(spark, Generations(spark, path).current() or path, pattern)
-    return files.select("path").mapInArrow(index, from_arrow_schema(_SPLITS))
+    folder = Generations(spark, path).current() or path
+    _require_whole(spark, folder)
+    return list_files(spark, folder, pattern).select("path").mapInArrow(index, from_arrow_schema(_SPLITS))
 
 
 def read_arrow_shards(
@@ -160,7 +224,8 @@ def read_arrow_shards(
 
     Only the index of ``arrow_splits`` is shuffled. Columns are matched by name, with ``-`` read as ``_``, and absent
     ones are null. Timestamps are cut to microseconds. ``shard`` comes from a file's metadata, or else is its name.
-    A file that ends within a message fails the job.
+    Other columns are not decoded. A file that ends within a message fails the job, and so does an export of
+    ``write_arrow_shards`` that has lost a file or the end of one, say while it was copied.
     """
     sharded = StructType([_SHARD, *schema])
     target = to_arrow_schema(sharded)
@@ -177,7 +242,8 @@ def read_arrow_shards(
         for split in (split for splits in assigned for split in splits.to_pylist()):
             file_system, inner_path = locate_in_task(split["path"])
             with file_system.open_input_file(inner_path) as file:
-                yield from (fitted(batch, inner_path) for batch in read_split(file, split["ranges"]))
+                batches = read_split(file, split["ranges"], lambda name: name.replace("-", "_") in target.names)
+                yield from (fitted(batch, inner_path) for batch in batches)
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return arrow_splits(spark, path, pattern, split_bytes).repartition(tasks).mapInArrow(read, sharded)

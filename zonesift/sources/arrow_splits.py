@@ -6,7 +6,7 @@ to end, those bytes are a stream of their own.
 """
 
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -104,6 +104,10 @@ def plan_splits(file: pa.NativeFile, split_bytes: int, name: str) -> Iterator[li
         yield [*preamble, (start, end)]
 
 
-def read_split(file: pa.NativeFile, ranges: Sequence[ByteRange]) -> Iterator[pa.RecordBatch]:
-    """The record batches of one split."""
-    return iter(pa.ipc.open_stream(b"".join(file.read_at(end - start, start) for start, end in ranges)))
+def read_split(
+    file: pa.NativeFile, ranges: Sequence[ByteRange], is_wanted: Callable[[str], bool] = lambda name: True
+) -> Iterator[pa.RecordBatch]:
+    """The record batches of one split, with the columns whose names are wanted; with all, if none is."""
+    stream = b"".join(file.read_at(end - start, start) for start, end in ranges)
+    wanted = [place for place, name in enumerate(pa.ipc.open_stream(stream).schema.names) if is_wanted(name)]
+    return iter(pa.ipc.open_stream(stream, options=pa.ipc.IpcReadOptions(included_fields=wanted)))

@@ -112,3 +112,10 @@ def locate_in_task(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and inner path of a qualified path, for tasks that stream a file themselves."""
     scheme, _, rest = path.partition(":")
     return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
+def child_sizes(folder: str) -> dict[str, int]:
+    """The size in bytes of each file in a qualified folder, from one listing by Arrow."""
+    file_system, inner_path = locate_in_task(folder)
+    children = file_system.get_file_info(arrow_fs.FileSelector(inner_path))
+    return {child.base_name: child.size for child in children if child.is_file}
