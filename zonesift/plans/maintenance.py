@@ -2,22 +2,26 @@
 
 from pyspark.sql import SparkSession
 
+from zonesift.sources.files import child_names
 from zonesift.sources.generations import Generations
-from zonesift.sources.parquet import compact_partition
+from zonesift.sources.parquet import STAGING, compact_fragmented, compact_partition
 from zonesift.sources.upserts import UpsertTable
 
 
 def compact(spark: SparkSession, table: str, partition: str | None = None) -> None:
-    """Rewrite an upserted table, or a finished partition of an appended one, as a few large files.
+    """Rewrite an upserted table, or partitions of an appended one, as a few large files.
 
-    Name the partition like its folder, as in ``month=2024-01-01``. No job may write to the table meanwhile.
+    Name a partition like its folder, as in ``month=2024-01-01``; without one, all that consist of small files are
+    rewritten. No job may write to the table meanwhile. A run that was killed can simply be repeated.
     """
     if partition is not None:
         compact_partition(spark, table, partition)
     elif upserted := UpsertTable.open(spark, table):
         upserted.compact()
+    elif child_names(spark, table, "*=*") or child_names(spark, table, STAGING):
+        compact_fragmented(spark, table)
     else:
-        raise ValueError(f"{table} is no upserted table; name the partition to rewrite")
+        raise ValueError(f"{table} is no upserted table, and has no partition to rewrite")
 
 
 def list_superseded(spark: SparkSession, table: str) -> str:

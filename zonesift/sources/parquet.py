@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonesift.schemas import conform
-from zonesift.sources.files import child_names, exists
+from zonesift.sources.buckets import BucketedTable
+from zonesift.sources.files import child_names, exists, is_complete, total_bytes, write_text
 
 SHARD_ROWS = 27_000_000
+# A partition whose files are on average at least this large gains little from being compacted.
+COMPACT_FILE_BYTES = 8 << 20
+# The folders in which Spark stages a dynamic overwrite.
+STAGING = ".spark-staging-*"
 
 # What Spark calls the partition of null and of the empty text.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The mark on a staging folder that a killed job left, once nothing more is needed from it.
+_SETTLED = "_SETTLED"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -71,17 +78,60 @@ def _partition_value(folder_name: str) -> str | None:
     return None if value == _NULL_PARTITION else value
 
 
+def _rewrite(spark: SparkSession, source: str, root: str, partition: str) -> None:
+    if BucketedTable.open(spark, root):
+        raise ValueError(f"{root} is bucketed, and a plain rewrite would lose its buckets")
+    column, value = partition.partition("=")[0], F.lit(_partition_value(partition)).cast("string")
+    rows = spark.read.option("mergeSchema", True).parquet(f"{source}/{partition}").hint("rebalance")
+    replace_partitions(rows.withColumn(column, value), root, [column])
+
+
+def resume_compaction(spark: SparkSession, root: str) -> None:
+    """Put back a partition of an appended table whose compaction was killed while it exchanged the files.
+
+    Spark removes the old files just before it moves the staged ones in. As the table only grows, a whole staged copy
+    that has more rows than its partition proves that the job died in between. Otherwise this is one listing.
+    """
+
+    def rows_in(folder: str) -> int:
+        return spark.read.parquet(folder).count() if child_names(spark, folder, "*.parquet") else 0
+
+    for staging in (f"{root}/{name}" for name in child_names(spark, root, STAGING)):
+        if is_complete(spark, staging) and not exists(spark, f"{staging}/{_SETTLED}"):
+            for partition in child_names(spark, staging, "*=*"):
+                if rows_in(f"{staging}/{partition}") > rows_in(f"{root}/{partition}"):
+                    _rewrite(spark, staging, root, partition)
+            write_text(spark, f"{staging}/{_SETTLED}", "")
+
+
 def compact_partition(spark: SparkSession, root: str, partition: str) -> None:
     """Rewrite one partition, named as ``column=value``, into as few files as its size allows.
 
     This is a plain dynamic overwrite: Spark stages the new files, and exchanges them for the old ones only when all
-    are written. Nothing may add to the partition or read it meanwhile.
+    are written. Nothing may add to the partition or read it meanwhile. A run that was killed can simply be repeated.
     """
     column, folder = partition.partition("=")[0], f"{root}/{partition}"
     if column == partition or child_names(spark, folder, "*=*"):
         raise ValueError(f"{partition} must be named as column=value, and must not be partitioned further")
-    rows = spark.read.option("mergeSchema", True).parquet(folder).hint("rebalance")
-    replace_partitions(rows.withColumn(column, F.lit(_partition_value(partition)).cast("string")), root, [column])
+    resume_compaction(spark, root)
+    _rewrite(spark, root, root, partition)
+
+
+def compact_fragmented(spark: SparkSession, root: str, file_bytes: int = COMPACT_FILE_BYTES) -> list[str]:
+    """Compact every partition that has several files of less than ``file_bytes`` on average, and name those.
+
+    The others are not opened, so a nightly run costs what the day's loads touched.
+    """
+
+    def is_fragmented(partition: str) -> bool:
+        files = len(child_names(spark, f"{root}/{partition}", "*.parquet"))
+        return files > 1 and total_bytes(spark, [f"{root}/{partition}"]) < files * file_bytes
+
+    resume_compaction(spark, root)
+    fragmented = [*filter(is_fragmented, child_names(spark, root, "*=*"))]
+    for partition in fragmented:
+        compact_partition(spark, root, partition)
+    return fragmented
 
 
 @dataclass(frozen=True)
@@ -108,12 +158,14 @@ class AppendOnlyTable:
         once = rows.dropDuplicates(list(self.keys))
         if not exists(self.spark, self.path):
             return once
+        resume_compaction(self.spark, self.path)
         stored = self._partitions_of(rows) if self.partition else self.read()
         same_key = F.expr(" AND ".join(f"offered.`{key}` <=> stored.`{key}`" for key in self.keys))
         return once.alias("offered").join(stored.alias("stored"), same_key, "left_anti")
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, creating the table if need be, and return how many were saved."""
+        resume_compaction(self.spark, self.path)
         saved = Observation()
         writer = conform(rows, self.schema).observe(saved, F.count("*").alias("rows")).write.mode("append")
         # Each load is staged under a number of its own, so what a killed job left is never committed with a later one.
@@ -125,6 +177,7 @@ class AppendOnlyTable:
         """Rewrite the partitions of the given values, or else all, each into a few files. No row changes."""
         if not self.partition:
             raise ValueError("only a partitioned table can be compacted")
+        resume_compaction(self.spark, self.path)
         for name in self._partition_names({*map(str, finished)} if finished else None):
             compact_partition(self.spark, self.path, name)
 
