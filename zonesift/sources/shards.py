@@ -8,11 +8,9 @@ ordinary scan that is split and pruned as usual, and an expression turns the int
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from threading import Lock
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -23,26 +21,16 @@ from pyspark.sql.types import StructType
 
 from zonesift.schemas import conform
 from zonesift.sources.catalog import sql_name
-from zonesift.sources.files import list_files, parquet_schema_text
+from zonesift.sources.files import list_files
+from zonesift.sources.footers import Footer, files_by_footer
 from zonesift.sources.parquet import empty_table
 
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
-# A top-level column in nanoseconds as a footer spells it: its name, and whether it is an instant or has no zone.
-_NANOSECOND_COLUMN = re.compile(r"^  \w+ int64 (.+) \(TIMESTAMP\(NANOS,(true|false)\)\)", re.MULTILINE)
-# A column that was written with nulls alone, and so without a type.
-_UNTYPED_COLUMN = re.compile(r"^  \w+ int32 (.+) \(UNKNOWN\)", re.MULTILINE)
-_FOOTERS_AT_ONCE, _FOOTERS_PROBED = 16, 64
+_FOOTERS_PROBED = 64
 
 _setting_lock = Lock()
 
 
-class _Kind(NamedTuple):
-    """What files must share to be one scan: their schema, and the folder above their partition folders."""
-
-    footer: str
-    base: str | None
-
-
 @contextmanager
 def _inferring(spark: SparkSession, nanos_as_long: bool) -> Iterator[None]:
     """Hold the setting for as long as a schema is inferred. Scans that are given their schema do not depend on it."""
@@ -63,29 +51,29 @@ def _timestamp(name: str, is_instant: bool) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * ({micros})")
 
 
-def _scan(spark: SparkSession, kind: _Kind, files: list[str], partitions: StructType) -> DataFrame:
+def _scan(spark: SparkSession, files: list[str], footer: Footer, partitions: StructType, base: str | None) -> DataFrame:
+    """Files that share their footer's schema, and the ``base`` folder above their partition folders."""
     literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
     with _inferring(spark, nanos_as_long=True):
         stored = spark.read.parquet(literal[0]).schema
-    untyped = _UNTYPED_COLUMN.findall(kind.footer)
-    typed = [field for field in stored if field.name not in (*untyped, *partitions.names)]
+    typed = [field for field in stored if field.name not in (*footer.untyped, *partitions.names)]
     reader = spark.read.schema(StructType([*typed, *partitions]))
-    rows = (reader.option("basePath", kind.base) if kind.base else reader).parquet(*literal)
-    stamps = {name: _timestamp(name, utc == "true") for name, utc in _NANOSECOND_COLUMN.findall(kind.footer)}
-    return rows.withColumns(stamps | dict.fromkeys(untyped, F.lit(None)))
+    rows = (reader.option("basePath", base) if base else reader).parquet(*literal)
+    stamps = {name: _timestamp(name, is_instant) for name, is_instant in footer.in_nanoseconds}
+    return rows.withColumns(stamps | dict.fromkeys(footer.untyped, F.lit(None)))
 
 
 def _scans(spark: SparkSession, path: str, files: list[str], partitions: StructType) -> list[DataFrame]:
-    footer_of, kinds = cache(partial(parquet_schema_text, spark)), defaultdict(list)
-    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
-        probed = pool.map(footer_of, files[:: len(files) // _FOOTERS_PROBED + 1])
-        if not any(map(_NANOSECOND_COLUMN.search, probed)):
-            # Spark compares all footers in a job of its own. That settles it unless units or types conflict after all.
-            with suppress(PySparkException, Py4JJavaError), _inferring(spark, nanos_as_long=False):
-                return [spark.read.option("mergeSchema", True).parquet(path)]
-        for file, footer in zip(files, pool.map(footer_of, files), strict=True):
-            kinds[_Kind(footer, file.rsplit("/", len(partitions) + 1)[0] if len(partitions) else None)].append(file)
-    return [_scan(spark, kind, alike, partitions) for kind, alike in kinds.items()]
+    probed = files[:: len(files) // _FOOTERS_PROBED + 1]
+    footers, kinds = files_by_footer(spark, probed), defaultdict(list)
+    if not any(footer.in_nanoseconds for footer in footers):
+        # Spark compares all footers in a job of its own. That settles it unless units or types conflict after all.
+        with suppress(PySparkException, Py4JJavaError), _inferring(spark, nanos_as_long=False):
+            return [spark.read.option("mergeSchema", True).parquet(path)]
+    for footer, alike in (footers if probed == files else files_by_footer(spark, files)).items():
+        for file in alike:
+            kinds[footer, file.rsplit("/", len(partitions) + 1)[0] if len(partitions) else None].append(file)
+    return [_scan(spark, alike, footer, partitions, base) for (footer, base), alike in kinds.items()]
 
 
 def _plainly_named(rows: DataFrame) -> DataFrame:
