@@ -6,7 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from zonesift.llm.arrays import as_lists, lengths_of, members_of, offsets_of
+from zonesift.llm.arrays import as_lists, lengths_of, members_of, offsets_of, portions
+
+# Aligning takes some fifty times the bytes of the words in working memory, so it is done for this many at once.
+_ALIGNED_AT_ONCE = 1 << 18
 
 
 class Tokenized(NamedTuple):
@@ -43,18 +46,19 @@ def _distinct_ids(groups: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return offsets_of(np.bincount(cells >> 32, minlength=len(groups))), cells & 0xFFFFFFFF, times
 
 
-def _links(in_a: pa.ListArray, in_b: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Pair the ids within each group. Equal ids are counted first, so a long run of one character makes few pairs."""
+def _links(in_a: pa.ListArray, in_b: pa.ListArray) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
+    """Pair the ids within each group: the offsets of the groups' pairs, the pairs, and how often each occurs.
+
+    Equal ids are counted first, so a long run of one character makes few pairs.
+    """
     (a_offsets, a_ids, a_times), (b_offsets, b_ids, b_times) = _distinct_ids(in_a), _distinct_ids(in_b)
     partners, counts = members_of(b_offsets, np.repeat(np.arange(len(in_a)), np.diff(a_offsets)))
     links = pa.array(np.repeat(a_ids << 32, counts) | b_ids[partners]).dictionary_encode()
-    pairs = np.column_stack(divmod(links.dictionary.to_numpy(), 1 << 32))
-    times = np.repeat(a_times, counts) * b_times[partners]
-    return offsets_of(counts)[a_offsets], links.indices.to_numpy(), times, pairs
+    return offsets_of(counts)[a_offsets], links, np.repeat(a_times, counts) * b_times[partners]
 
 
-def align_words(words: pa.Array, *sides: Tokenized) -> AlignedWords:
-    """Align the tokenizations A and B of each word. A word that either of them does not spell has no tokens."""
+def _align_some(words: pa.Array, sides: list[Tokenized]) -> tuple:
+    """The fields of ``AlignedWords`` up to ``times``, but with a count of links for each word, and links as pairs."""
     is_spelled = np.logical_and(*(side.spells(words) for side in sides))
     ids = [side.ids.filter(is_spelled).flatten() for side in sides]
     borders = [offsets_of(lengths_of(side.tokens)[own.to_numpy()]) for side, own in zip(sides, ids, strict=True)]
@@ -65,5 +69,25 @@ def align_words(words: pa.Array, *sides: Tokenized) -> AlignedWords:
     listed = (pc.binary_join(groups.cast(pa.list_(pa.string())), ",") for groups in grouped)
     groups = pc.binary_join(as_lists(first_groups, pc.binary_join_element_wise(*listed, "|")), ";")
     sizes = (*(lengths_of(side.ids) * is_spelled for side in sides), np.diff(first_groups))
-    group_offsets, *links = _links(*grouped)
-    return AlignedWords(is_spelled, sizes, groups, group_offsets[first_groups], *links)
+    group_offsets, links, times = _links(*grouped)
+    return is_spelled, sizes, groups, np.diff(group_offsets[first_groups]), links, times
+
+
+def align_words(words: pa.Array, *sides: Tokenized, bytes_at_once: int = _ALIGNED_AT_ONCE) -> AlignedWords:
+    """Align the tokenizations A and B of each word. A word that either of them does not spell has no tokens."""
+    parts, done = [], 0
+    for some in [*portions([words], bytes_at_once)] or [words]:
+        own = np.arange(done, done + len(some))
+        parts.append(_align_some(some, [side._replace(ids=side.ids.take(own)) for side in sides]))
+        done += len(some)
+    is_spelled, sizes, groups, link_counts, links, times = zip(*parts, strict=True)
+    links = pa.concat_arrays(links)
+    return AlignedWords(
+        is_spelled=np.concatenate(is_spelled),
+        sizes=tuple(np.hstack(sizes)),
+        groups=pa.concat_arrays(groups),
+        link_offsets=offsets_of(np.concatenate(link_counts)),
+        links=links.indices.to_numpy(),
+        times=np.concatenate(times),
+        pairs=np.column_stack(divmod(links.dictionary.to_numpy(), 1 << 32)),
+    )
