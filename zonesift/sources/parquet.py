@@ -78,9 +78,15 @@ def _partition_value(folder_name: str) -> str | None:
     return None if value == _NULL_PARTITION else value
 
 
-def _rewrite(spark: SparkSession, source: str, root: str, partition: str) -> None:
+def _require_rewritable(spark: SparkSession, root: str, partitions: Sequence[str]) -> None:
     if BucketedTable.open(spark, root):
         raise ValueError(f"{root} is bucketed, and a plain rewrite would lose its buckets")
+    for partition in partitions:
+        if "=" not in partition or child_names(spark, f"{root}/{partition}", "*=*"):
+            raise ValueError(f"{partition} must be named as column=value, and must not be partitioned further")
+
+
+def _rewrite(spark: SparkSession, source: str, root: str, partition: str) -> None:
     column, value = partition.partition("=")[0], F.lit(_partition_value(partition)).cast("string")
     rows = spark.read.option("mergeSchema", True).parquet(f"{source}/{partition}").hint("rebalance")
     replace_partitions(rows.withColumn(column, value), root, [column])
@@ -110,9 +116,7 @@ def compact_partition(spark: SparkSession, root: str, partition: str) -> None:
     This is a plain dynamic overwrite: Spark stages the new files, and exchanges them for the old ones only when all
     are written. Nothing may add to the partition or read it meanwhile. A run that was killed can simply be repeated.
     """
-    column, folder = partition.partition("=")[0], f"{root}/{partition}"
-    if column == partition or child_names(spark, folder, "*=*"):
-        raise ValueError(f"{partition} must be named as column=value, and must not be partitioned further")
+    _require_rewritable(spark, root, [partition])
     resume_compaction(spark, root)
     _rewrite(spark, root, root, partition)
 
@@ -127,10 +131,11 @@ def compact_fragmented(spark: SparkSession, root: str, file_bytes: int = COMPACT
         files = len(child_names(spark, f"{root}/{partition}", "*.parquet"))
         return files > 1 and total_bytes(spark, [f"{root}/{partition}"]) < files * file_bytes
 
+    _require_rewritable(spark, root, child_names(spark, root, "*=*"))
     resume_compaction(spark, root)
     fragmented = [*filter(is_fragmented, child_names(spark, root, "*=*"))]
     for partition in fragmented:
-        compact_partition(spark, root, partition)
+        _rewrite(spark, root, root, partition)
     return fragmented
 
 
