@@ -67,6 +67,21 @@ def test_after_a_failure_halfway_readers_see_all_nine_old_tables(spark, suffixes
     assert "Subquery" not in plan_of(spark.table("switched.phishing_domains"))
 
 
+def test_a_list_that_arrives_emptied_switches_none_of_the_tables(spark, suffixes, raw_lists, tmp_path):
+    output = str(tmp_path / "lookups")
+    refresh_lookups(spark, str(raw_lists), suffixes, output, min_share=0.5)
+    (raw_lists / "malware.txt").write_text("new.test\n")
+    (raw_lists / "phishing.txt").write_text("")
+    with pytest.raises(ValueError, match="would shrink phishing_domains from 1 to 0 rows$"):
+        refresh_lookups(spark, str(raw_lists), suffixes, output, min_share=0.5)
+    kept = Lookups.load(spark, output)
+    assert rows_of(kept.phishing_domains.union(kept.malware_domains), "domain") == [("bad.test",), ("worse.test",)]
+
+    (raw_lists / "phishing.txt").write_text("other.test\n")
+    renewed = refresh_lookups(spark, str(raw_lists), suffixes, output, min_share=1.0)
+    assert rows_of(renewed.malware_domains, "domain") == [("new.test",)]
+
+
 def test_lookups_that_were_never_completed_cannot_be_opened(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Lookups.load(spark, str(tmp_path))

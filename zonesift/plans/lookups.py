@@ -1,5 +1,6 @@
 """Rebuilding the lookup tables."""
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -16,6 +17,7 @@ from zonesift.sources.catalog import switch_together
 from zonesift.sources.files import qualified
 from zonesift.sources.generations import Generations
 from zonesift.sources.lookup_files import read_host_list, read_list_with_header
+from zonesift.sources.parquet import read_if_stored
 from zonesift.sources.shards import read_shards
 
 HAND_KEPT_LISTS = ("mx_status", "mx_suffix", "webmail", "asn_ip4", "tld_lookup")
@@ -52,14 +54,29 @@ def store_create_dates(dates: DataFrame, folder: str, buckets: int | None = None
     return table
 
 
+def _refuse_shrunken(old: Lookups, new: Mapping[str, DataFrame], min_share: float) -> None:
+    counts = {name: (getattr(old, name).count(), rows.count()) for name, rows in new.items()}
+    if shrunken := [f"{name} from {was} to {now} rows" for name, (was, now) in counts.items() if now < min_share * was]:
+        raise ValueError(f"the lookups were not switched, because that would shrink {', '.join(shrunken)}")
+
+
 def store_lookups(
-    spark: SparkSession, lookups: Lookups, output: str, database: str | None = None, buckets: int | None = None
+    spark: SparkSession,
+    lookups: Lookups,
+    output: str,
+    database: str | None = None,
+    buckets: int | None = None,
+    min_share: float = 0.0,
 ) -> Lookups:
     """Store the nine tables as a new generation under ``output``, which counts only once all of them are written.
 
     The creation dates, which are as many as the domains, are bucketed by domain. With a catalog ``database``, nine
-    views of the tables' names are switched to the new generation in one step.
+    views of the tables' names are switched to the new generation in one step. If a table has less than ``min_share``
+    of the rows that it had before, that is an error and none of the nine is switched.
     """
+    if not 0 <= min_share <= 1:
+        raise ValueError("the least share must lie between 0 and 1")
+    old = Lookups.load(spark, output) if min_share and Generations(spark, output).current() else None
     lookups = replace(lookups, asn_pieces=owner_pieces(lookups.asn_ip4))
 
     @inheritable_thread_target(spark)
@@ -73,6 +90,9 @@ def store_lookups(
     # Most of the tables are too small to occupy a cluster, so they are written side by side.
     with Generations(spark, output).writing() as generation, ThreadPoolExecutor(len(STORED)) as pool:
         folders = dict(zip(STORED, pool.map(store, STORED), strict=True))
+        if old:
+            new = {name: read_if_stored(spark, folders[name], schema) for name, schema in LOOKUPS.items()}
+            _refuse_shrunken(old, new, min_share)
     if database:
         tables = {name: (schema, folders[name]) for name, schema in LOOKUPS.items()}
         switch_together(spark, database, "lookups", qualified(spark, generation), tables)
@@ -86,9 +106,13 @@ def refresh_lookups(
     output: str,
     database: str | None = None,
     buckets: int | None = None,
+    min_share: float = 0.0,
 ) -> Lookups:
     """Rebuild all nine lookup tables from a folder of raw lists, and switch to the new ones all at once.
 
     After a failure, readers still see the nine old tables. Give as many ``buckets`` as the stored profiles have.
+
+    A download that was cut short is still a valid list, and an emptied threat list would clear every flagged domain.
+    To catch that, name the ``min_share`` of its earlier number of rows that each table must keep.
     """
-    return store_lookups(spark, read_raw_lists(spark, raw_lists, suffixes), output, database, buckets)
+    return store_lookups(spark, read_raw_lists(spark, raw_lists, suffixes), output, database, buckets, min_share)
