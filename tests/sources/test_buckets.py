@@ -17,7 +17,7 @@ from tests.support import (
     settings,
     shuffled_columns,
 )
-from zonesift.operators.dedup import dedup_domains
+from zonesift.operators.dedup import current_profiles, dedup_domains
 from zonesift.operators.enrichment import enrich_domains, join_create_date
 from zonesift.plans.enrich import identified, store_by_domain
 from zonesift.plans.lookups import store_lookups
@@ -83,6 +83,14 @@ def test_each_load_has_one_sorted_file_a_bucket(folder):
         assert names == sorted(set(names))
 
 
+def test_loads_are_folded_into_a_new_table_without_a_shuffle(spark, scans, folder, tmp_path):
+    with measuring(spark) as work:
+        folded = store_by_domain(read_stored(spark, str(folder)), str(tmp_path), BUCKETS)
+    assert work["rows_shuffled"] == 0
+    assert len(data_files(tmp_path)) == BUCKETS
+    assert_same_rows(folded, current_profiles(scans))
+
+
 def test_a_hot_name_is_cut_down_before_the_shuffle(spark, tmp_path):
     scans = spark.range(30_000).selectExpr("IF(id % 3 = 0, 'hot', string(id % 99)) AS domain", "id AS profile_id")
     with measuring(spark) as work:

@@ -28,6 +28,8 @@ def store_by_domain(profiles: DataFrame, table: str, buckets: int | None = None)
     the last time that these wide rows are shuffled: choosing among the loads, joining the stored creation dates and
     enriching all run bucket by bucket. The first load fixes the columns and the number of buckets. A load that is
     sent again adds copies, of which that choice keeps one.
+
+    To fold its loads into one, give the table as the profiles of a new one with as many buckets; nothing is shuffled.
     """
     spark, schema = profiles.sparkSession, profiles.drop(BATCH).schema
     stored = BucketedTable.open(spark, table) or BucketedTable.create(spark, table, schema, ["domain"], buckets)
