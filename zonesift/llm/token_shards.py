@@ -5,6 +5,7 @@ compressed Arrow stream. The texts are shuffled once, into ranges of their ids,
 of bounded size. A Parquet manifest, written last, lists the shards and says where in the corpus each begins.
 """
 
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -114,7 +115,9 @@ class TokenShards:
             raise FileNotFoundError(f"{self.folder} holds no finished token shards")
         return self.spark.read.schema(_MANIFEST).parquet(f"{self.folder}/manifest")
 
-    def _from_each_shard(self, answer: Callable[[_Shard], Iterable[dict]], columns: str) -> DataFrame:
+    def _from_each_shard(
+        self, answer: Callable[[_Shard], Iterable[dict]], columns: str, chosen: str = "true"
+    ) -> DataFrame:
         folder = qualified(self.spark, self.folder)
 
         def visit(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +126,7 @@ class TokenShards:
                     yield from map(pa.record_batch, answer(shard))
 
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self.manifest.select("file", "start").repartition(tasks).mapInArrow(visit, columns)
+        return self.manifest.where(chosen).select("file", "start").repartition(tasks).mapInArrow(visit, columns)
 
     def documents(self, packed: bool = False) -> DataFrame:
         """Each document's ``doc_id``, ``start`` and ``ids``: an array or, if packed, little-endian 32-bit integers."""
@@ -137,13 +140,20 @@ class TokenShards:
 
         return self._from_each_shard(unpack, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
-    def count(self, tokens: Sequence[int]) -> DataFrame:
-        """The ``occurrences`` of each distinct ``token`` among those named, from two ranks a plane in every shard."""
+    def count(self, tokens: Sequence[int], start: int = 0, end: int = sys.maxsize) -> DataFrame:
+        """The ``occurrences`` of each distinct ``token`` among those named, from position ``start`` and before ``end``.
+
+        That takes two ranks a plane in each shard that the range touches. The other shards are not opened.
+        """
         wanted = np.unique(np.array(tokens, np.int64))
-        counts = self._from_each_shard(
-            lambda shard: [{"token": wanted, "occurrences": shard.matrix.count(wanted)}], "token long, occurrences long"
-        )
-        return counts.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
+
+        def count_in(shard: _Shard) -> Iterator[dict]:
+            yield {"token": wanted, "occurrences": shard.matrix.count(wanted, start - shard.start, end - shard.start)}
+
+        touched = f"start < {end:d} AND start + n_tokens > {start:d}"
+        counts = self._from_each_shard(count_in, "token long, occurrences long", touched)
+        zeros = self.spark.createDataFrame(pa.table({"token": wanted, "occurrences": np.zeros_like(wanted)}))
+        return counts.union(zeros).groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
     def occurrences(self, token: int, *following: int) -> DataFrame:
         """Every ``position`` of a token, with the ``doc_id`` of its document and its ``offset`` in that.

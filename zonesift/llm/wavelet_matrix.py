@@ -113,9 +113,11 @@ class WaveletMatrix:
             ids, positions = ids << 1 | bits, np.where(bits, self._zeros[plane] + ones, positions - ones)
         return ids
 
-    def count(self, ids: np.ndarray) -> np.ndarray:
-        """How often each id occurs."""
-        return np.where(ids >> self.planes == 0, self._followed(ids, self.length) - self._followed(ids, 0), 0)
+    def count(self, ids: np.ndarray, start: int = 0, end: int | None = None) -> np.ndarray:
+        """How often each id occurs from the position ``start`` and before ``end``. Both may lie beyond the sequence."""
+        start = min(max(start, 0), self.length)
+        end = self.length if end is None else min(max(end, start), self.length)
+        return np.where(ids >> self.planes == 0, self._followed(ids, end) - self._followed(ids, start), 0)
 
     def occurrences(self, wanted: int) -> np.ndarray:
         """All positions of one id, in order."""
