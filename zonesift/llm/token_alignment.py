@@ -10,13 +10,14 @@ block, and the bitmaps are only shuffled by block, which is of bounded size.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +30,7 @@ from zonesift.llm.text import text_or_empty
 from zonesift.llm.vocabulary import Vocabulary
 from zonesift.operators.joins import broadcast_if_small, join_hot_keys
 from zonesift.operators.screen import matching_rows
+from zonesift.sources.generations import Generations
 from zonesift.sources.scratch import materialize
 
 _SIZES = ("n_a", "n_b", "n_groups")
@@ -96,6 +98,25 @@ class TokenAlignment:
     postings: DataFrame
     pairs: DataFrame
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Self:
+        """The alignment that was last saved under a root."""
+        if not (folder := Generations(spark, root).current()):
+            raise FileNotFoundError(f"{root} holds no finished alignment")
+        return cls(*(spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)))
+
+    def save(self, root: str) -> None:
+        """Keep the index beyond this application. Its three tables replace those of an earlier one all at once.
+
+        The postings are stored in the order of their pairs, so a filter on an A id reads few row groups. The blocks of
+        a common pair are still shared among tasks.
+        """
+        order = ("a", "b", "block")
+        with Generations(self.documents.sparkSession, root).writing() as folder:
+            self.documents.write.parquet(f"{folder}/documents")
+            self.postings.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{folder}/postings")
+            self.pairs.write.parquet(f"{folder}/pairs")
+
     def scored_documents(self) -> DataFrame:
         """The documents with their ``n_links``, the ``n_best`` of those, and the ``count_sum`` of their documents."""
         # Only the narrow keys of the postings meet the counts, so the bitmaps of a hot pair never come together.
