@@ -9,21 +9,28 @@ from pyspark.sql import functions as F
 from zonesift.sources.parquet import write_parquet
 from zonesift.sources.scratch import materialize_and_count, scratch_folder
 
+# Fewer requests than this are not worth a task of their own.
+_REQUESTS_PER_PART = 2_000
+
 
 def in_batches(requests: DataFrame, key: str, batch_size: int | None) -> Iterator[DataFrame]:
     """Deal all requests out to batches of about ``batch_size`` by the hash of ``key``; None makes one batch.
 
     The batches are fixed before the first is handed out, so storing replies meanwhile does not change them.
+    A small Parquet file is read by one task, so each batch is stored in parts, up to one for each core.
     """
     if batch_size is None:
         yield requests
         return
     pending, total = materialize_and_count(requests, "pending")
-    batches = math.ceil(total / batch_size)
-    if batches <= 1:
+    spark, batches = requests.sparkSession, math.ceil(total / batch_size)
+    parts = min(spark.sparkContext.defaultParallelism, max(1, min(total, batch_size) // _REQUESTS_PER_PART))
+    if batches * parts <= 1:
         yield from [pending] * batches
         return
-    dealt = pending.withColumn("batch", F.pmod(F.xxhash64(key), F.lit(batches))).repartition("batch")
-    stored = write_parquet(dealt, scratch_folder(requests.sparkSession, "batches"), ["batch"])
+    place = F.pmod(F.xxhash64(key), F.lit(batches * parts))
+    folders = {"_batch": place % batches, "_part": F.floor(place / batches)}
+    dealt = pending.withColumns(folders).repartition(*folders)
+    stored = write_parquet(dealt, scratch_folder(spark, "batches"), [*folders])
     for batch in range(batches):
-        yield stored.where(F.col("batch") == batch).drop("batch")
+        yield stored.where(F.col("_batch") == batch).drop(*folders)
