@@ -1,5 +1,6 @@
 """The network stages with stand-in services. Nothing here opens a connection."""
 
+import threading
 import time
 
 import pytest
@@ -88,6 +89,31 @@ def test_slow_replies_are_awaited_side_by_side(spark):
     assert started[-1] - started[0] < 10
 
 
+def test_quick_calls_are_not_handed_to_the_pool_one_by_one(monkeypatch):
+    submit, jobs = network.ThreadPoolExecutor.submit, []
+    monkeypatch.setattr(network.ThreadPoolExecutor, "submit", lambda *job: jobs.append(job) or submit(*job))
+    replies = network._call_each(lambda request: [request], ({"id": number} for number in range(5_000)), threads=200)
+    assert sorted(row["id"] for (row,) in replies) == [*range(5_000)]
+    assert len(jobs) <= 200
+
+
+def test_one_slow_reply_holds_up_no_other_call():
+    last_asked = threading.Event()
+
+    def call(request: dict) -> list[dict]:
+        if request["id"] == 99:
+            last_asked.set()
+        return [{"in_time": request["id"] > 0 or last_asked.wait(5)}]
+
+    replies = network._call_each(call, ({"id": number} for number in range(100)), threads=2)
+    assert [*replies] == [[{"in_time": True}]] * 100
+
+
+def test_an_error_that_escapes_a_call_fails_the_task():
+    with pytest.raises(KeyError):
+        list(network._call_each(lambda request: request["absent"], [{}] * 10, threads=2))
+
+
 @pytest.mark.parametrize("arguments", [(0,), (1, 0), (1, 1, 0)])
 def test_a_pace_must_be_positive(arguments):
     with pytest.raises(ValueError):

@@ -10,12 +10,12 @@ import logging
 import math
 import threading
 import time
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
+from queue import Empty, SimpleQueue
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -45,6 +45,8 @@ _Call = Callable[[dict], Iterable[dict]]
 _ROWS_HELD = 1024
 _CHARACTERS_HELD = 16 << 20
 _SLOW_REPLY_SECONDS = 2
+# A task that has had no reply for this long starts another thread.
+_PATIENCE_SECONDS = 0.001
 
 
 class ServiceFailure(Exception):
@@ -119,17 +121,45 @@ def _spaced_out(call: _Call, interval: float) -> _Call:
 
 
 def _call_each(call: _Call, requests: Iterable[dict], threads: int) -> Iterator[Iterable[dict]]:
-    """Like ``map``, with calls waiting side by side. Requests are taken only as replies are handed on."""
+    """The replies as they arrive, with calls waiting side by side. Requests are taken only as replies are handed on.
+
+    Threads are added only while replies are awaited, since waking one costs more than a call that is answered at once.
+    """
     if threads == 1:
         yield from map(call, requests)
         return
+    asked, answered, workers, waiting = SimpleQueue(), SimpleQueue(), [], 0
+
+    def work() -> None:
+        try:
+            for request in iter(asked.get, None):
+                answered.put(call(request))
+        except BaseException as error:
+            answered.put(error)
+
+    def next_reply() -> Iterable[dict]:
+        while True:
+            try:
+                reply = answered.get(timeout=_PATIENCE_SECONDS if len(workers) < threads else None)
+            except Empty:
+                workers.append(pool.submit(work))
+                continue
+            if isinstance(reply, BaseException):
+                raise reply
+            return reply
+
     with ThreadPoolExecutor(threads) as pool:
-        waiting = deque()
-        for request in requests:
-            waiting.append(pool.submit(call, request))
-            if len(waiting) == 2 * threads:
-                yield waiting.popleft().result()
-        yield from (reply.result() for reply in waiting)
+        try:
+            for request in requests:
+                if waiting == 2 * threads:
+                    yield next_reply()
+                else:
+                    waiting += 1
+                asked.put(request)
+            yield from (next_reply() for _ in range(waiting))
+        finally:
+            for _ in range(threads):
+                asked.put(None)
 
 
 def _in_handfuls(rows: Iterable[dict]) -> Iterator[list[dict]]:

@@ -18,6 +18,7 @@ from zonesift.plans.batches import in_batches
 from zonesift.schemas import DNS_ANSWERS, DNS_PROFILES, extended
 from zonesift.sources.arrow import Codec, read_arrow_shards, write_arrow_shards
 from zonesift.sources.parquet import AppendOnlyTable, write_parquet
+from zonesift.sources.scratch import materialize
 from zonesift.sources.shards import read_shards
 
 logger = logging.getLogger(__name__)
@@ -63,7 +64,9 @@ def scan_names(
         pace = Pace.of(domains_per_second and domains_per_second * len(opening))
         return resolve_and_store(questions.select(*QUESTION), output, resolver, pace, batch_size * len(opening))
 
-    return ask(follow_up_questions(names, ask(opening_questions(names, opening)), with_bimi="bimi" in needed))
+    follow_ups = follow_up_questions(names, ask(opening_questions(names, opening)), with_bimi="bimi" in needed)
+    # Stored, because looking for the questions that are already answered reads them twice.
+    return ask(materialize(follow_ups.select(*QUESTION).distinct(), "questions"))
 
 
 def scan_domains(
