@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import AS_OF, NO_AUTOMATIC_BROADCAST, assert_same_rows, frame, plan_of, settings, shuffled_columns
-from zonesift.operators import enrichment, graphs, joins, network
+from zonesift.operators import enrichment, graphs, joins, network, questions
 from zonesift.operators.ordered import Timelines
 from zonesift.queries import dns, domains, feed, hosting, pages, threats
 from zonesift.sources import archives, arrow
@@ -92,6 +92,17 @@ def test_a_hot_join_key_is_split_even_between_groupings_by_it(spark, skewed):
     assert "skew=true" in plan_of(totals)
 
 
+def test_names_are_spread_over_all_tasks_before_they_become_questions(spark):
+    hosts = spark.range(3_200).selectExpr("id AS lookup_id", "id || '.test' AS qname")
+    log = hosts.selectExpr("*", "'MX' AS qtype", "0 AS pos", "'0 .' AS rdata", "'ok' AS status", "0 AS asked_at")
+    names = hosts.selectExpr("qname AS domain").distinct()
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        for asked, per_name in (questions.opening_questions(names), 8), (questions.follow_up_questions(names, log), 2):
+            sizes = [size for _, size in asked.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 3_200 * per_name
+            assert max(sizes) < sum(sizes) / 16
+
+
 def test_a_hot_timeline_is_spread_over_tasks(spark, skewed):
     timelines = Timelines(["key"], ["at"])
     with settings(spark, MINIATURE):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from zonesift.functions.addresses import reverse_name
 from zonesift.functions.values import first_item
 from zonesift.operators.answers import QUESTION, latest_answers, record_rows
+from zonesift.operators.joins import splittable
 
 
 class Role(NamedTuple):
@@ -69,9 +70,19 @@ def answers_by_domain(answers: DataFrame, roles: Sequence[str]) -> DataFrame:
     return gathered.selectExpr("domain", *(f"of['{role}'] AS {role}" for role in roles))
 
 
+def _spread_by_domain(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all shuffle partitions before each of them becomes several questions.
+
+    Adaptive execution would merge the partitions by their size before that growth, but leaves a stated number alone.
+    """
+    spark = rows.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return splittable(rows, "domain").repartition(partitions, "domain")
+
+
 def opening_questions(names: DataFrame, roles: Iterable[str] = OPENING_ROLES) -> DataFrame:
     """The questions asked about every name, by default all eight, as ``domain``, ``qname`` and ``qtype``."""
-    paired = names.selectExpr("domain", f"inline({_role_table(roles)})")
+    paired = _spread_by_domain(names).selectExpr("domain", f"inline({_role_table(roles)})")
     return paired.selectExpr("domain", "prefix || domain AS qname", "asks AS qtype")
 
 
@@ -93,7 +104,8 @@ def follow_up_questions(names: DataFrame, log: DataFrame, with_bimi: bool = Fals
     is_reversed = "role = 'a' OR role IN ('www', 'mail_a') AND size(records) = 1"
     pointer = question(is_reversed, reverse_name(first_item("records")), "PTR")
     answers = answers_in_roles(latest_answers(log, "A", "MX"), ["a", "www", "mail_a", "mx", "mail_mx"])
-    asked = answers.join(names, "domain", "left_semi").select("domain", F.inline(F.array(*policies, pointer)))
+    about_names = _spread_by_domain(answers.join(names, "domain", "left_semi"))
+    asked = about_names.select("domain", F.inline(F.array(*policies, pointer)))
     return asked.where("qname IS NOT NULL").distinct()
 
 
