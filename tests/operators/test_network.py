@@ -68,6 +68,18 @@ def test_no_reply_is_lost_when_there_are_more_than_a_task_holds(spark):
     assert_same_rows(replies.select("translation"), texts)
 
 
+def test_a_service_is_handed_every_column_as_plain_values(spark):
+    texts = spark.range(6, numPartitions=1).selectExpr(
+        "'ü' || id AS text",
+        "nullif(id, 1) AS number",
+        "get(array(true, false), int(id)) AS flag",
+        "get(array(array('a', NULL), NULL, array(), array('')), int(id)) AS words",
+        "array(array(number), NULL) AS nested",
+    )
+    replies = network.translate_texts(texts, lambda request: ("en", repr(request)), UNLIMITED)
+    assert_same_rows(replies.select("translation"), [(repr(row.asDict()),) for row in texts.collect()])
+
+
 def start_times(spark, calls: int, pace: Pace, reply_seconds: float = 0) -> list[float]:
     def resolver(_question: dict) -> list[float]:
         started = time.time()

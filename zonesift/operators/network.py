@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, pairwise
 from queue import Empty, SimpleQueue
 from typing import NamedTuple
 
@@ -82,7 +82,7 @@ def _failure_columns(error: Exception, unnamed_kind: str) -> dict:
     A task has its own copy of this module, and an installed service raises the ``ServiceFailure`` of another.
     So that exception is known by what it carries, not by its class.
     """
-    return getattr(error, "failure_columns", {"error_kind": unnamed_kind, "error": repr(error)})
+    return getattr(error, "failure_columns", None) or {"error_kind": unnamed_kind, "error": repr(error)}
 
 
 @dataclass(frozen=True)
@@ -162,11 +162,28 @@ def _call_each(call: _Call, requests: Iterable[dict], threads: int) -> Iterator[
                 asked.put(None)
 
 
+def _values(column: pa.Array) -> list:
+    """Like ``to_pylist``, but texts and lists are converted in bulk, which is many times faster."""
+    if pa.types.is_string(column.type) or pa.types.is_boolean(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_list(column.type) and len(column):
+        items, spans = _values(column.values), pairwise(column.offsets.to_numpy().tolist())
+        return [None if null else items[start:end] for null, (start, end) in zip(_values(column.is_null()), spans)]
+    return column.to_pylist()
+
+
+def _as_dicts(batch: pa.RecordBatch) -> Iterator[dict]:
+    names = batch.schema.names
+    return (dict(zip(names, row)) for row in zip(*map(_values, batch.columns)))
+
+
 def _in_handfuls(rows: Iterable[dict]) -> Iterator[list[dict]]:
     held, characters = [], 0
     for row in rows:
         held.append(row)
-        characters += sum(len(value) for value in row.values() if isinstance(value, str))
+        for value in row.values():
+            if isinstance(value, str):
+                characters += len(value)
         if len(held) == _ROWS_HELD or characters >= _CHARACTERS_HELD:
             yield held
             held, characters = [], 0
@@ -185,7 +202,7 @@ def call_service(requests: DataFrame, key: str, call: _Call, replies: StructType
     schema = to_arrow_schema(replies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = chain.from_iterable(batch.to_pylist() for batch in batches)
+        asked = chain.from_iterable(map(_as_dicts, batches))
         answered = chain.from_iterable(_call_each(_spaced_out(call, interval), asked, pace.threads))
         for rows in _in_handfuls(answered):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
