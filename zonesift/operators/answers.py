@@ -1,14 +1,17 @@
 """Reading the resolver's log, which has one row per returned record or failed lookup."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonesift.functions.records import record_host, txt_text
 from zonesift.operators.dedup import latest_per_key
 from zonesift.operators.joins import join_hot_keys
+from zonesift.operators.screen import likely_rows
 from zonesift.schemas import schema_of
 
 QUESTION = ("qname", "qtype")
+# Spark sorts quickly by the first eight bytes of the first key. Names often share those, as in www. and _dmarc.
+_HASHED_QUESTION = ("_hash", *QUESTION)
 LOOKUP = ("lookup_id", *QUESTION, "asked_at")
 LOOKUP_RECENCY = ("asked_at", "lookup_id")
 
@@ -37,6 +40,35 @@ def latest_answers(log: DataFrame, *qtypes: str) -> DataFrame:
     return latest_per_key(answered_lookups(log, *qtypes), QUESTION, *LOOKUP_RECENCY).drop(*LOOKUP_RECENCY)
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_hash", F.xxhash64(*QUESTION))
+
+
+def _latest_outcomes(log: DataFrame) -> DataFrame:
+    """One row per question, by one shuffle to which a task sends one lookup of it, however often it was asked."""
+    answered = F.col("status") == "ok"
+    best_first = Window.partitionBy(*_HASHED_QUESTION).orderBy(answered.desc(), *map(F.desc, LOOKUP_RECENCY))
+    telling = _hashed(log.where(~answered | (answered & F.isnotnull("rdata"))))
+    lookups = telling.withColumn("_place", F.rank().over(best_first)).where("_place = 1")
+    in_lookup = Window.partitionBy(*_HASHED_QUESTION).orderBy("pos")
+    whole_lookup = in_lookup.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    returned = F.collect_set(F.when(answered, F.struct("pos", "rdata"))).over(whole_lookup)
+    gathered = lookups.withColumns({"_returned": returned, "_place": F.row_number().over(in_lookup)})
+    records = F.when(answered, F.sort_array("_returned")["rdata"]).alias("records")
+    return gathered.where("_place = 1").select(*_HASHED_QUESTION, records, "status")
+
+
+def with_logged_outcomes(questions: DataFrame, log: DataFrame) -> DataFrame:
+    """Give each question the ``records`` of its answer or, without one, the ``status`` of its latest failure.
+
+    Both are null for a question that the log lacks. Lookups of other questions are dropped where the log is scanned,
+    so sorting and shuffling grow with what is asked. The questions are read several times and should be stored,
+    as they are when a scan informs its resolver.
+    """
+    outcomes = _latest_outcomes(likely_rows(log, questions.select(*QUESTION)))
+    return _hashed(questions).join(outcomes, [*_HASHED_QUESTION], "left").drop("_hash")
+
+
 def answers_of_type(log: DataFrame, qtype: str, name: str = "qname", records: str = "records") -> DataFrame:
     """The answers of one record type, as two columns with the given names."""
     return latest_answers(log, qtype).select("qname", "records").toDF(name, records)

@@ -62,6 +62,15 @@ def _may_be_among(members: DataFrame, member_count: int) -> Column:
     return F.bitwise_not(F.get(whole.scalar(), _word_no(words, keys))).bitwiseAND(_bits(keys)) == 0
 
 
+def likely_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``matching_rows`` and a few others, without any shuffle of the rows, for when an exact join follows.
+
+    ``wanted`` is read twice, so it should be stored.
+    """
+    members = conform(wanted, rows.select(*wanted.columns).schema)
+    return rows.where(_may_be_among(members, members.count() // _NAMES_PER_WORD))
+
+
 def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that agree with one of ``wanted`` in all its columns: an exact semi-join for picking few out of many.
 

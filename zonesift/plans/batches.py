@@ -7,26 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.sources.parquet import write_parquet
-from zonesift.sources.scratch import materialize_and_count, scratch_folder
+from zonesift.sources.scratch import materialize, materialize_and_count, scratch_folder
 
 # Fewer requests than this are not worth a task of their own.
 _REQUESTS_PER_PART = 2_000
 
 
-def in_batches(requests: DataFrame, key: str, batch_size: int | None) -> Iterator[DataFrame]:
+def in_batches(requests: DataFrame, key: str, batch_size: int | None, total: int | None = None) -> Iterator[DataFrame]:
     """Deal all requests out to batches of about ``batch_size`` by the hash of ``key``; None makes one batch.
 
     The batches are fixed before the first is handed out, so storing replies meanwhile does not change them.
     A small Parquet file is read by one task, so each batch is stored in parts, up to one for each core.
+    Without their ``total``, the requests are stored once more beforehand, to be counted.
     """
     if batch_size is None:
         yield requests
         return
-    pending, total = materialize_and_count(requests, "pending")
+    counted = total is not None
+    pending, total = (requests, total) if counted else materialize_and_count(requests, "pending")
     spark, batches = requests.sparkSession, math.ceil(total / batch_size)
     parts = min(spark.sparkContext.defaultParallelism, max(1, min(total, batch_size) // _REQUESTS_PER_PART))
     if batches * parts <= 1:
-        yield from [pending] * batches
+        if batches:
+            yield materialize(pending, "pending") if counted else pending
         return
     place = F.pmod(F.xxhash64(key), F.lit(batches * parts))
     folders = {"_batch": place % batches, "_part": F.floor(place / batches)}

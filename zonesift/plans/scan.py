@@ -18,7 +18,7 @@ from zonesift.plans.batches import in_batches
 from zonesift.schemas import DNS_ANSWERS, DNS_PROFILES, extended
 from zonesift.sources.arrow import Codec, read_arrow_shards, write_arrow_shards
 from zonesift.sources.parquet import AppendOnlyTable, write_parquet
-from zonesift.sources.scratch import materialize
+from zonesift.sources.scratch import materialize, materialize_and_count
 from zonesift.sources.shards import read_shards
 
 logger = logging.getLogger(__name__)
@@ -45,8 +45,9 @@ def resolve_and_store(
     """
     log = AppendOnlyTable(questions.sparkSession, output, extended(DNS_ANSWERS, "type"), QUESTION, partition="type")
     folder = {"type": F.col("qtype")}
-    pending, resolver = informed(log.unseen(questions.withColumns(folder)), resolver)
-    for batch in in_batches(pending, "qname", batch_size):
+    due, total = materialize_and_count(log.unseen(questions.withColumns(folder)), "due")
+    pending, resolver = informed(due, resolver)
+    for batch in in_batches(pending, "qname", batch_size, total):
         answers = resolve_questions(batch, resolver, pace)
         saved = log.append(answers.withColumns(folder | {"lookup_id": F.xxhash64(*QUESTION, "asked_at")}))
         logger.info("stored %d answer rows in %s", saved, output)
