@@ -163,12 +163,15 @@ def _call_each(call: _Call, requests: Iterable[dict], threads: int) -> Iterator[
 
 
 def _values(column: pa.Array) -> list:
-    """Like ``to_pylist``, but texts and lists are converted in bulk, which is many times faster."""
+    """Like ``to_pylist``, but texts, lists and structs are converted in bulk, which is many times faster."""
     if pa.types.is_string(column.type) or pa.types.is_boolean(column.type):
         return column.to_numpy(zero_copy_only=False).tolist()
     if pa.types.is_list(column.type) and len(column):
         items, spans = _values(column.values), pairwise(column.offsets.to_numpy().tolist())
         return [None if null else items[start:end] for null, (start, end) in zip(_values(column.is_null()), spans)]
+    if pa.types.is_struct(column.type) and column.type.num_fields:
+        names, rows = column.type.names, zip(*map(_values, column.flatten()))
+        return [None if null else dict(zip(names, row)) for null, row in zip(_values(column.is_null()), rows)]
     return column.to_pylist()
 
 
@@ -236,11 +239,15 @@ def home_page_requests(domains: DataFrame) -> DataFrame:
     return distinct.withColumn("url", F.concat(F.lit("https://"), "domain"))
 
 
-def fetch_urls(requests: DataFrame, fetcher: Fetcher, pace: Pace) -> DataFrame:
-    """One response per request. A failure has an ``error_kind`` and its message."""
+def fetch_urls(requests: DataFrame, fetcher: Fetcher, pace: Pace, keep: Sequence[str] = ()) -> DataFrame:
+    """One response per request. A failure has an ``error_kind`` and its message.
+
+    The columns in ``keep`` go from the request to its response, unseen by the fetcher.
+    """
 
     def fetch(request: dict) -> list[dict]:
         asked = {"domain": request["domain"], "url": request["url"], "fetched_at": _now()}
+        asked |= {name: request.pop(name) for name in keep}
         try:
             status, body = fetcher(request)
             outcome = {"http_status": status, "body": body}
@@ -248,7 +255,8 @@ def fetch_urls(requests: DataFrame, fetcher: Fetcher, pace: Pace) -> DataFrame:
             outcome = _failure_columns(error, "other")
         return [outcome | asked]
 
-    return call_service(requests, "url", fetch, RESPONSES, pace)
+    responses = StructType([*RESPONSES, *(requests.schema[name] for name in keep)])
+    return call_service(requests, "url", fetch, responses, pace)
 
 
 def translate_texts(texts: DataFrame, translator: Translator, pace: Pace) -> DataFrame:

@@ -4,6 +4,10 @@ A fetch is a row of ``schemas.HTTP_RESPONSES``. It is a page if it has no ``erro
 status. Bodies are read where they are scanned; only what was found in them is ever shuffled.
 """
 
+from collections.abc import Sequence
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,27 +42,30 @@ def raw_pages(fetches: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=1)
+def _markup_columns(_context: SparkContext) -> tuple[dict[str, Column], ...]:
+    """The steps of ``read_markup``. Building them takes thousands of calls to the JVM, too many for every batch."""
+    found = {"_elements": markup.head_elements("body"), "parked": parking_label("body", "domain")}
+    raw = {
+        "raw_title": markup.decode_entities(markup.encoded_title("_elements")),
+        "raw_description": markup.decode_entities(markup.encoded_description("_elements")),
+    }
+    forms = {
+        "text": page_text("raw_title", "raw_description"),
+        "title": summary_title("raw_title"),
+        "description": summary_description("raw_description"),
+    }
+    return found, raw, forms
+
+
 def read_markup(fetches: DataFrame) -> DataFrame:
     """Replace ``body`` by what it says. Spark computes only those of these columns that are then used.
 
     ``raw_title`` and ``raw_description`` are as the page gives them and ``text`` is their page text;
     ``title`` and ``description`` are their summary forms; ``parked`` is the parking label.
     """
-    found = fetches.withColumns(
-        {"_elements": markup.head_elements("body"), "parked": parking_label("body", "domain")}
-    )
-    raw = found.withColumns(
-        {
-            "raw_title": markup.decode_entities(markup.encoded_title("_elements")),
-            "raw_description": markup.decode_entities(markup.encoded_description("_elements")),
-        }
-    )
-    forms = {
-        "text": page_text("raw_title", "raw_description"),
-        "title": summary_title("raw_title"),
-        "description": summary_description("raw_description"),
-    }
-    return raw.withColumns(forms).drop("body", "_elements")
+    found, raw, forms = _markup_columns(fetches.sparkSession.sparkContext)
+    return fetches.withColumns(found).withColumns(raw).withColumns(forms).drop("body", "_elements")
 
 
 def distinct_pages(fetches: DataFrame, *columns: str) -> DataFrame:
@@ -101,10 +108,11 @@ def translation_backlog(fetches: DataFrame, translations: DataFrame) -> DataFram
     )
 
 
-def describe_fetches(fetches: DataFrame) -> DataFrame:
+def describe_fetches(fetches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each fetch as a summary row that has its page ``text`` in place of language and translation.
 
     Any page has status 200. A failure has its code, a fixed title and its message as the description.
+    The columns in ``keep`` follow unchanged.
     """
     failed = F.isnotnull("error_kind")
     described = read_markup(fetches).withColumn("failure", failure("error_kind"))
@@ -117,6 +125,7 @@ def describe_fetches(fetches: DataFrame) -> DataFrame:
         F.when(~failed, F.col("parked")).alias("parked"),
         F.when(~failed, F.col("text")).alias("text"),
         day_of("fetched_at").alias("refresh_date"),
+        *keep,
     )
 
 

@@ -23,7 +23,7 @@ from zonesift.operators.network import (
 from zonesift.plans.batches import in_batches
 from zonesift.schemas import DAILY_SUMMARIES, HTTP_RESPONSES, PAGE_SUMMARIES, RAW_PAGES, TRANSLATIONS, extended
 from zonesift.sources.parquet import AppendOnlyTable
-from zonesift.sources.scratch import materialize, scratch_scope
+from zonesift.sources.scratch import materialize, materialize_and_count, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -59,8 +59,9 @@ def fetch_and_store(
     Returns all stored responses.
     """
     responses = AppendOnlyTable(requests.sparkSession, output, HTTP_RESPONSES, ["domain"])
-    pending, fetcher = informed(responses.unseen(requests), fetcher)
-    for batch in in_batches(pending, "domain", batch_size):
+    due, total = materialize_and_count(responses.unseen(requests), "due")
+    pending, fetcher = informed(due, fetcher)
+    for batch in in_batches(pending, "domain", batch_size, total):
         fetches = fetch_urls(batch, fetcher, pace)
         saved = responses.append(fetches.withColumn("fetch_id", F.xxhash64("url", "fetched_at")))
         logger.info("stored %d responses in %s", saved, output)
@@ -141,18 +142,22 @@ def crawl_to_summaries(
     """
     table = AppendOnlyTable(feed.sparkSession, summaries, DAILY_SUMMARIES, ["domain", "refresh_date"], "refresh_date")
     dated, pace = {"refresh_date": F.lit(day)}, Pace.of(requests_per_second)
-    requests, fetcher = informed(table.unseen(home_page_requests(feed).withColumns(dated)).drop(*dated), fetcher)
+    # Counted while the rows are narrow, so that what the services add to them is stored only once.
+    due, total = materialize_and_count(table.unseen(home_page_requests(feed).withColumns(dated)).drop(*dated), "due")
+    requests, fetcher = informed(due, fetcher)
     pending, translator = informed(requests, translator)
-    for_translator = pending.drop(*requests.columns).columns
-    for batch in in_batches(pending, "domain", batch_size):
+    keep = []
+    if for_translator := pending.drop(*requests.columns).columns:
+        # These travel with their page, packed so that their names cannot clash with a summary's.
+        pending, keep = pending.withColumn("_hints", F.struct(*for_translator)).drop(*for_translator), ["_hints"]
+    for batch in in_batches(pending, "domain", batch_size, total):
         with scratch_scope():
-            fetches = fetch_urls(batch.drop(*for_translator), fetcher, pace).withColumn("fetch_id", F.lit(None))
-            described = materialize(pages.describe_fetches(fetches).drop("fetch_id").withColumns(dated), "described")
+            fetches = fetch_urls(batch, fetcher, pace, keep).withColumn("fetch_id", F.lit(None))
+            described = pages.describe_fetches(fetches, keep).drop("fetch_id").withColumns(dated)
+            described = materialize(described, "described")
             fetched, failed = described.where("text IS NOT NULL"), described.where("text IS NULL")
-            texts = first_per_key(fetched.select("domain", "text"), ["text"], "domain")
-            if for_translator:
-                texts = texts.join(batch.select("domain", *for_translator), "domain")
-            replies = materialize(translate_texts(texts.drop("domain"), translator, pace), "replies")
+            texts = first_per_key(fetched, ["text"], "domain").select("text", *(f"{name}.*" for name in keep))
+            replies = materialize(translate_texts(texts, translator, pace), "replies")
             saved = table.append(pages.with_translation(fetched, replies).unionByName(failed, allowMissingColumns=True))
         logger.info("saved %d page summaries in %s", saved, summaries)
     return table.read()
