@@ -7,7 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import AS_OF, data_files, frame, lookups_of, rows_of, stopping_after
+from tests.support import AS_OF, data_files, frame, log_of, lookups_of, measuring, rows_of, stopping_after
+from zonesift.operators.answers import with_logged_outcomes
+from zonesift.operators.network import Informed
 from zonesift.plans import refresh
 from zonesift.plans.publish import stored_domain_table
 from zonesift.schemas import DOMAIN_FEED, REFRESH_PROFILE
@@ -97,3 +99,40 @@ def test_the_due_names_are_stored_in_ten_consecutive_slices(spark, job, tmp_path
     profiles = spark.read.parquet(str(tmp_path / "work" / "2024-02-01" / "profiles"))
     slices = [slice_no for _, slice_no in rows_of(profiles, "domain", "slice_no")]
     assert slices == sorted([*range(1, 11)] * 2 + [10] * 3)
+
+
+def test_a_refresh_reads_its_log_once_and_does_not_count_its_questions_again(spark, job):
+    names = 500
+    feed = frame(spark, DOMAIN_FEED, [{"row_id": number, "domain": f"{number}.test"} for number in range(names)])
+    resolver = Informed(
+        lambda question: question["records"] or ["192.0.2.1"] * (question["qtype"] == "A"),
+        partial(with_logged_outcomes, log=log_of(spark, ("0.test", "A", ["192.0.2.9"]))),
+    )
+    with measuring(spark) as work:
+        table = job(feed=feed, resolver=resolver, domains_per_second=None)
+    # One more pass over the seven questions of each name, or over five of their replies, would exceed this.
+    assert work["rows_read"] < 47 * names
+    assert rows_of(table.groupBy("a").count()) == [(None, 1), ("192.0.2.1", names + 1), ("192.0.2.9", 1)]
+
+
+def test_a_refresh_of_odd_rows_that_stops_after_its_follow_ups_asks_none_again(spark, job, tmp_path, monkeypatch):
+    rows = [(1, None, "ns"), (2, "", "ns"), (3, "stale.test", "first"), *[(4, "STALE.test", None)] * 2]
+    feed = frame(spark, DOMAIN_FEED, [dict(zip(("row_id", "domain", "ns"), row), ip="192.0.2.7") for row in rows])
+    with stopping_after(monkeypatch, AppendOnlyTable, "append", calls=2):
+        job(feed=feed)
+    asked = (tmp_path / "asked.txt").read_text()
+    assert " TXT" in asked and " PTR" in asked
+
+    assert rows_of(job(feed=feed), "domain", "ns", "a", "mx_domain", "spf") == [
+        ("fresh.test", "second", None, None, None),
+        ("new.co.xa", "dumped", "192.0.2.1", None, "None"),
+        ("stale.test", None, "192.0.2.1", "mail.test", "No SPF"),
+    ]
+    assert (tmp_path / "asked.txt").read_text() == asked
+    profiles = spark.read.parquet(str(tmp_path / "work" / "2024-02-01" / "profiles"))
+    assert rows_of(profiles, "domain", "ip", "slice_no") == [("new.co.xa", None, 10), ("stale.test", "192.0.2.7", 10)]
+
+
+def test_names_whose_questions_all_fail_still_get_new_profiles(job):
+    table = job(resolver=lambda _question: [])
+    assert rows_of(table.where("domain != 'fresh.test'"), "a", "mx", "refresh_date") == [("None", "None", AS_OF)] * 2

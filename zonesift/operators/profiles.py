@@ -148,25 +148,39 @@ def _with_pointers(answers: DataFrame) -> DataFrame:
     return join_hot_keys(addressed, pointers, "_reverse").drop("_reverse").unionByName(others, allowMissingColumns=True)
 
 
-def _detailed_answers(log: DataFrame, suffixes: SuffixRules, qtypes: set[str], with_pointers: bool) -> DataFrame:
+def _detailed_answers(
+    log: DataFrame, suffixes: SuffixRules, qtypes: set[str], with_pointers: bool, answers: DataFrame | None
+) -> DataFrame:
     """The answers of the record types. An MX answer also has the parts of its first host's name.
 
     Such details are joined here, once and to narrow rows, rather than to the wide row for each role.
     """
-    if with_pointers:
+    if answers is None and with_pointers:
         # Stored, because the answers are joined with each other and the log should be reduced only once.
-        answers = _with_pointers(materialize(latest_answers(log, "PTR", *sorted(qtypes)), "answers"))
-    else:
+        answers = materialize(latest_answers(log, "PTR", *sorted(qtypes)), "answers")
+    elif answers is None:
         answers = latest_answers(log, *sorted(qtypes))
+    if with_pointers:
+        answers = _with_pointers(answers)
     if "MX" not in qtypes:
         return answers
     return suffixes.split(answers, F.when(F.col("qtype") == "MX", record_host(first_item("records"))))
 
 
 def resolve_columns(
-    names: DataFrame, log: DataFrame, suffixes: SuffixRules, columns: Sequence[str], layout: Layout = CLEAN
+    names: DataFrame,
+    log: DataFrame,
+    suffixes: SuffixRules,
+    columns: Sequence[str],
+    layout: Layout = CLEAN,
+    keep: Sequence[str] = (),
+    answers: DataFrame | None = None,
 ) -> DataFrame:
-    """``domain`` and some profile columns for distinct normal names. Only the record types needed are read."""
+    """``domain`` and some profile columns for distinct normal names. Only the record types needed are read.
+
+    The names' own columns in ``keep`` come along; none may be called like a role that is needed. ``answers`` are the
+    log's ``latest_answers``, if the caller has them in a form from which record types are cheap to pick.
+    """
     rules = {column: rule for column, rule in _column_rules(layout).items() if column in columns}
     roles = {role for role, _ in rules.values()}
     roles |= {POLICY_GATES[role] for role in roles & POLICY_GATES.keys()}
@@ -176,9 +190,9 @@ def resolve_columns(
         values["suffix"] = F.col("public_suffix") if layout.whole_suffix else last_label("public_suffix")
     if roles:
         with_pointers = any(column.endswith("ptr") for column in rules)
-        answers = _detailed_answers(log, suffixes, {ROLES[role].qtype for role in roles}, with_pointers)
-        names = names.join(answers_by_domain(answers, sorted(roles)), "domain", "left")
-    return names.select("domain", *(values[column].alias(column) for column in columns))
+        detailed = _detailed_answers(log, suffixes, {ROLES[role].qtype for role in roles}, with_pointers, answers)
+        names = names.join(answers_by_domain(detailed, sorted(roles)), "domain", "left")
+    return names.select("domain", *keep, *(values[column].alias(column) for column in columns))
 
 
 def profile_domains(feed: DataFrame, log: DataFrame, suffixes: SuffixRules, as_of: datetime) -> DataFrame:

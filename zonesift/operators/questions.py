@@ -39,6 +39,9 @@ ROLES = {
 # A mail policy matters only for a host with an MX answer: each policy's role, and that of its MX question.
 POLICY_GATES = {"spf": "mx", "dmarc": "mx", "bimi": "mx", "mail_spf": "mail_mx", "mail_dmarc": "mail_mx"}
 OPENING_ROLES = [role for role in ROLES if role not in POLICY_GATES]
+# The record types of the answers that call for follow-ups, and those of the follow-ups themselves.
+LEADING_TYPES = ("A", "MX")
+FOLLOW_UP_TYPES = ("PTR", "TXT")
 
 
 def _role_table(roles: Iterable[str]) -> str:
@@ -86,11 +89,14 @@ def opening_questions(names: DataFrame, roles: Iterable[str] = OPENING_ROLES) ->
     return paired.selectExpr("domain", "prefix || domain AS qname", "asks AS qtype")
 
 
-def follow_up_questions(names: DataFrame, log: DataFrame, with_bimi: bool = False) -> DataFrame:
+def follow_up_questions(
+    names: DataFrame, log: DataFrame, with_bimi: bool = False, answers: DataFrame | None = None
+) -> DataFrame:
     """The distinct questions that the logged opening answers call for, in the columns of ``opening_questions``.
 
     These are the mail policies of each host with an MX answer, and the reverse name of the domain's first
-    address and of the only address of its ``www.`` and ``mail.`` hosts.
+    address and of the only address of its ``www.`` and ``mail.`` hosts. ``answers`` are the log's ``latest_answers``
+    of the leading types, if the caller has them.
     """
 
     def question(called_for: str, qname: Column, qtype: str) -> Column:
@@ -103,8 +109,9 @@ def follow_up_questions(names: DataFrame, log: DataFrame, with_bimi: bool = Fals
     )
     is_reversed = "role = 'a' OR role IN ('www', 'mail_a') AND size(records) = 1"
     pointer = question(is_reversed, reverse_name(first_item("records")), "PTR")
-    answers = answers_in_roles(latest_answers(log, "A", "MX"), ["a", "www", "mail_a", "mx", "mail_mx"])
-    about_names = _spread_by_domain(answers.join(names, "domain", "left_semi"))
+    leading = latest_answers(log, *LEADING_TYPES) if answers is None else answers
+    in_roles = answers_in_roles(leading, ["a", "www", "mail_a", "mx", "mail_mx"])
+    about_names = _spread_by_domain(in_roles.join(names, "domain", "left_semi"))
     asked = about_names.select("domain", F.inline(F.array(*policies, pointer)))
     return asked.where("qname IS NOT NULL").distinct()
 

@@ -19,6 +19,7 @@ _NAMES_PER_WORD = 4
 _SPARE_WORDS = 128
 _BITS_PER_NAME = 6
 _WORDS_PER_FILE = 1 << 22
+_ROW_COUNT = "row_count"
 
 # The most words of a filter that travels with the tasks: 8 MB.
 MAX_TRAVELLING_WORDS = 1 << 20
@@ -62,13 +63,19 @@ def _may_be_among(members: DataFrame, member_count: int) -> Column:
     return F.bitwise_not(F.get(whole.scalar(), _word_no(words, keys))).bitwiseAND(_bits(keys)) == 0
 
 
+def with_row_count(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Note the number of rows in the metadata of their first key. It serves only to size a filter of them."""
+    return rows.withMetadata(key, {_ROW_COUNT: count})
+
+
 def likely_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """All ``matching_rows`` and a few others, without any shuffle of the rows, for when an exact join follows.
 
-    ``wanted`` is read twice, so it should be stored.
+    ``wanted`` should be stored. It is read once if it comes ``with_row_count``, and otherwise twice.
     """
     members = conform(wanted, rows.select(*wanted.columns).schema)
-    return rows.where(_may_be_among(members, members.count() // _NAMES_PER_WORD))
+    count = wanted.schema[0].metadata.get(_ROW_COUNT) or members.count()
+    return rows.where(_may_be_among(members, count // _NAMES_PER_WORD))
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -101,10 +101,11 @@ def refresh_cycle(
         return cut_slices(names, ["domain"], SLICES)
 
     def rescan() -> DataFrame:
+        names, keep = due.select("domain"), [*REFRESH.from_feed, "slice_no"]
         # All slices share one log, so that a question that several of them need is asked once.
-        log = scan_names(due.select("domain"), f"{run}/answers", resolver, domains_per_second, batch_size, REFRESH)
-        resolved = resolve_columns(due.select("domain"), log, suffixes, REFRESH.resolved_columns, REFRESH)
-        return due.join(resolved, "domain").withColumn("refresh_date", moment(day))
+        scan = scan_names(names, f"{run}/answers", resolver, domains_per_second, batch_size, REFRESH, keep_answers=True)
+        resolved = resolve_columns(due, scan.log, suffixes, REFRESH.resolved_columns, REFRESH, keep, scan.answers)
+        return resolved.withColumn("refresh_date", moment(day))
 
     def enrich() -> DataFrame:
         profiles = conform(listed.where("NOT is_due"), PROFILE).union(conform(rescanned, PROFILE))

@@ -2,17 +2,25 @@
 
 import logging
 from datetime import datetime
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesift.functions.times import moment
-from zonesift.operators.answers import QUESTION
+from zonesift.operators.answers import QUESTION, latest_answers
 from zonesift.operators.feed import distinct_names
 from zonesift.operators.network import Pace, Resolver, informed, resolve_questions
 from zonesift.operators.profiles import LAYOUTS, Layout, profile_domains, profile_feed_rows, roles_of, unify_layouts
-from zonesift.operators.questions import OPENING_ROLES, ROLES, follow_up_questions, opening_questions
+from zonesift.operators.questions import (
+    FOLLOW_UP_TYPES,
+    LEADING_TYPES,
+    OPENING_ROLES,
+    ROLES,
+    follow_up_questions,
+    opening_questions,
+)
+from zonesift.operators.screen import with_row_count
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.plans.batches import in_batches
 from zonesift.schemas import DNS_ANSWERS, DNS_PROFILES, extended
@@ -31,22 +39,31 @@ QUESTION_PACE = Pace.of(DOMAINS_PER_SECOND * len(OPENING_ROLES))
 QUESTIONS_PER_BATCH = DOMAINS_PER_BATCH * len(OPENING_ROLES)
 
 
+class Scan(NamedTuple):
+    """The stored ``log`` of a scan and its ``answers``, from which record types are cheap to pick."""
+
+    log: DataFrame
+    answers: DataFrame
+
+
 def resolve_and_store(
     questions: DataFrame,
     output: str,
     resolver: Resolver,
     pace: Pace = QUESTION_PACE,
     batch_size: int | None = QUESTIONS_PER_BATCH,
+    qtypes: set[str] | None = None,
 ) -> DataFrame:
     """Ask each question that is not stored yet, once, storing answers and failures batch by batch.
 
     Each file holds one record type, so readers skip the types that they do not need. The folders are named by
-    a copy of ``qtype``, which thus stays in the files, where streams can read it. Returns all stored answers.
+    a copy of ``qtype``, which thus stays in the files, where streams can read it. Unless ``qtypes`` names all the
+    types among the questions, they are read once more to find those. Returns all stored answers.
     """
     log = AppendOnlyTable(questions.sparkSession, output, extended(DNS_ANSWERS, "type"), QUESTION, partition="type")
     folder = {"type": F.col("qtype")}
-    due, total = materialize_and_count(log.unseen(questions.withColumns(folder)), "due")
-    pending, resolver = informed(due, resolver)
+    due, total = materialize_and_count(log.unseen(questions.withColumns(folder), qtypes), "due")
+    pending, resolver = informed(with_row_count(due, "qname", total), resolver)
     for batch in in_batches(pending, "qname", batch_size, total):
         answers = resolve_questions(batch, resolver, pace)
         saved = log.append(answers.withColumns(folder | {"lookup_id": F.xxhash64(*QUESTION, "asked_at")}))
@@ -54,20 +71,40 @@ def resolve_and_store(
     return log.read().drop("type")
 
 
+def _answers_in(log: DataFrame, *qtypes: str) -> DataFrame:
+    """The answers in a scan's own log. It has one lookup of each question, so no key is hot and one shuffle does."""
+    return latest_answers(log.repartition(*QUESTION), *qtypes)
+
+
 def scan_names(
-    names: DataFrame, output: str, resolver: Resolver, domains_per_second: float | None, batch_size: int, layout: Layout
-) -> DataFrame:
-    """Ask what the layout needs to know about distinct normal names, and return the log."""
+    names: DataFrame,
+    output: str,
+    resolver: Resolver,
+    domains_per_second: float | None,
+    batch_size: int,
+    layout: Layout,
+    keep_answers: bool = False,
+) -> Scan:
+    """Ask what the layout needs to know about distinct normal names.
+
+    For a caller that goes on to use the answers, ``keep_answers`` stores those that are worked out between the rounds.
+    """
     needed = roles_of(layout)
     opening = [role for role in OPENING_ROLES if role in needed]
+    opening_types = {ROLES[role].qtype for role in opening}
 
-    def ask(questions: DataFrame) -> DataFrame:
+    def ask(questions: DataFrame, qtypes: set[str]) -> DataFrame:
         pace = Pace.of(domains_per_second and domains_per_second * len(opening))
-        return resolve_and_store(questions.select(*QUESTION), output, resolver, pace, batch_size * len(opening))
+        return resolve_and_store(questions.select(*QUESTION), output, resolver, pace, batch_size * len(opening), qtypes)
 
-    follow_ups = follow_up_questions(names, ask(opening_questions(names, opening)), with_bimi="bimi" in needed)
-    # Stored, because looking for the questions that are already answered reads them twice.
-    return ask(materialize(follow_ups.select(*QUESTION).distinct(), "questions"))
+    log = ask(opening_questions(names, opening), opening_types)
+    leading = _answers_in(log, *LEADING_TYPES)
+    if keep_answers:
+        # The filter drops no row, but lets a plan that wants only other types leave this table out.
+        leading = materialize(leading, "answers").where(F.col("qtype").isin(*LEADING_TYPES))
+    log = ask(follow_up_questions(names, log, with_bimi="bimi" in needed, answers=leading), {*FOLLOW_UP_TYPES})
+    others = sorted({*opening_types, *FOLLOW_UP_TYPES} - {*LEADING_TYPES})
+    return Scan(log, leading.unionByName(_answers_in(log, *others)))
 
 
 def scan_domains(
@@ -84,7 +121,7 @@ def scan_domains(
     domains at a time. A restart with the same output asks only what is missing; a new scan takes a new output. Returns
     the log, in which ``round_no`` is 2 for a follow-up.
     """
-    log = scan_names(distinct_names(feed), output, resolver, domains_per_second, batch_size, LAYOUTS[layout])
+    log = scan_names(distinct_names(feed), output, resolver, domains_per_second, batch_size, LAYOUTS[layout]).log
     is_opening = F.col("qtype").isin([ROLES[role].qtype for role in OPENING_ROLES])
     return log.withColumn("round_no", F.when(is_opening, 1).otherwise(2))
 

@@ -158,13 +158,18 @@ class AppendOnlyTable:
         """All rows so far; none if the table does not exist yet."""
         return read_if_stored(self.spark, self.path, self.schema)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """One row for each key that is not stored yet. Rows that share a key, nulls included, must be copies."""
+    def unseen(self, rows: DataFrame, partitions: set[str] | None = None) -> DataFrame:
+        """One row for each key that is not stored yet. Rows that share a key, nulls included, must be copies.
+
+        A caller that knows all the ``partitions`` in which the rows can fall saves the pass that finds them.
+        """
         once = rows.dropDuplicates(list(self.keys))
         if not exists(self.spark, self.path):
             return once
         resume_compaction(self.spark, self.path)
-        stored = self._partitions_of(rows) if self.partition else self.read()
+        stored = self._partitions_of(rows, partitions) if self.partition else self.read()
+        if stored is None:
+            return once
         same_key = F.expr(" AND ".join(f"offered.`{key}` <=> stored.`{key}`" for key in self.keys))
         return once.alias("offered").join(stored.alias("stored"), same_key, "left_anti")
 
@@ -190,7 +195,11 @@ class AppendOnlyTable:
         names = child_names(self.spark, self.path, f"{self.partition}=*")
         return [name for name in names if values is None or _partition_value(name) in values]
 
-    def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        touched = rows.select(F.nullif(F.col(self.partition).cast("string"), F.lit(""))).distinct().collect()
-        folders = [f"{self.path}/{name}" for name in self._partition_names({value for (value,) in touched})]
+    def _partitions_of(self, rows: DataFrame, values: set[str] | None) -> DataFrame | None:
+        if values is None:
+            touched = rows.select(F.nullif(F.col(self.partition).cast("string"), F.lit(""))).distinct().collect()
+            values = {value for (value,) in touched}
+        folders = [f"{self.path}/{name}" for name in self._partition_names(values)]
+        if not folders:
+            return None
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
