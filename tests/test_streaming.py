@@ -134,6 +134,26 @@ def test_a_late_row_can_take_a_burst_back(folders, deliver, after_crash):
     assert rows_of(after_crash(job)) == [("ns.test", date(2024, 1, 10), 2, 0)]
 
 
+def test_a_domain_counts_once_in_a_window_however_often_it_is_listed(folders, deliver):
+    job = partial(feed.detect_name_server_bursts, min_domains=1, min_growth=0, **folders)
+    again = [listed(day, "a.test", day, "ns.test,NS.test.") for day in (10, 11, 15)]
+    odd = [listed(1, None, ns="ns.test"), listed(2, "..", ns="ns.test"), listed(3, "c.test"), listed(4, "d", ns=" ,")]
+    deliver(DOMAIN_FEED, *odd)
+    assert job().isEmpty()
+    deliver(DOMAIN_FEED, *again, *again, *odd, listed(10, "b.test", 11, "ns.test"))
+    expected = [(8, 1, 0), (9, 2, 0), (10, 2, 0), (11, 2, 1), (13, 1, 2), (14, 1, 2), (15, 1, 0)]
+    assert rows_of(job()) == [("ns.test", date(2024, 1, day), *counts) for day, *counts in expected]
+
+
+def test_a_listing_is_shuffled_once_to_be_stored_and_once_to_be_counted(spark, folders, deliver):
+    domains = 1000
+    deliver(DOMAIN_FEED, *(listed(number, f"{number}.test", ns="ns.test") for number in range(domains)))
+    with measuring(spark) as work:
+        bursts = feed.detect_name_server_bursts(**folders)
+    assert work["rows_shuffled"] < 2.5 * domains
+    assert rows_of(bursts, "domains") == [(domains,)] * 3
+
+
 def test_an_old_scan_that_arrives_late_changes_no_decision(spark, folders, deliver, after_crash):
     def scan(profile_id: int, domain: str, at: int, ns: str) -> dict:
         return {"profile_id": profile_id, "domain": domain, "refresh_date": minute(at), "ns": ns}

stream_name_server_bursts: drop repeated listings in one shuffle

Symptom: stream_name_server_bursts shuffled 94 MB for a feed of 162,290 rows.
Evidence: Repeats were dropped twice: 13 MB before listings were stored, and 59 MB for a distinct count after each had been copied into its three windows.
Fix: Group listings once by domain and name server, and expand their days into windows after that shuffle. The stored layout is unchanged and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 347 -> 292 s, shuffle 0.91 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 38 MB; at 6 GB of input CPU 866 -> 651 s, shuffle 5.17 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.26 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 805 -> 134 MB; with hot keys, at 1 GB of input CPU 346 -> 298 s, shuffle 0.90 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 38 MB.

@@ -41,10 +41,14 @@ class History:
         """The number of a row's day or hour."""
         return day_number(self.stamp) * 24 + F.hour(self.stamp) if self.hourly else day_number(self.stamp)
 
-    def add(self, rows: DataFrame) -> list[int]:
-        """Store the distinct rows, and return the periods that they fall in."""
+    def add(self, rows: DataFrame, distinct: bool = True) -> list[int]:
+        """Store the rows, and return the periods that they fall in.
+
+        Storing only the ``distinct`` ones takes a second shuffle, which pays where many rows are copies.
+        """
         touched, places = Observation(), {"day": day_number(self.stamp), "period": self.period}
-        placed = conform(rows, self.schema).distinct().withColumns(places)
+        fitted = conform(rows, self.schema)
+        placed = (fitted.distinct() if distinct else fitted).withColumns(places)
         observed = placed.hint("rebalance", "day").observe(touched, F.collect_set("period").alias("periods"))
         # In this order, the statistics of a file's pages let a read skip the other hours of the day.
         observed.sortWithinPartitions("day", "period").write.mode("append").partitionBy("day").parquet(self.path)

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -144,6 +144,11 @@ def alert_on_threats(
     return alerts.read()
 
 
+def _window_starts(day: Column) -> Column:
+    """The first days of the windows that hold a day."""
+    return F.array(*(F.date_sub(day, back) for back in range(BURST_WINDOW_DAYS)))
+
+
 def detect_name_server_bursts(
     spark: SparkSession, landing: str, folder: str, min_domains: int = 5, min_growth: float = 3
 ) -> DataFrame:
@@ -158,11 +163,14 @@ def detect_name_server_bursts(
     seen, reach = History(spark, f"{folder}/served", served.schema, "feed_date"), BURST_WINDOW_DAYS - 1
 
     def recount(batch: DataFrame, _batch_id: int) -> None:
-        if days := seen.add(batch):
-            starts = F.explode(F.array(*(F.date_sub("feed_date", back) for back in range(BURST_WINDOW_DAYS))))
-            windowed = seen.read(widened(days, reach, reach)).withColumn("window_start", starts)
+        if days := seen.add(batch, distinct=False):
+            # Copies collapse here, before a day becomes three windows. A group holds each of its days once.
+            near = seen.read(widened(days, reach, reach))
+            pairs = near.groupBy("domain", "name_server").agg(F.collect_set("feed_date").alias("days"))
+            starts = F.array_distinct(F.flatten(F.transform("days", _window_starts)))
+            windowed = pairs.select("name_server", F.explode(starts).alias("window_start"))
             touched = windowed.where(day_number("window_start").isin(widened(days, reach, 0)))
-            counts = touched.groupBy("name_server", "window_start").agg(F.count_distinct("domain").alias("domains"))
+            counts = touched.groupBy("name_server", "window_start").agg(F.count("*").alias("domains"))
             replace_partitions(counts.hint("rebalance", "window_start"), f"{folder}/counts", ["window_start"])
 
     run_available(served, folder, recount)
