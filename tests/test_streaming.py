@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import AS_OF, data_files, frame, log_of, lookups_of, measuring, minute, rows_of, spoil
-from zonesift.schemas import DNS_ANSWERS, DOMAIN_FEED, HTTP_RESPONSES
+from zonesift.schemas import DNS_ANSWERS, DOMAIN_FEED, HTTP_RESPONSES, schema_of
+from zonesift.sources.history import History
 from zonesift.sources.parquet import AppendOnlyTable
 from zonesift.sources.upserts import UpsertTable
 from zonesift.streaming import crawl, decisions, dns, feed
@@ -206,6 +207,36 @@ def test_a_change_from_an_earlier_day_is_found_without_opening_that_day(tmp_path
     assert rows_of(job(), "lookup_id", "old_value", "new_value") == [(1, "old.", "new."), (2, "new.", "old.")]
 
 
+def test_landed_lookups_are_read_once_on_new_and_on_known_days(spark, folders):
+    failures = [logged(number, 0, "timeout") for number in range(2, 1000)]
+    for number, rdata in enumerate(["old.", "new."]):
+        drop = frame(spark, DNS_ANSWERS, [logged(number, number, rdata=rdata), *failures])
+        # One file, so that no statistics let a read skip the failures.
+        land(drop.coalesce(1), folders["landing"], "drop")
+        with measuring(spark) as work:
+            changes = dns.track_record_changes(**folders)
+        assert work["rows_read"] < 1.5 * len(failures)
+    assert rows_of(changes, "lookup_id", "old_value", "new_value") == [(1, "old.", "new.")]
+
+
+def test_a_batch_may_span_a_new_day_and_one_stored_without_batch_numbers(spark, folders, deliver):
+    columns = schema_of("lookup_id qname qtype asked_at rdata")
+    stored = History(spark, f"{folders['folder']}/records", columns, "asked_at")
+    stored.add(frame(spark, DNS_ANSWERS, [logged(1, 0, rdata="a.")]))
+    arrived = [logged(2, 1, rdata="b."), logged(3, 2), logged(4, DAY, rdata=""), logged(5, DAY + 1, rdata="B.")]
+    deliver(DNS_ANSWERS, *arrived, *arrived)
+    changes = dns.track_record_changes(**folders)
+    assert rows_of(changes, "lookup_id", "old_value", "new_value") == [(2, "a.", "b."), (4, "b.", ""), (5, "", "b.")]
+
+
+def test_lookups_without_a_name_or_a_time_give_no_changes(folders, deliver):
+    nameless = [(number, None, "NS", 0, f"{number}.", "ok", minute(number)) for number in (1, 2)]
+    timeless = [(number, "a.test", "NS", 0, f"{number}.", "ok", None) for number in (3, 4)]
+    for _ in range(2):
+        deliver(DNS_ANSWERS, *nameless, *timeless)
+        assert dns.track_record_changes(**folders).isEmpty()
+
+
 def test_changes_equal_those_of_the_whole_log_however_it_is_cut(folders, deliver):
     random = Random(7)
     lookups = [(number, f"{number % 4}.test", minute(random.randrange(12) * 500)) for number in range(60)]

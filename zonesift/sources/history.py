@@ -41,6 +41,10 @@ class History:
         """The number of a row's day or hour."""
         return day_number(self.stamp) * 24 + F.hour(self.stamp) if self.hourly else day_number(self.stamp)
 
+    def days(self) -> set[int]:
+        """The numbers of the days that have rows. No file is opened."""
+        return {int(name.removeprefix("day=")) for name in child_names(self.spark, self.path, "day=*[0-9]")}
+
     def add(self, rows: DataFrame, distinct: bool = True) -> list[int]:
         """Store the rows, and return the periods that they fall in.
 

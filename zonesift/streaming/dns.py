@@ -9,7 +9,7 @@ from zonesift.operators import record_history
 from zonesift.operators.answers import QUESTION, record_rows
 from zonesift.operators.record_history import DAY_EDGES, RECORD_CHANGES
 from zonesift.operators.screen import matching_rows
-from zonesift.schemas import DNS_ANSWERS, schema_of
+from zonesift.schemas import DNS_ANSWERS, extended, schema_of
 from zonesift.sources.files import exists
 from zonesift.sources.history import History
 from zonesift.sources.scratch import materialize
@@ -25,6 +25,7 @@ _OUTCOMES = {
 HOURLY_HEALTH = schema_of("window_start:timestamp qtype lookups:long answered:long negative:long failed:long")
 _LOOKUP_OUTCOMES = schema_of("lookup_id qtype status asked_at")
 _RECORDS = schema_of("lookup_id qname qtype asked_at rdata")
+_KEPT_RECORDS = extended(_RECORDS, "batch:long")
 _CHANGES_BY_QUESTION = schema_of("qname qtype").add("changes", ArrayType(RECORD_CHANGES))
 
 WATCHED_TYPES = ("A", "NS", "MX")
@@ -57,14 +58,21 @@ def track_record_changes(spark: SparkSession, landing: str, folder: str) -> Data
     stream, whose state holds them for every question and gives the changes from one day to the next. No batch reads
     the records of a day that it does not touch.
     """
-    kept, edges = History(spark, f"{folder}/records", _RECORDS, "asked_at"), f"{folder}/edges"
+    kept, edges = History(spark, f"{folder}/records", _KEPT_RECORDS, "asked_at"), f"{folder}/edges"
     within_days = UpsertTable(spark, f"{folder}/within_days", RECORD_CHANGES, [*QUESTION, "lookup_id"])
     across_days = UpsertTable(spark, f"{folder}/across_days", _CHANGES_BY_QUESTION, QUESTION)
 
     def compare_within_days(batch: DataFrame, batch_id: int) -> None:
-        if days := kept.add(batch):
+        known_days = kept.days()
+        if days := set(kept.add(batch.withColumn("batch", F.lit(batch_id)))):
             day = day_of("asked_at").alias("day")
-            records = matching_rows(kept.read(days).select("*", day), batch.select(*QUESTION, day))
+            # A new day holds only this batch's records, so all of them that name a question are compared.
+            records = kept.read(days - known_days).dropna(subset=QUESTION).select("*", day)
+            if revisited := days & known_days:
+                stored = kept.read(revisited).select("*", day)
+                # A file holds one batch, so its statistics let this read skip the records of the others.
+                touched = stored.where(F.col("batch") == batch_id).select(*QUESTION, "day")
+                records = records.union(matching_rows(stored, touched))
             lookups = materialize(record_history.compare_within_days(records), "lookups")
             within_days.upsert(lookups.where("old_value IS NOT NULL"))
             land(record_history.day_edges(lookups, version=batch_id), edges, "edges")
